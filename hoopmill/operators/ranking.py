@@ -1,0 +1,50 @@
+"""Ranks within groups that may be too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hoopmill.sources.scratch import materialize
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add ``row_number()`` within ``group`` as column ``name``. Group columns must not be null.
+
+    A window would sort each group in a single task. Here a range sort spreads a large group over
+    many partitions; each piece is numbered on its own and shifted by the sizes of the pieces before
+    it. The checkpoint pins the sampled range boundaries, which both passes have to agree on.
+    """
+    ordered = materialize(
+        rows.orderBy(*group, *order).selectExpr(
+            "*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _serial"
+        )
+    )
+    so_far = Window.partitionBy(*group).orderBy("_piece")
+    shifts = (
+        ordered.groupBy(*group, "_piece")
+        .agg(F.expr("count(*) AS _size"), F.expr("max(_serial) AS _last"))
+        .select(*group, "_piece", (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
+    )
+    return ordered.join(shifts, [*group, "_piece"]).selectExpr(
+        *rows.columns, f"_serial + _shift AS {name}"
+    )
+
+
+def percent_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """``percent_rank`` of each distinct non-null ``value`` within its group, to be joined back.
+
+    Only the counts per value are sorted, so the work per group is bounded by the number of values
+    that the column's type can hold, not by the number of rows.
+    """
+    peers = Window.partitionBy(*group).orderBy(value)
+    below = F.sum("count").over(peers) - F.col("count")
+    size = F.sum("count").over(peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*group, value)
+        .count()
+        .select(*group, value, (below / F.greatest(size - 1, F.lit(1))).alias("percent_rank"))
+    )
