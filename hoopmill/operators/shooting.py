@@ -18,8 +18,11 @@ _SKETCH_BITS = 14
 
 def with_team_id(splits: DataFrame) -> DataFrame:
     """Swap the bulky ``raw_data`` for the one value that is needed from it, before any shuffle."""
-    team_id = as_whole(F.get_json_object("raw_data", f"$.row[{TEAM_ID_PLACE}]"))
-    return splits.withColumn("team_id", team_id).drop("raw_data")
+    return (
+        splits.withColumn("team_id", F.get_json_object("raw_data", f"$.row[{TEAM_ID_PLACE}]"))
+        .withColumn("team_id", as_whole(F.col("team_id")))
+        .drop("raw_data")
+    )
 
 
 def zone_baseline(splits: DataFrame) -> DataFrame:
