@@ -16,20 +16,19 @@ _NEXT_NUMBER = (
 )
 
 
-def parse_json(text: Column, schema: str) -> Column:
-    """Parse with a declared schema, accepting neither single quotes nor a bare ``NaN``."""
-    return F.from_json(text, schema, _STRICT)
+def parse_json(text: Column, data_type: str) -> Column:
+    """The value of a valid JSON text, with null for parts of another type; null for other text.
 
+    A text is only read a second time if it does not parse cleanly.
+    """
+    parsed = _parse_wrapped(text, f"value {data_type}")
+    sound = F.filter(F.array(parsed), lambda wrapper: _is_clean(wrapper) | is_valid_json(text))
+    return F.get(sound, 0)["value"]
 
-def is_valid_json(text: Column) -> Column:
-    """Whether the text is one complete JSON value.
 
-    The parser stops reading at the end of the first value. Making the text a member of an object
-    exposes whatever trails it, and the member is skipped rather than built, so this is cheap.
-    """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = parse_json(wrapped, "complete boolean, corrupt string")
-    return parsed.eqNullSafe(F.expr("named_struct('complete', true, 'corrupt', string(null))"))
+def is_valid_json(text: Column) -> Column:
+    """Whether the text is one complete JSON value, without single quotes or a bare ``NaN``."""
+    return F.exists(F.array(_parse_wrapped(text)), _is_clean)
 
 
 def quote_numbers(text: Column) -> Column:
@@ -42,3 +41,21 @@ def with_member(json_object: Column, name: str, value: Column) -> Column:
     members = parse_json(json_object, "map<string,string>")
     others = F.map_filter(members, lambda key, _: key != name)
     return F.to_json(F.map_concat(others, F.create_map(F.lit(name), value.cast("string"))))
+
+
+def parsed_once(value: Column) -> Column:
+    """``value`` as a column of its own that later filters cannot make Spark compute again.
+
+    The optimizer copies an expression into each filter on it, but not out of a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def _parse_wrapped(text: Column, *fields: str) -> Column:
+    """Parse the text as a member of an object, since the parser ignores what trails a value."""
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    return F.from_json(wrapped, ", ".join([*fields, "complete boolean", "corrupt string"]), _STRICT)
+
+
+def _is_clean(wrapper: Column) -> Column:
+    return wrapper["complete"].isNotNull() & wrapper["corrupt"].isNull()

@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.operators.awards import LEAGUE_SEASON, player_lines
-from hoopmill.operators.ranking import number_rows
+from hoopmill.operators.awards import player_lines
+from hoopmill.operators.keys import LEAGUE_SEASON, TEAM_SEASON
+from hoopmill.operators.ordering import number_rows
 from hoopmill.sources import tables
 
 FEATURES = (
@@ -40,7 +41,7 @@ def candidate_features(
     awards = winners.selectExpr(*LEAGUE_SEASON, "player_id", "true AS awarded")
     lines = (
         player_lines(player_seasons)
-        .join(team_records, ["team_id", "season"], "left")
+        .join(team_records, TEAM_SEASON, "left")
         .selectExpr(*LEAGUE_SEASON, "player_id", *[f"double({name}) AS {name}" for name in FEATURES])
     )
     norms = lines.groupBy(*LEAGUE_SEASON).agg(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.cells import as_decimal
-from hoopmill.functions.json_text import with_member
+from hoopmill.functions.json_text import parse_json, with_member
 from hoopmill.functions.rounding import exact_mean, share
 from hoopmill.operators import landing, records
+from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON
 from hoopmill.operators.merge import collapse
 from hoopmill.sources import tables
 
@@ -14,9 +15,6 @@ MIN_MINUTES = 20.0
 # The share of free throws that end a possession, by the usual definition of true shooting.
 FREE_THROW_WEIGHT = 0.44
 
-LEAGUE_SEASON = ["league_id", "season"]
-PLAYER_SEASON = ["player_id", "season"]
-
 # The column of a player's line behind each metric.
 METRICS = {
     "pts": "points_per_game",
@@ -36,14 +34,16 @@ def true_shooting(points: str, field_goal_attempts: str, free_throw_attempts: st
 
 def player_lines(player_seasons: DataFrame) -> DataFrame:
     """Stored season lines with ``fga`` and ``fta``, which only ``raw_data`` has, and ``ts_pct``."""
+    source_row = parse_json(F.col("raw_data"), "struct<FGA: string, FTA: string>")
     attempts = {
-        name: as_decimal(F.get_json_object("raw_data", f"$.{name.upper()}"), tables.TENTHS)
-        for name in ("fga", "fta")
+        "fga": as_decimal(F.col("source_row.FGA"), tables.TENTHS),
+        "fta": as_decimal(F.col("source_row.FTA"), tables.TENTHS),
     }
     return (
-        player_seasons.withColumns(attempts)
+        player_seasons.withColumn("source_row", source_row)
+        .withColumns(attempts)
         .withColumn("ts_pct", true_shooting("points_per_game", "fga", "fta"))
-        .drop("raw_data")
+        .drop("raw_data", "source_row")
     )
 
 
@@ -71,7 +71,8 @@ def refreshed_league_averages(
     min_minutes: float = MIN_MINUTES,
 ) -> DataFrame:
     """The averages of seasons with a winner: from landed lines if any qualify, else from stored."""
-    latest = collapse(records.player_seasons(responses).drop("raw_data"), [*LEAGUE_SEASON, "player_id"])
+    lines = records.player_seasons(responses).drop("raw_data")
+    latest = collapse(lines, [*LEAGUE_SEASON, "player_id"])
     landed = league_averages(latest, min_minutes).withColumn("source", F.lit("landed"))
     stored = league_averages(player_lines(player_seasons), min_minutes).withColumn(
         "source", F.lit("stored")

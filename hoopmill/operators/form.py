@@ -1,8 +1,8 @@
 """Team form after every game day: season record, rolling scoring and rolling box scores.
 
 A guest side turns up in every league, so one team can hold any share of all games. Form only needs
-each day's totals and its last ten games, so the games are first condensed to those, in small salted
-groups. What then reaches a team's window is bounded by the calendar, not by the data.
+each day's totals and its last ten games, so such a team's games are first condensed to those, in
+salted groups. What then reaches its window is bounded by the calendar, not by the data.
 """
 
 from collections.abc import Sequence
@@ -14,14 +14,14 @@ from hoopmill.functions.cells import as_whole
 from hoopmill.functions.rounding import ratio_half_away
 from hoopmill.functions.text import format_record
 from hoopmill.operators.games import GAME_ORDER, finished_games, team_games
+from hoopmill.operators.keys import TEAM_SEASON
+from hoopmill.operators.skew import split_by_size
 from hoopmill.operators.teams import look_up_team
 from hoopmill.sources.scratch import materialize
 
 ROLLING_GAMES = 10
 RECENT_GAMES = 5
-DAY_SPLITS = 32
-
-TEAM_SEASON = ("team_id", "season")
+DAY_SPLITS = 256
 
 # What one game adds to each of its team's season totals.
 TALLIES = {
@@ -42,7 +42,7 @@ def daily_form(games: DataFrame) -> DataFrame:
     recent = _last_games(RECENT_GAMES)
     return describe_form(
         _end_of_day(
-            team_games(games),
+            _tallied_sides(games),
             rolling_points=F.sum("points").over(rolling),
             rolling_opp_points=F.sum("opp_points").over(rolling),
             recent_wins=F.count_if("won").over(recent),
@@ -58,7 +58,7 @@ def rolling_box_stats(raw_games: DataFrame) -> DataFrame:
     """
     cells = [*(cell for pair in BOX_RATIOS.values() for cell in pair), *BOX_MEANS.values()]
     sides = (
-        team_games(finished_games(raw_games, "raw_data"), "raw_data")
+        _tallied_sides(finished_games(raw_games, "raw_data"), "raw_data")
         .selectExpr("*", "json_tuple(raw_data, concat('team_', team_id)) AS box")
         .select("*", F.json_tuple("box", *cells).alias(*cells))
         .withColumns({cell: as_whole(F.col(cell), "int") for cell in cells})
@@ -102,7 +102,7 @@ def condense(sides: DataFrame, group: Sequence[Column | str]) -> DataFrame:
 def condense_days(sides: DataFrame) -> DataFrame:
     """:func:`condense` within each team's day, itself split in case that day is crowded."""
     salt = F.expr(f"pmod(hash(game_id), {DAY_SPLITS})")
-    return condense(with_tallies(sides), [*TEAM_SEASON, "game_date", salt])
+    return condense(with_tallies(sides), [*TEAM_SEASON, "game_date", salt]).drop("age")
 
 
 def describe_form(totals: DataFrame, *carried: str) -> DataFrame:
@@ -187,6 +187,13 @@ def latest_form(
     )
 
 
+def _tallied_sides(games: DataFrame, *carried: str) -> DataFrame:
+    """Both sides of each game with their tallies, condensed for the teams that have too many."""
+    small, large = split_by_size(team_games(games, *carried), ["team_id"])
+    sides = with_tallies(small)
+    return sides if large is None else sides.unionByName(condense_days(large))
+
+
 def _season_order() -> WindowSpec:
     return Window.partitionBy(*TEAM_SEASON).orderBy(*GAME_ORDER)
 
@@ -205,8 +212,7 @@ def _end_of_day(sides: DataFrame, **measures: Column) -> DataFrame:
         F.expr(" + ".join(TALLIES)).desc(), F.desc("season")
     )
     return (
-        condense_days(sides)
-        .repartition("team_id")
+        sides.repartition("team_id")
         .withColumns(
             {
                 **measures,

@@ -1,8 +1,11 @@
 """Finished games: outcomes, the view from each side, summaries and corrections."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.operators.ordering import with_previous
+from hoopmill.sources.scratch import materialize
+
 IS_FINISHED = (
     "game_status = 'final' AND home_team_score IS NOT NULL AND away_team_score IS NOT NULL"
 )
@@ -87,23 +90,20 @@ def overall_summary(games: DataFrame) -> DataFrame:
 def score_corrections(raw_games: DataFrame, landed: DataFrame) -> DataFrame:
     """Every landed version of a game whose scores or status differ from the version before it.
 
-    The stored row, if any, is the first version, and fetches older than it do not count. A game's
-    window holds one row per response that reported it; repeated deliveries are gone by then.
+    The stored row, if any, is the first version, and fetches older than it do not count.
     """
-    state = "struct(home_team_score, away_team_score, game_status) AS new"
-    stored = raw_games.selectExpr("game_id", "ingested_at AS fetched_at", state)
-    fetched = landed.selectExpr("game_id", "fetched_at", "payload_id", "league_id", state)
-    history = Window.partitionBy("game_id").orderBy("fetched_at", F.asc_nulls_first("payload_id"))
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    versions = fetched.unionByName(stored, allowMissingColumns=True).withColumns(
-        {
-            "old": F.lag("new").over(history),
-            "stored_at": F.expr("max(if(payload_id IS NULL, fetched_at, NULL))").over(whole),
-        }
+    state = "struct(home_team_score, away_team_score, game_status)"
+    stored = raw_games.selectExpr("game_id", "ingested_at", f"{state} AS stored")
+    fetched = landed.selectExpr("game_id", "fetched_at", "payload_id", "league_id", f"{state} AS new")
+    versions = materialize(
+        fetched.join(stored, "game_id", "left").where("(fetched_at >= ingested_at) IS NOT FALSE")
+    )
+    changes = (
+        with_previous(versions, ["game_id"], ["fetched_at", "payload_id"], "new", "previous")
+        .withColumn("old", F.coalesce("previous", "stored"))
+        .where("old <> new")
     )
-    return versions.where(
-        "payload_id IS NOT NULL AND (fetched_at >= stored_at) IS NOT FALSE AND old <> new"
-    ).selectExpr(
+    return changes.selectExpr(
         "game_id",
         "payload_id",
         "league_id",

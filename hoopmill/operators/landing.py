@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.cells import as_double, is_non_finite, scrub
-from hoopmill.functions.json_text import is_valid_json, parse_json, quote_numbers
+from hoopmill.functions.json_text import is_valid_json, parse_json, parsed_once, quote_numbers
 
 # The service's endpoints.
 GAME_SIDES = "leaguegamefinder"
@@ -22,11 +22,13 @@ SHOT_LOCATIONS = "leaguedashplayershotlocations"
 # These name their cells with headers. Shot locations repeat theirs, so they are read by place.
 FLAT_ENDPOINTS = (GAME_SIDES, PLAYOFF_LOGS, STANDINGS, TEAM_SEASONS, PLAYER_SEASONS)
 
-ENVELOPE = ("payload_id", "league_id", "endpoint", "season", "fetched_at")
+REQUEST = ("league_id", "endpoint", "season", "fetched_at")
+ENVELOPE = ("payload_id", *REQUEST)
 LANDING_ORDER = ("fetched_at", "payload_id", "row_position")
 
-_FLAT_BODY = "resultSets array<struct<headers: array<string>, rowSet: array<array<string>>>>"
-_GROUPED_BODY = "resultSets struct<rowSet: array<array<string>>>"
+_ROW_SET = "rowSet: array<array<string>>"
+_FLAT_BODY = f"struct<resultSets: array<struct<headers: array<string>, {_ROW_SET}>>>"
+_GROUPED_BODY = f"struct<resultSets: struct<{_ROW_SET}>>"
 
 
 def parse_responses(payloads: DataFrame, numbers_as_written: bool = False) -> DataFrame:
@@ -37,7 +39,7 @@ def parse_responses(payloads: DataFrame, numbers_as_written: bool = False) -> Da
     that is empty unless the status is ``ok``. Filters on the envelope reach the scan.
 
     The JSON parser respells fractions (``1.50`` becomes ``1.5``). ``numbers_as_written`` prevents
-    that for about twice the parsing time.
+    that for about half as much parsing time again.
     """
     delivered = payloads.groupBy(*ENVELOPE).agg(
         F.expr("count(*) AS deliveries"), F.expr("first(payload) AS payload")
@@ -50,18 +52,19 @@ def parse_responses(payloads: DataFrame, numbers_as_written: bool = False) -> Da
         parse_json(body, _GROUPED_BODY)["resultSets"]["rowSet"].alias("rowSet"),
     )
     result = F.when(endpoint.isin(*FLAT_ENDPOINTS), flat).when(endpoint == SHOT_LOCATIONS, grouped)
-    # Filters are not pushed through a generator, so each body is parsed once whatever follows.
-    once = F.inline(F.array(F.struct(is_valid_json(payload).alias("valid"), result.alias("result"))))
-    return delivered.select("*", once).selectExpr(
+    readable = "result.headers IS NOT NULL AND result.rowSet IS NOT NULL"
+    status = (
+        F.when(F.expr(readable), F.expr("if(size(result.rowSet) = 0, 'empty', 'ok')"))
+        .when(payload.isNull(), "missing")
+        .when(is_valid_json(payload), "wrong_shape")
+        .otherwise("invalid_json")
+    )
+    return delivered.select("*", parsed_once(result).alias("result")).select(
         *ENVELOPE,
         "deliveries",
-        """CASE WHEN payload IS NULL THEN 'missing'
-                WHEN NOT valid THEN 'invalid_json'
-                WHEN result.headers IS NULL OR result.rowSet IS NULL THEN 'wrong_shape'
-                WHEN size(result.rowSet) = 0 THEN 'empty'
-                ELSE 'ok' END AS status""",
-        "result.headers AS headers",
-        "coalesce(if(valid AND result.headers IS NOT NULL, result.rowSet, NULL), array()) AS rows",
+        status.alias("status"),
+        "result.headers",
+        F.expr(f"if({readable}, result.rowSet, array()) AS rows"),
     )
 
 

@@ -2,16 +2,17 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.operators.ordering import accumulate
 from hoopmill.sources import tables
 
 GATE_MESSAGE = "Data quality checks failed: "
 _LEAGUES_IN_ERROR = 20
 
 # The order of events at one instant: a run includes the checks at both of its ends.
-_RUN_START, _CHECKS, _RUN_END = -1, 0, 1
+_RUN_START, _CHECK, _RUN_END = -1, 0, 1
 
 
 class QualityGateError(Exception):
@@ -47,7 +48,7 @@ def gate_verdicts(checks: DataFrame, since: datetime | None = None) -> DataFrame
             F.expr("collect_list(struct(entry, count)) FILTER (WHERE entry IS NOT NULL) AS found"),
         )
     )
-    entries = "flatten(transform(sort_array(found), one -> array_repeat(one.entry, int(one.count))))"
+    entries = "flatten(transform(sort_array(found), it -> array_repeat(it.entry, int(it.count))))"
     return leagues.selectExpr(
         "league_id",
         "failures",
@@ -67,7 +68,7 @@ def enforce_gate(verdicts: DataFrame) -> None:
 
 def run_records(runs: DataFrame) -> DataFrame:
     """The runs as rows of the run log, with their duration in whole seconds."""
-    duration = "timestampdiff(MICROSECOND, start_time, end_time) div 1000000 AS duration_seconds"
+    duration = "bigint(end_time - start_time) AS duration_seconds"
     return runs.selectExpr("*", duration).selectExpr(*tables.RUN_LOG.columns)
 
 
@@ -86,31 +87,39 @@ def checks_per_run(runs: DataFrame, checks: DataFrame) -> DataFrame:
     """Each run with the checks that its league logged meanwhile, and whether it ignored a failure.
 
     A range join would compare all runs and checks of a league. Instead, the two ends of every run
-    are placed on the league's timeline of checks; a run's count is the running total at its end
-    minus that at its start.
+    are placed on the league's timeline of checks, which is walked backwards: a run's checks are
+    those from its start onwards, less those after its end.
     """
     ends = runs.where("start_time <= end_time").selectExpr(
         "league_id",
-        "run_id",
+        "run_id AS id",
         f"stack(2, start_time, {_RUN_START}, end_time, {_RUN_END}) AS (moment, event)",
     )
-    logged = checks.groupBy("league_id", F.expr("check_date AS moment")).agg(
-        F.expr(f"{_CHECKS} AS event"),
-        F.expr("count(*) AS checks"),
-        F.expr("count_if(NOT passed) AS failed"),
-        F.expr("min(if(passed, NULL, check_date)) AS failure"),
+    logged = checks.selectExpr(
+        "league_id",
+        "check_id AS id",
+        "check_date AS moment",
+        f"{_CHECK} AS event",
+        "1L AS checks",
+        "bigint(NOT passed) AS failed",
+        "if(passed, NULL, check_date) AS next_failure",
+    )
+    timeline = accumulate(
+        logged.unionByName(ends, allowMissingColumns=True),
+        ["league_id"],
+        [F.desc("moment"), F.desc("event"), "id"],
+        {"checks": F.sum, "failed": F.sum, "next_failure": F.min},
     )
     spans = (
-        _running_totals(logged.unionByName(ends, allowMissingColumns=True))
-        .where(f"event <> {_CHECKS}")
-        .groupBy("run_id", "league_id")
+        timeline.where(f"event <> {_CHECK}")
+        .groupBy(F.expr("id AS run_id"))
         .agg(
-            F.expr("sum(event * checks_so_far) AS checks"),
-            F.expr("sum(event * failed_so_far) AS failed"),
+            F.expr(f"sum(if(event = {_RUN_START}, checks, -checks)) AS checks"),
+            F.expr(f"sum(if(event = {_RUN_START}, failed, -failed)) AS failed"),
             F.expr("min(next_failure) AS next_failure"),
         )
     )
-    return runs.join(spans, ["run_id", "league_id"], "left").selectExpr(
+    return runs.join(spans, "run_id", "left").selectExpr(
         "run_id",
         "league_id",
         "status",
@@ -119,29 +128,3 @@ def checks_per_run(runs: DataFrame, checks: DataFrame) -> DataFrame:
         "if(failed_checks > 0, next_failure, NULL) AS first_failure",
         "status <=> 'success' AND failed_checks > 0 AS gate_missed",
     )
-
-
-def _running_totals(events: DataFrame) -> DataFrame:
-    """Add the league's checks and failures up to each event, and its next failure from there on.
-
-    Events are sorted within an hour only; a league's other hours contribute their totals.
-    """
-    events = events.selectExpr(
-        "*", "timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', moment) AS hour"
-    ).fillna(0, ["checks", "failed"])
-    league = Window.partitionBy("league_id")
-    earlier = league.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    later = league.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    other_hours = events.groupBy("league_id", "hour").agg(
-        F.sum(F.sum("checks")).over(earlier).alias("earlier_checks"),
-        F.sum(F.sum("failed")).over(earlier).alias("earlier_failed"),
-        F.min(F.min("failure")).over(later).alias("later_failure"),
-    )
-    forwards = "(PARTITION BY league_id, hour ORDER BY moment, event)"
-    backwards = "(PARTITION BY league_id, hour ORDER BY moment DESC, event DESC)"
-    return events.join(other_hours, ["league_id", "hour"]).selectExpr(
-        "*",
-        f"coalesce(earlier_checks, 0) + sum(checks) OVER {forwards} AS checks_so_far",
-        f"coalesce(earlier_failed, 0) + sum(failed) OVER {forwards} AS failed_so_far",
-        f"least(later_failure, min(failure) OVER {backwards}) AS next_failure",
-    )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.rounding import percent, round_binary
 from hoopmill.functions.text import parse_record
-from hoopmill.operators.ranking import number_rows
+from hoopmill.operators.ordering import number_rows
 from hoopmill.operators.teams import look_up_team
+from hoopmill.sources.scratch import materialize
 
 SERIES_LENGTH = 7
 
@@ -62,7 +63,7 @@ def upset_rates(board: DataFrame, by: str) -> DataFrame:
 
 def upsetting_teams(board: DataFrame) -> DataFrame:
     """The teams that knocked out a top seed, numbered per league by how often they did."""
-    counts = (
+    counts = materialize(
         board.where("upset")
         .groupBy("league_id", "opponent_team_id", "opponent")
         .agg(F.expr("count(*) AS upsets"))

@@ -1,18 +1,17 @@
-"""Playoff series, and what became of each conference's top seed.
+"""Playoff series, and what became of each conference's top seed."""
 
-The windows here hold one team's playoff games of one season: four series of seven at most.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.text import format_record
+from hoopmill.operators.ordering import number_runs
 from hoopmill.sources.scratch import materialize
 
 # Teams per conference in the bracket. The top seed meets the last one in the first round.
 BRACKET_SIZE = 8
 
-TEAM_SEASON = ["season", "team_id"]
+# One team's way through one season's playoffs.
+CAMPAIGN = ["season", "team_id"]
 
 
 def playoff_rounds(games: DataFrame) -> DataFrame:
@@ -20,15 +19,12 @@ def playoff_rounds(games: DataFrame) -> DataFrame:
 
     Any result but ``W`` is a loss, and a series is won by having more wins than losses.
     """
-    in_order = Window.partitionBy(*TEAM_SEASON).orderBy("game_date", "game_id")
-    opponent = F.col("opponent_team_id")
-    starts = (F.row_number().over(in_order) == 1) | ~opponent.eqNullSafe(
-        F.lag(opponent).over(in_order)
-    )
+    order = ["game_date", "game_id"]
+    results = games.select(*CAMPAIGN, *order, "opponent_team_id", "win_loss")
     return (
-        games.withColumn("starts", starts)
-        .withColumn("round_no", F.count_if("starts").over(in_order).cast("int"))
-        .groupBy(*TEAM_SEASON, "round_no", "opponent_team_id")
+        number_runs(results, CAMPAIGN, order, "opponent_team_id", "round_no")
+        .withColumn("round_no", F.expr("int(round_no)"))
+        .groupBy(*CAMPAIGN, "round_no", "opponent_team_id")
         .agg(
             F.expr("count_if(win_loss = 'W') AS wins"),
             F.expr("count_if(win_loss IS DISTINCT FROM 'W') AS losses"),
@@ -46,7 +42,7 @@ def top_seeds(standings: DataFrame) -> DataFrame:
 
 def top_seed_games(standings: DataFrame, games: DataFrame) -> DataFrame:
     """The playoff games of the top seeds."""
-    return games.join(top_seeds(standings), TEAM_SEASON, "left_semi")
+    return games.join(top_seeds(standings), CAMPAIGN, "left_semi")
 
 
 def top_seed_outcomes(
@@ -60,7 +56,7 @@ def top_seed_outcomes(
     """
     deciding = _seed_campaigns(standings, games).where("deciding IS NOT NULL")
     return (
-        _with_opponent_rank(deciding.selectExpr(*TEAM_SEASON, "league_id", "deciding.*"), standings)
+        _with_opponent_rank(deciding.selectExpr(*CAMPAIGN, "league_id", "deciding.*"), standings)
         .withColumn("series_result", format_record("wins", "losses"))
         .selectExpr(
             "season",
@@ -82,7 +78,7 @@ def unresolved_top_seeds(standings: DataFrame, games: DataFrame) -> DataFrame:
         _seed_campaigns(standings, games)
         .where("deciding IS NULL")
         .selectExpr(
-            *TEAM_SEASON,
+            *CAMPAIGN,
             "league_id",
             "conference",
             "if(games_logged IS NULL, 'no_games', 'no_round_2') AS reason",
@@ -96,12 +92,12 @@ def irregular_pairings(
 ) -> DataFrame:
     """First-round pairings whose standings ranks do not face each other in a regular bracket."""
     first = "min_by(struct(league_id, opponent_team_id), struct(game_date, game_id)) AS first"
-    openers = games.groupBy(*TEAM_SEASON).agg(F.expr(first)).selectExpr(*TEAM_SEASON, "first.*")
-    ranks = standings.selectExpr(*TEAM_SEASON, "conference_rank AS team_rank")
+    openers = games.groupBy(*CAMPAIGN).agg(F.expr(first)).selectExpr(*CAMPAIGN, "first.*")
+    ranks = standings.selectExpr(*CAMPAIGN, "conference_rank AS team_rank")
     return (
-        _with_opponent_rank(openers.join(ranks, TEAM_SEASON), standings)
+        _with_opponent_rank(openers.join(ranks, CAMPAIGN), standings)
         .selectExpr(
-            *TEAM_SEASON,
+            *CAMPAIGN,
             "league_id",
             "opponent_team_id",
             "team_rank",
@@ -121,7 +117,7 @@ def elimination_chains(rounds: DataFrame) -> DataFrame:
     """
     knocked_out = "max_by(if(losses > wins, opponent_team_id, NULL), round_no) AS eliminated_by"
     chains = materialize(
-        rounds.groupBy(*TEAM_SEASON)
+        rounds.groupBy(*CAMPAIGN)
         .agg(F.expr(knocked_out))
         .selectExpr(
             "*",
@@ -135,7 +131,7 @@ def elimination_chains(rounds: DataFrame) -> DataFrame:
         chains = materialize(_jump(chains))
         previously_open = still_open
     return chains.selectExpr(
-        *TEAM_SEASON,
+        *CAMPAIGN,
         "eliminated_by",
         "if(finished, target, NULL) AS survivor_id",
         "int(if(finished, links, NULL)) AS chain_length",
@@ -150,7 +146,7 @@ def _jump(chains: DataFrame) -> DataFrame:
         chains.where("NOT finished")
         .join(onward, ["season", "target"], "left")
         .selectExpr(
-            *TEAM_SEASON,
+            *CAMPAIGN,
             "eliminated_by",
             "coalesce(onward.target, target) AS target",
             "links + coalesce(onward.links, 0) AS links",
@@ -164,7 +160,7 @@ def _seed_campaigns(standings: DataFrame, games: DataFrame) -> DataFrame:
     """Every top seed with its number of playoff games and its ``deciding`` series, if any."""
     campaigns = (
         playoff_rounds(top_seed_games(standings, games))
-        .groupBy(*TEAM_SEASON)
+        .groupBy(*CAMPAIGN)
         .agg(
             F.expr("sum(wins + losses) AS games_logged"),
             F.expr(
@@ -173,8 +169,8 @@ def _seed_campaigns(standings: DataFrame, games: DataFrame) -> DataFrame:
             ),
         )
     )
-    seeds = top_seeds(standings).selectExpr(*TEAM_SEASON, "league_id", "conference")
-    return seeds.join(campaigns, TEAM_SEASON, "left")
+    seeds = top_seeds(standings).selectExpr(*CAMPAIGN, "league_id", "conference")
+    return seeds.join(campaigns, CAMPAIGN, "left")
 
 
 def _with_opponent_rank(series: DataFrame, standings: DataFrame) -> DataFrame:

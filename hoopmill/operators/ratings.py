@@ -8,36 +8,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.operators.games import team_games
-from hoopmill.sources.scratch import materialize
+from hoopmill.operators.keys import LEAGUE_SEASON
+from hoopmill.operators.skew import split_by_size
+from hoopmill.sources.scratch import cached, materialize
 
 PASSES = 20
-# A league of 30 teams has 870 ordered pairings; this many take well under a megabyte in one row.
-MAX_PACKED_PAIRINGS = 20_000
 _PASSES_PER_CHECKPOINT = 5
 
-_SEASON = ["league_id", "season"]
-_TEAM = [*_SEASON, "team_id"]
+_TEAM = [*LEAGUE_SEASON, "team_id"]
+_SOURCE = [*LEAGUE_SEASON, "source_id"]
 
 
-def strength_ratings(
-    games: DataFrame, passes: int = PASSES, max_packed_pairings: int = MAX_PACKED_PAIRINGS
-) -> DataFrame:
+def strength_ratings(games: DataFrame, passes: int = PASSES) -> DataFrame:
     """One row per league, season and team with its ``games``, ``avg_margin`` and ``rating``.
 
-    A league season of at most ``max_packed_pairings`` is packed into one row and iterated there,
-    without a shuffle per pass. Larger ones are iterated by joins, spread over the cluster.
+    A league season with few enough pairings (30 teams have 870) is packed into one row and iterated
+    there, without a shuffle per pass. Larger ones are iterated by joins, spread over the cluster.
     """
     pairings = materialize(
         team_games(games)
         .groupBy(*_TEAM, "opponent_id")
         .agg(F.expr("count(*) AS meetings"), F.expr("sum(bigint(points) - opp_points) AS margin"))
     )
-    large = pairings.groupBy(*_SEASON).count().where(F.col("count") > max_packed_pairings)
-    if large.isEmpty():
-        return _rate_packed(pairings, passes)
-    return _rate_packed(pairings.join(large, _SEASON, "left_anti"), passes).unionByName(
-        _rate_by_joins(pairings.join(large, _SEASON, "left_semi"), passes)
-    )
+    small, large = split_by_size(pairings, LEAGUE_SEASON)
+    ratings = _rate_packed(small, passes)
+    return ratings if large is None else ratings.unionByName(_rate_by_joins(large, passes))
 
 
 def _team_totals(pairings: DataFrame, *aggregates: str) -> DataFrame:
@@ -50,11 +45,11 @@ def _team_totals(pairings: DataFrame, *aggregates: str) -> DataFrame:
 
 def _rate_packed(pairings: DataFrame, passes: int) -> DataFrame:
     # Every team is also somebody's opponent, so an opponent's rank is its place among the teams.
-    place = F.dense_rank().over(Window.partitionBy(*_SEASON).orderBy("opponent_id")) - 1
+    place = F.dense_rank().over(Window.partitionBy(*LEAGUE_SEASON).orderBy("opponent_id")) - 1
     teams = _team_totals(
         pairings.withColumn("place", place), "collect_list(struct(place, meetings)) AS opponents"
     )
-    seasons = teams.groupBy(*_SEASON).agg(
+    seasons = teams.groupBy(*LEAGUE_SEASON).agg(
         F.expr("sort_array(collect_list(struct(team_id, games, avg_margin, opponents))) AS teams")
     )
     ratings = f"""
@@ -66,9 +61,9 @@ def _rate_packed(pairings: DataFrame, passes: int) -> DataFrame:
                 + aggregate(team.opponents, 0D, (total, o) -> total + o.meetings * old[o.place])
                   / team.games) / 2))"""
     return (
-        seasons.selectExpr(*_SEASON, "teams", f"{ratings} AS rating")
-        .selectExpr(*_SEASON, "inline(arrays_zip(teams, rating)) AS (team, rating)")
-        .selectExpr(*_SEASON, "team.team_id", "team.games", "team.avg_margin", "rating")
+        seasons.selectExpr(*LEAGUE_SEASON, "teams", f"{ratings} AS rating")
+        .selectExpr(*LEAGUE_SEASON, "inline(arrays_zip(teams, rating)) AS (team, rating)")
+        .selectExpr(*LEAGUE_SEASON, "team.team_id", "team.games", "team.avg_margin", "rating")
     )
 
 
@@ -82,14 +77,16 @@ def _rate_by_joins(pairings: DataFrame, passes: int) -> DataFrame:
     to_self = teams.selectExpr(
         *_TEAM, "team_id AS source_id", "0.5D AS weight", "avg_margin / 2 AS constant"
     )
-    links = materialize(to_opponents.unionByName(to_self))
+    # The links are the large side, so they are shuffled once and not in every pass.
+    links = to_opponents.unionByName(to_self).repartition(*_SOURCE).sortWithinPartitions(*_SOURCE)
     ratings = teams.selectExpr(*_TEAM, "0D AS rating")
-    for done in range(1, passes + 1):
-        ratings = (
-            links.join(ratings.withColumnRenamed("team_id", "source_id"), [*_SEASON, "source_id"])
-            .groupBy(*_TEAM)
-            .agg(F.expr("sum(weight * rating + constant) AS rating"))
-        )
-        if done % _PASSES_PER_CHECKPOINT == 0:
-            ratings = materialize(ratings)
+    with cached(links):
+        for done in range(1, passes + 1):
+            ratings = (
+                links.join(ratings.withColumnRenamed("team_id", "source_id"), _SOURCE)
+                .groupBy(*_TEAM)
+                .agg(F.expr("sum(weight * rating + constant) AS rating"))
+            )
+            if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
+                ratings = materialize(ratings)
     return teams.join(ratings, _TEAM)

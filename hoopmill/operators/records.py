@@ -101,8 +101,8 @@ def paired_games(responses: DataFrame) -> DataFrame:
     row under ``team_<id>``.
     """
     sides = (
-        typed_rows(responses, landing.GAME_SIDES, GAME_SIDE_HEADERS, tables.RAW_PLAYOFF_GAMES.columns)
-        .dropna(subset=["game_id", "game_date", "team_id", "matchup"])
+        _game_sides(responses, landing.GAME_SIDES, GAME_SIDE_HEADERS)
+        .dropna(subset=["matchup"])
         .withColumn("away", is_away(F.col("matchup")))
         .selectExpr(
             "*",
@@ -110,7 +110,7 @@ def paired_games(responses: DataFrame) -> DataFrame:
             "if(away, row_position, NULL) AS away_position",
         )
     )
-    games = sides.groupBy(*landing.ENVELOPE, "game_id").agg(
+    games = sides.groupBy("payload_id", "game_id", *landing.REQUEST).agg(
         F.expr("min(row_position) AS row_position"),
         F.expr("min_by(game_date, row_position) AS game_date"),
         F.expr("min_by(pts, row_position) AS first_pts"),
@@ -155,8 +155,7 @@ def playoff_games(responses: DataFrame, teams: DataFrame) -> DataFrame:
         F.expr("max(team_id) AS opponent_team_id")
     )
     return (
-        typed_rows(responses, landing.PLAYOFF_LOGS, PLAYOFF_HEADERS, tables.RAW_PLAYOFF_GAMES.columns)
-        .dropna(subset=["game_id", "game_date", "team_id"])
+        _game_sides(responses, landing.PLAYOFF_LOGS, PLAYOFF_HEADERS)
         .withColumn("team_abbr", opponent_abbreviation(F.col("matchup")))
         .join(opponents, ["league_id", "team_abbr"], "left")
         .drop("team_abbr")
@@ -225,3 +224,8 @@ def unpivot_zones(lines: DataFrame) -> DataFrame:
             "fg_pct": as_decimal(F.get("cells", start + 2), tables.FRACTION),
         }
     ).drop("cells", "zone_index")
+
+
+def _game_sides(responses: DataFrame, endpoint: str, headers: Mapping[str, str]) -> DataFrame:
+    sides = typed_rows(responses, endpoint, headers, tables.RAW_PLAYOFF_GAMES.columns)
+    return sides.dropna(subset=["game_id", "game_date", "team_id"])

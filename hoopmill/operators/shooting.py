@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.functions.cells import as_whole
+from hoopmill.functions.json_text import parsed_once
 from hoopmill.functions.rounding import share
+from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.records import TEAM_ID_PLACE, ZONES
 
 MIN_ATTEMPTS = 200
 
-LEAGUE_ZONE = ["league_id", "season", "zone"]
-PLAYER_SEASON = ["player_id", "season"]
-
 # 2**14 buckets give a standard error of 0.8% in at most 16 kB per sketch.
 _SKETCH_BITS = 14
 
@@ -33,7 +32,7 @@ def zone_baseline(splits: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(fgm), 0) AS made"),
     )
     attempts = F.col("attempts")
-    season = Window.partitionBy("league_id", "season")
+    season = Window.partitionBy(*LEAGUE_SEASON)
     return totals.withColumn("season_attempts", F.sum(attempts).over(season)).select(
         *totals.columns,
         share(F.col("made"), attempts).alias("league_fg_pct"),
@@ -71,16 +70,17 @@ def team_shot_profiles(splits: DataFrame, teams: DataFrame, standings: DataFrame
     """Each listed team's shot mix over all its players, beside the league's and its record."""
     totals = (
         with_team_id(splits)
+        .withColumn("team_id", parsed_once(F.col("team_id")))
         .groupBy(*LEAGUE_ZONE, "team_id")
         .agg(F.expr("coalesce(sum(fga), 0) AS attempts"), F.expr("coalesce(sum(fgm), 0) AS made"))
         .join(teams, "team_id", "left_semi")
     )
-    team_season = Window.partitionBy("league_id", "season", "team_id")
+    team_season = Window.partitionBy(*LEAGUE_SEASON, "team_id")
     records = standings.selectExpr("team_id", "season", "win_pct AS team_win_pct")
     return (
         totals.withColumn("season_attempts", F.sum("attempts").over(team_season))
         .join(_league_figures(splits), LEAGUE_ZONE, "left")
-        .join(records, ["team_id", "season"], "left")
+        .join(records, TEAM_SEASON, "left")
         .selectExpr(
             "league_id",
             "season",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.rounding import percent, round_scaled, whole_percent
 from hoopmill.functions.text import link
-from hoopmill.operators.ranking import number_rows, percent_ranks
+from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON
+from hoopmill.operators.ordering import number_rows, percent_ranks
 from hoopmill.operators.records import ZONES
-from hoopmill.operators.shooting import LEAGUE_ZONE, PLAYER_SEASON
 from hoopmill.operators.teams import look_up_team
+from hoopmill.sources.scratch import materialize
 
 THREE_POINT_ZONES = ("Left Corner 3", "Right Corner 3", "Above the Break 3")
 
@@ -25,7 +26,7 @@ def player_directory(
 ) -> DataFrame:
     """The player-seasons with a listed team, numbered per league: newest season, then name."""
     players = zones.select("league_id", "player_id", "season", "player_name", "team_id").distinct()
-    listed = look_up_team(players, teams, "team_id", "inner", team_abbr="team_abbr")
+    listed = materialize(look_up_team(players, teams, "team_id", "inner", team_abbr="team_abbr"))
     order = [F.desc("season"), F.asc_nulls_last("player_name"), "player_id", "team_id"]
     return number_rows(listed, ["league_id"], order, "list_position").select(
         "league_id",
@@ -112,7 +113,7 @@ def pair_with_winners(zones: DataFrame, winners: DataFrame) -> DataFrame:
     players = zones.select("league_id", *PLAYER_SEASON).distinct()
     chosen = winners.selectExpr("league_id", "season", "player_id AS player_id_b")
     return (
-        players.join(chosen, ["league_id", "season"])
+        players.join(chosen, LEAGUE_SEASON)
         .where("player_id <> player_id_b")
         .selectExpr(
             "league_id",

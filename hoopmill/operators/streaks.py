@@ -1,16 +1,11 @@
-"""Winning and losing streaks.
+"""Winning and losing streaks."""
 
-Runs are found within each team's day first and then stitched across the season, so a guest side
-that plays in every league is spread over its days instead of being sorted in one task.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.operators.games import GAME_ORDER, team_games
-
-_SEASON = ("team_id", "season")
-_DAY = (*_SEASON, "game_date")
+from hoopmill.operators.keys import TEAM_SEASON
+from hoopmill.operators.ordering import number_runs
 
 
 def win_streaks(games: DataFrame) -> DataFrame:
@@ -18,47 +13,16 @@ def win_streaks(games: DataFrame) -> DataFrame:
 
     ``current_streak`` is negative for losses; a tie is a loss for both sides.
     """
-    in_order = Window.partitionBy(*_SEASON).orderBy("game_date", "run_no")
-    starts = (F.col("run_no") > 1) | ~F.lag("won").over(in_order).eqNullSafe(F.col("won"))
+    results = team_games(games).select(*TEAM_SEASON, *GAME_ORDER, "won")
     streaks = (
-        _deciding_runs(_daily_runs(team_games(games)))
-        .withColumn("starts", starts)
-        .withColumn("streak_no", F.count_if("starts").over(in_order))
-        .groupBy(*_SEASON, "streak_no", "won")
-        .agg(
-            F.expr("sum(length) AS length"),
-            F.expr("min(game_date) AS start"),
-            F.expr("sum(if(run_no = 1, day_games, 0)) AS games"),
-        )
+        number_runs(results, TEAM_SEASON, GAME_ORDER, "won", "streak_no")
+        .groupBy(*TEAM_SEASON, "streak_no", "won")
+        .agg(F.expr("count(*) AS length"), F.expr("min(game_date) AS start"))
     )
-    return streaks.groupBy(*_SEASON).agg(
-        F.expr("sum(games) AS games"),
+    return streaks.groupBy(*TEAM_SEASON).agg(
+        F.expr("sum(length) AS games"),
         F.expr("max(if(won, length, 0)) AS longest_win_streak"),
         F.expr("max(if(won, 0, length)) AS longest_loss_streak"),
         F.expr("min_by(start, if(won, struct(-length, streak_no), NULL)) AS win_streak_start"),
         F.expr("max_by(if(won, length, -length), streak_no) AS current_streak"),
     )
-
-
-def _daily_runs(sides: DataFrame) -> DataFrame:
-    """The runs of wins or losses within each team's day, numbered from 1."""
-    in_order = Window.partitionBy(*_DAY).orderBy(*GAME_ORDER)
-    return (
-        sides.withColumn("starts", ~F.lag("won").over(in_order).eqNullSafe(F.col("won")))
-        .withColumn("run_no", F.count_if("starts").over(in_order))
-        .groupBy(*_DAY, "run_no", "won")
-        .agg(F.expr("count(*) AS length"))
-    )
-
-
-def _deciding_runs(runs: DataFrame) -> DataFrame:
-    """At most four runs a day: the two that can join a neighbouring day, and the two longest."""
-    day = Window.partitionBy(*_DAY)
-    return runs.withColumns(
-        {
-            "day_games": F.sum("length").over(day),
-            "last_run": F.max("run_no").over(day),
-            "best_run": F.expr("max_by(run_no, if(won, length, NULL))").over(day),
-            "worst_run": F.expr("max_by(run_no, if(won, NULL, length))").over(day),
-        }
-    ).where("run_no IN (1, last_run, best_run, worst_run)")
