@@ -1,89 +1,12 @@
-"""Find what is wrong with stored and landed data, without changing it."""
-
-from collections.abc import Mapping, Sequence
-from functools import reduce
+"""Cross-check the stored tables against each other, without changing them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmill.functions.cells import as_date, as_whole
-from hoopmill.operators import landing, records
 from hoopmill.operators.games import appearances, team_games
+from hoopmill.operators.keys import TEAM_SEASON
 from hoopmill.operators.teams import look_up_team
 
-# The most code points that the store accepts under each header.
-MAX_LENGTHS = {"GAME_ID": 50, "MATCHUP": 20, "WL": 1, "Conference": 10, "PLAYER_NAME": 100}
-
-# The header of the team or player id in each flat endpoint's key.
-ID_HEADERS = {
-    landing.GAME_SIDES: "TEAM_ID",
-    landing.PLAYOFF_LOGS: "TEAM_ID",
-    landing.STANDINGS: "TeamID",
-    landing.TEAM_SEASONS: "TEAM_ID",
-    landing.PLAYER_SEASONS: "PLAYER_ID",
-}
-
-
-def constraint_violations(responses: DataFrame) -> DataFrame:
-    """One row per landed row and rule it breaks: ``not_null``, ``duplicate_key`` or ``too_long``."""
-    endpoint = F.col("endpoint")
-    by_place = endpoint == landing.SHOT_LOCATIONS
-    id_place = F.when(by_place, records.PLAYER_ID_PLACE)
-    for name, header in ID_HEADERS.items():
-        id_place = id_place.when(endpoint == name, landing.place_of(header))
-    places = {header: landing.place_of(header) for header in (*MAX_LENGTHS, "GAME_DATE")}
-    places["PLAYER_NAME"] = F.when(by_place, records.PLAYER_NAME_PLACE).otherwise(
-        places["PLAYER_NAME"]
-    )
-    places["ID"] = id_place
-
-    placed = responses.withColumns({f"{name}_place": place for name, place in places.items()})
-    cells = landing.landed_rows(placed).selectExpr(
-        *landing.ENVELOPE, "row_position", *[f"get(cells, {name}_place) AS {name}" for name in places]
-    )
-    is_game = endpoint.isin(landing.GAME_SIDES, landing.PLAYOFF_LOGS)
-    keyed = cells.withColumns(
-        {
-            "own_key": as_whole(F.col("ID")),
-            "game_key": F.when(is_game, F.col("GAME_ID")).otherwise(""),
-            "lacks_date": is_game & as_date(F.col("GAME_DATE")).isNull(),
-        }
-    )
-    same_key = Window.partitionBy(*landing.ENVELOPE, "own_key", "game_key").orderBy("row_position")
-    has_key = "(own_key IS NOT NULL AND game_key IS NOT NULL)"
-    too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in MAX_LENGTHS.items())
-    return keyed.withColumn("occurrence", F.row_number().over(same_key)).selectExpr(
-        "payload_id",
-        "row_position",
-        f"""explode(array(if(NOT {has_key} OR lacks_date, 'not_null', NULL),
-                          if({has_key} AND occurrence > 1, 'duplicate_key', NULL),
-                          if({too_long}, 'too_long', NULL))) AS rule""",
-        "endpoint",
-        "league_id",
-        "season",
-    ).where("rule IS NOT NULL")
-
-
-def dangling_team_ids(
-    columns: Mapping[str, tuple[DataFrame, Sequence[str]]], teams: DataFrame
-) -> DataFrame:
-    """The team ids that point to no team, given each table's rows and id columns by its name."""
-    uses = [
-        rows.unpivot([], list(names), "column_name", "team_id").withColumn("table_name", F.lit(name))
-        for name, (rows, names) in columns.items()
-    ]
-    counts = (
-        reduce(DataFrame.unionByName, uses)
-        .where("team_id IS NOT NULL")
-        .groupBy("table_name", "column_name", "team_id")
-        .agg(F.expr("count(*) AS row_count"))
-    )
-    return (
-        look_up_team(counts, teams, "team_id", listed_id="team_id")
-        .where("listed_id IS NULL")
-        .select(*counts.columns)
-    )
-
 
 def unknown_teams(raw_games: DataFrame, teams: DataFrame) -> DataFrame:
     """The ids in raw games that are not active teams, with the games and leagues they touch."""
@@ -197,6 +120,11 @@ def top_seed_conflicts(standings: DataFrame) -> DataFrame:
     )
 
 
+def winners_without_standings(winners: DataFrame, standings: DataFrame) -> DataFrame:
+    """The award winners whose team is missing or has no standing in their season."""
+    return winners.join(standings, TEAM_SEASON, "left_anti").select(*winners.columns)
+
+
 def standings_vs_games(standings: DataFrame, games: DataFrame) -> DataFrame:
     """Each team-season's official record next to the one counted from its finished games."""
     official = standings.selectExpr(
@@ -204,10 +132,10 @@ def standings_vs_games(standings: DataFrame, games: DataFrame) -> DataFrame:
     )
     counted = (
         team_games(games)
-        .groupBy("team_id", "season")
+        .groupBy(*TEAM_SEASON)
         .agg(F.expr("count_if(won) AS wins"), F.expr("count_if(NOT won) AS losses"))
     )
-    return official.join(counted, ["team_id", "season"], "full").selectExpr(
+    return official.join(counted, TEAM_SEASON, "full").selectExpr(
         "team_id",
         "season",
         "official_wins",

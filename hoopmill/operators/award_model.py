@@ -4,6 +4,7 @@ The award goes to the best of a league season, not to whoever passes some bar, s
 expressed in standard deviations from that league season's mean.
 """
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopmill.operators.awards import player_lines
 from hoopmill.operators.keys import LEAGUE_SEASON, TEAM_SEASON
 from hoopmill.operators.ordering import number_rows
-from hoopmill.sources import tables
+from hoopmill.operators.skew import aggregate_apart
 
 FEATURES = (
     "points_per_game",
@@ -39,12 +40,15 @@ def candidate_features(
         "team_id", "season", "win_pct AS team_win_pct", "conference_rank AS team_seed"
     )
     awards = winners.selectExpr(*LEAGUE_SEASON, "player_id", "true AS awarded")
+    measures = [f"double({name}) AS {name}" for name in FEATURES]
     lines = (
         player_lines(player_seasons)
         .join(team_records, TEAM_SEASON, "left")
-        .selectExpr(*LEAGUE_SEASON, "player_id", *[f"double({name}) AS {name}" for name in FEATURES])
+        .selectExpr(*LEAGUE_SEASON, "player_id", *measures)
     )
-    norms = lines.groupBy(*LEAGUE_SEASON).agg(
+    norms = aggregate_apart(
+        lines,
+        LEAGUE_SEASON,
         *[F.expr(f"avg({name}) AS mean_{name}") for name in FEATURES],
         *[F.expr(f"stddev_pop({name}) AS spread_{name}") for name in FEATURES],
     )
@@ -88,11 +92,12 @@ def score_candidates(candidates: DataFrame, model: LogisticRegressionModel | Non
 
 
 def input_weights(spark: SparkSession, model: LogisticRegressionModel | None) -> DataFrame:
-    """Each measure's effect on the log odds per standard deviation, and its share of all effects."""
+    """Each measure's effect on the log odds per standard deviation, and its share of them all."""
     coefficients = [0.0] * len(FEATURES) if model is None else model.coefficients.toArray().tolist()
     total = sum(map(abs, coefficients)) or 1.0
-    rows = ", ".join(
-        f"('{name}', {value!r}D, {abs(value) / total!r}D)"
-        for name, value in zip(FEATURES, coefficients, strict=True)
-    )
-    return spark.sql(f"VALUES {rows}").toDF(*tables.MVP_MODEL_INPUTS.columns)
+    weights = {
+        "feature": FEATURES,
+        "coefficient": coefficients,
+        "importance": [abs(value) / total for value in coefficients],
+    }
+    return spark.createDataFrame(pa.table(weights))

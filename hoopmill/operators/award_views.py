@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.functions.rounding import percent, scale_to_range, whole_percent
+from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.teams import look_up_team
 
 # The values at the centre and at the rim of each axis of the comparison chart.
@@ -23,7 +24,7 @@ LEAGUE_WIN_PCT = 50.0
 
 def mvp_board(profiles: DataFrame, winners: DataFrame, teams: DataFrame) -> DataFrame:
     """Each winner with a listed team, newest first, with percentiles among the league's winners."""
-    with_team = profiles.join(winners.select("league_id", "season", "team_id"), ["league_id", "season"])
+    with_team = profiles.join(winners.select(*LEAGUE_SEASON, "team_id"), LEAGUE_SEASON)
     lines = look_up_team(with_team, teams, "team_id", "inner", team="team_abbr").select(
         "league_id",
         "season",

@@ -7,8 +7,9 @@ from hoopmill.functions.cells import as_decimal
 from hoopmill.functions.json_text import parse_json, with_member
 from hoopmill.functions.rounding import exact_mean, share
 from hoopmill.operators import landing, records
-from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON
+from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.merge import collapse
+from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources import tables
 
 MIN_MINUTES = 20.0
@@ -131,7 +132,6 @@ def mvp_profiles(
     Name and team are those of the winners' list. The league's true shooting is computed from its
     rounded averages.
     """
-    lines = player_lines(player_seasons)
     team_records = standings.selectExpr(
         "team_id",
         "season",
@@ -139,7 +139,7 @@ def mvp_profiles(
         "conference_rank AS team_seed",
         "win_pct AS team_win_pct",
     )
-    league = league_averages(lines, min_minutes).select(
+    league = league_averages(player_lines(player_seasons), min_minutes).select(
         *LEAGUE_SEASON,
         F.expr("avg_pts AS league_avg_pts"),
         F.expr("avg_reb AS league_avg_reb"),
@@ -147,8 +147,8 @@ def mvp_profiles(
         true_shooting("avg_pts", "avg_fga", "avg_fta").alias("league_avg_ts_pct"),
     )
     return (
-        _winner_lines(winners, lines)
-        .join(team_records, ["team_id", "season"], "left")
+        _winner_lines(winners, player_seasons)
+        .join(team_records, TEAM_SEASON, "left")
         .join(league, LEAGUE_SEASON, "left")
         .selectExpr(*tables.MVP_PROFILES.columns)
     )
@@ -158,25 +158,18 @@ def league_percentiles(
     winners: DataFrame, player_seasons: DataFrame, min_minutes: float = MIN_MINUTES
 ) -> DataFrame:
     """Each winner's place among the other rotation players of that league season, per metric."""
-    lines = player_lines(player_seasons)
     values = ", ".join(f"double({column}) AS {metric}" for metric, column in METRICS.items())
-    mvps = _winner_lines(winners, lines).selectExpr(
+    mvps = _winner_lines(winners, player_seasons).selectExpr(
         *LEAGUE_SEASON, "player_id", f"struct({values}) AS mvp"
     )
-    peers = _rotation_players(lines, min_minutes).selectExpr(
+    peers = _rotation_players(player_lines(player_seasons), min_minutes).selectExpr(
         *LEAGUE_SEASON, "player_id AS peer_id", f"struct({values}) AS peer"
     )
-    tallies = (
-        peers.join(mvps, LEAGUE_SEASON)
-        .where("peer_id <> player_id")
-        # Grouping by a struct of the join key makes Spark count before the shuffle and leaves it
-        # free to split the join's partition of a large league.
-        .groupBy(F.struct(*LEAGUE_SEASON).alias("award"))
-        .agg(
-            *[F.expr(f"count(peer.{name}) AS {name}_peers") for name in METRICS],
-            *[F.expr(f"count_if(peer.{name} < mvp.{name}) AS {name}_below") for name in METRICS],
-        )
-        .selectExpr("award.*", "*")
+    tallies = aggregate_apart(
+        peers.join(mvps, LEAGUE_SEASON).where("peer_id <> player_id"),
+        LEAGUE_SEASON,
+        *[F.expr(f"count(peer.{name}) AS {name}_peers") for name in METRICS],
+        *[F.expr(f"count_if(peer.{name} < mvp.{name}) AS {name}_below") for name in METRICS],
     )
     by_metric = ", ".join(f"'{name}', mvp.{name}, {name}_peers, {name}_below" for name in METRICS)
     return (
@@ -198,5 +191,6 @@ def _rotation_players(lines: DataFrame, min_minutes: float) -> DataFrame:
     return lines.where(F.col("minutes_per_game") >= F.lit(min_minutes).cast("decimal(9,3)"))
 
 
-def _winner_lines(winners: DataFrame, lines: DataFrame) -> DataFrame:
-    return winners.join(lines.drop("league_id", "player_name", "team_id"), PLAYER_SEASON)
+def _winner_lines(winners: DataFrame, player_seasons: DataFrame) -> DataFrame:
+    measures = player_seasons.drop("league_id", "player_name", "team_id")
+    return player_lines(winners.join(measures, PLAYER_SEASON))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopmill.operators.skew import aggregate_apart, broadcast_if_few
 from hoopmill.sources.scratch import materialize
 
 NEIGHBORS = 5
@@ -24,8 +25,6 @@ TILE_SIZE = 1024
 # The places of the zones in a mix, those in which players differ most first.
 _AXES = (0, 5, 2, 1, 3, 4)
 _MIN_SLABS, _MAX_SLABS = 4, 64
-# With at most 63 cuts per row, this many rows take about 25 MB.
-_MAX_BROADCAST_TILES = 50_000
 _PROBES_PER_BLOCK = 256
 
 _MIX = ["season", "mix"]
@@ -70,14 +69,8 @@ def _closest_to_each_mix(players: DataFrame, wanted: int, tile_size: int) -> Dat
         hosts = candidates.withColumn("is_probe", F.lit(False))
         found = at_home.unionByName(_search_tiles(hosts.unionByName(visitors), wanted))
 
-    place = F.row_number().over(Window.partitionBy(*_MIX).orderBy("squared", "neighbor_id"))
-    return (
-        found.selectExpr(*_MIX, "inline(found)")
-        .withColumn("place", place)
-        .where(F.col("place") <= wanted)
-        .groupBy(*_MIX)
-        .agg(F.expr("sort_array(collect_list(struct(squared, neighbor_id))) AS closest"))
-    )
+    merged = f"slice(sort_array(flatten(collect_list(found))), 1, {wanted:d}) AS closest"
+    return aggregate_apart(found, _MIX, F.expr(merged))
 
 
 def _cut_into_tiles(
@@ -111,8 +104,7 @@ def _cut_into_tiles(
         oversized = cuts.count()
         if oversized == 0:
             break
-        if oversized <= _MAX_BROADCAST_TILES:
-            cuts = F.broadcast(cuts)
+        cuts = broadcast_if_few(cuts, oversized)
         levels.append((axis, cuts))
         slab = f"coalesce(array_size(filter(cuts, cut -> cut < mix[{axis}])), 0)"
         points = (
@@ -167,7 +159,9 @@ def _search_tiles(rows: DataFrame, wanted: int) -> DataFrame:
             picks[block] = np.argpartition(scores, kept - 1, axis=1)[:, :kept]
         squared = ((sources[:, None, :] - targets[picks]) ** 2).sum(axis=2)
         ids = candidates["player_id"].to_numpy()[picks]
-        found = pa.StructArray.from_arrays([squared.ravel(), ids.ravel()], ["squared", "neighbor_id"])
+        found = pa.StructArray.from_arrays(
+            [squared.ravel(), ids.ravel()], ["squared", "neighbor_id"]
+        )
         starts = np.arange(len(sources) + 1, dtype=np.int32) * kept
         return probes.append_column("found", pa.ListArray.from_arrays(starts, found))
 

@@ -159,7 +159,7 @@ def _jump(chains: DataFrame) -> DataFrame:
 def _seed_campaigns(standings: DataFrame, games: DataFrame) -> DataFrame:
     """Every top seed with its number of playoff games and its ``deciding`` series, if any."""
     campaigns = (
-        playoff_rounds(top_seed_games(standings, games))
+        playoff_rounds(games)
         .groupBy(*CAMPAIGN)
         .agg(
             F.expr("sum(wins + losses) AS games_logged"),

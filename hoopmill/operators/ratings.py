@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoopmill.operators.games import team_games
 from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.skew import split_by_size
-from hoopmill.sources.scratch import cached, materialize
+from hoopmill.sources.scratch import materialize
 
 PASSES = 20
 _PASSES_PER_CHECKPOINT = 5
@@ -77,16 +77,14 @@ def _rate_by_joins(pairings: DataFrame, passes: int) -> DataFrame:
     to_self = teams.selectExpr(
         *_TEAM, "team_id AS source_id", "0.5D AS weight", "avg_margin / 2 AS constant"
     )
-    # The links are the large side, so they are shuffled once and not in every pass.
-    links = to_opponents.unionByName(to_self).repartition(*_SOURCE).sortWithinPartitions(*_SOURCE)
+    links = materialize(to_opponents.unionByName(to_self))
     ratings = teams.selectExpr(*_TEAM, "0D AS rating")
-    with cached(links):
-        for done in range(1, passes + 1):
-            ratings = (
-                links.join(ratings.withColumnRenamed("team_id", "source_id"), _SOURCE)
-                .groupBy(*_TEAM)
-                .agg(F.expr("sum(weight * rating + constant) AS rating"))
-            )
-            if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
-                ratings = materialize(ratings)
+    for done in range(1, passes + 1):
+        ratings = (
+            links.join(ratings.withColumnRenamed("team_id", "source_id"), _SOURCE)
+            .groupBy(*_TEAM)
+            .agg(F.expr("sum(weight * rating + constant) AS rating"))
+        )
+        if done % _PASSES_PER_CHECKPOINT == 0:
+            ratings = materialize(ratings)
     return teams.join(ratings, _TEAM)

@@ -7,7 +7,7 @@ it counts first, and only the oversized groups take the longer way.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.sources.scratch import materialize
@@ -34,6 +34,16 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Dat
     return rows.join(keys, list(group), "left_anti"), rows.join(keys, list(group), "left_semi")
 
 
+def aggregate_apart(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*group).agg(*aggregates)``, for use next to a join on the same columns.
+
+    Spark would let the two share one shuffle, and could then neither aggregate before it nor split
+    the join's partition of a hot key. Grouping by a struct of the columns keeps them apart.
+    """
+    grouped = rows.groupBy(F.struct(*group).alias("_group")).agg(*aggregates)
+    return grouped.selectExpr("_group.*", "* EXCEPT (_group)")
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast of ``rows`` if they are few; otherwise a join shuffles them."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators.records import ZONES
@@ -13,6 +14,9 @@ from hoopmill.sources.scratch import materialize
 STYLES = 5
 RESTARTS = 3
 
+# Frequencies have three places, so different mixes are much further apart than this, squared.
+_SAME_MIX = 1e-20
+
 
 def shooting_styles(mixes: DataFrame, styles: int = STYLES, restarts: int = RESTARTS) -> DataFrame:
     """Learn the styles from all ``mixes`` and give each player-season the nearest one."""
@@ -23,33 +27,47 @@ def shooting_styles(mixes: DataFrame, styles: int = STYLES, restarts: int = REST
 def learn_centres(
     mixes: DataFrame, styles: int = STYLES, restarts: int = RESTARTS
 ) -> list[list[float]]:
-    """The centres of the best of several k-means runs, since one can end in a poor optimum."""
-    distinct = mixes.select("mix").distinct().take(styles + 1)
-    if len(distinct) <= styles:
-        return sorted(row.mix for row in distinct)
+    """The centres of the best of several k-means runs, since one can end in a poor optimum.
+
+    Every centre is some mix's nearest, and there are fewer than ``styles`` only if there are fewer
+    distinct mixes.
+    """
+    if mixes.isEmpty():
+        return []
     vectors = mixes.select(array_to_vector("mix").alias("features"))
     models = run_together(
         mixes.sparkSession,
         *[partial(KMeans(k=styles, seed=seed).fit, vectors) for seed in range(restarts)],
     )
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    found = zip(best.clusterCenters(), best.summary.clusterSizes, strict=False)
+    centres = [centre.tolist() for centre, size in found if size > 0]
+    # The random start can miss rare mixes. The one that is served worst then becomes a centre.
+    while len(centres) < styles:
+        worst = _with_nearest(mixes, centres).orderBy(F.desc("nearest.squared"), "mix").first()
+        if worst.nearest.squared < _SAME_MIX:
+            break
+        centres.append(worst.mix)
+    return sorted(centres)
 
 
 def assign_styles(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Each player-season's nearest centre: its number, its distance and its six values."""
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in row)})" for row in centres)
-    nearest = f"""
-        array_min(transform(CAST(array({listed}) AS array<array<double>>), (centre, cluster_id) ->
-            named_struct(
-                'squared',
-                aggregate(zip_with(mix, centre, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap),
-                'cluster_id', cluster_id,
-                'centre', centre)))"""
-    return mixes.selectExpr("player_id", "season", f"{nearest} AS nearest").selectExpr(
+    return _with_nearest(mixes, centres).selectExpr(
         "player_id",
         "season",
         "nearest.cluster_id",
         "sqrt(nearest.squared) AS distance",
         *[f"nearest.centre[{place}] AS centre_{place}" for place in range(len(ZONES))],
     )
+
+
+def _with_nearest(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
+    def candidate(cluster_id: int, centre: list[float]) -> str:
+        values = [f"{value!r}D" for value in centre]
+        squared = " + ".join(f"pow(mix[{at}] - {value}, 2)" for at, value in enumerate(values))
+        return f"struct({squared}, {cluster_id}, array({', '.join(values)}))"
+
+    candidates = ", ".join(candidate(*numbered) for numbered in enumerate(centres))
+    layout = "array<struct<squared: double, cluster_id: int, centre: array<double>>>"
+    return mixes.selectExpr("*", f"array_min(CAST(array({candidates}) AS {layout})) AS nearest")

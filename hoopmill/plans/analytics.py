@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators import awards, checks, playoffs, shooting
+from hoopmill.operators import audits, awards, checks, playoffs, shooting
 from hoopmill.operators.monitoring import instant
 from hoopmill.plans.common import stack_tables
 from hoopmill.sources import tables
@@ -109,7 +109,7 @@ def _build_playoff_upsets(warehouse: Warehouse, leagues: DataFrame | None) -> Da
 
 def _build_mvp_profiles(warehouse: Warehouse, leagues: DataFrame | None) -> DataFrame:
     winners = warehouse.read(tables.MVP_WINNERS)
-    unplaced = winners.join(warehouse.read(tables.RAW_STANDINGS), ["team_id", "season"], "left_anti")
+    unplaced = audits.winners_without_standings(winners, warehouse.read(tables.RAW_STANDINGS))
     profiles, _ = run_together(
         warehouse.spark,
         partial(_rebuild, warehouse, tables.MVP_PROFILES),

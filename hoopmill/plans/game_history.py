@@ -1,6 +1,7 @@
 """From raw games to finished games and daily team form."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from hoopmill.concurrency import run_together
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
 from hoopmill.operators.merge import upsert
-from hoopmill.plans.common import row_counts, upsert_into
+from hoopmill.plans.common import row_counts
 from hoopmill.plans.game_loads import load_games
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse
@@ -19,15 +20,16 @@ log = logging.getLogger(__name__)
 _SCORE_CHANGED = "new.home_score <> old.home_score OR new.away_score <> old.away_score"
 
 
-def update_games(warehouse: Warehouse) -> DataFrame:
+def update_games(warehouse: Warehouse, seasons: Collection[str] | None = None) -> DataFrame:
     """Upsert the finished raw games into ``games``, and return its rows with their ``action``.
 
     No game is deleted: one whose score was withdrawn keeps its old values and is ``retained``.
+    A game never changes its season, so the work can be limited to some ``seasons``.
     """
-    before = warehouse.read(tables.GAMES)
-    incoming = finished_games(warehouse.read(tables.RAW_GAMES))
-    upsert_into(warehouse, tables.GAMES, incoming, _SCORE_CHANGED)
-    return upsert(before, incoming, tables.GAMES, _SCORE_CHANGED)
+    incoming = finished_games(warehouse.read(tables.RAW_GAMES, seasons))
+    merged = upsert(warehouse.read(tables.GAMES, seasons), incoming, tables.GAMES, _SCORE_CHANGED)
+    warehouse.replace(tables.GAMES, merged, seasons)
+    return merged
 
 
 def rebuild_team_stats(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,6 @@
 """Load landed game responses into ``raw_games``: all of them, recent days, or past seasons."""
 
+import inspect
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import landing, records, schedule
+from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.merge import NOT_OLDER, latest_records, upsert
 from hoopmill.plans.common import in_seasons, responses_of, stack_tables, upsert_into
 from hoopmill.plans.loads import load_team_snapshots
@@ -22,8 +24,6 @@ from hoopmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LEAGUE_SEASON = ["league_id", "season"]
-
 AddWindow = Callable[[DataFrame], DataFrame]
 
 
@@ -69,29 +69,29 @@ class GameLoad:
     def report(self) -> DataFrame:
         """Per requested league and season: the games fetched, loaded, new and now stored."""
         games = (
-            self.fetched.groupBy(*_LEAGUE_SEASON, "game_id")
+            self.fetched.groupBy(*LEAGUE_SEASON, "game_id")
             .agg(F.expr("bool_or(in_window) AS loaded"))
             .join(self.before.selectExpr("game_id", "true AS known"), "game_id", "left")
-            .groupBy(*_LEAGUE_SEASON)
+            .groupBy(*LEAGUE_SEASON)
             .agg(
                 F.expr("count(*) AS games_fetched"),
                 F.expr("count_if(loaded) AS games_loaded"),
                 F.expr("count_if(loaded AND known IS NULL) AS games_new"),
             )
         )
-        stored = self.stored.groupBy(*_LEAGUE_SEASON).agg(F.expr("count(*) AS games_stored"))
+        stored = self.stored.groupBy(*LEAGUE_SEASON).agg(F.expr("count(*) AS games_stored"))
         return (
-            self.requests.select(*_LEAGUE_SEASON)
+            self.requests.select(*LEAGUE_SEASON)
             .distinct()
-            .join(games, _LEAGUE_SEASON, "left")
-            .join(stored, _LEAGUE_SEASON, "left")
+            .join(games, LEAGUE_SEASON, "left")
+            .join(stored, LEAGUE_SEASON, "left")
             .fillna(0)
         )
 
 
 def load_games(warehouse: Warehouse, payloads: DataFrame) -> GameLoad:
     """Load every landed game. A later fetch corrects scores and status, and nothing else."""
-    return _store(warehouse, payloads, _fetch(payloads, schedule.with_open_window))
+    return _store(warehouse, payloads, _pair(payloads, schedule.with_open_window))
 
 
 def load_recent_games(
@@ -165,10 +165,19 @@ class Ingestion:
         """The errors that ended a load."""
         return [part for part in (self.games, self.snapshots) if isinstance(part, Exception)]
 
+    @property
+    def failures(self) -> list[str]:
+        """A message for each load, and each season of a backfill, that failed."""
+        seasons = () if isinstance(self.games, Exception) else self.games.seasons
+        return [
+            *(f"{type(error).__name__}: {error}" for error in self.errors),
+            *(f"season {result.season}: {result.error}" for result in seasons if result.error),
+        ]
+
     @property
     def success(self) -> bool:
         """Whether both loads did all their work."""
-        return not self.errors and self.games.success
+        return not self.failures
 
     def report(self) -> DataFrame:
         """What both loads did, per league that has a payload. Raises the errors, if any."""
@@ -180,9 +189,10 @@ class Ingestion:
             "appended": self.snapshots,
             "stored": self.warehouse.read(tables.RAW_TEAM_STATS),
         }
-        rows = stack_tables({kind: rows.select("league_id") for kind, rows in counted.items()}, "kind")
+        leagues = {kind: rows.select("league_id") for kind, rows in counted.items()}
         return (
-            rows.unionByName(self.games.written().selectExpr("action AS kind", "league_id"))
+            stack_tables(leagues, "kind")
+            .unionByName(self.games.written().selectExpr("action AS kind", "league_id"))
             .groupBy("league_id")
             .agg(
                 F.expr("bool_or(kind = 'payload') AS requested"),
@@ -204,6 +214,8 @@ def run_ingestion(
 
     The loads write different tables, so each runs whether or not the other fails.
     """
+    # Options that the mode does not take are the caller's mistake, not a failed load.
+    inspect.signature(GAME_MODES[mode]).bind(warehouse, payloads, **options)
     games, snapshots = run_together(
         warehouse.spark,
         partial(_attempt, GAME_MODES[mode], warehouse, payloads, **options),
@@ -224,11 +236,15 @@ def _game_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.where(F.col("endpoint") == landing.GAME_SIDES)
 
 
+def _pair(payloads: DataFrame, add_window: AddWindow) -> DataFrame:
+    in_window = "(game_date BETWEEN window_start AND window_end) IS NOT FALSE AS in_window"
+    games = add_window(records.paired_games(responses_of(payloads))).selectExpr("*", in_window)
+    return games.withColumn("raw_data", F.expr("if(in_window, raw_data, NULL)"))
+
+
 def _fetch(payloads: DataFrame, add_window: AddWindow) -> DataFrame:
     """Pair the games once; the merge and every report read them from the checkpoint."""
-    in_window = "(game_date BETWEEN window_start AND window_end) IS NOT FALSE AS in_window"
-    games = add_window(records.paired_games(responses_of(payloads)))
-    return materialize(games.selectExpr("*", in_window))
+    return materialize(_pair(payloads, add_window))
 
 
 def _fetch_sound_seasons(

@@ -1,7 +1,7 @@
 """Load landed responses about standings, playoffs, teams and players into the raw tables.
 
 Unreadable responses and rows without a key are passed over; ``landing.audit_responses`` and
-``audits.constraint_violations`` list them. Except for the team snapshots, which are appended,
+``validation.constraint_violations`` list them. Except for the team snapshots, which are appended,
 loading the same responses again changes nothing.
 """
 

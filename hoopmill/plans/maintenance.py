@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators import audits, cleaning, records
+from hoopmill.operators import cleaning, records, validation
 from hoopmill.operators.teams import look_up_team
 from hoopmill.plans.common import responses_of, row_counts, stack_tables, upsert_into
 from hoopmill.plans.game_history import rebuild_team_stats
@@ -51,6 +51,12 @@ def add_missing_winners(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     )
 
 
+def migrate_tables(warehouse: Warehouse) -> dict[str, list[str]]:
+    """Add the declared columns that stored tables lack; return them by table, if there were any."""
+    added = {table.name: warehouse.add_missing_columns(table) for table in tables.declared()}
+    return {name: columns for name, columns in added.items() if columns}
+
+
 def screen_landed_games(
     warehouse: Warehouse, payloads: DataFrame, id_range: tuple[int, int] | None = None
 ) -> DataFrame:
@@ -76,7 +82,7 @@ def screen_landed_games(
 
 def record_violations(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Replace ``constraint_violations`` with those of the landed rows and return it."""
-    violations = audits.constraint_violations(responses_of(payloads))
+    violations = validation.constraint_violations(responses_of(payloads))
     return warehouse.replace(tables.CONSTRAINT_VIOLATIONS, violations)
 
 
@@ -112,5 +118,6 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     run_together(warehouse.spark, *[partial(purge, table) for table in stored])
     rebuild_team_stats(warehouse)
 
-    after = row_counts({table.name: warehouse.read(table) for table in matches})
-    return stack_tables(before).join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+    sizes = row_counts({table.name: warehouse.read(table) for table in matches})
+    after = sizes.withColumnRenamed("row_count", "rows_after")
+    return stack_tables(before).join(after, "table_name")

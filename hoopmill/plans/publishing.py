@@ -35,34 +35,38 @@ def export_snapshot(live: Warehouse, snapshot: Warehouse) -> DataFrame:
     return row_counts(dict(run_together(live.spark, *steps)))
 
 
-def dashboard_views(source: Warehouse) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each view from the five tables of a snapshot or of a live warehouse."""
-    zones, outcomes, profiles, winners, teams = map(source.read, SNAPSHOT_TABLES)
-    zone_profiles = shooting_views.zone_profiles(zones)
-    upsets = playoff_views.upset_board(outcomes, teams)
-    mvps = award_views.mvp_board(profiles, winners, teams)
-    return {
-        "player_directory": lambda: shooting_views.player_directory(zones, teams),
-        "player_zone_profiles": lambda: zone_profiles,
-        "player_cards": lambda: shooting_views.player_cards(zone_profiles),
-        "three_point_trend": lambda: shooting_views.three_point_trend(zones),
-        "fg_pct_range": lambda: shooting_views.accuracy_range(zones),
-        "upset_board": lambda: upsets,
-        "upset_summary": lambda: playoff_views.upset_summary(upsets, teams),
-        "upsetting_teams": lambda: playoff_views.upsetting_teams(upsets),
-        "upset_rate_by_season": lambda: playoff_views.upset_rates(upsets, "season"),
-        "upset_rate_by_conference": lambda: playoff_views.upset_rates(upsets, "conference"),
-        "mvp_board": lambda: mvps,
-        "mvp_era_index": lambda: award_views.era_index(mvps),
-    }
-
-
 def publish_views(snapshot: Warehouse) -> DataFrame:
-    """Replace the view tables beside the snapshot's own and return their row counts."""
+    """Replace the view tables beside the snapshot's own and return their row counts.
 
-    def publish(name: str, compute: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-        rows = compute()
-        return name, snapshot.replace(Table(name, dict(rows.dtypes)), rows)
-
-    steps = [partial(publish, *view) for view in dashboard_views(snapshot).items()]
-    return row_counts(dict(run_together(snapshot.spark, *steps)), "view_name")
+    Six views are computed from the snapshot's tables, and six more from those as read back.
+    """
+    zones, outcomes, profiles, winners, teams = map(snapshot.read, SNAPSHOT_TABLES)
+    views = _publish(
+        snapshot,
+        player_directory=partial(shooting_views.player_directory, zones, teams),
+        player_zone_profiles=partial(shooting_views.zone_profiles, zones),
+        three_point_trend=partial(shooting_views.three_point_trend, zones),
+        fg_pct_range=partial(shooting_views.accuracy_range, zones),
+        upset_board=partial(playoff_views.upset_board, outcomes, teams),
+        mvp_board=partial(award_views.mvp_board, profiles, winners, teams),
+    )
+    board = views["upset_board"]
+    views |= _publish(
+        snapshot,
+        player_cards=partial(shooting_views.player_cards, views["player_zone_profiles"]),
+        upset_summary=partial(playoff_views.upset_summary, board, teams),
+        upsetting_teams=partial(playoff_views.upsetting_teams, board),
+        upset_rate_by_season=partial(playoff_views.upset_rates, board, "season"),
+        upset_rate_by_conference=partial(playoff_views.upset_rates, board, "conference"),
+        mvp_era_index=partial(award_views.era_index, views["mvp_board"]),
+    )
+    return row_counts(views, "view_name")
+
+
+def _publish(snapshot: Warehouse, **views: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        rows = views[name]()
+        return snapshot.replace(Table(name, dict(rows.dtypes)), rows)
+
+    written = run_together(snapshot.spark, *[partial(write, name) for name in views])
+    return dict(zip(views, written, strict=True))

@@ -1,17 +1,18 @@
 """The scheduled refresh: load, rebuild, gate, and record the run. Any scheduler can call it."""
 
 from collections.abc import Collection
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators.monitoring import gate_verdicts, instant, run_records
+from hoopmill.operators.monitoring import enforce_gate, gate_verdicts
 from hoopmill.plans import loads
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.common import stack_tables
+from hoopmill.plans.run_log import recorded_run
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
@@ -47,26 +48,18 @@ def refresh(
     Args:
         due: When the run was scheduled for; by default, when it starts.
     """
-    started = datetime.now(UTC)
-    record = partial(_record, warehouse, started, due or started)
-    try:
+    with recorded_run(warehouse, JOB_NAME, due) as run:
         verdicts = materialize(_load_build_and_gate(warehouse, payloads, seasons))
-    except Exception as error:
-        record(
-            warehouse.spark.sql(
-                "SELECT bigint(NULL) AS league_id, 'failed' AS status, :message AS error_message,"
-                " int(NULL) AS records_processed",
-                args={"message": f"{type(error).__name__}: {error}"},
-            )
-        )
-        raise
-    record(verdicts.withColumn("records_processed", F.expr(" + ".join(_BUILDS)).try_cast("int")))
+        built = F.expr(" + ".join(_BUILDS)).try_cast("int")
+        run.outcomes = verdicts.withColumn("records_processed", built)
     return verdicts
 
 
-def record_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
-    """Append runs to the run log, with their durations, and return the appended rows."""
-    return warehouse.append(tables.RUN_LOG, run_records(runs))
+def enforce(report: DataFrame) -> None:
+    """Raise ``QualityGateError`` if a league failed in the report of :func:`refresh`."""
+    enforce_gate(
+        report.selectExpr("*", "failed_checks = 0 AS gate_passed", "error_message AS message")
+    )
 
 
 def _load_build_and_gate(
@@ -96,14 +89,3 @@ def _load_build_and_gate(
             "message AS error_message",
         )
     )
-
-
-def _record(warehouse: Warehouse, started: datetime, due: datetime, outcomes: DataFrame) -> None:
-    run = {
-        "run_id": F.lit(round(started.timestamp() * 1_000_000)),
-        "dag_name": F.lit(JOB_NAME),
-        "execution_date": instant(due),
-        "start_time": instant(started),
-        "end_time": instant(datetime.now(UTC)),
-    }
-    record_runs(warehouse, outcomes.withColumns(run))

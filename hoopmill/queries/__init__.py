@@ -1,6 +1,7 @@
-"""Every job and report as a function of a session and a folder of input tables.
+"""Every job and report as a function of a session and a folder of tables.
 
 These are the quickest way to an answer: each takes ``(spark, data_dir)`` and returns a DataFrame.
-The input folder is never changed. A query that runs a job does so in a new scratch warehouse, which
-makes it a rehearsal; to keep the result, run the job from :mod:`hoopmill.plans` on a warehouse.
+The folder holds input tables or is the root of a warehouse, and is never changed. A query that runs
+a job does so in a new scratch warehouse, which makes it a rehearsal; to keep the result, run the
+job from :mod:`hoopmill.plans` or from the command line.
 """

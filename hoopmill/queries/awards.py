@@ -6,8 +6,7 @@ from hoopmill.operators import award_views, awards
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.award_forecast import forecast_awards
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import read_table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
 
 
 def build_mvp_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from hoopmill.operators import form, games, ratings, schedule, streaks, teams
 from hoopmill.plans import game_history, game_loads
 from hoopmill.queries import ingestion
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import read_table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
 
 
 def process_games(spark: SparkSession, data_dir: str) -> DataFrame:

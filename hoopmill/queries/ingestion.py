@@ -4,12 +4,14 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmill.operators import landing, records, schedule
 from hoopmill.plans import game_loads, loads
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import read_table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
+
+_ORIGIN = ("payload_id", "league_id", "season", "fetched_at")
 
 
 def decode_result_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,20 +28,55 @@ def pack_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's state, to see failed, broken, empty and repeated ones before loading."""
-    return landing.audit_responses(landing.parse_responses(_payloads(spark, data_dir)))
+    return landing.audit_responses(_responses(spark, data_dir))
 
 
 def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows arrived per league, season and endpoint, and which requests need a retry."""
-    return landing.request_report(landing.parse_responses(_payloads(spark, data_dir)))
+    return landing.request_report(_responses(spark, data_dir))
 
 
 def pair_team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two team rows of each landed game, folded into one home-and-away record."""
-    games = records.paired_games(landing.parse_responses(_payloads(spark, data_dir)))
+    games = records.paired_games(_responses(spark, data_dir))
     return games.drop("row_position", "raw_data")
 
 
+def project_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed standing as a typed record, to see what a load would be given."""
+    return _preview(records.standings(_responses(spark, data_dir)))
+
+
+def project_playoff_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed side of a playoff game as a typed record, with its opponent resolved."""
+    teams = read_table(spark, data_dir, tables.TEAMS)
+    return _preview(records.playoff_games(_responses(spark, data_dir), teams))
+
+
+def project_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed season line of a player as a typed record, repeats included."""
+    return _preview(records.player_seasons(_responses(spark, data_dir)))
+
+
+def project_team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed season-to-date line of a team as a typed record, active or not."""
+    return _preview(records.team_seasons(_responses(spark, data_dir)))
+
+
+def unpivot_shot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed shot-location row as six typed zone records."""
+    return _preview(records.unpivot_zones(records.shot_lines(_responses(spark, data_dir))))
+
+
+def season_window(spark: SparkSession, data_dir: str, days: int | None = None) -> DataFrame:
+    """The dates that a backfill would take from each game response: the season or its last days."""
+    requests = _payloads(spark, data_dir).where(F.col("endpoint") == landing.GAME_SIDES)
+    fetches = requests.select(*_ORIGIN).distinct()
+    calendar = read_table(spark, data_dir, tables.SEASON_CALENDAR)
+    windows = schedule.with_season_window(fetches, calendar, days=days)
+    return windows.select(*_ORIGIN, "window_start", "window_end")
+
+
 def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games after loading every landed game response."""
     return game_loads.load_games(*_rehearsal(spark, data_dir)).stored.drop("raw_data")
@@ -129,5 +166,15 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, tables.API_PAYLOADS)
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_responses(_payloads(spark, data_dir))
+
+
+def _preview(landed: DataFrame) -> DataFrame:
+    """The records with their origin in front and without their source rows."""
+    leading = [*_ORIGIN, "row_position"]
+    return landed.select(*leading, *landed.drop(*leading, "endpoint", "raw_data").columns)
+
+
 def _rehearsal(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     return Warehouse.scratch(spark, data_dir), _payloads(spark, data_dir)

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmill.operators import playoff_views, playoffs
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import read_table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
 
 
 def build_playoff_upsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.plans import analytics, publishing, refresh
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import read_table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
 
 
 def build_all_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators import audits, monitoring, playoffs, shooting
+from hoopmill.operators import audits, monitoring, playoffs, shooting, validation
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
-from hoopmill.plans import game_history, maintenance, refresh
+from hoopmill.plans import game_history, maintenance, run_log
 from hoopmill.plans.analytics import build_analytics
+from hoopmill.plans.common import stack_tables
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import read_table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
+
+# Exhibition games bring in guest sides with these ids. The leagues' own teams have lower ones.
+FIRST_GUEST_ID, LAST_GUEST_ID = 9_000_000_001, 9_000_000_018
+
+_KEYED_INPUTS = (
+    tables.TEAMS,
+    tables.MVP_WINNERS,
+    tables.RAW_GAMES,
+    tables.RAW_STANDINGS,
+    tables.RAW_PLAYOFF_GAMES,
+    tables.RAW_PLAYER_SEASONS,
+    tables.RAW_SHOT_ZONES,
+)
 
 
 def analytics_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +50,7 @@ def quality_gate(
 def record_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after importing the history of runs, each with its duration."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    refresh.record_runs(warehouse, read_table(spark, data_dir, tables.RUN_HISTORY))
+    run_log.record_runs(warehouse, read_table(spark, data_dir, tables.RUN_HISTORY))
     return warehouse.read(tables.RUN_LOG)
 
 
@@ -53,6 +66,26 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.record_violations(Warehouse.scratch(spark, data_dir), payloads)
 
 
+def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the dimensions and raw tables have the filled, unique keys that every job expects."""
+    return stack_tables(
+        {
+            table.name: validation.key_summary(read_table(spark, data_dir, table), table.key)
+            for table in _KEYED_INPUTS
+        }
+    )
+
+
+def implausible_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw games whose status, score, teams or season label cannot be right, and why."""
+    return validation.implausible_games(read_table(spark, data_dir, tables.RAW_GAMES))
+
+
+def playoff_log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The playoff games whose two sides disagree about the opponent or the result."""
+    return validation.playoff_log_conflicts(read_table(spark, data_dir, tables.RAW_PLAYOFF_GAMES))
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team ids in the processed and analytics tables that point to no team."""
     read = partial(read_table, spark, data_dir)
@@ -65,7 +98,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.PLAYOFF_UPSETS.name: (upsets, ["higher_seed_team_id", "lower_seed_team_id"]),
         tables.MVP_WINNERS.name: (read(tables.MVP_WINNERS), ["team_id"]),
     }
-    return audits.dangling_team_ids(id_columns, read(tables.TEAMS))
+    return validation.dangling_team_ids(id_columns, read(tables.TEAMS))
 
 
 def unknown_team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +124,12 @@ def top_seed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.top_seed_conflicts(read_table(spark, data_dir, tables.RAW_STANDINGS))
 
 
+def winners_without_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The award winners whose profile can get no team record."""
+    read = partial(read_table, spark, data_dir)
+    return audits.winners_without_standings(read(tables.MVP_WINNERS), read(tables.RAW_STANDINGS))
+
+
 def standings_vs_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official standings reconciled with the records counted from stored games."""
     read = partial(read_table, spark, data_dir)
@@ -107,14 +146,18 @@ def snapshots_vs_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed game, admitted if it is between active teams and otherwise set aside."""
-    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
-    return maintenance.screen_landed_games(Warehouse.scratch(spark, data_dir), payloads).select(
-        "payload_id", "game_id", "league_id", "home_team_id", "away_team_id", "admitted", "reason"
-    )
+    return _screen(spark, data_dir, id_range=None)
+
+
+def filter_valid_teams(
+    spark: SparkSession, data_dir: str, first_id: int = 1, last_id: int = FIRST_GUEST_ID - 1
+) -> DataFrame:
+    """Each landed game, admitted if both team ids lie in a range; this needs no list of teams."""
+    return _screen(spark, data_dir, (first_id, last_id))
 
 
 def purge_invalid_teams(
-    spark: SparkSession, data_dir: str, first_id: int = 9_000_000_001, last_id: int = 9_000_000_018
+    spark: SparkSession, data_dir: str, first_id: int = FIRST_GUEST_ID, last_id: int = LAST_GUEST_ID
 ) -> DataFrame:
     """What purging a range of team ids, by default the guest sides', does to the four tables."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -138,3 +181,11 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reseed_mvp_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed winners, with ids corrected by matching their names to the players."""
     return maintenance.correct_winners(Warehouse.scratch(spark, data_dir))
+
+
+def _screen(spark: SparkSession, data_dir: str, id_range: tuple[int, int] | None) -> DataFrame:
+    warehouse = Warehouse.scratch(spark, data_dir)
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    return maintenance.screen_landed_games(warehouse, payloads, id_range).select(
+        "payload_id", "game_id", "league_id", "home_team_id", "away_team_id", "admitted", "reason"
+    )

@@ -1,22 +1,5 @@
-WITH landed AS (
-    SELECT txt['GAME_ID'] AS game_id,
-           try_cast(trunc(num['TEAM_ID']) AS BIGINT) AS team_id,
-           league_id, season, game_date,
-           txt['MATCHUP'] AS matchup,
-           txt['WL'] AS win_loss,
-           try_cast(trunc(num['PTS']) AS INT) AS pts,
-           fetched_at AS ingested_at, payload_id, row_position
-    FROM {landed_rows}
-    WHERE endpoint = 'leaguegamelog'
-), versions AS (
-    SELECT *,
-           (SELECT max(teams.team_id) FROM teams
-            WHERE teams.league_id = landed.league_id
-              AND team_abbr = trim(string_split(
-                      matchup, if(contains(matchup, ' vs. '), ' vs. ', ' @ '))[2], ' ')
-           ) AS opponent_team_id
-    FROM landed
-    WHERE game_id IS NOT NULL AND team_id IS NOT NULL AND game_date IS NOT NULL
+WITH versions AS (
+    SELECT * RENAME (fetched_at AS ingested_at) FROM {project_playoff_games}
     UNION ALL BY NAME
     SELECT * EXCLUDE (raw_data) FROM raw_playoff_games
 )

@@ -1,20 +1,11 @@
 WITH versions AS (
-    SELECT try_cast(trunc(num['TeamID']) AS BIGINT) AS team_id, season, league_id,
-           txt['Conference'] AS conference,
-           try_cast(trunc(num['PlayoffRank']) AS INT) AS conference_rank,
-           try_cast(trunc(num['WINS']) AS INT) AS wins,
-           try_cast(trunc(num['LOSSES']) AS INT) AS losses,
-           try_cast(num['WinPCT'] AS DECIMAL(5, 3)) AS win_pct,
-           try_cast(num['ConferenceGamesBack'] AS DECIMAL(5, 1)) AS games_back,
-           fetched_at AS ingested_at, payload_id, row_position
-    FROM {landed_rows}
-    WHERE endpoint = 'leaguestandingsv3'
+    SELECT * RENAME (fetched_at AS ingested_at) FROM {project_standings}
     UNION ALL BY NAME
-    SELECT * EXCLUDE (raw_data) FROM raw_season_standings
+    SELECT * FROM raw_season_standings
 )
-SELECT * EXCLUDE (payload_id, row_position)
+SELECT team_id, season, league_id, conference, conference_rank, wins, losses, win_pct, games_back,
+       ingested_at
 FROM versions
-WHERE team_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY team_id, season
     ORDER BY ingested_at DESC, payload_id DESC NULLS LAST, row_position DESC) = 1

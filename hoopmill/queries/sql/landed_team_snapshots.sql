@@ -1,17 +1,6 @@
-SELECT try_cast(trunc(num['TEAM_ID']) AS BIGINT) AS team_id,
-       league_id,
-       fetched_at::DATE AS stat_date,
-       try_cast(trunc(num['W']) AS INT) AS wins,
-       try_cast(trunc(num['L']) AS INT) AS losses,
-       try_cast(num['W_PCT'] AS DECIMAL(5, 3)) AS win_pct,
-       try_cast(num['PTS'] AS DECIMAL(5, 1)) AS points_per_game,
-       try_cast(num['OPP_PTS'] AS DECIMAL(5, 1)) AS opp_points_per_game,
-       try_cast(num['FG_PCT'] AS DECIMAL(5, 3)) AS field_goal_pct,
-       try_cast(num['FG3_PCT'] AS DECIMAL(5, 3)) AS three_point_pct,
-       try_cast(num['FT_PCT'] AS DECIMAL(5, 3)) AS free_throw_pct,
-       try_cast(num['REB'] AS DECIMAL(5, 1)) AS rebounds_per_game,
-       try_cast(num['AST'] AS DECIMAL(5, 1)) AS assists_per_game,
+-- The rows that a load appends to `raw_team_stats`.
+SELECT team_id, league_id, fetched_at::DATE AS stat_date,
+       * EXCLUDE (payload_id, league_id, season, fetched_at, row_position, team_id),
        fetched_at AS ingested_at
-FROM {landed_rows}
-WHERE endpoint = 'leaguedashteamstats'
-  AND trunc(num['TEAM_ID']) IN (SELECT team_id FROM teams WHERE is_active)
+FROM {project_team_snapshots}
+WHERE team_id IN (SELECT team_id FROM teams WHERE is_active)

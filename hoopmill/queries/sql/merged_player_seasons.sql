@@ -1,29 +1,15 @@
+-- `raw_player_season_stats` after the load, with the part of `raw_data` that later steps read.
 WITH versions AS (
-    SELECT try_cast(trunc(num['PLAYER_ID']) AS BIGINT) AS player_id, season, league_id,
-           txt['PLAYER_NAME'] AS player_name,
-           nullif(try_cast(trunc(num['TEAM_ID']) AS BIGINT), 0) AS team_id,
-           try_cast(trunc(num['GP']) AS INT) AS games_played,
-           try_cast(num['PTS'] AS DECIMAL(5, 1)) AS points_per_game,
-           try_cast(num['REB'] AS DECIMAL(5, 1)) AS rebounds_per_game,
-           try_cast(num['AST'] AS DECIMAL(5, 1)) AS assists_per_game,
-           try_cast(num['STL'] AS DECIMAL(4, 2)) AS steals_per_game,
-           try_cast(num['BLK'] AS DECIMAL(4, 2)) AS blocks_per_game,
-           try_cast(num['FG_PCT'] AS DECIMAL(5, 3)) AS fg_pct,
-           try_cast(num['FG3_PCT'] AS DECIMAL(5, 3)) AS three_pt_pct,
-           try_cast(num['FT_PCT'] AS DECIMAL(5, 3)) AS ft_pct,
-           try_cast(num['MIN'] AS DECIMAL(5, 1)) AS minutes_per_game,
-           NULL::DECIMAL(5, 2) AS player_efficiency_rating,
-           NULL::DECIMAL(6, 2) AS win_shares,
-           to_json(txt)::VARCHAR AS raw_data,
-           fetched_at AS ingested_at, payload_id, row_position
-    FROM {landed_rows}
-    WHERE endpoint = 'leaguedashplayerstats'
+    SELECT * RENAME (fetched_at AS ingested_at),
+           json_object('FGA', fga, 'FTA', fta)::VARCHAR AS raw_data
+    FROM {project_player_seasons}
     UNION ALL BY NAME
     SELECT * FROM raw_player_season_stats
 )
-SELECT * EXCLUDE (payload_id, row_position)
+SELECT player_id, season, league_id, player_name, team_id, games_played, points_per_game,
+       rebounds_per_game, assists_per_game, steals_per_game, blocks_per_game, fg_pct, three_pt_pct,
+       ft_pct, minutes_per_game, player_efficiency_rating, win_shares, raw_data, ingested_at
 FROM versions
-WHERE player_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY player_id, season
     ORDER BY ingested_at DESC, payload_id DESC NULLS LAST, row_position DESC) = 1

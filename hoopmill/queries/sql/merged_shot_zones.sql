@@ -1,20 +1,11 @@
+-- `raw_shot_zone_splits` after the load. No later count reads the new rows' `raw_data`.
 WITH versions AS (
-    SELECT try_cast(trunc(try_cast(cells[1] AS DECIMAL(38, 12))) AS BIGINT) AS player_id,
-           season, zone, league_id,
-           cells[2] AS player_name,
-           try_cast(trunc(try_cast(cells[8 + 3 * place] AS DECIMAL(38, 12))) AS INT) AS fga,
-           try_cast(trunc(try_cast(cells[7 + 3 * place] AS DECIMAL(38, 12))) AS INT) AS fgm,
-           try_cast(cells[9 + 3 * place] AS DECIMAL(5, 3)) AS fg_pct,
-           json_object('row', cells)::VARCHAR AS raw_data,
-           fetched_at AS ingested_at, payload_id, row_position
-    FROM {landed_rows}, {court_zones}
-    WHERE endpoint = 'leaguedashplayershotlocations'
+    SELECT * RENAME (fetched_at AS ingested_at) FROM {unpivot_shot_zones}
     UNION ALL BY NAME
     SELECT * FROM raw_shot_zone_splits
 )
-SELECT * EXCLUDE (payload_id, row_position)
+SELECT player_id, season, zone, league_id, player_name, fga, fgm, fg_pct, raw_data, ingested_at
 FROM versions
-WHERE player_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY player_id, season, zone
     ORDER BY ingested_at DESC, payload_id DESC NULLS LAST, row_position DESC) = 1

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import input_path
 from hoopmill.sources.scratch import new_folder
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
@@ -51,6 +50,6 @@ def _run(
     source: Table,
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
-    stream = replay(spark, input_path(data_dir, source), source)
+    stream = replay(spark, data_dir, source)
     job(warehouse, stream, new_folder(spark, "stream")).awaitTermination()
     return warehouse

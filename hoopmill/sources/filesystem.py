@@ -1,6 +1,7 @@
 """The few file operations that Spark's reader and writer do not offer, on any Hadoop storage."""
 
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -20,11 +21,14 @@ class Folder:
         """Whether anything lies at the path."""
         return self._storage.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in the folder, in order; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a pattern with ``*``, in order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching the others; None if there is none."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -39,3 +43,6 @@ class Folder:
             stream.write(text.encode())
         if self._storage.exists(target) or not self._storage.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._storage.globStatus(self._to_path(self._path, pattern))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmill.sources.filesystem import Folder
 from hoopmill.sources.tables import Table
 
 # Spark's format and options for each layout that input files come in. A malformed record fails the
@@ -14,14 +15,16 @@ FORMATS = {
 }
 
 
-def input_path(data_dir: str, table: Table) -> str:
-    """Where a folder of input tables keeps ``table``: one Parquet file, or a folder of them."""
-    return f"{data_dir}/{table.name}.parquet"
+def find_input(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, str] | None:
+    """The path and format of ``table`` in a folder of input tables, or None.
 
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``table`` from a folder of input tables."""
-    return read_files(spark, input_path(data_dir, table), table)
+    An input is a file or a folder called ``<table name>.<format>``; Parquet is preferred.
+    """
+    present = Folder(spark, data_dir).names(f"{table.name}.*")
+    for file_format in FORMATS:
+        if (name := f"{table.name}.{file_format}") in present:
+            return f"{data_dir}/{name}", file_format
+    return None
 
 
 def read_files(

@@ -3,8 +3,6 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,17 +34,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep ``rows`` on the executors for a block. They keep their lineage, so a loss is repaired."""
-    rows.persist()
-    try:
-        rows.count()
-        yield
-    finally:
-        rows.unpersist()
-
-
 def _fallback(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -12,7 +12,7 @@ class Table:
     """A table's declaration.
 
     Attributes:
-        name: Its folder in a warehouse, and ``<name>.parquet`` among input files.
+        name: Its folder in a warehouse, and the stem of its name among input files.
         columns: Spark SQL type by column name, in order.
         key: The columns that identify a row; empty for tables that are only appended to.
         fixed: Columns that keep their first value when a row is upserted again.
@@ -476,3 +476,8 @@ CONSTRAINT_VIOLATIONS = Table(
     },
     key=("payload_id", "row_position", "rule"),
 )
+
+
+def declared() -> list[Table]:
+    """Every table of this module."""
+    return [value for value in globals().values() if isinstance(value, Table)]

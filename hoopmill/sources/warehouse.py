@@ -8,7 +8,8 @@ folders that now make up the table::
     <root>/<table>/_versions/00000007.json
 
 A stopped job leaves the last version whole, and a DataFrame keeps showing the version it was read
-from. Nothing is ever deleted. A table takes one writer at a time.
+from. A table takes one writer at a time; a writer that was overtaken fails instead of committing.
+Nothing is deleted here: ``obsolete_folders`` tells a clean-up what can go.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.sources.filesystem import Folder
-from hoopmill.sources.inputs import input_path, read_table
+from hoopmill.sources.inputs import find_input, read_files
 from hoopmill.sources.scratch import materialize, new_folder
 from hoopmill.sources.tables import Table
 
@@ -44,8 +45,8 @@ class _Version:
 class Warehouse:
     """The tables under one root folder.
 
-    A table that was never written here is read from ``source_dir``, a folder of input tables that
-    is never changed, or is empty. Its first change stores a full copy.
+    A table that was never written here is read from ``source_dir``, which is never changed, or
+    else is empty. Its first change stores a full copy.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
@@ -68,7 +69,7 @@ class Warehouse:
         """The declaration of a stored table, as far as its latest version tells."""
         version = self._version(Table(name, {}))
         if version.number == 0:
-            raise LookupError(f"{self.root} has no table {name}")
+            raise FileNotFoundError(f"{self.root} has no table {name}")
         by_season = any("/season=" in folder for folder in version.folders)
         return Table(name, version.columns, by_season=by_season)
 
@@ -88,13 +89,17 @@ class Warehouse:
         return self._read(table, self._replace(table, self._version(table), rows, seasons))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting earlier ones, and return the added rows as read back."""
-        version = self._version(table)
-        _require_columns(table, version)
-        earlier = version.folders
-        if version.number == 0 and self._in_source(table):
-            earlier = self._write(table, self._read(table, version))
+        """Add rows without rewriting earlier ones, and return the added rows as read back.
+
+        The rows join whichever version is current once they are written, so jobs can share a log.
+        """
+        _require_columns(table, self._version(table))
+        copied = []
+        if not self.holds(table) and self._in_source(table):
+            copied = self._write(table, self.read(table))
         added = self._write(table, rows)
+        version = self._version(table)
+        earlier = version.folders if version.number > 0 else copied
         self._commit(table, version, earlier + added, {**version.columns, **table.columns})
         return self._scan(table, added)
 
@@ -121,7 +126,8 @@ class Warehouse:
                 touched = known.select("season").union(touched)
             seasons = _seasons_of(touched)
             stored = stored.where(_in_seasons(seasons))
-        self._replace(table, version, merge(stored, incoming), seasons, mark)
+        if seasons != []:
+            self._replace(table, version, merge(stored, incoming), seasons, mark)
         return seasons
 
     def delete(self, table: Table, condition: Column) -> DataFrame:
@@ -146,6 +152,22 @@ class Warehouse:
             self._commit(table, version, version.folders, {**version.columns, **table.columns})
         return missing
 
+    def obsolete_folders(self, table: Table, kept_versions: int = 2) -> list[str]:
+        """The table's folders that none of its last versions uses.
+
+        The folder of a write that is under way is among them, so ask while no job is running.
+        """
+        if kept_versions < 1:
+            raise ValueError("the current version has to be kept")
+        versions = self._versions(table)
+        used = {
+            folder.partition("/")[0]
+            for name in versions.names("*.json")[-kept_versions:]
+            for folder in _load_version(versions, name).folders
+        }
+        written = Folder(self.spark, self._path(table)).names("write=*")
+        return [f"{self._path(table)}/{name}" for name in written if name not in used]
+
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
@@ -154,13 +176,14 @@ class Warehouse:
 
     def _version(self, table: Table) -> _Version:
         versions = self._versions(table)
-        names = [name for name in versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(versions.read_text(names[-1]))) if names else _Version()
+        name = versions.last_name("*.json")
+        return _Version() if name is None else _load_version(versions, name)
 
     def _in_source(self, table: Table) -> bool:
-        if self.source_dir is None:
-            return False
-        return Folder(self.spark, input_path(self.source_dir, table)).exists()
+        return self.source_dir is not None and (
+            find_input(self.spark, self.source_dir, table) is not None
+            or Warehouse(self.spark, self.source_dir).holds(table)
+        )
 
     def _read(self, table: Table, version: _Version) -> DataFrame:
         if version.number == 0 and self._in_source(table):
@@ -188,8 +211,7 @@ class Warehouse:
             typed.write.parquet(path)
             return [folder]
         typed.write.partitionBy("season").parquet(path)
-        names = Folder(self.spark, path).names()
-        return [f"{folder}/{name}" for name in names if name.startswith("season=")]
+        return [f"{folder}/{name}" for name in Folder(self.spark, path).names("season=*")]
 
     def _replace(
         self,
@@ -222,6 +244,21 @@ class Warehouse:
         return version
 
 
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read ``table`` from a folder of input tables or from the root of a warehouse."""
+    if found := find_input(spark, data_dir, table):
+        path, file_format = found
+        return read_files(spark, path, table, file_format)
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.holds(table):
+        raise FileNotFoundError(f"{data_dir} has no table {table.name}")
+    return warehouse.read(table)
+
+
+def _load_version(versions: Folder, name: str) -> _Version:
+    return _Version(**json.loads(versions.read_text(name)))
+
+
 def _in_seasons(seasons: Collection[str]) -> Column:
     return F.col("season").isin(list(seasons))
 

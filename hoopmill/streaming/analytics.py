@@ -77,7 +77,7 @@ def stream_playoff_upsets(
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         seasons = warehouse.update(
             TOP_SEED_GAMES,
-            playoffs.top_seed_games(standings, batch).dropDuplicates(list(TOP_SEED_GAMES.key)),
+            playoffs.top_seed_games(standings, batch.dropDuplicates(list(TOP_SEED_GAMES.key))),
             partial(upsert, table=TOP_SEED_GAMES),
         )
         outcomes = playoffs.top_seed_outcomes(standings, warehouse.read(TOP_SEED_GAMES, seasons))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopmill.operators import form, landing, records
 from hoopmill.operators.games import finished_games, team_games
+from hoopmill.operators.keys import TEAM_SEASON
 from hoopmill.operators.merge import collapse
 from hoopmill.sources import tables
 from hoopmill.sources.tables import Table
@@ -40,7 +41,7 @@ CURRENT_FORM = Table(
         **tables.TEAM_STATS.columns,
         "last_games": f"array<struct<{', '.join(map(': '.join, _REMEMBERED.items()))}>>",
     },
-    key=form.TEAM_SEASON,
+    key=("team_id", "season"),
 )
 
 
@@ -95,11 +96,11 @@ def _merge_fetches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _advance_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    remembered = stored.selectExpr(*form.TEAM_SEASON, "inline(last_games)")
+    remembered = stored.selectExpr(*TEAM_SEASON, "inline(last_games)")
     games = remembered.unionByName(incoming.selectExpr(*remembered.columns))
     totals = (
-        form.condense(games, form.TEAM_SEASON)
-        .groupBy(*form.TEAM_SEASON)
+        form.condense(games, TEAM_SEASON)
+        .groupBy(*TEAM_SEASON)
         .agg(
             F.expr("max(game_date) AS stat_date"),
             F.expr("min_by(league_id, age) AS league_id"),

@@ -9,9 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopmill.sources.inputs import read_files, stream_files
+from hoopmill.sources.inputs import find_input, read_files, stream_files
 from hoopmill.sources.scratch import new_folder
 from hoopmill.sources.tables import Table
+from hoopmill.sources.warehouse import read_table
 
 REPLAY_BATCHES = 3
 
@@ -37,15 +38,19 @@ def start(
     )
 
 
-def replay(spark: SparkSession, path: str, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored Parquet table in about ``batches`` batches, to bring a new job up to date.
+def replay(
+    spark: SparkSession, data_dir: str, table: Table, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream a stored table in about ``batches`` batches, to bring a new job up to date.
 
-    The table is read in place unless it has fewer files than that, in which case it is first dealt
-    out to as many files in the shared folder.
+    An input folder of at least as many files is read in place. Anything else is first cut into
+    enough files in the shared folder.
     """
-    rows = read_files(spark, path, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path, files = new_folder(spark, "replay"), batches
-        rows.repartition(batches).write.parquet(path)
-    return stream_files(spark, path, table, files_per_batch=math.ceil(files / batches))
+    rows = read_table(spark, data_dir, table)
+    path, file_format = find_input(spark, data_dir, table) or (None, None)
+    if path is None or len(rows.inputFiles()) < batches:
+        path, file_format = new_folder(spark, "replay"), "parquet"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows = read_files(spark, path, table)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return stream_files(spark, path, table, file_format, files_per_batch)
