@@ -3,7 +3,10 @@ WITH delivered AS (
     SELECT *, count(*) AS deliveries FROM api_payloads GROUP BY ALL
 ), parsed AS (
     SELECT *,
-           CASE WHEN json_valid(payload) THEN payload::JSON END AS body,
+           -- Numbers are quoted first, because the JSON parser would respell them.
+           CASE WHEN json_valid(payload) THEN
+               regexp_replace(payload, '"((?:[^"\\]|\\.)*)"|(-?\d[\d.eE+-]*)', '"\1\2"', 'g')::JSON
+           END AS body,
            endpoint = 'leaguedashplayershotlocations' AS by_place,
            endpoint IN ('leaguegamefinder', 'leaguegamelog', 'leaguestandingsv3',
                         'leaguedashteamstats', 'leaguedashplayerstats') AS flat
