@@ -61,6 +61,11 @@ class GameLoad:
         """Whether no season failed."""
         return all(result.error is None for result in self.seasons)
 
+    @property
+    def total_games(self) -> int:
+        """The games that a backfill loaded in all its seasons."""
+        return sum(result.games_loaded for result in self.seasons)
+
     def written(self) -> DataFrame:
         """The games that the load wrote, each with the ``action`` ``inserted`` or ``updated``."""
         merged = upsert(self.before, _admitted(self.fetched), tables.RAW_GAMES, NOT_OLDER)
@@ -140,7 +145,7 @@ def backfill_games(
     load = _store(warehouse, requests, fetched, results)
     for result in results:
         log.log(logging.ERROR if result.error else logging.INFO, "%s", result)
-    log.info("backfill loaded %d games; success: %s", sum(loaded.values()), load.success)
+    log.info("backfill loaded %d games; success: %s", load.total_games, load.success)
     return load
 
 

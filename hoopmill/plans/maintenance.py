@@ -1,5 +1,6 @@
 """Occasional jobs: install and correct the dimensions, validate landed data, purge bad teams."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,17 @@ from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 
 
+class InvalidListError(Exception):
+    """A supplied list has rows without a key, or several with the same one."""
+
+
 def install_dimensions(warehouse: Warehouse, teams: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace both dimensions from supplied lists; return the teams with their ``mvp_seasons``.
 
     A team is active unless it says otherwise. A winner whose team is not listed goes to
     ``rejected_winners`` instead.
     """
+    _require_keys({tables.TEAMS: teams, tables.MVP_WINNERS: winners})
     screened = look_up_team(winners, teams, "team_id", listed_id="team_id")
     accepted = F.expr("team_id <=> listed_id")
     stored_teams, stored_winners, _ = run_together(
@@ -44,6 +50,7 @@ def correct_winners(warehouse: Warehouse) -> DataFrame:
 def add_missing_winners(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     """Insert winners for league seasons that have none; return the table, marking ``inserted``."""
     table = tables.MVP_WINNERS
+    _require_keys({table: winners})
     before = warehouse.read(table).selectExpr(*table.key, "true AS known")
     stored = upsert_into(warehouse, table, winners, overwrite_if="false")
     return stored.join(before, list(table.key), "left").selectExpr(
@@ -121,3 +128,11 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     sizes = row_counts({table.name: warehouse.read(table) for table in matches})
     after = sizes.withColumnRenamed("row_count", "rows_after")
     return stack_tables(before).join(after, "table_name")
+
+
+def _require_keys(lists: Mapping[tables.Table, DataFrame]) -> None:
+    summaries = {
+        table.name: validation.key_summary(rows, table.key) for table, rows in lists.items()
+    }
+    if faults := stack_tables(summaries).where("null_keys + repeated_keys > 0").collect():
+        raise InvalidListError("; ".join(str(fault.asDict()) for fault in faults))

@@ -11,6 +11,7 @@ class Folder:
     """A folder on the storage that its path names, reached with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._storage = self._path.getFileSystem(
@@ -42,7 +43,7 @@ class Folder:
         with closing(self._storage.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._storage.exists(target) or not self._storage.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was created by another writer")
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _matches(self, pattern: str) -> Sequence:
         return self._storage.globStatus(self._to_path(self._path, pattern))
