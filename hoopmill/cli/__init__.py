@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from hoopmill.cli import jobs, reports
 from hoopmill.cli.command import JobFailed, key_and_value
 from hoopmill.operators.monitoring import QualityGateError
-from hoopmill.session import build_session
+from hoopmill.plans.maintenance import InvalidListError
+from hoopmill.sources.warehouse import MigrationNeeded
 
 log = logging.getLogger("hoopmill")
 
+# Failures whose message says it all, so they are reported without a traceback.
+_EXPLAINED = (JobFailed, QualityGateError, InvalidListError, MigrationNeeded, FileNotFoundError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -23,8 +27,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master, dict(args.conf)), args)
-    except (JobFailed, QualityGateError) as failure:
+        args.run(args)
+    except _EXPLAINED as failure:
         log.error("%s", failure)
         return 1
     return 0

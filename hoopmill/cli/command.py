@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmill.session import build_session
+
 Option = Callable[[ArgumentParser], object]
 
 
@@ -15,9 +17,9 @@ class JobFailed(Exception):
 
 @dataclass(frozen=True)
 class Command:
-    """A function of a session and the parsed options, called by its own name with hyphens."""
+    """A function of the parsed options, called by its own name with hyphens."""
 
-    run: Callable[[SparkSession, Namespace], None]
+    run: Callable[[Namespace], None]
     options: Sequence[Option]
 
     @property
@@ -39,6 +41,11 @@ def key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def session_for(args: Namespace) -> SparkSession:
+    """The session with the master and the settings given before the command."""
+    return build_session(args.master, dict(args.conf))
+
+
 def deliver(rows: DataFrame, args: Namespace) -> None:
     """Write all rows to ``--output``, or else print the first ``--rows``."""
     if args.output is None:

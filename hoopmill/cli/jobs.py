@@ -7,9 +7,18 @@ from contextlib import nullcontext
 from datetime import date, datetime
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
-
-from hoopmill.cli.command import OUTPUT, WAREHOUSE, Command, JobFailed, Option, deliver, option
+from pyspark.sql import DataFrame
+
+from hoopmill.cli.command import (
+    OUTPUT,
+    WAREHOUSE,
+    Command,
+    JobFailed,
+    Option,
+    deliver,
+    option,
+    session_for,
+)
 from hoopmill.operators import monitoring
 from hoopmill.plans import (
     analytics,
@@ -21,6 +30,7 @@ from hoopmill.plans import (
     publishing,
     refresh,
 )
+from hoopmill.plans.common import row_counts
 from hoopmill.plans.run_log import recorded_run
 from hoopmill.sources import tables
 from hoopmill.sources.inputs import FORMATS, read_files, stream_files
@@ -64,8 +74,8 @@ def _job(*options: Option, logged: bool = True) -> Callable[[Job], Job]:
 
     def register(job: Job) -> Job:
         @wraps(job)
-        def run(spark: SparkSession, args: Namespace) -> None:
-            warehouse = Warehouse(spark, args.warehouse, args.source)
+        def run(args: Namespace) -> None:
+            warehouse = Warehouse(session_for(args), args.warehouse, args.source)
             with recorded_run(warehouse, job.__name__) if logged else nullcontext():
                 job(warehouse, args)
 
@@ -96,6 +106,15 @@ def install(warehouse: Warehouse, args: Namespace) -> None:
         warehouse.replace(tables.SEASON_CALENDAR, calendar)
 
 
+@_job(*OUTPUT)
+def import_tables(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy in the tables of --source that the warehouse lacks, so that it stands on its own."""
+    if not (imported := maintenance.import_tables(warehouse)):
+        log.info("nothing to import")
+        return
+    deliver(row_counts(imported), args)
+
+
 @_job(
     _LANDING,
     _FORMAT,

@@ -4,24 +4,30 @@ import inspect
 import json
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
-
-from hoopmill.cli.command import OUTPUT, WAREHOUSE, Command, deliver, key_and_value, option
+from hoopmill.cli.command import (
+    OUTPUT,
+    WAREHOUSE,
+    Command,
+    deliver,
+    key_and_value,
+    option,
+    session_for,
+)
 from hoopmill.queries.catalog import all_queries
 from hoopmill.sources.warehouse import Warehouse
 
 
-def query(spark: SparkSession, args: Namespace) -> None:
+def query(args: Namespace) -> None:
     """Run a query on a warehouse or a folder of input tables, changing neither.
 
     The command 'queries' lists the names and their parameters.
     """
     parameters = {name: _parse_value(text) for name, text in args.param}
-    rows = all_queries()[args.name](spark, args.data, **parameters)
+    rows = all_queries()[args.name](session_for(args), args.data, **parameters)
     deliver(rows.where(args.where).select(*args.columns), args)
 
 
-def queries(_spark: SparkSession, _args: Namespace) -> None:
+def queries(_args: Namespace) -> None:
     """List the queries, with what each returns and the parameters it takes."""
     for name, function in all_queries().items():
         parameters = list(inspect.signature(function).parameters.values())[2:]
@@ -29,16 +35,16 @@ def queries(_spark: SparkSession, _args: Namespace) -> None:
         print(f"{name}{defaults}\n    {inspect.getdoc(function).splitlines()[0]}")
 
 
-def show(spark: SparkSession, args: Namespace) -> None:
+def show(args: Namespace) -> None:
     """Read a stored table of a warehouse or of a snapshot."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(session_for(args), args.warehouse)
     rows = warehouse.read(warehouse.describe(args.table))
     deliver(rows.where(args.where).select(*args.columns), args)
 
 
-def obsolete(spark: SparkSession, args: Namespace) -> None:
+def obsolete(args: Namespace) -> None:
     """List a table's folders that its last versions no longer use. Nothing is deleted."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(session_for(args), args.warehouse)
     for folder in warehouse.obsolete_folders(warehouse.describe(args.table), args.keep):
         print(folder)
 

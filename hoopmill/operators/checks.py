@@ -68,24 +68,8 @@ def run_checks(
     )
     if leagues is not None:
         per_league = per_league.where("listed")
-    rate = F.coalesce(share(F.col("records_failed"), F.col("records_checked")), F.lit(0.0))
-    return (
-        per_league.selectExpr("league_id", "records_checked", "inline(outcomes)")
-        .withColumns({"table_name": F.lit(table_name), "failure_rate": rate})
-        .selectExpr(
-            "league_id",
-            "table_name",
-            "check_name",
-            "records_failed = 0 AS passed",
-            "records_checked",
-            "records_failed",
-            "failure_rate",
-            "to_json(struct(rule)) AS check_details",
-            """if(passed, NULL, format_string('%s is off for %d of %d records',
-                                              rule, records_failed, records_checked)
-               ) AS error_message""",
-        )
-    )
+    counts = per_league.selectExpr("league_id", "records_checked", "inline(outcomes)")
+    return _describe(counts.withColumn("table_name", F.lit(table_name)))
 
 
 def check_shooting_zones(zones: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
@@ -121,6 +105,24 @@ def check_mvp_profiles(
     return run_checks(tables.MVP_PROFILES.name, profiles, rules, winners, leagues)
 
 
+def _describe(counts: DataFrame) -> DataFrame:
+    """The check log's columns, from each rule's counts."""
+    rate = F.coalesce(share(F.col("records_failed"), F.col("records_checked")), F.lit(0.0))
+    return counts.withColumn("failure_rate", rate).selectExpr(
+        "league_id",
+        "table_name",
+        "check_name",
+        "records_failed = 0 AS passed",
+        "records_checked",
+        "records_failed",
+        "failure_rate",
+        "to_json(struct(rule)) AS check_details",
+        """if(passed, NULL, format_string('%s is off for %d of %d records',
+                                          rule, records_failed, records_checked)
+           ) AS error_message""",
+    )
+
+
 def _outcome(name: str, rule: Column, failed: Column) -> Column:
     return F.struct(
         F.lit(name).alias("check_name"), rule.alias("rule"), failed.alias("records_failed")

@@ -92,14 +92,15 @@ def score_corrections(raw_games: DataFrame, landed: DataFrame) -> DataFrame:
 
     The stored row, if any, is the first version, and fetches older than it do not count.
     """
+    order = ["fetched_at", "payload_id"]
     state = "struct(home_team_score, away_team_score, game_status)"
     stored = raw_games.selectExpr("game_id", "ingested_at", f"{state} AS stored")
-    fetched = landed.selectExpr("game_id", "fetched_at", "payload_id", "league_id", f"{state} AS new")
+    fetched = landed.selectExpr("game_id", *order, "league_id", f"{state} AS new")
     versions = materialize(
         fetched.join(stored, "game_id", "left").where("(fetched_at >= ingested_at) IS NOT FALSE")
     )
     changes = (
-        with_previous(versions, ["game_id"], ["fetched_at", "payload_id"], "new", "previous")
+        with_previous(versions, ["game_id"], order, "new", "previous")
         .withColumn("old", F.coalesce("previous", "stored"))
         .where("old <> new")
     )

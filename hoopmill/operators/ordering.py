@@ -84,7 +84,8 @@ class _Walk:
 
     def accumulate(self, rows: DataFrame, aggregates: Mapping[str, Aggregate]) -> DataFrame:
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns({name: fold(name).over(so_far) for name, fold in aggregates.items()})
+        totals = {name: fold(name).over(so_far) for name, fold in aggregates.items()}
+        return rows.withColumns(totals)
 
 
 @dataclass(frozen=True)

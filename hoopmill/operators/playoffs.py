@@ -45,16 +45,41 @@ def top_seed_games(standings: DataFrame, games: DataFrame) -> DataFrame:
     return games.join(top_seeds(standings), CAMPAIGN, "left_semi")
 
 
-def top_seed_outcomes(
-    standings: DataFrame, games: DataFrame, bracket_size: int = BRACKET_SIZE
+def seed_campaigns(standings: DataFrame, games: DataFrame) -> DataFrame:
+    """Every top seed with its ``games_logged`` and its ``deciding`` series, if it has one.
+
+    The deciding series is the one that settled whether the seed reached the conference finals: a
+    lost first round, or else the second round.
+    """
+    campaigns = (
+        playoff_rounds(games)
+        .groupBy(*CAMPAIGN)
+        .agg(
+            F.expr("sum(wins + losses) AS games_logged"),
+            F.expr(
+                """min(struct(round_no, opponent_team_id, wins, losses, won))
+                   FILTER (WHERE round_no = 1 AND NOT won OR round_no = 2) AS deciding"""
+            ),
+        )
+    )
+    seeds = top_seeds(standings).selectExpr(*CAMPAIGN, "league_id", "conference")
+    return seeds.join(campaigns, CAMPAIGN, "left")
+
+
+def top_seed_outcomes(standings: DataFrame, games: DataFrame) -> DataFrame:
+    """What became of each top seed whose playoff games decide it."""
+    return campaign_outcomes(seed_campaigns(standings, games), standings)
+
+
+def campaign_outcomes(
+    campaigns: DataFrame, standings: DataFrame, bracket_size: int = BRACKET_SIZE
 ) -> DataFrame:
-    """For each top seed, the series that settled whether it reached the conference finals.
+    """The round, opponent, result and upset margin of each campaign with a deciding series.
 
-    That is a lost first round, or else the second round. A seed without one gives no row. The
-    first-round opponent is always ranked ``bracket_size``, because the standings do not reflect
+    The first-round opponent is always ranked ``bracket_size``, because the standings do not reflect
     the play-in games that fill the last places.
     """
-    deciding = _seed_campaigns(standings, games).where("deciding IS NOT NULL")
+    deciding = campaigns.where("deciding IS NOT NULL")
     return (
         _with_opponent_rank(deciding.selectExpr(*CAMPAIGN, "league_id", "deciding.*"), standings)
         .withColumn("series_result", format_record("wins", "losses"))
@@ -72,18 +97,14 @@ def top_seed_outcomes(
     )
 
 
-def unresolved_top_seeds(standings: DataFrame, games: DataFrame) -> DataFrame:
-    """The top seeds that :func:`top_seed_outcomes` has no row for, and why."""
-    return (
-        _seed_campaigns(standings, games)
-        .where("deciding IS NULL")
-        .selectExpr(
-            *CAMPAIGN,
-            "league_id",
-            "conference",
-            "if(games_logged IS NULL, 'no_games', 'no_round_2') AS reason",
-            "coalesce(games_logged, 0) AS games_logged",
-        )
+def unresolved_campaigns(campaigns: DataFrame) -> DataFrame:
+    """The top seeds without a deciding series, and why they have none."""
+    return campaigns.where("deciding IS NULL").selectExpr(
+        *CAMPAIGN,
+        "league_id",
+        "conference",
+        "if(games_logged IS NULL, 'no_games', 'no_round_2') AS reason",
+        "coalesce(games_logged, 0) AS games_logged",
     )
 
 
@@ -156,23 +177,6 @@ def _jump(chains: DataFrame) -> DataFrame:
     return chains.where("finished").unionByName(jumped)
 
 
-def _seed_campaigns(standings: DataFrame, games: DataFrame) -> DataFrame:
-    """Every top seed with its number of playoff games and its ``deciding`` series, if any."""
-    campaigns = (
-        playoff_rounds(games)
-        .groupBy(*CAMPAIGN)
-        .agg(
-            F.expr("sum(wins + losses) AS games_logged"),
-            F.expr(
-                """min(struct(round_no, opponent_team_id, wins, losses, won))
-                   FILTER (WHERE round_no = 1 AND NOT won OR round_no = 2) AS deciding"""
-            ),
-        )
-    )
-    seeds = top_seeds(standings).selectExpr(*CAMPAIGN, "league_id", "conference")
-    return seeds.join(campaigns, CAMPAIGN, "left")
-
-
 def _with_opponent_rank(series: DataFrame, standings: DataFrame) -> DataFrame:
     ranks = standings.selectExpr(
         "season", "team_id AS opponent_team_id", "conference_rank AS opponent_rank"

@@ -13,6 +13,7 @@ from hoopmill.operators import audits, awards, checks, playoffs, shooting
 from hoopmill.operators.monitoring import instant
 from hoopmill.plans.common import stack_tables
 from hoopmill.sources import tables
+from hoopmill.sources.scratch import materialize
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 
@@ -97,12 +98,13 @@ def _build_shooting_zones(warehouse: Warehouse, leagues: DataFrame | None) -> Da
 def _build_playoff_upsets(warehouse: Warehouse, leagues: DataFrame | None) -> DataFrame:
     standings = warehouse.read(tables.RAW_STANDINGS)
     games = warehouse.read(tables.RAW_PLAYOFF_GAMES)
+    campaigns = materialize(playoffs.seed_campaigns(standings, games))
+    decided = playoffs.campaign_outcomes(campaigns, standings)
+    undecided = playoffs.unresolved_campaigns(campaigns)
     outcomes, _ = run_together(
         warehouse.spark,
-        partial(_rebuild, warehouse, tables.PLAYOFF_UPSETS),
-        lambda: warehouse.replace(
-            tables.UNRESOLVED_TOP_SEEDS, playoffs.unresolved_top_seeds(standings, games)
-        ),
+        partial(warehouse.replace, tables.PLAYOFF_UPSETS, decided),
+        partial(warehouse.replace, tables.UNRESOLVED_TOP_SEEDS, undecided),
     )
     return checks.check_playoff_upsets(outcomes, standings, leagues)
 

@@ -39,6 +39,17 @@ def install_dimensions(warehouse: Warehouse, teams: DataFrame, winners: DataFram
     return stored_teams.join(awards, "team_id", "left").fillna({"mvp_seasons": 0})
 
 
+def import_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store every table that is still read from the source folder, except the landed responses."""
+
+    def store(table: tables.Table) -> tuple[str, DataFrame]:
+        return table.name, warehouse.replace(table, warehouse.read(table))
+
+    wanted = [table for table in tables.declared() if table is not tables.API_PAYLOADS]
+    steps = [partial(store, table) for table in wanted if warehouse.borrows(table)]
+    return dict(run_together(warehouse.spark, *steps))
+
+
 def correct_winners(warehouse: Warehouse) -> DataFrame:
     """Replace the winners with the list corrected by name; return it with each row's ``status``."""
     inputs = map(warehouse.read, (tables.MVP_WINNERS, tables.RAW_PLAYER_SEASONS, tables.TEAMS))

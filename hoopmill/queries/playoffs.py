@@ -32,7 +32,8 @@ def playoff_elimination_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_top_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top seeds whose outcome the logged games do not decide, and why."""
-    return playoffs.unresolved_top_seeds(*_standings_and_games(spark, data_dir))
+    campaigns = playoffs.seed_campaigns(*_standings_and_games(spark, data_dir))
+    return playoffs.unresolved_campaigns(campaigns)
 
 
 def audit_bracket_seeds(spark: SparkSession, data_dir: str) -> DataFrame:

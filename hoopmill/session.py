@@ -9,6 +9,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One league can dwarf the rest, so splitting its join partitions is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled response is small but slow to parse, so even a light load should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A refresh or a stream's batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream that runs for weeks checkpoints in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,5 +1,7 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -14,7 +16,7 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -37,4 +39,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _fallback(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="hoopmill-")
+    folder = tempfile.mkdtemp(prefix="hoopmill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -65,6 +65,10 @@ class Warehouse:
         """Whether the table has been written here."""
         return self._version(table).number > 0
 
+    def borrows(self, table: Table) -> bool:
+        """Whether the table is still read from ``source_dir``."""
+        return not self.holds(table) and self._in_source(table)
+
     def describe(self, name: str) -> Table:
         """The declaration of a stored table, as far as its latest version tells."""
         version = self._version(Table(name, {}))
@@ -94,9 +98,7 @@ class Warehouse:
         The rows join whichever version is current once they are written, so jobs can share a log.
         """
         _require_columns(table, self._version(table))
-        copied = []
-        if not self.holds(table) and self._in_source(table):
-            copied = self._write(table, self.read(table))
+        copied = self._write(table, self.read(table)) if self.borrows(table) else []
         added = self._write(table, rows)
         version = self._version(table)
         earlier = version.folders if version.number > 0 else copied

@@ -42,6 +42,7 @@ CURRENT_FORM = Table(
         "last_games": f"array<struct<{', '.join(map(': '.join, _REMEMBERED.items()))}>>",
     },
     key=("team_id", "season"),
+    by_season=True,
 )
 
 

@@ -23,7 +23,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as database:
         relation = database.sql(sql)
         types = [str(data_type).lower() for data_type in relation.types]
-        columns = list(zip(relation.columns, [_SPARK_TYPES.get(name, name) for name in types]))
+        columns = [
+            (name, _SPARK_TYPES.get(data_type, data_type))
+            for name, data_type in zip(relation.columns, types, strict=True)
+        ]
         expected = sorted(relation.fetchall(), key=_sort_key)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     actual = sorted(map(tuple, result.collect()), key=_sort_key)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill import Warehouse, build_session
 from hoopmill.operators.skew import GROUP_ROWS_SETTING
+from hoopmill.sources.tables import TEAMS
 from tests import awkward, builders
 
 
@@ -19,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -42,6 +44,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return builders.write_inputs(tmp_path_factory.mktemp("awkward"), awkward.tables_for(seed=1))
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """One team, and no row in any other table."""
+    return builders.write_inputs(tmp_path_factory.mktemp("bare"), {TEAMS: [builders.team(1)]})
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Makes a DataFrame of a table from dicts that name only the columns that matter."""

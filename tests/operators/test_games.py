@@ -152,9 +152,8 @@ def test_ratings_recover_strengths_from_an_unbalanced_schedule(finished, request
     ],
 )
 def test_dates_win_over_days_and_days_over_the_season(frame, options, listed, unlisted):
-    fetches = [
-        {"season": season, "fetched_at": datetime(2025, 2, 28, 23)} for season in (SEASON, "2024-25")
-    ]
+    late_evening = datetime(2025, 2, 28, 23)
+    fetches = [{"season": season, "fetched_at": late_evening} for season in (SEASON, "2024-25")]
     calendar = [{"start_date": date(2023, 10, 24), "end_date": date(2024, 4, 14)}]
     windows = schedule.with_season_window(
         frame(tables.API_PAYLOADS, fetches), frame(tables.SEASON_CALENDAR, calendar), **options

@@ -12,6 +12,7 @@ from tests.builders import flat_body, payload, values
 
 BODY = flat_body(["A"], [[1], [2]])
 FIRST_SET = '{"headers": ["A"], "rowSet": [[1]]}'
+TWO_SETS = '{"resultSets": [' + FIRST_SET + ", %s]}"
 
 STATUSES = [
     (landing.STANDINGS, BODY, "ok", 2),
@@ -20,8 +21,8 @@ STATUSES = [
     (landing.STANDINGS, BODY[:-2], "invalid_json", 0),
     (landing.STANDINGS, BODY + BODY, "invalid_json", 0),
     (landing.STANDINGS, BODY.replace("2", "NaN"), "invalid_json", 0),
-    (landing.STANDINGS, f'{{"resultSets": [{FIRST_SET}, {{"rowSet": [[NaN]]}}]}}', "invalid_json", 0),
-    (landing.STANDINGS, f'{{"resultSets": [{FIRST_SET}, {{"rowSet": "none"}}]}}', "ok", 1),
+    (landing.STANDINGS, TWO_SETS % '{"rowSet": [[NaN]]}', "invalid_json", 0),
+    (landing.STANDINGS, TWO_SETS % '{"rowSet": "none"}', "ok", 1),
     (landing.STANDINGS, f'{{"resultSets": [{FIRST_SET}, {FIRST_SET}], "corrupt": 1}}', "ok", 1),
     (landing.STANDINGS, flat_body(["A"], []), "empty", 0),
     (landing.STANDINGS, "null", "wrong_shape", 0),

@@ -50,7 +50,7 @@ def test_the_deciding_series_is_a_lost_first_round_or_else_the_second(outcomes):
 
 
 def test_the_other_top_seeds_are_unresolved_and_fail_the_row_count(standings, logs, outcomes):
-    unresolved = playoffs.unresolved_top_seeds(standings, logs(CAMPAIGNS))
+    unresolved = playoffs.unresolved_campaigns(playoffs.seed_campaigns(standings, logs(CAMPAIGNS)))
     assert values(unresolved, "team_id", "reason", "games_logged") == [
         (16, "no_round_2", 4),
         (17, "no_games", 0),

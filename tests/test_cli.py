@@ -62,6 +62,14 @@ def test_from_nothing_to_a_dashboard(spark, warehouse, run, small_dir, tmp_path,
     assert f"{warehouse.root}/team_stats/write=" in printed
 
 
+def test_an_import_copies_only_what_is_missing(warehouse, run, frame, small_dir):
+    warehouse.replace(tables.TEAMS, frame(tables.TEAMS, [team(1)]))
+    assert [run(f"import-tables --source {small_dir}") for _ in range(2)] == [0, 0]
+    assert values(warehouse.read(tables.TEAMS), "team_id") == [1]
+    assert run("show raw_games") == 0
+    assert run("show api_payloads") == 1
+
+
 def test_a_failed_check_or_load_sets_the_exit_status(warehouse, run, tmp_path, caplog):
     inputs = {
         tables.TEAMS: [team(1)],

@@ -1,5 +1,7 @@
 """Every query that SQL can state, compared row by row with its definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoopmill.queries.catalog import all_queries
@@ -8,6 +10,7 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
+UNDEFINED = [name for name in QUERIES if not has_definition(name)]
 
 # These take another way for groups that are too large for one task.
 SIZE_DEPENDENT = (
@@ -23,8 +26,28 @@ SIZE_DEPENDENT = (
 )
 
 
+def compare(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons a few at a time, since one alone leaves most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(compare, spark, name, request.getfixturevalue(data))
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_models_and_free_form_json_lack_a_definition():
-    assert set(QUERIES) - set(DEFINED) == {
+    assert set(UNDEFINED) == {
         "pack_source_rows",
         "approx_fg_pct_range",
         "approx_player_counts",
@@ -34,17 +57,18 @@ def test_only_estimates_models_and_free_form_json_lack_a_definition():
     }
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "bare_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), definition(name), sample_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+def test_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_oversized_groups(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+def test_matches_its_definition_with_oversized_groups(spark, awkward_dir, name):
+    compare(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", UNDEFINED)
+def test_the_other_queries_give_no_rows_for_no_input(spark, bare_dir, name):
+    assert QUERIES[name](spark, bare_dir).collect() == []
