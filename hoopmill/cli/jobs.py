@@ -175,11 +175,11 @@ def refresh_games(warehouse: Warehouse, args: Namespace) -> None:
     game_history.refresh_game_history(warehouse, _payloads(warehouse, args))
 
 
-@_job(option("--only", nargs="+", choices=_ANALYTICS, default=list(_ANALYTICS)), *OUTPUT)
+@_job(option("--only", nargs="+", choices=_ANALYTICS, default=list(_ANALYTICS)), _SEASONS, *OUTPUT)
 def build(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the shooting zones, playoff upsets and MVP profiles, and log their checks."""
     chosen = [_ANALYTICS[name] for name in args.only]
-    deliver(analytics.build_analytics(warehouse, chosen).sizes(), args)
+    deliver(analytics.build_analytics(warehouse, chosen, args.seasons).sizes(), args)
 
 
 @_job(option("--since", required=True, type=datetime.fromisoformat, help="an ISO time, in UTC"))

@@ -93,6 +93,7 @@ class _PiecewiseWalk(_Walk):
     """The same steps for pieces. A piece's opening row has no serial number, so it sorts first."""
 
     group: Sequence[str]
+    piece_count: int
 
     def lag(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         last_before = F.lag(F.max_by(column, "_serial")).over(self._pieces()).alias(column)
@@ -108,7 +109,9 @@ class _PiecewiseWalk(_Walk):
 
     def _open(self, rows: DataFrame, *carried: Column) -> DataFrame:
         opening_rows = rows.groupBy(*self.group, "_piece").agg(*carried)
-        return rows.unionByName(opening_rows, allowMissingColumns=True)
+        opened = rows.unionByName(opening_rows, allowMissingColumns=True)
+        # Hashing would put several pieces into some tasks and none into others.
+        return opened.repartitionById(self.piece_count, "_piece")
 
 
 def _in_order(
@@ -127,5 +130,6 @@ def _in_order(
             "*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _serial"
         )
     )
-    walk = _PiecewiseWalk(Window.partitionBy(*group, "_piece").orderBy("_serial"), group)
+    within_piece = Window.partitionBy(*group, "_piece").orderBy("_serial")
+    walk = _PiecewiseWalk(within_piece, group, pieces.rdd.getNumPartitions())
     return result.unionByName(compute(pieces, walk).drop("_piece", "_serial"))

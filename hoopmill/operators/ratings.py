@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.operators.games import team_games
 from hoopmill.operators.keys import LEAGUE_SEASON
-from hoopmill.operators.skew import split_by_size
+from hoopmill.operators.skew import aggregate_apart, split_by_size
 from hoopmill.sources.scratch import materialize
 
 PASSES = 20
@@ -79,12 +79,10 @@ def _rate_by_joins(pairings: DataFrame, passes: int) -> DataFrame:
     )
     links = materialize(to_opponents.unionByName(to_self))
     ratings = teams.selectExpr(*_TEAM, "0D AS rating")
+    new_rating = F.expr("sum(weight * rating + constant) AS rating")
     for done in range(1, passes + 1):
-        ratings = (
-            links.join(ratings.withColumnRenamed("team_id", "source_id"), _SOURCE)
-            .groupBy(*_TEAM)
-            .agg(F.expr("sum(weight * rating + constant) AS rating"))
-        )
+        linked = links.join(ratings.withColumnRenamed("team_id", "source_id"), _SOURCE)
+        ratings = aggregate_apart(linked, _TEAM, new_rating)
         if done % _PASSES_PER_CHECKPOINT == 0:
             ratings = materialize(ratings)
     return teams.join(ratings, _TEAM)

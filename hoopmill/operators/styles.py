@@ -12,7 +12,7 @@ from hoopmill.operators.records import ZONES
 from hoopmill.sources.scratch import materialize
 
 STYLES = 5
-RESTARTS = 3
+RESTARTS = 5
 
 # Frequencies have three places, so different mixes are much further apart than this, squared.
 _SAME_MIX = 1e-20

@@ -1,6 +1,6 @@
 """Rebuild the three analytics tables from the raw ones, check them and log the checks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -19,6 +19,8 @@ from hoopmill.sources.warehouse import Warehouse
 
 ANALYTICS_TABLES = (tables.SHOOTING_ZONES, tables.PLAYOFF_UPSETS, tables.MVP_PROFILES)
 
+Read = Callable[[Table], DataFrame]
+
 
 @dataclass(frozen=True)
 class AnalyticsBuild:
@@ -37,28 +39,10 @@ class AnalyticsBuild:
         )
 
 
-def derive(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that an analytics table would get from the current raw tables."""
-    operator, *inputs = {
-        tables.SHOOTING_ZONES: (shooting.shooting_zones, tables.RAW_SHOT_ZONES),
-        tables.PLAYOFF_UPSETS: (
-            playoffs.top_seed_outcomes,
-            tables.RAW_STANDINGS,
-            tables.RAW_PLAYOFF_GAMES,
-        ),
-        tables.MVP_PROFILES: (
-            awards.mvp_profiles,
-            tables.MVP_WINNERS,
-            tables.RAW_PLAYER_SEASONS,
-            tables.RAW_STANDINGS,
-        ),
-    }[table]
-    return operator(*map(warehouse.read, inputs))
-
-
 def build_analytics(
     warehouse: Warehouse,
     only: Sequence[Table] = ANALYTICS_TABLES,
+    seasons: Collection[str] | None = None,
     leagues: DataFrame | None = None,
 ) -> AnalyticsBuild:
     """Replace the analytics tables and append their checks to the check log.
@@ -69,17 +53,18 @@ def build_analytics(
 
     Args:
         only: The tables to rebuild.
+        seasons: If only these have changed, a table that exists keeps its other seasons. The
+            checks always cover the whole table.
         leagues: Rows whose ``league_id`` names the leagues to check. By default a table is checked
             for the leagues that have or should have rows in it.
     """
-    steps = {
-        tables.SHOOTING_ZONES: _build_shooting_zones,
-        tables.PLAYOFF_UPSETS: _build_playoff_upsets,
-        tables.MVP_PROFILES: _build_mvp_profiles,
-    }
-    results = run_together(
-        warehouse.spark, *[partial(steps[table], warehouse, leagues) for table in only]
-    )
+
+    def rebuild_and_check(table: Table) -> DataFrame:
+        chosen = seasons if warehouse.holds(table) else None
+        warehouse.replace_all(derive(table, partial(warehouse.read, seasons=chosen)), chosen)
+        return _check(table, warehouse.read, leagues)
+
+    results = run_together(warehouse.spark, *[partial(rebuild_and_check, table) for table in only])
     dated = reduce(DataFrame.unionByName, results).withColumn(
         "check_date", instant(datetime.now(UTC))
     )
@@ -87,34 +72,41 @@ def build_analytics(
     return AnalyticsBuild({table.name: warehouse.read(table) for table in only}, logged)
 
 
-def _rebuild(warehouse: Warehouse, table: Table) -> DataFrame:
-    return warehouse.replace(table, derive(warehouse, table))
+def derive(table: Table, read: Read) -> dict[Table, DataFrame]:
+    """The rows of an analytics table, and those of its list of unresolved cases if it has one."""
+    derivations = {
+        tables.SHOOTING_ZONES: _shooting_zones,
+        tables.PLAYOFF_UPSETS: _playoff_upsets,
+        tables.MVP_PROFILES: _mvp_profiles,
+    }
+    return derivations[table](read)
 
 
-def _build_shooting_zones(warehouse: Warehouse, leagues: DataFrame | None) -> DataFrame:
-    return checks.check_shooting_zones(_rebuild(warehouse, tables.SHOOTING_ZONES), leagues)
+def _shooting_zones(read: Read) -> dict[Table, DataFrame]:
+    return {tables.SHOOTING_ZONES: shooting.shooting_zones(read(tables.RAW_SHOT_ZONES))}
 
 
-def _build_playoff_upsets(warehouse: Warehouse, leagues: DataFrame | None) -> DataFrame:
-    standings = warehouse.read(tables.RAW_STANDINGS)
-    games = warehouse.read(tables.RAW_PLAYOFF_GAMES)
-    campaigns = materialize(playoffs.seed_campaigns(standings, games))
-    decided = playoffs.campaign_outcomes(campaigns, standings)
-    undecided = playoffs.unresolved_campaigns(campaigns)
-    outcomes, _ = run_together(
-        warehouse.spark,
-        partial(warehouse.replace, tables.PLAYOFF_UPSETS, decided),
-        partial(warehouse.replace, tables.UNRESOLVED_TOP_SEEDS, undecided),
-    )
-    return checks.check_playoff_upsets(outcomes, standings, leagues)
+def _playoff_upsets(read: Read) -> dict[Table, DataFrame]:
+    standings = read(tables.RAW_STANDINGS)
+    campaigns = materialize(playoffs.seed_campaigns(standings, read(tables.RAW_PLAYOFF_GAMES)))
+    return {
+        tables.PLAYOFF_UPSETS: playoffs.campaign_outcomes(campaigns, standings),
+        tables.UNRESOLVED_TOP_SEEDS: playoffs.unresolved_campaigns(campaigns),
+    }
 
 
-def _build_mvp_profiles(warehouse: Warehouse, leagues: DataFrame | None) -> DataFrame:
-    winners = warehouse.read(tables.MVP_WINNERS)
-    unplaced = audits.winners_without_standings(winners, warehouse.read(tables.RAW_STANDINGS))
-    profiles, _ = run_together(
-        warehouse.spark,
-        partial(_rebuild, warehouse, tables.MVP_PROFILES),
-        partial(warehouse.replace, tables.WINNERS_WITHOUT_STANDINGS, unplaced),
-    )
-    return checks.check_mvp_profiles(profiles, winners, leagues)
+def _mvp_profiles(read: Read) -> dict[Table, DataFrame]:
+    winners, standings = read(tables.MVP_WINNERS), read(tables.RAW_STANDINGS)
+    players = read(tables.RAW_PLAYER_SEASONS)
+    return {
+        tables.MVP_PROFILES: awards.mvp_profiles(winners, players, standings),
+        tables.WINNERS_WITHOUT_STANDINGS: audits.winners_without_standings(winners, standings),
+    }
+
+
+def _check(table: Table, read: Read, leagues: DataFrame | None) -> DataFrame:
+    if table is tables.SHOOTING_ZONES:
+        return checks.check_shooting_zones(read(table), leagues)
+    if table is tables.PLAYOFF_UPSETS:
+        return checks.check_playoff_upsets(read(table), read(tables.RAW_STANDINGS), leagues)
+    return checks.check_mvp_profiles(read(table), read(tables.MVP_WINNERS), leagues)

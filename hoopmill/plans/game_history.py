@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hoopmill.concurrency import run_together
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
 from hoopmill.operators.merge import upsert
@@ -44,11 +42,7 @@ def rebuild_team_stats(warehouse: Warehouse) -> DataFrame:
 def rebuild_game_tables(warehouse: Warehouse) -> None:
     """Replace ``games`` and ``team_stats`` from the raw games, so withdrawn scores drop out."""
     games = finished_games(warehouse.read(tables.RAW_GAMES))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace, tables.GAMES, games),
-        lambda: warehouse.replace(tables.TEAM_STATS, daily_form(games)),
-    )
+    warehouse.replace_all({tables.GAMES: games, tables.TEAM_STATS: daily_form(games)})
 
 
 def refresh_game_history(warehouse: Warehouse, payloads: DataFrame) -> dict[str, int]:

@@ -29,12 +29,14 @@ def install_dimensions(warehouse: Warehouse, teams: DataFrame, winners: DataFram
     _require_keys({tables.TEAMS: teams, tables.MVP_WINNERS: winners})
     screened = look_up_team(winners, teams, "team_id", listed_id="team_id")
     accepted = F.expr("team_id <=> listed_id")
-    stored_teams, stored_winners, _ = run_together(
-        warehouse.spark,
-        partial(warehouse.replace, tables.TEAMS, teams.fillna({"is_active": True})),
-        partial(warehouse.replace, tables.MVP_WINNERS, screened.where(accepted)),
-        partial(warehouse.replace, tables.REJECTED_WINNERS, screened.where(~accepted)),
+    warehouse.replace_all(
+        {
+            tables.TEAMS: teams.fillna({"is_active": True}),
+            tables.MVP_WINNERS: screened.where(accepted),
+            tables.REJECTED_WINNERS: screened.where(~accepted),
+        }
     )
+    stored_teams, stored_winners = map(warehouse.read, (tables.TEAMS, tables.MVP_WINNERS))
     awards = stored_winners.groupBy("team_id").agg(F.expr("count(*) AS mvp_seasons"))
     return stored_teams.join(awards, "team_id", "left").fillna({"mvp_seasons": 0})
 
@@ -90,10 +92,11 @@ def screen_landed_games(
     else:
         screened = cleaning.screen_by_id_range(games, *id_range)
     screened = materialize(screened)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace, tables.ADMITTED_GAMES, screened.where("admitted")),
-        partial(warehouse.replace, tables.QUARANTINED_GAMES, screened.where("NOT admitted")),
+    warehouse.replace_all(
+        {
+            tables.ADMITTED_GAMES: screened.where("admitted"),
+            tables.QUARANTINED_GAMES: screened.where("NOT admitted"),
+        }
     )
     return screened
 

@@ -23,16 +23,16 @@ SNAPSHOT_TABLES = (*ANALYTICS_TABLES, tables.MVP_WINNERS, tables.TEAMS)
 def export_snapshot(live: Warehouse, snapshot: Warehouse) -> DataFrame:
     """Replace the snapshot's five tables and return their row counts as read back.
 
-    An analytics table that ``live`` has not built yet is derived from its raw tables.
+    An analytics table that ``live`` has not built yet is derived from its raw tables. If any table
+    cannot be written, the earlier snapshot stays as it was.
     """
 
-    def export(table: Table) -> tuple[str, DataFrame]:
+    def current(table: Table) -> DataFrame:
         unbuilt = table in ANALYTICS_TABLES and not live.holds(table)
-        rows = derive(live, table) if unbuilt else live.read(table)
-        return table.name, snapshot.replace(table, rows)
+        return derive(table, live.read)[table] if unbuilt else live.read(table)
 
-    steps = [partial(export, table) for table in SNAPSHOT_TABLES]
-    return row_counts(dict(run_together(live.spark, *steps)))
+    snapshot.replace_all({table: current(table) for table in SNAPSHOT_TABLES})
+    return row_counts({table.name: snapshot.read(table) for table in SNAPSHOT_TABLES})
 
 
 def publish_views(snapshot: Warehouse) -> DataFrame:

@@ -46,6 +46,7 @@ def refresh(
     be repeated, so a stopped run is simply run again.
 
     Args:
+        seasons: The seasons to load and rebuild; by default, all.
         due: When the run was scheduled for; by default, when it starts.
     """
     with recorded_run(warehouse, JOB_NAME, due) as run:
@@ -69,7 +70,7 @@ def _load_build_and_gate(
     loaded = run_together(
         warehouse.spark, *[partial(load, warehouse, payloads, seasons) for load in _LOADS.values()]
     )
-    build = build_analytics(warehouse, leagues=teams)
+    build = build_analytics(warehouse, seasons=seasons, leagues=teams)
 
     counted = dict(zip(_LOADS, loaded, strict=True))
     counted |= {column: build.tables[table.name] for column, table in _BUILDS.items()}

@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A stream that runs for weeks checkpoints in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation doubles the calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

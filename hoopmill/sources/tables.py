@@ -1,6 +1,5 @@
 """Every table's columns, key and update rule. Nothing is read with an inferred schema."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 FRACTION = "decimal(5,3)"
@@ -21,7 +20,7 @@ class Table:
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: dict[str, str]
     key: tuple[str, ...] = ()
     fixed: tuple[str, ...] = ()
     by_season: bool = False

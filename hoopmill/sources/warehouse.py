@@ -13,19 +13,24 @@ Nothing is deleted here: ``obsolete_folders`` tells a clean-up what can go.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill.concurrency import run_together
 from hoopmill.sources.filesystem import Folder
 from hoopmill.sources.inputs import find_input, read_files
 from hoopmill.sources.scratch import materialize, new_folder
 from hoopmill.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # Spark's folder name for an empty partition value, which it reads back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,6 +46,9 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     mark: str | None = None
 
+    def followed_by(self, folders: list[str], columns: Mapping[str, str]) -> "_Version":
+        return _Version(self.number + 1, dict(columns), folders, self.mark)
+
 
 class Warehouse:
     """The tables under one root folder.
@@ -90,7 +98,20 @@ class Warehouse:
         self, table: Table, rows: DataFrame, seasons: Collection[str] | None = None
     ) -> DataFrame:
         """Replace the whole table, or the given seasons of it, and return it as read back."""
-        return self._read(table, self._replace(table, self._version(table), rows, seasons))
+        staged = self._stage(table, self._version(table), rows, seasons)
+        self._commit(table, staged)
+        return self._read(table, staged)
+
+    def replace_all(
+        self, contents: Mapping[Table, DataFrame], seasons: Collection[str] | None = None
+    ) -> None:
+        """Replace tables that belong together. None of them changes until all are written."""
+        writes = [
+            partial(self._stage, table, self._version(table), rows, seasons)
+            for table, rows in contents.items()
+        ]
+        for table, staged in zip(contents, run_together(self.spark, *writes), strict=True):
+            self._commit(table, staged)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, and return the added rows as read back.
@@ -102,7 +123,7 @@ class Warehouse:
         added = self._write(table, rows)
         version = self._version(table)
         earlier = version.folders if version.number > 0 else copied
-        self._commit(table, version, earlier + added, {**version.columns, **table.columns})
+        self._commit(table, version.followed_by(earlier + added, version.columns | table.columns))
         return self._scan(table, added)
 
     def update(
@@ -124,12 +145,14 @@ class Warehouse:
             incoming = materialize(incoming)
             touched = incoming.select("season")
             if "season" not in table.key:
-                known = stored.join(incoming, list(table.key), "left_semi")
+                keys = incoming.select(*table.key).distinct()
+                known = stored.join(keys, list(table.key), "left_semi")
                 touched = known.select("season").union(touched)
             seasons = _seasons_of(touched)
             stored = stored.where(_in_seasons(seasons))
         if seasons != []:
-            self._replace(table, version, merge(stored, incoming), seasons, mark)
+            staged = self._stage(table, version, merge(stored, incoming), seasons)
+            self._commit(table, replace(staged, mark=mark or version.mark))
         return seasons
 
     def delete(self, table: Table, condition: Column) -> DataFrame:
@@ -141,7 +164,9 @@ class Warehouse:
         if table.by_season:
             seasons = _seasons_of(stored.where(condition))
             kept = kept.where(_in_seasons(seasons))
-        return self._read(table, self._replace(table, version, kept, seasons))
+        if seasons != []:
+            self._commit(table, self._stage(table, version, kept, seasons))
+        return self.read(table)
 
     def add_missing_columns(self, table: Table) -> list[str]:
         """Give a stored table the declared columns it lacks, and return their names.
@@ -151,7 +176,8 @@ class Warehouse:
         version = self._version(table)
         missing = _missing_columns(table, version)
         if missing:
-            self._commit(table, version, version.folders, {**version.columns, **table.columns})
+            columns = version.columns | table.columns
+            self._commit(table, version.followed_by(version.folders, columns))
         return missing
 
     def obsolete_folders(self, table: Table, kept_versions: int = 2) -> list[str]:
@@ -215,14 +241,10 @@ class Warehouse:
         typed.write.partitionBy("season").parquet(path)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names("season=*")]
 
-    def _replace(
-        self,
-        table: Table,
-        version: _Version,
-        rows: DataFrame,
-        seasons: Collection[str] | None,
-        mark: str | None = None,
+    def _stage(
+        self, table: Table, version: _Version, rows: DataFrame, seasons: Collection[str] | None
     ) -> _Version:
+        """Write the rows that replace the table or some seasons; return the version to commit."""
         kept, columns = [], dict(table.columns)
         if seasons is not None and table.by_season and version.number > 0:
             _require_columns(table, version)
@@ -231,19 +253,11 @@ class Warehouse:
         elif seasons is not None:
             others = self._read(table, version).where(~_in_seasons(seasons))
             rows = others.unionByName(rows.select(*table.columns))
-        return self._commit(table, version, kept + self._write(table, rows), columns, mark)
+        return version.followed_by(kept + self._write(table, rows), columns)
 
-    def _commit(
-        self,
-        table: Table,
-        previous: _Version,
-        folders: list[str],
-        columns: dict[str, str],
-        mark: str | None = None,
-    ) -> _Version:
-        version = _Version(previous.number + 1, columns, folders, mark or previous.mark)
+    def _commit(self, table: Table, version: _Version) -> None:
         self._versions(table).create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
-        return version
+        log.info("%s is now at version %d", self._path(table), version.number)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopmill import Warehouse
 from hoopmill.operators.monitoring import QualityGateError
@@ -28,6 +29,17 @@ def test_a_rebuild_replaces_the_tables_and_adds_to_the_check_log(spark, awkward_
         assert_matches_sql(warehouse.read(leftover), definition(leftover.name), awkward_dir)
 
 
+def test_rebuilding_the_changed_season_equals_rebuilding_everything(spark, awkward_dir):
+    warehouse = Warehouse.scratch(spark, awkward_dir)
+    before = analytics.build_analytics(warehouse, seasons=["2023-24"])
+    for raw in (tables.RAW_SHOT_ZONES, tables.RAW_PLAYOFF_GAMES, tables.RAW_PLAYER_SEASONS):
+        warehouse.delete(raw, F.expr("season = '2023-24' AND league_id = 1"))
+    partly = analytics.build_analytics(warehouse, seasons=["2023-24"])
+    wholly = analytics.build_analytics(warehouse)
+    for name, rows in wholly.tables.items():
+        assert values(partly.tables[name]) == values(rows) != values(before.tables[name])
+
+
 def test_a_refresh_can_be_stopped_at_every_stage_and_run_again(spark, small_dir):
     warehouse = Warehouse.scratch(spark, small_dir)
     payloads = warehouse.read(tables.API_PAYLOADS)

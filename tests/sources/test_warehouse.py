@@ -56,6 +56,14 @@ def test_a_failed_write_or_commit_leaves_the_table_as_it_was(warehouse, stored):
     assert values(warehouse.read(SCORES)) == FIRST
 
 
+def test_tables_replaced_together_all_stay_if_one_write_fails(warehouse, stored):
+    other = replace(SCORES, name="other")
+    failing = stored.withColumn("points", F.expr("raise_error('bad row')"))
+    with pytest.raises(Exception, match="bad row"):
+        warehouse.replace_all({SCORES: stored.limit(1), other: failing})
+    assert (values(warehouse.read(SCORES)), warehouse.holds(other)) == (FIRST, False)
+
+
 def test_appending_rewrites_no_earlier_file(warehouse, scores, stored):
     assert values(warehouse.append(SCORES, scores((4, "2022-23", 1)))) == [(4, "2022-23", 1)]
     assert set(stored.inputFiles()) < set(warehouse.read(SCORES).inputFiles())
