@@ -55,6 +55,8 @@ def similar_shooters(
 
 
 def _closest_to_each_mix(players: DataFrame, wanted: int, tile_size: int) -> DataFrame:
+    """Each distinct mix of a season with its ``closest`` players, nearest first."""
+    # Spark applies this limit before the shuffle too, so a crowd of equal mixes meets in no task.
     copy_no = F.row_number().over(Window.partitionBy(*_MIX).orderBy("player_id"))
     points = players.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted)
     points, levels = _cut_into_tiles(materialize(points), tile_size)
@@ -140,25 +142,34 @@ def _visits(at_home: DataFrame, levels: list[tuple[int, DataFrame]], wanted: int
 
 
 def _search_tiles(rows: DataFrame, wanted: int) -> DataFrame:
-    """For each probe, the ``wanted`` closest rows of its tile that have a ``player_id``."""
+    """For each probe, the ``wanted`` closest rows of its tile that have a ``player_id``.
 
-    def search(tile: pa.Table) -> pa.Table:
-        probes = tile.filter(tile["is_probe"]).select(["season", "tile", "mix"])
-        candidates = tile.filter(tile["player_id"].is_valid()).sort_by("player_id")
-        sources, targets = (
-            side["mix"].combine_chunks().flatten().to_numpy().reshape(-1, len(_AXES)).astype(float)
-            for side in (probes, candidates)
-        )
-        kept = min(wanted, len(targets))
-        picks = np.empty((len(sources), kept), dtype=np.int64)
-        # Squared distances are whole numbers, so a fraction that grows with the id breaks ties.
+    The helpers are nested so that Spark ships them whole: executors need not have this package.
+    """
+
+    def matrix(side: pa.Table) -> np.ndarray:
+        shares = side["mix"].combine_chunks().flatten().to_numpy()
+        return shares.reshape(-1, len(_AXES)).astype(float)
+
+    def closest(sources: np.ndarray, targets: np.ndarray, kept: int) -> np.ndarray:
+        # |s - t|^2 ranks like |t|^2 - 2 s.t. That is a whole number, so adding a fraction that
+        # grows with the target's place breaks ties and nothing else.
         offsets = (targets**2).sum(axis=1) + np.linspace(0, 0.5, len(targets))
+        places = np.empty((len(sources), kept), dtype=np.int64)
         for start in range(0, len(sources) if kept else 0, _PROBES_PER_BLOCK):
             block = slice(start, start + _PROBES_PER_BLOCK)
             scores = offsets - 2 * sources[block] @ targets.T
-            picks[block] = np.argpartition(scores, kept - 1, axis=1)[:, :kept]
-        squared = ((sources[:, None, :] - targets[picks]) ** 2).sum(axis=2)
-        ids = candidates["player_id"].to_numpy()[picks]
+            places[block] = np.argpartition(scores, kept - 1, axis=1)[:, :kept]
+        return places
+
+    def search(tile: pa.Table) -> pa.Table:
+        probes = tile.filter(tile["is_probe"]).select(["season", "tile", "mix"])
+        candidates = tile.filter(tile["player_id"].is_valid()).sort_by("player_id")
+        sources, targets = matrix(probes), matrix(candidates)
+        kept = min(wanted, len(targets))
+        places = closest(sources, targets, kept)
+        squared = ((sources[:, None, :] - targets[places]) ** 2).sum(axis=2)
+        ids = candidates["player_id"].to_numpy()[places]
         found = pa.StructArray.from_arrays(
             [squared.ravel(), ids.ravel()], ["squared", "neighbor_id"]
         )

@@ -60,7 +60,7 @@ def build_analytics(
     """
 
     def rebuild_and_check(table: Table) -> DataFrame:
-        chosen = seasons if warehouse.holds(table) else None
+        chosen = seasons if warehouse.has(table) else None
         warehouse.replace_all(derive(table, partial(warehouse.read, seasons=chosen)), chosen)
         return _check(table, warehouse.read, leagues)
 

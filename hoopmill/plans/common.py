@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from hoopmill.operators import landing
 from hoopmill.operators.merge import upsert
+from hoopmill.sources.increments import in_seasons
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 
 
-def in_seasons(rows: DataFrame, seasons: Collection[str] | None) -> DataFrame:
-    """The rows of the given seasons, or all rows for None."""
-    return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
-
-
 def responses_of(payloads: DataFrame, seasons: Collection[str] | None = None) -> DataFrame:
     """The parsed responses of the given seasons, or of all."""
     return landing.parse_responses(in_seasons(payloads, seasons))

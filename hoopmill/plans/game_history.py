@@ -32,7 +32,7 @@ def update_games(warehouse: Warehouse, seasons: Collection[str] | None = None) -
 
 def rebuild_team_stats(warehouse: Warehouse) -> DataFrame:
     """Replace ``team_stats`` from ``games``, or from the raw games until that table exists."""
-    if warehouse.holds(tables.GAMES):
+    if warehouse.has(tables.GAMES):
         games = warehouse.read(tables.GAMES)
     else:
         games = finished_games(warehouse.read(tables.RAW_GAMES))

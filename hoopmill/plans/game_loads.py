@@ -16,9 +16,10 @@ from hoopmill.concurrency import run_together
 from hoopmill.operators import landing, records, schedule
 from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.merge import NOT_OLDER, latest_records, upsert
-from hoopmill.plans.common import in_seasons, responses_of, stack_tables, upsert_into
+from hoopmill.plans.common import responses_of, stack_tables, upsert_into
 from hoopmill.plans.loads import load_team_snapshots
 from hoopmill.sources import tables
+from hoopmill.sources.increments import in_seasons, seasons_of
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 
@@ -68,8 +69,10 @@ class GameLoad:
 
     def written(self) -> DataFrame:
         """The games that the load wrote, each with the ``action`` ``inserted`` or ``updated``."""
-        merged = upsert(self.before, _admitted(self.fetched), tables.RAW_GAMES, NOT_OLDER)
-        return merged.where("action IN ('inserted', 'updated')")
+        game_ids = self.fetched.where("in_window").select("game_id").distinct()
+        known = self.before.join(game_ids, "game_id", "left_semi")
+        merged = upsert(known, _admitted(self.fetched), tables.RAW_GAMES, NOT_OLDER)
+        return merged.where("action <> 'unchanged'")
 
     def report(self) -> DataFrame:
         """Per requested league and season: the games fetched, loaded, new and now stored."""
@@ -274,7 +277,7 @@ def _unanswered(requests: DataFrame, without_games: set[str]) -> dict[str, str]:
     if not without_games:
         return {}
     readable = responses_of(requests, without_games).where("status IN ('ok', 'empty')")
-    answered = {row.season for row in readable.select("season").distinct().collect()}
+    answered = set(seasons_of(readable))
     return dict.fromkeys(without_games - answered, "no readable response has landed")
 
 

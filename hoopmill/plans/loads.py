@@ -15,8 +15,9 @@ from hoopmill.concurrency import run_together
 from hoopmill.operators import awards, landing, records
 from hoopmill.operators.merge import NOT_OLDER, collapse, latest_records
 from hoopmill.operators.teams import active_teams
-from hoopmill.plans.common import in_seasons, responses_of, upsert_into
+from hoopmill.plans.common import responses_of, upsert_into
 from hoopmill.sources import tables
+from hoopmill.sources.increments import in_seasons
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 

@@ -134,7 +134,7 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
         warehouse.delete(table, matches[table])
 
     stored = [tables.TEAMS, tables.RAW_GAMES]
-    if warehouse.holds(tables.GAMES):
+    if warehouse.has(tables.GAMES):
         stored.append(tables.GAMES)
     run_together(warehouse.spark, *[partial(purge, table) for table in stored])
     rebuild_team_stats(warehouse)

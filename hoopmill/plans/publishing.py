@@ -28,7 +28,7 @@ def export_snapshot(live: Warehouse, snapshot: Warehouse) -> DataFrame:
     """
 
     def current(table: Table) -> DataFrame:
-        unbuilt = table in ANALYTICS_TABLES and not live.holds(table)
+        unbuilt = table in ANALYTICS_TABLES and not live.has(table)
         return derive(table, live.read)[table] if unbuilt else live.read(table)
 
     snapshot.replace_all({table: current(table) for table in SNAPSHOT_TABLES})

@@ -15,41 +15,44 @@ from hoopmill.streaming.runner import replay
 
 def stream_game_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games after streaming in every landed response."""
-    warehouse = _run(games.stream_games, spark, data_dir, tables.API_PAYLOADS)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    _replay_into(warehouse, games.stream_games, data_dir, tables.API_PAYLOADS)
     return warehouse.read(tables.RAW_GAMES).drop("raw_data")
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team-season's record and form after streaming in every raw game."""
-    warehouse = _run(games.stream_team_form, spark, data_dir, tables.RAW_GAMES)
+    warehouse = Warehouse.scratch(spark)
+    _replay_into(warehouse, games.stream_team_form, data_dir, tables.RAW_GAMES)
     return warehouse.read(games.CURRENT_FORM).drop("last_games")
 
 
 def stream_zone_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league zone baselines after streaming in every landed shot response."""
-    warehouse = _run(analytics.stream_zone_baseline, spark, data_dir, tables.API_PAYLOADS)
+    warehouse = Warehouse.scratch(spark)
+    _replay_into(warehouse, analytics.stream_zone_baseline, data_dir, tables.API_PAYLOADS)
     return warehouse.read(tables.ZONE_BASELINE)
 
 
 def stream_playoff_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top seeds' outcomes after streaming in every playoff game."""
-    warehouse = _run(analytics.stream_playoff_upsets, spark, data_dir, tables.RAW_PLAYOFF_GAMES)
+    warehouse = Warehouse.scratch(spark, data_dir)
+    _replay_into(warehouse, analytics.stream_playoff_upsets, data_dir, tables.RAW_PLAYOFF_GAMES)
     return warehouse.read(tables.PLAYOFF_UPSETS)
 
 
 def stream_quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily failures of each check after streaming in the history of checks."""
-    warehouse = _run(monitoring.stream_check_failures, spark, data_dir, tables.CHECK_HISTORY)
+    warehouse = Warehouse.scratch(spark)
+    _replay_into(warehouse, monitoring.stream_check_failures, data_dir, tables.CHECK_HISTORY)
     return warehouse.read(monitoring.DAILY_FAILURES)
 
 
-def _run(
+def _replay_into(
+    warehouse: Warehouse,
     job: Callable[[Warehouse, DataFrame, str], StreamingQuery],
-    spark: SparkSession,
     data_dir: str,
     source: Table,
-) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, data_dir)
-    stream = replay(spark, data_dir, source)
-    job(warehouse, stream, new_folder(spark, "stream")).awaitTermination()
-    return warehouse
+) -> None:
+    stream = replay(warehouse.spark, data_dir, source)
+    job(warehouse, stream, new_folder(warehouse.spark, "stream")).awaitTermination()

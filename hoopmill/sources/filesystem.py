@@ -11,9 +11,9 @@ class Folder:
     """A folder on the storage that its path names, reached with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = str(path)
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
+        self._path = self._to_path(self.path)
         self._storage = self._path.getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )

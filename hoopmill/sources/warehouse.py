@@ -15,18 +15,24 @@ Nothing is deleted here: ``obsolete_folders`` tells a clean-up what can go.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.sources.filesystem import Folder
+from hoopmill.sources.increments import (
+    Merge,
+    in_seasons,
+    is_in_seasons,
+    merge_increment,
+    seasons_of,
+)
 from hoopmill.sources.inputs import find_input, read_files
-from hoopmill.sources.scratch import materialize, new_folder
+from hoopmill.sources.scratch import new_folder
 from hoopmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -77,6 +83,10 @@ class Warehouse:
         """Whether the table is still read from ``source_dir``."""
         return not self.holds(table) and self._in_source(table)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists, here or in ``source_dir``."""
+        return self.holds(table) or self._in_source(table)
+
     def describe(self, name: str) -> Table:
         """The declaration of a stored table, as far as its latest version tells."""
         version = self._version(Table(name, {}))
@@ -91,8 +101,7 @@ class Warehouse:
 
     def read(self, table: Table, seasons: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or those of some seasons."""
-        rows = self._read(table, self._version(table))
-        return rows if seasons is None else rows.where(_in_seasons(seasons))
+        return in_seasons(self._read(table, self._version(table)), seasons)
 
     def replace(
         self, table: Table, rows: DataFrame, seasons: Collection[str] | None = None
@@ -127,11 +136,7 @@ class Warehouse:
         return self._scan(table, added)
 
     def update(
-        self,
-        table: Table,
-        incoming: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        mark: str | None = None,
+        self, table: Table, incoming: DataFrame, merge: Merge, mark: str | None = None
     ) -> list[str] | None:
         """Store ``merge(stored, incoming)``, where ``merge`` combines rows with the same key.
 
@@ -140,18 +145,12 @@ class Warehouse:
         """
         version = self._version(table)
         stored = self._read(table, version)
-        seasons = None
         if table.by_season and version.number > 0:
-            incoming = materialize(incoming)
-            touched = incoming.select("season")
-            if "season" not in table.key:
-                keys = incoming.select(*table.key).distinct()
-                known = stored.join(keys, list(table.key), "left_semi")
-                touched = known.select("season").union(touched)
-            seasons = _seasons_of(touched)
-            stored = stored.where(_in_seasons(seasons))
+            seasons, rows = merge_increment(stored, incoming, table.key, merge)
+        else:
+            seasons, rows = None, merge(stored, incoming)
         if seasons != []:
-            staged = self._stage(table, version, merge(stored, incoming), seasons)
+            staged = self._stage(table, version, rows, seasons)
             self._commit(table, replace(staged, mark=mark or version.mark))
         return seasons
 
@@ -162,8 +161,8 @@ class Warehouse:
         kept = stored.where(~condition.eqNullSafe(True))
         seasons = None
         if table.by_season:
-            seasons = _seasons_of(stored.where(condition))
-            kept = kept.where(_in_seasons(seasons))
+            seasons = seasons_of(stored.where(condition))
+            kept = kept.where(is_in_seasons(seasons))
         if seasons != []:
             self._commit(table, self._stage(table, version, kept, seasons))
         return self.read(table)
@@ -188,13 +187,13 @@ class Warehouse:
         if kept_versions < 1:
             raise ValueError("the current version has to be kept")
         versions = self._versions(table)
-        used = {
-            folder.partition("/")[0]
-            for name in versions.names("*.json")[-kept_versions:]
-            for folder in _load_version(versions, name).folders
-        }
-        written = Folder(self.spark, self._path(table)).names("write=*")
-        return [f"{self._path(table)}/{name}" for name in written if name not in used]
+        kept = [_load_version(versions, name) for name in versions.names("*.json")[-kept_versions:]]
+        used = {folder for version in kept for folder in version.folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        candidates = []
+        for write in Folder(self.spark, self._path(table)).names("write=*"):
+            candidates += self._season_folders(table, write) if write in partly_used else [write]
+        return [f"{self._path(table)}/{folder}" for folder in candidates if folder not in used]
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -239,7 +238,11 @@ class Warehouse:
             typed.write.parquet(path)
             return [folder]
         typed.write.partitionBy("season").parquet(path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names("season=*")]
+        return self._season_folders(table, folder)
+
+    def _season_folders(self, table: Table, write: str) -> list[str]:
+        names = Folder(self.spark, f"{self._path(table)}/{write}").names("season=*")
+        return [f"{write}/{name}" for name in names]
 
     def _stage(
         self, table: Table, version: _Version, rows: DataFrame, seasons: Collection[str] | None
@@ -251,7 +254,7 @@ class Warehouse:
             kept = [folder for folder in version.folders if _season_of(folder) not in seasons]
             columns = {**version.columns, **columns}
         elif seasons is not None:
-            others = self._read(table, version).where(~_in_seasons(seasons))
+            others = self._read(table, version).where(~is_in_seasons(seasons))
             rows = others.unionByName(rows.select(*table.columns))
         return version.followed_by(kept + self._write(table, rows), columns)
 
@@ -275,14 +278,6 @@ def _load_version(versions: Folder, name: str) -> _Version:
     return _Version(**json.loads(versions.read_text(name)))
 
 
-def _in_seasons(seasons: Collection[str]) -> Column:
-    return F.col("season").isin(list(seasons))
-
-
-def _seasons_of(rows: DataFrame) -> list[str]:
-    return sorted(row.season for row in rows.select("season").distinct().collect())
-
-
 def _season_of(folder: str) -> str:
     label = folder.partition("/season=")[2]
     return "" if label == _EMPTY_PARTITION else unquote(label)

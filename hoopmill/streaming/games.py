@@ -13,7 +13,7 @@ from hoopmill.operators.merge import collapse
 from hoopmill.sources import tables
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
-from hoopmill.streaming.runner import start
+from hoopmill.streaming.runner import batch_mark, start
 
 _FIRST_FETCH = {"first_fetched_at": "timestamp_ntz", "first_payload_id": "bigint"}
 
@@ -78,7 +78,7 @@ def stream_team_form(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        mark = f"{checkpoint}#{batch_id}"
+        mark = batch_mark(batch, batch_id)
         if warehouse.last_mark(CURRENT_FORM) != mark:
             games = form.condense_days(team_games(finished_games(batch)))
             warehouse.update(CURRENT_FORM, games, _advance_form, mark)

@@ -38,6 +38,12 @@ def start(
     )
 
 
+def batch_mark(batch: DataFrame, batch_id: int) -> str:
+    """Names the running batch. Only a repeat of it, from the same checkpoint, has the same name."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}#{batch_id}"
+
+
 def replay(
     spark: SparkSession, data_dir: str, table: Table, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

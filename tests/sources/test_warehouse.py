@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopmill import Warehouse
 from hoopmill.operators.merge import upsert
-from hoopmill.sources import tables
+from hoopmill.sources import increments, tables
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import MigrationNeeded, read_table
 from tests.builders import team, values, write_inputs
@@ -69,7 +69,11 @@ def test_appending_rewrites_no_earlier_file(warehouse, scores, stored):
     assert set(stored.inputFiles()) < set(warehouse.read(SCORES).inputFiles())
 
 
-def test_an_update_rewrites_only_the_seasons_that_hold_its_keys(warehouse, scores, stored):
+@pytest.mark.parametrize("broadcast_keys", [0, increments.MAX_BROADCAST_KEYS])
+def test_an_update_rewrites_only_the_seasons_that_hold_its_keys(
+    warehouse, scores, stored, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(increments, "MAX_BROADCAST_KEYS", broadcast_keys)
     relabelled = scores((1, "2024-25", 11))
     touched = warehouse.update(SCORES, relabelled, partial(upsert, table=SCORES))
     assert touched == ["2022-23", "2024-25"]
@@ -121,9 +125,12 @@ def test_a_changed_type_is_not_migrated(warehouse):
 
 def test_folders_become_obsolete_but_are_never_removed(warehouse, scores, stored):
     warehouse.replace(SCORES, scores((1, "2022-23", 0)), seasons=["2022-23"])
-    assert warehouse.obsolete_folders(SCORES, kept_versions=1) == []
-    warehouse.replace(SCORES, scores(*FIRST))
     assert warehouse.obsolete_folders(SCORES) == []
+    (superseded,) = warehouse.obsolete_folders(SCORES, kept_versions=1)
+    assert superseded.endswith("/season=2022-23")
+    assert not any(superseded in path for path in warehouse.read(SCORES).inputFiles())
+    warehouse.replace(SCORES, scores(*FIRST))
+    assert warehouse.obsolete_folders(SCORES) == [superseded]
     assert len(warehouse.obsolete_folders(SCORES, kept_versions=1)) == 2
     assert values(stored) == FIRST
 

@@ -84,6 +84,14 @@ def test_the_earliest_fetch_describes_a_game_even_if_it_arrives_last(warehouse,
     assert values(stored, *shown) == [("2023-24", day(1), 1, 101)]
 
 
+def test_the_first_batch_of_a_new_stream_is_not_taken_for_a_repeat(warehouse, tmp_path):
+    for number in (1, 2):
+        inbox = tmp_path / str(number) / "inbox"
+        write_file(inbox / "games.parquet", tables.RAW_GAMES, [game(number, (1, 9), (2, 8))])
+        catch_up(games.stream_team_form, warehouse, inbox, tables.RAW_GAMES)
+    assert values(warehouse.read(games.CURRENT_FORM), "last_5_record") == ["0-2", "2-0"]
+
+
 def test_a_late_game_withdraws_an_outcome(warehouse, frame, inbox):
     warehouse.replace(tables.RAW_STANDINGS, frame(tables.RAW_STANDINGS, [standing(1, 1)]))
     first, *others = campaign(1, (8, "WWL"))

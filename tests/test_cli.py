@@ -94,6 +94,11 @@ def test_a_stream_resumes_from_its_checkpoint_in_the_warehouse(warehouse, run, s
     form = warehouse.read(warehouse.describe("current_team_form")).drop("last_games")
     assert_matches_sql(form, definition("stream_team_form"), small_dir)
 
+    # Rehearsing the same job on this warehouse must not count the games on top of its table.
+    warehouse.replace(tables.RAW_GAMES, warehouse.spark.read.parquet(str(inbox)))
+    rehearsed = all_queries()["stream_team_form"](warehouse.spark, warehouse.root)
+    assert values(rehearsed) == values(form)
+
 
 def test_query_parameters_and_text_output(spark, small_dir, tmp_path):
     line = f"query latest_team_stats --data {small_dir} --param limit=2 --columns recency"
