@@ -12,7 +12,7 @@ Option = Callable[[ArgumentParser], object]
 
 
 class JobFailed(Exception):
-    """A job ran to its end but did not do all its work."""
+    """A job did not do all its work, for the reason in the message."""
 
 
 @dataclass(frozen=True)

@@ -142,6 +142,8 @@ def weekly_refresh(warehouse: Warehouse, args: Namespace) -> None:
 )
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Load games (recent days, each season's closing days or whole seasons) and team snapshots."""
+    if args.mode == "recent" and (args.seasons or args.start_date or args.end_date):
+        raise JobFailed("seasons and dates need --mode historical or multi-season")
     options = {
         "days_back" if args.mode == "recent" else "days": args.days,
         "seasons": args.seasons,

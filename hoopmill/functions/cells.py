@@ -1,5 +1,8 @@
 """Turn the text of a response cell into a typed value. A cell that does not fit becomes null."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +57,11 @@ def is_non_finite(cell: Column) -> Column:
     return cell.isin(*NON_FINITE)
 
 
-def scrub(cell: Column) -> Column:
-    """The cell's text, or null if it spells NaN or an infinity."""
-    return F.when(~is_non_finite(cell), cell)
+def scrub(cells: Column) -> Column:
+    """An array of cells with null for each that spells NaN or an infinity.
+
+    Few rows have such a cell, and looking for one is much cheaper than rebuilding the array.
+    """
+    tainted = reduce(or_, [F.array_contains(cells, spelling) for spelling in NON_FINITE])
+    cleaned = F.transform(cells, lambda cell: F.when(~is_non_finite(cell), cell))
+    return F.when(tainted, cleaned).otherwise(cells)

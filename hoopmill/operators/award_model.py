@@ -14,6 +14,7 @@ from hoopmill.operators.awards import player_lines
 from hoopmill.operators.keys import LEAGUE_SEASON, TEAM_SEASON
 from hoopmill.operators.ordering import number_rows
 from hoopmill.operators.skew import aggregate_apart
+from hoopmill.sources.scratch import materialize
 
 FEATURES = (
     "points_per_game",
@@ -41,7 +42,7 @@ def candidate_features(
     )
     awards = winners.selectExpr(*LEAGUE_SEASON, "player_id", "true AS awarded")
     measures = [f"double({name}) AS {name}" for name in FEATURES]
-    lines = (
+    lines = materialize(
         player_lines(player_seasons)
         .join(team_records, TEAM_SEASON, "left")
         .selectExpr(*LEAGUE_SEASON, "player_id", *measures)

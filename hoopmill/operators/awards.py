@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.functions.cells import as_decimal
+from hoopmill.functions.cells import as_decimal, as_whole
 from hoopmill.functions.json_text import parse_json, with_member
 from hoopmill.functions.rounding import exact_mean, share
 from hoopmill.operators import landing, records
@@ -11,6 +11,7 @@ from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.merge import collapse
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources import tables
+from hoopmill.sources.scratch import materialize
 
 MIN_MINUTES = 20.0
 # The share of free throws that end a possession, by the usual definition of true shooting.
@@ -95,21 +96,22 @@ def landed_winner_lines(responses: DataFrame, winners: DataFrame) -> DataFrame:
     """
     key = [*LEAGUE_SEASON, "player_id"]
     team_key = [*LEAGUE_SEASON, "team_id"]
-    requests = landing.request_report(responses).where(F.col("endpoint") == landing.PLAYER_SEASONS)
-    lines = collapse(records.player_seasons(responses).join(winners, key, "left_semi"), key)
+    own = materialize(_cut_down_to_winners(responses, winners))
+    requests = own.groupBy(*LEAGUE_SEASON).agg(F.expr("bool_or(status = 'ok') AS answered"))
+    lines = collapse(records.player_seasons(own), key)
     team_wins = (
         records.team_seasons(responses)
         .where("wins IS NOT NULL")
         .groupBy(*team_key)
         .agg(F.max_by("wins", F.struct(*landing.LANDING_ORDER)).alias("team_wins"))
     )
-    status = """CASE WHEN rows_landed IS NULL THEN 'not_requested'
-                     WHEN rows_landed = 0 THEN 'api_failed'
+    status = """CASE WHEN answered IS NULL THEN 'not_requested'
+                     WHEN NOT answered THEN 'api_failed'
                      WHEN payload_id IS NULL THEN 'player_not_found'
                      ELSE 'ok' END"""
     return (
         winners.select(*key)
-        .join(requests.select(*LEAGUE_SEASON, "rows_landed"), LEAGUE_SEASON, "left")
+        .join(requests, LEAGUE_SEASON, "left")
         .join(lines, key, "left")
         .join(team_wins, team_key, "left")
         .withColumns(
@@ -159,11 +161,11 @@ def league_percentiles(
 ) -> DataFrame:
     """Each winner's place among the other rotation players of that league season, per metric."""
     values = ", ".join(f"double({column}) AS {metric}" for metric, column in METRICS.items())
-    mvps = _winner_lines(winners, player_seasons).selectExpr(
-        *LEAGUE_SEASON, "player_id", f"struct({values}) AS mvp"
-    )
+    measures = f"struct({values})"
+    winner_lines = _winner_lines(winners, player_seasons)
+    mvps = materialize(winner_lines.selectExpr(*LEAGUE_SEASON, "player_id", f"{measures} AS mvp"))
     peers = _rotation_players(player_lines(player_seasons), min_minutes).selectExpr(
-        *LEAGUE_SEASON, "player_id AS peer_id", f"struct({values}) AS peer"
+        *LEAGUE_SEASON, "player_id AS peer_id", f"{measures} AS peer"
     )
     tallies = aggregate_apart(
         peers.join(mvps, LEAGUE_SEASON).where("peer_id <> player_id"),
@@ -187,6 +189,20 @@ def league_percentiles(
     )
 
 
+def _cut_down_to_winners(responses: DataFrame, winners: DataFrame) -> DataFrame:
+    """The player responses of seasons with a winner, with all rows but that winner's taken out."""
+
+    def is_winner(cells: Column) -> Column:
+        return as_whole(F.get(cells, "id_place")) == F.col("winner_id")
+
+    return (
+        responses.where(F.col("endpoint") == landing.PLAYER_SEASONS)
+        .join(winners.selectExpr(*LEAGUE_SEASON, "player_id AS winner_id"), LEAGUE_SEASON)
+        .withColumn("id_place", landing.place_of(records.PLAYER_SEASON_HEADERS["player_id"]))
+        .withColumn("rows", F.filter("rows", is_winner))
+    )
+
+
 def _rotation_players(lines: DataFrame, min_minutes: float) -> DataFrame:
     return lines.where(F.col("minutes_per_game") >= F.lit(min_minutes).cast("decimal(9,3)"))
 

@@ -80,14 +80,17 @@ def landed_rows(responses: DataFrame) -> DataFrame:
         "transform(names, name -> int(array_position(headers, name)) - 1) AS name_places",
     )
     by_place = F.col("endpoint") == SHOT_LOCATIONS
-    named_cells = F.expr("transform(name_places, place -> get(cells, place))")
-    clean = F.transform("fields", scrub)
+    one_cell_per_name = F.expr("size(cells) = size(headers) AND size(headers) = size(names)")
+    fields = F.when(by_place | one_cell_per_name, F.col("cells")).otherwise(
+        F.expr("transform(name_places, place -> get(cells, place))")
+    )
+    clean = scrub(F.col("fields"))
     raw_data = F.when(by_place, F.to_json(F.struct(clean.alias("row")))).otherwise(
         F.to_json(F.map_from_arrays("names", clean))
     )
     return (
         named.selectExpr("*", "posexplode(rows) AS (row_position, cells)")
-        .withColumn("fields", F.when(by_place, F.col("cells")).otherwise(named_cells))
+        .withColumn("fields", fields)
         .withColumn("raw_data", raw_data)
         .drop("rows", "names", "name_places")
     )

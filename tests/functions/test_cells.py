@@ -51,8 +51,9 @@ def test_doubles_are_finite(apply):
 
 
 def test_only_the_exact_spellings_are_scrubbed(apply):
-    texts = ["NaN", "-Infinity", "nan", "Nan Ito"]
-    assert apply(cells.scrub, texts) == [None, None, "nan", "Nan Ito"]
+    rows = [["NaN", "-Infinity", "nan", "Nan Ito"], [None, "Infinity"], [None, "1"], [], None]
+    scrubbed = [[None, None, "nan", "Nan Ito"], [None, None], [None, "1"], [], None]
+    assert apply(cells.scrub, rows) == scrubbed
 
 
 @pytest.mark.usefixtures("spark")

@@ -92,6 +92,21 @@ def test_the_first_batch_of_a_new_stream_is_not_taken_for_a_repeat(warehouse, tm
     assert values(warehouse.read(games.CURRENT_FORM), "last_5_record") == ["0-2", "2-0"]
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, inbox, tmp_path):
+    arrivals = stream_files(spark, str(inbox), tables.RAW_GAMES)
+    query = games.stream_team_form(warehouse, arrivals, str(tmp_path / "state"), "200 milliseconds")
+    try:
+        for number in (1, 2):
+            # A file has to appear whole, so it is written elsewhere and then linked in.
+            complete = tmp_path / f"{number}.parquet"
+            write_file(complete, tables.RAW_GAMES, [game(number, (1, 9), (2, 8))])
+            (inbox / complete.name).hardlink_to(complete)
+            query.processAllAvailable()
+            assert values(warehouse.read(games.CURRENT_FORM), "games_played") == [number] * 2
+    finally:
+        query.stop()
+
+
 def test_a_late_game_withdraws_an_outcome(warehouse, frame, inbox):
     warehouse.replace(tables.RAW_STANDINGS, frame(tables.RAW_STANDINGS, [standing(1, 1)]))
     first, *others = campaign(1, (8, "WWL"))

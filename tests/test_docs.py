@@ -29,3 +29,9 @@ def test_the_readmes_commands_are_understood():
     assert lines
     for line in lines:
         build_parser().parse_args(shlex.split(line, comments=True))
+
+
+def test_the_readmes_python_example_runs(warehouse, small_dir):
+    (example,) = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    exec(example, {"data_dir": small_dir, "warehouse_dir": warehouse.root})
+    assert warehouse.holds(tables.SHOOTING_ZONES)
