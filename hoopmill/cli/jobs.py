@@ -23,14 +23,16 @@ from hoopmill.operators import monitoring
 from hoopmill.plans import (
     analytics,
     award_forecast,
+    dimensions,
     game_history,
-    game_loads,
     loads,
     maintenance,
     publishing,
     refresh,
+    screening,
 )
 from hoopmill.plans.common import row_counts
+from hoopmill.plans.ingestion import GAME_MODES, run_ingestion
 from hoopmill.plans.run_log import recorded_run
 from hoopmill.sources import tables
 from hoopmill.sources.inputs import FORMATS, read_files, stream_files
@@ -100,7 +102,7 @@ def install(warehouse: Warehouse, args: Namespace) -> None:
     spark = warehouse.spark
     teams = read_files(spark, args.teams, tables.TEAMS, args.format)
     winners = read_files(spark, args.winners, tables.MVP_WINNERS, args.format)
-    maintenance.install_dimensions(warehouse, teams, winners)
+    dimensions.install_dimensions(warehouse, teams, winners)
     if args.calendar is not None:
         calendar = read_files(spark, args.calendar, tables.SEASON_CALENDAR, args.format)
         warehouse.replace(tables.SEASON_CALENDAR, calendar)
@@ -133,7 +135,7 @@ def weekly_refresh(warehouse: Warehouse, args: Namespace) -> None:
 @_job(
     _LANDING,
     _FORMAT,
-    option("--mode", choices=game_loads.GAME_MODES, default="recent", help="default: %(default)s"),
+    option("--mode", choices=GAME_MODES, default="recent", help="default: %(default)s"),
     option("--days", type=int, help="days before each fetch (recent) or the season's end (others)"),
     _SEASONS,
     option("--start-date", type=date.fromisoformat, help="with --end-date; not for recent"),
@@ -151,7 +153,7 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
         "end_date": args.end_date,
     }
     given = {name: value for name, value in options.items() if value is not None}
-    ingestion = game_loads.run_ingestion(warehouse, _payloads(warehouse, args), args.mode, **given)
+    ingestion = run_ingestion(warehouse, _payloads(warehouse, args), args.mode, **given)
     if not ingestion.errors:
         deliver(ingestion.report(), args)
     if not ingestion.success:
@@ -208,12 +210,15 @@ def publish(warehouse: Warehouse, args: Namespace) -> None:
         metavar=("FIRST", "LAST"),
         help="the valid team ids; default: those of the active teams",
     ),
+    option("--load", action="store_true", help="then load the admitted games"),
 )
 def validate(warehouse: Warehouse, args: Namespace) -> None:
     """Record the landed rows that break a constraint, and quarantine games of invalid teams."""
     payloads = _payloads(warehouse, args)
-    maintenance.record_violations(warehouse, payloads)
-    maintenance.screen_landed_games(warehouse, payloads, args.id_range)
+    screening.record_violations(warehouse, payloads)
+    screening.screen_landed_games(warehouse, payloads, args.id_range)
+    if args.load:
+        screening.load_admitted_games(warehouse)
 
 
 @_job(option("first_id", type=int), option("last_id", type=int), *OUTPUT)
@@ -225,14 +230,14 @@ def purge_teams(warehouse: Warehouse, args: Namespace) -> None:
 @_job(*OUTPUT)
 def correct_winners(warehouse: Warehouse, args: Namespace) -> None:
     """Correct the award winners' ids by matching their names to each season's players."""
-    deliver(maintenance.correct_winners(warehouse).where("status <> 'confirmed'"), args)
+    deliver(dimensions.correct_winners(warehouse).where("status <> 'confirmed'"), args)
 
 
 @_job(_WINNERS, _FORMAT, *OUTPUT)
 def add_winners(warehouse: Warehouse, args: Namespace) -> None:
     """Add award winners for the league seasons that have none yet."""
     winners = read_files(warehouse.spark, args.winners, tables.MVP_WINNERS, args.format)
-    deliver(maintenance.add_missing_winners(warehouse, winners).where("inserted"), args)
+    deliver(dimensions.add_missing_winners(warehouse, winners).where("inserted"), args)
 
 
 @_job()

@@ -1,30 +1,22 @@
-"""Load landed game responses into ``raw_games``: all of them, recent days, or past seasons."""
+"""Load landed game responses into ``raw_games``: all of them, or those in a window of dates."""
 
-import inspect
-import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.concurrency import run_together
 from hoopmill.operators import landing, records, schedule
 from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.merge import NOT_OLDER, latest_records, upsert
-from hoopmill.plans.common import responses_of, stack_tables, upsert_into
-from hoopmill.plans.loads import load_team_snapshots
+from hoopmill.plans.common import responses_of, upsert_into
 from hoopmill.sources import tables
-from hoopmill.sources.increments import in_seasons, seasons_of
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
+# Adds ``window_start`` and ``window_end`` to rows that have a season and a fetch time.
 AddWindow = Callable[[DataFrame], DataFrame]
 
 
@@ -71,7 +63,7 @@ class GameLoad:
         """The games that the load wrote, each with the ``action`` ``inserted`` or ``updated``."""
         game_ids = self.fetched.where("in_window").select("game_id").distinct()
         known = self.before.join(game_ids, "game_id", "left_semi")
-        merged = upsert(known, _admitted(self.fetched), tables.RAW_GAMES, NOT_OLDER)
+        merged = upsert(known, _latest_in_window(self.fetched), tables.RAW_GAMES, NOT_OLDER)
         return merged.where("action <> 'unchanged'")
 
     def report(self) -> DataFrame:
@@ -99,7 +91,7 @@ class GameLoad:
 
 def load_games(warehouse: Warehouse, payloads: DataFrame) -> GameLoad:
     """Load every landed game. A later fetch corrects scores and status, and nothing else."""
-    return _store(warehouse, payloads, _pair(payloads, schedule.with_open_window))
+    return store_games(warehouse, payloads, windowed_games(payloads, schedule.with_open_window))
 
 
 def load_recent_games(
@@ -107,190 +99,32 @@ def load_recent_games(
 ) -> GameLoad:
     """The routine update: load the games of the ``days_back`` days up to each fetch."""
     add_window = partial(schedule.with_recent_window, days_back=days_back)
-    return _store(warehouse, payloads, _fetch(payloads, add_window))
-
-
-def backfill_games(
-    warehouse: Warehouse,
-    payloads: DataFrame,
-    seasons: Collection[str] | None = None,
-    start_date: date | str | None = None,
-    end_date: date | str | None = None,
-    days: int | None = None,
-) -> GameLoad:
-    """Load past seasons: between two dates, else their last ``days``, else whole.
-
-    All seasons go through one plan and one commit. A season that cannot be read is left out with an
-    error in its :class:`SeasonResult`, and does not stop the others.
-    """
-    add_window = partial(
-        schedule.with_season_window,
-        calendar=warehouse.read(tables.SEASON_CALENDAR),
-        start_date=start_date,
-        end_date=end_date,
-        days=days,
-    )
-    requests = _game_payloads(in_seasons(payloads, seasons))
-    spans = add_window(requests).groupBy("season").agg(F.min("window_start"), F.max("window_end"))
-    windows = {season: (first, last) for season, first, last in spans.collect()}
-    seasons = sorted(windows if seasons is None else seasons)
-
-    fetched, errors = _fetch_sound_seasons(requests, seasons, add_window)
-    distinct_games = F.expr("count(DISTINCT if(in_window, game_id, NULL))")
-    loaded = dict(fetched.groupBy("season").agg(distinct_games).collect())
-    errors |= _unanswered(requests, set(seasons) - loaded.keys() - errors.keys())
-    results = tuple(
-        SeasonResult(
-            season, *windows.get(season, (None, None)), loaded.get(season, 0), errors.get(season)
-        )
-        for season in seasons
-    )
-    load = _store(warehouse, requests, fetched, results)
-    for result in results:
-        log.log(logging.ERROR if result.error else logging.INFO, "%s", result)
-    log.info("backfill loaded %d games; success: %s", load.total_games, load.success)
-    return load
-
-
-GAME_MODES: dict[str, Callable[..., GameLoad]] = {
-    "recent": load_recent_games,
-    "historical": partial(backfill_games, days=schedule.CLOSING_DAYS),
-    "multi-season": backfill_games,
-}
+    return store_games(warehouse, payloads, materialize(windowed_games(payloads, add_window)))
 
 
-@dataclass(frozen=True)
-class Ingestion:
-    """The outcome of both loads of :func:`run_ingestion`: a result, or the error that ended it."""
-
-    warehouse: Warehouse
-    payloads: DataFrame
-    games: GameLoad | Exception
-    snapshots: DataFrame | Exception
-
-    @property
-    def errors(self) -> list[Exception]:
-        """The errors that ended a load."""
-        return [part for part in (self.games, self.snapshots) if isinstance(part, Exception)]
-
-    @property
-    def failures(self) -> list[str]:
-        """A message for each load, and each season of a backfill, that failed."""
-        seasons = () if isinstance(self.games, Exception) else self.games.seasons
-        return [
-            *(f"{type(error).__name__}: {error}" for error in self.errors),
-            *(f"season {result.season}: {result.error}" for result in seasons if result.error),
-        ]
-
-    @property
-    def success(self) -> bool:
-        """Whether both loads did all their work."""
-        return not self.failures
-
-    def report(self) -> DataFrame:
-        """What both loads did, per league that has a payload. Raises the errors, if any."""
-        if self.errors:
-            raise ExceptionGroup("ingestion failed", self.errors)
-        counted = {
-            "payload": self.payloads,
-            "fetched": self.games.fetched.where("in_window"),
-            "appended": self.snapshots,
-            "stored": self.warehouse.read(tables.RAW_TEAM_STATS),
-        }
-        leagues = {kind: rows.select("league_id") for kind, rows in counted.items()}
-        return (
-            stack_tables(leagues, "kind")
-            .unionByName(self.games.written().selectExpr("action AS kind", "league_id"))
-            .groupBy("league_id")
-            .agg(
-                F.expr("bool_or(kind = 'payload') AS requested"),
-                F.expr("count_if(kind = 'fetched') AS games_fetched"),
-                F.expr("count_if(kind = 'inserted') AS games_inserted"),
-                F.expr("count_if(kind = 'updated') AS games_updated"),
-                F.expr("count_if(kind = 'appended') AS stats_inserted"),
-                F.expr("count_if(kind = 'stored') AS stats_stored"),
-            )
-            .where("requested")
-            .drop("requested")
-        )
-
-
-def run_ingestion(
-    warehouse: Warehouse, payloads: DataFrame, mode: str = "recent", **options: object
-) -> Ingestion:
-    """Load games in one of the :data:`GAME_MODES`, with its ``options``, and team snapshots.
-
-    The loads write different tables, so each runs whether or not the other fails.
-    """
-    # Options that the mode does not take are the caller's mistake, not a failed load.
-    inspect.signature(GAME_MODES[mode]).bind(warehouse, payloads, **options)
-    games, snapshots = run_together(
-        warehouse.spark,
-        partial(_attempt, GAME_MODES[mode], warehouse, payloads, **options),
-        partial(_attempt, load_team_snapshots, warehouse, payloads),
-    )
-    return Ingestion(warehouse, payloads, games, snapshots)
-
-
-def _attempt(load: Callable, *arguments: object, **options: object) -> object:
-    try:
-        return load(*arguments, **options)
-    except Exception as error:
-        log.exception("a load failed")
-        return error
-
-
-def _game_payloads(payloads: DataFrame) -> DataFrame:
+def game_payloads(payloads: DataFrame) -> DataFrame:
+    """The deliveries that answer a request for games."""
     return payloads.where(F.col("endpoint") == landing.GAME_SIDES)
 
 
-def _pair(payloads: DataFrame, add_window: AddWindow) -> DataFrame:
+def windowed_games(payloads: DataFrame, add_window: AddWindow) -> DataFrame:
+    """The paired games, marked ``in_window`` or not. Only the former keep their source rows."""
     in_window = "(game_date BETWEEN window_start AND window_end) IS NOT FALSE AS in_window"
     games = add_window(records.paired_games(responses_of(payloads))).selectExpr("*", in_window)
     return games.withColumn("raw_data", F.expr("if(in_window, raw_data, NULL)"))
 
 
-def _fetch(payloads: DataFrame, add_window: AddWindow) -> DataFrame:
-    """Pair the games once; the merge and every report read them from the checkpoint."""
-    return materialize(_pair(payloads, add_window))
-
-
-def _fetch_sound_seasons(
-    requests: DataFrame, seasons: list[str], add_window: AddWindow
-) -> tuple[DataFrame, dict[str, str]]:
-    """Pair all seasons at once. Only if that fails are they tried singly, to leave out the bad."""
-    try:
-        return _fetch(requests, add_window), {}
-    except (PySparkException, Py4JJavaError):
-        log.exception("reading all seasons at once failed; reading them one by one")
-    fetched, errors = _fetch(in_seasons(requests, []), add_window), {}
-    for season in seasons:
-        try:
-            fetched = fetched.unionByName(_fetch(in_seasons(requests, [season]), add_window))
-        except (PySparkException, Py4JJavaError) as error:
-            errors[season] = str(error)
-    return fetched, errors
-
-
-def _unanswered(requests: DataFrame, without_games: set[str]) -> dict[str, str]:
-    """An error for each season that gave no games because none of its responses is readable."""
-    if not without_games:
-        return {}
-    readable = responses_of(requests, without_games).where("status IN ('ok', 'empty')")
-    answered = set(seasons_of(readable))
-    return dict.fromkeys(without_games - answered, "no readable response has landed")
-
-
-def _admitted(fetched: DataFrame) -> DataFrame:
-    return latest_records(fetched.where("in_window"), tables.RAW_GAMES)
-
-
-def _store(
+def store_games(
     warehouse: Warehouse,
     payloads: DataFrame,
     fetched: DataFrame,
     seasons: tuple[SeasonResult, ...] = (),
 ) -> GameLoad:
+    """Upsert those of the :func:`windowed_games` that lie in their window."""
     before = warehouse.read(tables.RAW_GAMES)
-    stored = upsert_into(warehouse, tables.RAW_GAMES, _admitted(fetched), NOT_OLDER)
-    return GameLoad(_game_payloads(payloads), fetched, before, stored, seasons)
+    stored = upsert_into(warehouse, tables.RAW_GAMES, _latest_in_window(fetched), NOT_OLDER)
+    return GameLoad(game_payloads(payloads), fetched, before, stored, seasons)
+
+
+def _latest_in_window(fetched: DataFrame) -> DataFrame:
+    return latest_records(fetched.where("in_window"), tables.RAW_GAMES)

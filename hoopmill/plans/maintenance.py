@@ -1,74 +1,23 @@
-"""Occasional jobs: install and correct the dimensions, validate landed data, purge bad teams."""
+"""Occasional jobs on a whole warehouse: import a store, migrate tables, purge bad teams."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators import cleaning, records, validation
-from hoopmill.operators.teams import look_up_team
-from hoopmill.plans.common import responses_of, row_counts, stack_tables, upsert_into
+from hoopmill.plans.common import row_counts, stack_tables
 from hoopmill.plans.game_history import rebuild_team_stats
 from hoopmill.sources import tables
-from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 
 
-class InvalidListError(Exception):
-    """A supplied list has rows without a key, or several with the same one."""
-
-
-def install_dimensions(warehouse: Warehouse, teams: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace both dimensions from supplied lists; return the teams with their ``mvp_seasons``.
-
-    A team is active unless it says otherwise. A winner whose team is not listed goes to
-    ``rejected_winners`` instead.
-    """
-    _require_keys({tables.TEAMS: teams, tables.MVP_WINNERS: winners})
-    screened = look_up_team(winners, teams, "team_id", listed_id="team_id")
-    accepted = F.expr("team_id <=> listed_id")
-    warehouse.replace_all(
-        {
-            tables.TEAMS: teams.fillna({"is_active": True}),
-            tables.MVP_WINNERS: screened.where(accepted),
-            tables.REJECTED_WINNERS: screened.where(~accepted),
-        }
-    )
-    stored_teams, stored_winners = map(warehouse.read, (tables.TEAMS, tables.MVP_WINNERS))
-    awards = stored_winners.groupBy("team_id").agg(F.expr("count(*) AS mvp_seasons"))
-    return stored_teams.join(awards, "team_id", "left").fillna({"mvp_seasons": 0})
-
-
 def import_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store every table that is still read from the source folder, except the landed responses."""
-
-    def store(table: tables.Table) -> tuple[str, DataFrame]:
-        return table.name, warehouse.replace(table, warehouse.read(table))
-
     wanted = [table for table in tables.declared() if table is not tables.API_PAYLOADS]
-    steps = [partial(store, table) for table in wanted if warehouse.borrows(table)]
-    return dict(run_together(warehouse.spark, *steps))
-
-
-def correct_winners(warehouse: Warehouse) -> DataFrame:
-    """Replace the winners with the list corrected by name; return it with each row's ``status``."""
-    inputs = map(warehouse.read, (tables.MVP_WINNERS, tables.RAW_PLAYER_SEASONS, tables.TEAMS))
-    corrected = materialize(cleaning.reconcile_winners(*inputs))
-    warehouse.replace(tables.MVP_WINNERS, corrected)
-    return corrected
-
-
-def add_missing_winners(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
-    """Insert winners for league seasons that have none; return the table, marking ``inserted``."""
-    table = tables.MVP_WINNERS
-    _require_keys({table: winners})
-    before = warehouse.read(table).selectExpr(*table.key, "true AS known")
-    stored = upsert_into(warehouse, table, winners, overwrite_if="false")
-    return stored.join(before, list(table.key), "left").selectExpr(
-        *table.columns, "known IS NULL AS inserted"
-    )
+    borrowed = list(filter(warehouse.borrows, wanted))
+    warehouse.replace_all({table: warehouse.read(table) for table in borrowed})
+    return {table.name: warehouse.read(table) for table in borrowed}
 
 
 def migrate_tables(warehouse: Warehouse) -> dict[str, list[str]]:
@@ -77,36 +26,6 @@ def migrate_tables(warehouse: Warehouse) -> dict[str, list[str]]:
     return {name: columns for name, columns in added.items() if columns}
 
 
-def screen_landed_games(
-    warehouse: Warehouse, payloads: DataFrame, id_range: tuple[int, int] | None = None
-) -> DataFrame:
-    """Split the landed games into ``admitted_games`` and ``quarantined_games``; return them all.
-
-    A game is admitted if both teams are active or, given ``id_range``, have ids within it.
-    """
-    games = records.paired_games(responses_of(payloads)).withColumnRenamed(
-        "fetched_at", "ingested_at"
-    )
-    if id_range is None:
-        screened = cleaning.screen_by_teams(games, warehouse.read(tables.TEAMS))
-    else:
-        screened = cleaning.screen_by_id_range(games, *id_range)
-    screened = materialize(screened)
-    warehouse.replace_all(
-        {
-            tables.ADMITTED_GAMES: screened.where("admitted"),
-            tables.QUARANTINED_GAMES: screened.where("NOT admitted"),
-        }
-    )
-    return screened
-
-
-def record_violations(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Replace ``constraint_violations`` with those of the landed rows and return it."""
-    violations = validation.constraint_violations(responses_of(payloads))
-    return warehouse.replace(tables.CONSTRAINT_VIOLATIONS, violations)
-
-
 def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     """Delete a range of team ids and their games, and recompute everyone's form without them.
 
@@ -142,11 +61,3 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     sizes = row_counts({table.name: warehouse.read(table) for table in matches})
     after = sizes.withColumnRenamed("row_count", "rows_after")
     return stack_tables(before).join(after, "table_name")
-
-
-def _require_keys(lists: Mapping[tables.Table, DataFrame]) -> None:
-    summaries = {
-        table.name: validation.key_summary(rows, table.key) for table, rows in lists.items()
-    }
-    if faults := stack_tables(summaries).where("null_keys + repeated_keys > 0").collect():
-        raise InvalidListError("; ".join(str(fault.asDict()) for fault in faults))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.operators import landing, records, schedule
-from hoopmill.plans import game_loads, loads
+from hoopmill.plans import backfill, game_loads, loads, screening
+from hoopmill.plans.ingestion import run_ingestion
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
 
@@ -82,6 +83,13 @@ def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_loads.load_games(*_rehearsal(spark, data_dir)).stored.drop("raw_data")
 
 
+def ingest_valid_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw games after loading only the landed games between active teams."""
+    warehouse, payloads = _rehearsal(spark, data_dir)
+    screening.screen_landed_games(warehouse, payloads)
+    return screening.load_admitted_games(warehouse).drop("raw_data")
+
+
 def ingest_recent_games(
     spark: SparkSession, data_dir: str, days_back: int = schedule.DAYS_BACK
 ) -> DataFrame:
@@ -99,9 +107,8 @@ def ingest_historical_games(
     days: int | None = schedule.CLOSING_DAYS,
 ) -> DataFrame:
     """The raw games after loading the closing days of each season, or the dates given."""
-    load = game_loads.backfill_games(
-        *_rehearsal(spark, data_dir), seasons, start_date, end_date, days
-    )
+    warehouse, payloads = _rehearsal(spark, data_dir)
+    load = backfill.backfill_games(warehouse, payloads, seasons, start_date, end_date, days)
     return load.stored.drop("raw_data")
 
 
@@ -109,7 +116,7 @@ def ingest_multiple_seasons(
     spark: SparkSession, data_dir: str, seasons: Collection[str] | None = None
 ) -> DataFrame:
     """What a backfill of whole regular seasons does, per league and season."""
-    return game_loads.backfill_games(*_rehearsal(spark, data_dir), seasons).report()
+    return backfill.backfill_games(*_rehearsal(spark, data_dir), seasons).report()
 
 
 def ingest_team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +128,7 @@ def ingest_team_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_full_ingestion(spark: SparkSession, data_dir: str, mode: str = "recent") -> DataFrame:
     """What loading games and team snapshots in one job does, per league."""
-    return game_loads.run_ingestion(*_rehearsal(spark, data_dir), mode).report()
+    return run_ingestion(*_rehearsal(spark, data_dir), mode).report()
 
 
 def ingest_standings(

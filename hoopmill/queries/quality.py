@@ -9,7 +9,7 @@ from hoopmill.concurrency import run_together
 from hoopmill.operators import audits, monitoring, playoffs, shooting, validation
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
-from hoopmill.plans import game_history, maintenance, run_log
+from hoopmill.plans import dimensions, game_history, maintenance, run_log, screening
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.common import stack_tables
 from hoopmill.sources import tables
@@ -63,7 +63,7 @@ def run_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that break the store's not-null, key and length rules."""
     payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
-    return maintenance.record_violations(Warehouse.scratch(spark, data_dir), payloads)
+    return screening.record_violations(Warehouse.scratch(spark, data_dir), payloads)
 
 
 def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,19 +173,19 @@ def purge_invalid_teams(
 def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of a fresh install from the supplied lists, with their number of award seasons."""
     read = partial(read_table, spark, data_dir)
-    return maintenance.install_dimensions(
+    return dimensions.install_dimensions(
         Warehouse.scratch(spark), read(tables.TEAMS), read(tables.MVP_WINNERS)
     )
 
 
 def reseed_mvp_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed winners, with ids corrected by matching their names to the players."""
-    return maintenance.correct_winners(Warehouse.scratch(spark, data_dir))
+    return dimensions.correct_winners(Warehouse.scratch(spark, data_dir))
 
 
 def _screen(spark: SparkSession, data_dir: str, id_range: tuple[int, int] | None) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
-    return maintenance.screen_landed_games(warehouse, payloads, id_range).select(
+    return screening.screen_landed_games(warehouse, payloads, id_range).select(
         "payload_id", "game_id", "league_id", "home_team_id", "away_team_id", "admitted", "reason"
     )

@@ -39,6 +39,8 @@ def merge_increment(
 
 def is_in_seasons(seasons: Collection[str]) -> Column:
     """Whether a row belongs to one of the seasons."""
+    if isinstance(seasons, str):
+        raise TypeError(f"seasons is a list of labels, such as [{seasons!r}]")
     return F.col("season").isin(list(seasons))
 
 

@@ -48,6 +48,8 @@ def stream_files(
 ) -> DataFrame:
     """Read the rows of ``table`` as a stream of the files that arrive in ``folder``."""
     source, options = FORMATS[file_format]
+    # By default Spark passes over any file that is a week older than the newest it has seen.
+    options = {**options, "maxFileAge": "36500d"}
     if files_per_batch is not None:
-        options = {**options, "maxFilesPerTrigger": str(files_per_batch)}
+        options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.load(folder, format=source, schema=table.schema, **options)

@@ -3,15 +3,15 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from hoopmill import Warehouse
 from hoopmill.operators import landing
-from hoopmill.plans import game_history, game_loads
+from hoopmill.plans import backfill, game_history, game_loads
 from hoopmill.plans.game_loads import SeasonResult
+from hoopmill.plans.ingestion import run_ingestion
 from hoopmill.queries.definitions import definition
 from hoopmill.sources import tables
-from hoopmill.sources.warehouse import read_table
+from hoopmill.sources.inputs import read_files
 from tests.builders import (
     LOADED,
     SEASON,
@@ -22,7 +22,6 @@ from tests.builders import (
     payload,
     team,
     values,
-    write_inputs,
 )
 from tests.comparison import assert_matches_sql
 from tests.faults import STOPPED, failing_commits, stopped_at
@@ -78,7 +77,7 @@ def test_a_backfill_reports_each_season_and_goes_on_past_an_unanswered_one(wareh
         payload(2, landing.GAME_SIDES, "<html>", season="2022-23"),
         games_payload(3, game(4, (1, 9), (2, 8), game_date=day(2)), season="2021-22"),
     )
-    load = game_loads.backfill_games(warehouse, payloads, ["2022-23", SEASON], day(2), day(3))
+    load = backfill.backfill_games(warehouse, payloads, ["2022-23", SEASON], day(2), day(3))
     assert load.seasons == (
         SeasonResult("2022-23", day(2), day(3), 0, "no readable response has landed"),
         SeasonResult(SEASON, day(2), day(3), 2),
@@ -87,32 +86,33 @@ def test_a_backfill_reports_each_season_and_goes_on_past_an_unanswered_one(wareh
     assert values(load.stored, "game_id") == ["002", "003"]
 
 
-def test_a_season_whose_files_fail_does_not_stop_the_others(spark, warehouse, tmp_path):
-    deliveries = [
+def test_a_season_with_a_damaged_file_does_not_stop_the_others(spark, warehouse, landed, tmp_path):
+    folder = tmp_path / "landing"
+    landed(
         games_payload(1, game(1, (1, 9), (2, 8)), fetched_at=ON_DAY_10),
         games_payload(2, game(2, (1, 9), (2, 8)), fetched_at=ON_DAY_10, season="2022-23"),
-    ]
-    source = write_inputs(tmp_path / "inputs", {tables.API_PAYLOADS: deliveries})
-    payloads = read_table(spark, source, tables.API_PAYLOADS).withColumn(
-        "payload", F.expr("if(season = '2022-23', raise_error('damaged file'), payload)")
-    )
-    load = game_loads.backfill_games(warehouse, payloads)
+    ).write.partitionBy("season").parquet(str(folder))
+    (folder / "season=2022-23" / "damaged.parquet").write_text("made up for the test")
+
+    payloads = read_files(spark, str(folder), tables.API_PAYLOADS)
+    load = backfill.backfill_games(warehouse, payloads, ["2022-23", SEASON])
     failed, loaded = load.seasons
-    assert "damaged file" in failed.error
+    assert "damaged.parquet" in failed.error
     assert (loaded.error, values(load.stored, "game_id")) == (None, ["001"])
+    assert values(load.report()) == [(1, SEASON, 1, 1, 1, 1)]
 
 
 def test_snapshots_are_loaded_even_if_the_games_fail(warehouse, frame, landed):
     warehouse.replace(tables.TEAMS, frame(tables.TEAMS, [team(1)]))
     with failing_commits(tables.RAW_GAMES):
-        ingestion = game_loads.run_ingestion(warehouse, landed(SNAPSHOT))
+        ingestion = run_ingestion(warehouse, landed(SNAPSHOT))
     assert (ingestion.success, ingestion.failures) == (False, [f"OSError: {STOPPED}"])
     assert warehouse.read(tables.RAW_TEAM_STATS).count() == 1
 
 
 def test_games_are_loaded_even_if_no_team_is_active(warehouse, landed):
     payloads = landed(SNAPSHOT, games_payload(1, game(9, (1, 9), (2, 8)), fetched_at=ON_DAY_10))
-    ingestion = game_loads.run_ingestion(warehouse, payloads, "historical", days=1)
+    ingestion = run_ingestion(warehouse, payloads, "historical", days=1)
     (failure,) = ingestion.failures
     assert failure.startswith("NoActiveTeamsError")
     assert warehouse.read(tables.RAW_GAMES).count() == 1
@@ -122,7 +122,7 @@ def test_games_are_loaded_even_if_no_team_is_active(warehouse, landed):
 
 def test_an_option_of_another_mode_is_refused_before_anything_is_written(warehouse, landed):
     with pytest.raises(TypeError, match="seasons"):
-        game_loads.run_ingestion(warehouse, landed(), "recent", seasons=[SEASON])
+        run_ingestion(warehouse, landed(), "recent", seasons=[SEASON])
     assert not warehouse.holds(tables.RAW_GAMES)
 
 

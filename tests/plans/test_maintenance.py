@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from hoopmill.plans import game_history, maintenance
+from hoopmill.plans import dimensions, game_history, maintenance, screening
 from hoopmill.sources import tables
 from tests.builders import game, games_payload, team, values
 from tests.faults import stopped_at
@@ -20,7 +20,7 @@ def test_an_install_fills_defaults_and_rejects_winners_of_unknown_teams(warehous
     teams = frame(tables.TEAMS, [team(1, is_active=None), team(2, is_active=False)])
     supplied = frame(tables.MVP_WINNERS, winners(("a", 1), ("b", None), ("c", 3)))
     for _ in range(2):
-        installed = maintenance.install_dimensions(warehouse, teams, supplied)
+        installed = dimensions.install_dimensions(warehouse, teams, supplied)
         assert values(installed, "is_active", "mvp_seasons") == [(False, 0), (True, 1)]
     assert values(warehouse.read(tables.MVP_WINNERS), "season") == ["a", "b"]
     assert values(warehouse.read(tables.REJECTED_WINNERS), "season") == ["c"]
@@ -28,10 +28,10 @@ def test_an_install_fills_defaults_and_rejects_winners_of_unknown_teams(warehous
 
 def test_a_supplied_list_with_a_repeated_or_missing_key_is_refused(warehouse, frame):
     twice = frame(tables.MVP_WINNERS, winners(("a", 1), ("a", 2)))
-    with pytest.raises(maintenance.InvalidListError, match="mvp_winners"):
-        maintenance.add_missing_winners(warehouse, twice)
-    with pytest.raises(maintenance.InvalidListError, match="teams"):
-        maintenance.install_dimensions(warehouse, frame(tables.TEAMS, [team(None)]), twice.limit(1))
+    with pytest.raises(dimensions.InvalidListError, match="mvp_winners"):
+        dimensions.add_missing_winners(warehouse, twice)
+    with pytest.raises(dimensions.InvalidListError, match="teams"):
+        dimensions.install_dimensions(warehouse, frame(tables.TEAMS, [team(None)]), twice.limit(1))
     assert not warehouse.holds(tables.MVP_WINNERS)
 
 
@@ -39,7 +39,7 @@ def test_adding_winners_leaves_known_seasons_alone(warehouse, frame):
     warehouse.replace(tables.MVP_WINNERS, frame(tables.MVP_WINNERS, winners(("a", 1))))
     supplied = frame(tables.MVP_WINNERS, winners(("a", 2), ("b", 2)))
     for new in (True, False):
-        stored = maintenance.add_missing_winners(warehouse, supplied)
+        stored = dimensions.add_missing_winners(warehouse, supplied)
         assert values(stored, "season", "team_id", "inserted") == [("a", 1, False), ("b", 2, new)]
 
 
@@ -48,17 +48,18 @@ def test_corrected_winners_are_stored(warehouse, frame):
     for table, player_id in ((tables.MVP_WINNERS, 1), (tables.RAW_PLAYER_SEASONS, 2)):
         warehouse.replace(table, frame(table, [{"player_id": player_id, "player_name": "Ana Vel"}]))
     for status in ("corrected", "confirmed"):
-        corrected = maintenance.correct_winners(warehouse)
+        corrected = dimensions.correct_winners(warehouse)
         assert values(corrected, "player_id", "status") == [(2, status)]
 
 
 def test_every_landed_game_is_either_admitted_or_quarantined(warehouse, frame):
     warehouse.replace(tables.TEAMS, frame(tables.TEAMS, [team(1), team(2)]))
     payloads = frame(tables.API_PAYLOADS, [games_payload(1, *GAMES)])
-    maintenance.screen_landed_games(warehouse, payloads)
+    screening.screen_landed_games(warehouse, payloads)
     admitted, quarantined = map(warehouse.read, (tables.ADMITTED_GAMES, tables.QUARANTINED_GAMES))
     assert values(admitted.dropna(), "game_id") == ["001", "003"]
     assert values(quarantined, "game_id", "reason") == [("002", "away")]
+    assert values(screening.load_admitted_games(warehouse), "game_id") == ["001", "003"]
 
 
 def test_migration_covers_every_stored_table(warehouse, frame):

@@ -41,6 +41,11 @@ def test_an_unwritten_table_is_empty_and_typed(warehouse):
     assert warehouse.read(SCORES).isEmpty()
 
 
+def test_a_single_label_is_not_taken_for_a_list_of_seasons(warehouse):
+    with pytest.raises(TypeError, match="list"):
+        warehouse.read(SCORES, "2023-24")
+
+
 def test_a_reader_keeps_the_version_it_started_with(warehouse, scores, stored):
     assert warehouse.replace(SCORES, scores()).isEmpty()
     assert values(stored) == FIRST

@@ -1,5 +1,6 @@
 """Each stream ends with the batch result, whatever the order of arrival and wherever it stops."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -92,6 +93,15 @@ def test_the_first_batch_of_a_new_stream_is_not_taken_for_a_repeat(warehouse, tm
     assert values(warehouse.read(games.CURRENT_FORM), "last_5_record") == ["0-2", "2-0"]
 
 
+def test_a_file_written_long_before_it_arrives_still_counts(warehouse, inbox):
+    for number, written in ((1, FETCHED), (2, FETCHED - timedelta(weeks=9))):
+        path = inbox / f"{number}.parquet"
+        write_file(path, tables.RAW_GAMES, [game(number, (1, 9), (2, 8))])
+        os.utime(path, (written.timestamp(), written.timestamp()))
+        catch_up(games.stream_team_form, warehouse, inbox, tables.RAW_GAMES)
+    assert values(warehouse.read(games.CURRENT_FORM), "games_played") == [2, 2]
+
+
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, warehouse, inbox, tmp_path):
     arrivals = stream_files(spark, str(inbox), tables.RAW_GAMES)
     query = games.stream_team_form(warehouse, arrivals, str(tmp_path / "state"), "200 milliseconds")

@@ -31,7 +31,7 @@ def test_from_nothing_to_a_dashboard(spark, warehouse, run, small_dir, tmp_path,
     calendar = f"--calendar {small_dir}/season_calendar.parquet"
     lines = [
         f"install --teams {small_dir}/teams.parquet {winners} {calendar}",
-        f"validate {landing}",
+        f"validate {landing} --load",
         f"ingest {landing} --days 3",
         f"refresh-games {landing}",
         "process-games",
