@@ -13,6 +13,7 @@ from tests.builders import flat_body, payload, values
 BODY = flat_body(["A"], [[1], [2]])
 FIRST_SET = '{"headers": ["A"], "rowSet": [[1]]}'
 TWO_SETS = '{"resultSets": [' + FIRST_SET + ", %s]}"
+TYPOS = ["", *'{}[]",:0\\']
 
 STATUSES = [
     (landing.STANDINGS, BODY, "ok", 2),
@@ -48,6 +49,25 @@ def test_every_body_gets_a_status(frame, numbers_as_written):
     ]
 
 
+@pytest.mark.parametrize("numbers_as_written", [False, True])
+def test_every_cut_and_typo_is_classified_as_pythons_parser_would(frame, numbers_as_written):
+    result = {"headers": ["A", "B"], "rowSet": [[10, -1.5e-07], ['see [1], "b"', None]]}
+    bodies = {
+        landing.STANDINGS: json.dumps({"id": 1, "resultSets": [result, result], "more": [{}]}),
+        landing.SHOT_LOCATIONS: json.dumps({"resultSets": result}),
+    }
+    damaged = [
+        (endpoint, text)
+        for endpoint, body in bodies.items()
+        for at in range(len(body))
+        for text in (body[:at], *(body[:at] + typo + body[at + 1 :] for typo in TYPOS))
+    ]
+    delivered = [payload(number, *case) for number, case in enumerate(damaged)]
+    responses = landing.parse_responses(frame(tables.API_PAYLOADS, delivered), numbers_as_written)
+    invalid = values(responses.where("status = 'invalid_json' AND size(rows) = 0"), "payload_id")
+    assert invalid == [number for number, (_, text) in enumerate(damaged) if not _is_json(text)]
+
+
 def test_a_repeated_delivery_counts_once(frame):
     delivered = frame(tables.API_PAYLOADS, [payload(1, landing.STANDINGS, BODY)] * 3)
     responses = landing.parse_responses(delivered)
@@ -89,6 +109,14 @@ def test_archived_rows_parse_back_to_the_source_rows(spark, request, data):
         assert archived == expected[row.payload_id, row.row_position]
 
 
+def _is_json(text: str) -> bool:
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
 def _source_rows(delivery: dict) -> list[dict]:
     try:
         results = json.loads(delivery["payload"], parse_int=str, parse_float=str)["resultSets"]
