@@ -67,3 +67,18 @@ def upsert(
         return f"if(action IN {written}, new.{name}, old.{name}) AS {name}"
 
     return both.selectExpr(*map(merged, table.columns), "action")
+
+
+def keep_newest(
+    stored: DataFrame, incoming: DataFrame, table: Table, together: Sequence[str]
+) -> DataFrame:
+    """As :func:`upsert` with :data:`NOT_OLDER`, for a table without fixed columns.
+
+    A join would scatter the rows by their whole key. Here those that share the key columns in
+    ``together`` stay next to each other, so values that they repeat are stored once.
+    """
+    versions = stored.selectExpr(*table.columns, "false AS is_new").unionByName(
+        incoming.selectExpr(*table.columns, "true AS is_new")
+    )
+    newest = collapse(versions.repartition(*together), table.key, ("ingested_at", "is_new"))
+    return newest.selectExpr(*table.columns)

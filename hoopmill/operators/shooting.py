@@ -16,7 +16,7 @@ _SKETCH_BITS = 14
 
 
 def with_team_id(splits: DataFrame) -> DataFrame:
-    """Swap the bulky ``raw_data`` for the one value that is needed from it, before any shuffle."""
+    """Swap the bulky ``raw_data`` for the one value that is needed from it."""
     return (
         splits.withColumn("team_id", F.get_json_object("raw_data", f"$.row[{TEAM_ID_PLACE}]"))
         .withColumn("team_id", as_whole(F.col("team_id")))
@@ -45,12 +45,14 @@ def shooting_zones(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataF
 
     The league's figures include the players who do not qualify. ``fg_pct`` stays as reported.
     """
-    qualified = (
-        with_team_id(splits)
-        .withColumn("season_attempts", F.sum("fga").over(Window.partitionBy(*PLAYER_SEASON)))
-        .where(F.expr("coalesce(season_attempts, 0)") >= min_attempts)
+    # A player-season has one row per zone, so this window is small whatever the league's size.
+    season_attempts = F.sum("fga").over(Window.partitionBy(*PLAYER_SEASON))
+    qualified = splits.withColumn("season_attempts", season_attempts).where(
+        F.expr("coalesce(season_attempts, 0)") >= min_attempts
     )
-    return qualified.join(_league_figures(splits), LEAGUE_ZONE, "left").select(
+    # Most players do not qualify, and parsing a source row costs more than shuffling it.
+    zones = with_team_id(qualified)
+    return zones.join(_league_figures(splits), LEAGUE_ZONE, "left").select(
         "player_id",
         "season",
         "zone",

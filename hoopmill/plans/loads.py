@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import awards, landing, records
-from hoopmill.operators.merge import NOT_OLDER, collapse, latest_records
+from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON
+from hoopmill.operators.merge import NOT_OLDER, collapse, keep_newest, latest_records
 from hoopmill.operators.teams import active_teams
 from hoopmill.plans.common import responses_of, upsert_into
 from hoopmill.sources import tables
@@ -54,9 +55,11 @@ def load_shot_zones(
     warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None = None
 ) -> DataFrame:
     """Upsert six zone rows per landed shot line and return the stored table."""
-    lines = collapse(records.shot_lines(responses_of(payloads, seasons)), ["player_id", "season"])
+    lines = collapse(records.shot_lines(responses_of(payloads, seasons)), PLAYER_SEASON)
     zones = records.unpivot_zones(lines).withColumnRenamed("fetched_at", "ingested_at")
-    return upsert_into(warehouse, tables.RAW_SHOT_ZONES, zones, NOT_OLDER)
+    table = tables.RAW_SHOT_ZONES
+    warehouse.update(table, zones, partial(keep_newest, table=table, together=PLAYER_SEASON))
+    return warehouse.read(table)
 
 
 def load_team_snapshots(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def load_winner_lines(
     lines = materialize(awards.landed_winner_lines(responses_of(payloads), winners))
     skipped = (
         payloads.where(F.col("endpoint") == landing.PLAYER_SEASONS)
-        .select(*awards.LEAGUE_SEASON)
-        .subtract(winners.select(*awards.LEAGUE_SEASON))
+        .select(*LEAGUE_SEASON)
+        .subtract(winners.select(*LEAGUE_SEASON))
     )
     run_together(
         warehouse.spark,

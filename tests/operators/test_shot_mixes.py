@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from hoopmill.operators import neighbors, shooting, styles
 from hoopmill.queries import shooting as queries
@@ -102,3 +103,8 @@ def test_few_distinct_mixes_each_get_their_own_style(spark, distinct):
     common, *rare = random_mixes(distinct)
     mixes = mixes_frame(spark, season=[*[common] * 500, *rare])
     assert checked_cost(styles.shooting_styles(mixes), mixes) == (distinct, pytest.approx(0))
+
+
+def test_centres_that_k_means_misses_are_made_up_from_the_worst_served_mixes(spark, monkeypatch):
+    monkeypatch.setattr(styles, "KMeans", lambda k, seed: KMeans(k=k - 3, seed=seed))
+    assert len(styles.learn_centres(mixes_frame(spark, season=random_mixes(40)), restarts=1)) == 5

@@ -49,6 +49,14 @@ def test_the_builds_can_read_what_only_the_stored_source_rows_hold(warehouse, fr
     assert values(zones, "team_id") == [1] * 6
 
 
+def test_a_players_zones_are_stored_in_one_file(warehouse, frame, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    delivered = [shots_payload(1, *[[player_id] for player_id in range(50)])]
+    stored = loads.load_shot_zones(warehouse, frame(tables.API_PAYLOADS, delivered))
+    assert len(stored.inputFiles()) > 1
+    assert len(set(values(stored, "player_id", "input_file_name()"))) == 50
+
+
 def test_winner_lines_carry_team_wins_and_seasons_without_a_winner_are_listed(warehouse, frame):
     warehouse.replace(tables.MVP_WINNERS, frame(tables.MVP_WINNERS, [{"player_id": 1}]))
     delivered = [

@@ -137,6 +137,8 @@ def test_folders_become_obsolete_but_are_never_removed(warehouse, scores, stored
     warehouse.replace(SCORES, scores(*FIRST))
     assert warehouse.obsolete_folders(SCORES) == [superseded]
     assert len(warehouse.obsolete_folders(SCORES, kept_versions=1)) == 2
+    with pytest.raises(ValueError, match="current"):
+        warehouse.obsolete_folders(SCORES, kept_versions=0)
     assert values(stored) == FIRST
 
 

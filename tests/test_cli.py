@@ -107,6 +107,20 @@ def test_query_parameters_and_text_output(spark, small_dir, tmp_path):
 
 
 @pytest.mark.usefixtures("spark")
+def test_the_gate_query_can_fail_the_run(awkward_dir):
+    line = ["query", "quality_gate", "--data", awkward_dir, "--param", "enforce=true"]
+    assert main(line) == 1
+    assert main([*line, "--param", "since=2999-01-01"]) == 0
+
+
+def test_options_that_make_no_sense_are_explained(run, caplog, capsys):
+    assert run("ingest --landing unread --seasons 2023-24") == 1
+    assert "need --mode" in caplog.text
+    with pytest.raises(SystemExit, match="2"):
+        main(["--conf", "no-value", "queries"])
+    assert "expected KEY=VALUE" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -86,8 +86,11 @@ def test_the_endpoint_filter_reaches_the_scan_and_a_body_is_parsed_once(spark, s
     assert len([line for line in plan.splitlines() if "from_json" in line]) == 1
 
 
-def test_source_rows_are_read_only_if_needed_and_never_shuffled(spark, small_dir, plan_of):
+def test_source_rows_are_read_only_if_needed(spark, small_dir, plan_of):
     assert "raw_data" not in plan_of(QUERIES["player_zone_profiles"](spark, small_dir))
+
+
+def test_team_totals_parse_source_rows_once_and_do_not_shuffle_them(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["team_shot_profiles"](spark, small_dir))
     assert plan.count("get_json_object") == 1
     assert not re.search(r"\) Exchange\nInput .*raw_data", plan)
