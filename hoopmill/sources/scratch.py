@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 
@@ -36,6 +37,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, now, into a Parquet table in the shared folder, and read it back.
+
+    This suits large results: unlike a checkpoint the table is compressed and readers prune its
+    columns. Spark frees the shuffle files of the computation as soon as the table is complete.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    release = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, release)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _fallback(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
