@@ -5,7 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.llm import bpe, exact_dedup, language_id, mixing, token_counts, top_k
+from hoopmill.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    language_id,
+    lm_scoring,
+    mixing,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    top_k,
+)
 from hoopmill.llm.corpus import in_fold, spread
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -13,6 +24,7 @@ ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The modulus and remainder of the documents that each model is not shown.
 LANGUAGE_TEST_FOLD = (5, 0)
+SCORING_TEST_FOLD = (7, 2)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +51,35 @@ def document_token_counts(
     return token_counts.count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 35 words that occur more than once."""
+    cut = substring_dedup.remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return suffix_dedup.remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by a language model of six sevenths of the corpus."""
+    docs, held_out = spread(read_documents(spark, data_dir)), in_fold(*SCORING_TEST_FOLD)
+    scores = lm_scoring.score_documents(docs, lm_scoring.train_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a training mix as large as the corpus, in which the sources are more even."""
     return mixing.mixing_schedule(spread(read_documents(spark, data_dir)))
