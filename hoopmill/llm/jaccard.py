@@ -85,7 +85,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, whose id is null or the least of its group."""
+    """The rows, with all their columns, whose id is null or the least of its group.
+
+    Rows that repeat an id are one document, so they stay or go together.
+    """
     groups = near_duplicate_groups(docs, **options)
     later = groups.where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
@@ -127,15 +130,16 @@ class _Join:
         owner = np.concatenate(owners)
         kept = np.bincount(owner, minlength=len(docs))
         by_owner = np.concatenate(cells).view(np.int64)[np.argsort(owner, kind="stable")]
-        hopeful = pc.and_(kept > 0, docs["doc_id"].is_valid())
+        hopeless = (kept == 0) | docs["doc_id"].is_null().to_numpy()
+        hopeful = pa.array(np.arange(len(docs)), mask=hopeless)
         digests = binary_array(sets.digests().ravel(), 2 * np.arange(len(docs) + 1))
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "n_shingles": sets.sizes,
-                "digest": pc.if_else(hopeful, digests, None),
+                "digest": digests.take(hopeful),
                 "cells": list_array(by_owner, offsets_of(kept)),
-                "text": pc.if_else(hopeful, docs["text"], None),
+                "text": docs["text"].take(hopeful),
             }
         )
 
