@@ -202,7 +202,10 @@ def _letters(words: pa.Array) -> pa.Array:
 
 
 def _ngram_buckets(letters: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the bucket of the n-gram at each byte, or the spare one past a word's end."""
+    """For each length, the bucket of the n-gram at each byte, and the words' offsets.
+
+    A spare bucket takes those that run past a word's end, and the lone blank, which all words have.
+    """
     data, offsets = byte_layout(letters)
     ahead = byte_windows(data, ">u4")[:-1].astype(np.uint32)
     buckets = []
@@ -211,6 +214,7 @@ def _ngram_buckets(letters: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         for back in range(1, length):
             hashes[np.maximum(offsets[1:] - back, offsets[:-1])] = _BUCKETS
         buckets.append(hashes.astype(np.int64))
+    buckets[0][data == ord(" ")] = _BUCKETS
     return buckets, offsets
 
 
@@ -222,8 +226,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for rows in text_slices(strings, 2 * _SLICE_BYTES):
                 vocabulary, uses = pc.value_counts(split_words(strings[rows])[0]).flatten()
                 buckets, offsets = _ngram_buckets(_letters(vocabulary))
-                lengths = np.diff(offsets)
-                weights = np.repeat(uses.to_numpy() * (lengths > 1), lengths).astype(np.float64)
+                weights = np.repeat(uses.to_numpy().astype(np.float64), np.diff(offsets))
                 for bucket in buckets:
                     totals[language.as_py()] += np.bincount(bucket, weights, _BUCKETS + 1)
     for language, total in totals.items():
