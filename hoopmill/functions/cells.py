@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 # A failed cast costs an exception per cell, so text is matched against these before it is cast.
-_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
 
 
 def as_decimal(cell: Column, data_type: str) -> Column:
     """The number rounded half away from zero to the scale of ``data_type``."""
-    return F.when(cell.rlike(_NUMBER), cell.try_cast(data_type))
+    # The cast would write out all the zeros of a number such as 1e999999999 or 1e-999999999.
+    size = F.abs(cell.try_cast("double"))
+    tamed = F.when(~cell.ilike("%e%"), cell).when(size == 0, "0").when(size < float("inf"), cell)
+    return F.when(cell.rlike(_NUMBER), tamed.try_cast(data_type))
 
 
 def as_whole(cell: Column, data_type: str = "bigint") -> Column:

@@ -1,4 +1,10 @@
-"""Strict handling of JSON text. Spark's parser is lenient by default and salvages broken input."""
+"""Strict handling of JSON text. Spark's parser is lenient by default and salvages broken input.
+
+One rule holds for landed bodies and stored source rows alike: a text that is not valid JSON as a
+whole has no values at all.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +15,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_MARK = "_mark"
+
 # Group 1 skips to the next number outside a string; group 2 is that number, if it is a value.
 _NEXT_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -19,16 +27,30 @@ _NEXT_NUMBER = (
 def parse_json(text: Column, data_type: str) -> Column:
     """The value of a valid JSON text, with null for parts of another type; null for other text.
 
-    A text is only read a second time if it does not parse cleanly.
+    ``data_type`` is a struct or ``map<string,string>``. A text is only read a second time if it
+    does not parse cleanly.
     """
-    parsed = _parse_wrapped(text, f"value {data_type}")
-    sound = F.filter(F.array(parsed), lambda wrapper: _is_clean(wrapper) | is_valid_json(text))
-    return F.get(sound, 0)["value"]
+    is_struct = data_type.startswith("struct<")
+    marked = data_type.replace("<", f"<{_MARK}: string, ", 1) if is_struct else data_type
+
+    def parse(body: Column) -> Column:
+        def is_sound(parsed: Column) -> Column:
+            intact = _is_intact(parsed, lambda item: item[_MARK] == _hash(body))
+            return intact | is_valid_json(body)
+
+        sound = F.filter(F.array(_parse_between_marks(body, marked)), is_sound)
+        return F.get(F.get(sound, 0)["items"], 1)
+
+    values = F.transform(F.array(text), parse)
+    return F.get(F.transform(values, lambda it: it.dropFields(_MARK)) if is_struct else values, 0)
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether the text is one complete JSON value, without single quotes or a bare ``NaN``."""
-    return F.exists(F.array(_parse_wrapped(text)), _is_clean)
+    return F.exists(
+        F.array(_parse_between_marks(text, "string")),
+        lambda parsed: _is_intact(parsed, lambda item: item == _mark(text)),
+    )
 
 
 def quote_numbers(text: Column) -> Column:
@@ -51,11 +73,26 @@ def parsed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _parse_wrapped(text: Column, *fields: str) -> Column:
-    """Parse the text as a member of an object, since the parser ignores what trails a value."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, ", ".join([*fields, "complete boolean", "corrupt string"]), _STRICT)
+def _parse_between_marks(text: Column, item_type: str) -> Column:
+    """Parse the text as the middle item of an array, since the parser ignores what trails a value.
+
+    A text that goes on after its value adds an item or cuts off a mark, and it cannot forge one,
+    because the marks hold its own hash.
+    """
+    wrapped = F.concat(F.lit('{"items":['), _mark(text), F.lit(","), text, F.lit(","), _mark(text))
+    schema = f"items array<{item_type}>, corrupt string"
+    return F.from_json(F.concat(wrapped, F.lit("]}")), schema, _STRICT)
+
+
+def _is_intact(parsed: Column, is_mark: Callable[[Column], Column]) -> Column:
+    items = parsed["items"]
+    marked = (F.size(items) == 3) & is_mark(F.get(items, 0)) & is_mark(F.get(items, 2))
+    return (parsed["corrupt"].isNull() & marked).eqNullSafe(True)
+
+
+def _mark(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":"'), _hash(text), F.lit('"}'))
 
 
-def _is_clean(wrapper: Column) -> Column:
-    return wrapper["complete"].isNotNull() & wrapper["corrupt"].isNull()
+def _hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")

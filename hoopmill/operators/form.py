@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from hoopmill.functions.cells import as_whole
 from hoopmill.functions.rounding import ratio_half_away
 from hoopmill.functions.text import format_record
-from hoopmill.operators.games import GAME_ORDER, finished_games, team_games
+from hoopmill.operators.games import GAME_ORDER, finished_games, source_rows, team_games
 from hoopmill.operators.keys import TEAM_SEASON
 from hoopmill.operators.skew import split_by_size
 from hoopmill.operators.teams import look_up_team
+from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 
 ROLLING_GAMES = 10
@@ -34,20 +35,17 @@ TALLIES = {
 # The box-score cells behind each rolling ratio and each rolling mean.
 BOX_RATIOS = {"fg_pct": ("FGM", "FGA"), "three_pt_pct": ("FG3M", "FG3A"), "ft_pct": ("FTM", "FTA")}
 BOX_MEANS = {"rebounds_per_game": "REB", "assists_per_game": "AST", "turnovers_per_game": "TOV"}
+_BOX_CELLS = [*(cell for pair in BOX_RATIOS.values() for cell in pair), *BOX_MEANS.values()]
 
 
 def daily_form(games: DataFrame) -> DataFrame:
     """One row per team and game date, as of that day's last game."""
-    rolling = _last_games(ROLLING_GAMES)
-    recent = _last_games(RECENT_GAMES)
-    return describe_form(
-        _end_of_day(
-            _tallied_sides(games),
-            rolling_points=F.sum("points").over(rolling),
-            rolling_opp_points=F.sum("opp_points").over(rolling),
-            recent_wins=F.count_if("won").over(recent),
-        )
-    )
+    return form_of_sides(team_games(games))
+
+
+def form_of_sides(sides: DataFrame) -> DataFrame:
+    """:func:`daily_form` from the sides of finished games, perhaps those of some teams only."""
+    return describe_form(_end_of_day(_tallied(sides), **_scoring_measures()))
 
 
 def rolling_box_stats(raw_games: DataFrame) -> DataFrame:
@@ -56,26 +54,23 @@ def rolling_box_stats(raw_games: DataFrame) -> DataFrame:
     The box scores come from ``raw_data``. A game without a cell keeps its place among the ten but
     adds nothing, and a ratio counts only the games that have both of its cells.
     """
-    cells = [*(cell for pair in BOX_RATIOS.values() for cell in pair), *BOX_MEANS.values()]
-    sides = (
-        _tallied_sides(finished_games(raw_games, "raw_data"), "raw_data")
-        .selectExpr("*", "json_tuple(raw_data, concat('team_', team_id)) AS box")
-        .select("*", F.json_tuple("box", *cells).alias(*cells))
-        .withColumns({cell: as_whole(F.col(cell), "int") for cell in cells})
-    )
-    rolling = _last_games(ROLLING_GAMES)
+    box = {name: F.try_divide(*terms) for name, terms in _box_fractions().items()}
+    days = _end_of_day(_sides_with_box_scores(raw_games), **box)
+    return days.selectExpr("team_id", "stat_date", "season", *box)
 
-    def total(cell: str, counterpart: str) -> Column:
-        return F.expr(f"sum(if({counterpart} IS NULL, NULL, {cell}))").over(rolling)
 
-    ratios = {
-        name: F.try_divide(total(made, attempted), total(attempted, made))
-        for name, (made, attempted) in BOX_RATIOS.items()
+def complete_form(raw_games: DataFrame) -> DataFrame:
+    """:func:`daily_form` and :func:`rolling_box_stats` in one pass, as ``team_form`` stores them.
+
+    The box-score figures are rounded half away from zero; one too large for its column is null.
+    """
+    types = tables.TEAM_FORM.columns
+    box = {
+        name: ratio_half_away(*terms, 3 if name in BOX_RATIOS else 1).try_cast(types[name])
+        for name, terms in _box_fractions().items()
     }
-    means = {name: F.avg(cell).over(rolling) for name, cell in BOX_MEANS.items()}
-    return _end_of_day(sides, **ratios, **means).selectExpr(
-        "team_id", "stat_date", "season", *ratios, *means
-    )
+    days = _end_of_day(_sides_with_box_scores(raw_games), **_scoring_measures(), **box)
+    return describe_form(days, *box)
 
 
 def with_tallies(sides: DataFrame) -> DataFrame:
@@ -100,9 +95,10 @@ def condense(sides: DataFrame, group: Sequence[Column | str]) -> DataFrame:
 
 
 def condense_days(sides: DataFrame) -> DataFrame:
-    """:func:`condense` within each team's day, itself split in case that day is crowded."""
+    """:func:`condense` each team's day to ten games, by way of salted parts of the day."""
+    day = [*TEAM_SEASON, "game_date"]
     salt = F.expr(f"pmod(hash(game_id), {DAY_SPLITS})")
-    return condense(with_tallies(sides), [*TEAM_SEASON, "game_date", salt]).drop("age")
+    return condense(condense(with_tallies(sides), [*day, salt]), day).drop("age")
 
 
 def describe_form(totals: DataFrame, *carried: str) -> DataFrame:
@@ -187,11 +183,48 @@ def latest_form(
     )
 
 
-def _tallied_sides(games: DataFrame, *carried: str) -> DataFrame:
-    """Both sides of each game with their tallies, condensed for the teams that have too many."""
-    small, large = split_by_size(team_games(games, *carried), ["team_id"])
-    sides = with_tallies(small)
-    return sides if large is None else sides.unionByName(condense_days(large))
+def _tallied(sides: DataFrame) -> DataFrame:
+    """The sides with their tallies, condensed for the teams that have too many."""
+    small, large = split_by_size(sides, ["team_id"])
+    tallied = with_tallies(small)
+    return tallied if large is None else tallied.unionByName(condense_days(large))
+
+
+def _sides_with_box_scores(raw_games: DataFrame) -> DataFrame:
+    games = finished_games(raw_games, "raw_data").withColumn("boxes", source_rows())
+    return (
+        _tallied(team_games(games, "boxes"))
+        .selectExpr("* EXCEPT (boxes)", "boxes[concat('team_', team_id)] AS box")
+        .select("*", F.json_tuple("box", *_BOX_CELLS).alias(*_BOX_CELLS))
+        .withColumns({cell: as_whole(F.col(cell), "int") for cell in _BOX_CELLS})
+    )
+
+
+def _scoring_measures() -> dict[str, Column]:
+    rolling = _last_games(ROLLING_GAMES)
+    return {
+        "rolling_points": F.sum("points").over(rolling),
+        "rolling_opp_points": F.sum("opp_points").over(rolling),
+        "recent_wins": F.count_if("won").over(_last_games(RECENT_GAMES)),
+    }
+
+
+def _box_fractions() -> dict[str, tuple[Column, Column]]:
+    """The whole numerator and denominator of each rolling box-score figure."""
+    rolling = _last_games(ROLLING_GAMES)
+
+    def total(cell: str, counterpart: str) -> Column:
+        return F.expr(f"sum(if({counterpart} IS NULL, NULL, {cell}))").over(rolling)
+
+    ratios = {
+        name: (total(made, attempted), total(attempted, made))
+        for name, (made, attempted) in BOX_RATIOS.items()
+    }
+    means = {
+        name: (F.sum(cell).over(rolling), F.count(cell).over(rolling))
+        for name, cell in BOX_MEANS.items()
+    }
+    return ratios | means
 
 
 def _season_order() -> WindowSpec:

@@ -1,8 +1,9 @@
 """Finished games: outcomes, the view from each side, summaries and corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.functions.json_text import parse_json
 from hoopmill.operators.ordering import with_previous
 from hoopmill.sources.scratch import materialize
 
@@ -51,6 +52,11 @@ def team_games(games: DataFrame, *carried: str) -> DataFrame:
     ).selectExpr("*", "points > opp_points AS won")
 
 
+def source_rows() -> Column:
+    """A raw game's ``raw_data`` as a map from ``team_<id>`` to that side's row, as JSON text."""
+    return parse_json(F.col("raw_data"), "map<string,string>")
+
+
 def appearances(games: DataFrame) -> DataFrame:
     """Raw or finished games once per distinct ``team_id`` that takes part."""
     return games.selectExpr(

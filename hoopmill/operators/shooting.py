@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.functions.cells import as_whole
-from hoopmill.functions.json_text import parsed_once
+from hoopmill.functions.json_text import parse_json, parsed_once
 from hoopmill.functions.rounding import share
 from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.records import TEAM_ID_PLACE, ZONES
@@ -17,8 +17,9 @@ _SKETCH_BITS = 14
 
 def with_team_id(splits: DataFrame) -> DataFrame:
     """Swap the bulky ``raw_data`` for the one value that is needed from it."""
+    cells = parse_json(F.col("raw_data"), "struct<row: array<string>>")["row"]
     return (
-        splits.withColumn("team_id", F.get_json_object("raw_data", f"$.row[{TEAM_ID_PLACE}]"))
+        splits.withColumn("team_id", F.get(cells, TEAM_ID_PLACE))
         .withColumn("team_id", as_whole(F.col("team_id")))
         .drop("raw_data")
     )
@@ -47,11 +48,11 @@ def shooting_zones(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataF
     """
     # A player-season has one row per zone, so this window is small whatever the league's size.
     season_attempts = F.sum("fga").over(Window.partitionBy(*PLAYER_SEASON))
-    qualified = splits.withColumn("season_attempts", season_attempts).where(
-        F.expr("coalesce(season_attempts, 0)") >= min_attempts
+    zones = (
+        with_team_id(splits)
+        .withColumn("season_attempts", season_attempts)
+        .where(F.expr("coalesce(season_attempts, 0)") >= min_attempts)
     )
-    # Most players do not qualify, and parsing a source row costs more than shuffling it.
-    zones = with_team_id(qualified)
     return zones.join(_league_figures(splits), LEAGUE_ZONE, "left").select(
         "player_id",
         "season",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.cells import as_date, as_whole
 from hoopmill.operators import landing, records
-from hoopmill.operators.games import IS_FINISHED
+from hoopmill.operators.games import IS_FINISHED, source_rows
 from hoopmill.operators.teams import look_up_team
 
 # The most code points that the store accepts under each header.
@@ -107,14 +107,10 @@ def implausible_games(
     also catches a refetch that swapped the sides, since a load never changes the team ids.
     """
     low, high = plausible_scores
-    sources = raw_games.selectExpr(
+    sources = raw_games.withColumn("sides", source_rows()).selectExpr(
         "*",
-        """json_tuple(raw_data, concat('team_', home_team_id), concat('team_', away_team_id))
-           AS (home_row, away_row)""",
-    ).selectExpr(
-        "*",
-        "get_json_object(home_row, '$.PTS') AS home_pts",
-        "get_json_object(away_row, '$.PTS') AS away_pts",
+        "get_json_object(sides[concat('team_', home_team_id)], '$.PTS') AS home_pts",
+        "get_json_object(sides[concat('team_', away_team_id)], '$.PTS') AS away_pts",
     )
     games = sources.withColumns({name: as_whole(F.col(name)) for name in ("home_pts", "away_pts")})
     rules = {

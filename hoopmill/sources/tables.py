@@ -17,6 +17,8 @@ class Table:
         fixed: Columns that keep their first value when a row is upserted again.
         by_season: Whether files are partitioned by season, so that an update rewrites only the
             seasons it touches.
+        bucket_by: The id by whose hash each season is partitioned further.
+        optional: Columns that input files and earlier versions lack, where they read as null.
     """
 
     name: str
@@ -24,6 +26,8 @@ class Table:
     key: tuple[str, ...] = ()
     fixed: tuple[str, ...] = ()
     by_season: bool = False
+    bucket_by: str | None = None
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -109,6 +113,7 @@ RAW_GAMES = Table(
     key=("game_id",),
     fixed=tuple(_FIXTURE),
     by_season=True,
+    bucket_by="league_id",
 )
 
 RAW_TEAM_STATS = Table(
@@ -167,6 +172,7 @@ RAW_PLAYOFF_GAMES = Table(
     key=("game_id", "team_id"),
     fixed=("league_id", "season", "game_date"),
     by_season=True,
+    bucket_by="team_id",
 )
 
 RAW_PLAYER_SEASONS = Table(
@@ -271,8 +277,27 @@ TEAM_STATS = Table(
         "last_5_record": "string",
     },
     key=("team_id", "stat_date"),
+    by_season=True,
+    bucket_by="team_id",
+)
+
+TEAM_FORM = replace(
+    TEAM_STATS,
+    name="team_form",
+    columns={
+        **TEAM_STATS.columns,
+        "fg_pct": FRACTION,
+        "three_pt_pct": FRACTION,
+        "ft_pct": FRACTION,
+        "rebounds_per_game": TENTHS,
+        "assists_per_game": TENTHS,
+        "turnovers_per_game": TENTHS,
+    },
+    bucket_by=None,
 )
 
+STALE_TEAM_SEASONS = Table("stale_team_seasons", {"team_id": "bigint", "season": "string"})
+
 # Analytics layer.
 
 SHOOTING_ZONES = Table(
@@ -292,6 +317,7 @@ SHOOTING_ZONES = Table(
         "league_attempt_share": "double",
     },
     key=("player_id", "season", "zone"),
+    by_season=True,
 )
 
 ZONE_BASELINE = Table(
@@ -307,6 +333,8 @@ ZONE_BASELINE = Table(
         "league_attempt_share": "double",
     },
     key=("league_id", "season", "zone"),
+    by_season=True,
+    bucket_by="league_id",
 )
 
 PLAYOFF_UPSETS = Table(
@@ -323,6 +351,8 @@ PLAYOFF_UPSETS = Table(
         "upset_margin": "int",
     },
     key=("season", "higher_seed_team_id"),
+    by_season=True,
+    bucket_by="higher_seed_team_id",
 )
 
 MVP_PROFILES = Table(
@@ -349,6 +379,7 @@ MVP_PROFILES = Table(
         "league_avg_ts_pct": "double",
     },
     key=("league_id", "season"),
+    by_season=True,
 )
 
 MVP_MODEL_INPUTS = Table(
@@ -424,7 +455,27 @@ CHECK_LOG = Table(
     },
 )
 
-# What the latest run of a job could not resolve.
+GATE_FAILURES = Table(
+    "gate_failures",
+    {"gated_at": "timestamp_ntz", "league_id": "bigint", "failures": "bigint", "message": "string"},
+)
+
+MISSING_DATA = Table(
+    "missing_data_report",
+    {
+        "league_id": "bigint",
+        "season": "string",
+        "table_name": "string",
+        "column_name": "string",
+        "row_count": "bigint",
+        "missing": "bigint",
+        "missing_share": "double",
+        "status": "string",
+    },
+    key=("league_id", "season", "table_name", "column_name"),
+)
+
+# What the jobs could not resolve.
 
 UNRESOLVED_TOP_SEEDS = Table(
     "unresolved_top_seeds",
@@ -453,12 +504,14 @@ ADMITTED_GAMES = Table(
     "admitted_games",
     {"payload_id": "bigint", **RAW_GAMES.columns},
     key=("payload_id", "game_id"),
+    by_season=True,
 )
 
 QUARANTINED_GAMES = Table(
     "quarantined_games",
     {**ADMITTED_GAMES.columns, "reason": "string"},
     key=ADMITTED_GAMES.key,
+    by_season=True,
 )
 
 REJECTED_WINNERS = replace(MVP_WINNERS, name="rejected_winners")
@@ -474,6 +527,7 @@ CONSTRAINT_VIOLATIONS = Table(
         "season": "string",
     },
     key=("payload_id", "row_position", "rule"),
+    by_season=True,
 )
 
 

@@ -15,6 +15,11 @@ READINGS = {
     "int": {"110": 110, "110.0": 110, "110.9": 110, "-1.9": -1, "1e2": 100, "2147483648": None},
     "bigint": {"7.000000001E9": 7_000_000_001, "9007199254740993": 2**53 + 1, "1e19": None},
     "decimal(5,1)": {
+        "1e0003": Decimal("1000.0"),
+        "1E-999999999": Decimal("0.0"),
+        "0e9999": Decimal("0.0"),
+        "1e2147483647": None,
+        "1e99999999999": None,
         "0.25": Decimal("0.3"),
         "-0.25": Decimal("-0.3"),
         "9999.94": Decimal("9999.9"),

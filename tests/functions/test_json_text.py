@@ -2,11 +2,18 @@
 
 import json
 from functools import partial
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoopmill.functions import json_text
+from hoopmill.operators import awards, form, landing, shooting, validation
+from hoopmill.sources import tables
+from tests.builders import game, games_payload, shots_payload, values
 
+# Ways in which a text could go on or close whatever it is wrapped in for parsing.
+TAILS = [',"x":1', ',"complete":true} <html>', ",1", "]} <html>", '],"x":[1', '],"items":[{},{}']
 VALID = ['{"a": 1}', " [1, {}] ", "7", '"text"', "null", '{"a": {"a": "\\"}"}}']
 INVALID = [
     None,
@@ -21,6 +28,8 @@ INVALID = [
     '{"a": 1, "b": NaN}',
     '{"a": 01}',
     '{"a": 1,}',
+    '"a","b":1',
+    *('{"a": 1}' + tail for tail in TAILS),
 ]
 
 
@@ -34,6 +43,35 @@ def test_nothing_is_salvaged_from_invalid_text(apply):
     assert set(apply(parse, INVALID)) == {None}
 
 
+def test_a_body_with_a_tail_lands_no_rows(frame):
+    sound = [games_payload(0, game(1, (1, 9), (2, 8))), shots_payload(0, [5, 90, 200])]
+    landed = [
+        {**one, "payload_id": number, "payload": one["payload"] + tail}
+        for number, (one, tail) in enumerate(product(sound, TAILS))
+    ]
+    responses = landing.parse_responses(frame(tables.API_PAYLOADS, landed))
+    assert values(responses, "status", "size(rows)") == [("invalid_json", 0)] * len(landed)
+
+
+@pytest.mark.parametrize(
+    ("spoil", "readable"),
+    [(str, True), ("{} junk".format, False), (lambda text: text.replace('"', "'"), False)],
+)
+def test_all_stored_source_rows_are_read_by_the_same_rule(frame, spoil, readable):
+    def stored(table, row, source):
+        return frame(table, [{**row, "raw_data": spoil(json.dumps(source))}])
+
+    games = stored(tables.RAW_GAMES, game(1, (1, 90), (2, 80)), {"team_1": {"REB": 7, "PTS": 1}})
+    splits = stored(tables.RAW_SHOT_ZONES, {}, {"row": [5, "A", 7]})
+    lines = stored(tables.RAW_PLAYER_SEASONS, {}, {"FGA": 7})
+    assert [
+        *values(form.rolling_box_stats(games).where("team_id = 1"), "rebounds_per_game"),
+        *values(shooting.with_team_id(splits), "team_id"),
+        *values(awards.player_lines(lines), "fga"),
+    ] == [7 if readable else None] * 3
+    assert validation.implausible_games(games).count() == readable
+
+
 def test_a_part_of_another_type_does_not_spoil_the_rest(apply):
     parse = partial(json_text.parse_json, data_type="struct<a: string, b: array<string>>")
     assert apply(parse, ['{"b": {"x": [1]}, "a": 1}']) == [("1", None)]

@@ -81,7 +81,8 @@ def test_condensing_a_team_with_thousands_of_games_a_day_changes_nothing(finishe
         game(number, (1, number * 7 % 13), (2, number * 5 % 11), game_date=day(1 + number % 2))
         for number in range(12_000)
     )
-    assert form.condense_days(games.team_games(crowded)).count() < 12_000
+    days = form.condense_days(games.team_games(crowded)).groupBy("team_id", "season", "game_date")
+    assert values(days.count(), "count") == [10] * 4
     whole = form_by_date(crowded)
     request.getfixturevalue("tiny_groups")
     assert form_by_date(crowded) == whole
