@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.text import strip_accents
+from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.teams import look_up_team
 
 _REASON = """CASE WHEN home_valid AND away_valid THEN NULL
@@ -36,20 +37,24 @@ def reconcile_winners(winners: DataFrame, player_seasons: DataFrame, teams: Data
     Accents do not matter; case and spacing do. ``status`` is ``confirmed`` or ``corrected``, or
     ``unmatched`` or ``ambiguous``, which keep the typed values.
     """
-    name_key = ["league_id", "season", "plain_name"]
-    typed = winners.withColumn("plain_name", strip_accents("player_name"))
+    typed = winners.selectExpr(*LEAGUE_SEASON, "player_name", "true AS typed")
+    listed = player_seasons.join(winners, LEAGUE_SEASON, "left_semi").selectExpr(
+        *LEAGUE_SEASON, "player_name", "false AS typed", "player_id", "team_id"
+    )
     matches = (
-        player_seasons.withColumn("plain_name", strip_accents("player_name"))
-        .join(typed.select(*name_key), name_key)
-        .groupBy("league_id", "season")
+        _without_accents(typed.unionByName(listed, allowMissingColumns=True))
+        .groupBy(*LEAGUE_SEASON, "player_name")
         .agg(
-            F.expr("count(*) AS matches"),
+            F.expr("bool_or(typed) AS wanted"),
+            F.expr("count_if(NOT typed) AS matches"),
             F.expr("max(player_id) AS found_player_id"),
             F.expr("max(team_id) AS found_team_id"),
         )
+        .where("wanted AND matches > 0")
+        .drop("player_name")
     )
     matches = look_up_team(matches, teams, "found_team_id", found_team_abbr="team_abbr")
-    return winners.join(matches, ["league_id", "season"], "left").selectExpr(
+    return winners.join(matches, LEAGUE_SEASON, "left").selectExpr(
         "league_id",
         "season",
         "if(matches = 1, found_player_id, player_id) AS player_id",
@@ -62,3 +67,10 @@ def reconcile_winners(winners: DataFrame, player_seasons: DataFrame, teams: Data
                 WHEN found_player_id = player_id THEN 'confirmed'
                 ELSE 'corrected' END AS status""",
     )
+
+
+def _without_accents(rows: DataFrame) -> DataFrame:
+    """The rows that have a ``player_name``. Only names outside ASCII go through Python."""
+    is_ascii = F.expr("octet_length(player_name) = length(player_name)")
+    accented = rows.where(~is_ascii).withColumn("player_name", strip_accents("player_name"))
+    return rows.where(is_ascii).unionByName(accented)

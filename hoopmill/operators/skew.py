@@ -22,15 +22,16 @@ MAX_BROADCAST_ROWS = 50_000
 def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups within ``spark.hoopmill.maxGroupRows``, and the others or None.
 
-    This counts the groups right away. It reads only their columns, which must not be null;
+    This counts the groups right away, in one pass over their columns, which must not be null;
     materialize ``rows`` first if even those are costly to compute.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
+    oversized = materialize(oversized)
     found = oversized.count()
     if found == 0:
         return rows, None
-    keys = broadcast_if_few(materialize(oversized), found)
+    keys = broadcast_if_few(oversized, found)
     return rows.join(keys, list(group), "left_anti"), rows.join(keys, list(group), "left_semi")
 
 

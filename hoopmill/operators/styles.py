@@ -13,6 +13,7 @@ from hoopmill.sources.scratch import materialize
 
 STYLES = 5
 RESTARTS = 5
+_REFITS = 10
 
 # Frequencies have three places, so different mixes are much further apart than this, squared.
 _SAME_MIX = 1e-20
@@ -40,15 +41,36 @@ def learn_centres(
         *[partial(KMeans(k=styles, seed=seed).fit, vectors) for seed in range(restarts)],
     )
     best = min(models, key=lambda model: model.summary.trainingCost)
-    found = zip(best.clusterCenters(), best.summary.clusterSizes, strict=False)
-    centres = [centre.tolist() for centre, size in found if size > 0]
-    # The random start can miss rare mixes. The one that is served worst then becomes a centre.
-    while len(centres) < styles:
-        worst = _with_nearest(mixes, centres).orderBy(F.desc("nearest.squared"), "mix").first()
-        if worst.nearest.squared < _SAME_MIX:
-            break
-        centres.append(worst.mix)
-    return sorted(centres)
+    return settle_centres(mixes, [centre.tolist() for centre in best.clusterCenters()], styles)
+
+
+def settle_centres(mixes: DataFrame, centres: list[list[float]], styles: int) -> list[list[float]]:
+    """Drop the centres that no mix is assigned to, and make up the number.
+
+    A random start can miss rare mixes. The one that is served worst then becomes a centre, and all
+    centres are refitted. What is returned has passed the assignment that the result will use.
+    """
+    means = ", ".join(f"avg(mix[{place}])" for place in range(len(ZONES)))
+    refits_due = 0
+    while True:
+        centres = sorted(centres)
+        clusters = (
+            _with_nearest(mixes, centres)
+            .groupBy("nearest.cluster_id")
+            .agg(
+                F.expr(f"array({means}) AS mean"),
+                F.expr("max(struct(nearest.squared, mix)) AS worst"),
+            )
+            .collect()
+        )
+        worst = max(cluster.worst for cluster in clusters)
+        refitted = sorted(cluster.mean for cluster in clusters)
+        if len(clusters) < styles and worst.squared >= _SAME_MIX:
+            centres, refits_due = [*refitted, worst.mix], _REFITS
+        elif refits_due and refitted != centres:
+            centres, refits_due = refitted, refits_due - 1
+        else:
+            return sorted(centres[cluster.cluster_id] for cluster in clusters)
 
 
 def assign_styles(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:

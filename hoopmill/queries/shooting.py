@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmill.operators import neighbors, shooting, shooting_views, styles
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.sources import tables
+from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse, read_table
 
 
@@ -36,7 +37,7 @@ def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's zones as percentages, against the league and as a percentile among peers."""
-    return shooting_views.zone_profiles(_zones(spark, data_dir))
+    return shooting_views.zone_profiles(_zone_figures(spark, data_dir))
 
 
 def zone_selection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def player_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualified player next to that season's award winner, zone by zone."""
-    zones = _zones(spark, data_dir)
+    zones = _zone_figures(spark, data_dir)
     pairs = shooting_views.pair_with_winners(zones, read_table(spark, data_dir, tables.MVP_WINNERS))
     return shooting_views.compare_players(shooting_views.zone_percentages(zones), pairs).selectExpr(
         "league_id",
@@ -103,3 +104,8 @@ def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return shooting.shooting_zones(_splits(spark, data_dir))
+
+
+def _zone_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones' numbers, computed once for a view that reads them several times."""
+    return materialize(_zones(spark, data_dir).drop("player_name", "team_id"))

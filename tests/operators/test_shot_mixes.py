@@ -108,3 +108,11 @@ def test_few_distinct_mixes_each_get_their_own_style(spark, distinct):
 def test_centres_that_k_means_misses_are_made_up_from_the_worst_served_mixes(spark, monkeypatch):
     monkeypatch.setattr(styles, "KMeans", lambda k, seed: KMeans(k=k - 3, seed=seed))
     assert len(styles.learn_centres(mixes_frame(spark, season=random_mixes(40)), restarts=1)) == 5
+
+
+def test_unused_centres_are_replaced_and_all_are_refitted(spark):
+    firsts = (0.0, 0.1, 0.5, 0.6, 0.9, 1.0)
+    mixes = spark.createDataFrame([([first] + [0.0] * 5,) for first in firsts], "mix array<double>")
+    poor_start = [[0.05] + [0.0] * 5, [0.6] + [0.0] * 5, [9.0] * 6]
+    centres = styles.settle_centres(mixes, poor_start, 3)
+    assert [centre[0] for centre in centres] == pytest.approx([0.05, 0.55, 0.95])
