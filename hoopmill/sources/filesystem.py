@@ -22,6 +22,10 @@ class Folder:
         """Whether anything lies at the path."""
         return self._storage.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names in the folder that match a pattern with ``*``, in order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]

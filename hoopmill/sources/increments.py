@@ -2,39 +2,82 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmill.sources.scratch import materialize
+from hoopmill.sources.tables import Table
+
+BUCKETS_SETTING = "spark.hoopmill.buckets"
+_SHUFFLE_PARTITIONS_PER_BUCKET = 64
 
 # A key is at most three ids and short labels, so this many stay under 100 MB.
 MAX_BROADCAST_KEYS = 500_000
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# A season and a bucket.
+Partition = tuple[str, int]
+
 
+class Increment:
+    """Rows to be matched by ``key`` with those of a partitioned table.
 
-def merge_increment(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], merge: Merge
-) -> tuple[list[str], DataFrame]:
-    """The seasons that hold an incoming key, and all their rows after ``merge(stored, incoming)``.
+    The rows are counted right away and read again later, so they should be cheap to compute.
 
-    The keys of a small increment are broadcast, and only the stored rows that they match go through
-    the merge's shuffle. A large increment is merged with the whole of those seasons.
+    Attributes:
+        partitions: Where the rows themselves belong.
     """
-    key = list(key)
-    incoming = materialize(incoming)
-    sizes = dict(incoming.groupBy("season").count().collect())
-    is_small = sum(sizes.values()) <= MAX_BROADCAST_KEYS
-    keys = F.broadcast(incoming.select(key)) if is_small else incoming.select(key).distinct()
-
-    seasons = sorted(sizes)
-    if "season" not in key:
-        seasons = sorted({*seasons, *seasons_of(stored.join(keys, key, "left_semi"))})
-    touched = stored.where(is_in_seasons(seasons))
-    if not is_small:
-        return seasons, merge(touched, incoming)
-    merged = merge(touched.join(keys, key, "left_semi"), incoming).select(stored.columns)
-    return seasons, merged.unionByName(touched.join(keys, key, "left_anti"))
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], table: Table, buckets: int):
+        self._rows, self._key, self._table = rows, list(key), table
+        self._partition = ["season", bucket_of(table, buckets)]
+        found = rows.groupBy(*self._partition).agg(F.count("*"), F.min(key[0]), F.max(key[0]))
+        found = found.collect()
+        self.partitions = {(season, bucket) for season, bucket, *_ in found}
+        self._seasons = {season for season, _ in self.partitions}
+        self._buckets = {bucket for _, bucket in self.partitions}
+        self._is_small = sum(row[2] for row in found) <= MAX_BROADCAST_KEYS
+        self._keys = F.broadcast(rows.select(*key)) if self._is_small else rows.select(*key)
+        # Parquet's own statistics then skip the files whose ids lie elsewhere.
+        ends = [end for row in found for end in row[3:]] or [None]
+        self._in_range = F.col(key[0]).between(min(ends), max(ends))
+
+    def may_match(self, partition: Partition) -> bool:
+        """Whether a stored partition can hold one of the keys."""
+        season, bucket = partition
+        return (season in self._seasons or "season" not in self._key) and (
+            bucket in self._buckets or self._table.bucket_by not in self._key
+        )
+
+    def matches(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        matched = stored.where(self._in_range).join(self._keys, self._key, "left_semi")
+        return matched.select(stored.columns)
+
+    def matched_partitions(self, stored: DataFrame) -> set[Partition]:
+        """The partitions of the :meth:`matches`."""
+        return set(map(tuple, self.matches(stored).select(*self._partition).distinct().collect()))
+
+    def merge_into(self, stored: DataFrame, merge: Merge) -> DataFrame:
+        """``merge(stored, rows)``. For few rows, only their matches go through its shuffle."""
+        if not self._is_small:
+            return merge(stored, self._rows)
+        merged = merge(self.matches(stored), self._rows).select(stored.columns)
+        return merged.unionByName(stored.join(self._keys, self._key, "left_anti"))
+
+
+def bucket_count(spark: SparkSession, table: Table) -> int:
+    """The buckets per season of a table that is written whole, kept until it next is."""
+    if table.bucket_by is None:
+        return 1
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET
+    return max(1, int(spark.conf.get(BUCKETS_SETTING, str(usual))))
+
+
+def bucket_of(table: Table, buckets: int) -> Column:
+    """The bucket of a row."""
+    if buckets == 1:
+        return F.lit(0).alias("bucket")
+    return F.expr(f"pmod(xxhash64(bigint({table.bucket_by})), {buckets:d}) AS bucket")
 
 
 def is_in_seasons(seasons: Collection[str]) -> Column:

@@ -1,5 +1,7 @@
 """Read input files with their declared schemas."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.sources.filesystem import Folder
@@ -14,6 +16,8 @@ FORMATS = {
     "csv": ("csv", {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'}),
 }
 
+BYTES_PER_BATCH = 16 << 30
+
 
 def find_input(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, str] | None:
     """The path and format of ``table`` in a folder of input tables, or None.
@@ -36,7 +40,10 @@ def read_files(
     a header line with the declared columns.
     """
     source, options = FORMATS[file_format]
-    return spark.read.load(path, format=source, schema=table.schema, **options)
+    given = {name: kind for name, kind in table.columns.items() if name not in table.optional}
+    rows = spark.read.load(path, source, replace(table, columns=given).schema, **options)
+    absent = [f"CAST(NULL AS {table.columns[name]}) AS {name}" for name in table.optional]
+    return rows.selectExpr("*", *absent) if absent else rows
 
 
 def stream_files(
@@ -45,11 +52,18 @@ def stream_files(
     table: Table,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Read the rows of ``table`` as a stream of the files that arrive in ``folder``."""
+    """Read the rows of ``table`` as a stream of the files that arrive in ``folder``.
+
+    A batch takes ``files_per_batch`` files if that is given, else as many as fit in
+    ``bytes_per_batch``, and at least one. The other files wait for the next batch.
+    """
     source, options = FORMATS[file_format]
     # By default Spark passes over any file that is a week older than the newest it has seen.
     options = {**options, "maxFileAge": "36500d"}
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        options["maxBytesPerTrigger"] = str(bytes_per_batch)
+    else:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.load(folder, format=source, schema=table.schema, **options)

@@ -4,18 +4,19 @@ Plain Parquet has no transactions, and overwriting a folder that a job also read
 write always goes to a new folder, and only when it has finished does a small version file name the
 folders that now make up the table::
 
-    <root>/<table>/write=<id>/[season=<label>/]part-*.parquet
+    <root>/<table>/write=<id>/[season=<label>/[bucket=<number>/]]part-*.parquet
     <root>/<table>/_versions/00000007.json
 
 A stopped job leaves the last version whole, and a DataFrame keeps showing the version it was read
-from. A table takes one writer at a time; a writer that was overtaken fails instead of committing.
+from. Only appends can run side by side; any other writer that was overtaken fails instead of
+committing. A change to part of a table keeps the stored columns that its caller does not declare.
 Nothing is deleted here: ``obsolete_folders`` tells a clean-up what can go.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote
@@ -25,20 +26,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from hoopmill.concurrency import run_together
 from hoopmill.sources.filesystem import Folder
 from hoopmill.sources.increments import (
+    Increment,
     Merge,
+    Partition,
+    bucket_count,
+    bucket_of,
     in_seasons,
     is_in_seasons,
-    merge_increment,
     seasons_of,
 )
 from hoopmill.sources.inputs import find_input, read_files
-from hoopmill.sources.scratch import new_folder
+from hoopmill.sources.scratch import materialize, new_folder
 from hoopmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # Spark's folder name for an empty partition value, which it reads back as null.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_APPEND_ATTEMPTS = 50
 
 
 class MigrationNeeded(Exception):
@@ -51,9 +56,17 @@ class _Version:
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     mark: str | None = None
+    buckets: int = 1
+
+    @property
+    def is_partitioned(self) -> bool:
+        return any("/season=" in folder for folder in self.folders)
+
+    def folders_where(self, wanted: Callable[[Partition], bool]) -> list[str]:
+        return [folder for folder in self.folders if wanted(_partition_of(folder))]
 
     def followed_by(self, folders: list[str], columns: Mapping[str, str]) -> "_Version":
-        return _Version(self.number + 1, dict(columns), folders, self.mark)
+        return replace(self, number=self.number + 1, columns=dict(columns), folders=folders)
 
 
 class Warehouse:
@@ -92,8 +105,7 @@ class Warehouse:
         version = self._version(Table(name, {}))
         if version.number == 0:
             raise FileNotFoundError(f"{self.root} has no table {name}")
-        by_season = any("/season=" in folder for folder in version.folders)
-        return Table(name, version.columns, by_season=by_season)
+        return Table(name, version.columns, by_season=version.is_partitioned)
 
     def last_mark(self, table: Table) -> str | None:
         """The ``mark`` of the latest change, by which a writer recognises its own work."""
@@ -103,6 +115,18 @@ class Warehouse:
         """The table's current rows, or those of some seasons."""
         return in_seasons(self._read(table, self._version(table)), seasons)
 
+    def read_matching(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the columns ``by``.
+
+        ``rows`` needs the table's partition columns; partitions that cannot match are not read.
+        """
+        version = self._version(table)
+        if not version.is_partitioned:
+            return self._read(table, version).join(rows, list(by), "left_semi")
+        _require_columns(table, version)
+        wanted = Increment(rows, by, table, version.buckets)
+        return wanted.matches(self._scan(table, version.folders_where(wanted.may_match)))
+
     def replace(
         self, table: Table, rows: DataFrame, seasons: Collection[str] | None = None
     ) -> DataFrame:
@@ -115,24 +139,46 @@ class Warehouse:
         self, contents: Mapping[Table, DataFrame], seasons: Collection[str] | None = None
     ) -> None:
         """Replace tables that belong together. None of them changes until all are written."""
-        writes = [
-            partial(self._stage, table, self._version(table), rows, seasons)
-            for table, rows in contents.items()
-        ]
-        for table, staged in zip(contents, run_together(self.spark, *writes), strict=True):
-            self._commit(table, staged)
+        self._commit_together(
+            contents, lambda table, rows: self._stage(table, self._version(table), rows, seasons)
+        )
+
+    def replace_groups(self, contents: Mapping[Table, DataFrame], groups: DataFrame) -> None:
+        """In each table, replace the rows that agree with a row of ``groups`` in all its columns.
+
+        A group without new rows is deleted. ``groups`` needs the tables' partition columns and is
+        read several times. None of the tables changes until all are written.
+        """
+
+        def stage(table: Table, rows: DataFrame) -> _Version | None:
+            def swap(stored: DataFrame, _groups: DataFrame) -> DataFrame:
+                others = stored.join(groups, groups.columns, "left_anti")
+                return others.unionByName(rows.select(stored.columns))
+
+            return self._stage_merge(table, self._version(table), groups, groups.columns, swap)[0]
+
+        self._commit_together(contents, stage)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, and return the added rows as read back.
 
         The rows join whichever version is current once they are written, so jobs can share a log.
         """
-        _require_columns(table, self._version(table))
-        copied = self._write(table, self.read(table)) if self.borrows(table) else []
-        added = self._write(table, rows)
         version = self._version(table)
-        earlier = version.folders if version.number > 0 else copied
-        self._commit(table, version.followed_by(earlier + added, version.columns | table.columns))
+        _require_columns(table, version)
+        if version.folders:
+            table = replace(table, by_season=version.is_partitioned)
+        copied = self._write(table, self.read(table), 1) if self.borrows(table) else []
+        added = self._write(table, rows, version.buckets)
+        for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
+            version = self._version(table)
+            folders = (version.folders if version.number > 0 else copied) + added
+            try:
+                self._commit(table, version.followed_by(folders, version.columns | table.columns))
+                break
+            except FileExistsError:
+                if not attempts_left:
+                    raise
         return self._scan(table, added)
 
     def update(
@@ -140,31 +186,26 @@ class Warehouse:
     ) -> list[str] | None:
         """Store ``merge(stored, incoming)``, where ``merge`` combines rows with the same key.
 
-        Only the seasons that hold an incoming key are read and rewritten. Returns those seasons, or
-        None if the whole table was written.
+        Only the partitions that hold an incoming key are rewritten. Returns their seasons, or None
+        if the whole table was written.
         """
         version = self._version(table)
-        stored = self._read(table, version)
-        if table.by_season and version.number > 0:
-            seasons, rows = merge_increment(stored, incoming, table.key, merge)
-        else:
-            seasons, rows = None, merge(stored, incoming)
-        if seasons != []:
-            staged = self._stage(table, version, rows, seasons)
+        if version.is_partitioned:
+            incoming = materialize(incoming)
+        staged, seasons = self._stage_merge(table, version, incoming, table.key, merge)
+        if staged is not None:
             self._commit(table, replace(staged, mark=mark or version.mark))
         return seasons
 
     def delete(self, table: Table, condition: Column) -> DataFrame:
         """Drop the rows for which ``condition`` is true, and return the table as read back."""
         version = self._version(table)
-        stored = self._read(table, version)
-        kept = stored.where(~condition.eqNullSafe(True))
-        seasons = None
-        if table.by_season:
-            seasons = seasons_of(stored.where(condition))
-            kept = kept.where(is_in_seasons(seasons))
+        whole = _with_stored_columns(table, version)
+        stored = self._read(whole, version)
+        seasons = seasons_of(stored.where(condition)) if table.by_season else None
         if seasons != []:
-            self._commit(table, self._stage(table, version, kept, seasons))
+            kept = in_seasons(stored, seasons).where(~condition.eqNullSafe(True))
+            self._commit(table, self._stage(whole, version, kept, seasons))
         return self.read(table)
 
     def add_missing_columns(self, table: Table) -> list[str]:
@@ -189,10 +230,10 @@ class Warehouse:
         versions = self._versions(table)
         kept = [_load_version(versions, name) for name in versions.names("*.json")[-kept_versions:]]
         used = {folder for version in kept for folder in version.folders}
-        partly_used = {folder.partition("/")[0] for folder in used} - used
         candidates = []
         for write in Folder(self.spark, self._path(table)).names("write=*"):
-            candidates += self._season_folders(table, write) if write in partly_used else [write]
+            depth = max((folder.count("/") for folder in used if write in folder), default=0)
+            candidates += self._leaf_folders(table, write, depth)
         return [f"{self._path(table)}/{folder}" for folder in candidates if folder not in used]
 
     def _path(self, table: Table) -> str:
@@ -221,42 +262,90 @@ class Warehouse:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
         paths = [f"{self._path(table)}/{folder}" for folder in folders]
-        if not (table.by_season and folders):
+        if not _Version(folders=folders).is_partitioned:
             return reader.parquet(*paths)
         rows = reader.option("basePath", self._path(table)).parquet(*paths)
         season = "coalesce(season, '') AS season"
         return rows.selectExpr(*[season if name == "season" else name for name in table.columns])
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, buckets: int) -> list[str]:
         """Write rows to a new folder that no reader knows yet; return its leaf folders."""
-        folder = f"write={uuid.uuid4()}"
-        path = f"{self._path(table)}/{folder}"
+        write = f"write={uuid.uuid4()}"
         typed = rows.selectExpr(
             *[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items()]
         )
-        if not table.by_season:
-            typed.write.parquet(path)
-            return [folder]
-        typed.write.partitionBy("season").parquet(path)
-        return self._season_folders(table, folder)
-
-    def _season_folders(self, table: Table, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self._path(table)}/{write}").names("season=*")
-        return [f"{write}/{name}" for name in names]
+        levels = ["season"] if table.by_season else []
+        if buckets > 1:
+            levels.append("bucket")
+            # Otherwise every task would leave a small file in every bucket.
+            typed = typed.select("*", bucket_of(table, buckets)).hint("rebalance", *levels)
+        typed.write.partitionBy(*levels).parquet(f"{self._path(table)}/{write}")
+        return self._leaf_folders(table, write, len(levels))
+
+    def _leaf_folders(self, table: Table, write: str, depth: int) -> list[str]:
+        folders = [write]
+        for pattern in ("season=*", "bucket=*")[:depth]:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, f"{self._path(table)}/{folder}").names(pattern)
+            ]
+        return folders
 
     def _stage(
         self, table: Table, version: _Version, rows: DataFrame, seasons: Collection[str] | None
     ) -> _Version:
         """Write the rows that replace the table or some seasons; return the version to commit."""
-        kept, columns = [], dict(table.columns)
-        if seasons is not None and table.by_season and version.number > 0:
+        if seasons is not None:
             _require_columns(table, version)
-            kept = [folder for folder in version.folders if _season_of(folder) not in seasons]
-            columns = {**version.columns, **columns}
-        elif seasons is not None:
-            others = self._read(table, version).where(~is_in_seasons(seasons))
-            rows = others.unionByName(rows.select(*table.columns))
-        return version.followed_by(kept + self._write(table, rows), columns)
+            replaced = is_in_seasons(seasons)
+            if version.is_partitioned:
+                kept = version.folders_where(lambda partition: partition[0] not in seasons)
+                return self._stage_beside(kept, table, version, rows)
+            rows, table = rows.select(*table.columns), _with_stored_columns(table, version)
+            others = self._read(table, version).where(~replaced)
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        version = replace(version, buckets=bucket_count(self.spark, table))
+        return version.followed_by(self._write(table, rows, version.buckets), table.columns)
+
+    def _stage_beside(
+        self, kept: list[str], table: Table, version: _Version, rows: DataFrame
+    ) -> _Version:
+        written = self._write(table, rows, version.buckets)
+        return version.followed_by(kept + written, version.columns | table.columns)
+
+    def _stage_merge(
+        self, table: Table, version: _Version, incoming: DataFrame, by: Sequence[str], merge: Merge
+    ) -> tuple[_Version | None, list[str] | None]:
+        """The version to commit, if anything came in, and the seasons unless all were written."""
+        whole = _with_stored_columns(table, version)
+        if not version.is_partitioned:
+            stored = self._read(whole, version)
+            merged = merge(stored.select(*table.columns), incoming)
+            return self._stage(whole, version, _restore_columns(merged, stored, table), None), None
+
+        _require_columns(table, version)
+        increment = Increment(incoming, by, table, version.buckets)
+        touched = set(increment.partitions)
+        if not touched:
+            return None, []
+        if others := version.folders_where(lambda p: increment.may_match(p) and p not in touched):
+            touched |= increment.matched_partitions(self._scan(table, others))
+        stored = self._scan(whole, version.folders_where(touched.__contains__))
+        merged = increment.merge_into(stored.select(*table.columns), merge)
+        kept = version.folders_where(lambda partition: partition not in touched)
+        staged = self._stage_beside(kept, whole, version, _restore_columns(merged, stored, table))
+        return staged, sorted({season for season, _ in touched})
+
+    def _commit_together(
+        self,
+        contents: Mapping[Table, DataFrame],
+        stage: Callable[[Table, DataFrame], _Version | None],
+    ) -> None:
+        writes = [partial(stage, table, rows) for table, rows in contents.items()]
+        for table, staged in zip(contents, run_together(self.spark, *writes), strict=True):
+            if staged is not None:
+                self._commit(table, staged)
 
     def _commit(self, table: Table, version: _Version) -> None:
         self._versions(table).create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
@@ -278,16 +367,28 @@ def _load_version(versions: Folder, name: str) -> _Version:
     return _Version(**json.loads(versions.read_text(name)))
 
 
-def _season_of(folder: str) -> str:
-    label = folder.partition("/season=")[2]
-    return "" if label == _EMPTY_PARTITION else unquote(label)
+def _partition_of(folder: str) -> Partition:
+    label, _, bucket = folder.partition("/season=")[2].partition("/bucket=")
+    return "" if label == _EMPTY_PARTITION else unquote(label), int(bucket or 0)
+
+
+def _with_stored_columns(table: Table, version: _Version) -> Table:
+    return replace(table, columns=version.columns | table.columns)
+
+
+def _restore_columns(merged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Give merged rows back the stored columns that ``table`` does not declare."""
+    if len(stored.columns) == len(table.columns):
+        return merged
+    return merged.select(*table.columns).join(stored.drop(*table.values), list(table.key), "left")
 
 
 def _missing_columns(table: Table, version: _Version) -> list[str]:
     for name, stored_type in version.columns.items():
         if table.columns.get(name, stored_type) != stored_type:
             raise TypeError(f"{table.name}.{name} is stored as {stored_type}; rebuild the table")
-    return [name for name in table.columns if version.number > 0 and name not in version.columns]
+    known = {*version.columns, *table.optional}
+    return [name for name in table.columns if version.number > 0 and name not in known]
 
 
 def _require_columns(table: Table, version: _Version) -> None:

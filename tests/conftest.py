@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill import Warehouse, build_session
 from hoopmill.operators.skew import GROUP_ROWS_SETTING
+from hoopmill.queries.catalog import all_queries
+from hoopmill.sources.increments import BUCKETS_SETTING
 from hoopmill.sources.tables import TEAMS
 from tests import awkward, builders
 
@@ -31,12 +33,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +58,17 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     return partial(builders.frame, spark)
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path) -> Callable[..., list]:
+    """Runs a query on the given rows of its input tables, and returns its sorted values."""
+
+    def run(name: str, inputs: dict, *columns: str, **parameters: object) -> list:
+        data_dir = builders.write_inputs(tmp_path / "inputs", inputs)
+        return builders.values(all_queries()[name](spark, data_dir, **parameters), *columns)
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -83,3 +96,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def tiny_groups(configure) -> None:
     """Makes every group of more than three rows oversized, and keeps its pieces apart."""
     configure({GROUP_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def few_buckets(configure) -> None:
+    """Splits each season of a bucketed table in three, as a larger cluster would."""
+    configure({BUCKETS_SETTING: "3"})
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hoopmill import Warehouse
 from hoopmill.operators.merge import upsert
 from hoopmill.sources import increments, tables
+from hoopmill.sources.filesystem import Folder
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import MigrationNeeded, read_table
 from tests.builders import team, values, write_inputs
@@ -97,6 +98,59 @@ def test_an_overtaken_writer_fails_instead_of_losing_the_other_change(warehouse,
     assert values(warehouse.read(SCORES), "id") == [*values(stored, "id"), 4]
 
 
+def test_an_overtaken_append_joins_the_newer_version(warehouse, scores, monkeypatch):
+    create_text = Folder.create_text
+
+    def let_another_commit_first(folder, name, text):
+        monkeypatch.undo()
+        warehouse.append(SCORES, scores(FIRST[0]))
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", let_another_commit_first)
+    warehouse.append(SCORES, scores(*FIRST[1:]))
+    assert values(warehouse.read(SCORES)) == FIRST
+
+
+@pytest.mark.parametrize("by_season", [True, False])
+def test_a_partial_change_keeps_the_columns_that_it_does_not_declare(warehouse, scores, by_season):
+    narrow = replace(SCORES, by_season=by_season)
+    wide = replace(narrow, columns={**SCORES.columns, "note": "bigint"})
+    warehouse.replace(wide, scores(*FIRST, (4, "2022-23", 1)).withColumn("note", -F.col("id")))
+    warehouse.update(narrow, scores((1, "2022-23", 11)), partial(upsert, table=narrow))
+    warehouse.delete(narrow, F.col("id") == 4)
+    warehouse.replace(narrow, scores((5, "2024-25", 50)), ["2024-25"])
+    stored = values(warehouse.read(wide), "id", "points", "note")
+    assert stored == [(1, 11, -1), (2, 20, -2), (5, 50, None)]
+
+
+def test_a_table_stored_flat_is_partitioned_by_its_next_rewrite(warehouse, scores):
+    warehouse.replace(replace(SCORES, by_season=False), scores(*FIRST[:2]))
+    warehouse.append(SCORES, scores(FIRST[2]))
+    stored = warehouse.replace(SCORES, scores((1, "2022-23", 11)), ["2022-23"])
+    assert values(stored) == [(1, "2022-23", 11), *FIRST[1:]]
+    assert warehouse.describe(SCORES.name).by_season
+
+
+@pytest.mark.usefixtures("few_buckets")
+@pytest.mark.parametrize("broadcast_keys", [0, increments.MAX_BROADCAST_KEYS])
+def test_groups_are_read_and_replaced_in_their_own_bucket(
+    warehouse, scores, configure, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(increments, "MAX_BROADCAST_KEYS", broadcast_keys)
+    table, rows = replace(SCORES, bucket_by="id"), [(n, "2023-24", n) for n in range(20)]
+    before = warehouse.replace(table, scores(*rows))
+    configure({increments.BUCKETS_SETTING: "7"})
+    group = scores(rows[0]).select("id", "season")
+    found = warehouse.read_matching(table, group, ["id"])
+    assert (values(found), len(found.inputFiles())) == (rows[:1], 1)
+
+    warehouse.replace_groups({table: scores()}, group)
+    assert values(warehouse.read(table)) == rows[1:]
+    assert len(set(before.inputFiles()) & set(warehouse.read(table).inputFiles())) == 2
+    (superseded,) = warehouse.obsolete_folders(table, kept_versions=1)
+    assert superseded in found.inputFiles()[0]
+
+
 @pytest.mark.usefixtures("stored")
 def test_deleting_keeps_rows_for_which_the_condition_is_null(warehouse):
     assert values(warehouse.delete(SCORES, F.col("points") > 10), "id") == [1, 3]
