@@ -1,7 +1,7 @@
 """Load landed game responses into ``raw_games``: all of them, or those in a window of dates."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hoopmill.operators import landing, records, schedule
 from hoopmill.operators.keys import LEAGUE_SEASON
-from hoopmill.operators.merge import NOT_OLDER, latest_records, upsert
-from hoopmill.plans.common import responses_of, upsert_into
+from hoopmill.operators.merge import collapse, upsert
+from hoopmill.plans.common import responses_of
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
@@ -19,6 +19,18 @@ from hoopmill.sources.warehouse import Warehouse
 # Adds ``window_start`` and ``window_end`` to rows that have a season and a fetch time.
 AddWindow = Callable[[DataFrame], DataFrame]
 
+_FETCH_ORDER = ("ingested_at", "payload_id")
+_FIRST_FETCH = {"first_fetched_at": "timestamp_ntz", "first_payload_id": "bigint"}
+_NOT_EARLIER = "struct(new.ingested_at, new.payload_id) >= struct(old.ingested_at, old.payload_id)"
+
+# ``raw_games`` as loads and streams store it. ``payload_id`` names the response with the scores.
+# The first fetch is that of the fixed columns, or null if nothing can change them any more.
+TRACKED_GAMES = replace(
+    tables.RAW_GAMES,
+    columns={**tables.RAW_GAMES.columns, "payload_id": "bigint", **_FIRST_FETCH},
+    optional=("payload_id", *_FIRST_FETCH),
+)
+
 
 @dataclass(frozen=True)
 class SeasonResult:
@@ -38,7 +50,7 @@ class GameLoad:
     Attributes:
         requests: The game payloads that it was given.
         fetched: The games paired from them, with their window and whether they are ``in_window``.
-        before: ``raw_games`` as it was.
+        before: :data:`TRACKED_GAMES` as it was.
         stored: ``raw_games`` as read back.
         seasons: The result for each season; only backfills have it.
     """
@@ -63,8 +75,7 @@ class GameLoad:
         """The games that the load wrote, each with the ``action`` ``inserted`` or ``updated``."""
         game_ids = self.fetched.where("in_window").select("game_id").distinct()
         known = self.before.join(game_ids, "game_id", "left_semi")
-        merged = upsert(known, _latest_in_window(self.fetched), tables.RAW_GAMES, NOT_OLDER)
-        return merged.where("action <> 'unchanged'")
+        return written_games(known, latest_fetches(self.fetched.where("in_window")))
 
     def report(self) -> DataFrame:
         """Per requested league and season: the games fetched, loaded, new and now stored."""
@@ -121,10 +132,51 @@ def store_games(
     seasons: tuple[SeasonResult, ...] = (),
 ) -> GameLoad:
     """Upsert those of the :func:`windowed_games` that lie in their window."""
-    before = warehouse.read(tables.RAW_GAMES)
-    stored = upsert_into(warehouse, tables.RAW_GAMES, _latest_in_window(fetched), NOT_OLDER)
+    before = warehouse.read(TRACKED_GAMES)
+    merge_games(warehouse, latest_fetches(fetched.where("in_window")))
+    stored = warehouse.read(tables.RAW_GAMES)
     return GameLoad(game_payloads(payloads), fetched, before, stored, seasons)
 
 
-def _latest_in_window(fetched: DataFrame) -> DataFrame:
-    return latest_records(fetched.where("in_window"), tables.RAW_GAMES)
+def latest_fetches(paired: DataFrame) -> DataFrame:
+    """One row of :data:`TRACKED_GAMES` per game: its last fetch, with the first's fixed columns."""
+    tracked = paired.selectExpr(
+        "*",
+        "fetched_at AS ingested_at",
+        "fetched_at AS first_fetched_at",
+        "payload_id AS first_payload_id",
+    )
+    return _settle(tracked.selectExpr(*TRACKED_GAMES.columns), *_FIRST_FETCH)
+
+
+def merge_games(warehouse: Warehouse, fetches: DataFrame, provisional: bool = False) -> None:
+    """Merge :func:`latest_fetches` into ``raw_games``. The latest fetch decides scores and status.
+
+    A load never changes a known game's fixed columns, and settles those of a new one. A stream sees
+    fetches in any order, so the ones that it writes are ``provisional``: they give way to an
+    earlier fetch that it delivers later.
+    """
+
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        known = stored.withColumn("yields", F.lit(False))
+        both = known.unionByName(incoming.withColumn("yields", F.lit(not provisional)))
+        return _settle(both, "yields", *_FIRST_FETCH)
+
+    if not provisional:
+        unset = {name: F.lit(None).cast(kind) for name, kind in _FIRST_FETCH.items()}
+        fetches = fetches.withColumns(unset)
+    warehouse.update(TRACKED_GAMES, fetches, merge)
+
+
+def written_games(stored: DataFrame, fetches: DataFrame, only_if: str = "true") -> DataFrame:
+    """The games that loading ``fetches`` would insert or update, as they would then be stored.
+
+    ``only_if`` is a further SQL condition for an update, on ``old.<column>`` and ``new.<column>``.
+    """
+    merged = upsert(stored, fetches, TRACKED_GAMES, f"{_NOT_EARLIER} AND ({only_if})")
+    return merged.where("action IN ('inserted', 'updated')").drop(*TRACKED_GAMES.optional)
+
+
+def _settle(versions: DataFrame, *first_order: str) -> DataFrame:
+    fixed = (*TRACKED_GAMES.fixed, *_FIRST_FETCH)
+    return collapse(versions, TRACKED_GAMES.key, _FETCH_ORDER, fixed, first_order)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hoopmill.concurrency import run_together
 from hoopmill.operators import awards, landing, records
 from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON
-from hoopmill.operators.merge import NOT_OLDER, collapse, keep_newest, latest_records
+from hoopmill.operators.merge import NOT_OLDER, collapse, keep_newest, latest_records, upsert
 from hoopmill.operators.teams import active_teams
 from hoopmill.plans.common import responses_of, upsert_into
 from hoopmill.sources import tables
@@ -39,8 +39,21 @@ def load_playoff_games(
     warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None = None
 ) -> DataFrame:
     """Upsert the landed playoff logs, with opponents resolved, and return the stored table."""
+    store_playoff_games(warehouse, payloads, seasons)
+    return warehouse.read(tables.RAW_PLAYOFF_GAMES)
+
+
+def store_playoff_games(
+    warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None = None
+) -> list[str] | None:
+    """As :func:`load_playoff_games`, but return the seasons that it wrote to, or None for all.
+
+    A known game keeps its stored season, so these can include seasons that were not asked for.
+    """
+    table = tables.RAW_PLAYOFF_GAMES
     landed = records.playoff_games(responses_of(payloads, seasons), warehouse.read(tables.TEAMS))
-    return _load(warehouse, tables.RAW_PLAYOFF_GAMES, landed)
+    merge = partial(upsert, table=table, overwrite_if=NOT_OLDER)
+    return warehouse.update(table, latest_records(landed, table), merge)
 
 
 def load_player_seasons(
@@ -76,20 +89,19 @@ def load_winner_lines(
 ) -> DataFrame:
     """Upsert each award winner's landed line, and return every winner with a ``status``.
 
-    Fetched seasons that have no winner are skipped and listed in ``seasons_without_winner``.
+    Fetched seasons that have no winner are skipped and listed in ``seasons_without_winner``, where
+    they stay until a run fetches them again and finds one.
     """
     payloads = in_seasons(payloads, seasons)
     winners = in_seasons(warehouse.read(tables.MVP_WINNERS), seasons)
     lines = materialize(awards.landed_winner_lines(responses_of(payloads), winners))
-    skipped = (
-        payloads.where(F.col("endpoint") == landing.PLAYER_SEASONS)
-        .select(*LEAGUE_SEASON)
-        .subtract(winners.select(*LEAGUE_SEASON))
-    )
+    requests = payloads.where(F.col("endpoint") == landing.PLAYER_SEASONS)
+    fetched = requests.select(*LEAGUE_SEASON).distinct()
+    skipped = fetched.join(winners, LEAGUE_SEASON, "left_anti")
     run_together(
         warehouse.spark,
         partial(_load, warehouse, tables.RAW_MVP_SEASONS, lines.where("status = 'ok'")),
-        partial(warehouse.replace, tables.SEASONS_WITHOUT_WINNER, skipped),
+        partial(warehouse.replace_groups, {tables.SEASONS_WITHOUT_WINNER: skipped}, fetched),
     )
     return lines.selectExpr(
         "league_id",

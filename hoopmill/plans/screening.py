@@ -1,19 +1,24 @@
-"""Validate what has landed before it is loaded."""
+"""Validate what has landed before it is loaded.
+
+Each run adds to what earlier runs found. Only what it judges again is replaced.
+"""
 
 from pyspark.sql import DataFrame
 
 from hoopmill.operators import cleaning, records, validation
-from hoopmill.operators.merge import NOT_OLDER, collapse
-from hoopmill.plans.common import responses_of, upsert_into
+from hoopmill.plans.common import responses_of
+from hoopmill.plans.game_loads import latest_fetches, merge_games
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 
 
 def record_violations(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Replace ``constraint_violations`` with those of the landed rows and return it."""
+    """Enter the landed rows' violations in ``constraint_violations`` and return that table."""
     violations = validation.constraint_violations(responses_of(payloads))
-    return warehouse.replace(tables.CONSTRAINT_VIOLATIONS, violations)
+    judged = payloads.select("payload_id", "season").distinct()
+    warehouse.replace_groups({tables.CONSTRAINT_VIOLATIONS: violations}, judged)
+    return warehouse.read(tables.CONSTRAINT_VIOLATIONS)
 
 
 def screen_landed_games(
@@ -21,7 +26,8 @@ def screen_landed_games(
 ) -> DataFrame:
     """Split the landed games into ``admitted_games`` and ``quarantined_games``; return them all.
 
-    A game is admitted if both teams are active or, given ``id_range``, have ids within it.
+    A game is admitted if both teams are active or, given ``id_range``, have ids within it. A game
+    whose verdict has changed since an earlier run moves to the other table.
     """
     games = records.paired_games(responses_of(payloads)).withColumnRenamed(
         "fetched_at", "ingested_at"
@@ -31,18 +37,21 @@ def screen_landed_games(
     else:
         screened = cleaning.screen_by_id_range(games, *id_range)
     screened = materialize(screened)
-    warehouse.replace_all(
+    warehouse.replace_groups(
         {
             tables.ADMITTED_GAMES: screened.where("admitted"),
             tables.QUARANTINED_GAMES: screened.where("NOT admitted"),
-        }
+        },
+        screened.select("payload_id", "game_id", "season"),
     )
     return screened
 
 
-def load_admitted_games(warehouse: Warehouse) -> DataFrame:
-    """Upsert the games that the last screening admitted into ``raw_games`` and return it."""
-    table = tables.RAW_GAMES
-    admitted = warehouse.read(tables.ADMITTED_GAMES)
-    latest = collapse(admitted, table.key, ("ingested_at", "payload_id"), from_first=table.fixed)
-    return upsert_into(warehouse, table, latest, NOT_OLDER)
+def load_admitted_games(warehouse: Warehouse, screened: DataFrame | None = None) -> DataFrame:
+    """Load the admitted games of one screening, or else of all, and return ``raw_games``."""
+    if screened is None:
+        games = warehouse.read(tables.ADMITTED_GAMES)
+    else:
+        games = screened.where("admitted")
+    merge_games(warehouse, latest_fetches(games.withColumnRenamed("ingested_at", "fetched_at")))
+    return warehouse.read(tables.RAW_GAMES)

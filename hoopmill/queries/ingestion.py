@@ -86,8 +86,8 @@ def ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_valid_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games after loading only the landed games between active teams."""
     warehouse, payloads = _rehearsal(spark, data_dir)
-    screening.screen_landed_games(warehouse, payloads)
-    return screening.load_admitted_games(warehouse).drop("raw_data")
+    screened = screening.screen_landed_games(warehouse, payloads)
+    return screening.load_admitted_games(warehouse, screened).drop("raw_data")
 
 
 def ingest_recent_games(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import new_folder
 from hoopmill.sources.tables import Table
-from hoopmill.sources.warehouse import Warehouse
+from hoopmill.sources.warehouse import Warehouse, read_table
 from hoopmill.streaming import analytics, games, monitoring
 from hoopmill.streaming.runner import replay
 
@@ -36,7 +36,8 @@ def stream_zone_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_playoff_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top seeds' outcomes after streaming in every playoff game."""
-    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace(tables.RAW_STANDINGS, read_table(spark, data_dir, tables.RAW_STANDINGS))
     _replay_into(warehouse, analytics.stream_playoff_upsets, data_dir, tables.RAW_PLAYOFF_GAMES)
     return warehouse.read(tables.PLAYOFF_UPSETS)
 

@@ -1,17 +1,19 @@
 """Keep league baselines and top-seed outcomes up to date as their inputs arrive.
 
 An arrival can retract an earlier result, so each job keeps its surviving input rows in a table and
-recomputes the seasons that a batch touched. Both steps can be repeated.
+recomputes the league seasons or campaigns that a batch touched. Both steps can be repeated.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmill.operators import landing, playoffs, records, shooting
-from hoopmill.operators.merge import collapse, upsert
+from hoopmill.operators.keys import LEAGUE_SEASON
+from hoopmill.operators.merge import NOT_OLDER, collapse
+from hoopmill.plans.analytics import derive
+from hoopmill.plans.common import upsert_into
 from hoopmill.sources import tables
+from hoopmill.sources.scratch import materialize
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 from hoopmill.streaming.runner import start
@@ -29,20 +31,7 @@ LATEST_SHOT_LINES = Table(
     },
     key=("player_id", "season"),
     by_season=True,
-)
-
-TOP_SEED_GAMES = Table(
-    "top_seed_games",
-    {
-        "game_id": "string",
-        "team_id": "bigint",
-        "season": "string",
-        "game_date": "date",
-        "opponent_team_id": "bigint",
-        "win_loss": "string",
-    },
-    key=("game_id", "team_id", "season"),
-    by_season=True,
+    bucket_by="league_id",
 )
 
 
@@ -50,17 +39,21 @@ def stream_zone_baseline(
     warehouse: Warehouse, payloads: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Maintain ``league_zone_baseline``. A refetch replaces a player's earlier totals."""
+    state = LATEST_SHOT_LINES
 
     def keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return collapse(stored.unionByName(incoming), LATEST_SHOT_LINES.key)
+        return collapse(stored.unionByName(incoming), state.key)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         lines = records.shot_lines(landing.parse_responses(batch))
-        seasons = warehouse.update(
-            LATEST_SHOT_LINES, lines.selectExpr(*LATEST_SHOT_LINES.columns), keep_latest
-        )
-        zones = records.unpivot_zones(warehouse.read(LATEST_SHOT_LINES, seasons))
-        warehouse.replace(tables.ZONE_BASELINE, shooting.zone_baseline(zones), seasons)
+        lines = materialize(lines.selectExpr(*state.columns))
+        rivals = warehouse.read_matching(state, lines, state.key).unionByName(lines)
+        touched = materialize(rivals.select(*LEAGUE_SEASON).distinct())
+        current = keep_latest(warehouse.read_matching(state, touched, LEAGUE_SEASON), lines)
+        baseline = shooting.zone_baseline(records.unpivot_zones(current))
+        # Only the old lines tell which league a player has left, so they are replaced last.
+        warehouse.replace_groups({tables.ZONE_BASELINE: baseline}, touched)
+        warehouse.update(state, lines, keep_latest)
 
     return start(payloads, apply_batch, checkpoint, interval)
 
@@ -68,19 +61,32 @@ def stream_zone_baseline(
 def stream_playoff_upsets(
     warehouse: Warehouse, playoff_games: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``playoff_upsets`` against the standings as they are when the job starts.
+    """Add arriving games to ``raw_playoff_games``, and keep ``playoff_upsets`` in step with it.
 
-    A late game can split a round, change an outcome or withdraw it.
+    A late game can split a round, change an outcome or withdraw it, also in a series whose other
+    games were loaded before the stream began. ``unresolved_top_seeds`` follows suit.
     """
-    standings = warehouse.read(tables.RAW_STANDINGS)
+    stored, upsets = tables.RAW_PLAYOFF_GAMES, tables.PLAYOFF_UPSETS
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        seasons = warehouse.update(
-            TOP_SEED_GAMES,
-            playoffs.top_seed_games(standings, batch.dropDuplicates(list(TOP_SEED_GAMES.key))),
-            partial(upsert, table=TOP_SEED_GAMES),
+        upsert_into(warehouse, stored, collapse(batch, stored.key, ["ingested_at"]), NOT_OLDER)
+        if not all(map(warehouse.has, (upsets, tables.UNRESOLVED_TOP_SEEDS))):
+            warehouse.replace_all(derive(upsets, warehouse.read))
+            return
+        # A known game keeps its stored season, whatever the arrival says.
+        arrived = warehouse.read_matching(stored, batch, stored.key)
+        standings = warehouse.read(tables.RAW_STANDINGS)
+        seeds = playoffs.top_seeds(standings.drop("raw_data"))
+        seeds = materialize(seeds.join(arrived, playoffs.CAMPAIGN, "left_semi"))
+        games = warehouse.read_matching(stored, seeds, playoffs.CAMPAIGN)
+        campaigns = materialize(playoffs.seed_campaigns(seeds, games))
+        warehouse.replace_groups(
+            {upsets: playoffs.campaign_outcomes(campaigns, standings)},
+            seeds.selectExpr("season", "team_id AS higher_seed_team_id"),
+        )
+        warehouse.replace_groups(
+            {tables.UNRESOLVED_TOP_SEEDS: playoffs.unresolved_campaigns(campaigns)},
+            seeds.select(*playoffs.CAMPAIGN),
         )
-        outcomes = playoffs.top_seed_outcomes(standings, warehouse.read(TOP_SEED_GAMES, seasons))
-        warehouse.replace(tables.PLAYOFF_UPSETS, outcomes, seasons)
 
-    return start(playoff_games.select(*TOP_SEED_GAMES.columns), apply_batch, checkpoint, interval)
+    return start(playoff_games, apply_batch, checkpoint, interval)

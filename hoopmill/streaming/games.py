@@ -1,7 +1,5 @@
 """Keep the raw games and each team's current form up to date, whatever order files arrive in."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,20 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopmill.operators import form, landing, records
 from hoopmill.operators.games import finished_games, team_games
 from hoopmill.operators.keys import TEAM_SEASON
-from hoopmill.operators.merge import collapse
+from hoopmill.plans.game_loads import latest_fetches, merge_games
 from hoopmill.sources import tables
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 from hoopmill.streaming.runner import batch_mark, start
 
-_FIRST_FETCH = {"first_fetched_at": "timestamp_ntz", "first_payload_id": "bigint"}
-
-# ``raw_games`` with the responses that its fixed and its changing columns came from. They are null
-# in rows that a batch load wrote, and null sorts first: such a row precedes any streamed fetch.
-TRACKED_GAMES = replace(
-    tables.RAW_GAMES, columns={**tables.RAW_GAMES.columns, "payload_id": "bigint", **_FIRST_FETCH}
-)
-
 _REMEMBERED = {
     "game_date": "date",
     "game_id": "string",
@@ -54,16 +44,10 @@ def stream_games(
     The latest fetch decides scores and status and the earliest the rest, by when they were fetched
     rather than by when they arrive, so repeated, late and replayed deliveries all settle the same.
     """
-    warehouse.add_missing_columns(TRACKED_GAMES)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        games = records.paired_games(landing.parse_responses(batch)).selectExpr(
-            "*",
-            "fetched_at AS ingested_at",
-            "fetched_at AS first_fetched_at",
-            "payload_id AS first_payload_id",
-        )
-        warehouse.update(TRACKED_GAMES, games.selectExpr(*TRACKED_GAMES.columns), _merge_fetches)
+        games = records.paired_games(landing.parse_responses(batch))
+        merge_games(warehouse, latest_fetches(games), provisional=True)
 
     return start(payloads, apply_batch, checkpoint, interval)
 
@@ -86,16 +70,6 @@ def stream_team_form(
     return start(raw_games.drop("raw_data"), apply_batch, checkpoint, interval)
 
 
-def _merge_fetches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return collapse(
-        stored.unionByName(incoming),
-        TRACKED_GAMES.key,
-        order=("ingested_at", "payload_id"),
-        from_first=(*TRACKED_GAMES.fixed, *_FIRST_FETCH),
-        first_order=tuple(_FIRST_FETCH),
-    )
-
-
 def _advance_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     remembered = stored.selectExpr(*TEAM_SEASON, "inline(last_games)")
     games = remembered.unionByName(incoming.selectExpr(*remembered.columns))

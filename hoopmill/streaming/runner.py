@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopmill.sources.inputs import find_input, read_files, stream_files
+from hoopmill.sources.filesystem import Folder
+from hoopmill.sources.inputs import BYTES_PER_BATCH, find_input, read_files, stream_files
 from hoopmill.sources.scratch import new_folder
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import read_table
@@ -45,12 +46,17 @@ def batch_mark(batch: DataFrame, batch_id: int) -> str:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: Table, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    batches: int = REPLAY_BATCHES,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Stream a stored table in about ``batches`` batches, to bring a new job up to date.
 
     An input folder of at least as many files is read in place. Anything else is first cut into
-    enough files in the shared folder.
+    enough files in the shared folder. A table of over ``bytes_per_batch`` takes as many batches of
+    that size as it needs.
     """
     rows = read_table(spark, data_dir, table)
     path, file_format = find_input(spark, data_dir, table) or (None, None)
@@ -58,5 +64,7 @@ def replay(
         path, file_format = new_folder(spark, "replay"), "parquet"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
         rows = read_files(spark, path, table)
+    if Folder(spark, path).size() > bytes_per_batch:
+        return stream_files(spark, path, table, file_format, bytes_per_batch=bytes_per_batch)
     files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
     return stream_files(spark, path, table, file_format, files_per_batch)

@@ -71,6 +71,16 @@ def test_winner_lines_carry_team_wins_and_seasons_without_a_winner_are_listed(wa
     assert values(warehouse.read(tables.SEASONS_WITHOUT_WINNER)) == [(1, "2024-25")]
 
 
+def test_a_run_for_one_season_leaves_the_report_on_the_others(warehouse, frame):
+    delivered = [payload(n, landing.PLAYER_SEASONS, PLAYERS, season=str(n)) for n in (1, 2, 3)]
+    payloads = frame(tables.API_PAYLOADS, delivered)
+    loads.load_winner_lines(warehouse, payloads)
+    winner = frame(tables.MVP_WINNERS, [{"season": "2", "player_id": 1}])
+    warehouse.replace(tables.MVP_WINNERS, winner)
+    loads.load_winner_lines(warehouse, payloads, ["2"])
+    assert values(warehouse.read(tables.SEASONS_WITHOUT_WINNER), "season") == ["1", "3"]
+
+
 def test_league_averages_record_their_threshold(warehouse, frame):
     warehouse.replace(tables.MVP_WINNERS, frame(tables.MVP_WINNERS, [{"player_id": 1}]))
     payloads = frame(tables.API_PAYLOADS, [payload(1, landing.PLAYER_SEASONS, PLAYERS)])

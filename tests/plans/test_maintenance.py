@@ -62,6 +62,22 @@ def test_every_landed_game_is_either_admitted_or_quarantined(warehouse, frame):
     assert values(screening.load_admitted_games(warehouse), "game_id") == ["001", "003"]
 
 
+def test_screenings_add_up_and_a_changed_verdict_moves_its_game(warehouse, frame):
+    def screen(payload_id, *games, last_id=89):
+        payloads = frame(tables.API_PAYLOADS, [games_payload(payload_id, *games)])
+        screening.record_violations(warehouse, payloads)
+        screening.screen_landed_games(warehouse, payloads, (1, last_id))
+        verdicts = (tables.ADMITTED_GAMES, tables.QUARANTINED_GAMES)
+        return [values(warehouse.read(table), "payload_id", "game_id") for table in verdicts]
+
+    assert screen(1, GAMES[0], GAMES[1], GAMES[1]) == [[(1, "001")], [(1, "002")]]
+    assert screen(2, GAMES[2], GAMES[2]) == [[(1, "001"), (2, "003")], [(1, "002")]]
+    again = screen(1, GAMES[0], GAMES[1], GAMES[1], last_id=99)
+    assert again == [[(1, "001"), (1, "002"), (2, "003")], []]
+    violations = warehouse.read(tables.CONSTRAINT_VIOLATIONS)
+    assert values(violations, "payload_id", "row_position") == [(1, 4), (1, 5), (2, 2), (2, 3)]
+
+
 def test_migration_covers_every_stored_table(warehouse, frame):
     old = replace(tables.TEAMS, columns=dict(list(tables.TEAMS.columns.items())[:-2]))
     warehouse.replace(old, frame(tables.TEAMS, [team(1)]))

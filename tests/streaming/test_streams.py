@@ -8,12 +8,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from hoopmill import Warehouse
+from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.game_loads import load_games
+from hoopmill.plans.maintenance import purge_teams
 from hoopmill.queries.definitions import definition
 from hoopmill.sources import tables
 from hoopmill.sources.inputs import stream_files
 from hoopmill.streaming import analytics, games, monitoring, runner
-from tests.builders import FETCHED, campaign, day, game, games_payload, standing, values, write_file
+from tests.builders import (
+    FETCHED,
+    campaign,
+    day,
+    game,
+    games_payload,
+    shots_payload,
+    standing,
+    values,
+    write_file,
+)
 from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
 
@@ -50,10 +62,13 @@ def catch_up(job, warehouse, inbox, source):
     job(warehouse, arrivals, str(inbox.parent / "checkpoint")).awaitTermination()
 
 
+@pytest.mark.usefixtures("few_buckets")
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_with_stops_before_and_after_a_commit(spark, awkward_dir, inbox, name):
     job, source, target = JOBS[name]
     warehouse = Warehouse.scratch(spark, awkward_dir)
+    if source is tables.RAW_PLAYOFF_GAMES:
+        warehouse.replace(source, warehouse.read(source).limit(0))
     rows = pq.read_table(f"{awkward_dir}/{source.name}.parquet")
     order = random.Random(3).sample(range(len(rows)), len(rows))
 
@@ -126,15 +141,83 @@ def test_a_late_game_withdraws_an_outcome(warehouse, frame, inbox):
         assert values(warehouse.read(tables.PLAYOFF_UPSETS), "series_result") == expected
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
+def test_streamed_playoff_games_add_to_the_built_outcomes(warehouse, frame, inbox):
+    begun = campaign(1, (8, "WWWW"), (4, "LL"))
+    untouched, new = campaign(2, (7, "L")), campaign(3, (6, "WLL"))
+    standings = [standing(1, 1), standing(2, 1), standing(3, 1), standing(4, 4)]
+    warehouse.replace(tables.RAW_STANDINGS, frame(tables.RAW_STANDINGS, standings))
+    loaded = frame(tables.RAW_PLAYOFF_GAMES, begun[:3] + untouched)
+    warehouse.replace(tables.RAW_PLAYOFF_GAMES, loaded)
+    build_analytics(warehouse, [tables.PLAYOFF_UPSETS])
+
+    write_file(inbox / "games.parquet", tables.RAW_PLAYOFF_GAMES, begun[3:] + new)
+    catch_up(analytics.stream_playoff_upsets, warehouse, inbox, tables.RAW_PLAYOFF_GAMES)
+    streamed = warehouse.read(tables.PLAYOFF_UPSETS)
+    assert values(streamed, "higher_seed_team_id", "round", "series_result", "upset_margin") == [
+        (1, "Round 2", "0-2", 3),
+        (2, "Round 1", "0-1", 7),
+        (3, "Round 1", "1-2", 7),
+    ]
+    assert warehouse.read(tables.UNRESOLVED_TOP_SEEDS).isEmpty()
+    rebuilt = build_analytics(warehouse, [tables.PLAYOFF_UPSETS]).tables["playoff_upsets"]
+    assert values(rebuilt) == values(streamed)
+
+
+def test_loads_and_purges_leave_the_game_stream_its_memory(warehouse, frame, inbox):
+    def deliver(name, *payloads):
+        write_file(inbox / f"{name}.parquet", tables.API_PAYLOADS, payloads)
+        catch_up(games.stream_games, warehouse, inbox, tables.API_PAYLOADS)
+
+    stale = games_payload(2, game(1, (1, 90), (2, 80)))
+    deliver("both", stale, games_payload(3, game(1, (1, 101), (2, 80))))
+    others = games_payload(4, game(2, (3, 70), (4, 60)), game(3, (3, 70), (90, 60)))
+    load_games(warehouse, frame(tables.API_PAYLOADS, [others, stale]))
+    purge_teams(warehouse, 90, 99)
+    earliest = game(1, (1, None), (2, None), game_date=day(9))
+    deliver("late", stale, games_payload(1, earliest, fetched_at=FETCHED - timedelta(weeks=1)))
+    assert values(warehouse.read(tables.RAW_GAMES), "game_id", "game_date", "home_team_score") == [
+        ("001", day(9), 101),
+        ("002", day(2), 70),
+    ]
+
+
+@pytest.mark.usefixtures("few_buckets")
+def test_a_batch_of_one_league_rewrites_only_its_bucket(warehouse, inbox):
+    def deliver(name, leagues, **envelope):
+        landed = [shots_payload(n, [n, 1, 2], league_id=n, **envelope) for n in leagues]
+        write_file(inbox / f"{name}.parquet", tables.API_PAYLOADS, landed)
+        catch_up(analytics.stream_zone_baseline, warehouse, inbox, tables.API_PAYLOADS)
+        stored = map(warehouse.read, (analytics.LATEST_SHOT_LINES, tables.ZONE_BASELINE))
+        return {os.path.dirname(path) for rows in stored for path in rows.inputFiles()}
+
+    before = deliver("all", range(12))
+    after = deliver("one", [5], fetched_at=FETCHED + timedelta(days=1))
+    assert (len(before), len(after), len(after - before)) == (6, 6, 2)
+
+
+def test_a_league_loses_the_shots_of_a_player_who_is_refetched_in_another(warehouse, inbox):
+    for league in (1, 2):
+        landed = [shots_payload(league, [5, 1, 2], league_id=league)]
+        write_file(inbox / f"{league}.parquet", tables.API_PAYLOADS, landed)
+        with stopped_at(analytics.LATEST_SHOT_LINES, after_commit=True):
+            catch_up(analytics.stream_zone_baseline, warehouse, inbox, tables.API_PAYLOADS)
+        catch_up(analytics.stream_zone_baseline, warehouse, inbox, tables.API_PAYLOADS)
+        assert set(values(warehouse.read(tables.ZONE_BASELINE), "league_id")) == {league}
+
+
+@pytest.mark.parametrize(
+    ("files", "max_bytes", "expected"), [(1, 10**9, 3), (6, 10**9, 3), (6, 1, 6)]
+)
+def test_a_replay_delivers_every_row_once_in_several_batches(
+    spark, tmp_path, files, max_bytes, expected
+):
     for number in range(files):
         rows = [{"team_id": team_id} for team_id in range(number, 12, files)]
         write_file(tmp_path / "teams.parquet" / f"{number}.parquet", tables.TEAMS, rows)
     batches = []
-    stream = runner.replay(spark, str(tmp_path), tables.TEAMS)
+    stream = runner.replay(spark, str(tmp_path), tables.TEAMS, bytes_per_batch=max_bytes)
     runner.start(
         stream, lambda batch, _: batches.append(values(batch, "team_id")), str(tmp_path / "state")
     ).awaitTermination()
-    assert len(batches) == 3
+    assert len(batches) == expected
     assert sorted(team_id for batch in batches for team_id in batch) == list(range(12))
