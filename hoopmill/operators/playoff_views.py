@@ -17,28 +17,29 @@ def upset_board(outcomes: DataFrame, teams: DataFrame) -> DataFrame:
 
     An upset needs a positive margin, so a loss to an unranked opponent does not read as one.
     """
-    wins, losses = parse_record("series_result")
-    board = outcomes.withColumns({"wins": wins, "losses": losses})
-    board = look_up_team(
-        board, teams, "higher_seed_team_id", "inner", seed_team="team_abbr", conference="conference"
-    )
-    board = look_up_team(board, teams, "lower_seed_team_id", "inner", opponent="team_abbr")
-    return board.selectExpr(
+    return _board(outcomes, teams, "inner").drop("opponent_rank")
+
+
+def misreported_seeds(outcomes: DataFrame, teams: DataFrame) -> DataFrame:
+    """The eliminated top seeds that :func:`upset_board` does not show as upsets, and why not.
+
+    ``shown_result`` is the board's sentence, or null if the board leaves the seed out.
+    """
+    board = _board(outcomes.where("round IN ('Round 1', 'Round 2')"), teams, "left")
+    shown = "seed_team IS NOT NULL AND opponent IS NOT NULL"
+    return board.where(f"NOT ({shown} AND upset)").selectExpr(
         "season",
-        "higher_seed_team_id AS seed_team_id",
+        "seed_team_id",
         "league_id",
-        "conference",
-        "seed_team",
-        "lower_seed_team_id AS opponent_team_id",
-        "opponent",
         "round",
+        "opponent_team_id",
+        "opponent_rank",
         "series_result",
-        "upset_margin",
-        "upset_margin > 0 AS upset",
-        f"wins + losses = {SERIES_LENGTH} AS went_the_distance",
-        """if(upset,
-              format_string('Eliminated in %s, %d-%d', round, losses, wins),
-              format_string('Reached Conference Finals (%d-%d)', wins, losses)) AS result""",
+        f"if({shown}, result, NULL) AS shown_result",
+        """CASE WHEN seed_team IS NULL THEN 'seed_unlisted'
+                WHEN opponent IS NULL THEN 'opponent_unknown'
+                WHEN coalesce(opponent_rank, 0) = 0 THEN 'opponent_unranked'
+                ELSE 'opponent_not_lower' END AS reason""",
     )
 
 
@@ -72,6 +73,33 @@ def upsetting_teams(board: DataFrame) -> DataFrame:
     return number_rows(counts, ["league_id"], order, "list_position")
 
 
+def _board(outcomes: DataFrame, teams: DataFrame, how: str) -> DataFrame:
+    wins, losses = parse_record("series_result")
+    board = outcomes.withColumns({"wins": wins, "losses": losses})
+    board = look_up_team(
+        board, teams, "higher_seed_team_id", how, seed_team="team_abbr", conference="conference"
+    )
+    board = look_up_team(board, teams, "lower_seed_team_id", how, opponent="team_abbr")
+    return board.selectExpr(
+        "season",
+        "higher_seed_team_id AS seed_team_id",
+        "league_id",
+        "conference",
+        "seed_team",
+        "lower_seed_team_id AS opponent_team_id",
+        "opponent",
+        "round",
+        "series_result",
+        "upset_margin",
+        "upset_margin > 0 AS upset",
+        f"wins + losses = {SERIES_LENGTH} AS went_the_distance",
+        """if(upset,
+              format_string('Eliminated in %s, %d-%d', round, losses, wins),
+              format_string('Reached Conference Finals (%d-%d)', wins, losses)) AS result""",
+        "lower_seed_rank AS opponent_rank",
+    )
+
+
 def _upset_counts(board: DataFrame, *by: str) -> DataFrame:
     return board.groupBy("league_id", *by).agg(
         F.expr("count(*) AS seeds"), F.expr("count_if(upset) AS upsets")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.rounding import percent, round_scaled, whole_percent
 from hoopmill.functions.text import link
+from hoopmill.operators.image_links import HEADSHOT_TEMPLATE, LOGO_TEMPLATE
 from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON
 from hoopmill.operators.ordering import number_rows, percent_ranks
 from hoopmill.operators.records import ZONES
@@ -13,10 +14,6 @@ from hoopmill.sources.scratch import materialize
 
 THREE_POINT_ZONES = ("Left Corner 3", "Right Corner 3", "Above the Break 3")
 
-# Placeholders: pass the templates of your own image host.
-HEADSHOT_TEMPLATE = "https://img.example.invalid/players/{id}.png"
-LOGO_TEMPLATE = "https://img.example.invalid/teams/{id}.svg"
-
 
 def player_directory(
     zones: DataFrame,

@@ -5,7 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from hoopmill.operators.form import daily_form
+from hoopmill.operators.form import complete_form, daily_form
 from hoopmill.operators.games import finished_games
 from hoopmill.operators.merge import upsert
 from hoopmill.plans.common import row_counts
@@ -39,6 +39,11 @@ def rebuild_team_stats(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(tables.TEAM_STATS, daily_form(games))
 
 
+def rebuild_team_form(warehouse: Warehouse) -> DataFrame:
+    """Replace ``team_form``, the daily form with its box-score figures, and return it."""
+    return warehouse.replace(tables.TEAM_FORM, complete_form(warehouse.read(tables.RAW_GAMES)))
+
+
 def rebuild_game_tables(warehouse: Warehouse) -> None:
     """Replace ``games`` and ``team_stats`` from the raw games, so withdrawn scores drop out."""
     games = finished_games(warehouse.read(tables.RAW_GAMES))

@@ -1,4 +1,4 @@
-"""Occasional jobs on a whole warehouse: import a store, migrate tables, purge bad teams."""
+"""Occasional jobs on a whole warehouse: import, migrate, survey the gaps, purge bad teams."""
 
 from functools import partial
 
@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
+from hoopmill.operators.completeness import MAX_MISSING, missing_values
 from hoopmill.plans.common import row_counts, stack_tables
-from hoopmill.plans.game_history import rebuild_team_stats
+from hoopmill.plans.game_history import rebuild_team_form, rebuild_team_stats
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse
 
+_SURVEYED = (
+    tables.RAW_GAMES,
+    tables.RAW_STANDINGS,
+    tables.RAW_PLAYOFF_GAMES,
+    tables.RAW_PLAYER_SEASONS,
+    tables.RAW_SHOT_ZONES,
+)
+
 
 def import_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store every table that is still read from the source folder, except the landed responses."""
@@ -26,6 +35,12 @@ def migrate_tables(warehouse: Warehouse) -> dict[str, list[str]]:
     return {name: columns for name, columns in added.items() if columns}
 
 
+def report_missing_data(warehouse: Warehouse, max_missing: float = MAX_MISSING) -> DataFrame:
+    """Replace ``missing_data_report`` with the gaps of the five keyed raw tables and return it."""
+    gaps = missing_values({table: warehouse.read(table) for table in _SURVEYED}, max_missing)
+    return warehouse.replace(tables.MISSING_DATA, gaps)
+
+
 def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     """Delete a range of team ids and their games, and recompute everyone's form without them.
 
@@ -57,6 +72,8 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
         stored.append(tables.GAMES)
     run_together(warehouse.spark, *[partial(purge, table) for table in stored])
     rebuild_team_stats(warehouse)
+    if warehouse.has(tables.TEAM_FORM):
+        rebuild_team_form(warehouse)
 
     sizes = row_counts({table.name: warehouse.read(table) for table in matches})
     after = sizes.withColumnRenamed("row_count", "rows_after")

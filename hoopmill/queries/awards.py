@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmill.operators import award_views, awards
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.award_forecast import forecast_awards
+from hoopmill.plans.award_repair import repair_profiles
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
 
@@ -15,6 +16,12 @@ def build_mvp_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.tables[tables.MVP_PROFILES.name]
 
 
+def repair_mvp_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the landed players and correcting the winners by name does to each profile."""
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    return repair_profiles(Warehouse.scratch(spark, data_dir), payloads)
+
+
 def league_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean per-game line of each league season's rotation players."""
     return awards.league_averages(awards.player_lines(_player_seasons(spark, data_dir)))

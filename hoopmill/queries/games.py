@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmill.operators import form, games, ratings, schedule, streaks, teams
-from hoopmill.plans import game_history, game_loads
+from hoopmill.operators import form, games, matchups, ratings, schedule, streaks, teams
+from hoopmill.plans import form_update, game_history, game_loads
 from hoopmill.queries import ingestion
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
@@ -31,6 +31,17 @@ def calculate_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_history.rebuild_team_stats(Warehouse.scratch(spark, data_dir))
 
 
+def build_team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily form with its box-score figures, so that readers parse no game JSON."""
+    return game_history.rebuild_team_form(Warehouse.scratch(spark, data_dir))
+
+
+def incremental_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the landed games does to each form row, if only touched teams are recomputed."""
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    return form_update.update_team_stats(Warehouse.scratch(spark, data_dir), payloads).changes()
+
+
 def game_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily team form after taking the landed games through the whole game path."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -115,6 +126,23 @@ def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.strength_ratings(_finished(spark, data_dir))
 
 
+def head_to_head_records(
+    spark: SparkSession, data_dir: str, lookback: int = matchups.RECENT_MEETINGS
+) -> DataFrame:
+    """Each pair of teams that met, with its record in all and in its last meetings."""
+    return matchups.head_to_head(_finished(spark, data_dir), lookback)
+
+
+def home_court_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league season's home win rate and ratio of home to away points."""
+    return matchups.home_advantage(_finished(spark, data_dir))
+
+
+def back_to_back_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league season's win rate and scoring by days of rest, to see what having none costs."""
+    return matchups.rest_splits(_finished(spark, data_dir))
+
+
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that refetching made to a game's scores or status."""
     landed = ingestion.pair_team_games(spark, data_dir)

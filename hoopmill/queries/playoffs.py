@@ -47,6 +47,12 @@ def upset_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return playoff_views.upset_board(outcomes, read_table(spark, data_dir, tables.TEAMS))
 
 
+def misreported_top_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eliminated top seeds that the upset board leaves out or shows as finalists, and why."""
+    outcomes = playoffs.top_seed_outcomes(*_standings_and_games(spark, data_dir))
+    return playoff_views.misreported_seeds(outcomes, read_table(spark, data_dir, tables.TEAMS))
+
+
 def upset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each league's top seeds missed the conference finals."""
     teams = read_table(spark, data_dir, tables.TEAMS)

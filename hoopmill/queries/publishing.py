@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmill.operators import image_links, playoff_views
 from hoopmill.plans import analytics, publishing, refresh
+from hoopmill.queries import awards, playoffs
 from hoopmill.sources import tables
+from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse, read_table
 
 
@@ -28,3 +31,19 @@ def publish_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Warehouse.scratch(spark)
     publishing.export_snapshot(Warehouse.scratch(spark, data_dir), snapshot)
     return publishing.publish_views(snapshot)
+
+
+def board_image_links(
+    spark: SparkSession,
+    data_dir: str,
+    logo_template: str = image_links.LOGO_TEMPLATE,
+    headshot_template: str = image_links.HEADSHOT_TEMPLATE,
+) -> DataFrame:
+    """The logo and headshot links for every row of the two playoff boards and the award board."""
+    upsets = materialize(playoffs.upset_board(spark, data_dir))
+    winners = awards.mvp_board(spark, data_dir)
+    return image_links.all_links(
+        image_links.link_upset_board(upsets, logo_template),
+        image_links.link_upsetting_teams(playoff_views.upsetting_teams(upsets), logo_template),
+        image_links.link_mvp_board(winners, logo_template, headshot_template),
+    )

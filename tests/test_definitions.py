@@ -16,6 +16,9 @@ UNDEFINED = [name for name in QUERIES if not has_definition(name)]
 SIZE_DEPENDENT = (
     "calculate_team_stats",
     "team_rolling_box_stats",
+    "build_team_form_table",
+    "incremental_team_stats",
+    "back_to_back_splits",
     "team_win_streaks",
     "team_strength_ratings",
     "score_corrections",

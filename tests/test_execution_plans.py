@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmill import Warehouse
-from hoopmill.operators import skew
+from hoopmill.operators import shooting, skew
 from hoopmill.queries.catalog import all_queries
 from hoopmill.sources import tables
+from hoopmill.sources.warehouse import read_table
 
 QUERIES = all_queries()
 
@@ -27,6 +28,7 @@ SHUFFLES = {
     "team_win_streaks": 1,
     "playoff_rounds": 1,
     "league_season_averages": 1,
+    "home_court_advantage": 1,
     "season_team_summary": 2,
     "league_zone_baseline": 2,
     "approx_player_counts": 2,
@@ -87,15 +89,39 @@ def test_the_endpoint_filter_reaches_the_scan_and_a_body_is_parsed_once(spark, s
 
 
 def test_source_rows_are_read_only_if_needed(spark, small_dir, plan_of):
-    assert "raw_data" not in plan_of(QUERIES["player_zone_profiles"](spark, small_dir))
+    assert "raw_data" not in plan_of(QUERIES["zone_selection_quality"](spark, small_dir))
 
 
 def test_team_totals_parse_source_rows_once_and_do_not_shuffle_them(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["team_shot_profiles"](spark, small_dir))
-    assert plan.count("get_json_object") == 1
+    assert len([line for line in plan.splitlines() if "from_json" in line]) == 1
     assert not re.search(r"\) Exchange\nInput .*raw_data", plan)
 
 
+def test_the_zones_are_built_without_shuffling_source_rows(spark, small_dir, plan_of):
+    plan = plan_of(shooting.shooting_zones(read_table(spark, small_dir, tables.RAW_SHOT_ZONES)))
+    assert re.search(r"\) Exchange\nInput .*team_id", plan)
+    assert not re.search(r"\) Exchange\nInput .*raw_data", plan)
+
+
+@pytest.mark.parametrize("name", ["player_zone_profiles", "player_cards", "compare_players"])
+def test_a_view_does_not_derive_the_zones_again(spark, small_dir, plan_of, name):
+    assert tables.RAW_SHOT_ZONES.name not in plan_of(QUERIES[name](spark, small_dir))
+
+
+def test_only_the_top_seeds_games_are_cut_into_rounds(spark, small_dir, plan_of):
+    plan = plan_of(QUERIES["unresolved_top_seeds"](spark, small_dir))
+    assert plan.index("Window") < plan.index("LeftSemi") < plan.index("\n\n")
+
+
+def test_a_load_reads_only_its_endpoints_folder(spark, small_dir, tmp_path, plan_of):
+    payloads = read_table(spark, small_dir, tables.API_PAYLOADS)
+    payloads.write.partitionBy("endpoint").parquet(str(tmp_path / "api_payloads.parquet"))
+    games = QUERIES["pair_team_games"](spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: .*endpoint.* = leaguegamefinder", plan_of(games))
+    assert games.count() == QUERIES["pair_team_games"](spark, small_dir).count()
+
+
 def test_a_season_filter_prunes_the_stored_partitions(spark, small_dir, plan_of):
     warehouse = Warehouse.scratch(spark, small_dir)
     warehouse.replace(tables.RAW_GAMES, warehouse.read(tables.RAW_GAMES))
