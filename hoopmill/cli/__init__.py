@@ -11,8 +11,8 @@ from collections.abc import Sequence
 
 from hoopmill.cli import jobs, reports
 from hoopmill.cli.command import JobFailed, key_and_value
-from hoopmill.operators.monitoring import QualityGateError
 from hoopmill.plans.dimensions import InvalidListError
+from hoopmill.plans.gate import QualityGateError
 from hoopmill.sources.warehouse import MigrationNeeded
 
 log = logging.getLogger("hoopmill")

@@ -20,10 +20,13 @@ from hoopmill.cli.command import (
     session_for,
 )
 from hoopmill.operators import monitoring
+from hoopmill.operators.completeness import MAX_MISSING
 from hoopmill.plans import (
     analytics,
     award_forecast,
+    award_repair,
     dimensions,
+    form_update,
     game_history,
     loads,
     maintenance,
@@ -32,10 +35,11 @@ from hoopmill.plans import (
     screening,
 )
 from hoopmill.plans.common import row_counts
+from hoopmill.plans.gate import enforce_gate
 from hoopmill.plans.ingestion import GAME_MODES, run_ingestion
 from hoopmill.plans.run_log import recorded_run
 from hoopmill.sources import tables
-from hoopmill.sources.inputs import FORMATS, read_files, stream_files
+from hoopmill.sources.inputs import BYTES_PER_BATCH, FORMATS, read_files, stream_files
 from hoopmill.sources.warehouse import Warehouse
 from hoopmill.streaming.analytics import stream_playoff_upsets, stream_zone_baseline
 from hoopmill.streaming.games import stream_games, stream_team_form
@@ -129,7 +133,7 @@ def weekly_refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Load standings, playoffs, players and shots, rebuild the analytics and gate on the checks."""
     report = refresh.refresh(warehouse, _payloads(warehouse, args), args.seasons, args.due)
     deliver(report, args)
-    refresh.enforce(report)
+    refresh.enforce(warehouse, report)
 
 
 @_job(
@@ -179,6 +183,18 @@ def refresh_games(warehouse: Warehouse, args: Namespace) -> None:
     game_history.refresh_game_history(warehouse, _payloads(warehouse, args))
 
 
+@_job(_LANDING, _FORMAT)
+def update_form(warehouse: Warehouse, args: Namespace) -> None:
+    """Load every landed game, and recompute daily form only for the team-seasons that changed."""
+    form_update.update_team_stats(warehouse, _payloads(warehouse, args))
+
+
+@_job()
+def build_form(warehouse: Warehouse, _args: Namespace) -> None:
+    """Rebuild the daily form together with its rolling box-score figures."""
+    game_history.rebuild_team_form(warehouse)
+
+
 @_job(option("--only", nargs="+", choices=_ANALYTICS, default=list(_ANALYTICS)), _SEASONS, *OUTPUT)
 def build(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the shooting zones, playoff upsets and MVP profiles, and log their checks."""
@@ -189,7 +205,7 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
 @_job(option("--since", required=True, type=datetime.fromisoformat, help="an ISO time, in UTC"))
 def gate(warehouse: Warehouse, args: Namespace) -> None:
     """Fail if any check in the check log has failed since a time."""
-    monitoring.enforce_gate(monitoring.gate_verdicts(warehouse.read(tables.CHECK_LOG), args.since))
+    enforce_gate(warehouse, monitoring.gate_verdicts(warehouse.read(tables.CHECK_LOG), args.since))
 
 
 @_job(option("--snapshot", required=True, metavar="FOLDER", help="the snapshot's root"), *OUTPUT)
@@ -216,9 +232,9 @@ def validate(warehouse: Warehouse, args: Namespace) -> None:
     """Record the landed rows that break a constraint, and quarantine games of invalid teams."""
     payloads = _payloads(warehouse, args)
     screening.record_violations(warehouse, payloads)
-    screening.screen_landed_games(warehouse, payloads, args.id_range)
+    screened = screening.screen_landed_games(warehouse, payloads, args.id_range)
     if args.load:
-        screening.load_admitted_games(warehouse)
+        screening.load_admitted_games(warehouse, screened)
 
 
 @_job(option("first_id", type=int), option("last_id", type=int), *OUTPUT)
@@ -233,6 +249,20 @@ def correct_winners(warehouse: Warehouse, args: Namespace) -> None:
     deliver(dimensions.correct_winners(warehouse).where("status <> 'confirmed'"), args)
 
 
+@_job(_LANDING, _FORMAT, *OUTPUT)
+def repair_profiles(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the landed players, correct the award winners by name and rebuild their profiles."""
+    report = award_repair.repair_profiles(warehouse, _payloads(warehouse, args))
+    deliver(report.where("action <> 'unchanged'"), args)
+
+
+@_job(option("--max-missing", type=float, default=MAX_MISSING, help="a share of nulls"), *OUTPUT)
+def report_gaps(warehouse: Warehouse, args: Namespace) -> None:
+    """Report each league season's raw tables without rows and columns with too many nulls."""
+    report = maintenance.report_missing_data(warehouse, args.max_missing)
+    deliver(report.where("status <> 'ok'"), args)
+
+
 @_job(_WINNERS, _FORMAT, *OUTPUT)
 def add_winners(warehouse: Warehouse, args: Namespace) -> None:
     """Add award winners for the league seasons that have none yet."""
@@ -259,11 +289,14 @@ def forecast_awards(warehouse: Warehouse, args: Namespace) -> None:
     option("--input", required=True, metavar="FOLDER", help="where the job's input files arrive"),
     _FORMAT,
     option("--interval", help="keep running, with a batch this often, such as '5 minutes'"),
-    option("--files-per-batch", type=int, metavar="N", help="default: all new files"),
+    option("--bytes-per-batch", type=int, default=BYTES_PER_BATCH, help="default: %(default)s"),
+    option("--files-per-batch", type=int, metavar="N", help="instead of the limit in bytes"),
 )
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table current from arriving files, resuming where the last run stopped."""
     start, table = _STREAMS[args.job]
-    arrivals = stream_files(warehouse.spark, args.input, table, args.format, args.files_per_batch)
+    arrivals = stream_files(
+        warehouse.spark, args.input, table, args.format, args.files_per_batch, args.bytes_per_batch
+    )
     checkpoint = f"{warehouse.root}/_streams/{args.job}"
     start(warehouse, arrivals, checkpoint, args.interval).awaitTermination()

@@ -9,16 +9,11 @@ from hoopmill.operators.ordering import accumulate
 from hoopmill.sources import tables
 
 GATE_MESSAGE = "Data quality checks failed: "
-_LEAGUES_IN_ERROR = 20
 
 # The order of events at one instant: a run includes the checks at both of its ends.
 _RUN_START, _CHECK, _RUN_END = -1, 0, 1
 
 
-class QualityGateError(Exception):
-    """At least one league has a failed data-quality check."""
-
-
 def instant(moment: datetime) -> Column:
     """A moment as the zoneless UTC timestamp that the tables use; one without a zone is UTC."""
     if moment.tzinfo is not None:
@@ -57,15 +52,6 @@ def gate_verdicts(checks: DataFrame, since: datetime | None = None) -> DataFrame
     )
 
 
-def enforce_gate(verdicts: DataFrame) -> None:
-    """Raise :class:`QualityGateError` if a league failed, quoting the first leagues that did."""
-    failed = verdicts.where("NOT gate_passed")
-    quoted = failed.orderBy("league_id").take(_LEAGUES_IN_ERROR)
-    if quoted:
-        lines = [f"league {row.league_id}: {row.message}" for row in quoted]
-        raise QualityGateError("\n".join([f"{failed.count()} league(s) failed the gate", *lines]))
-
-
 def run_records(runs: DataFrame) -> DataFrame:
     """The runs as rows of the run log, with their duration in whole seconds."""
     duration = "bigint(end_time - start_time) AS duration_seconds"

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators.monitoring import enforce_gate, gate_verdicts
+from hoopmill.operators.monitoring import gate_verdicts
 from hoopmill.plans import loads
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.common import stack_tables
+from hoopmill.plans.gate import enforce_gate
 from hoopmill.plans.run_log import recorded_run
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
@@ -21,10 +22,10 @@ JOB_NAME = "weekly_refresh"
 
 # The report column that counts the rows of each loaded and each built table.
 _LOADS = {
-    "standings_rows": loads.load_standings,
-    "playoff_rows": loads.load_playoff_games,
-    "player_rows": loads.load_player_seasons,
-    "split_rows": loads.load_shot_zones,
+    "standings_rows": tables.RAW_STANDINGS,
+    "playoff_rows": tables.RAW_PLAYOFF_GAMES,
+    "player_rows": tables.RAW_PLAYER_SEASONS,
+    "split_rows": tables.RAW_SHOT_ZONES,
 }
 _BUILDS = {
     "zones_built": tables.SHOOTING_ZONES,
@@ -46,7 +47,7 @@ def refresh(
     be repeated, so a stopped run is simply run again.
 
     Args:
-        seasons: The seasons to load and rebuild; by default, all.
+        seasons: The seasons to load; by default, all. Every season that changes is rebuilt.
         due: When the run was scheduled for; by default, when it starts.
     """
     with recorded_run(warehouse, JOB_NAME, due) as run:
@@ -56,23 +57,34 @@ def refresh(
     return verdicts
 
 
-def enforce(report: DataFrame) -> None:
+def enforce(warehouse: Warehouse, report: DataFrame) -> None:
     """Raise ``QualityGateError`` if a league failed in the report of :func:`refresh`."""
-    enforce_gate(
-        report.selectExpr("*", "failed_checks = 0 AS gate_passed", "error_message AS message")
+    verdicts = report.selectExpr(
+        "league_id",
+        "failed_checks AS failures",
+        "failed_checks = 0 AS gate_passed",
+        "error_message AS message",
     )
+    enforce_gate(warehouse, verdicts)
 
 
 def _load_build_and_gate(
     warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None
 ) -> DataFrame:
     teams = warehouse.read(tables.TEAMS)
-    loaded = run_together(
-        warehouse.spark, *[partial(load, warehouse, payloads, seasons) for load in _LOADS.values()]
+    steps = (
+        loads.store_playoff_games,
+        loads.load_standings,
+        loads.load_player_seasons,
+        loads.load_shot_zones,
     )
-    build = build_analytics(warehouse, seasons=seasons, leagues=teams)
+    written, *_ = run_together(
+        warehouse.spark, *[partial(step, warehouse, payloads, seasons) for step in steps]
+    )
+    changed = None if seasons is None or written is None else {*seasons, *written}
+    build = build_analytics(warehouse, seasons=changed, leagues=teams)
 
-    counted = dict(zip(_LOADS, loaded, strict=True))
+    counted = {column: warehouse.read(table) for column, table in _LOADS.items()}
     counted |= {column: build.tables[table.name] for column, table in _BUILDS.items()}
     sizes = (
         stack_tables({column: rows.select("league_id") for column, rows in counted.items()}, "kind")

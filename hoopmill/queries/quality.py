@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import audits, monitoring, playoffs, shooting, validation
+from hoopmill.operators.completeness import MAX_MISSING
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
 from hoopmill.plans import dimensions, game_history, maintenance, run_log, screening
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.common import stack_tables
+from hoopmill.plans.gate import enforce_gate
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
 
@@ -43,7 +45,7 @@ def quality_gate(
     checks = read_table(spark, data_dir, tables.CHECK_HISTORY)
     verdicts = monitoring.gate_verdicts(checks, datetime.fromisoformat(since))
     if enforce:
-        monitoring.enforce_gate(verdicts)
+        enforce_gate(Warehouse.scratch(spark), verdicts)
     return verdicts
 
 
@@ -76,6 +78,13 @@ def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_data_report(
+    spark: SparkSession, data_dir: str, max_missing: float = MAX_MISSING
+) -> DataFrame:
+    """For each league season, the raw tables without rows and the columns with too many nulls."""
+    return maintenance.report_missing_data(Warehouse.scratch(spark, data_dir), max_missing)
+
+
 def implausible_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games whose status, score, teams or season label cannot be right, and why."""
     return validation.implausible_games(read_table(spark, data_dir, tables.RAW_GAMES))

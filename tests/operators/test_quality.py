@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from hoopmill.operators import checks, cleaning, landing, monitoring, validation
+from hoopmill.plans.gate import QualityGateError, enforce_gate
 from hoopmill.sources import tables
 from tests.builders import GAME_HEADERS, flat_body, game, payload, team, values
 
@@ -38,7 +39,7 @@ def test_listed_leagues_are_checked_even_without_rows(frame):
     ]
 
 
-def test_the_gate_counts_failures_from_the_given_instant_on(frame):
+def test_the_gate_counts_failures_from_the_given_instant_on(warehouse, frame):
     logged = [
         check(1, False, records_checked=4, records_failed=1),
         check(2, False, records_checked=4, records_failed=1),
@@ -47,13 +48,22 @@ def test_the_gate_counts_failures_from_the_given_instant_on(frame):
     ]
     log = frame(tables.CHECK_HISTORY, logged)
     same_instant = datetime(2025, 1, 6, 13, tzinfo=timezone(timedelta(hours=1)))
-    with pytest.raises(monitoring.QualityGateError) as failure:
-        monitoring.enforce_gate(monitoring.gate_verdicts(log, same_instant))
-    assert str(failure.value).endswith(
-        "league 1: Data quality checks failed: games.scores: 1 failed of 4;"
+    with pytest.raises(QualityGateError) as failure:
+        enforce_gate(warehouse, monitoring.gate_verdicts(log, same_instant))
+    assert values(failure.value.failures, "message") == [
+        "Data quality checks failed: games.scores: 1 failed of 4;"
         " games.scores: 1 failed of 4; games.scores: None failed of None"
-    )
-    monitoring.enforce_gate(monitoring.gate_verdicts(log, NOON + TICK))
+    ]
+    enforce_gate(warehouse, monitoring.gate_verdicts(log, NOON + TICK))
+
+
+def test_a_failed_gate_stores_the_message_of_every_league(warehouse, frame):
+    logged = [check(n, n == 0, league_id=n, records_failed=n) for n in range(60)]
+    with pytest.raises(QualityGateError, match=f"59 league.*gate_failures.*{warehouse.root}"):
+        enforce_gate(warehouse, monitoring.gate_verdicts(frame(tables.CHECK_HISTORY, logged)))
+    assert values(warehouse.read(tables.GATE_FAILURES), "league_id", "message") == [
+        (n, f"Data quality checks failed: games.scores: {n} failed of None") for n in range(1, 60)
+    ]
 
 
 def test_durations_are_cut_toward_zero_and_ignore_the_session_time_zone(frame, configure):

@@ -6,12 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmill import Warehouse
-from hoopmill.operators.monitoring import QualityGateError
+from hoopmill.operators import landing
 from hoopmill.plans import analytics, publishing, refresh
+from hoopmill.plans.gate import QualityGateError
 from hoopmill.plans.run_log import recorded_run
 from hoopmill.queries.definitions import definition
 from hoopmill.sources import tables
-from tests.builders import shots_payload, team, values
+from tests.builders import (
+    GAME_HEADERS,
+    campaign,
+    flat_body,
+    payload,
+    shots_payload,
+    standing,
+    team,
+    values,
+)
 from tests.comparison import assert_matches_sql
 from tests.faults import STOPPED, failing_commits, stopped_at
 
@@ -38,6 +48,21 @@ def test_rebuilding_the_changed_season_equals_rebuilding_everything(spark, awkwa
     wholly = analytics.build_analytics(warehouse)
     for name, rows in wholly.tables.items():
         assert values(partly.tables[name]) == values(rows) != values(before.tables[name])
+        rewritten = set(partly.tables[name].inputFiles()) ^ set(before.tables[name].inputFiles())
+        assert all("/season=2023-24/" in path for path in rewritten)
+
+
+def test_a_refresh_rebuilds_the_other_season_that_a_correction_lands_in(warehouse, frame):
+    (lost,) = campaign(1, (8, "L"))
+    warehouse.replace(tables.RAW_STANDINGS, frame(tables.RAW_STANDINGS, [standing(1, 1)]))
+    warehouse.replace(tables.RAW_PLAYOFF_GAMES, frame(tables.RAW_PLAYOFF_GAMES, [lost]))
+    built = analytics.build_analytics(warehouse, [tables.PLAYOFF_UPSETS])
+    assert values(built.tables["playoff_upsets"], "series_result") == ["0-1"]
+
+    body = flat_body([*GAME_HEADERS, "WL"], [[lost["game_id"], "2023-11-01", 1, "A vs. B", 9, "W"]])
+    correction = payload(1, landing.PLAYOFF_LOGS, body, season="2024-25")
+    refresh.refresh(warehouse, frame(tables.API_PAYLOADS, [correction]), ["2024-25"])
+    assert warehouse.read(tables.PLAYOFF_UPSETS).isEmpty()
 
 
 def test_a_refresh_can_be_stopped_at_every_stage_and_run_again(spark, small_dir):
@@ -60,10 +85,11 @@ def test_the_gate_sees_only_this_runs_checks_and_holds_back_no_table(warehouse,
         return refresh.refresh(warehouse, frame(tables.API_PAYLOADS, delivered))
 
     warehouse.replace(tables.TEAMS, frame(tables.TEAMS, [team(1)]))
-    with pytest.raises(QualityGateError, match="fg_pct_in_range: 1 failed of 6"):
-        refresh.enforce(run(4.5))
+    with pytest.raises(QualityGateError) as failure:
+        refresh.enforce(warehouse, run(4.5))
+    assert "fg_pct_in_range: 1 failed of 6" in failure.value.failures.first().message
     assert warehouse.read(tables.SHOOTING_ZONES).count() == 6
-    refresh.enforce(run(0.45))
+    refresh.enforce(warehouse, run(0.45))
     runs = values(warehouse.read(tables.RUN_LOG), "start_time", "status", "records_processed")
     assert [row[1:] for row in runs] == [("failed", 6), ("success", 6)]
 

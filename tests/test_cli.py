@@ -35,10 +35,14 @@ def test_from_nothing_to_a_dashboard(spark, warehouse, run, small_dir, tmp_path,
         f"ingest {landing} --days 3",
         f"refresh-games {landing}",
         "process-games",
+        f"update-form {landing}",
+        "build-form",
         "purge-teams 9000000001 9000000018",
         *[f"load {table} {landing}" for table in ("standings", "player-seasons", "shot-zones")],
         "correct-winners",
         f"add-winners {winners}",
+        f"repair-profiles {landing}",
+        "report-gaps --max-missing 0.1",
         "migrate",
         "build --only player_shooting_zones",
         "forecast-awards 2024-25",
@@ -78,8 +82,10 @@ def test_a_failed_check_or_load_sets_the_exit_status(warehouse, run, tmp_path, c
     source = write_inputs(tmp_path / "inputs", inputs)
     where = f"--source {source} --landing {source}/api_payloads.parquet"
     assert run(f"weekly-refresh {where}") == 1
-    assert "fg_pct_in_range: 1 failed of 6" in caplog.text
+    assert "1 league(s), listed in the table gate_failures" in caplog.text
     assert run("gate --since 2000-01-01") == 1
+    messages = values(warehouse.read(tables.GATE_FAILURES), "message")
+    assert ["fg_pct_in_range: 1 failed of 6" in message for message in messages] == [True, True]
     assert run("gate --since 2999-01-01") == 0
     assert run(f"ingest {where} --mode multi-season --seasons 2019-20") == 1
     failed = warehouse.read(tables.RUN_LOG).where("status = 'failed'")
