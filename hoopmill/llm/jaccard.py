@@ -14,7 +14,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,7 @@ from hoopmill.llm.arrays import (
 )
 from hoopmill.llm.components import connected_components
 from hoopmill.llm.corpus import sharded_texts
-from hoopmill.llm.parity_sketch import (
-    cell_signatures,
-    max_difference,
-    shingle_sets,
-    spanning_links,
-)
+from hoopmill.llm.parity_sketch import Verifier, cell_signatures, max_difference, shingle_sets
 from hoopmill.llm.tally import PACKETS, answer_packets, pack_hashes, repeat_counts
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
@@ -57,6 +52,7 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     tile_shingles: int = 1 << 17,
     shard_bytes: int = 4 << 20,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, per row.
 
@@ -64,6 +60,9 @@ def near_duplicate_groups(
     ``threshold``. No link is missed, whatever the size of a tile or shard; shingles are compared by
     64-bit hashes. Case is ignored from A to Z, and a text of fewer words is one shingle.
 
+    ``count_links`` adds ``n_links``, the number of other rows that each links to. Groups need only
+    a spanning forest, but this verifies every similar pair, so its time is quadratic in a group.
+
     A null or empty text has no shingle and links with nothing. Nor does a row with a null id, whose
     component is null. Rows that repeat an id are all returned, and are one node with the links of
     all its texts. Other columns are ignored, and no rows give no rows.
@@ -78,10 +77,33 @@ def near_duplicate_groups(
         lambda shard, answers: join.profiles(shard, answers), _PROFILES
     )
     profiles = stage(profiles, "profiles")
-    components = _link(profiles.where("digest IS NOT NULL"), join, tile_shingles)
-    return _labelled(profiles, components).selectExpr(
-        "doc_id", "n_shingles", "label AS component_id"
+    hopefuls = profiles.where("digest IS NOT NULL")
+
+    kinds = aggregate_apart(
+        hopefuls, ["digest"], F.min("doc_id").alias("first"), F.count("*").alias("copies")
     )
+    copies = stage(hopefuls.select("doc_id", "digest").join(kinds, "digest"), "copies")
+    distinct = hopefuls.join(copies.where("doc_id = first").distinct(), ["doc_id", "digest"])
+    members = stage(_neighbourhoods(distinct, tile_shingles), "members")
+    tiles = F.ceil(F.sum("load") / tile_shingles).alias("tiles")
+    members = members.join(aggregate_apart(members, ["leader"], tiles), "leader")
+
+    def connect(seats: DataFrame, known: DataFrame) -> DataFrame:
+        seated = _in_tiles(seats.join(hopefuls.select("doc_id", "text"), "doc_id"))
+        return connected_components(seated.mapInArrow(join.links, "a long, b long").union(known))
+
+    components = connect(_own_tiles(members), copies.select("doc_id", "first"))
+    divided = _labelled(members.where("tiles > 1"), components)
+    if (seats := stage(_tile_pairs(divided, tile_shingles), "seats")).count():
+        components = connect(seats, components)
+
+    groups = _labelled(profiles, components)
+    columns = ["doc_id", "n_shingles", "label AS component_id"]
+    if count_links:
+        counts = copies.join(_link_counts(members, distinct, join), "digest", "left").distinct()
+        groups = groups.join(counts, ["doc_id", "digest"], "left")
+        columns.append("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links")
+    return groups.selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -143,42 +165,48 @@ class _Join:
             }
         )
 
-    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A spanning forest of the similar pairs within each tile, or pair of tiles."""
+    def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A spanning forest, between labels, of the similar pairs in each tile or pair of tiles."""
+        for tiles in self._tiles(batches):
+            links = []
+            for rows, verifier in tiles:
+                labels = rows["label"].to_numpy()
+                links += [labels[list(pair)] for pair in verifier.spanning_links(labels)]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    def partners(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The copies of each set's similar sets. A pair counts under its least common leader."""
+        for rows, verifier in chain.from_iterable(self._tiles(batches)):
+            leader, tile, other_tile = (rows[name][0].as_py() for name in _TILE)
+            lesser = [{one for one in own if one < leader} for own in rows["leaders"].to_pylist()]
+            side, copies = rows["own"].to_numpy(), rows["copies"].to_numpy()
+            partners = np.zeros(len(rows), np.int64)
+            for row in range(1, len(rows)):
+                facing = np.flatnonzero((side[:row] != side[row]) | (tile == other_tile))
+                for other in verifier.candidates(row, facing):
+                    if lesser[row].isdisjoint(lesser[other]) and verifier.are_similar(row, other):
+                        partners[[row, other]] += copies[[other, row]]
+            yield from rows.select(["digest"]).append_column("partners", [partners]).to_batches()
+
+    def _tiles(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[list[tuple[pa.Table, Verifier]]]:
+        """The rows of each tile with their verifier. Small tiles are shingled many at a time."""
         for table, tiles in whole_groups(batches, _TILE):
             sizes = offsets_of(pc.binary_length(table["text"]).to_numpy())
             for some in slices(sizes[tiles], _SLICE_BYTES):
                 edges = tiles[some.start : some.stop + 1]
                 rows = table[edges[0] : edges[-1]]
-                sets, labels = shingle_sets(rows["text"], self.width), rows["label"].to_numpy()
-                links = [
-                    (labels[start + one], labels[start + other])
+                sets = shingle_sets(rows["text"], self.width)
+                yield [
+                    (rows[start:stop], Verifier(sets.part(start, stop), self.threshold))
                     for start, stop in pairwise(edges - edges[0])
-                    for one, other in spanning_links(
-                        sets.part(start, stop), labels[start:stop], self.threshold
-                    )
                 ]
-                yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def _link(hopefuls: DataFrame, join: _Join, tile_shingles: int) -> DataFrame:
-    def verified(seats: DataFrame) -> DataFrame:
-        with_texts = seats.join(hopefuls.select("doc_id", "text"), "doc_id").drop("doc_id")
-        tiles = with_texts.repartition(*_TILE).sortWithinPartitions(*_TILE)
-        return tiles.mapInArrow(join.verify, "a long, b long")
-
-    firsts = aggregate_apart(hopefuls, ["digest"], F.min("doc_id").alias("first"))
-    copies = stage(hopefuls.join(firsts, "digest").select("doc_id", "first"), "copies")
-    distinct = hopefuls.join(copies.where("doc_id = first"), "doc_id", "left_semi")
-    members = stage(_neighbourhoods(distinct, tile_shingles), "members")
-
-    tile_count = F.ceil(F.sum("load") / tile_shingles).alias("tiles")
-    sizes = aggregate_apart(members, ["leader"], tile_count)
-    tiled = members.join(sizes, "leader")
-    components = connected_components(verified(_own_tiles(tiled)).union(copies))
-    divided = _labelled(tiled.where("tiles > 1"), components)
-    seats = stage(_tile_pairs(divided, tile_shingles), "seats")
-    return components if seats.isEmpty() else connected_components(verified(seats).union(components))
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    # A task that is run again after a loss has to find the same forest, so the order is total.
+    return seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id", "text")
 
 
 def _neighbourhoods(profiles: DataFrame, tile_shingles: int) -> DataFrame:
@@ -207,7 +235,7 @@ def _own_tiles(members: DataFrame) -> DataFrame:
 
 def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Seat the members so that any two meet, unless both are in the main component."""
-    loads = members.groupBy("leader", "label").agg(F.sum("load").alias("load"))
+    loads = aggregate_apart(members, ["leader", "label"], F.sum("load").alias("load"))
     plans = aggregate_apart(
         loads,
         ["leader"],
@@ -222,8 +250,25 @@ def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
         "if(label = main, outer + pmod(hash(doc_id), inner), pmod(hash(doc_id), outer)) AS own",
         "explode(sequence(0L, outer - 1 + if(label = main, 0, inner))) AS met",
     )
+    return _paired(seats)
+
+
+def _link_counts(members: DataFrame, distinct: DataFrame, join: _Join) -> DataFrame:
+    """For each ``digest``, the rows with another, similar set. Every two tiles meet for this."""
+    leaders = members.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
+    sets = distinct.select("doc_id", "digest", "copies", "text").dropDuplicates(["digest"])
+    seats = members.selectExpr(
+        "leader", "doc_id", "pmod(hash(doc_id), tiles) own", "explode(sequence(0L, tiles - 1)) met"
+    )
+    seated = _in_tiles(_paired(seats).join(sets.join(leaders, "doc_id"), "doc_id"))
+    counted = seated.mapInArrow(join.partners, "digest binary, partners long")
+    return counted.groupBy("digest").agg(F.sum("partners").alias("partners"))
+
+
+def _paired(seats: DataFrame) -> DataFrame:
+    """Name each meeting of a member's ``own`` tile with a tile that is ``met``."""
     pair = {"tile": F.least("own", "met"), "other_tile": F.greatest("own", "met")}
-    return seats.withColumns(pair).drop("own", "met")
+    return seats.withColumns(pair).drop("met")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:

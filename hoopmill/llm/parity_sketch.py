@@ -1,7 +1,7 @@
 """Sets of word shingles, their parity sketches, and what those prove about Jaccard similarity.
 
-A sketch is a row of cells, and each shingle is XORed into the one cell that its hash picks. Shingles
-that two sets share cancel out, so the number of cells in which their sketches differ, the Hamming
+A sketch is a row of cells, and each shingle is XORed into the one cell that its hash picks. What
+two sets share cancels out, so the number of cells in which their sketches differ, the Hamming
 distance, is at most the size of their symmetric difference. Sketches with 64-bit cells are joined
 cell by cell. Sketches with one-bit cells are compared as a whole before a pair is verified.
 """
@@ -115,32 +115,45 @@ def cell_signatures(
         yield rows, mix(parities + salts), offsets
 
 
-def spanning_links(
-    sets: ShingleSets, labels: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs of rows to connect all that can be; equal ``labels`` already are.
-
-    Only pairs that are not yet connected and whose sketches are close enough are intersected, the
-    closest first, so a group of near copies takes about one intersection a member.
-    """
-    sizes, labels = sets.sizes, labels.copy()
-    lanes = math.ceil(_BITS_PER_SHINGLE * sizes.max() / 64)
-    bits = (sets.hashes >> 32).view(np.int64) * (64 * lanes) >> 32
-    flips = np.bincount(bits + 64 * lanes * row_numbers(sets.offsets), None, 64 * lanes * len(sizes))
-    sketches = np.packbits(flips.astype(np.uint8) & 1).view(np.uint64).reshape(-1, lanes)
-
-    share, whole = threshold.numerator, threshold.numerator + threshold.denominator
-    for row in range(1, len(sizes)):
-        others = np.flatnonzero(labels[:row] != labels[row])
-        distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        close = whole * distances <= (whole - 2 * share) * (sizes[others] + sizes[row])
-        others = others[close][np.argsort(distances[close], kind="stable")]
-        while len(others):
-            other, others = others[0], others[1:]
-            if whole * sets.overlap(row, other) >= share * (sizes[row] + sizes[other]):
-                yield row, other
-                labels[labels == labels[row]] = labels[other]
-                others = others[labels[others] != labels[row]]
+class Verifier:
+    """Decides which of some sets are similar: by their bit sketches first, then exactly."""
+
+    def __init__(self, sets: ShingleSets, threshold: Fraction):
+        self._sets, self._sizes = sets, sets.sizes
+        self._share, self._whole = threshold.numerator, threshold.numerator + threshold.denominator
+        width = 64 * math.ceil(_BITS_PER_SHINGLE * self._sizes.max() / 64)
+        bits = (sets.hashes >> 32).view(np.int64) * width >> 32
+        bits += width * row_numbers(sets.offsets)
+        flips = np.bincount(bits, minlength=width * len(self._sizes)).astype(np.uint8)
+        self._sketches = np.packbits(flips & 1).view(np.uint64).reshape(len(self._sizes), -1)
+
+    def candidates(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that the Hamming distance to ``row`` allows, the closest first."""
+        differing = np.bitwise_count(self._sketches[others] ^ self._sketches[row])
+        distances = differing.sum(axis=1, dtype=np.int64)
+        totals = self._sizes[others] + self._sizes[row]
+        close = self._whole * distances <= (self._whole - 2 * self._share) * totals
+        return others[close][np.argsort(distances[close], kind="stable")]
+
+    def are_similar(self, one: int, other: int) -> bool:
+        """Whether the Jaccard similarity of two sets reaches the threshold."""
+        total = self._sizes[one] + self._sizes[other]
+        return self._whole * self._sets.overlap(one, other) >= self._share * total
+
+    def spanning_links(self, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Enough similar pairs of rows to connect all that can be; equal ``labels`` already are.
+
+        Connected pairs are passed over, so near copies take about one intersection each.
+        """
+        labels = labels.copy()
+        for row in range(1, len(labels)):
+            others = self.candidates(row, np.flatnonzero(labels[:row] != labels[row]))
+            while len(others):
+                other, others = others[0], others[1:]
+                if self.are_similar(row, other):
+                    yield row, other
+                    labels[labels == labels[row]] = labels[other]
+                    others = others[labels[others] != labels[row]]
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:

@@ -3,9 +3,9 @@
 import re
 import string
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import chain, combinations, groupby
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -20,7 +20,7 @@ def lowered_words(text: str | None) -> tuple[str, ...]:
 
 def repeated_spans(sequences: Sequence[Sequence], window: int) -> list[list[tuple[int, int]]]:
     """For each sequence, the maximal spans that windows with a second occurrence cover."""
-    seen = Counter(one[at : at + window] for one in sequences for at in range(len(one) - window + 1))
+    seen = Counter(one[at : at + window] for one in sequences for at in range(len(one)))
     result = []
     for one in sequences:
         covered = [False] * len(one)
@@ -37,6 +37,15 @@ def outside(sequence: Sequence, spans: list[tuple[int, int]]) -> list:
     return [item for at, item in enumerate(sequence) if at not in gone]
 
 
+def removals(docs: Sequence[tuple], window: int, split: Callable, join: Callable) -> list[tuple]:
+    """Id, length, number removed, spans and what stays of each (id, text)."""
+    sequences = [split(text or "") for _, text in docs]
+    return [
+        (doc_id, len(one), sum(b - a for a, b in spans), spans, join(outside(one, spans)))
+        for (doc_id, _), one, spans in zip(docs, sequences, repeated_spans(sequences, window))
+    ]
+
+
 def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
     tokens = lowered_words(text)
     return {tokens[at : at + width] for at in range(max(len(tokens) - width + 1, bool(tokens)))}
@@ -58,14 +67,13 @@ def components(links: Sequence[tuple[int, int]]) -> dict[int, int]:
 
 
 def near_duplicate_groups(docs: Sequence[tuple], width: int, threshold: Fraction) -> list[tuple]:
-    """Id, set size and component of each (id, text), by comparing all pairs."""
-    sets = [(doc_id, shingles(text, width)) for doc_id, text in docs]
-    linkable = [(doc_id, one) for doc_id, one in sets if one and doc_id is not None]
-    least = components(
-        [
-            (a, b)
-            for (a, one), (b, other) in combinations(linkable, 2)
-            if (common := len(one & other)) and common >= threshold * len(one | other)
-        ]
-    )
-    return [(doc_id, len(one), least.get(doc_id, doc_id)) for doc_id, one in sets]
+    """Id, set size, component and number of links of each (id, text), by comparing all pairs."""
+    ids, sets = [row[0] for row in docs], [shingles(text, width) for _, text in docs]
+    linkable = [(row, one) for row, one in enumerate(sets) if ids[row] is not None]
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(linkable, 2)
+        if (common := len(one & other)) and common >= threshold * len(one | other)
+    ]
+    least, degrees = components([(ids[a], ids[b]) for a, b in links]), Counter(chain(*links))
+    return [(n, len(sets[row]), least.get(n, n), degrees[row]) for row, n in enumerate(ids)]

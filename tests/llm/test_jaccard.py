@@ -39,8 +39,8 @@ def test_odd_rows_and_pairs_on_either_side_of_the_threshold(documents):
     for size in (5, 65, 80, 130, 160, 1000):
         for seed, kept in ((size, size * 4 // 5), (-size - 1, size * 4 // 5 - 1)):
             words = prose(str(seed), size + 4).split()
-            rows += [(100 + len(rows), " ".join(words)), (101 + len(rows), " ".join(words[: kept + 4]))]
-    found = values(jaccard.near_duplicate_groups(documents(rows)))
+            rows += enumerate([" ".join(words), " ".join(words[: kept + 4])], 100 + len(rows))
+    found = values(jaccard.near_duplicate_groups(documents(rows), count_links=True))
     assert found == in_order(plain.near_duplicate_groups(rows, 5, FOUR_FIFTHS))
     assert [row[0] - row[2] for row in found if row[0] in range(100, 200)] == [0, 1, 0, 0] * 6
 
@@ -54,7 +54,8 @@ def test_large_groups_chains_and_near_misses_across_tiles(documents, width, thre
     chain = prose("chain", 600).split()
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 400, 10)]
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
-    found = jaccard.near_duplicate_groups(documents(rows), width, float(threshold), 1500, 8000)
+    small = {"tile_shingles": 1500, "shard_bytes": 8000, "count_links": True}
+    found = jaccard.near_duplicate_groups(documents(rows), width, float(threshold), **small)
     assert values(found) == in_order(plain.near_duplicate_groups(rows, width, threshold))
 
 

@@ -11,20 +11,17 @@ from tests.llm.corpora import ODD, in_order, prose
 
 
 def expected(rows, window):
-    sequences = [plain.words(text) for _, text in rows]
-    return in_order(
-        (doc_id, len(words), sum(b - a for a, b in spans), spans, " ".join(plain.outside(words, spans)))
-        for (doc_id, _), words, spans in zip(rows, sequences, plain.repeated_spans(sequences, window))
-    )
+    return in_order(plain.removals(rows, window, plain.words, " ".join))
 
 
 def test_a_passage_goes_from_exactly_the_windows_length_at_any_alignment(documents):
     rows = [*ODD]
     for shift in range(19):
         for length in (34, 35):
+            passage = prose(f"{shift}+{length}", length)
             for lead in (shift, 2 * shift + 1):
-                parts = prose(f"a{len(rows)}", lead), prose(f"{shift}+{length}", length), f"z{len(rows)}"
-                rows.append((100 + len(rows), " ".join(parts)))
+                doc_id = 100 + len(rows)
+                rows.append((doc_id, f"{prose(doc_id, lead)} {passage} end{doc_id}"))
     found = values(remove_repeated_passages(documents(rows)))
     assert found == expected(rows, 35)
     assert [row[2] for row in found if row[0] in range(100, 200)] == [0, 0, 35, 35] * 19

@@ -19,11 +19,7 @@ REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xfe", b"a" * 9, b"\0" * 1
 
 
 def expected(rows, window):
-    sequences = [(text or "").encode() for _, text in rows]
-    return in_order(
-        (doc_id, len(data), sum(b - a for a, b in spans), spans, bytes(plain.outside(data, spans)))
-        for (doc_id, _), data, spans in zip(rows, sequences, plain.repeated_spans(sequences, window))
-    )
+    return in_order(plain.removals(rows, window, str.encode, bytes))
 
 
 @settings(deadline=None)
@@ -34,7 +30,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(text):
     assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
     before, shared = suffix_array.common_prefixes(data, order)
     assert before[order[1:]].tolist() == order[:-1].tolist()
-    assert shared.tolist() == [len(commonprefix([text[a:], text[b:]])) for a, b in enumerate(before)]
+    prefixes = [commonprefix([text[own:], text[other:]]) for own, other in enumerate(before)]
+    assert shared.tolist() == list(map(len, prefixes))
 
 
 @settings(deadline=None)
@@ -46,7 +43,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(text):
 def test_merging_shards_finds_what_one_suffix_array_would(segments, residents, limit):
     text = b"".join(segment + b"\xff" for segment in segments)
     offsets = offsets_of([len(segment) + 1 for segment in segments])
-    found = suffix_dedup.repeated_windows(np.frombuffer(text, np.uint8), offsets, residents, 4, limit)
+    data = np.frombuffer(text, np.uint8)
+    found = suffix_dedup.repeated_windows(data, offsets, residents, 4, limit)
     windows = [text[at : at + 4] for at in range(len(text))]
     assert found.tolist() == [b"\xff" not in one and windows.count(one) > 1 for one in windows]
 
