@@ -5,9 +5,13 @@ folder as Parquet and read back, so a lost executor never costs more than a part
 Every stage but the last returns the columns that it was given. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill import build_session
 from hoopmill.llm import bpe, exact_dedup, jaccard, language_id, mixing
 from hoopmill.llm.corpus import in_fold, spread
 from hoopmill.llm.queries import ENCODING_RANKS, LANGUAGE_TEST_FOLD, read_documents, tokenizer_file
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
