@@ -1,6 +1,6 @@
 """Numpy and Arrow idioms that the operators' tasks share.
 
-Ragged data is held as flat values and *offsets*: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
+Ragged data is flat values with *offsets*: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

@@ -35,7 +35,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the least of them."""
     least = aggregate_apart(edges, ["high"], F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
+    handed = "if(low = least, high, low) AS high"
+    return edges.join(least, "high").selectExpr(handed, "least AS low")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -24,7 +24,7 @@ from hoopmill.llm.arrays import (
 
 # A context reaches back to the blank before the word, but over at least and at most so many bytes.
 _LEAST_CONTEXT, LONGEST_CONTEXT = 2, 6
-# The bytes that each predictor sees at most, and how many bits smaller than the largest its table is.
+# The most bytes that each predictor sees, and by how many bits its table is below the largest.
 _PREDICTORS = ((1, 6), (3, 2), (4, 1), (6, 0))
 _EVIDENCE_STEPS = (1, 4, 32)
 _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2
@@ -154,7 +154,7 @@ def passage_bits(
     events: np.ndarray,
     offsets: np.ndarray,
 ) -> np.ndarray:
-    """The bits that each passage of events costs. Each starts afresh from the fitted ``weights``."""
+    """The bits that each passage of events costs, starting afresh from the fitted ``weights``."""
     kinds, which = distinct(events)
     odds, gates, bits, steps = _opinions(predictors, table, kinds.to_numpy())
     odds *= weights.take(gates, axis=0)

@@ -17,12 +17,12 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def row_tag() -> Column:
-    """With ``doc_id``, this tells apart rows whose id is null or repeated but whose texts differ."""
+    """With ``doc_id``, this tells apart different texts whose id is null or repeated."""
     return F.xxhash64("doc_id", "text")
 
 
 def in_fold(modulus: int, remainder: int) -> Column:
-    """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id is in every fold."""
+    """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder; true for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return F.coalesce(checksum % modulus == remainder, F.lit(True))
 

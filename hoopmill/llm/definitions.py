@@ -72,7 +72,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
     WHERE q.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored
 QUALIFY rank <= 5

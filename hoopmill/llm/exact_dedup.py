@@ -24,7 +24,7 @@ _LOOKED_UP = "doc_id long, tag long, digest binary, winner long"
 
 
 def build_index(history: DataFrame, keys_per_shard: int = 8192) -> DataFrame:
-    """The index of a table of documents. Of equal texts the largest id wins; null ids are skipped."""
+    """The index of some documents. Of equal texts the largest id wins; null ids are skipped."""
     return _index(_digests(history), keys_per_shard)
 
 
@@ -154,7 +154,7 @@ def _look_up(digests: DataFrame, index: DataFrame, rows_per_group: int) -> DataF
 
 
 def _refuted(found: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
-    """The digests whose winner lacks the bytes of a row that it would replace, as in a stale index."""
+    """The digests whose winner lacks the bytes of a row that it would replace."""
     claims = found.where("winner IS NOT NULL AND winner IS DISTINCT FROM doc_id").select(
         F.struct("doc_id", "tag").alias("key"), "digest", "winner"
     )

@@ -55,7 +55,7 @@ def train_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageMo
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
     The model takes half a megabyte for each language and is sent to every executor, so more than
-    ``max_languages`` labels raise ``ValueError``. A label whose texts have no letter is not learned.
+    ``max_languages`` labels raise ``ValueError``. A label without any letter is not learned.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     rows = rows.where("lang IS NOT NULL")
@@ -84,10 +84,10 @@ def language_mixture(
 ) -> Column:
     """A struct of a text's main ``lang``, its share of the words as ``score``, and ``languages``.
 
-    Up to ``max_mixed`` components are chosen; each costs ``penalty * log(1 + words)``. ``languages``
-    lists the learned ones with their shares, largest first. A text without a letter, or any text if
-    nothing was learned, is ``und`` with score 0. A text that is all background gets the nearest
-    language with score 0. Ties go to the language with more training text, then by name.
+    Up to ``max_mixed`` components are chosen, at a cost of ``penalty * log(1 + words)`` each.
+    ``languages`` lists the learned ones with their shares, largest first. A text without a letter,
+    or any text if nothing was learned, is ``und`` with score 0. One that is all background gets the
+    nearest language with score 0. Ties go to the language with more training text, then by name.
     """
     limit = min(_SLICE_BYTES, 8 * _SLICE_BYTES // (len(model.languages) + 1))
 

@@ -13,11 +13,12 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopmill.llm.corpus import whole_text
 from hoopmill.llm.words import WORD_PATTERN
+from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
 
 _BISECTIONS = 60
@@ -148,8 +149,7 @@ def _block_visits(placed: DataFrame, sources: DataFrame, seed: int) -> DataFrame
     )
     start = F.col("epoch") * F.col("source_tokens") + _sum_before("block_tokens", order)
     return (
-        placed.groupBy("pool", "block")
-        .agg(F.sum("n_tokens").alias("block_tokens"))
+        aggregate_apart(placed, ["pool", "block"], F.sum("n_tokens").alias("block_tokens"))
         .join(sources, "pool")
         .withColumn("epoch", F.explode(F.expr("sequence(0, int(quota DIV source_tokens))")))
         .withColumn("block_start", start)
@@ -164,7 +164,7 @@ def _key() -> Column:
     return F.struct(doc_id.alias("doc_id"), source.alias("source"), tag.alias("tag")).alias("key")
 
 
-def _sum_before(column: str, order: Window) -> Column:
+def _sum_before(column: str, order: WindowSpec) -> Column:
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(column).over(so_far) - F.col(column)
 

@@ -21,7 +21,7 @@ class PerfectHash:
     bits: bytes
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of each key. A foreign key gets -1 or another's slot, so compare what is there."""
+        """The slot of each key. A foreign key gets -1 or another's slot, so check its content."""
         bits = np.unpackbits(np.frombuffer(self.bits, np.uint8)).view(bool)
         slot_of_bit = np.cumsum(bits) - 1
         slots, seeking, start = np.full(len(keys), -1), np.arange(len(keys)), 0

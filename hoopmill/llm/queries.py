@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, with digests in place of large values."""
+"""Each operator applied to a whole table of a data folder, with digests for large values."""
 
 import os
 

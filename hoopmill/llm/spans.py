@@ -11,7 +11,9 @@ SPANS = "array<struct<start: long, stop: long>>"
 class Removal:
     """The union of some spans of the rows with these ``offsets``; each span counts from its row."""
 
-    def __init__(self, offsets: np.ndarray, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray):
+    def __init__(
+        self, offsets: np.ndarray, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ):
         # A gap of one between the rows keeps spans of neighbours from touching.
         origins = offsets + np.arange(len(offsets))
         starts, stops = np.sort(origins[rows] + starts), np.sort(origins[rows] + stops)

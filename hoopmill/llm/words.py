@@ -47,7 +47,8 @@ def hash_words(words: pa.Array) -> np.ndarray:
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-    content = lanes[starts[word] + skipped] & _FIRST_BYTES.take(lengths[word] - skipped, mode="clip")
+    content = lanes[starts[word] + skipped]
+    content &= _FIRST_BYTES.take(lengths[word] - skipped, mode="clip")
     placed = mix(content + skipped.view(np.uint64) * GOLDEN)
     hashes[long] += row_sums(placed, offsets_of(further), np.uint64)
     return mix(hashes)

@@ -32,7 +32,7 @@ ODD = [
     (1, None),
     (2, ""),
     (3, " \t\n\x0b\x0c\r"),
-    (4, "Ünïcode words　中文 😀\x00 <|endoftext|>'ll  \x1c\x85"),
+    (4, "Ünïcode words\u3000中文 😀\x00 <|endoftext|>'ll  \x1c\x85"),
     (None, prose(1, 60)),
     (None, prose(2, 60)),
     (None, None),

@@ -49,7 +49,7 @@ def test_only_ascii_white_space_parts_words(texts):
 
 
 def test_a_words_hash_depends_on_all_its_bytes_and_on_nothing_else():
-    distinct = [filler * size + end for filler in "a\x00" for size in range(1, 40) for end in ("", "b")]
+    distinct = [one * size + end for one in "a\0" for size in range(1, 40) for end in ("", "b")]
     distinct += ["x" * 8 + "a" * 8 + "b" * 8, "x" * 8 + "b" * 8 + "a" * 8]
     forwards, backwards = (words.hash_words(pa.array(distinct[::step])) for step in (1, -1))
     assert len(set(forwards.tolist())) == len(distinct)

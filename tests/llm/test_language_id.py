@@ -17,8 +17,8 @@ SYLLABLES = {
 
 
 def speech(language, seed, length):
-    draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 3))) for _ in range(length))
+    draw, syllables = random.Random(seed), SYLLABLES[language]
+    words = ("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(length))
     return " ".join(words) + ". "
 
 
@@ -45,7 +45,8 @@ def test_unseen_texts_of_one_language_are_not_taken_for_mixtures(model):
     for name in SYLLABLES:
         texts = [speech(name, 100 + length, length) for length in (1, 3, 30, 30_000)]
         found = predictions(model, *texts, texts[2].upper(), texts[2].replace(" ", "!!! 42 "))
-        assert [(one["lang"], one["score"], shares(one)) for one in found] == [(name, 1, {name: 1})] * 6
+        for one in found:
+            assert (one["lang"], one["score"], shares(one)) == (name, 1, {name: 1})
 
 
 def test_proportions_are_recovered_and_a_stray_word_does_not_pay_its_penalty(model):
@@ -66,7 +67,7 @@ def test_a_prediction_does_not_depend_on_the_other_texts(model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_foreign_ones_score_nothing(model):
-    found = predictions(model, "", " \n", "12 + ³ 😀 …", "́ ́!", "ελληνικά γράμματα")
+    found = predictions(model, "", " \n", "12 + ³ 😀 …", "\u0301 \u0301!", "ελληνικά γράμματα")
     assert [one["lang"] == "und" for one in found] == [True] * 4 + [False]
     assert {(one["score"], len(one["languages"])) for one in found} == {(0, 0)}
 

@@ -1,6 +1,7 @@
 """Temperature mixing: the weights, and the draws that realise them."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -66,7 +67,8 @@ def test_each_source_fills_its_quota_epoch_by_epoch_and_block_by_block(documents
 
 def test_the_draws_depend_on_the_seed_but_not_on_the_partitions(documents):
     def drawn(rows, parts, seed):
-        return values(mixing_schedule(documents(rows, parts), Recipe(seed=seed)), "doc_id", "position")
+        schedule = mixing_schedule(documents(rows, parts), Recipe(seed=seed))
+        return values(schedule, "doc_id", "position")
 
     assert drawn(SKEWED, 1, 0) == drawn(SKEWED[::-1], 5, 0) != drawn(SKEWED, 1, 1)
 
@@ -83,4 +85,4 @@ def test_given_sizes_are_used_and_no_python_runs(documents, capsys):
     schedule = mixing_schedule(documents([(1, ""), (None, "x"), (3, "")]), tokens=F.col("doc_id"))
     assert values(schedule, "doc_id", "n_tokens", "quota") == [(1, 1, 4), (3, 3, 4)]
     schedule.explain()
-    assert not {"Python", "Arrow", "Pandas"} & set(capsys.readouterr().out.replace("Eval", " ").split())
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

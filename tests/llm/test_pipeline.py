@@ -1,12 +1,14 @@
 """The pipeline, stage by stage and as a whole."""
 
 import hashlib
+import re
+from importlib.resources import files
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from hoopmill.llm import definitions
+from hoopmill.llm import definitions, queries
 from tests.builders import values
 from tests.comparison import connect
 from tests.llm.corpora import ODD
@@ -43,17 +45,27 @@ def test_a_stage_gives_no_rows_for_none(spark, documents, name, step):
 
 
 def test_the_pipeline_ends_with_the_tokens_of_one_document_per_group(
-    spark, small_dir, library_encoding
+    spark, small_dir, library_encoding, tmp_path
 ):
     table = pq.read_table(f"{small_dir}/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
     with connect(small_dir) as database:
         groups = {row[0]: row[2] for row in database.sql(definitions.NEAR_DUPLICATES).fetchall()}
 
-    rows = corpus_pipeline.run(spark, small_dir).collect()
+    corpus_pipeline.main([small_dir, str(tmp_path / "tokens")])
+    rows = spark.read.parquet(str(tmp_path / "tokens")).collect()
     drawn = {row.doc_id for row in rows}
     assert len(rows) > len(drawn) == len({groups[doc_id] for doc_id in drawn})
     assert len(drawn) > 0.85 * len(set(groups.values()))
     for doc_id, ids, n_tokens, digest in rows:
         assert (ids, n_tokens) == (library_encoding.encode_ordinary(texts[doc_id]), len(ids))
         assert digest == hashlib.sha256(texts[doc_id].encode()).hexdigest()
+
+
+def test_the_guides_example_runs(spark, small_dir):
+    guide = (files("hoopmill.llm") / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    corpus = queries.read_documents(spark, small_dir)
+    names = {"docs": corpus, "archive": corpus.where("doc_id < 100")}
+    exec(example, names)
+    assert 100 <= min(values(names["fluent"], "doc_id"))

@@ -19,8 +19,8 @@ from tests.builders import values
 from tests.llm.corpora import ODD, in_order
 
 FRAGMENTS = [
-    *("'", "'s", "'re", "'l", "'T", "l", "e", " ", "  ", "\n", "\t", "\xa0", "　", "\x85"),
-    *("\x1c", "\x00", "the", "é", "́", "1", "²", "!", "中", "😀", "<|endoftext|>", "<|end"),
+    *("'", "'s", "'re", "'l", "'T", "l", "e", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85"),
+    *("\x1c", "\x00", "the", "é", "\u0301", "1", "²", "!", "中", "😀", "<|endoftext|>", "<|end"),
 ]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 # Each length around the widths of the matrices, and pieces far beyond the widest.

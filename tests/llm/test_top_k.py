@@ -39,9 +39,9 @@ def test_pruning_loses_nothing_whatever_the_ties_and_magnitudes(width, size):
 def test_odd_vectors_in_many_blocks(spark, k):
     usable = list(enumerate(np.random.default_rng(0).uniform(-1, 1, (40, 20)).tolist()))
     usable += [usable[0], (41, usable[1][1]), (42, []), (44, [-1e-9, 0.5])]
-    broken = [(None, [1.0]), (50, None), (52, [None]), (54, [math.nan]), (56, [-math.inf]), (58, [1e30])]
-    rows = [(*row, "extra", "extra") for row in usable + broken]
-    table = spark.createDataFrame(rows, "vec_id int, embedding array<double>, vector string, rank string")
+    broken = [(None, [1.0]), *enumerate([None, [None], [math.nan], [-math.inf], [1e30]], start=50)]
+    schema = "vec_id int, embedding array<double>, vector string, rank string"
+    table = spark.createDataFrame([(*row, "extra", "extra") for row in usable + broken], schema)
     vectors = top_k.quantize(table)
     found = top_k.top_k(vectors.where("vec_id % 2 = 0"), vectors, k, block_values=10 * max(20, k))
 
