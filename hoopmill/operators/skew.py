@@ -27,11 +27,13 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Dat
     """
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
-    oversized = materialize(oversized)
-    found = oversized.count()
-    if found == 0:
+    found = oversized.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(found) == 0:
         return rows, None
-    keys = broadcast_if_few(oversized, found)
+    if len(found) <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(rows.sparkSession.createDataFrame(found, oversized.schema))
+    else:
+        keys = materialize(oversized)
     return rows.join(keys, list(group), "left_anti"), rows.join(keys, list(group), "left_semi")
 
 
