@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.text import format_record
-from hoopmill.operators.ordering import number_runs
+from hoopmill.operators.ordering import accumulate, number_runs
 from hoopmill.sources.scratch import materialize
 
 # Teams per conference in the bracket. The top seed meets the last one in the first round.
@@ -12,6 +12,7 @@ BRACKET_SIZE = 8
 
 # One team's way through one season's playoffs.
 CAMPAIGN = ["season", "team_id"]
+_GAME_ORDER = ["game_date", "game_id"]
 
 
 def playoff_rounds(games: DataFrame) -> DataFrame:
@@ -19,11 +20,8 @@ def playoff_rounds(games: DataFrame) -> DataFrame:
 
     Any result but ``W`` is a loss, and a series is won by having more wins than losses.
     """
-    order = ["game_date", "game_id"]
-    results = games.select(*CAMPAIGN, *order, "opponent_team_id", "win_loss")
     return (
-        number_runs(results, CAMPAIGN, order, "opponent_team_id", "round_no")
-        .withColumn("round_no", F.expr("int(round_no)"))
+        _with_round(games)
         .groupBy(*CAMPAIGN, "round_no", "opponent_team_id")
         .agg(
             F.expr("count_if(win_loss = 'W') AS wins"),
@@ -35,6 +33,21 @@ def playoff_rounds(games: DataFrame) -> DataFrame:
     )
 
 
+def series_comebacks(games: DataFrame, min_deficit: int = 2) -> DataFrame:
+    """The :func:`playoff_rounds` that were won after trailing by at least ``min_deficit`` games."""
+    steps = _with_round(games).selectExpr("*", "if(win_loss = 'W', -1L, 1L) AS behind")
+    return (
+        accumulate(steps, [*CAMPAIGN, "round_no"], _GAME_ORDER, {"behind": F.sum})
+        .groupBy(*CAMPAIGN, "round_no", "opponent_team_id")
+        .agg(
+            F.expr("count_if(win_loss = 'W') AS wins"),
+            F.expr("count_if(win_loss IS DISTINCT FROM 'W') AS losses"),
+            F.expr("greatest(max(behind), 0) AS largest_deficit"),
+        )
+        .where(F.expr("wins > losses") & (F.col("largest_deficit") >= min_deficit))
+    )
+
+
 def top_seeds(standings: DataFrame) -> DataFrame:
     """The standings rows that lead their conference."""
     return standings.where("conference_rank = 1")
@@ -159,6 +172,12 @@ def elimination_chains(rounds: DataFrame) -> DataFrame:
     )
 
 
+def _with_round(games: DataFrame) -> DataFrame:
+    results = games.select(*CAMPAIGN, *_GAME_ORDER, "opponent_team_id", "win_loss")
+    numbered = number_runs(results, CAMPAIGN, _GAME_ORDER, "opponent_team_id", "round_no")
+    return numbered.withColumn("round_no", F.expr("int(round_no)"))
+
+
 def _jump(chains: DataFrame) -> DataFrame:
     onward = chains.selectExpr(
         "season", "team_id AS target", "struct(target, links, finished) AS onward"

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmill.operators import form, games, matchups, ratings, schedule, streaks, teams
+from hoopmill.operators import form, games, matchups, outlook, ratings, schedule, streaks, teams
 from hoopmill.plans import form_update, game_history, game_loads
 from hoopmill.queries import ingestion
 from hoopmill.sources import tables
@@ -143,6 +143,23 @@ def back_to_back_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.rest_splits(_finished(spark, data_dir))
 
 
+def expected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team-season's wins against those that its points predict, with its close games."""
+    return outlook.expected_wins(_finished(spark, data_dir))
+
+
+def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each team's opponents of a season beat other teams."""
+    return outlook.schedule_strength(_finished(spark, data_dir))
+
+
+def pregame_form(
+    spark: SparkSession, data_dir: str, min_games: int = outlook.MIN_GAMES
+) -> DataFrame:
+    """Both sides of every game, played or scheduled, with their form and rest as of the eve."""
+    return outlook.pregame_form(read_table(spark, data_dir, tables.RAW_GAMES), min_games)
+
+
 def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that refetching made to a game's scores or status."""
     landed = ingestion.pair_team_games(spark, data_dir)

@@ -25,6 +25,12 @@ def playoff_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return playoffs.playoff_rounds(read_table(spark, data_dir, tables.RAW_PLAYOFF_GAMES))
 
 
+def series_comebacks(spark: SparkSession, data_dir: str, min_deficit: int = 2) -> DataFrame:
+    """The playoff series that a team won after trailing by two games or more."""
+    games = read_table(spark, data_dir, tables.RAW_PLAYOFF_GAMES)
+    return playoffs.series_comebacks(games, min_deficit)
+
+
 def playoff_elimination_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who knocked out whom, from each playoff team to the team left standing."""
     return playoffs.elimination_chains(playoff_rounds(spark, data_dir))

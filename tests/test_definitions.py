@@ -23,6 +23,7 @@ SIZE_DEPENDENT = (
     "team_strength_ratings",
     "score_corrections",
     "playoff_rounds",
+    "series_comebacks",
     "player_directory",
     "upsetting_teams",
     "run_gate_audit",
