@@ -26,6 +26,7 @@ from hoopmill.llm.arrays import (
     binary_array,
     byte_layout,
     byte_windows,
+    distinct,
     list_layout,
     mix,
     offsets_of,
@@ -70,9 +71,8 @@ def remove_repeated_bytes(
     """
     if not 1 <= window <= shard_bytes <= MAX_BYTES // 4 or max_visitors < 1:
         raise ValueError(f"need 1 <= window <= shard_bytes <= {MAX_BYTES // 4} and max_visitors > 0")
-    rows = texts(docs).select(
-        "doc_id", row_tag().alias("tag"), F.col("text").cast("binary").alias("content")
-    )
+    rows = texts(docs).withColumn("tag", row_tag())
+    rows = rows.selectExpr("doc_id", "tag", "0L AS start", "binary(text) AS content")
     repeats = _repeats(rows, window, 2 * window // 3 + 1, max_visitors, shard_bytes)
     key = F.struct("doc_id", "tag").alias("key")
     spans = repeats.groupBy(key).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
@@ -85,7 +85,7 @@ def remove_repeated_bytes(
 def _repeats(
     rows: DataFrame, window: int, reach: int, max_visitors: int, shard_bytes: int
 ) -> DataFrame:
-    """Spans of each row's ``content`` that repeated windows cover.
+    """The spans that repeated windows cover, in rows whose ``content`` lies at ``start`` in a text.
 
     A window chooses its anchor among ``reach`` places, so a smaller reach means a longer anchor.
     """
@@ -123,23 +123,16 @@ def _crowded_repeats(
     pieces: DataFrame, window: int, reach: int, max_visitors: int, shard_bytes: int
 ) -> DataFrame:
     """A piece with a copy is repeated as a whole. One of each is searched for the rest."""
-    identity = F.struct(
-        F.xxhash64("content").alias("doc_id"), F.xxhash64(F.lit(0), "content").alias("tag")
-    ).alias("piece")
-    copies = pieces.groupBy("content").count().select(identity, "content", "count")
-    copies = stage(copies.select("piece.*", "content", "count"), "crowded")
-    repeats = copies.where("count > 1").selectExpr(
-        "doc_id", "tag", "0L AS start", "bigint(octet_length(content)) AS stop"
-    )
-    if reach > 1:
-        shorter = -(-reach // _LENGTHENING)
-        repeats = repeats.unionByName(_repeats(copies, window, shorter, max_visitors, shard_bytes))
-    within = repeats.select(F.struct("doc_id", "tag").alias("piece"), "start", "stop").distinct()
-    return (
-        pieces.select(identity, "doc_id", "tag", F.col("start").alias("origin"))
-        .join(within, "piece")
-        .selectExpr("doc_id", "tag", "origin + start AS start", "origin + stop AS stop")
+    place = F.min(F.struct("doc_id", "tag", "start")).alias("place")
+    kinds = pieces.groupBy("content").agg(place, F.count("*").alias("copies"))
+    kinds = stage(kinds.select("place.*", "content", "copies"), "crowded")
+    copied = pieces.join(kinds.where("copies > 1"), "content", "left_semi").selectExpr(
+        "doc_id", "tag", "start", "start + octet_length(content) AS stop"
     )
+    if reach == 1:
+        return copied
+    shorter = -(-reach // _LENGTHENING)
+    return copied.unionByName(_repeats(kinds, window, shorter, max_visitors, shard_bytes))
 
 
 def _segments(rows: DataFrame, window: int, windows_each: int) -> DataFrame:
@@ -148,7 +141,7 @@ def _segments(rows: DataFrame, window: int, windows_each: int) -> DataFrame:
     cuts = F.transform(
         F.sequence(F.lit(0), last, F.lit(windows_each)),
         lambda start: F.struct(
-            start.cast("long").alias("start"),
+            (F.col("start") + start).alias("start"),
             F.substring("content", start + 1, windows_each + window - 1).alias("content"),
         ),
     )
@@ -195,17 +188,20 @@ def _routes(anchors: DataFrame, max_visitors: int) -> DataFrame:
 
 
 def _pieces(segments: pa.Table, routes: pa.Table, window: int) -> pa.Table:
+    """The bytes of the runs that leave a shard. It sees its own copies, so each piece goes once."""
     row = pc.index_in(routes["segment"], segments["segment"]).to_numpy()
     data, offsets = byte_layout(segments["content"])
     firsts, lengths = routes["first"].to_numpy(), routes["windows"].to_numpy() + window - 1
     cuts = pa.LargeListViewArray.from_arrays(offsets[row] + firsts, lengths, data)
+    contents, which = distinct(binary_array(cuts.flatten().to_numpy(), offsets_of(lengths)))
+    once = np.unique(which, return_index=True)[1]
     return pa.table(
         {
-            "home": routes["home"],
-            "doc_id": segments["doc_id"].take(row),
-            "tag": segments["tag"].take(row),
-            "start": segments["start"].to_numpy()[row] + firsts,
-            "content": binary_array(cuts.flatten().to_numpy(), offsets_of(lengths)),
+            "home": routes["home"].take(once),
+            "doc_id": segments["doc_id"].take(row[once]),
+            "tag": segments["tag"].take(row[once]),
+            "start": (segments["start"].to_numpy()[row] + firsts)[once],
+            "content": contents,
         }
     )
 
