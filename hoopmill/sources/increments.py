@@ -38,7 +38,7 @@ class Increment:
         self._is_small = sum(row[2] for row in found) <= MAX_BROADCAST_KEYS
         self._keys = F.broadcast(rows.select(*key)) if self._is_small else rows.select(*key)
         # Parquet's own statistics then skip the files whose ids lie elsewhere.
-        ends = [end for row in found for end in row[3:]] or [None]
+        ends = [end for row in found for end in row[3:] if end is not None] or [None]
         self._in_range = F.col(key[0]).between(min(ends), max(ends))
 
     def may_match(self, partition: Partition) -> bool:
