@@ -7,8 +7,9 @@ The predictors' counts are hashed into tables whose size is a parameter, so they
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import (
-    binary_array,
     byte_layout,
     list_array,
     list_layout,
@@ -26,7 +26,6 @@ from hoopmill.llm.arrays import (
     ranges,
     row_numbers,
     row_sums,
-    run_offsets,
     slices,
     small_batches,
 )
@@ -43,10 +42,11 @@ from hoopmill.sources.scratch import stage
 
 # Adaptation starts afresh after so many bytes, which bounds the memory that a long text takes.
 _PASSAGE_BYTES = 1 << 15
-_SCORING_BYTES = 1 << 20
-_COUNTING_BYTES = 4 << 20
+_SCORING_BYTES = 1 << 19
+_EVENT_BYTES = 3 << 20
+_SLICE_BYTES = 8 << 20
 _MIXER_DOC_BYTES = 1 << 13
-_STRIPE_BITS = 16
+_STRIPE = 1 << 16
 _TASKS_PER_SUM = 1024
 _PARTIAL_COUNTS = "stripe long, places binary, counts binary"
 _SCORED = (
@@ -115,7 +115,7 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
-        for batch in small_batches(batches, "text", _COUNTING_BYTES):
+        for batch in small_batches(batches, "text", _SLICE_BYTES):
             words, word_offsets = _tokens(batch["text"])
             place = pc.index_in(words, common["word"]).fill_null(len(common)).to_numpy()
             rare = place == len(common)
@@ -182,7 +182,7 @@ def _text_bits(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", 4 * _COUNTING_BYTES):
+    for batch in small_batches(batches, "text", _SLICE_BYTES):
         yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[0]).flatten(), ["word", "n"])
 
 
@@ -191,20 +191,20 @@ def _decision_counts(rows: DataFrame, predictors: Predictors) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(2 * predictors.slots, np.int64)
-        for batch in small_batches(batches, "text", _COUNTING_BYTES):
+        for batch in small_batches(batches, "text", _SLICE_BYTES):
             words, word_offsets = _tokens(batch["text"])
             data, offsets = _stream(words)
-            cuts = np.linspace(0, len(data), len(data) // (2 * _COUNTING_BYTES) + 2, dtype=np.int64)
-            for start, stop in zip(cuts, cuts[1:]):
+            cuts = np.linspace(0, len(data), len(data) // _EVENT_BYTES + 2, dtype=np.int64)
+            for start, stop in pairwise(cuts):
                 predictors.count(counters, byte_events(data, offsets[word_offsets], start, stop))
-        yield _stripes(counters, 0)
+        for stripe, first in enumerate(range(0, len(counters), _STRIPE)):
+            yield _packed(stripe, counters[first : first + _STRIPE])
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << _STRIPE_BITS, np.int64)
-        for part in parts:
-            places, counts = _counted_places(part)
-            np.add.at(counters, places % len(counters), counts)
-        yield _stripes(counters, part["stripe"][0].as_py())
+        counters = np.zeros(_STRIPE, np.int64)
+        for stripe, places, counts in _unpacked(parts):
+            counters[places] += counts
+        yield _packed(stripe, counters)
 
     stripes = (
         rows.select("text")
@@ -216,23 +216,18 @@ def _decision_counts(rows: DataFrame, predictors: Predictors) -> np.ndarray:
         .applyInArrow(add_up, _PARTIAL_COUNTS)
     )
     total = np.zeros(2 * predictors.slots, np.int64)
-    places, counts = _counted_places(stripes.toArrow())
-    total[places] = counts
+    for stripe, places, counts in _unpacked(stripes.toArrow().to_batches()):
+        total[stripe * _STRIPE :][places] = counts
     return total
 
 
-def _stripes(counters: np.ndarray, first_stripe: int) -> pa.RecordBatch:
-    places = np.flatnonzero(counters)
-    offsets = run_offsets(places >> _STRIPE_BITS)
-    columns = {
-        "stripe": first_stripe + (places[offsets[:-1]] >> _STRIPE_BITS),
-        "places": binary_array(places.astype("<u2"), offsets),
-        "counts": binary_array(counters[places].astype("<i8"), offsets),
-    }
-    return pa.record_batch(columns)
+def _packed(stripe: int, counters: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(counters)
+    places, counts = used.astype("<u2").tobytes(), counters[used].astype("<i8").tobytes()
+    return pa.record_batch({"stripe": [stripe], "places": [places], "counts": [counts]})
 
 
-def _counted_places(stripes: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    places, offsets = byte_layout(stripes["places"])
-    starts = np.repeat(stripes["stripe"].to_numpy() << _STRIPE_BITS, np.diff(offsets) // 2)
-    return starts + places.view("<u2"), byte_layout(stripes["counts"])[0].view("<i8")
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for stripe, places, counts in zip(batch["stripe"], batch["places"], batch["counts"]):
+            yield stripe.as_py(), np.frombuffer(places, "<u2"), np.frombuffer(counts, "<i8")
