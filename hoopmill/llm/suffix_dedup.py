@@ -226,35 +226,56 @@ def repeated_windows(
     The first ``residents`` segments are indexed first. No suffix array exceeds ``limit`` bytes.
     """
     starts, lengths = offsets[:-1], np.diff(offsets)
-    strings = byte_windows(data, f"S{window}")
+    strings, counts = byte_windows(data, f"S{window}"), lengths - window
     repeated = np.zeros(len(data), bool)
     waiting = np.arange(len(starts))
     while len(waiting):
         taken = next(slices(offsets_of(lengths[waiting[: residents or None]]), limit)).stop
         indexed, waiting, residents = waiting[:taken], waiting[taken:], 0
         origin = ranges(starts[indexed], lengths[indexed])
-        shard = data.take(origin)
-        order = sort_suffixes(shard)
+        shard = _Shard(data.take(origin), window)
+        repeated[origin[shard.own_repeats(offsets_of(lengths[indexed]))]] = True
 
-        before, shared = common_prefixes(shard, order)
-        twice = np.flatnonzero(shared >= window)
-        ends = offsets_of(lengths[indexed])
-        twice = twice[twice + window < ends[np.searchsorted(ends, twice, "right")]]
-        repeated[origin[twice]] = repeated[origin[before[twice]]] = True
-
-        own_strings = byte_windows(shard, f"S{window}")[:-1]
         unsettled = np.zeros(len(waiting), bool)
-        for some in slices(offsets_of(lengths[waiting] - window), _NEEDLES_AT_ONCE):
-            counts = lengths[waiting[some]] - window
-            places = ranges(starts[waiting[some]], counts)
-            asking = places[~repeated[places]]
-            found = find_strings(own_strings, order, strings[asking])
-            repeated[asking[found >= 0]] = repeated[origin[found[found >= 0]]] = True
-            unsettled[some] = row_sums(repeated[places], offsets_of(counts)) < counts
+        for some in slices(offsets_of(counts[waiting]), _NEEDLES_AT_ONCE):
+            runs = offsets_of(counts[waiting[some]])
+            places = ranges(starts[waiting[some]], np.diff(runs))
+            found = shard.find(strings, places, runs)
+            repeated[places[found >= 0]] = repeated[origin[found[found >= 0]]] = True
+            unsettled[some] = row_sums(~repeated[places], runs) > 0
         waiting = waiting[unsettled]
     return repeated
 
 
+class _Shard:
+    """Some bytes with their suffix array."""
+
+    def __init__(self, data: np.ndarray, window: int):
+        self._data, self._window = data, window
+        self._strings = byte_windows(data, f"S{window}")[:-1]
+        self._order = sort_suffixes(data)
+
+    def own_repeats(self, offsets: np.ndarray) -> np.ndarray:
+        """Where windows begin that lie within a segment and that the shard holds twice."""
+        before, shared = common_prefixes(self._data, self._order)
+        twice = np.flatnonzero(shared >= self._window)
+        twice = twice[twice + self._window < offsets[np.searchsorted(offsets, twice, "right")]]
+        return np.concatenate([twice, before[twice]])
+
+    def find(self, strings: np.ndarray, places: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Where the shard holds the window at each place, or -1; each run's places are consecutive.
+
+        If a run's first and last window overlap and both match, so do all those between.
+        """
+        counts = np.diff(runs)
+        firsts = find_strings(self._strings, self._order, strings[places[runs[:-1]]])
+        lasts = self._strings[np.minimum(firsts + counts, len(self._strings)) - 1]
+        whole = (firsts >= 0) & (counts <= self._window) & (lasts == strings[places[runs[1:] - 1]])
+        found, rest = ranges(firsts, counts), np.repeat(~whole, counts)
+        found[rest] = find_strings(self._strings, self._order, strings[places[rest]])
+        return found
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "content", 4 << 20):
         data, offsets = byte_layout(batch["content"])
