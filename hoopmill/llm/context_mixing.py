@@ -1,10 +1,10 @@
 """A context-mixing model of bytes, in the manner of the PAQ compressors.
 
-A byte is coded as a few binary decisions, by a Huffman code so that common bytes take few. For each
-decision, several predictors look up what followed the same hashed context in the training text. A
-mixer adds up their log-odds, with one set of weights for each pattern of how much evidence they
-have. While a text is scored, the weights go on learning from it, and an adaptive map corrects the
-mixed prediction. A decision is always predicted before it is learned from.
+A byte is coded as a few binary decisions, by a Huffman code for what follows the byte before. For
+each decision, several predictors look up what followed the same hashed context in the training
+text. A mixer adds up their log-odds, with one set of weights for each pattern of how much evidence
+they have. While a text is scored, the weights go on learning from it, and an adaptive map corrects
+the mixer's confidence. A decision is always predicted before it is learned from.
 """
 
 import heapq
@@ -18,6 +18,7 @@ from hoopmill.llm.arrays import (
     distinct,
     offsets_of,
     ranges,
+    row_numbers,
     row_sums,
     run_offsets,
 )
@@ -25,7 +26,7 @@ from hoopmill.llm.arrays import (
 # A context reaches back to the blank before the word, but over at least and at most so many bytes.
 _LEAST_CONTEXT, LONGEST_CONTEXT = 2, 6
 # The most bytes that each predictor sees, and by how many bits its table is below the largest.
-_PREDICTORS = ((1, 6), (3, 2), (4, 1), (6, 0))
+_PREDICTORS = ((2, 4), (3, 2), (4, 1), (6, 0))
 _EVIDENCE_STEPS = (1, 4, 32)
 _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2
 _PRIOR_COUNT = 0.4
@@ -39,27 +40,38 @@ _GAIN_RATE, _MAP_RATE = 0.0005, 0.001
 
 @dataclass(frozen=True)
 class BitCode:
-    """For each byte, the inner nodes that its code passes and the bit that it takes at each."""
+    """For each pair of bytes, the nodes that the second's code passes and its bit at each."""
 
     nodes: np.ndarray
     bits: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
 
-def huffman_code(frequencies: np.ndarray) -> BitCode:
-    """A code for all 256 bytes. Nodes are numbered from the root, so busy ones lie together."""
-    weights = frequencies + (frequencies.sum() + 1) / 2**16
+def huffman_code(pair_counts: np.ndarray) -> BitCode:
+    """A code for all 256 bytes after each byte, from a matrix of how often they follow it."""
+    distinct_rows, code_of = np.unique(pair_counts, axis=0, return_inverse=True)
+    paths = [path for counts in distinct_rows for path in _huffman_paths(counts)]
+    steps = np.frombuffer(b"".join(paths), np.uint8)
+    offsets = offsets_of([len(path) // 2 for path in paths])
+    pairs = (256 * code_of[:, None] + np.arange(256)).ravel()
+    return BitCode(steps[::2].copy(), steps[1::2].copy(), offsets[pairs], np.diff(offsets)[pairs])
+
+
+def _huffman_paths(counts: np.ndarray) -> list[bytes]:
+    """Each byte's nodes and bits in turn. Nodes count from the root, so busy ones lie together."""
+    weights = counts + (counts.sum() + 256) / 2**14
     heap = [(weight, [byte]) for byte, weight in enumerate(weights.tolist())]
     heapq.heapify(heap)
-    paths = [[] for _ in range(256)]
+    paths = [b""] * 256
     for node in reversed(range(255)):
         branches = heapq.heappop(heap), heapq.heappop(heap)
         for bit, (_, members) in enumerate(branches):
+            step = bytes([node, bit])
             for byte in members:
-                paths[byte].insert(0, (node, bit))
+                paths[byte] = step + paths[byte]
         heapq.heappush(heap, (branches[0][0] + branches[1][0], branches[0][1] + branches[1][1]))
-    nodes, bits = np.array([step for path in paths for step in path], np.uint8).T
-    return BitCode(nodes.copy(), bits.copy(), offsets_of([len(path) for path in paths]))
+    return paths
 
 
 def byte_events(data: np.ndarray, edges: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -95,21 +107,24 @@ class Predictors:
 
     def decisions(self, events: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Each predictor's slot and the bit of the events' decisions, and the events' offsets."""
-        byte = (events & 255).view(np.int64)
-        lengths = np.diff(self.code.offsets).take(byte)
-        steps = ranges(self.code.offsets.take(byte), lengths)
+        pairs = (events & 0xFFFF).view(np.int64)
+        lengths = self.code.lengths.take(pairs)
+        steps, offsets = ranges(self.code.starts.take(pairs), lengths), offsets_of(lengths)
+        event = row_numbers(offsets)
         nodes, slots, first_slot = self.code.nodes.take(steps).astype(np.int64), [], 0
         for order, smaller in _PREDICTORS:
             context = events >> 8 & np.uint64((1 << 8 * order) - 1)
             home = (context * GOLDEN >> (64 - self._bits(smaller))).view(np.int64) + first_slot
-            slots.append(np.repeat(home, lengths))
-            slots[-1] += nodes
+            slots.append(home.take(event) + nodes)
             first_slot += (1 << self._bits(smaller)) + 256
-        return slots, self.code.bits.take(steps), offsets_of(lengths)
+        return slots, self.code.bits.take(steps), offsets
 
     def count(self, counters: np.ndarray, events: np.ndarray, sign: int = 1) -> None:
-        """Add the events' decisions to the flat ``counters``, or take them out with sign -1."""
-        events = np.sort(events)
+        """Add the events' decisions to the flat ``counters``, or take them out with sign -1.
+
+        The events are left sorted.
+        """
+        events.sort()
         runs = run_offsets(events)
         for first in range(0, len(runs) - 1, 1 << 14):
             some = runs[first : first + (1 << 14) + 1]
@@ -157,7 +172,8 @@ def passage_bits(
     """The bits that each passage of events costs, starting afresh from the fitted ``weights``."""
     kinds, which = distinct(events)
     odds, gates, bits, steps = _opinions(predictors, table, kinds.to_numpy())
-    odds *= weights.take(gates, axis=0)
+    # From here on the odds are those against the bit that came. Both bits get the same treatment.
+    odds *= np.concatenate([weights, -weights]).take(gates + _GATES * bits, axis=0)
     lengths = np.diff(steps).take(which)
     sizes = row_sums(lengths, offsets)
 
@@ -172,23 +188,23 @@ def passage_bits(
     gains = np.ones((len(sizes), len(_PREDICTORS), 1), np.float32)
     corrections = np.zeros((len(sizes), 2 * _MAX_ODDS + 1), np.float32)
     rungs = (np.arange(len(sizes)) * corrections.shape[1] + _MAX_ODDS)[:, None]
-    signs, nats = (1 - 2 * bits.astype(np.int8)), np.zeros(len(sizes))
+    nats = np.zeros(len(sizes))
     for block in range(-(-sizes[0] // _BLOCK)):
         active = np.count_nonzero(sizes > block * _BLOCK)
         full = np.count_nonzero(sizes >= (block + 1) * _BLOCK)
-        now = decisions[first_blocks[:active] + block]
-        inputs, sign = odds.take(now, axis=0, mode="clip"), signs.take(now, mode="clip")
+        inputs = odds.take(decisions[first_blocks[:active] + block], axis=0, mode="clip")
         mixed = (inputs @ gains[:active])[..., 0].clip(-_MAX_ODDS, _MAX_ODDS)
         rung = np.rint(mixed).astype(np.int64) + rungs[:active]
         mixed += corrections.take(rung)
-        against = np.exp(mixed * sign)
+        against = np.exp(mixed)
         against[full:] *= np.arange(_BLOCK) < sizes[full:active, None] - block * _BLOCK
         total = against + 1
-        errors = against / total * sign
+        errors = against / total
         nats[:active] += np.log(total).sum(axis=1)
         gains[:active, :, 0] -= _GAIN_RATE * (errors[:, None] @ inputs)[:, 0]
         pulls = np.bincount(rung.ravel(), errors.ravel(), active * corrections.shape[1])
-        corrections[:active] -= _MAP_RATE * pulls.reshape(active, -1)
+        pulls = pulls.reshape(active, -1)
+        corrections[:active] -= _MAP_RATE * (pulls - pulls[:, ::-1])
     return nats[np.argsort(order)] / np.log(2)
 
 

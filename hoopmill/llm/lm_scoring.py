@@ -7,9 +7,8 @@ The predictors' counts are hashed into tables whose size is a parameter, so they
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +41,13 @@ from hoopmill.sources.scratch import stage
 
 # Adaptation starts afresh after so many bytes, which bounds the memory that a long text takes.
 _PASSAGE_BYTES = 1 << 15
-_SCORING_BYTES = 1 << 19
-_EVENT_BYTES = 3 << 20
-_SLICE_BYTES = 8 << 20
+_SCORING_BYTES = 1 << 18
+_SLICE_BYTES = 2 << 20
+_EVENTS_AT_ONCE = 7 << 19
 _MIXER_DOC_BYTES = 1 << 13
 _STRIPE = 1 << 16
 _TASKS_PER_SUM = 1024
-_PARTIAL_COUNTS = "stripe long, places binary, counts binary"
+_PARTIAL_COUNTS = "stripe long, used binary, counts binary, type string"
 _SCORED = (
     "doc_id long, n_tokens long, n_bytes long, bits double, common_log_counts double,"
     " rare array<string>"
@@ -87,7 +86,8 @@ def train_model(
 
     data, offsets = _stream(common["word"])
     uses = np.repeat(common["n"].to_numpy(), np.diff(offsets))
-    predictors = Predictors(huffman_code(np.bincount(data, uses, 256)), table_bits)
+    pair_counts = np.bincount(256 * np.roll(data, 1).astype(np.int64) + data, uses, 256 * 256)
+    predictors = Predictors(huffman_code(pair_counts.reshape(256, 256)), table_bits)
     counters = _decision_counts(rows, predictors)
     table = docs.sparkSession.sparkContext.broadcast(prediction_table(counters))
 
@@ -182,8 +182,25 @@ def _text_bits(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", _SLICE_BYTES):
-        yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[0]).flatten(), ["word", "n"])
+    for batch in small_batches(batches, "text", 8 * _SLICE_BYTES):
+        words = [_tokens(part["text"])[0] for part in small_batches([batch], "text", _SLICE_BYTES)]
+        yield pa.record_batch(pc.value_counts(pa.chunked_array(words)).flatten(), ["word", "n"])
+
+
+def _all_events(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The events of all texts, many at a time so that equal ones meet, in one reused buffer."""
+    buffer, filled = np.empty(_EVENTS_AT_ONCE, np.uint64), 0
+    for batch in small_batches(batches, "text", _SCORING_BYTES):
+        words, word_offsets = _tokens(batch["text"])
+        data, offsets = _stream(words)
+        for start in range(0, len(data), _SCORING_BYTES):
+            events = byte_events(data, offsets[word_offsets], start, start + _SCORING_BYTES)
+            if filled + len(events) > len(buffer):
+                yield buffer[:filled]
+                filled = 0
+            buffer[filled : filled + len(events)] = events
+            filled += len(events)
+    yield buffer[:filled]
 
 
 def _decision_counts(rows: DataFrame, predictors: Predictors) -> np.ndarray:
@@ -191,43 +208,45 @@ def _decision_counts(rows: DataFrame, predictors: Predictors) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(2 * predictors.slots, np.int64)
-        for batch in small_batches(batches, "text", _SLICE_BYTES):
-            words, word_offsets = _tokens(batch["text"])
-            data, offsets = _stream(words)
-            cuts = np.linspace(0, len(data), len(data) // _EVENT_BYTES + 2, dtype=np.int64)
-            for start, stop in pairwise(cuts):
-                predictors.count(counters, byte_events(data, offsets[word_offsets], start, stop))
+        for events in _all_events(batches):
+            predictors.count(counters, events)
         for stripe, first in enumerate(range(0, len(counters), _STRIPE)):
             yield _packed(stripe, counters[first : first + _STRIPE])
 
-    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(_STRIPE, np.int64)
-        for stripe, places, counts in _unpacked(parts):
-            counters[places] += counts
-        yield _packed(stripe, counters)
+    def subtotal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(*_added_up(parts))
+
+    def total(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stripe, counters = _added_up(parts)
+        yield pa.record_batch({"stripe": [stripe], "counters": [counters.astype("<f4").tobytes()]})
 
     stripes = (
         rows.select("text")
         .mapInArrow(count, _PARTIAL_COUNTS)
         .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
         .groupBy("stripe", "tasks")
-        .applyInArrow(add_up, _PARTIAL_COUNTS)
+        .applyInArrow(subtotal, _PARTIAL_COUNTS)
         .groupBy("stripe")
-        .applyInArrow(add_up, _PARTIAL_COUNTS)
+        .applyInArrow(total, "stripe long, counters binary")
     )
-    total = np.zeros(2 * predictors.slots, np.int64)
-    for stripe, places, counts in _unpacked(stripes.toArrow().to_batches()):
-        total[stripe * _STRIPE :][places] = counts
-    return total
+    totals = np.zeros((2 * predictors.slots // _STRIPE + 1, _STRIPE), np.float32)
+    for stripe, counters in zip(*stripes.toArrow().columns):
+        totals[stripe.as_py()] = np.frombuffer(counters, "<f4")
+    return totals.ravel()[: 2 * predictors.slots]
 
 
 def _packed(stripe: int, counters: np.ndarray) -> pa.RecordBatch:
-    used = np.flatnonzero(counters)
-    places, counts = used.astype("<u2").tobytes(), counters[used].astype("<i8").tobytes()
-    return pa.record_batch({"stripe": [stripe], "places": [places], "counts": [counts]})
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for stripe, places, counts in zip(batch["stripe"], batch["places"], batch["counts"]):
-            yield stripe.as_py(), np.frombuffer(places, "<u2"), np.frombuffer(counts, "<i8")
+    """The counters that are not zero, as a bit for each place and the narrowest type that fits."""
+    used = counters > 0
+    counts = counters[used].astype(np.min_scalar_type(counters.max()))
+    packed = {"used": np.packbits(used).tobytes(), "counts": counts.tobytes()}
+    return pa.RecordBatch.from_pylist([{"stripe": stripe, **packed, "type": counts.dtype.str}])
+
+
+def _added_up(parts: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+    counters = np.zeros(_STRIPE, np.int64)
+    for part in parts:
+        for used, counts, kind in zip(part["used"], part["counts"], part["type"].to_pylist()):
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(used, np.uint8)).view(bool))
+            counters[places] += np.frombuffer(counts, kind).astype(np.int64)
+    return part["stripe"][0].as_py(), counters
