@@ -48,7 +48,7 @@ from hoopmill.sources.scratch import stage
 # Valid UTF-8 never has this byte, so no window matches across the end of a segment.
 _SEPARATOR = b"\xff"
 _SEGMENT_COLUMNS = ["doc_id", "tag", "start", "content"]
-_ANCHORS = "segment long, anchor long, first int, windows int"
+_ANCHORS = "shard long, segment long, anchor long, first int, windows int"
 _PIECES = "home long, doc_id long, tag long, start long, content binary"
 _REPEATS = "doc_id long, tag long, start long, stop long"
 _RESULT = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
@@ -69,8 +69,8 @@ def remove_repeated_bytes(
     A null or empty text has no bytes. Rows with null or repeated ids are separate documents, so
     repeated rows remove each other. Other columns are ignored, and no rows give no rows.
     """
-    if not 1 <= window <= shard_bytes <= MAX_BYTES // 4 or max_visitors < 1:
-        raise ValueError(f"need 1 <= window <= shard_bytes <= {MAX_BYTES // 4} and max_visitors > 0")
+    if not 1 <= window <= shard_bytes <= MAX_BYTES // 4:
+        raise ValueError(f"1 <= window <= shard_bytes <= {MAX_BYTES // 4} has to hold")
     rows = texts(docs).withColumn("tag", row_tag())
     rows = rows.selectExpr("doc_id", "tag", "0L AS start", "binary(text) AS content")
     repeats = _repeats(rows, window, 2 * window // 3 + 1, max_visitors, shard_bytes)
@@ -90,20 +90,18 @@ def _repeats(
     A window chooses its anchor among ``reach`` places, so a smaller reach means a longer anchor.
     """
     shards = shard_count(rows, F.octet_length("content"), shard_bytes)
-    shard = F.pmod("segment", F.lit(shards))
-    segments = _segments(rows, window, max(1, shard_bytes // 16))
-    by_shard = segments.withColumn("shard", shard).groupBy("shard")
+    segments = _segments(rows, window, max(1, shard_bytes // 16), shards)
+    by_shard = segments.groupBy("shard")
 
     def pieces(wanted: DataFrame) -> DataFrame:
         return by_shard.cogroup(wanted.groupBy("shard")).applyInArrow(
             lambda own, requests: _pieces(own, requests, window), _PIECES
         )
 
-    anchors = segments.select("segment", "content").mapInArrow(
+    anchors = segments.select("shard", "segment", "content").mapInArrow(
         lambda batches: _anchors(batches, window, reach), _ANCHORS
     )
-    anchors = stage(anchors, "anchors").withColumn("shard", shard)
-    routes = stage(_routes(anchors, max_visitors), "routes")
+    routes = stage(_routes(stage(anchors, "anchors"), max_visitors), "routes")
     visitors = pieces(routes.where("home IS NOT NULL"))
     merged = by_shard.cogroup(visitors.groupBy("home")).applyInArrow(
         lambda own, visiting: _merge(own, visiting, window, 2 * shard_bytes), _REPEATS
@@ -135,8 +133,8 @@ def _crowded_repeats(
     return copied.unionByName(_repeats(kinds, window, shorter, max_visitors, shard_bytes))
 
 
-def _segments(rows: DataFrame, window: int, windows_each: int) -> DataFrame:
-    """Cut rows so that a very long text is spread over many shards."""
+def _segments(rows: DataFrame, window: int, windows_each: int, shards: int) -> DataFrame:
+    """Cut rows so that a long text is spread out. ``segment`` names a cut within its ``shard``."""
     last = F.octet_length("content") - window
     cuts = F.transform(
         F.sequence(F.lit(0), last, F.lit(windows_each)),
@@ -146,7 +144,8 @@ def _segments(rows: DataFrame, window: int, windows_each: int) -> DataFrame:
         ),
     )
     segments = rows.where(last >= 0).select("doc_id", "tag", F.inline(cuts))
-    return segments.withColumn("segment", F.xxhash64("doc_id", "tag", "start"))
+    shard = F.pmod(F.xxhash64("start", "tag", "doc_id"), F.lit(shards))
+    return segments.withColumns({"shard": shard, "segment": F.xxhash64("doc_id", "tag", "start")})
 
 
 def _anchors(
@@ -170,6 +169,7 @@ def _anchors(
             content = mix(content + hashes[firsts + np.minimum(skipped, windows + reach - 2)])
         once = np.sort(np.unique(content, return_index=True)[1])
         columns = {
+            "shard": batch["shard"].take(row[once]),
             "segment": batch["segment"].take(row[once]),
             "anchor": hashes[chosen[firsts[once]]].view(np.int64),
             "first": (firsts - offsets[row])[once].astype(np.int32),
