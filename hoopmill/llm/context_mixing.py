@@ -11,20 +11,12 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from hoopmill.llm.arrays import (
-    GOLDEN,
-    byte_windows,
-    distinct,
-    offsets_of,
-    ranges,
-    row_numbers,
-    row_sums,
-    run_offsets,
-)
-
-# A context reaches back to the blank before the word, but over at least and at most so many bytes.
-_LEAST_CONTEXT, LONGEST_CONTEXT = 2, 6
+from hoopmill.llm.arrays import GOLDEN, byte_windows, offsets_of, ranges, row_numbers, row_sums
+
+# A context reaches back to the blank before the word, or for a word's first byte one further.
+_LONGEST_CONTEXT = 6
 # The most bytes that each predictor sees, and by how many bits its table is below the largest.
 _PREDICTORS = ((2, 4), (3, 2), (4, 1), (6, 0))
 _EVIDENCE_STEPS = (1, 4, 32)
@@ -35,7 +27,9 @@ _MAX_ODDS = 12
 
 _FIT_BATCH, _FIT_RATE = 2048, 0.03
 _BLOCK = 1024
-_GAIN_RATE, _MAP_RATE = 0.0005, 0.001
+_GAIN_RATE = 0.0005
+# The map has few entries, so the last decisions of each block are enough to teach it.
+_MAP_LESSONS, _MAP_RATE = 256, 0.002
 
 
 @dataclass(frozen=True)
@@ -77,21 +71,37 @@ def _huffman_paths(counts: np.ndarray) -> list[bytes]:
 def byte_events(data: np.ndarray, edges: np.ndarray, start: int, stop: int) -> np.ndarray:
     """Each byte from ``start`` to ``stop`` with its context above it, in one 64-bit number.
 
-    ``data`` holds words that each end in a blank, and texts begin at ``edges``. No context reaches
-    into the text before.
+    ``data`` holds words that each end in a blank, and texts begin at ``edges``. The context of a
+    text's first byte is a blank alone.
     """
-    lead = min(start, LONGEST_CONTEXT)
+    lead = min(start, _LONGEST_CONTEXT)
     part = data[start - lead : stop]
-    windows = byte_windows(np.concatenate([np.zeros(7, np.uint8), part]), ">u8")[: len(part)]
     blanks = np.flatnonzero(part == ord(" "))
     reach = ranges(1, np.diff(blanks + 1, prepend=0, append=len(part)))
-    np.clip(reach, _LEAST_CONTEXT, LONGEST_CONTEXT, out=reach)
-    beginnings = edges[slice(*np.searchsorted(edges, [start - lead, stop]))] - (start - lead)
-    for known in reversed(range(LONGEST_CONTEXT)):
-        near = beginnings[beginnings + known < len(part)] + known
-        reach[near] = np.minimum(reach[near], known)
-    masks = np.array([(1 << 8 * (n + 1)) - 1 for n in range(LONGEST_CONTEXT + 1)], np.uint64)
-    return (windows & masks.take(reach))[lead:]
+    np.clip(reach, 2, _LONGEST_CONTEXT, out=reach)
+    within = slice(*np.searchsorted(edges, [start, min(stop, len(data))]))
+    reach[edges[within] - (start - lead)] = 1
+    masks = np.array([(1 << 8 * (n + 1)) - 1 for n in range(_LONGEST_CONTEXT + 1)], np.uint64)
+    return (_with_history(part) & masks.take(reach))[lead:]
+
+
+def opening_events(data: np.ndarray, offsets: np.ndarray, first_words: np.ndarray) -> np.ndarray:
+    """The :func:`byte_events` of each word's first byte; texts begin with the ``first_words``."""
+    events = _with_history(data)[offsets[:-1]] & np.uint64(0xFFFFFF)
+    events[first_words] &= np.uint64(0xFFFF)
+    return events
+
+
+def inner_events(data: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The other :func:`byte_events`, which depend on their own word alone, and their places."""
+    events = byte_events(data, np.zeros(0, np.int64), start, stop)
+    inner = np.flatnonzero(events >> 8 & 255 != ord(" "))
+    return events[inner], start + inner
+
+
+def _with_history(data: np.ndarray) -> np.ndarray:
+    """Each byte below the seven before it, with blanks before the first."""
+    return byte_windows(np.concatenate([np.full(7, ord(" "), np.uint8), data]), ">u8")[: len(data)]
 
 
 @dataclass(frozen=True)
@@ -119,19 +129,14 @@ class Predictors:
             first_slot += (1 << self._bits(smaller)) + 256
         return slots, self.code.bits.take(steps), offsets
 
-    def count(self, counters: np.ndarray, events: np.ndarray, sign: int = 1) -> None:
-        """Add the events' decisions to the flat ``counters``, or take them out with sign -1.
-
-        The events are left sorted.
-        """
-        events.sort()
-        runs = run_offsets(events)
-        for first in range(0, len(runs) - 1, 1 << 14):
-            some = runs[first : first + (1 << 14) + 1]
-            slots, bits, offsets = self.decisions(events[some[:-1]])
-            times = np.repeat(sign * np.diff(some), np.diff(offsets)).astype(counters.dtype)
-            for slot in slots:
-                np.add.at(counters, 2 * slot + bits, times)
+    def count(self, counters: np.ndarray, events: np.ndarray, times: np.ndarray | int = 1) -> None:
+        """Add each event's decisions to the flat ``counters``, so many ``times``."""
+        which, kinds = pd.factorize(events, size_hint=len(events) // 2)
+        totals = np.bincount(which, np.broadcast_to(times, which.shape)).astype(counters.dtype)
+        slots, bits, offsets = self.decisions(kinds)
+        totals = np.repeat(totals, np.diff(offsets))
+        for slot in slots:
+            np.add.at(counters, 2 * slot + bits, totals)
 
     def _bits(self, smaller: int) -> int:
         return max(self.table_bits - smaller, 1)
@@ -170,8 +175,8 @@ def passage_bits(
     offsets: np.ndarray,
 ) -> np.ndarray:
     """The bits that each passage of events costs, starting afresh from the fitted ``weights``."""
-    kinds, which = distinct(events)
-    odds, gates, bits, steps = _opinions(predictors, table, kinds.to_numpy())
+    which, kinds = pd.factorize(events, size_hint=len(events) // 3)
+    odds, gates, bits, steps = _opinions(predictors, table, kinds)
     # From here on the odds are those against the bit that came. Both bits get the same treatment.
     odds *= np.concatenate([weights, -weights]).take(gates + _GATES * bits, axis=0)
     lengths = np.diff(steps).take(which)
@@ -187,14 +192,14 @@ def passage_bits(
     # All passages advance together, a block at a time, and learn from a block after scoring it.
     gains = np.ones((len(sizes), len(_PREDICTORS), 1), np.float32)
     corrections = np.zeros((len(sizes), 2 * _MAX_ODDS + 1), np.float32)
-    rungs = (np.arange(len(sizes)) * corrections.shape[1] + _MAX_ODDS)[:, None]
+    rungs = (np.arange(len(sizes), dtype=np.float32) * corrections.shape[1] + _MAX_ODDS)[:, None]
     nats = np.zeros(len(sizes))
     for block in range(-(-sizes[0] // _BLOCK)):
         active = np.count_nonzero(sizes > block * _BLOCK)
         full = np.count_nonzero(sizes >= (block + 1) * _BLOCK)
         inputs = odds.take(decisions[first_blocks[:active] + block], axis=0, mode="clip")
         mixed = (inputs @ gains[:active])[..., 0].clip(-_MAX_ODDS, _MAX_ODDS)
-        rung = np.rint(mixed).astype(np.int64) + rungs[:active]
+        rung = (np.rint(mixed) + rungs[:active]).astype(np.int64)
         mixed += corrections.take(rung)
         against = np.exp(mixed)
         against[full:] *= np.arange(_BLOCK) < sizes[full:active, None] - block * _BLOCK
@@ -202,8 +207,8 @@ def passage_bits(
         errors = against / total
         nats[:active] += np.log(total).sum(axis=1)
         gains[:active, :, 0] -= _GAIN_RATE * (errors[:, None] @ inputs)[:, 0]
-        pulls = np.bincount(rung.ravel(), errors.ravel(), active * corrections.shape[1])
-        pulls = pulls.reshape(active, -1)
+        lessons = rung[:, -_MAP_LESSONS:].ravel(), errors[:, -_MAP_LESSONS:].ravel()
+        pulls = np.bincount(*lessons, active * corrections.shape[1]).reshape(active, -1)
         corrections[:active] -= _MAP_RATE * (pulls - pulls[:, ::-1])
     return nats[np.argsort(order)] / np.log(2)
 

@@ -2,8 +2,9 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end. The model is a context mixer
 over the bytes of those tokens; a unigram model of the same tokens is given as a base to compare
-with. All counts cover every training text. The word counts are a table that grows with the corpus.
-The predictors' counts are hashed into tables whose size is a parameter, so they can be broadcast.
+with. One pass over the training texts counts every word, and how each opens after the one before,
+in a table that grows with the corpus. The predictors' counts follow from that table. They are
+hashed into arrays whose size is a parameter, so they can be broadcast.
 """
 
 import math
@@ -33,6 +34,8 @@ from hoopmill.llm.context_mixing import (
     byte_events,
     fit_mixer,
     huffman_code,
+    inner_events,
+    opening_events,
     passage_bits,
     prediction_table,
 )
@@ -43,7 +46,6 @@ from hoopmill.sources.scratch import stage
 _PASSAGE_BYTES = 1 << 15
 _SCORING_BYTES = 1 << 18
 _SLICE_BYTES = 2 << 20
-_EVENTS_AT_ONCE = 7 << 19
 _MIXER_DOC_BYTES = 1 << 13
 _STRIPE = 1 << 16
 _TASKS_PER_SUM = 1024
@@ -78,8 +80,11 @@ def train_model(
     from an eighth of the corpus, whose own counts are set aside meanwhile.
     """
     rows = texts(docs)
-    counted = rows.select("text").mapInArrow(_count_words, "word string, n long")
-    word_counts = stage(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    counted = rows.select("text").mapInArrow(_count_words, "word string, n long, opening int")
+    # The tasks have counted already, so the rows go straight to the shuffle.
+    counted = counted.repartition("word", "opening").groupBy("word", "opening")
+    counts = stage(counted.agg(F.sum("n").alias("n")), "words")
+    word_counts = counts.where("word IS NOT NULL").drop("opening")
     tokens, vocabulary = word_counts.agg(F.sum("n"), F.count("*")).first()
     short = word_counts.where("octet_length(word) <= 32")
     common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
@@ -88,7 +93,7 @@ def train_model(
     uses = np.repeat(common["n"].to_numpy(), np.diff(offsets))
     pair_counts = np.bincount(256 * np.roll(data, 1).astype(np.int64) + data, uses, 256 * 256)
     predictors = Predictors(huffman_code(pair_counts.reshape(256, 256)), table_bits)
-    counters = _decision_counts(rows, predictors)
+    counters = _decision_counts(counts, predictors)
     table = docs.sparkSession.sparkContext.broadcast(prediction_table(counters))
 
     eligible = rows.where((row_tag() % 8 == 0) & (F.octet_length("text") <= _MIXER_DOC_BYTES))
@@ -182,34 +187,38 @@ def _text_bits(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", 8 * _SLICE_BYTES):
-        words = [_tokens(part["text"])[0] for part in small_batches([batch], "text", _SLICE_BYTES)]
-        yield pa.record_batch(pc.value_counts(pa.chunked_array(words)).flatten(), ["word", "n"])
-
-
-def _all_events(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The events of all texts, many at a time so that equal ones meet, in one reused buffer."""
-    buffer, filled = np.empty(_EVENTS_AT_ONCE, np.uint64), 0
-    for batch in small_batches(batches, "text", _SCORING_BYTES):
-        words, word_offsets = _tokens(batch["text"])
-        data, offsets = _stream(words)
+    """Each batch's count of every ``word`` and, in rows of their own, of every ``opening``."""
+    for batch in batches:
+        words, openings = [], []
+        for part in small_batches([batch], "text", _SLICE_BYTES):
+            tokens, offsets = _tokens(part["text"])
+            words.append(tokens)
+            openings.append(opening_events(*_stream(tokens), offsets[:-1]).astype(np.int32))
+        tables = [
+            pa.table(pc.value_counts(pa.chunked_array(values)).flatten(), [name, "n"])
+            for name, values in (("word", words), ("opening", openings))
+        ]
+        yield from pa.concat_tables(tables, promote_options="default").to_batches(1 << 16)
+
+
+def _counted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The events behind counted words and openings, and how often each occurred."""
+    for batch in batches:
+        openings, words = (batch.filter(batch[name].is_valid()) for name in ("opening", "word"))
+        yield openings["opening"].to_numpy().astype(np.uint64), openings["n"].to_numpy()
+        data, offsets = _stream(words["word"])
         for start in range(0, len(data), _SCORING_BYTES):
-            events = byte_events(data, offsets[word_offsets], start, start + _SCORING_BYTES)
-            if filled + len(events) > len(buffer):
-                yield buffer[:filled]
-                filled = 0
-            buffer[filled : filled + len(events)] = events
-            filled += len(events)
-    yield buffer[:filled]
+            events, places = inner_events(data, start, start + _SCORING_BYTES)
+            yield events, words["n"].to_numpy()[np.searchsorted(offsets, places, "right") - 1]
 
 
-def _decision_counts(rows: DataFrame, predictors: Predictors) -> np.ndarray:
-    """The predictors' counters over all rows. Tasks' counts are added up stripe by stripe."""
+def _decision_counts(counts: DataFrame, predictors: Predictors) -> np.ndarray:
+    """The predictors' counters for all words and openings, added up stripe by stripe."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(2 * predictors.slots, np.int64)
-        for events in _all_events(batches):
-            predictors.count(counters, events)
+        for events, times in _counted_events(batches):
+            predictors.count(counters, events, times)
         for stripe, first in enumerate(range(0, len(counters), _STRIPE)):
             yield _packed(stripe, counters[first : first + _STRIPE])
 
@@ -221,8 +230,7 @@ def _decision_counts(rows: DataFrame, predictors: Predictors) -> np.ndarray:
         yield pa.record_batch({"stripe": [stripe], "counters": [counters.astype("<f4").tobytes()]})
 
     stripes = (
-        rows.select("text")
-        .mapInArrow(count, _PARTIAL_COUNTS)
+        counts.mapInArrow(count, _PARTIAL_COUNTS)
         .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
         .groupBy("stripe", "tasks")
         .applyInArrow(subtotal, _PARTIAL_COUNTS)
