@@ -80,7 +80,7 @@ def train_model(
     from an eighth of the corpus, whose own counts are set aside meanwhile.
     """
     rows = texts(docs)
-    counted = rows.select("text").mapInArrow(_count_words, "word string, n long, opening int")
+    counted = rows.select("text").mapInArrow(_count_words, "word string, opening int, n long")
     # The tasks have counted already, so the rows go straight to the shuffle.
     counted = counted.repartition("word", "opening").groupBy("word", "opening")
     counts = stage(counted.agg(F.sum("n").alias("n")), "words")
@@ -189,16 +189,16 @@ def _text_bits(
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's count of every ``word`` and, in rows of their own, of every ``opening``."""
     for batch in batches:
-        words, openings = [], []
+        tables = []
         for part in small_batches([batch], "text", _SLICE_BYTES):
-            tokens, offsets = _tokens(part["text"])
-            words.append(tokens)
-            openings.append(opening_events(*_stream(tokens), offsets[:-1]).astype(np.int32))
-        tables = [
-            pa.table(pc.value_counts(pa.chunked_array(values)).flatten(), [name, "n"])
-            for name, values in (("word", words), ("opening", openings))
-        ]
-        yield from pa.concat_tables(tables, promote_options="default").to_batches(1 << 16)
+            words, offsets = _tokens(part["text"])
+            openings = opening_events(*_stream(words), offsets[:-1]).astype(np.int32)
+            for name, values in (("word", words), ("opening", openings)):
+                tables.append(pa.table(pc.value_counts(values).flatten(), [name, "n"]))
+        groups = pa.concat_tables(tables, promote_options="default").group_by(
+            ["word", "opening"], use_threads=False
+        )
+        yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
 def _counted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
