@@ -11,6 +11,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def word_count(text: Column | str = "text") -> Column:
+    """The number of runs of characters between ASCII white space."""
+    return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+"))
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

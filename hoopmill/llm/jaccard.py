@@ -212,7 +212,7 @@ def _in_tiles(seats: DataFrame) -> DataFrame:
 def _neighbourhoods(profiles: DataFrame, tile_shingles: int) -> DataFrame:
     """Each ``leader`` with its members, itself included, and the ``load`` that they put on a tile.
 
-    A cell is led by its holder with the most shared cells, so a group gathers round few leaders.
+    A cell is led by its holder with the most shared cells, so a group has few leaders.
     """
     load = F.least(F.col("n_shingles") + 64, F.lit(max(1, tile_shingles // 8))).alias("load")
     holders = profiles.select(

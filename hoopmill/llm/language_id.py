@@ -112,7 +112,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.3) -> DataFrame:
-    """The rows, with all their columns, in which a learned language has over ``min_share``."""
+    """The rows, with all their columns, in which a learned language has over ``min_share``.
+
+    A null text or one without a letter goes. Each of several equal rows is judged on its own.
+    """
     return docs.where(language_mixture("text", model)["score"] > min_share)
 
 

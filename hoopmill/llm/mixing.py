@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hoopmill.llm.corpus import whole_text
-from hoopmill.llm.words import WORD_PATTERN
+from hoopmill.llm.corpus import whole_text, word_count
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
 
@@ -117,8 +116,7 @@ def mix_sources(
 
 
 def _draws(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
-    if tokens is None:
-        tokens = F.regexp_count(whole_text(), F.lit(WORD_PATTERN))
+    tokens = word_count() if tokens is None else tokens
     sized = stage(docs.select(_key(), tokens.cast("long").alias("n_tokens")), "sizes")
     # Inside a struct, a null source joins like any other.
     sized = sized.where("n_tokens > 0").withColumn("pool", F.struct("key.source"))

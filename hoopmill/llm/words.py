@@ -17,8 +17,6 @@ from hoopmill.llm.arrays import (
     row_sums,
 )
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 

@@ -66,6 +66,7 @@ def test_the_guides_example_runs(spark, small_dir):
     guide = (files("hoopmill.llm") / "README.md").read_text(encoding="utf-8")
     (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
     corpus = queries.read_documents(spark, small_dir)
-    names = {"docs": corpus, "archive": corpus.where("doc_id < 100")}
+    archive = corpus.where("doc_id < 100").selectExpr("doc_id - 1000 AS doc_id", "text")
+    names = {"docs": corpus, "archive": archive}
     exec(example, names)
     assert 100 <= min(values(names["fluent"], "doc_id"))
