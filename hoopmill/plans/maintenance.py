@@ -1,4 +1,4 @@
-"""Occasional jobs on a whole warehouse: import, migrate, survey the gaps, purge bad teams."""
+"""Occasional jobs on a whole warehouse: import, migrate, report the gaps, purge bad teams."""
 
 from functools import partial
 
@@ -12,7 +12,7 @@ from hoopmill.plans.game_history import rebuild_team_form, rebuild_team_stats
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse
 
-_SURVEYED = (
+_KEYED_RAW_TABLES = (
     tables.RAW_GAMES,
     tables.RAW_STANDINGS,
     tables.RAW_PLAYOFF_GAMES,
@@ -37,8 +37,8 @@ def migrate_tables(warehouse: Warehouse) -> dict[str, list[str]]:
 
 def report_missing_data(warehouse: Warehouse, max_missing: float = MAX_MISSING) -> DataFrame:
     """Replace ``missing_data_report`` with the gaps of the five keyed raw tables and return it."""
-    gaps = missing_values({table: warehouse.read(table) for table in _SURVEYED}, max_missing)
-    return warehouse.replace(tables.MISSING_DATA, gaps)
+    raw = {table: warehouse.read(table) for table in _KEYED_RAW_TABLES}
+    return warehouse.replace(tables.MISSING_DATA, missing_values(raw, max_missing))
 
 
 def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
