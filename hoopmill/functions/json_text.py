@@ -23,6 +23,9 @@ _NEXT_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
 
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+_SCALAR = rf"(?>-?(?:[1-9]\d*|0)(?:\.\d+)?|{_STRING}|null)"
+
 
 def parse_json(text: Column, data_type: str) -> Column:
     """The value of a valid JSON text, with null for parts of another type; null for other text.
@@ -45,6 +48,20 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.get(F.transform(values, lambda it: it.dropFields(_MARK)) if is_struct else values, 0)
 
 
+def array_cell(text: Column, member: str, place: int) -> Column:
+    """The text of a cell of the array ``member``, as :func:`parse_json` would give it.
+
+    Nearly every stored row is that one flat array with a whole number at ``place``. A pattern
+    proves such a text valid several times faster than the parser, which then sees only the others.
+    """
+    flat = (
+        rf'\A\{{"{member}": ?+\[(?:{_SCALAR}, ?+){{{place:d}}}("?+)(0|[1-9]\d{{0,17}}+)\1'
+        rf"(?:, ?+{_SCALAR})*+\]\}}\z"
+    )
+    parsed = F.get(parse_json(text, f"struct<{member}: array<string>>")[member], place)
+    return F.coalesce(F.get(F.regexp_extract_all(text, F.lit(flat), 2), 0), parsed)
+
+
 def is_valid_json(text: Column) -> Column:
     """Whether the text is one complete JSON value, without single quotes or a bare ``NaN``."""
     return F.exists(

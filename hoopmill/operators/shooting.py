@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmill.functions.cells import as_whole
-from hoopmill.functions.json_text import parse_json, parsed_once
+from hoopmill.functions.json_text import array_cell, parsed_once
 from hoopmill.functions.rounding import share
 from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.records import TEAM_ID_PLACE, ZONES
@@ -17,9 +17,8 @@ _SKETCH_BITS = 14
 
 def with_team_id(splits: DataFrame) -> DataFrame:
     """Swap the bulky ``raw_data`` for the one value that is needed from it."""
-    cells = parse_json(F.col("raw_data"), "struct<row: array<string>>")["row"]
     return (
-        splits.withColumn("team_id", F.get(cells, TEAM_ID_PLACE))
+        splits.withColumn("team_id", array_cell(F.col("raw_data"), "row", TEAM_ID_PLACE))
         .withColumn("team_id", as_whole(F.col("team_id")))
         .drop("raw_data")
     )

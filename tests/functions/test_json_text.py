@@ -72,6 +72,22 @@ def test_all_stored_source_rows_are_read_by_the_same_rule(frame, spoil, readable
     assert validation.implausible_games(games).count() == readable
 
 
+def test_the_quick_reading_of_a_flat_row_agrees_with_the_parser_on_every_typo(apply):
+    sound = ['{"row": [5, "A \\"\\u00e9", 70, null, -0.5]}', '{"row":["5",null,"70"]}']
+    texts = [
+        text[:at] + typo + text[at + replaced :]
+        for text in sound
+        for at, typo, replaced in product(range(len(text) + 1), ["", *'0.,"\\]} \nx-'], (0, 1))
+    ]
+
+    def parsed(text):
+        return F.get(json_text.parse_json(text, "struct<row: array<string>>")["row"], 2)
+
+    found = apply(partial(json_text.array_cell, member="row", place=2), texts)
+    assert found == apply(parsed, texts)
+    assert {"70", "700", None} < set(found)
+
+
 def test_a_part_of_another_type_does_not_spoil_the_rest(apply):
     parse = partial(json_text.parse_json, data_type="struct<a: string, b: array<string>>")
     assert apply(parse, ['{"b": {"x": [1]}, "a": 1}']) == [("1", None)]
