@@ -1,6 +1,6 @@
 """How the operators see a table of documents: as ids and texts, whatever else it holds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SPREAD_BYTES_PER_CORE = 8 << 20
@@ -26,6 +26,23 @@ def row_tag() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def row_key() -> Column:
+    """``doc_id`` and ``tag`` as one ``key``, inside which a null id joins like any other."""
+    return F.struct("doc_id", "tag").alias("key")
+
+
+def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """Each ``key``, which must stand for id and text, with one whole ``row`` that has it.
+
+    Equal rows collapse before the shuffle. If no id repeats, there is no shuffle of texts at all.
+    """
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    if texts(docs).groupBy("doc_id").count().where("count > 1").count() == 0:
+        return rows
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    return rows.groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
+
+
 def in_fold(modulus: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder; true for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
@@ -33,20 +50,13 @@ def in_fold(modulus: int, remainder: int) -> Column:
 
 
 def shard_count(rows: DataFrame, size: Column, per_shard: int) -> int:
-    """How many shards keep the mean total of ``size`` within ``per_shard`` and every core busy."""
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    return max(-(-total // per_shard), rows.sparkSession.sparkContext.defaultParallelism)
+    """:func:`shards_for` the total of ``size`` over ``rows``."""
+    return shards_for(rows.sparkSession, rows.agg(F.sum(size)).first()[0] or 0, per_shard)
 
 
-def sharded_texts(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text``, ``tag`` and ``shard``, and the number of shards.
-
-    Shards follow the id, so they stay even however many documents share a text or a source.
-    """
-    rows = texts(docs)
-    shards = shard_count(rows, F.octet_length("text") + 32, shard_bytes)
-    shard = F.pmod(F.xxhash64("tag", "doc_id"), F.lit(shards))
-    return rows.withColumn("tag", row_tag()).withColumn("shard", shard), shards
+def shards_for(spark: SparkSession, total: int, per_shard: int) -> int:
+    """How many shards keep their mean part of ``total`` within ``per_shard`` and all cores busy."""
+    return max(-(-total // per_shard), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -35,13 +35,15 @@ from hoopmill.llm.arrays import (
     whole_groups,
 )
 from hoopmill.llm.components import connected_components
-from hoopmill.llm.corpus import sharded_texts
 from hoopmill.llm.parity_sketch import Verifier, cell_signatures, max_difference, shingle_sets
+from hoopmill.llm.shards import deal_texts
 from hoopmill.llm.tally import PACKETS, answer_packets, pack_hashes, repeat_counts
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
 
-_PROFILES = "doc_id long, n_shingles long, digest binary, cells array<long>, text string"
+_PROFILES = "doc_id long, tag long, n_shingles long, digest binary, cells array<long>, text string"
+# Members are texts, not ids, so that an id with very many texts is spread out like any others.
+_MEMBER = ["doc_id", "tag"]
 _TILE = ["leader", "tile", "other_tile"]
 _SLICE_BYTES = 1 << 20
 
@@ -69,39 +71,44 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold above 0 and at most 1")
-    rows, shards = sharded_texts(docs, shard_bytes)
-    join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), shards)
-    by_shard = rows.groupBy("shard")
+    shards = deal_texts(docs, shard_bytes)
+    join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), shards.count)
+    by_shard = shards.rows.groupBy("shard")
     shared = answer_packets(by_shard.applyInArrow(lambda shard: join.cells(shard), PACKETS))
     profiles = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda shard, answers: join.profiles(shard, answers), _PROFILES
     )
     profiles = stage(profiles, "profiles")
+    sizes = shards.for_every_row(profiles.drop("cells", "text"))
     hopefuls = profiles.where("digest IS NOT NULL")
 
     kinds = aggregate_apart(
-        hopefuls, ["digest"], F.min("doc_id").alias("first"), F.count("*").alias("copies")
+        sizes.where("digest IS NOT NULL"),
+        ["digest"],
+        F.min(F.struct(*_MEMBER)).alias("first"),
+        F.count("*").alias("copies"),
     )
-    copies = stage(hopefuls.select("doc_id", "digest").join(kinds, "digest"), "copies")
-    distinct = hopefuls.join(copies.where("doc_id = first").distinct(), ["doc_id", "digest"])
+    copies = stage(hopefuls.select(*_MEMBER, "digest").join(kinds, "digest"), "copies")
+    firsts = copies.where(F.struct(*_MEMBER) == F.col("first")).distinct()
+    distinct = hopefuls.join(firsts, [*_MEMBER, "digest"])
     members = stage(_neighbourhoods(distinct, tile_shingles), "members")
     tiles = F.ceil(F.sum("load") / tile_shingles).alias("tiles")
     members = members.join(aggregate_apart(members, ["leader"], tiles), "leader")
 
     def connect(seats: DataFrame, known: DataFrame) -> DataFrame:
-        seated = _in_tiles(seats.join(hopefuls.select("doc_id", "text"), "doc_id"))
+        seated = _in_tiles(seats.join(hopefuls.select(*_MEMBER, "text"), _MEMBER))
         return connected_components(seated.mapInArrow(join.links, "a long, b long").union(known))
 
-    components = connect(_own_tiles(members), copies.select("doc_id", "first"))
+    components = connect(_own_tiles(members), copies.select("doc_id", "first.doc_id"))
     divided = _labelled(members.where("tiles > 1"), components)
     if (seats := stage(_tile_pairs(divided, tile_shingles), "seats")).count():
         components = connect(seats, components)
 
-    groups = _labelled(profiles, components)
+    groups = _labelled(sizes, components)
     columns = ["doc_id", "n_shingles", "label AS component_id"]
     if count_links:
         counts = copies.join(_link_counts(members, distinct, join), "digest", "left").distinct()
-        groups = groups.join(counts, ["doc_id", "digest"], "left")
+        groups = groups.join(counts, [*_MEMBER, "digest"], "left")
         columns.append("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links")
     return groups.selectExpr(*columns)
 
@@ -158,6 +165,7 @@ class _Join:
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
+                "tag": docs["tag"],
                 "n_shingles": sets.sizes,
                 "digest": digests.take(hopeful),
                 "cells": list_array(by_owner, offsets_of(kept)),
@@ -212,24 +220,24 @@ def _in_tiles(seats: DataFrame) -> DataFrame:
 def _neighbourhoods(profiles: DataFrame, tile_shingles: int) -> DataFrame:
     """Each ``leader`` with its members, itself included, and the ``load`` that they put on a tile.
 
-    A cell is led by its holder with the most shared cells, so a group has few leaders.
+    A cell is led by the tag of its holder with the most shared cells, so a group has few leaders.
     """
     load = F.least(F.col("n_shingles") + 64, F.lit(max(1, tile_shingles // 8))).alias("load")
     holders = profiles.select(
-        "doc_id", load, F.size("cells").alias("held"), F.explode("cells").alias("cell")
+        *_MEMBER, load, F.size("cells").alias("held"), F.explode("cells").alias("cell")
     )
-    leader = F.max(F.struct("held", "doc_id"))["doc_id"].alias("leader")
+    leader = F.max(F.struct("held", "tag"))["tag"].alias("leader")
     leaders = aggregate_apart(holders, ["cell"], leader, F.count("*").alias("holders"))
     members = holders.join(leaders.where("holders > 1"), "cell")
-    return members.groupBy("leader", "doc_id").agg(F.max("load").alias("load"))
+    return members.groupBy("leader", *_MEMBER).agg(F.max("load").alias("load"))
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Seat each member in one tile, and the leader in all so that it can connect them."""
-    tiles = F.when(F.col("doc_id") == F.col("leader"), F.expr("sequence(0L, tiles - 1)")).otherwise(
-        F.array(F.pmod(F.xxhash64("leader", "doc_id"), "tiles"))
+    tiles = F.when(F.col("tag") == F.col("leader"), F.expr("sequence(0L, tiles - 1)")).otherwise(
+        F.array(F.pmod(F.xxhash64("leader", "tag"), "tiles"))
     )
-    seats = members.select("leader", "doc_id", F.explode(tiles).alias("tile"))
+    seats = members.select("leader", *_MEMBER, F.explode(tiles).alias("tile"))
     return seats.withColumns({"other_tile": F.col("tile"), "label": F.col("doc_id")})
 
 
@@ -245,9 +253,9 @@ def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
     seats = members.join(plans.where(F.col("outer") > 0), "leader").selectExpr(
         "leader",
-        "doc_id",
+        *_MEMBER,
         "label",
-        "if(label = main, outer + pmod(hash(doc_id), inner), pmod(hash(doc_id), outer)) AS own",
+        "if(label = main, outer + pmod(hash(tag), inner), pmod(hash(tag), outer)) AS own",
         "explode(sequence(0L, outer - 1 + if(label = main, 0, inner))) AS met",
     )
     return _paired(seats)
@@ -255,12 +263,12 @@ def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 def _link_counts(members: DataFrame, distinct: DataFrame, join: _Join) -> DataFrame:
     """For each ``digest``, the rows with another, similar set. Every two tiles meet for this."""
-    leaders = members.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
-    sets = distinct.select("doc_id", "digest", "copies", "text").dropDuplicates(["digest"])
+    leaders = members.groupBy(*_MEMBER).agg(F.collect_list("leader").alias("leaders"))
+    sets = distinct.select(*_MEMBER, "digest", "copies", "text").dropDuplicates(["digest"])
     seats = members.selectExpr(
-        "leader", "doc_id", "pmod(hash(doc_id), tiles) own", "explode(sequence(0L, tiles - 1)) met"
+        "leader", *_MEMBER, "pmod(hash(tag), tiles) own", "explode(sequence(0L, tiles - 1)) met"
     )
-    seated = _in_tiles(_paired(seats).join(sets.join(leaders, "doc_id"), "doc_id"))
+    seated = _in_tiles(_paired(seats).join(sets.join(leaders, _MEMBER), _MEMBER))
     counted = seated.mapInArrow(join.partners, "digest binary, partners long")
     return counted.groupBy("digest").agg(F.sum("partners").alias("partners"))
 

@@ -32,7 +32,7 @@ from hoopmill.llm.arrays import (
     sliding_argmin,
     whole_groups,
 )
-from hoopmill.llm.corpus import sharded_texts
+from hoopmill.llm.shards import deal_texts
 from hoopmill.llm.spans import SPANS, Removal, true_runs
 from hoopmill.llm.tally import MAX_COUNT, PACKETS, answer_packets, pack_hashes, repeat_counts
 from hoopmill.llm.words import hash_words, join_words, split_words
@@ -45,7 +45,7 @@ _CONTEXTS = (
     " tags array<long>, starts array<long>"
 )
 _REPEATS = "shard long, number long, start long, stop long"
-_RESULT = f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept string"
+_RESULT = f"doc_id long, tag long, n_words long, n_removed long, spans {SPANS}, kept string"
 _SLICE_WORDS = 1 << 20
 
 
@@ -64,9 +64,9 @@ def remove_repeated_passages(
     """
     if window < 1 or not 0 <= max_hits < MAX_COUNT:
         raise ValueError(f"window must be positive and max_hits below {MAX_COUNT}")
-    rows, shards = sharded_texts(docs, shard_bytes)
-    search = _Search(window, max_hits, shards)
-    by_shard = rows.groupBy("shard")
+    shards = deal_texts(docs, shard_bytes)
+    search = _Search(window, max_hits, shards.count)
+    by_shard = shards.rows.groupBy("shard")
 
     hits = answer_packets(by_shard.applyInArrow(lambda shard: search.probe(shard), PACKETS))
     anchored = by_shard.cogroup(hits.groupBy("shard")).applyInArrow(
@@ -80,7 +80,8 @@ def remove_repeated_passages(
         .mapInArrow(search.extend, _REPEATS)
         .join(contexts.select("shard", "number", "tags", "starts"), ["shard", "number"])
     )
-    return by_shard.cogroup(stage(repeats, "repeats").groupBy("shard")).applyInArrow(_cut, _RESULT)
+    cut = by_shard.cogroup(stage(repeats, "repeats").groupBy("shard")).applyInArrow(_cut, _RESULT)
+    return shards.for_every_row(cut).drop("tag")
 
 
 @dataclass(frozen=True)
@@ -207,6 +208,7 @@ def _cut(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     )
     outside, kept_offsets = removal.kept()
     columns = {
+        "tag": known,
         "n_words": np.diff(offsets),
         "n_removed": removal.removed,
         "spans": removal.spans(),

@@ -39,7 +39,8 @@ from hoopmill.llm.arrays import (
     sliding_argmin,
     small_batches,
 )
-from hoopmill.llm.corpus import row_tag, shard_count, texts
+from hoopmill.llm.corpus import row_key, shard_count
+from hoopmill.llm.shards import deal_texts
 from hoopmill.llm.spans import SPANS, Removal, true_runs
 from hoopmill.llm.suffix_array import MAX_BYTES, common_prefixes, find_strings, sort_suffixes
 from hoopmill.operators.skew import aggregate_apart
@@ -71,25 +72,23 @@ def remove_repeated_bytes(
     """
     if not 1 <= window <= shard_bytes <= MAX_BYTES // 4:
         raise ValueError(f"1 <= window <= shard_bytes <= {MAX_BYTES // 4} has to hold")
-    rows = texts(docs).withColumn("tag", row_tag())
-    rows = rows.selectExpr("doc_id", "tag", "0L AS start", "binary(text) AS content")
-    repeats = _repeats(rows, window, 2 * window // 3 + 1, max_visitors, shard_bytes)
-    key = F.struct("doc_id", "tag").alias("key")
-    spans = repeats.groupBy(key).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    joined = rows.select(key, "content").join(spans, "key", "left")
+    shards, content = deal_texts(docs, shard_bytes), F.expr("binary(text) AS content")
+    rows = shards.rows.select("doc_id", "tag", F.expr("0L AS start"), content)
+    repeats = _repeats(rows, shards.count, window, 2 * window // 3 + 1, max_visitors, shard_bytes)
+    spans = repeats.groupBy(row_key()).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    joined = shards.corpus.select(row_key(), content).join(spans, "key", "left")
     return joined.select(
         "key.doc_id", "content", F.coalesce("spans", F.array()).alias("spans")
     ).mapInArrow(_cut, _RESULT)
 
 
 def _repeats(
-    rows: DataFrame, window: int, reach: int, max_visitors: int, shard_bytes: int
+    rows: DataFrame, shards: int, window: int, reach: int, max_visitors: int, shard_bytes: int
 ) -> DataFrame:
     """The spans that repeated windows cover, in rows whose ``content`` lies at ``start`` in a text.
 
     A window chooses its anchor among ``reach`` places, so a smaller reach means a longer anchor.
     """
-    shards = shard_count(rows, F.octet_length("content"), shard_bytes)
     segments = _segments(rows, window, max(1, shard_bytes // 16), shards)
     by_shard = segments.groupBy("shard")
 
@@ -130,7 +129,8 @@ def _crowded_repeats(
     if reach == 1:
         return copied
     shorter = -(-reach // _LENGTHENING)
-    return copied.unionByName(_repeats(kinds, window, shorter, max_visitors, shard_bytes))
+    shards = shard_count(kinds, F.octet_length("content"), shard_bytes)
+    return copied.unionByName(_repeats(kinds, shards, window, shorter, max_visitors, shard_bytes))
 
 
 def _segments(rows: DataFrame, window: int, windows_each: int, shards: int) -> DataFrame:

@@ -47,6 +47,18 @@ ODD = [
     (9, "ab " * 2000),
 ]
 
+# Many equal rows, with and without an id, beside rows that share only their id or some text.
+PILED = [
+    *[(1, prose("pile", 80))] * 150,
+    *[(None, prose("nameless", 80))] * 40,
+    *[(None, None)] * 5,
+    *[(2, prose("thrice", 80))] * 3,
+    *[(3, prose("twice", 80))] * 2,
+    (1, prose("other", 80)),
+    (0, prose("pile", 80) + " more"),
+    *((n, prose(n, 80)) for n in range(10, 40)),
+]
+
 
 def documents(spark: SparkSession, rows: Sequence[tuple], parts: int = 3) -> DataFrame:
     """A table from tuples of id, text and optionally language and source, with clashing columns."""

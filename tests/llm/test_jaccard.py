@@ -13,7 +13,7 @@ from hoopmill.llm import jaccard, parity_sketch
 from hoopmill.llm.components import connected_components
 from tests.builders import values
 from tests.llm import plain
-from tests.llm.corpora import ODD, edited, in_order, prose
+from tests.llm.corpora import ODD, PILED, edited, in_order, prose
 
 FOUR_FIFTHS = Fraction(4, 5)
 
@@ -59,6 +59,14 @@ def test_large_groups_chains_and_near_misses_across_tiles(documents, width, thre
     assert values(found) == in_order(plain.near_duplicate_groups(rows, width, threshold))
 
 
+def test_many_equal_rows_and_an_id_with_many_texts(documents):
+    base = prose("base", 120)
+    rows = [*PILED, *((50, prose(n, 78 if n % 2 else 60)) for n in range(10, 40))]
+    rows += [(50 if n % 3 else 100 + n, edited(base, n, 1 + n % 5)) for n in range(45)]
+    found = jaccard.near_duplicate_groups(documents(rows), tile_shingles=1500, count_links=True)
+    assert values(found) == in_order(plain.near_duplicate_groups(rows, 5, FOUR_FIFTHS))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((199, n) for n in range(100, 150))]

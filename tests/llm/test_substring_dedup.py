@@ -7,7 +7,7 @@ import pytest
 from hoopmill.llm.substring_dedup import remove_repeated_passages
 from tests.builders import values
 from tests.llm import plain
-from tests.llm.corpora import ODD, in_order, prose
+from tests.llm.corpora import ODD, PILED, in_order, prose
 
 
 def expected(rows, window):
@@ -39,3 +39,7 @@ def test_dense_repeats_with_crowded_blocks(documents, window, vocabulary, max_hi
 def test_a_window_needs_a_word(documents):
     with pytest.raises(ValueError, match="window"):
         remove_repeated_passages(documents([]), window=0)
+
+
+def test_each_of_many_equal_rows_gets_its_result(documents):
+    assert values(remove_repeated_passages(documents(PILED))) == expected(PILED, 35)

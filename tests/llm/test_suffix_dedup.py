@@ -13,7 +13,7 @@ from hoopmill.llm import suffix_array, suffix_dedup
 from hoopmill.llm.arrays import offsets_of
 from tests.builders import values
 from tests.llm import plain
-from tests.llm.corpora import ODD, in_order, prose
+from tests.llm.corpora import ODD, PILED, in_order, prose
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xfe", b"a" * 9, b"\0" * 17]), max_size=25)
 
@@ -72,3 +72,7 @@ def test_many_shards_with_and_without_crowded_anchors(documents, window, max_vis
 def test_malformed_bytes_read_as_replacement_characters(documents):
     garbled = documents([(1, "61FF62")]).withColumn("text", F.unhex("text").cast("string"))
     assert values(suffix_dedup.remove_repeated_bytes(garbled), "kept") == ["a�b".encode()]
+
+
+def test_each_of_many_equal_rows_gets_its_result(documents):
+    assert values(suffix_dedup.remove_repeated_bytes(documents(PILED))) == expected(PILED, 200)
