@@ -10,11 +10,11 @@ has the same bytes. The rest are not members of the history, and are grouped amo
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import byte_layout
-from hoopmill.llm.corpus import row_tag, shard_count, texts, whole_text
+from hoopmill.llm.corpus import one_row_per_key, row_key, row_tag, shard_count, texts, whole_text
 from hoopmill.llm.perfect_hash import PerfectHash, build_perfect_hash
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
@@ -46,7 +46,8 @@ def find_duplicates(
     """
     if index is not None and history is None:
         raise ValueError("an index needs its history, which holds the winners' texts")
-    digests = stage(_digests(docs), "digests")
+    # Once written, a row's number stays the same for every task that reads it again.
+    digests = stage(_digests(docs).withColumn("number", F.monotonically_increasing_id()), "digests")
     if history is None:
         low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
         senior = F.col("doc_id") > ((low or 0) + (high or 0)) // 2
@@ -77,16 +78,9 @@ def drop_duplicates(
     Of rows that repeat both id and text, one stays.
     """
     verdicts = find_duplicates(docs, history, index).where("kept")
-    stay = verdicts.select(F.struct("doc_id", "digest").alias("key"))
+    stay = verdicts.select(F.struct("doc_id", "digest").alias("key")).distinct()
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest(whole_text()))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        docs.select(key.alias("key"), F.struct("*").alias("row"))
-        .join(stay, "key", "left_semi")
-        .withColumn("copy", F.row_number().over(repeats))
-        .where("copy = 1")
-        .select("row.*")
-    )
+    return one_row_per_key(docs, key).join(stay, "key", "left_semi").select("row.*")
 
 
 def _digest(text: Column) -> Column:
@@ -145,7 +139,7 @@ def _look_up(digests: DataFrame, index: DataFrame, rows_per_group: int) -> DataF
 
     rows = digests.withColumn("shard", _shard(index.agg(F.max("shards")).first()[0] or 1))
     demand = aggregate_apart(rows, ["shard"], F.ceil(F.count("*") / rows_per_group).alias("parts"))
-    asking = rows.join(demand, "shard").withColumn("part", F.pmod("tag", "parts"))
+    asking = rows.join(demand, "shard").withColumn("part", F.pmod(F.xxhash64("number"), "parts"))
     copies = index.join(demand, "shard").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     )
@@ -154,15 +148,20 @@ def _look_up(digests: DataFrame, index: DataFrame, rows_per_group: int) -> DataF
 
 
 def _refuted(found: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
-    """The digests whose winner lacks the bytes of a row that it would replace."""
-    claims = found.where("winner IS NOT NULL AND winner IS DISTINCT FROM doc_id").select(
-        F.struct("doc_id", "tag").alias("key"), "digest", "winner"
-    )
-    own = texts(docs).select(F.struct("doc_id", row_tag().alias("tag")).alias("key"), "text")
+    """The digests whose winner lacks the bytes of a row that it would replace.
+
+    Claimed and winning texts meet in an aggregation, so each task sends a text on only once.
+    """
+    claims = found.where("winner IS NOT NULL AND winner IS DISTINCT FROM doc_id")
+    claims = claims.select(row_key(), "winner").distinct()
+    own = texts(docs).withColumn("tag", row_tag()).select(row_key(), "text")
+    claimed = own.join(claims, "key").select("winner", "text", F.lit(False).alias("stored"))
     winning = (
         texts(history)
         .withColumnRenamed("doc_id", "winner")
         .join(claims.select("winner").distinct(), "winner", "left_semi")
+        .withColumn("stored", F.lit(True))
     )
-    unmatched = claims.join(own, "key").join(winning, ["winner", "text"], "left_anti")
-    return unmatched.select("digest").distinct()
+    met = claimed.unionByName(winning).groupBy("winner", "text")
+    unmatched = met.agg(F.max("stored").alias("stored")).where("NOT stored")
+    return unmatched.select(_digest(F.col("text"))).distinct()

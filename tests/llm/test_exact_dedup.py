@@ -60,3 +60,11 @@ def test_a_winner_whose_bytes_differ_removes_nothing(documents):
 def test_an_index_is_no_use_without_its_history(documents):
     with pytest.raises(ValueError, match="history"):
         exact_dedup.find_duplicates(documents([]), index=documents([]))
+
+
+def test_rows_that_repeat_too_often_to_be_paired_share_one_verdict(spark):
+    doc_id = "element_at(array(NULL, 1, 9), int(id % 3) + 1) AS doc_id"
+    docs = spark.range(150_000).selectExpr(doc_id, "'one text' AS text", "id % 7 AS extra")
+    verdicts = exact_dedup.find_duplicates(docs).groupBy(*VERDICT).count()
+    assert values(verdicts) == [(n, 9, 150_000, n == 9, 50_000) for n in (1, 9, None)]
+    assert values(exact_dedup.drop_duplicates(docs)) == [(9, "one text", 0)]
