@@ -7,6 +7,7 @@ until a source would be repeated too often.
 Each source then fills its part of the token budget. Its documents are hashed into blocks, each
 epoch reads the blocks in a new seeded order, and reading stops where the quota is used up. With
 ``n`` documents there are ``sqrt(n)`` blocks, so no window holds more than about that many rows.
+Equal rows are counted first and dealt to the blocks in lots, so that they do not pile up in one.
 """
 
 import math
@@ -16,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hoopmill.llm.corpus import whole_text, word_count
+from hoopmill.llm.corpus import one_row_per_key, whole_text, word_count
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
 
 _BISECTIONS = 60
+_LOT_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -103,43 +105,59 @@ def mix_sources(
 
     Of rows that agree in id, source and text, one stands for all.
     """
-    times = _draws(docs, recipe, tokens).groupBy("key").agg(F.count("*").alias("times"))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        docs.select(_key(), F.struct("*").alias("row"))
-        .join(times, "key")
-        .withColumn("copy", F.row_number().over(repeats))
-        .where("copy = 1")
-        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
-        .select("row.*")
-    )
+    drawn = _draws(docs, recipe, tokens).groupBy("key", "lot")
+    drawn = stage(drawn.agg(F.count("*").alias("copies")), "drawn")
+    rows = one_row_per_key(docs, _key()).join(drawn, "key")
+    if drawn.where("lot > 0").count():
+        # Given a count, Spark keeps the lots apart, however small they are before they multiply.
+        rows = rows.repartition(docs.sparkSession.sparkContext.defaultParallelism, "key", "lot")
+    return rows.select("row", _each_copy()).select("row.*")
 
 
 def _draws(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     tokens = word_count() if tokens is None else tokens
-    sized = stage(docs.select(_key(), tokens.cast("long").alias("n_tokens")), "sizes")
+    sized = docs.groupBy(_key(), tokens.cast("long").alias("n_tokens"))
+    sized = stage(sized.agg(F.count("*").alias("copies")), "sizes")
     # Inside a struct, a null source joins like any other.
     sized = sized.where("n_tokens > 0").withColumn("pool", F.struct("key.source"))
     totals = sized.groupBy("pool").agg(
-        F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("blocks")
+        F.expr("sum(copies * n_tokens) AS source_tokens"),
+        F.expr("ceil(sqrt(sum(copies))) AS blocks"),
     )
     sources = source_weights(stage(totals, "sources"), recipe)
-    placed = sized.join(sources.select("pool", "blocks"), "pool").withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(recipe.seed), "key"), "blocks")
+    first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "key"), "blocks")
+    placed = (
+        _lots(sized)
+        .join(sources.select("pool", "blocks"), "pool")
+        .withColumn("block", (first_block + F.col("lot")) % F.col("blocks"))
     )
     visits = stage(_block_visits(placed, sources, recipe.seed), "visits")
 
     order = Window.partitionBy("pool", "block", "epoch").orderBy(
-        F.xxhash64(F.lit(recipe.seed), "epoch", "key"), "key", "n_tokens"
+        F.xxhash64(F.lit(recipe.seed), "epoch", "key"), "key", "n_tokens", "lot"
     )
-    middle = F.col("block_start") + _sum_before("n_tokens", order) + F.col("n_tokens") / 2
     return (
         placed.join(visits, ["pool", "block"])
-        .withColumn("position", middle / F.col("quota"))
+        .withColumn("lot_start", F.col("block_start") + _sum_before("lot_tokens", order))
+        .select("*", _each_copy())
+        .withColumn("position", F.expr("(lot_start + copy * n_tokens + n_tokens / 2) / quota"))
         .where("position <= 1")
     )
 
 
+def _lots(sized: DataFrame) -> DataFrame:
+    """Split the ``copies`` of each row into numbered lots of bounded size. Nearly all need one."""
+    return (
+        sized.withColumn("lot", F.expr(f"explode(sequence(0L, (copies - 1) DIV {_LOT_ROWS}))"))
+        .withColumn("copies", F.expr(f"least({_LOT_ROWS}, copies - lot * {_LOT_ROWS})"))
+        .withColumn("lot_tokens", F.expr("copies * n_tokens"))
+    )
+
+
+def _each_copy() -> Column:
+    return F.explode(F.expr("sequence(0L, copies - 1)")).alias("copy")
+
+
 def _block_visits(placed: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each epoch's blocks that begin within their source's quota, with the tokens read before."""
     order = Window.partitionBy("pool", "epoch").orderBy(
@@ -147,7 +165,7 @@ def _block_visits(placed: DataFrame, sources: DataFrame, seed: int) -> DataFrame
     )
     start = F.col("epoch") * F.col("source_tokens") + _sum_before("block_tokens", order)
     return (
-        aggregate_apart(placed, ["pool", "block"], F.sum("n_tokens").alias("block_tokens"))
+        aggregate_apart(placed, ["pool", "block"], F.sum("lot_tokens").alias("block_tokens"))
         .join(sources, "pool")
         .withColumn("epoch", F.explode(F.expr("sequence(0, int(quota DIV source_tokens))")))
         .withColumn("block_start", start)

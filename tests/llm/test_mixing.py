@@ -86,3 +86,13 @@ def test_given_sizes_are_used_and_no_python_runs(documents, capsys):
     assert values(schedule, "doc_id", "n_tokens", "quota") == [(1, 1, 4), (3, 3, 4)]
     schedule.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_many_equal_rows_are_spread_over_blocks_and_drawn_one_by_one(spark):
+    docs = spark.range(40_000).selectExpr("7 AS doc_id", "'two words' AS text", "'web' AS source")
+    schedule = mixing_schedule(docs, Recipe(budget_ratio=0.75))
+    draws = values(schedule, "round(position * quota)", "block")
+    assert [middle for middle, _ in draws] == list(range(1, 60_000, 2))
+    assert max(Counter(block for _, block in draws).values()) <= 5000
+    mixed = mix_sources(docs, Recipe(budget_ratio=0.75)).groupBy(*docs.columns).count()
+    assert values(mixed) == [(7, "two words", "web", 30_000)]
