@@ -58,7 +58,7 @@ def top_k(
         return rows.select(
             "vec_id",
             "vector",
-            F.pmod(F.hash("vec_id"), F.lit(own_blocks)).alias(own),
+            F.pmod(F.hash("vec_id", "vector"), F.lit(own_blocks)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
         ).groupBy("query_block", "candidate_block")
 
@@ -66,9 +66,12 @@ def top_k(
         return search_tile(asking, stored, k)
 
     once = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    # Equal rows share a block, and no query has room for more than k of them.
+    counted = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("n"))
+    enough = counted.select("vec_id", "vector", F.explode(F.expr("sequence(1L, n)")))
     found = (
         deal(once, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(deal(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
+        .cogroup(deal(enough, "candidate_block", candidate_blocks, "query_block", query_blocks))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

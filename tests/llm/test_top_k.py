@@ -48,3 +48,13 @@ def test_odd_vectors_in_many_blocks(spark, k):
     candidates = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
     queries = [row for row in dict(candidates).items() if row[0] % 2 == 0]
     assert values(found) == best(queries, candidates, k)
+
+
+def test_many_equal_rows_and_an_id_with_many_vectors(spark):
+    vectors = np.random.default_rng(1).integers(-9, 10, (90, 4)).tolist()
+    candidates = [(n if n % 3 else 99, vector) for n, vector in enumerate(vectors)]
+    candidates += [(100, [9, 9, 9, 9])] * 60 + [(101, [-9, -9, -9, -9])] * 3
+    queries = [row for row in candidates if row[0] < 30]
+    schema = "vec_id long, vector array<long>"
+    sides = (spark.createDataFrame(rows, schema) for rows in (queries, candidates))
+    assert values(top_k.top_k(*sides, block_values=160)) == best(queries, candidates, 5)
