@@ -1,24 +1,25 @@
 """A context-mixing model of bytes, in the manner of the PAQ compressors.
 
 A byte is coded as a few binary decisions, by a Huffman code for what follows the byte before. For
-each decision, several predictors look up what followed the same hashed context in the training
+each decision, several predictors look up what followed the very same context in the training
 text. A mixer adds up their log-odds, with one set of weights for each pattern of how much evidence
 they have. While a text is scored, the weights go on learning from it, and an adaptive map corrects
 the mixer's confidence. A decision is always predicted before it is learned from.
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from hoopmill.llm.arrays import GOLDEN, byte_windows, offsets_of, ranges, row_numbers, row_sums
+from hoopmill.llm.arrays import byte_windows, offsets_of, ranges, row_numbers, row_sums
 
 # A context reaches back to the blank before the word, or for a word's first byte one further.
 _LONGEST_CONTEXT = 6
-# The most bytes that each predictor sees, and by how many bits its table is below the largest.
-_PREDICTORS = ((2, 4), (3, 2), (4, 1), (6, 0))
+# The most bytes that each predictor sees.
+_PREDICTORS = (2, 3, 4, 6)
 _EVIDENCE_STEPS = (1, 4, 32)
 _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2
 _PRIOR_COUNT = 0.4
@@ -41,6 +42,12 @@ class BitCode:
     starts: np.ndarray
     lengths: np.ndarray
 
+    def steps(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each decision in ``nodes`` and ``bits``, and the events' offsets."""
+        pairs = (events & 0xFFFF).view(np.int64)
+        lengths = self.lengths.take(pairs)
+        return ranges(self.starts.take(pairs), lengths), offsets_of(lengths)
+
 
 def huffman_code(pair_counts: np.ndarray) -> BitCode:
     """A code for all 256 bytes after each byte, from a matrix of how often they follow it."""
@@ -85,18 +92,14 @@ def byte_events(data: np.ndarray, edges: np.ndarray, start: int, stop: int) -> n
     return (_with_history(part) & masks.take(reach))[lead:]
 
 
-def opening_events(data: np.ndarray, offsets: np.ndarray, first_words: np.ndarray) -> np.ndarray:
-    """The :func:`byte_events` of each word's first byte; texts begin with the ``first_words``."""
-    events = _with_history(data)[offsets[:-1]] & np.uint64(0xFFFFFF)
-    events[first_words] &= np.uint64(0xFFFF)
-    return events
+def grams_of(events: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor the events' *grams*: its order, the context that it sees, and the byte."""
+    for order in _PREDICTORS:
+        yield events & _mask(order) | np.uint64(order << 56)
 
 
-def inner_events(data: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-    """The other :func:`byte_events`, which depend on their own word alone, and their places."""
-    events = byte_events(data, np.zeros(0, np.int64), start, stop)
-    inner = np.flatnonzero(events >> 8 & 255 != ord(" "))
-    return events[inner], start + inner
+def _mask(order: int) -> np.uint64:
+    return np.uint64((1 << 8 * (order + 1)) - 1)
 
 
 def _with_history(data: np.ndarray) -> np.ndarray:
@@ -104,42 +107,51 @@ def _with_history(data: np.ndarray) -> np.ndarray:
     return byte_windows(np.concatenate([np.full(7, ord(" "), np.uint8), data]), ">u8")[: len(data)]
 
 
-@dataclass(frozen=True)
 class Predictors:
-    """Where the predictors keep their counts: a pair of counters in each slot of one array."""
-
-    code: BitCode
-    table_bits: int
-
-    @property
-    def slots(self) -> int:
-        return sum((1 << self._bits(smaller)) + 256 for _, smaller in _PREDICTORS)
-
-    def decisions(self, events: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Each predictor's slot and the bit of the events' decisions, and the events' offsets."""
-        pairs = (events & 0xFFFF).view(np.int64)
-        lengths = self.code.lengths.take(pairs)
-        steps, offsets = ranges(self.code.starts.take(pairs), lengths), offsets_of(lengths)
-        event = row_numbers(offsets)
-        nodes, slots, first_slot = self.code.nodes.take(steps).astype(np.int64), [], 0
-        for order, smaller in _PREDICTORS:
-            context = events >> 8 & np.uint64((1 << 8 * order) - 1)
-            home = (context * GOLDEN >> (64 - self._bits(smaller))).view(np.int64) + first_slot
-            slots.append(home.take(event) + nodes)
-            first_slot += (1 << self._bits(smaller)) + 256
-        return slots, self.code.bits.take(steps), offsets
-
-    def count(self, counters: np.ndarray, events: np.ndarray, times: np.ndarray | int = 1) -> None:
-        """Add each event's decisions to the flat ``counters``, so many ``times``."""
-        which, kinds = pd.factorize(events, size_hint=len(events) // 2)
-        totals = np.bincount(which, np.broadcast_to(times, which.shape)).astype(counters.dtype)
-        slots, bits, offsets = self.decisions(kinds)
-        totals = np.repeat(totals, np.diff(offsets))
-        for slot in slots:
-            np.add.at(counters, 2 * slot + bits, totals)
-
-    def _bits(self, smaller: int) -> int:
-        return max(self.table_bits - smaller, 1)
+    """What the ``counts`` of some ``grams`` say about every decision after their contexts."""
+
+    def __init__(self, code: BitCode, grams: np.ndarray, counts: np.ndarray) -> None:
+        self._code = code
+        keys, bits, offsets = self._decisions(grams)
+        slots, kinds = pd.factorize(keys)
+        # The last slot stays empty, for the decisions that training never saw.
+        times = np.repeat(counts, np.diff(offsets))
+        counters = np.bincount(2 * slots + bits, times, 2 * len(kinds) + 2)
+        self._keys = pd.Index(kinds)
+        self._table = prediction_table(counters)
+
+    def entries(self, grams: np.ndarray) -> np.ndarray:
+        """The :func:`prediction_table` entry of each decision of the grams."""
+        return self._table.take(self._keys.get_indexer(self._decisions(grams)[0]))
+
+    def _decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        steps, offsets = self._code.steps(grams)
+        keys = np.repeat(grams >> 8 << 8, np.diff(offsets)) | self._code.nodes.take(steps)
+        return keys, self._code.bits.take(steps), offsets
+
+
+class Opinions:
+    """The part of a model that a task needs: some ``grams`` and their decisions' ``entries``."""
+
+    def __init__(self, code: BitCode, grams: np.ndarray, entries: np.ndarray) -> None:
+        self._code, self._entries, self._grams = code, entries, pd.Index(grams)
+        self._starts = offsets_of(code.lengths.take((grams & 0xFFFF).view(np.int64)))[:-1]
+        if not self._grams.is_unique:
+            first = ~self._grams.duplicated()
+            self._grams, self._starts = self._grams[first], self._starts[first]
+
+    def on(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The predictors' log-odds, the gate and bit of each decision, and the events' offsets."""
+        steps, offsets = self._code.steps(events)
+        event, decision, entries = row_numbers(offsets), np.arange(len(steps)), []
+        for grams in grams_of(events):
+            places = self._grams.get_indexer(grams)
+            if (places < 0).any():
+                raise KeyError("a gram was not looked up")
+            shifts = self._starts.take(places) - offsets[:-1]
+            entries.append(self._entries.take(shifts.take(event) + decision))
+        odds = (np.stack(entries, axis=1) >> 2) * np.float32(1 / _ODDS_SCALE)
+        return odds, (entries[-1] & 3) << 2 | entries[-2] & 3, self._code.bits.take(steps), offsets
 
 
 def prediction_table(counters: np.ndarray) -> np.ndarray:
@@ -153,13 +165,13 @@ def prediction_table(counters: np.ndarray) -> np.ndarray:
     return table
 
 
-def fit_mixer(predictors: Predictors, table: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """Each gate's weights, by online gradient descent over events that ``table`` has not seen."""
+def fit_mixer(opinions: Opinions, events: np.ndarray) -> np.ndarray:
+    """Each gate's weights, by online gradient descent over events that were not counted."""
     weights = np.full((_GATES, len(_PREDICTORS)), 1 / len(_PREDICTORS), np.float32)
     energy = np.ones_like(weights)
     events = np.random.default_rng(0).permutation(events)
     for first in range(0, len(events), _FIT_BATCH):
-        odds, gates, bits, _ = _opinions(predictors, table, events[first : first + _FIT_BATCH])
+        odds, gates, bits, _ = opinions.on(events[first : first + _FIT_BATCH])
         errors = bits - _squash(np.einsum("dp,dp->d", odds, weights[gates]))
         slopes = np.stack([np.bincount(gates, errors * one, _GATES) for one in odds.T], axis=1)
         energy += slopes**2
@@ -168,15 +180,11 @@ def fit_mixer(predictors: Predictors, table: np.ndarray, events: np.ndarray) ->
 
 
 def passage_bits(
-    predictors: Predictors,
-    table: np.ndarray,
-    weights: np.ndarray,
-    events: np.ndarray,
-    offsets: np.ndarray,
+    opinions: Opinions, weights: np.ndarray, events: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
     """The bits that each passage of events costs, starting afresh from the fitted ``weights``."""
     which, kinds = pd.factorize(events, size_hint=len(events) // 3)
-    odds, gates, bits, steps = _opinions(predictors, table, kinds)
+    odds, gates, bits, steps = opinions.on(kinds)
     # From here on the odds are those against the bit that came. Both bits get the same treatment.
     odds *= np.concatenate([weights, -weights]).take(gates + _GATES * bits, axis=0)
     lengths = np.diff(steps).take(which)
@@ -213,15 +221,5 @@ def passage_bits(
     return nats[np.argsort(order)] / np.log(2)
 
 
-def _opinions(
-    predictors: Predictors, table: np.ndarray, events: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The predictors' log-odds, the gate and the bit of each decision, and the events' offsets."""
-    slots, bits, offsets = predictors.decisions(events)
-    entries = [table.take(slot) for slot in slots]
-    odds = (np.stack(entries, axis=1) >> 2) * np.float32(1 / _ODDS_SCALE)
-    return odds, (entries[-1] & 3) << 2 | entries[-2] & 3, bits, offsets
-
-
 def _squash(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-odds.clip(-_MAX_ODDS, _MAX_ODDS)))

@@ -2,9 +2,8 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end. The model is a context mixer
 over the bytes of those tokens; a unigram model of the same tokens is given as a base to compare
-with. One pass over the training texts counts every word, and how each opens after the one before,
-in a table that grows with the corpus. The predictors' counts follow from that table. They are
-hashed into arrays whose size is a parameter, so they can be broadcast.
+with. Every word and every context of the training texts is counted exactly, in tables that grow
+with the corpus. The commonest of each are broadcast, and the others are joined.
 """
 
 import math
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import (
+    binary_array,
     byte_layout,
     list_array,
     list_layout,
@@ -28,18 +28,20 @@ from hoopmill.llm.arrays import (
     row_sums,
     slices,
     small_batches,
+    whole_groups,
 )
-from hoopmill.llm.context_mixing import (
-    Predictors,
-    byte_events,
-    fit_mixer,
-    huffman_code,
-    inner_events,
-    opening_events,
-    passage_bits,
-    prediction_table,
+from hoopmill.llm.context_counts import (
+    PACKETS,
+    ContextCounts,
+    added_up,
+    count_contexts,
+    distinct_grams,
+    packets,
+    read_answers,
+    tallied,
 )
-from hoopmill.llm.corpus import row_tag, texts
+from hoopmill.llm.context_mixing import Opinions, byte_events, fit_mixer, huffman_code, passage_bits
+from hoopmill.llm.corpus import row_tag, shards_for, texts
 from hoopmill.sources.scratch import stage
 
 # Adaptation starts afresh after so many bytes, which bounds the memory that a long text takes.
@@ -47,62 +49,58 @@ _PASSAGE_BYTES = 1 << 15
 _SCORING_BYTES = 1 << 18
 _SLICE_BYTES = 2 << 20
 _MIXER_DOC_BYTES = 1 << 13
-_STRIPE = 1 << 16
-_TASKS_PER_SUM = 1024
-_PARTIAL_COUNTS = "stripe long, used binary, counts binary, type string"
-_SCORED = (
-    "doc_id long, n_tokens long, n_bytes long, bits double, common_log_counts double,"
-    " rare array<string>"
+# So much training text is counted at a time, and there is one shard of counts for as much.
+_SHARD_BYTES = 8 << 20
+# The texts of a bundle ask for their rare grams together.
+_BUNDLE_BYTES = 4 << 20
+_TOKENIZED = (
+    "bundle long, doc_id long, n_tokens long, n_bytes long, stream binary,"
+    " common_log_counts double, rare array<string>"
 )
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """What was learned: the count ``n`` of every ``word``, the commonest of them, and the mixer."""
+    """What was learned: the counts of all words and contexts, the commonest of them, and the mixer."""
 
     word_counts: DataFrame
     common_words: pa.Table
     tokens: int
     vocabulary: int
-    predictors: Predictors
-    table: Broadcast
+    contexts: ContextCounts
+    common_grams: Broadcast
     weights: np.ndarray
 
 
 def train_model(
-    docs: DataFrame, table_bits: int = 21, common_words: int = 200_000, mixer_docs: int = 512
+    docs: DataFrame, common_grams: int = 1 << 20, common_words: int = 200_000, mixer_docs: int = 512
 ) -> CorpusModel:
     """Learn from the whole texts of ``docs``.
 
-    The predictors take about ``2**(table_bits + 2)`` bytes on each executor. The counts of up to
-    ``common_words`` short words go there too; the others are joined, with the same result. Only the
+    Up to ``common_grams`` pairs of a context and a byte, some 16 bytes each, and ``common_words``
+    short words go to every executor. The others are joined, with the same result. Only the
     mixer's first weights are fitted on a sample: at most ``mixer_docs`` documents of up to 8 KB,
     from an eighth of the corpus, whose own counts are set aside meanwhile.
     """
     rows = texts(docs)
-    counted = rows.select("text").mapInArrow(_count_words, "word string, opening int, n long")
+    counted = rows.select("text").mapInArrow(_count_words, "word string, n long")
     # The tasks have counted already, so the rows go straight to the shuffle.
-    counted = counted.repartition("word", "opening").groupBy("word", "opening")
-    counts = stage(counted.agg(F.sum("n").alias("n")), "words")
-    word_counts = counts.where("word IS NOT NULL").drop("opening")
-    tokens, vocabulary = word_counts.agg(F.sum("n"), F.count("*")).first()
+    counted = counted.repartition("word").groupBy("word")
+    word_counts = stage(counted.agg(F.sum("n").alias("n")), "words")
+    totals = F.sum("n"), F.count("*"), F.expr("sum(n * (octet_length(word) + 1))")
+    tokens, vocabulary, size = word_counts.agg(*totals).first()
     short = word_counts.where("octet_length(word) <= 32")
     common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
 
     data, offsets = _stream(common["word"])
     uses = np.repeat(common["n"].to_numpy(), np.diff(offsets))
     pair_counts = np.bincount(256 * np.roll(data, 1).astype(np.int64) + data, uses, 256 * 256)
-    predictors = Predictors(huffman_code(pair_counts.reshape(256, 256)), table_bits)
-    counters = _decision_counts(counts, predictors)
-    table = docs.sparkSession.sparkContext.broadcast(prediction_table(counters))
-
-    eligible = rows.where((row_tag() % 8 == 0) & (F.octet_length("text") <= _MIXER_DOC_BYTES))
-    words, word_offsets = _tokens(eligible.orderBy(row_tag()).limit(mixer_docs).toArrow()["text"])
-    data, offsets = _stream(words)
-    events = byte_events(data, offsets[word_offsets], 0, len(data))
-    predictors.count(counters, events, -1)
-    weights = fit_mixer(predictors, prediction_table(counters), events)
-    return CorpusModel(word_counts, common, tokens or 0, vocabulary, predictors, table, weights)
+    shards = shards_for(docs.sparkSession, size or 0, _SHARD_BYTES)
+    events = added_up(_event_counts(rows, shards), "events")
+    contexts = count_contexts(events, shards, huffman_code(pair_counts.reshape(256, 256)))
+    frequent = docs.sparkSession.sparkContext.broadcast(contexts.commonest(common_grams))
+    weights = _mixer_weights(rows, events, contexts, mixer_docs)
+    return CorpusModel(word_counts, common, tokens or 0, vocabulary, contexts, frequent, weights)
 
 
 def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -115,31 +113,36 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     A null or empty text is the end token alone. Null and repeated ids are carried along, other
     columns are ignored, and no rows give no rows. A model of no text knows no token.
     """
-    common, predictors = model.common_words, model.predictors
-    table, weights = model.table, model.weights
+    common = model.common_words
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
-        for batch in small_batches(batches, "text", _SLICE_BYTES):
+        for bundle, batch in enumerate(small_batches(batches, "text", _BUNDLE_BYTES)):
             words, word_offsets = _tokens(batch["text"])
             place = pc.index_in(words, common["word"]).fill_null(len(common)).to_numpy()
             rare = place == len(common)
             data, offsets = _stream(words)
             edges = offsets[word_offsets]
             columns = {
+                "bundle": np.full(len(batch), bundle),
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(word_offsets),
                 "n_bytes": np.diff(edges),
-                "bits": _text_bits(predictors, table.value, weights, data, edges),
+                "stream": binary_array(data, edges),
                 "common_log_counts": row_sums(log_counts.take(place), word_offsets, np.float64),
                 "rare": list_array(words.filter(rare), offsets_of(row_sums(rare, word_offsets))),
             }
             yield pa.record_batch(columns)
 
-    scored = texts(docs).mapInArrow(score, _SCORED).withColumn("n_rare", F.size("rare"))
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    labels = {
+        "row": F.monotonically_increasing_id(),
+        "bundle": F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("bundle"),
+        "n_rare": F.size("rare"),
+    }
+    rows = stage(texts(docs).mapInArrow(tokenize, _TOKENIZED).withColumns(labels), "tokens")
+    scored = rows.join(_stream_bits(rows, model), "row")
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
+        rows.select("row", F.explode("rare").alias("word"))
         .join(model.word_counts, "word")
         .groupBy("row")
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))
@@ -168,12 +171,32 @@ def _stream(words: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return byte_layout(pc.binary_join_element_wise(words, "", " "))
 
 
+def _stream_bits(rows: DataFrame, model: CorpusModel) -> DataFrame:
+    """The ``bits`` of each ``row``: a bundle asks for its rare grams and then meets the answers."""
+    code, shards = model.contexts.code, model.contexts.shards
+    common, weights = model.common_grams, model.weights
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_hand = np.append(np.sort(common.value[0]), ~np.uint64(0))
+        for table, offsets in whole_groups(batches, ["bundle"]):
+            for start, stop in zip(offsets, offsets[1:]):
+                data, edges = byte_layout(table["stream"][start:stop])
+                grams = distinct_grams(byte_events(data, edges, 0, len(data)))
+                rare = grams[at_hand.take(np.searchsorted(at_hand, grams)) != grams]
+                yield packets(rare, None, shards, table["bundle"][start].as_py())
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        opinions = Opinions(code, *map(np.concatenate, zip(common.value, read_answers(answers))))
+        bits = _text_bits(opinions, weights, *byte_layout(bundle["stream"]))
+        return pa.table({"row": bundle["row"], "bits": bits})
+
+    answers = model.contexts.answer(rows.select("bundle", "stream").mapInArrow(ask, PACKETS))
+    bundles = rows.select(F.col("bundle").alias("asker"), "row", "stream").groupBy("asker")
+    return bundles.cogroup(answers.groupBy("asker")).applyInArrow(score, "row long, bits double")
+
+
 def _text_bits(
-    predictors: Predictors,
-    table: np.ndarray,
-    weights: np.ndarray,
-    data: np.ndarray,
-    edges: np.ndarray,
+    opinions: Opinions, weights: np.ndarray, data: np.ndarray, edges: np.ndarray
 ) -> np.ndarray:
     counts = -(-np.diff(edges) // _PASSAGE_BYTES)
     passages = offsets_of(counts)
@@ -182,79 +205,46 @@ def _text_bits(
     for some in slices(cuts + 256 * np.arange(len(cuts)), _SCORING_BYTES):
         bounds = cuts[some.start : some.stop + 1]
         events = byte_events(data, edges, bounds[0], bounds[-1])
-        bits.append(passage_bits(predictors, table, weights, events, bounds - bounds[0]))
+        bits.append(passage_bits(opinions, weights, events, bounds - bounds[0]))
     return row_sums(np.concatenate(bits), passages, np.float64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's count of every ``word`` and, in rows of their own, of every ``opening``."""
+    """Each batch's count of every ``word``."""
     for batch in batches:
-        tables = []
-        for part in small_batches([batch], "text", _SLICE_BYTES):
-            words, offsets = _tokens(part["text"])
-            openings = opening_events(*_stream(words), offsets[:-1]).astype(np.int32)
-            for name, values in (("word", words), ("opening", openings)):
-                tables.append(pa.table(pc.value_counts(values).flatten(), [name, "n"]))
-        groups = pa.concat_tables(tables, promote_options="default").group_by(
-            ["word", "opening"], use_threads=False
-        )
+        tables = [
+            pa.table(pc.value_counts(_tokens(part["text"])[0]).flatten(), ["word", "n"])
+            for part in small_batches([batch], "text", _SLICE_BYTES)
+        ]
+        groups = pa.concat_tables(tables).group_by("word", use_threads=False)
         yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _counted_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The events behind counted words and openings, and how often each occurred."""
-    for batch in batches:
-        openings, words = (batch.filter(batch[name].is_valid()) for name in ("opening", "word"))
-        yield openings["opening"].to_numpy().astype(np.uint64), openings["n"].to_numpy()
-        data, offsets = _stream(words["word"])
-        for start in range(0, len(data), _SCORING_BYTES):
-            events, places = inner_events(data, start, start + _SCORING_BYTES)
-            yield events, words["n"].to_numpy()[np.searchsorted(offsets, places, "right") - 1]
+def _event_counts(rows: DataFrame, shards: int, times: int = 1) -> DataFrame:
+    """Packets that count the event of every byte of the texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", _SHARD_BYTES):
+            words, word_offsets = _tokens(batch["text"])
+            data, offsets = _stream(words)
+            edges = offsets[word_offsets]
+            for start in range(0, len(data), _SHARD_BYTES):
+                kinds, counts = tallied(byte_events(data, edges, start, start + _SHARD_BYTES))
+                yield packets(kinds, times * counts, shards)
 
-def _decision_counts(counts: DataFrame, predictors: Predictors) -> np.ndarray:
-    """The predictors' counters for all words and openings, added up stripe by stripe."""
+    return rows.select("text").mapInArrow(count, PACKETS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(2 * predictors.slots, np.int64)
-        for events, times in _counted_events(batches):
-            predictors.count(counters, events, times)
-        for stripe, first in enumerate(range(0, len(counters), _STRIPE)):
-            yield _packed(stripe, counters[first : first + _STRIPE])
-
-    def subtotal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _packed(*_added_up(parts))
-
-    def total(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripe, counters = _added_up(parts)
-        yield pa.record_batch({"stripe": [stripe], "counters": [counters.astype("<f4").tobytes()]})
-
-    stripes = (
-        counts.mapInArrow(count, _PARTIAL_COUNTS)
-        .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-        .groupBy("stripe", "tasks")
-        .applyInArrow(subtotal, _PARTIAL_COUNTS)
-        .groupBy("stripe")
-        .applyInArrow(total, "stripe long, counters binary")
-    )
-    totals = np.zeros((2 * predictors.slots // _STRIPE + 1, _STRIPE), np.float32)
-    for stripe, counters in zip(*stripes.toArrow().columns):
-        totals[stripe.as_py()] = np.frombuffer(counters, "<f4")
-    return totals.ravel()[: 2 * predictors.slots]
-
-
-def _packed(stripe: int, counters: np.ndarray) -> pa.RecordBatch:
-    """The counters that are not zero, as a bit for each place and the narrowest type that fits."""
-    used = counters > 0
-    counts = counters[used].astype(np.min_scalar_type(counters.max()))
-    packed = {"used": np.packbits(used).tobytes(), "counts": counts.tobytes()}
-    return pa.RecordBatch.from_pylist([{"stripe": stripe, **packed, "type": counts.dtype.str}])
-
-
-def _added_up(parts: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
-    counters = np.zeros(_STRIPE, np.int64)
-    for part in parts:
-        for used, counts, kind in zip(part["used"], part["counts"], part["type"].to_pylist()):
-            places = np.flatnonzero(np.unpackbits(np.frombuffer(used, np.uint8)).view(bool))
-            counters[places] += np.frombuffer(counts, kind).astype(np.int64)
-    return part["stripe"][0].as_py(), counters
+
+def _mixer_weights(
+    rows: DataFrame, events: DataFrame, contexts: ContextCounts, mixer_docs: int
+) -> np.ndarray:
+    shards, code = contexts.shards, contexts.code
+    eligible = rows.where((row_tag() % 8 == 0) & (F.octet_length("text") <= _MIXER_DOC_BYTES))
+    sample = eligible.orderBy(row_tag()).limit(mixer_docs)
+    others = count_contexts(events.union(_event_counts(sample, shards, -1)), shards, code)
+    words, word_offsets = _tokens(sample.toArrow()["text"])
+    data, offsets = _stream(words)
+    lessons = byte_events(data, offsets[word_offsets], 0, len(data))
+    questions = packets(distinct_grams(lessons), None, shards, 0).to_pylist()
+    answers = others.answer(rows.sparkSession.createDataFrame(questions, PACKETS))
+    return fit_mixer(Opinions(code, *read_answers(answers.toArrow())), lessons)

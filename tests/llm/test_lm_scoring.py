@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hoopmill.llm import context_mixing, lm_scoring
+from hoopmill.llm import context_counts, context_mixing, lm_scoring
 from tests.builders import values
 from tests.llm import corpora, plain
 from tests.llm.corpora import ODD, in_order, prose
@@ -31,11 +31,18 @@ def model(spark):
     return lm_scoring.train_model(corpora.documents(spark, TRAINING), 16, common_words=9)
 
 
+def opinions_of(model, events):
+    contexts, grams = model.contexts, context_counts.distinct_grams(events)
+    rows = context_counts.packets(grams, None, contexts.shards, asker=0).to_pylist()
+    questions = contexts.table.sparkSession.createDataFrame(rows * 2, context_counts.PACKETS)
+    answers = context_counts.read_answers(contexts.answer(questions).toArrow())
+    return context_mixing.Opinions(contexts.code, *answers)
+
+
 def bits_of(model, *texts):
     events = np.concatenate(list(map(events_of, texts)))
     offsets = np.cumsum([0, *map(len, texts)])
-    table = model.table.value
-    return context_mixing.passage_bits(model.predictors, table, model.weights, events, offsets)
+    return context_mixing.passage_bits(opinions_of(model, events), model.weights, events, offsets)
 
 
 @pytest.mark.parametrize("before", [b"t", story(1, 60).encode()], ids=["fresh", "adapted"])
@@ -60,11 +67,29 @@ def test_a_context_is_the_same_wherever_a_slice_begins():
 
 
 def test_the_tasks_counts_add_up_to_those_of_all_training_text(model):
-    counters = np.zeros(2 * model.predictors.slots, np.int64)
+    expected = Counter()
     for _, text in TRAINING:
         stream = "".join(f"{token} " for token in (*plain.lowered_words(text), ""))
-        model.predictors.count(counters, events_of(stream.encode()))
-    assert np.array_equal(model.table.value, context_mixing.prediction_table(counters))
+        for grams in context_mixing.grams_of(events_of(stream.encode())):
+            expected.update(grams.tolist())
+    grams, counts = context_counts.unpacked(model.contexts.table.toArrow().to_pylist())
+    assert sorted(zip(grams.tolist(), counts.tolist())) == sorted(expected.items())
+
+
+def test_a_context_that_training_never_saw_borrows_no_counts(model):
+    events = events_of(bytes(random.Random(0).choices(b"QXZJKV", k=2000)))[2:]
+    odds, gates, *_ = opinions_of(model, events).on(events)
+    assert not odds.any() and not gates.any()
+
+
+def test_the_size_of_the_broadcast_changes_no_score(documents, model):
+    roomy = lm_scoring.train_model(documents(TRAINING, 2), common_words=9)
+    assert len(model.common_grams.value[0]) <= 16 < len(roomy.common_grams.value[0])
+    joined, broadcast = (
+        values(lm_scoring.score_documents(documents([*ODD, (10, story(1))]), one), "score")
+        for one in (model, roomy)
+    )
+    assert joined == pytest.approx(broadcast, rel=1e-6)
 
 
 def test_base_scores_are_exact_for_common_rare_and_unknown_words(documents, model):
@@ -96,7 +121,7 @@ def test_unseen_prose_beats_its_own_words_shuffled_and_those_beat_junk(documents
 
 
 def test_a_model_of_nothing_knows_no_token(documents):
-    empty = lm_scoring.train_model(documents([]), table_bits=8)
+    empty = lm_scoring.train_model(documents([]), common_grams=8)
     (row,) = lm_scoring.score_documents(documents([(1, "two words")]), empty).collect()
     assert row[:5] == (1, 3, 0, 0, 0.0)
     assert row.bits_per_byte == pytest.approx(8)
