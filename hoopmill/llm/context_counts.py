@@ -30,7 +30,7 @@ class ContextCounts:
     shards: int
     code: BitCode
 
-    def answer(self, questions: DataFrame) -> DataFrame:
+    def answer(self, questions: DataFrame, leave_one_out: bool = False) -> DataFrame:
         """Packets of grams with an ``asker``, given their decisions' entries as ``values``."""
         code = self.code
 
@@ -38,7 +38,8 @@ class ContextCounts:
             shard, untrained = None, Predictors(code, *unpacked([]))
             for packet in each_packet(batches):
                 if packet["asker"] is None:
-                    shard, trained = packet["shard"], Predictors(code, *unpacked([packet]))
+                    shard = packet["shard"]
+                    trained = Predictors(code, *unpacked([packet]), leave_one_out)
                     continue
                 predictors = trained if packet["shard"] == shard else untrained
                 yield _answered(packet, predictors.entries(unpacked([packet])[0]))

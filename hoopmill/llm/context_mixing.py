@@ -23,10 +23,9 @@ _PREDICTORS = (2, 3, 4, 6)
 _EVIDENCE_STEPS = (1, 4, 32)
 _GATES = (len(_EVIDENCE_STEPS) + 1) ** 2
 _PRIOR_COUNT = 0.4
-_ODDS_SCALE = 512
+ODDS_SCALE = 512
 _MAX_ODDS = 12
 
-_FIT_BATCH, _FIT_RATE = 2048, 0.03
 _BLOCK = 1024
 _GAIN_RATE = 0.0005
 # The map has few entries, so the last decisions of each block are enough to teach it.
@@ -108,9 +107,14 @@ def _with_history(data: np.ndarray) -> np.ndarray:
 
 
 class Predictors:
-    """What the ``counts`` of some ``grams`` say about every decision after their contexts."""
+    """What the ``counts`` of some ``grams`` say about every decision after their contexts.
 
-    def __init__(self, code: BitCode, grams: np.ndarray, counts: np.ndarray) -> None:
+    With ``leave_one_out``, a gram is predicted as if it had occurred once less.
+    """
+
+    def __init__(
+        self, code: BitCode, grams: np.ndarray, counts: np.ndarray, leave_one_out: bool = False
+    ) -> None:
         self._code = code
         keys, bits, offsets = self._decisions(grams)
         slots, kinds = pd.factorize(keys)
@@ -118,11 +122,16 @@ class Predictors:
         times = np.repeat(counts, np.diff(offsets))
         counters = np.bincount(2 * slots + bits, times, 2 * len(kinds) + 2)
         self._keys = pd.Index(kinds)
-        self._table = prediction_table(counters)
+        if leave_one_out:
+            others = ((counters.reshape(-1, 2) - own).clip(0).ravel() for own in np.eye(2))
+            self._table = np.stack([prediction_table(rest) for rest in others], axis=1).ravel()
+        else:
+            self._table = prediction_table(counters).repeat(2)
 
     def entries(self, grams: np.ndarray) -> np.ndarray:
         """The :func:`prediction_table` entry of each decision of the grams."""
-        return self._table.take(self._keys.get_indexer(self._decisions(grams)[0]))
+        keys, bits, _ = self._decisions(grams)
+        return self._table.take(2 * self._keys.get_indexer(keys) + bits)
 
     def _decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         steps, offsets = self._code.steps(grams)
@@ -150,7 +159,7 @@ class Opinions:
                 raise KeyError("a gram was not looked up")
             shifts = self._starts.take(places) - offsets[:-1]
             entries.append(self._entries.take(shifts.take(event) + decision))
-        odds = (np.stack(entries, axis=1) >> 2) * np.float32(1 / _ODDS_SCALE)
+        odds = (np.stack(entries, axis=1) >> 2) * np.float32(1 / ODDS_SCALE)
         return odds, (entries[-1] & 3) << 2 | entries[-2] & 3, self._code.bits.take(steps), offsets
 
 
@@ -161,22 +170,13 @@ def prediction_table(counters: np.ndarray) -> np.ndarray:
         zeros, ones = counters[2 * first : 2 * (first + (1 << 16))].reshape(-1, 2).T
         odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).clip(-_MAX_ODDS, _MAX_ODDS)
         evidence = np.searchsorted(_EVIDENCE_STEPS, zeros + ones, "right")
-        table[first : first + len(odds)] = np.rint(odds * _ODDS_SCALE) * 4 + evidence
+        table[first : first + len(odds)] = np.rint(odds * ODDS_SCALE) * 4 + evidence
     return table
 
 
-def fit_mixer(opinions: Opinions, events: np.ndarray) -> np.ndarray:
-    """Each gate's weights, by online gradient descent over events that were not counted."""
-    weights = np.full((_GATES, len(_PREDICTORS)), 1 / len(_PREDICTORS), np.float32)
-    energy = np.ones_like(weights)
-    events = np.random.default_rng(0).permutation(events)
-    for first in range(0, len(events), _FIT_BATCH):
-        odds, gates, bits, _ = opinions.on(events[first : first + _FIT_BATCH])
-        errors = bits - _squash(np.einsum("dp,dp->d", odds, weights[gates]))
-        slopes = np.stack([np.bincount(gates, errors * one, _GATES) for one in odds.T], axis=1)
-        energy += slopes**2
-        weights += _FIT_RATE * slopes / np.sqrt(energy)
-    return weights
+def even_weights() -> np.ndarray:
+    """Each gate's weights before any fitting."""
+    return np.full((_GATES, len(_PREDICTORS)), 1 / len(_PREDICTORS))
 
 
 def passage_bits(
@@ -219,7 +219,3 @@ def passage_bits(
         pulls = np.bincount(*lessons, active * corrections.shape[1]).reshape(active, -1)
         corrections[:active] -= _MAP_RATE * (pulls - pulls[:, ::-1])
     return nats[np.argsort(order)] / np.log(2)
-
-
-def _squash(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-odds.clip(-_MAX_ODDS, _MAX_ODDS)))

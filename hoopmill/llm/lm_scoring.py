@@ -40,15 +40,15 @@ from hoopmill.llm.context_counts import (
     read_answers,
     tallied,
 )
-from hoopmill.llm.context_mixing import Opinions, byte_events, fit_mixer, huffman_code, passage_bits
-from hoopmill.llm.corpus import row_tag, shards_for, texts
+from hoopmill.llm.context_mixing import Opinions, byte_events, huffman_code, passage_bits
+from hoopmill.llm.corpus import shards_for, texts
+from hoopmill.llm.mixer_fitting import fit_mixer
 from hoopmill.sources.scratch import stage
 
 # Adaptation starts afresh after so many bytes, which bounds the memory that a long text takes.
 _PASSAGE_BYTES = 1 << 15
 _SCORING_BYTES = 1 << 18
 _SLICE_BYTES = 2 << 20
-_MIXER_DOC_BYTES = 1 << 13
 # So much training text is counted at a time, and there is one shard of counts for as much.
 _SHARD_BYTES = 8 << 20
 # The texts of a bundle ask for their rare grams together.
@@ -73,14 +73,13 @@ class CorpusModel:
 
 
 def train_model(
-    docs: DataFrame, common_grams: int = 1 << 20, common_words: int = 200_000, mixer_docs: int = 512
+    docs: DataFrame, common_grams: int = 1 << 20, common_words: int = 200_000
 ) -> CorpusModel:
     """Learn from the whole texts of ``docs``.
 
     Up to ``common_grams`` pairs of a context and a byte, some 16 bytes each, and ``common_words``
-    short words go to every executor. The others are joined, with the same result. Only the
-    mixer's first weights are fitted on a sample: at most ``mixer_docs`` documents of up to 8 KB,
-    from an eighth of the corpus, whose own counts are set aside meanwhile.
+    short words go to every executor. The others are joined, with the same result. The mixer's
+    weights are fitted to every byte of every text.
     """
     rows = texts(docs)
     counted = rows.select("text").mapInArrow(_count_words, "word string, n long")
@@ -99,7 +98,7 @@ def train_model(
     events = added_up(_event_counts(rows, shards), "events")
     contexts = count_contexts(events, shards, huffman_code(pair_counts.reshape(256, 256)))
     frequent = docs.sparkSession.sparkContext.broadcast(contexts.commonest(common_grams))
-    weights = _mixer_weights(rows, events, contexts, mixer_docs)
+    weights = fit_mixer(events, contexts)
     return CorpusModel(word_counts, common, tokens or 0, vocabulary, contexts, frequent, weights)
 
 
@@ -220,7 +219,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _event_counts(rows: DataFrame, shards: int, times: int = 1) -> DataFrame:
+def _event_counts(rows: DataFrame, shards: int) -> DataFrame:
     """Packets that count the event of every byte of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,21 +229,6 @@ def _event_counts(rows: DataFrame, shards: int, times: int = 1) -> DataFrame:
             edges = offsets[word_offsets]
             for start in range(0, len(data), _SHARD_BYTES):
                 kinds, counts = tallied(byte_events(data, edges, start, start + _SHARD_BYTES))
-                yield packets(kinds, times * counts, shards)
+                yield packets(kinds, counts, shards)
 
     return rows.select("text").mapInArrow(count, PACKETS)
-
-
-def _mixer_weights(
-    rows: DataFrame, events: DataFrame, contexts: ContextCounts, mixer_docs: int
-) -> np.ndarray:
-    shards, code = contexts.shards, contexts.code
-    eligible = rows.where((row_tag() % 8 == 0) & (F.octet_length("text") <= _MIXER_DOC_BYTES))
-    sample = eligible.orderBy(row_tag()).limit(mixer_docs)
-    others = count_contexts(events.union(_event_counts(sample, shards, -1)), shards, code)
-    words, word_offsets = _tokens(sample.toArrow()["text"])
-    data, offsets = _stream(words)
-    lessons = byte_events(data, offsets[word_offsets], 0, len(data))
-    questions = packets(distinct_grams(lessons), None, shards, 0).to_pylist()
-    answers = others.answer(rows.sparkSession.createDataFrame(questions, PACKETS))
-    return fit_mixer(Opinions(code, *read_answers(answers.toArrow())), lessons)

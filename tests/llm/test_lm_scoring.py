@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -89,7 +90,17 @@ def test_the_size_of_the_broadcast_changes_no_score(documents, model):
         values(lm_scoring.score_documents(documents([*ODD, (10, story(1))]), one), "score")
         for one in (model, roomy)
     )
-    assert joined == pytest.approx(broadcast, rel=1e-6)
+    assert np.array(joined) == pytest.approx(np.array(broadcast), rel=1e-6)
+
+
+def test_the_gates_are_fitted_on_long_documents_too(documents):
+    rows = [(n, f"{story(n, 500)} {prose(n, 200)}") for n in range(16)]
+    assert min(len(text) for _, text in rows) > 8192
+    fitted = lm_scoring.train_model(documents(rows))
+    even = replace(fitted, weights=np.full_like(fitted.weights, 1 / 4))
+    unseen = f"{story('unseen', 10)} {prose('unseen', 4)} ".encode()
+    assert len(np.unique(fitted.weights, axis=0)) > 4
+    assert bits_of(fitted, unseen) < bits_of(even, unseen)
 
 
 def test_base_scores_are_exact_for_common_rare_and_unknown_words(documents, model):
