@@ -28,8 +28,7 @@ _MAX_ODDS = 12
 
 _BLOCK = 1024
 _GAIN_RATE = 0.0005
-# The map has few entries, so the last decisions of each block are enough to teach it.
-_MAP_LESSONS, _MAP_RATE = 256, 0.002
+_MAP_RATE = 0.001
 
 
 @dataclass(frozen=True)
@@ -215,7 +214,7 @@ def passage_bits(
         errors = against / total
         nats[:active] += np.log(total).sum(axis=1)
         gains[:active, :, 0] -= _GAIN_RATE * (errors[:, None] @ inputs)[:, 0]
-        lessons = rung[:, -_MAP_LESSONS:].ravel(), errors[:, -_MAP_LESSONS:].ravel()
+        lessons = rung.ravel(), errors.ravel()
         pulls = np.bincount(*lessons, active * corrections.shape[1]).reshape(active, -1)
         corrections[:active] -= _MAP_RATE * (pulls - pulls[:, ::-1])
     return nats[np.argsort(order)] / np.log(2)

@@ -58,6 +58,20 @@ def test_the_model_adapts_to_the_text_that_it_scores(model):
     assert twice - once < 0.9 * once
 
 
+def test_the_map_learns_from_the_start_of_a_block(monkeypatch):
+    # Eight decisions a byte make a block of 128 bytes. Only its first half meets any counts.
+    code = context_mixing.huffman_code(np.zeros((256, 256)))
+    events = events_of(b"ab" * 32 + b"z" * 64 + b"ab" * 32)
+    seen = np.concatenate(list(context_mixing.grams_of(events[:12])))
+    predictors = context_mixing.Predictors(code, *context_counts.tallied(seen))
+    grams = context_counts.distinct_grams(events)
+    opinions = context_mixing.Opinions(code, grams, predictors.entries(grams))
+    arguments = opinions, context_mixing.even_weights(), events, np.array([0, len(events)])
+    refined = context_mixing.passage_bits(*arguments)
+    monkeypatch.setattr(context_mixing, "_MAP_RATE", 0)
+    assert refined < context_mixing.passage_bits(*arguments) - 0.1
+
+
 def test_a_context_is_the_same_wherever_a_slice_begins():
     data = np.frombuffer(b"a longwordhere bc  xy  averyverylongword  ", np.uint8)
     edges = np.array([0, 19, 23, len(data)])
