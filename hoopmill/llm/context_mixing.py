@@ -16,8 +16,9 @@ import pandas as pd
 
 from hoopmill.llm.arrays import byte_windows, offsets_of, ranges, row_numbers, row_sums
 
-# A context reaches back to the blank before the word, or for a word's first byte one further.
+# A context runs on across blanks, into the words before.
 _LONGEST_CONTEXT = 6
+_BLANKS = np.uint64(int.from_bytes(b" " * (_LONGEST_CONTEXT + 1)))
 # The most bytes that each predictor sees.
 _PREDICTORS = (2, 3, 4, 6)
 _EVIDENCE_STEPS = (1, 4, 32)
@@ -76,18 +77,17 @@ def _huffman_paths(counts: np.ndarray) -> list[bytes]:
 def byte_events(data: np.ndarray, edges: np.ndarray, start: int, stop: int) -> np.ndarray:
     """Each byte from ``start`` to ``stop`` with its context above it, in one 64-bit number.
 
-    ``data`` holds words that each end in a blank, and texts begin at ``edges``. The context of a
-    text's first byte is a blank alone.
+    ``data`` holds words that each end in a blank, and texts begin at ``edges``. A context sees
+    only blanks before the start of its text.
     """
     lead = min(start, _LONGEST_CONTEXT)
-    part = data[start - lead : stop]
-    blanks = np.flatnonzero(part == ord(" "))
-    reach = ranges(1, np.diff(blanks + 1, prepend=0, append=len(part)))
-    np.clip(reach, 2, _LONGEST_CONTEXT, out=reach)
-    within = slice(*np.searchsorted(edges, [start, min(stop, len(data))]))
-    reach[edges[within] - (start - lead)] = 1
-    masks = np.array([(1 << 8 * (n + 1)) - 1 for n in range(_LONGEST_CONTEXT + 1)], np.uint64)
-    return (_with_history(part) & masks.take(reach))[lead:]
+    events = _with_history(data[start - lead : stop])[lead:] & _mask(_LONGEST_CONTEXT)
+    beginnings = edges[slice(*np.searchsorted(edges, [start - lead, stop]))] - start
+    for reach in range(_LONGEST_CONTEXT):
+        places = beginnings + reach
+        places = places[(places >= 0) & (places < len(events))]
+        events[places] = events[places] & _mask(reach) | _BLANKS & ~_mask(reach)
+    return events
 
 
 def grams_of(events: np.ndarray) -> Iterator[np.ndarray]:

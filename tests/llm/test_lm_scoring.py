@@ -145,6 +145,15 @@ def test_unseen_prose_beats_its_own_words_shuffled_and_those_beat_junk(documents
     assert 2 * plain_text < mixed_up < junk
 
 
+def test_word_order_counts_beyond_the_last_letter_of_the_word_before(documents):
+    pairs = ["red fox", "old hen"]
+    rows = [(n, " ".join(random.Random(n).choices(pairs, k=30))) for n in range(40)]
+    trained = lm_scoring.train_model(documents(rows))
+    texts = documents([(1, "red fox old hen"), (2, "old fox red hen")])
+    scores = dict(values(lm_scoring.score_documents(texts, trained), "doc_id", "score"))
+    assert scores[1] > scores[2] + 2
+
+
 def test_a_model_of_nothing_knows_no_token(documents):
     empty = lm_scoring.train_model(documents([]), common_grams=8)
     (row,) = lm_scoring.score_documents(documents([(1, "two words")]), empty).collect()
