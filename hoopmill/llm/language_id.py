@@ -80,11 +80,13 @@ def train_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageMo
 
 
 def language_mixture(
-    text: Column | str, model: LanguageModel, max_mixed: int = 3, penalty: float = 3.0
+    text: Column | str, model: LanguageModel, max_mixed: int | None = None, penalty: float = 3.0
 ) -> Column:
     """A struct of a text's main ``lang``, its share of the words as ``score``, and ``languages``.
 
-    Up to ``max_mixed`` components are chosen, at a cost of ``penalty * log(1 + words)`` each.
+    A component costs ``penalty * log(1 + words)``; any number may be chosen unless the caller
+    sets ``max_mixed``.
+
     ``languages`` lists the learned ones with their shares, largest first. A text without a letter,
     or any text if nothing was learned, is ``und`` with score 0. One that is all background gets the
     nearest language with score 0. Ties go to the language with more training text, then by name.
@@ -119,7 +121,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.
     return docs.where(language_mixture("text", model)["score"] > min_share)
 
 
-def predict(strings: pa.Array, model: LanguageModel, max_mixed: int, penalty: float) -> pa.Array:
+def predict(
+    strings: pa.Array, model: LanguageModel, max_mixed: int | None, penalty: float
+) -> pa.Array:
     """:func:`language_mixture` for a batch of strings."""
     words, offsets = split_words(strings)
     vocabulary, which = distinct(words)
@@ -149,7 +153,7 @@ def predict(strings: pa.Array, model: LanguageModel, max_mixed: int, penalty: fl
 
 
 def _choose_mixtures(
-    likelihoods: np.ndarray, counts: np.ndarray, max_mixed: int, penalty: float
+    likelihoods: np.ndarray, counts: np.ndarray, max_mixed: int | None, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each document's proportions over its best set of components, and over all components."""
     everything = np.ones((len(likelihoods), len(counts)), np.float32)
@@ -158,8 +162,10 @@ def _choose_mixtures(
     price, starts = penalty * np.log1p(counts), offsets_of(counts)[:-1]
 
     chosen, best, _ = _fit(likelihoods, counts, unrestricted * (standing == 0), 0)
-    for further in range(1, min(max_mixed, len(likelihoods))):
+    for further in range(len(likelihoods))[1:max_mixed]:
         undecided = np.flatnonzero(ceiling - further * price > best)
+        if len(undecided) == 0:
+            break
         words = likelihoods.take(ranges(starts[undecided], counts[undecided]), axis=1)
         start = (unrestricted * (standing <= further))[:, undecided]
         proportions, fit, _ = _fit(words, counts[undecided], start, _EM_STEPS // 2)

@@ -61,6 +61,14 @@ def test_proportions_are_recovered_and_a_stray_word_does_not_pay_its_penalty(mod
     assert shares(stray) == {"sü": 1}
 
 
+def test_a_fourth_component_keeps_its_share(documents, model):
+    text = "".join(speech(name, 7, 50) for name in SYLLABLES) + "ελληνικά γράμματα " * 25
+    docs = documents([(1, text)])
+    (found,) = language_id.identify_languages(docs, model).collect()
+    assert shares(found) == pytest.approx(dict.fromkeys(SYLLABLES, 0.25), abs=0.01)
+    assert language_id.keep_identified(docs, model).count() == 0
+
+
 def test_a_prediction_does_not_depend_on_the_other_texts(model):
     texts = [speech("ka", 1, 9) + speech("sü", 1, 12), "", speech("жи", 1, 5), "ta"]
     assert predictions(model, *texts) == [predictions(model, text)[0] for text in texts]
