@@ -29,6 +29,15 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray
     return words, part_offsets - np.searchsorted(empty, part_offsets)
 
 
+def split_terms(texts: pa.Array | pa.ChunkedArray, alphabet: str) -> tuple[pa.Array, np.ndarray]:
+    """As :func:`split_words` with A to Z in lower case, cut at all ASCII outside ``alphabet``."""
+    lowered = bytes(range(256)).lower()
+    table = bytes(byte if byte > 127 or chr(byte) in alphabet else ord(" ") for byte in lowered)
+    data, edges = byte_layout(texts)
+    blanked = np.frombuffer(data.tobytes().translate(table), np.uint8)
+    return split_words(binary_array(blanked, edges).view(pa.string()))
+
+
 def join_words(words: pa.Array, offsets: np.ndarray) -> pa.Array:
     """Each row's words with one space between them."""
     return pc.binary_join(list_array(words, offsets), " ")

@@ -14,8 +14,12 @@ def words(text: str | None) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
 
 
+def lowered(text: str | None) -> str:
+    return (text or "").translate(_LOWER)
+
+
 def lowered_words(text: str | None) -> tuple[str, ...]:
-    return words((text or "").translate(_LOWER))
+    return words(lowered(text))
 
 
 def repeated_spans(sequences: Sequence[Sequence], window: int) -> list[list[tuple[int, int]]]:
