@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmill.llm import (
+    ann,
     bpe,
+    divergence,
     exact_dedup,
+    importance,
     jaccard,
     language_id,
     lm_scoring,
@@ -32,6 +35,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors: ``vec_id`` and ``embedding``, and any other columns."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -100,7 +108,7 @@ def encoded_documents(
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five of all others with the largest inner product."""
-    vectors = top_k.quantize(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    vectors = top_k.quantize(read_embeddings(spark, data_dir))
     return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors)
 
 
@@ -109,3 +117,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = spread(read_documents(spark, data_dir)), in_fold(*LANGUAGE_TEST_FOLD)
     found = language_id.identify_languages(docs, language_id.train_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank in a draw of a tenth of them."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return importance.rank_documents(spread(read_documents(spark, data_dir)), target)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others of greatest cosine that an index finds."""
+    embeddings = read_embeddings(spark, data_dir)
+    return ann.search(ann.build_index(embeddings), embeddings.where("vec_id % 50 = 0"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others' of its language, and in which terms."""
+    return divergence.audit_sources(spread(read_documents(spark, data_dir)))

@@ -16,6 +16,8 @@ DEFINED = {
     queries.repeated_passages: definitions.REPEATED_PASSAGES,
     queries.near_duplicates: definitions.NEAR_DUPLICATES,
     queries.nearest_embeddings: definitions.NEAREST_EMBEDDINGS,
+    queries.benchmark_like_documents: definitions.BENCHMARK_LIKE_DOCUMENTS,
+    queries.source_divergence: definitions.SOURCE_DIVERGENCE,
 }
 OTHERS = (
     queries.document_token_counts,
@@ -24,6 +26,7 @@ OTHERS = (
     queries.repeated_byte_strings,
     queries.document_scores,
     queries.document_languages,
+    queries.similar_embeddings,
 )
 
 
@@ -43,7 +46,7 @@ def test_a_query_matches_its_definition(spark, sample_dir, query):
 
 @pytest.mark.parametrize("query", [*DEFINED, *OTHERS])
 def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, query):
-    for name in ("documents.parquet", "embeddings.parquet"):
+    for name in ("documents.parquet", "embeddings.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
 
