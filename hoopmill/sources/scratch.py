@@ -5,6 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
+# For each session, the tables being staged, and the setting as it was before the first of them.
+_staging: Counter[SparkSession] = Counter()
+_own_setting: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,15 +51,29 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    release = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, release)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the session's setting on until the last of the threads that need it is done."""
+    with _setup_lock:
+        if spark not in _staging:
+            _own_setting[spark] = spark.conf.get(_RELEASE_SHUFFLES)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _staging[spark] += 1
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            _staging[spark] -= 1
+            if _staging[spark] == 0:
+                del _staging[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _own_setting.pop(spark))
+
+
 def _fallback(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
