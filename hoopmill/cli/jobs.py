@@ -31,8 +31,10 @@ from hoopmill.plans import (
     loads,
     maintenance,
     publishing,
+    reconciliation,
     refresh,
     screening,
+    typed_fields,
 )
 from hoopmill.plans.common import row_counts
 from hoopmill.plans.gate import enforce_gate
@@ -42,7 +44,7 @@ from hoopmill.sources import tables
 from hoopmill.sources.inputs import BYTES_PER_BATCH, FORMATS, read_files, stream_files
 from hoopmill.sources.warehouse import Warehouse
 from hoopmill.streaming.analytics import stream_playoff_upsets, stream_zone_baseline
-from hoopmill.streaming.games import stream_games, stream_team_form
+from hoopmill.streaming.games import stream_games, stream_team_form, stream_team_stats
 from hoopmill.streaming.monitoring import stream_check_failures
 
 log = logging.getLogger(__name__)
@@ -61,6 +63,7 @@ _LOADS = {
 }
 _STREAMS = {
     "games": (stream_games, tables.API_PAYLOADS),
+    "team-stats": (stream_team_stats, tables.API_PAYLOADS),
     "zone-baseline": (stream_zone_baseline, tables.API_PAYLOADS),
     "team-form": (stream_team_form, tables.RAW_GAMES),
     "playoff-upsets": (stream_playoff_upsets, tables.RAW_PLAYOFF_GAMES),
@@ -183,10 +186,17 @@ def refresh_games(warehouse: Warehouse, args: Namespace) -> None:
     game_history.refresh_game_history(warehouse, _payloads(warehouse, args))
 
 
-@_job(_LANDING, _FORMAT)
+@_job(option("--landing", metavar="PATH", help="landed responses to load first"), _FORMAT)
 def update_form(warehouse: Warehouse, args: Namespace) -> None:
-    """Load every landed game, and recompute daily form only for the team-seasons that changed."""
-    form_update.update_team_stats(warehouse, _payloads(warehouse, args))
+    """Recompute finished games and daily form only where any job has changed the raw games."""
+    payloads = None if args.landing is None else _payloads(warehouse, args)
+    form_update.update_team_stats(warehouse, payloads)
+
+
+@_job()
+def build_complete_games(warehouse: Warehouse, _args: Namespace) -> None:
+    """Rebuild the one table of regular-season and playoff games, and list what cannot be paired."""
+    game_history.rebuild_complete_games(warehouse)
 
 
 @_job()
@@ -202,6 +212,12 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
     deliver(analytics.build_analytics(warehouse, chosen, args.seasons).sizes(), args)
 
 
+@_job(option("--recheck", action="store_true", help="also the seasons found right before"), *OUTPUT)
+def reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare the derived tables with the raw ones, mend what differs and list where it did."""
+    deliver(reconciliation.reconcile(warehouse, args.recheck).where("stale"), args)
+
+
 @_job(option("--since", required=True, type=datetime.fromisoformat, help="an ISO time, in UTC"))
 def gate(warehouse: Warehouse, args: Namespace) -> None:
     """Fail if any check in the check log has failed since a time."""
@@ -276,6 +292,12 @@ def migrate(warehouse: Warehouse, _args: Namespace) -> None:
     log.info("added columns: %s", maintenance.migrate_tables(warehouse))
 
 
+@_job(option("--seasons-per-commit", type=int, default=typed_fields.SEASONS_PER_COMMIT, metavar="N"))
+def backfill_fields(warehouse: Warehouse, args: Namespace) -> None:
+    """Store older rows' team ids and attempts as typed columns, so that builds parse no JSON."""
+    log.info("filled seasons: %s", typed_fields.backfill(warehouse, args.seasons_per_commit))
+
+
 @_job(option("first_scored_season", help="the seasons before it are learned from"), *OUTPUT)
 def forecast_awards(warehouse: Warehouse, args: Namespace) -> None:
     """Learn which profile wins the award, save the model and rank the later seasons' players."""

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.functions.cells import as_decimal, as_whole
-from hoopmill.functions.json_text import parse_json, with_member
+from hoopmill.functions.cells import as_whole
+from hoopmill.functions.json_text import with_member
 from hoopmill.functions.rounding import exact_mean, share
 from hoopmill.operators import landing, records
 from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.merge import collapse
 from hoopmill.operators.skew import aggregate_apart
+from hoopmill.operators.source_fields import with_attempts
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 
@@ -35,18 +36,9 @@ def true_shooting(points: str, field_goal_attempts: str, free_throw_attempts: st
 
 
 def player_lines(player_seasons: DataFrame) -> DataFrame:
-    """Stored season lines with ``fga`` and ``fta``, which only ``raw_data`` has, and ``ts_pct``."""
-    source_row = parse_json(F.col("raw_data"), "struct<FGA: string, FTA: string>")
-    attempts = {
-        "fga": as_decimal(F.col("source_row.FGA"), tables.TENTHS),
-        "fta": as_decimal(F.col("source_row.FTA"), tables.TENTHS),
-    }
-    return (
-        player_seasons.withColumn("source_row", source_row)
-        .withColumns(attempts)
-        .withColumn("ts_pct", true_shooting("points_per_game", "fga", "fta"))
-        .drop("raw_data", "source_row")
-    )
+    """Stored season lines with their attempts a game, ``fga`` and ``fta``, and ``ts_pct``."""
+    lines = with_attempts(player_seasons)
+    return lines.withColumn("ts_pct", true_shooting("points_per_game", "fga", "fta"))
 
 
 def league_averages(lines: DataFrame, min_minutes: float = MIN_MINUTES) -> DataFrame:

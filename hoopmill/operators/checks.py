@@ -1,14 +1,22 @@
-"""The data-quality checks on the three analytics tables, evaluated per league."""
+"""The data-quality checks on the three analytics tables, evaluated per league.
 
-from collections.abc import Sequence
+A check has two steps. Rows are reduced to *counts* per league and season, each the ``value`` of a
+named ``measure``; then a league's counts are added up and judged. Counts of different seasons do not
+depend on each other, so those of unchanged seasons can be kept from one run to the next.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.functions.rounding import share
+from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.playoffs import top_seeds
 from hoopmill.sources import tables
+from hoopmill.sources.tables import Table
 
 ROW_COUNT_CHECK = "row_count_matches_expected"
 
@@ -21,6 +29,22 @@ class Rule:
     condition: str
 
 
+@dataclass(frozen=True)
+class Suite:
+    """The checks on one kind of row.
+
+    Attributes:
+        table_name: The table that they are logged under.
+        subject: The measure that counts the rows. ``<subject>.<rule>`` counts those that break one.
+        expected: A measure that the number of rows has to equal, if any.
+    """
+
+    table_name: str
+    subject: str
+    rules: Sequence[Rule]
+    expected: str | None = None
+
+
 def in_range(column: str, low: float = 0, high: float = 1) -> Rule:
     """The column is null or lies between the bounds."""
     return Rule(f"{column}_in_range", f"{column} BETWEEN {low} AND {high}")
@@ -31,6 +55,85 @@ def not_null(name: str, *columns: str) -> Rule:
     return Rule(name, " AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+_ZONES, _UPSETS, _PROFILES = (
+    table.name for table in (tables.SHOOTING_ZONES, tables.PLAYOFF_UPSETS, tables.MVP_PROFILES)
+)
+SUITES = (
+    Suite(
+        _ZONES,
+        _ZONES,
+        [in_range("fg_pct"), not_null("key_columns_not_null", "player_id", "season", "zone")],
+    ),
+    Suite(_UPSETS, _UPSETS, [not_null("opponent_resolved", "lower_seed_team_id")], "top_seeds"),
+    Suite(_UPSETS, "conferences", [Rule("one_top_seed_per_conference", "top_seeds = 1")]),
+    Suite(
+        _PROFILES,
+        _PROFILES,
+        [
+            in_range("ts_pct"),
+            not_null("key_columns_not_null", "season", "player_id", "points_per_game"),
+        ],
+        tables.MVP_WINNERS.name,
+    ),
+)
+
+# The tables whose counts it takes to judge each analytics table.
+EVIDENCE = {
+    tables.SHOOTING_ZONES: (tables.SHOOTING_ZONES,),
+    tables.PLAYOFF_UPSETS: (tables.PLAYOFF_UPSETS, tables.RAW_STANDINGS),
+    tables.MVP_PROFILES: (tables.MVP_PROFILES, tables.MVP_WINNERS),
+}
+
+
+def count_rows(subject: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+    """The counts of ``rows`` and of those that break each rule, from a single pass."""
+    measures = {f"{subject}.{rule.name}": F.count_if(~F.expr(rule.condition)) for rule in rules}
+    counts = [
+        F.struct(F.lit(name).alias("measure"), value.alias("value"))
+        for name, value in {subject: F.count("*"), **measures}.items()
+    ]
+    per_season = rows.groupBy(*LEAGUE_SEASON).agg(F.array(*counts).alias("counts"))
+    return per_season.selectExpr(*LEAGUE_SEASON, "inline(counts)")
+
+
+def table_counts(table: Table, rows: DataFrame) -> DataFrame:
+    """The count of a table's rows under its own name, and all that the checks need to know of it."""
+    subjects = {table.name: rows}
+    if table is tables.RAW_STANDINGS:
+        subjects["top_seeds"] = seeds = top_seeds(rows)
+        subjects["conferences"] = seeds.groupBy(*LEAGUE_SEASON, "conference").agg(
+            F.expr("count(*) AS top_seeds")
+        )
+    rules = {suite.subject: suite.rules for suite in SUITES}
+    counts = [count_rows(name, own, rules.get(name, ())) for name, own in subjects.items()]
+    return reduce(DataFrame.union, counts)
+
+
+def judge(counts: DataFrame, suites: Sequence[Suite], leagues: DataFrame | None = None) -> DataFrame:
+    """One result per league and check, in the columns of the check log.
+
+    Args:
+        leagues: If given, results are for the leagues in it, even those without rows. Otherwise a
+            suite is judged for the leagues that have or should have rows for it.
+    """
+    marked = counts.selectExpr("league_id", "measure", "value", "false AS listed")
+    if leagues is not None:
+        listed = leagues.selectExpr("league_id", "true AS listed")
+        marked = marked.unionByName(listed, allowMissingColumns=True)
+    outcomes = F.array(*[outcome for suite in suites for outcome in _outcomes(suite)])
+    results = (
+        marked.groupBy("league_id")
+        .agg(F.expr("bool_or(listed) AS listed"), outcomes.alias("outcomes"))
+        .selectExpr("league_id", "listed", "inline(outcomes)")
+    )
+    return _describe(results.where("has_rows" if leagues is None else "listed"))
+
+
+def suites_of(*checked: Table) -> list[Suite]:
+    """The suites that are logged under some of the analytics tables."""
+    return [suite for suite in SUITES if suite.table_name in {table.name for table in checked}]
+
+
 def run_checks(
     table_name: str,
     rows: DataFrame,
@@ -38,71 +141,68 @@ def run_checks(
     expected: DataFrame | None = None,
     leagues: DataFrame | None = None,
 ) -> DataFrame:
-    """One result per league and rule, from a single pass over ``rows``.
+    """Count and :func:`judge` any rows with a league and a season by rules of your own.
 
     Args:
         expected: If given, each league must also have as many ``rows`` as it has rows here.
-        leagues: If given, results are for the leagues in it, even those without rows.
     """
-    broken = [f"NOT ({rule.condition}) AS broken_{place}" for place, rule in enumerate(rules)]
-    tagged = rows.selectExpr("league_id", "'built' AS role", *broken)
-    for role, others in (("expected", expected), ("listed", leagues)):
-        if others is not None:
-            others = others.selectExpr("league_id", f"'{role}' AS role")
-            tagged = tagged.unionByName(others, allowMissingColumns=True)
-
-    outcomes = [
-        _outcome(rule.name, F.lit(rule.condition), F.count_if(f"broken_{place}"))
-        for place, rule in enumerate(rules)
-    ]
-    checked = F.expr("count_if(role = 'built')")
+    counts = count_rows("rows", rows, rules)
     if expected is not None:
-        wanted = F.expr("count_if(role = 'expected')")
-        rule = F.format_string("count(*) = %d", wanted)
-        outcomes.append(_outcome(ROW_COUNT_CHECK, rule, F.abs(checked - wanted)))
-
-    per_league = tagged.groupBy("league_id").agg(
-        checked.alias("records_checked"),
-        F.expr("bool_or(role = 'listed') AS listed"),
-        F.array(*outcomes).alias("outcomes"),
-    )
-    if leagues is not None:
-        per_league = per_league.where("listed")
-    counts = per_league.selectExpr("league_id", "records_checked", "inline(outcomes)")
-    return _describe(counts.withColumn("table_name", F.lit(table_name)))
+        counts = counts.union(count_rows("expected", expected))
+    suite = Suite(table_name, "rows", rules, None if expected is None else "expected")
+    return judge(counts, [suite], leagues)
 
 
 def check_shooting_zones(zones: DataFrame, leagues: DataFrame | None = None) -> DataFrame:
     """Accuracy is a fraction, and the key is filled."""
-    rules = [in_range("fg_pct"), not_null("key_columns_not_null", "player_id", "season", "zone")]
-    return run_checks(tables.SHOOTING_ZONES.name, zones, rules, leagues=leagues)
+    return _check({tables.SHOOTING_ZONES: zones}, leagues)
 
 
 def check_playoff_upsets(
     outcomes: DataFrame, standings: DataFrame, leagues: DataFrame | None = None
 ) -> DataFrame:
     """Every top seed has an outcome with a known opponent, and no conference has two of them."""
-    name = tables.PLAYOFF_UPSETS.name
-    seeds = top_seeds(standings)
-    conferences = seeds.groupBy("league_id", "season", "conference").agg(
-        F.expr("count(*) AS top_seeds")
-    )
-    resolved = not_null("opponent_resolved", "lower_seed_team_id")
-    single = Rule("one_top_seed_per_conference", "top_seeds = 1")
-    return run_checks(name, outcomes, [resolved], seeds, leagues).unionByName(
-        run_checks(name, conferences, [single], leagues=leagues)
-    )
+    return _check({tables.PLAYOFF_UPSETS: outcomes, tables.RAW_STANDINGS: standings}, leagues)
 
 
 def check_mvp_profiles(
     profiles: DataFrame, winners: DataFrame, leagues: DataFrame | None = None
 ) -> DataFrame:
     """Every winner has a profile with points, and true shooting is a fraction."""
-    rules = [
-        in_range("ts_pct"),
-        not_null("key_columns_not_null", "season", "player_id", "points_per_game"),
+    return _check({tables.MVP_PROFILES: profiles, tables.MVP_WINNERS: winners}, leagues)
+
+
+def _check(contents: Mapping[Table, DataFrame], leagues: DataFrame | None) -> DataFrame:
+    counts = [table_counts(table, rows) for table, rows in contents.items()]
+    return judge(reduce(DataFrame.union, counts), suites_of(*contents), leagues)
+
+
+def _outcomes(suite: Suite) -> list[Column]:
+    """Aggregates over a league's counts, one for each check of the suite."""
+    checked = _total(suite.subject)
+    wanted = checked if suite.expected is None else _total(suite.expected)
+    findings = [
+        (rule.name, F.lit(rule.condition), _total(f"{suite.subject}.{rule.name}"))
+        for rule in suite.rules
     ]
-    return run_checks(tables.MVP_PROFILES.name, profiles, rules, winners, leagues)
+    if suite.expected is not None:
+        rule = F.format_string("count(*) = %d", wanted)
+        findings.append((ROW_COUNT_CHECK, rule, F.abs(checked - wanted)))
+    return [
+        F.struct(
+            F.lit(suite.table_name).alias("table_name"),
+            F.lit(name).alias("check_name"),
+            rule.alias("rule"),
+            checked.alias("records_checked"),
+            failed.alias("records_failed"),
+            (checked + wanted > 0).alias("has_rows"),
+        )
+        for name, rule, failed in findings
+    ]
+
+
+def _total(measure: str) -> Column:
+    return F.sum(F.when(F.col("measure") == measure, F.col("value")).otherwise(0))
 
 
 def _describe(counts: DataFrame) -> DataFrame:
@@ -121,9 +221,3 @@ def _describe(counts: DataFrame) -> DataFrame:
                                           rule, records_failed, records_checked)
            ) AS error_message""",
     )
-
-
-def _outcome(name: str, rule: Column, failed: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("check_name"), rule.alias("rule"), failed.alias("records_failed")
-    )

@@ -6,10 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmill.operators.games import IS_FINISHED
 from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.sources.tables import Table
 
 MAX_MISSING = 0.05
+MIN_SEASON_GAMES = 1000
 
 _ALWAYS_FILLED = (*LEAGUE_SEASON, "ingested_at")
 _NEVER_SUPPLIED = ("player_efficiency_rating", "win_shares")
@@ -49,6 +51,50 @@ def missing_values(raw: Mapping[Table, DataFrame], max_missing: float = MAX_MISS
     return report.withColumns({"missing_share": share, "status": status.otherwise("ok")})
 
 
+def season_coverage(
+    raw_games: DataFrame, standings: DataFrame, min_games: int = MIN_SEASON_GAMES
+) -> DataFrame:
+    """Each league season's stored games against the number that its standings imply.
+
+    A standing is usable if neither its wins nor its losses are null or negative. Games are missing
+    team by team, so one team's surplus hides no other's gap, and two teams lack each of them.
+    ``status`` is ``no_standings``, ``needs_backfill`` or ``complete``; ``below_minimum`` says
+    whether fewer than ``min_games`` are finished. Both tables are scanned once, without a join.
+    """
+    sides = raw_games.selectExpr(
+        *LEAGUE_SEASON,
+        "explode(array(home_team_id, away_team_id)) AS team_id",
+        f"({IS_FINISHED}) IS TRUE AS is_finished",
+    )
+    records = standings.selectExpr(
+        *LEAGUE_SEASON,
+        "team_id",
+        "if(wins >= 0 AND losses >= 0, bigint(wins) + losses, NULL) AS implied",
+    )
+    teams = (
+        sides.unionByName(records, allowMissingColumns=True)
+        .groupBy(*LEAGUE_SEASON, "team_id")
+        .agg(
+            F.expr("count(is_finished) AS stored"),
+            F.expr("count_if(is_finished) AS finished"),
+            F.expr("max(implied) AS implied"),
+        )
+    )
+    seasons = teams.groupBy(*LEAGUE_SEASON).agg(
+        F.expr("sum(stored) DIV 2 AS stored_games"),
+        F.expr("sum(finished) DIV 2 AS finished_games"),
+        F.expr("count(implied) AS usable_standings"),
+        F.expr("(sum(implied) + 1) DIV 2 AS expected_games"),
+        F.expr("(sum(implied - least(implied, finished)) + 1) DIV 2 AS missing_games"),
+    )
+    status = """CASE WHEN usable_standings = 0 THEN 'no_standings'
+                     WHEN missing_games > 0 THEN 'needs_backfill'
+                     ELSE 'complete' END"""
+    return seasons.withColumns(
+        {"status": F.expr(status), "below_minimum": F.col("finished_games") < min_games}
+    )
+
+
 def _checked_columns(table: Table) -> list[str]:
     exempt = {*table.fixed, *_ALWAYS_FILLED, *_NEVER_SUPPLIED}
     return [name for name in table.values if name not in exempt]

@@ -38,14 +38,12 @@ BOX_MEANS = {"rebounds_per_game": "REB", "assists_per_game": "AST", "turnovers_p
 _BOX_CELLS = [*(cell for pair in BOX_RATIOS.values() for cell in pair), *BOX_MEANS.values()]
 
 
-def daily_form(games: DataFrame) -> DataFrame:
-    """One row per team and game date, as of that day's last game."""
-    return form_of_sides(team_games(games))
+def daily_form(games: DataFrame, only: str | None = None) -> DataFrame:
+    """One row per team and game date, as of that day's last game.
 
-
-def form_of_sides(sides: DataFrame) -> DataFrame:
-    """:func:`daily_form` from the sides of finished games, perhaps those of some teams only."""
-    return describe_form(_end_of_day(_tallied(sides), **_scoring_measures()))
+    ``only`` names a column with the id of the one team for which each game is to count.
+    """
+    return describe_form(_end_of_day(_tallied(games, only), **_scoring_measures()))
 
 
 def rolling_box_stats(raw_games: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def rolling_box_stats(raw_games: DataFrame) -> DataFrame:
     return days.selectExpr("team_id", "stat_date", "season", *box)
 
 
-def complete_form(raw_games: DataFrame) -> DataFrame:
+def complete_form(raw_games: DataFrame, only: str | None = None) -> DataFrame:
     """:func:`daily_form` and :func:`rolling_box_stats` in one pass, as ``team_form`` stores them.
 
     The box-score figures are rounded half away from zero; one too large for its column is null.
@@ -69,7 +67,7 @@ def complete_form(raw_games: DataFrame) -> DataFrame:
         name: ratio_half_away(*terms, 3 if name in BOX_RATIOS else 1).try_cast(types[name])
         for name, terms in _box_fractions().items()
     }
-    days = _end_of_day(_sides_with_box_scores(raw_games), **_scoring_measures(), **box)
+    days = _end_of_day(_sides_with_box_scores(raw_games, only), **_scoring_measures(), **box)
     return describe_form(days, *box)
 
 
@@ -183,17 +181,21 @@ def latest_form(
     )
 
 
-def _tallied(sides: DataFrame) -> DataFrame:
-    """The sides with their tallies, condensed for the teams that have too many."""
+def _tallied(games: DataFrame, only: str | None, *carried: str) -> DataFrame:
+    """The games' sides with their tallies, condensed for the teams that have too many."""
+    if only is None:
+        sides = team_games(games, *carried)
+    else:
+        sides = team_games(games, only, *carried).where(F.col("team_id") == F.col(only)).drop(only)
     small, large = split_by_size(sides, ["team_id"])
     tallied = with_tallies(small)
     return tallied if large is None else tallied.unionByName(condense_days(large))
 
 
-def _sides_with_box_scores(raw_games: DataFrame) -> DataFrame:
-    games = finished_games(raw_games, "raw_data").withColumn("boxes", source_rows())
+def _sides_with_box_scores(raw_games: DataFrame, only: str | None = None) -> DataFrame:
+    games = finished_games(raw_games, "raw_data", *filter(None, [only]))
     return (
-        _tallied(team_games(games, "boxes"))
+        _tallied(games.withColumn("boxes", source_rows()), only, "boxes")
         .selectExpr("* EXCEPT (boxes)", "boxes[concat('team_', team_id)] AS box")
         .select("*", F.json_tuple("box", *_BOX_CELLS).alias(*_BOX_CELLS))
         .withColumns({cell: as_whole(F.col(cell), "int") for cell in _BOX_CELLS})

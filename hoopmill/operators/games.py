@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.functions.json_text import parse_json
 from hoopmill.operators.ordering import with_previous
+from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 
 IS_FINISHED = (
@@ -64,6 +65,29 @@ def appearances(games: DataFrame) -> DataFrame:
     )
 
 
+def changed_games(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The league, date, season and teams of each raw game that differs between two versions.
+
+    A game for which even those differ has a row with the old ones and a row with the new.
+    ``result_changed`` is false if only its source rows differ. Its load time does not count.
+    """
+    fixture = f"struct({', '.join(tables.RAW_GAMES.fixed)}) AS fixture"
+    result = f"struct({fixture}, home_team_score, away_team_score, game_status) AS result"
+    old, new = (
+        rows.selectExpr("game_id", f"struct({result}, xxhash64(raw_data) AS source) AS {name}")
+        for name, rows in (("old", before), ("new", after))
+    )
+    return (
+        old.join(new, "game_id", "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            "game_id",
+            "inline(array_distinct(array_compact(array(old.result.fixture, new.result.fixture))))",
+            "old.result IS DISTINCT FROM new.result AS result_changed",
+        )
+    )
+
+
 def season_summary(games: DataFrame) -> DataFrame:
     """Per league season: the number of finished games, their mean total and their mean margin."""
     return games.groupBy("league_id", "season").agg(

@@ -82,3 +82,31 @@ def keep_newest(
     )
     newest = collapse(versions.repartition(*together), table.key, ("ingested_at", "is_new"))
     return newest.selectExpr(*table.columns)
+
+
+def differences(stored: DataFrame, fresh: DataFrame, table: Table, by: Sequence[str]) -> DataFrame:
+    """One row for each value of the columns ``by`` at which the two versions of a table differ.
+
+    ``fresh`` has each value once. If it has a row there, that ``is_wanted`` and fills the table's
+    other columns. ``missing``, ``outdated`` and ``orphaned`` count the rows to insert, to update
+    and to delete; a stored repeat of a wanted row is an orphan too. Null equals null.
+    """
+    values = ", ".join(
+        f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items() if name not in by
+    )
+    both = stored.selectExpr(*by, f"struct({values}) AS old").unionByName(
+        fresh.selectExpr(*by, f"struct({values}) AS new"), allowMissingColumns=True
+    )
+    return (
+        both.groupBy(*by)
+        .agg(F.expr("count(old) AS held"), F.expr("max(old) AS old"), F.expr("max(new) AS new"))
+        .where("held > 1 OR old IS DISTINCT FROM new")
+        .selectExpr(
+            *by,
+            "new.*",
+            "new IS NOT NULL AS is_wanted",
+            "bigint(held = 0) AS missing",
+            "bigint((old <> new) IS TRUE) AS outdated",
+            "greatest(held - int(is_wanted), 0) AS orphaned",
+        )
+    )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmill.functions.cells import as_whole
-from hoopmill.functions.json_text import array_cell, parsed_once
+from hoopmill.functions.json_text import parsed_once
 from hoopmill.functions.rounding import share
 from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON, TEAM_SEASON
-from hoopmill.operators.records import TEAM_ID_PLACE, ZONES
+from hoopmill.operators.records import ZONES
+from hoopmill.operators.source_fields import with_team_id
 
 MIN_ATTEMPTS = 200
 
@@ -15,15 +15,6 @@ MIN_ATTEMPTS = 200
 _SKETCH_BITS = 14
 
 
-def with_team_id(splits: DataFrame) -> DataFrame:
-    """Swap the bulky ``raw_data`` for the one value that is needed from it."""
-    return (
-        splits.withColumn("team_id", array_cell(F.col("raw_data"), "row", TEAM_ID_PLACE))
-        .withColumn("team_id", as_whole(F.col("team_id")))
-        .drop("raw_data")
-    )
-
-
 def zone_baseline(splits: DataFrame) -> DataFrame:
     """Each league season's accuracy and share of attempts by zone, over all its players."""
     totals = splits.groupBy(*LEAGUE_ZONE).agg(
@@ -68,6 +59,24 @@ def shooting_zones(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataF
     )
 
 
+def qualified_players(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataFrame:
+    """Who has :func:`shooting_zones`: each league, name and team of a qualified player-season.
+
+    A player's zones repeat one source row. Where the team is not stored typed, they are therefore
+    folded first, so that it is parsed once instead of six times.
+    """
+    attempts = F.expr("sum(fga) AS fga")
+    if "team_id" not in splits.columns:
+        splits = splits.groupBy(*PLAYER_SEASON, "league_id", "player_name", "raw_data").agg(attempts)
+    return (
+        with_team_id(splits)
+        .groupBy(*PLAYER_SEASON)
+        .agg(attempts, F.expr("collect_set(struct(league_id, player_name, team_id)) AS listings"))
+        .where(F.expr("coalesce(fga, 0)") >= min_attempts)
+        .selectExpr(*PLAYER_SEASON, "inline(listings)")
+    )
+
+
 def team_shot_profiles(splits: DataFrame, teams: DataFrame, standings: DataFrame) -> DataFrame:
     """Each listed team's shot mix over all its players, beside the league's and its record."""
     totals = (

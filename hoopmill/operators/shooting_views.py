@@ -21,8 +21,18 @@ def player_directory(
     headshot_template: str = HEADSHOT_TEMPLATE,
     logo_template: str = LOGO_TEMPLATE,
 ) -> DataFrame:
-    """The player-seasons with a listed team, numbered per league: newest season, then name."""
+    """:func:`list_players` for those who have rows in a built table of zones."""
     players = zones.select("league_id", "player_id", "season", "player_name", "team_id").distinct()
+    return list_players(players, teams, headshot_template, logo_template)
+
+
+def list_players(
+    players: DataFrame,
+    teams: DataFrame,
+    headshot_template: str = HEADSHOT_TEMPLATE,
+    logo_template: str = LOGO_TEMPLATE,
+) -> DataFrame:
+    """The player-seasons with a listed team, numbered per league: newest season, then name."""
     listed = materialize(look_up_team(players, teams, "team_id", "inner", team_abbr="team_abbr"))
     order = [F.desc("season"), F.asc_nulls_last("player_name"), "player_id", "team_id"]
     return number_rows(listed, ["league_id"], order, "list_position").select(

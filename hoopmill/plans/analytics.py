@@ -3,15 +3,15 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import audits, awards, checks, playoffs, shooting
 from hoopmill.operators.monitoring import instant
-from hoopmill.plans.common import stack_tables
+from hoopmill.plans import typed_fields
+from hoopmill.plans.season_counts import current_counts, table_sizes
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.tables import Table
@@ -24,19 +24,22 @@ Read = Callable[[Table], DataFrame]
 
 @dataclass(frozen=True)
 class AnalyticsBuild:
-    """The rebuilt tables by name and this build's rows of the check log, all as read back."""
+    """A finished build, all as read back.
+
+    Attributes:
+        tables: The rebuilt tables by name.
+        counts: Their rows of ``season_counts``, and those of the other tables that were counted.
+        checks: This build's rows of the check log.
+    """
 
     tables: dict[str, DataFrame]
+    counts: DataFrame
     checks: DataFrame
 
     def sizes(self) -> DataFrame:
         """The rows built per table, league and season."""
-        keys = {name: rows.select("league_id", "season") for name, rows in self.tables.items()}
-        return (
-            stack_tables(keys)
-            .groupBy("table_name", "league_id", "season")
-            .agg(F.expr("count(*) AS rows_built"))
-        )
+        sizes = table_sizes(self.counts, "rows_built")
+        return sizes.where(sizes["table_name"].isin(*self.tables))
 
 
 def build_analytics(
@@ -44,6 +47,7 @@ def build_analytics(
     only: Sequence[Table] = ANALYTICS_TABLES,
     seasons: Collection[str] | None = None,
     leagues: DataFrame | None = None,
+    counted: Collection[Table] = (),
 ) -> AnalyticsBuild:
     """Replace the analytics tables and append their checks to the check log.
 
@@ -53,23 +57,41 @@ def build_analytics(
 
     Args:
         only: The tables to rebuild.
-        seasons: If only these have changed, a table that exists keeps its other seasons. The
-            checks always cover the whole table.
-        leagues: Rows whose ``league_id`` names the leagues to check. By default a table is checked
-            for the leagues that have or should have rows in it.
+        seasons: If only these have changed, a table that exists keeps its other seasons, and none
+            of their files is read. The checks still cover the whole table.
+        leagues: As for :func:`log_checks`, and so is ``counted``.
     """
 
-    def rebuild_and_check(table: Table) -> DataFrame:
+    def rebuild(table: Table) -> None:
         chosen = seasons if warehouse.has(table) else None
-        warehouse.replace_all(derive(table, partial(warehouse.read, seasons=chosen)), chosen)
-        return _check(table, warehouse.read, leagues)
+        read = partial(typed_fields.read, warehouse, seasons=chosen)
+        warehouse.replace_all(derive(table, read), chosen)
+
+    run_together(warehouse.spark, *[partial(rebuild, table) for table in only])
+    built = {table.name: warehouse.read(table) for table in only}
+    return AnalyticsBuild(built, *log_checks(warehouse, only, leagues, counted))
 
-    results = run_together(warehouse.spark, *[partial(rebuild_and_check, table) for table in only])
-    dated = reduce(DataFrame.unionByName, results).withColumn(
-        "check_date", instant(datetime.now(UTC))
-    )
-    logged = warehouse.append(tables.CHECK_LOG, dated)
-    return AnalyticsBuild({table.name: warehouse.read(table) for table in only}, logged)
+
+def log_checks(
+    warehouse: Warehouse,
+    only: Sequence[Table] = ANALYTICS_TABLES,
+    leagues: DataFrame | None = None,
+    counted: Collection[Table] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Check whole analytics tables; return the counts that it took and the rows that were logged.
+
+    Only seasons that have changed since they were last counted are read.
+
+    Args:
+        leagues: Rows whose ``league_id`` names the leagues to check. By default a table is checked
+            for the leagues that have or should have rows in it.
+        counted: Further tables whose counts are wanted.
+    """
+    evidence = [source for table in only for source in checks.EVIDENCE[table]]
+    counts = current_counts(warehouse, [*evidence, *counted])
+    results = checks.judge(counts, checks.suites_of(*only), leagues)
+    dated = results.withColumn("check_date", instant(datetime.now(UTC)))
+    return counts, warehouse.append(tables.CHECK_LOG, dated)
 
 
 def derive(table: Table, read: Read) -> dict[Table, DataFrame]:
@@ -102,11 +124,3 @@ def _mvp_profiles(read: Read) -> dict[Table, DataFrame]:
         tables.MVP_PROFILES: awards.mvp_profiles(winners, players, standings),
         tables.WINNERS_WITHOUT_STANDINGS: audits.winners_without_standings(winners, standings),
     }
-
-
-def _check(table: Table, read: Read, leagues: DataFrame | None) -> DataFrame:
-    if table is tables.SHOOTING_ZONES:
-        return checks.check_shooting_zones(read(table), leagues)
-    if table is tables.PLAYOFF_UPSETS:
-        return checks.check_playoff_upsets(read(table), read(tables.RAW_STANDINGS), leagues)
-    return checks.check_mvp_profiles(read(table), read(tables.MVP_WINNERS), leagues)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import award_model
+from hoopmill.plans import typed_fields
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
@@ -32,7 +33,8 @@ def forecast_awards(warehouse: Warehouse, first_scored_season: str) -> Forecast:
     The model is saved to a new folder under ``models``, its weights to ``mvp_model_inputs``.
     """
     sources = (tables.RAW_PLAYER_SEASONS, tables.RAW_STANDINGS, tables.MVP_WINNERS)
-    candidates = materialize(award_model.candidate_features(*map(warehouse.read, sources)))
+    inputs = [typed_fields.read(warehouse, table) for table in sources]
+    candidates = materialize(award_model.candidate_features(*inputs))
     is_past = F.col("season") < first_scored_season
     model = award_model.fit_model(candidates.where(is_past))
 

@@ -1,23 +1,31 @@
-"""Load games and bring the daily form up to date, recomputing only what the load touched."""
+"""Bring the finished games and the daily form up to date, recomputing only what has changed.
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+It does not matter which jobs changed the raw games, or how many: see :mod:`.game_changes`.
+"""
 
-from hoopmill.operators import form, records
-from hoopmill.operators.games import appearances, finished_games, team_games
-from hoopmill.operators.keys import TEAM_SEASON
-from hoopmill.plans import game_loads
-from hoopmill.plans.common import responses_of
+import logging
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hoopmill.concurrency import run_together
+from hoopmill.operators import form
+from hoopmill.operators.games import appearances, finished_games
+from hoopmill.operators.keys import LEAGUE_SEASON, TEAM_SEASON
+from hoopmill.plans import game_changes, game_loads
+from hoopmill.plans.game_history import derive_from_raw_games
 from hoopmill.sources import tables
+from hoopmill.sources.increments import seasons_of
 from hoopmill.sources.scratch import materialize
+from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _TEAM_DAY = list(tables.TEAM_STATS.key)
-_RESULT_CHANGED = " OR ".join(
-    f"new.{name} IS DISTINCT FROM old.{name}"
-    for name in ("home_team_score", "away_team_score", "game_status")
-)
 
 
 @dataclass(frozen=True)
@@ -48,44 +56,97 @@ class FormUpdate:
         )
 
 
-def update_team_stats(warehouse: Warehouse, payloads: DataFrame) -> FormUpdate:
-    """Load the landed games, and leave ``team_stats`` as a rebuild from the raw games would.
+def update_team_stats(warehouse: Warehouse, payloads: DataFrame | None = None) -> FormUpdate:
+    """Load any landed games, and leave ``team_stats`` as a rebuild from the raw games would.
 
-    A new game, or one whose scores or status change, touches both its teams in its season. These
-    are noted in ``stale_team_seasons`` before the games are stored and struck off at the end, so a
-    run that follows a stopped one finishes its work, though its own load then changes nothing.
+    ``games`` and ``team_form`` are kept in step too, where they exist. A game that is new or gone,
+    or whose result has changed, touches both its teams in its season, whichever job changed it. A
+    run that follows a stopped one finishes its work.
     """
+    game_loads.store_own_copy(warehouse)
     if not warehouse.has(tables.TEAM_STATS):
-        games = finished_games(warehouse.read(tables.RAW_GAMES))
-        warehouse.replace(tables.TEAM_STATS, form.daily_form(games))
+        catch_up(warehouse, tables.TEAM_STATS)
     before = warehouse.read(tables.TEAM_STATS)
-
-    fetches = materialize(game_loads.latest_fetches(records.paired_games(responses_of(payloads))))
-    known = warehouse.read_matching(game_loads.TRACKED_GAMES, fetches, tables.RAW_GAMES.key)
-    changed = game_loads.written_games(known, fetches, only_if=_RESULT_CHANGED)
-    stale = tables.STALE_TEAM_SEASONS
-    warehouse.append(stale, appearances(changed).select(*TEAM_SEASON).distinct())
-    game_loads.merge_games(warehouse, fetches)
-
-    touched = warehouse.read(stale).distinct()
-    _recompute(warehouse, touched)
-    warehouse.replace(stale, touched.limit(0))
+    if payloads is not None:
+        game_loads.load_games(warehouse, payloads)
+
+    followers = list(filter(warehouse.has, game_changes.FOLLOWERS))
+    steps = [partial(catch_up, warehouse, follower) for follower in followers]
+    applied = dict(zip(followers, run_together(warehouse.spark, *steps), strict=True))
+    game_changes.discard_seen(warehouse)
+    touched = appearances(applied[tables.TEAM_STATS]).select(*TEAM_SEASON).distinct()
     return FormUpdate(before, warehouse.read(tables.TEAM_STATS), touched)
 
 
-def _recompute(warehouse: Warehouse, touched: DataFrame) -> None:
-    """Replace the form on every date of the touched team-seasons, whichever season holds it.
+def catch_up(warehouse: Warehouse, follower: Table) -> DataFrame:
+    """Leave one table as a rebuild would, and return the games whose changes that took in.
 
-    A wrong label can put a date in two seasons, of which the fuller one gets the row. So a season
-    that shares a date with a touched one is computed as well, for the sake of that date.
+    A table that is current costs nothing. One without a known backlog is rebuilt, from all games.
     """
-    own_games = appearances(warehouse.read(tables.RAW_GAMES).drop("raw_data", "ingested_at"))
-    own_games = materialize(own_games.join(touched, "team_id", "left_semi"))
-    days = own_games.selectExpr("team_id", "game_date AS stat_date", "season").distinct()
-    contested = materialize(
-        days.join(days.join(touched, TEAM_SEASON, "left_semi"), _TEAM_DAY, "left_semi")
+    backlog = game_changes.backlog(warehouse, follower)
+    if backlog.changes is None:
+        log.info("%s is built from all raw games, since no notes tell what it lacks", follower.name)
+        raw_games = warehouse.read(tables.RAW_GAMES)
+        warehouse.replace(follower, derive_from_raw_games(follower, raw_games), mark=backlog.mark)
+        return raw_games
+
+    # Only the box scores depend on a game's source rows.
+    changes = backlog.changes.where("true" if follower is tables.TEAM_FORM else "result_changed")
+    if not backlog.is_current:
+        recompute = _changed_games if follower is tables.GAMES else partial(_changed_form, follower)
+        rows, replaced = recompute(warehouse, changes)
+        warehouse.replace_groups({follower: rows}, replaced, {follower: backlog.mark})
+    return changes
+
+
+def _changed_games(warehouse: Warehouse, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changed games that are finished, and each place where a changed game is or was."""
+    places = materialize(changes.select("game_id", *LEAGUE_SEASON).distinct())
+    return finished_games(warehouse.read_matching(tables.RAW_GAMES, places, places.columns)), places
+
+
+def _changed_form(
+    table: Table, warehouse: Warehouse, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The form on the days that the changes can reach, and those days."""
+    days = _days_at_stake(warehouse, changes)
+    games = appearances(warehouse.read(tables.RAW_GAMES, seasons_of(days)))
+    own = games.join(days, TEAM_SEASON, "left_semi").withColumnRenamed("team_id", "own")
+    if table is tables.TEAM_FORM:
+        rows = form.complete_form(materialize(own), only="own")
+    else:
+        rows = form.daily_form(materialize(finished_games(own, "own")), only="own")
+    return rows.join(days, _TEAM_DAY, "left_semi"), days
+
+
+def _days_at_stake(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Each touched team-season's days from its first change on, under every season that has them.
+
+    A wrong label can put a date in two seasons, of which the fuller one gets the row. The other
+    seasons are searched for these dates behind a filter that lets Parquet skip most of their files.
+    """
+    noted = _game_days(changes)
+    first_changes = noted.groupBy(*TEAM_SEASON).agg(F.expr("min(stat_date) AS first_change"))
+    later = (
+        _game_days(warehouse.read(tables.RAW_GAMES, seasons_of(changes)))
+        .join(first_changes, TEAM_SEASON)
+        .where("stat_date > first_change")
     )
-    needed = own_games.join(contested, TEAM_SEASON, "left_semi").withColumnRenamed("team_id", "own")
-    sides = team_games(finished_games(needed, "own"), "own").where("team_id = own")
-    rows = form.form_of_sides(sides).join(contested, _TEAM_DAY, "left_semi")
-    warehouse.replace_groups({tables.TEAM_STATS: rows}, contested)
+    own = materialize(noted.unionByName(later.drop("first_change")))
+    rivals = _game_days(warehouse.read(tables.RAW_GAMES).where(_within_spans(own)))
+    return materialize(own.unionByName(rivals.join(own, _TEAM_DAY, "left_semi")).distinct())
+
+
+def _game_days(games: DataFrame) -> DataFrame:
+    return appearances(games).selectExpr("team_id", "game_date AS stat_date", "season").distinct()
+
+
+def _within_spans(days: DataFrame) -> Column:
+    """Whether a game lies between the first and the last of some season's ``days``."""
+    number = F.unix_date("stat_date")
+    spans = days.groupBy("season").agg(F.min(number), F.max(number)).collect()
+    tests = [
+        F.col("game_date").between(*[F.date_from_unix_date(F.lit(end)) for end in ends])
+        for _, *ends in spans
+    ]
+    return reduce(or_, tests, F.lit(False))

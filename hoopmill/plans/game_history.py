@@ -5,12 +5,17 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from hoopmill.operators.complete_games import complete_games, logged_games, unpaired_rows
 from hoopmill.operators.form import complete_form, daily_form
 from hoopmill.operators.games import finished_games
 from hoopmill.operators.merge import upsert
+from hoopmill.plans import game_changes
 from hoopmill.plans.common import row_counts
 from hoopmill.plans.game_loads import load_games
 from hoopmill.sources import tables
+from hoopmill.sources.scratch import materialize
+from hoopmill.sources.seals import Seal
+from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -18,36 +23,73 @@ log = logging.getLogger(__name__)
 _SCORE_CHANGED = "new.home_score <> old.home_score OR new.away_score <> old.away_score"
 
 
+def derive_from_raw_games(table: Table, raw_games: DataFrame) -> DataFrame:
+    """The rows of ``games``, ``team_stats`` or ``team_form``."""
+    if table is tables.TEAM_FORM:
+        return complete_form(raw_games)
+    games = finished_games(raw_games)
+    return games if table is tables.GAMES else daily_form(games)
+
+
 def update_games(warehouse: Warehouse, seasons: Collection[str] | None = None) -> DataFrame:
     """Upsert the finished raw games into ``games``, and return its rows with their ``action``.
 
-    No game is deleted: one whose score was withdrawn keeps its old values and is ``retained``.
+    No game is deleted: one whose score was withdrawn keeps its old values and is ``retained``. So
+    only a table that starts empty is known to match the raw games afterwards.
     A game never changes its season, so the work can be limited to some ``seasons``.
     """
+    is_rebuild = seasons is None and not warehouse.has(tables.GAMES)
+    mark = game_changes.current_mark(warehouse, tables.GAMES) if is_rebuild else None
     incoming = finished_games(warehouse.read(tables.RAW_GAMES, seasons))
     merged = upsert(warehouse.read(tables.GAMES, seasons), incoming, tables.GAMES, _SCORE_CHANGED)
-    warehouse.replace(tables.GAMES, merged, seasons)
+    warehouse.replace(tables.GAMES, merged, seasons, mark)
     return merged
 
 
 def rebuild_team_stats(warehouse: Warehouse) -> DataFrame:
-    """Replace ``team_stats`` from ``games``, or from the raw games until that table exists."""
-    if warehouse.has(tables.GAMES):
-        games = warehouse.read(tables.GAMES)
-    else:
-        games = finished_games(warehouse.read(tables.RAW_GAMES))
-    return warehouse.replace(tables.TEAM_STATS, daily_form(games))
+    """Replace ``team_stats`` from ``games``, or from the raw games until that table exists.
+
+    It takes over whatever backlog ``games`` has, so that the next update mends both.
+    """
+    if not warehouse.has(tables.GAMES):
+        rebuild_game_tables(warehouse, [tables.TEAM_STATS])
+        return warehouse.read(tables.TEAM_STATS)
+    reached = game_changes.position(warehouse, tables.GAMES)
+    mark = Seal.of(warehouse, tables.TEAM_STATS).renewed(reached)
+    return warehouse.replace(tables.TEAM_STATS, daily_form(warehouse.read(tables.GAMES)), mark=mark)
 
 
 def rebuild_team_form(warehouse: Warehouse) -> DataFrame:
     """Replace ``team_form``, the daily form with its box-score figures, and return it."""
-    return warehouse.replace(tables.TEAM_FORM, complete_form(warehouse.read(tables.RAW_GAMES)))
+    rebuild_game_tables(warehouse, [tables.TEAM_FORM])
+    return warehouse.read(tables.TEAM_FORM)
 
 
-def rebuild_game_tables(warehouse: Warehouse) -> None:
-    """Replace ``games`` and ``team_stats`` from the raw games, so withdrawn scores drop out."""
-    games = finished_games(warehouse.read(tables.RAW_GAMES))
-    warehouse.replace_all({tables.GAMES: games, tables.TEAM_STATS: daily_form(games)})
+def rebuild_game_tables(
+    warehouse: Warehouse, only: Collection[Table] = (tables.GAMES, tables.TEAM_STATS)
+) -> None:
+    """Replace tables from the raw games alone, so that withdrawn scores drop out."""
+    marks = {table: game_changes.current_mark(warehouse, table) for table in only}
+    raw_games = warehouse.read(tables.RAW_GAMES)
+    contents = {table: derive_from_raw_games(table, raw_games) for table in only}
+    warehouse.replace_all(contents, marks=marks)
+    game_changes.discard_seen(warehouse)
+
+
+def rebuild_complete_games(warehouse: Warehouse) -> DataFrame:
+    """Replace ``complete_games``, the finished games with those of the playoff logs, and return it.
+
+    The log rows of games that cannot be paired replace ``unpaired_playoff_rows``.
+    """
+    raw_games, playoff_games = map(warehouse.read, (tables.RAW_GAMES, tables.RAW_PLAYOFF_GAMES))
+    logged = materialize(logged_games(playoff_games))
+    warehouse.replace_all(
+        {
+            tables.UNPAIRED_PLAYOFF_ROWS: unpaired_rows(raw_games, logged, playoff_games),
+            tables.COMPLETE_GAMES: complete_games(raw_games, logged),
+        }
+    )
+    return warehouse.read(tables.COMPLETE_GAMES)
 
 
 def refresh_game_history(warehouse: Warehouse, payloads: DataFrame) -> dict[str, int]:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.operators import landing, records, schedule
+from hoopmill.operators.games import changed_games
 from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.merge import collapse, upsert
+from hoopmill.plans import game_changes
 from hoopmill.plans.common import responses_of
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
@@ -113,6 +115,12 @@ def load_recent_games(
     return store_games(warehouse, payloads, materialize(windowed_games(payloads, add_window)))
 
 
+def store_own_copy(warehouse: Warehouse) -> None:
+    """Store ``raw_games`` here unless it is. Only a stored table has versions to catch up with."""
+    if not warehouse.holds(TRACKED_GAMES):
+        warehouse.replace(TRACKED_GAMES, warehouse.read(TRACKED_GAMES))
+
+
 def game_payloads(payloads: DataFrame) -> DataFrame:
     """The deliveries that answer a request for games."""
     return payloads.where(F.col("endpoint") == landing.GAME_SIDES)
@@ -155,6 +163,9 @@ def merge_games(warehouse: Warehouse, fetches: DataFrame, provisional: bool = Fa
     A load never changes a known game's fixed columns, and settles those of a new one. A stream sees
     fetches in any order, so the ones that it writes are ``provisional``: they give way to an
     earlier fetch that it delivers later.
+
+    Every load and the stream come through here, so this is where changed games are noted for the
+    tables that derive from them.
     """
 
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -165,15 +176,17 @@ def merge_games(warehouse: Warehouse, fetches: DataFrame, provisional: bool = Fa
     if not provisional:
         unset = {name: F.lit(None).cast(kind) for name, kind in _FIRST_FETCH.items()}
         fetches = fetches.withColumns(unset)
-    warehouse.update(TRACKED_GAMES, fetches, merge)
+    mark = None
+    if game_changes.is_followed(warehouse):
+        fetches = materialize(fetches)
+        known = materialize(warehouse.read_matching(TRACKED_GAMES, fetches, TRACKED_GAMES.key))
+        mark = game_changes.note(warehouse, changed_games(known, merge(known, fetches)))
+    warehouse.update(TRACKED_GAMES, fetches, merge, mark)
 
 
-def written_games(stored: DataFrame, fetches: DataFrame, only_if: str = "true") -> DataFrame:
-    """The games that loading ``fetches`` would insert or update, as they would then be stored.
-
-    ``only_if`` is a further SQL condition for an update, on ``old.<column>`` and ``new.<column>``.
-    """
-    merged = upsert(stored, fetches, TRACKED_GAMES, f"{_NOT_EARLIER} AND ({only_if})")
+def written_games(stored: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The games that loading ``fetches`` would insert or update, as they would then be stored."""
+    merged = upsert(stored, fetches, TRACKED_GAMES, _NOT_EARLIER)
     return merged.where("action IN ('inserted', 'updated')").drop(*TRACKED_GAMES.optional)
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
+from hoopmill.functions.cells import as_whole
 from hoopmill.operators import awards, landing, records
 from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON
 from hoopmill.operators.merge import NOT_OLDER, collapse, keep_newest, latest_records, upsert
+from hoopmill.operators.source_fields import ATTEMPT_COLUMNS
 from hoopmill.operators.teams import active_teams
+from hoopmill.plans import typed_fields
 from hoopmill.plans.common import responses_of, upsert_into
 from hoopmill.sources import tables
 from hoopmill.sources.increments import in_seasons
@@ -59,19 +62,26 @@ def store_playoff_games(
 def load_player_seasons(
     warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None = None
 ) -> DataFrame:
-    """Upsert every player's landed season line and return the stored table."""
-    landed = records.player_seasons(responses_of(payloads, seasons))
-    return _load(warehouse, tables.RAW_PLAYER_SEASONS, landed)
+    """Upsert every player's landed season line and return the stored table.
+
+    The attempts are stored typed as well, so that no build has to parse the source row for them.
+    """
+    table = tables.RAW_PLAYER_SEASONS
+    lines = collapse(records.player_seasons(responses_of(payloads, seasons)), table.key)
+    incoming = lines.withColumnsRenamed({**ATTEMPT_COLUMNS, "fetched_at": "ingested_at"})
+    typed_fields.load(warehouse, table, incoming, partial(upsert, overwrite_if=NOT_OLDER))
+    return warehouse.read(table)
 
 
 def load_shot_zones(
     warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None = None
 ) -> DataFrame:
-    """Upsert six zone rows per landed shot line and return the stored table."""
+    """Upsert six zone rows per landed shot line, with a typed team, and return the stored table."""
+    table = tables.RAW_SHOT_ZONES
     lines = collapse(records.shot_lines(responses_of(payloads, seasons)), PLAYER_SEASON)
+    lines = lines.withColumn("team_id", as_whole(F.get("cells", records.TEAM_ID_PLACE)))
     zones = records.unpivot_zones(lines).withColumnRenamed("fetched_at", "ingested_at")
-    table = tables.RAW_SHOT_ZONES
-    warehouse.update(table, zones, partial(keep_newest, table=table, together=PLAYER_SEASON))
+    typed_fields.load(warehouse, table, zones, partial(keep_newest, together=PLAYER_SEASON))
     return warehouse.read(table)
 
 
@@ -127,7 +137,7 @@ def load_league_averages(
     """Upsert the league averages of the seasons that have a winner and return the stored table."""
     averages = awards.refreshed_league_averages(
         responses_of(payloads, seasons),
-        warehouse.read(tables.RAW_PLAYER_SEASONS, seasons),
+        typed_fields.read(warehouse, tables.RAW_PLAYER_SEASONS, seasons),
         warehouse.read(tables.MVP_WINNERS),
         min_minutes,
     )

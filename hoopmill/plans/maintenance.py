@@ -2,14 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators.completeness import MAX_MISSING, missing_values
+from hoopmill.plans import game_changes, typed_fields
 from hoopmill.plans.common import row_counts, stack_tables
-from hoopmill.plans.game_history import rebuild_team_form, rebuild_team_stats
+from hoopmill.plans.form_update import catch_up
+from hoopmill.plans.game_history import rebuild_team_stats
 from hoopmill.sources import tables
+from hoopmill.sources.seals import Seal
 from hoopmill.sources.warehouse import Warehouse
 
 _KEYED_RAW_TABLES = (
@@ -22,10 +25,20 @@ _KEYED_RAW_TABLES = (
 
 
 def import_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Store every table that is still read from the source folder, except the landed responses."""
+    """Store every table that is still read from the source folder, except the landed responses.
+
+    Typed fields are filled on the way, so an imported table needs no backfill.
+    """
     wanted = [table for table in tables.declared() if table is not tables.API_PAYLOADS]
     borrowed = list(filter(warehouse.borrows, wanted))
-    warehouse.replace_all({table: warehouse.read(table) for table in borrowed})
+    contents, marks = {}, {}
+    for table in borrowed:
+        if typed := typed_fields.TYPED.get(table):
+            contents[typed] = typed_fields.filled(table, warehouse.read(typed))
+            marks[typed] = Seal.of(warehouse, table).renewed([])
+        else:
+            contents[table] = warehouse.read(table)
+    warehouse.replace_all(contents, marks=marks)
     return {table.name: warehouse.read(table) for table in borrowed}
 
 
@@ -45,7 +58,8 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     """Delete a range of team ids and their games, and recompute everyone's form without them.
 
     Returns the rows that each of the four tables had, that the range matched, and that it has now.
-    Purging again deletes nothing, so a stopped purge is simply run again.
+    Form is rebuilt from ``games``, so that table first takes in all other changes of the raw games
+    that it lacks. Purging again deletes nothing, so a stopped purge is simply run again.
     """
     team, home, away = (
         F.col(name).between(first_id, last_id)
@@ -64,17 +78,26 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
         for table, match in matches.items()
     }
 
-    def purge(table: tables.Table) -> None:
-        warehouse.delete(table, matches[table])
-
-    stored = [tables.TEAMS, tables.RAW_GAMES]
+    run_together(
+        warehouse.spark,
+        partial(warehouse.delete, tables.TEAMS, team),
+        partial(_delete_raw_games, warehouse, home | away),
+    )
     if warehouse.has(tables.GAMES):
-        stored.append(tables.GAMES)
-    run_together(warehouse.spark, *[partial(purge, table) for table in stored])
+        catch_up(warehouse, tables.GAMES)
     rebuild_team_stats(warehouse)
     if warehouse.has(tables.TEAM_FORM):
-        rebuild_team_form(warehouse)
+        catch_up(warehouse, tables.TEAM_FORM)
+    game_changes.discard_seen(warehouse)
 
     sizes = row_counts({table.name: warehouse.read(table) for table in matches})
     after = sizes.withColumnRenamed("row_count", "rows_after")
     return stack_tables(before).join(after, "table_name")
+
+
+def _delete_raw_games(warehouse: Warehouse, condition: Column) -> None:
+    mark = None
+    if game_changes.is_followed(warehouse):
+        doomed = warehouse.read(tables.RAW_GAMES).where(condition)
+        mark = game_changes.note(warehouse, doomed.withColumn("result_changed", F.lit(True)))
+    warehouse.delete(tables.RAW_GAMES, condition, mark)

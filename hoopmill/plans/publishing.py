@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import award_views, playoff_views, shooting_views
+from hoopmill.plans import typed_fields
 from hoopmill.plans.analytics import ANALYTICS_TABLES, derive
 from hoopmill.plans.common import row_counts
 from hoopmill.sources import tables
@@ -28,8 +29,9 @@ def export_snapshot(live: Warehouse, snapshot: Warehouse) -> DataFrame:
     """
 
     def current(table: Table) -> DataFrame:
-        unbuilt = table in ANALYTICS_TABLES and not live.has(table)
-        return derive(table, live.read)[table] if unbuilt else live.read(table)
+        if table in ANALYTICS_TABLES and not live.has(table):
+            return derive(table, partial(typed_fields.read, live))[table]
+        return live.read(table)
 
     snapshot.replace_all({table: current(table) for table in SNAPSHOT_TABLES})
     return row_counts({table.name: snapshot.read(table) for table in SNAPSHOT_TABLES})

@@ -11,7 +11,6 @@ from hoopmill.concurrency import run_together
 from hoopmill.operators.monitoring import gate_verdicts
 from hoopmill.plans import loads
 from hoopmill.plans.analytics import build_analytics
-from hoopmill.plans.common import stack_tables
 from hoopmill.plans.gate import enforce_gate
 from hoopmill.plans.run_log import recorded_run
 from hoopmill.sources import tables
@@ -68,10 +67,10 @@ def enforce(warehouse: Warehouse, report: DataFrame) -> None:
     enforce_gate(warehouse, verdicts)
 
 
-def _load_build_and_gate(
-    warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None
-) -> DataFrame:
-    teams = warehouse.read(tables.TEAMS)
+def load_all(
+    warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None = None
+) -> set[str] | None:
+    """Run the four loads side by side; return the seasons that they wrote to, or None for all."""
     steps = (
         loads.store_playoff_games,
         loads.load_standings,
@@ -81,15 +80,22 @@ def _load_build_and_gate(
     written, *_ = run_together(
         warehouse.spark, *[partial(step, warehouse, payloads, seasons) for step in steps]
     )
-    changed = None if seasons is None or written is None else {*seasons, *written}
-    build = build_analytics(warehouse, seasons=changed, leagues=teams)
-
-    counted = {column: warehouse.read(table) for column, table in _LOADS.items()}
-    counted |= {column: build.tables[table.name] for column, table in _BUILDS.items()}
-    sizes = (
-        stack_tables({column: rows.select("league_id") for column, rows in counted.items()}, "kind")
-        .groupBy("league_id")
-        .agg(*[F.expr(f"count_if(kind = '{column}') AS {column}") for column in counted])
+    return None if seasons is None or written is None else {*seasons, *written}
+
+
+def _load_build_and_gate(
+    warehouse: Warehouse, payloads: DataFrame, seasons: Collection[str] | None
+) -> DataFrame:
+    teams = warehouse.read(tables.TEAMS)
+    changed = load_all(warehouse, payloads, seasons)
+    build = build_analytics(warehouse, seasons=changed, leagues=teams, counted=_LOADS.values())
+
+    counted = _LOADS | _BUILDS
+    sizes = build.counts.groupBy("league_id").agg(
+        *[
+            F.expr(f"sum(if(measure = '{table.name}', value, 0)) AS {column}")
+            for column, table in counted.items()
+        ]
     )
     return (
         gate_verdicts(build.checks)

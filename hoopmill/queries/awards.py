@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmill.operators import award_views, awards
+from hoopmill.operators import award_views, awards, progressions
+from hoopmill.plans import typed_fields
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.award_forecast import forecast_awards
 from hoopmill.plans.award_repair import repair_profiles
@@ -34,6 +35,11 @@ def player_true_shooting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_progressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's change in scoring, efficiency and minutes from one season to the next."""
+    return progressions.season_changes(_player_seasons(spark, data_dir))
+
+
 def mvp_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each award winner's line, with percentiles among the league's winners."""
     winners = read_table(spark, data_dir, tables.MVP_WINNERS)
@@ -66,4 +72,4 @@ def mvp_likelihood_model(
 
 
 def _player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, tables.RAW_PLAYER_SEASONS)
+    return typed_fields.read_folder(spark, data_dir, tables.RAW_PLAYER_SEASONS)

@@ -1,11 +1,13 @@
 """Game results, schedules and team form."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmill.concurrency import run_together
 from hoopmill.operators import form, games, matchups, outlook, ratings, schedule, streaks, teams
-from hoopmill.plans import form_update, game_history, game_loads
+from hoopmill.plans import form_update, game_history, game_loads, loads
 from hoopmill.queries import ingestion
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
@@ -26,6 +28,25 @@ def reprocess_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_history.update_games(warehouse)
 
 
+def incremental_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished games after a load, if only the games that it changed are derived again."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    game_loads.store_own_copy(warehouse)
+    game_history.update_games(warehouse)
+    game_loads.load_games(warehouse, read_table(spark, data_dir, tables.API_PAYLOADS))
+    changed = form_update.catch_up(warehouse, tables.GAMES).selectExpr("game_id", "true AS changed")
+    return warehouse.read(tables.GAMES).join(changed, "game_id", "left").fillna({"changed": False})
+
+
+def build_complete_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished games of regular season and playoffs, with those that only the logs hold."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    both_loads = (game_loads.load_games, loads.store_playoff_games)
+    run_together(spark, *[partial(load, warehouse, payloads) for load in both_loads])
+    return game_history.rebuild_complete_games(warehouse)
+
+
 def calculate_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record, rolling scoring, splits and recent form after every game day."""
     return game_history.rebuild_team_stats(Warehouse.scratch(spark, data_dir))

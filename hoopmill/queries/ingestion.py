@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill.concurrency import run_together
 from hoopmill.operators import landing, records, schedule
-from hoopmill.plans import backfill, game_loads, loads, screening
+from hoopmill.plans import backfill, game_loads, loads, screening, typed_fields
 from hoopmill.plans.ingestion import run_ingestion
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
@@ -159,6 +161,16 @@ def ingest_shot_zones(
     return loads.load_shot_zones(*_rehearsal(spark, data_dir), seasons).drop("raw_data")
 
 
+def backfill_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team ids and attempts that a backfill, and the loads after it, store as typed columns."""
+    warehouse, payloads = _rehearsal(spark, data_dir)
+    warehouse.replace_all({table: warehouse.read(table) for table in typed_fields.TYPED})
+    typed_fields.backfill(warehouse)
+    both_loads = (loads.load_shot_zones, loads.load_player_seasons)
+    run_together(spark, *[partial(load, warehouse, payloads) for load in both_loads])
+    return typed_fields.stored_fields(warehouse)
+
+
 def ingest_mvp_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each award winner's landed line with the team's wins, or why there is none."""
     return loads.load_winner_lines(*_rehearsal(spark, data_dir))

@@ -21,6 +21,14 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh(Warehouse.scratch(spark, data_dir), payloads)
 
 
+def season_refresh(spark: SparkSession, data_dir: str, season: str = "2024-25") -> DataFrame:
+    """Each league's sizes and verdict over all seasons, after loading and rebuilding only one."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse.replace(tables.RAW_PLAYOFF_GAMES, warehouse.read(tables.RAW_PLAYOFF_GAMES))
+    analytics.build_analytics(warehouse)
+    return refresh.refresh(warehouse, read_table(spark, data_dir, tables.API_PAYLOADS), [season])
+
+
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a dashboard snapshot of the analytics tables and their lookups."""
     return publishing.export_snapshot(Warehouse.scratch(spark, data_dir), Warehouse.scratch(spark))

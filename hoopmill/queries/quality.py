@@ -6,11 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.concurrency import run_together
-from hoopmill.operators import audits, monitoring, playoffs, shooting, validation
-from hoopmill.operators.completeness import MAX_MISSING
+from hoopmill.operators import audits, completeness, monitoring, playoffs, shooting, validation
+from hoopmill.operators.completeness import MAX_MISSING, MIN_SEASON_GAMES
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
-from hoopmill.plans import dimensions, game_history, maintenance, run_log, screening
+from hoopmill.plans import (
+    dimensions,
+    game_history,
+    game_loads,
+    maintenance,
+    reconciliation,
+    refresh,
+    run_log,
+    screening,
+    typed_fields,
+)
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.plans.common import stack_tables
 from hoopmill.plans.gate import enforce_gate
@@ -38,6 +48,11 @@ def analytics_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.checks.drop("check_date", "check_details", "error_message")
 
 
+def season_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored counts that the checks add up, which show the season that makes a league fail."""
+    return build_analytics(Warehouse.scratch(spark, data_dir)).counts.drop("stamp")
+
+
 def quality_gate(
     spark: SparkSession, data_dir: str, since: str = "2025-01-06 00:00:00", enforce: bool = False
 ) -> DataFrame:
@@ -85,6 +100,15 @@ def missing_data_report(
     return maintenance.report_missing_data(Warehouse.scratch(spark, data_dir), max_missing)
 
 
+def season_coverage(
+    spark: SparkSession, data_dir: str, min_games: int = MIN_SEASON_GAMES
+) -> DataFrame:
+    """Each league season's stored games against its standings, to see which need a backfill."""
+    raw_games = read_table(spark, data_dir, tables.RAW_GAMES)
+    standings = read_table(spark, data_dir, tables.RAW_STANDINGS)
+    return completeness.season_coverage(raw_games, standings, min_games)
+
+
 def implausible_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games whose status, score, teams or season label cannot be right, and why."""
     return validation.implausible_games(read_table(spark, data_dir, tables.RAW_GAMES))
@@ -99,7 +123,8 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team ids in the processed and analytics tables that point to no team."""
     read = partial(read_table, spark, data_dir)
     games = finished_games(read(tables.RAW_GAMES))
-    zones = shooting.shooting_zones(read(tables.RAW_SHOT_ZONES))
+    splits = typed_fields.read_folder(spark, data_dir, tables.RAW_SHOT_ZONES)
+    zones = shooting.shooting_zones(splits)
     upsets = playoffs.top_seed_outcomes(read(tables.RAW_STANDINGS), read(tables.RAW_PLAYOFF_GAMES))
     id_columns = {
         tables.GAMES.name: (games, ["home_team_id", "away_team_id", "winner_id"]),
@@ -169,14 +194,28 @@ def purge_invalid_teams(
     spark: SparkSession, data_dir: str, first_id: int = FIRST_GUEST_ID, last_id: int = LAST_GUEST_ID
 ) -> DataFrame:
     """What purging a range of team ids, by default the guest sides', does to the four tables."""
+    return maintenance.purge_teams(_with_game_tables(spark, data_dir), first_id, last_id)
+
+
+def purged_team_stats(
+    spark: SparkSession, data_dir: str, first_id: int = FIRST_GUEST_ID, last_id: int = LAST_GUEST_ID
+) -> DataFrame:
+    """The daily form after a load and then a purge, which has to take in the loaded games too."""
+    warehouse = _with_game_tables(spark, data_dir)
+    game_loads.load_games(warehouse, read_table(spark, data_dir, tables.API_PAYLOADS))
+    maintenance.purge_teams(warehouse, first_id, last_id)
+    return warehouse.read(tables.TEAM_STATS)
+
+
+def reconcile_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stale in the five derived tables after loads that left them alone, once mended."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    run_together(
-        spark,
-        partial(warehouse.replace, tables.TEAMS, warehouse.read(tables.TEAMS)),
-        partial(warehouse.replace, tables.RAW_GAMES, warehouse.read(tables.RAW_GAMES)),
-        partial(game_history.rebuild_game_tables, warehouse),
-    )
-    return maintenance.purge_teams(warehouse, first_id, last_id)
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    builds = (game_history.rebuild_game_tables, build_analytics)
+    run_together(spark, *[partial(build, warehouse) for build in builds])
+    loads = (game_loads.load_games, refresh.load_all)
+    run_together(spark, *[partial(load, warehouse, payloads) for load in loads])
+    return reconciliation.reconcile(warehouse)
 
 
 def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +231,14 @@ def reseed_mvp_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.correct_winners(Warehouse.scratch(spark, data_dir))
 
 
+def _with_game_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that stores the teams, the raw and finished games and the daily form."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse.replace_all({own: warehouse.read(own) for own in (tables.TEAMS, tables.RAW_GAMES)})
+    game_history.rebuild_game_tables(warehouse)
+    return warehouse
+
+
 def _screen(spark: SparkSession, data_dir: str, id_range: tuple[int, int] | None) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     payloads = read_table(spark, data_dir, tables.API_PAYLOADS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.operators import neighbors, shooting, shooting_views, styles
+from hoopmill.plans import typed_fields
 from hoopmill.plans.analytics import build_analytics
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
@@ -31,8 +32,8 @@ def team_shot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified player-seasons with team, label and image links, in picker order."""
-    teams = read_table(spark, data_dir, tables.TEAMS)
-    return shooting_views.player_directory(_zones(spark, data_dir), teams)
+    players = shooting.qualified_players(_splits(spark, data_dir))
+    return shooting_views.list_players(players, read_table(spark, data_dir, tables.TEAMS))
 
 
 def player_zone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def shot_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, tables.RAW_SHOT_ZONES)
+    return typed_fields.read_folder(spark, data_dir, tables.RAW_SHOT_ZONES)
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
--- `raw_shot_zone_splits` after the load. No later count reads the new rows' `raw_data`.
-WITH versions AS (
-    SELECT * RENAME (fetched_at AS ingested_at) FROM {unpivot_shot_zones}
+-- `raw_shot_zone_splits` after the load, with the part of `raw_data` that later steps read.
+WITH source_rows AS (
+    SELECT payload_id, row_position, json_object('row', cells[:3])::VARCHAR AS raw_data
+    FROM {landed_rows}
+), versions AS (
+    SELECT * RENAME (fetched_at AS ingested_at)
+    FROM {unpivot_shot_zones} JOIN source_rows USING (payload_id, row_position)
     UNION ALL BY NAME
     SELECT * FROM raw_shot_zone_splits
 )

@@ -20,6 +20,13 @@ def stream_game_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.RAW_GAMES).drop("raw_data")
 
 
+def stream_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily form, updated after each batch while every landed response is streamed in."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    _replay_into(warehouse, games.stream_team_stats, data_dir, tables.API_PAYLOADS)
+    return warehouse.read(tables.TEAM_STATS)
+
+
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team-season's record and form after streaming in every raw game."""
     warehouse = Warehouse.scratch(spark)

@@ -153,6 +153,7 @@ RAW_STANDINGS = Table(
     },
     key=("team_id", "season"),
     by_season=True,
+    bucket_by="league_id",
 )
 
 RAW_PLAYOFF_GAMES = Table(
@@ -199,9 +200,12 @@ RAW_PLAYER_SEASONS = Table(
     },
     key=("player_id", "season"),
     by_season=True,
+    bucket_by="league_id",
 )
 
-RAW_MVP_SEASONS = replace(RAW_PLAYER_SEASONS, name="raw_mvp_season_stats", by_season=False)
+RAW_MVP_SEASONS = replace(
+    RAW_PLAYER_SEASONS, name="raw_mvp_season_stats", by_season=False, bucket_by=None
+)
 
 RAW_SHOT_ZONES = Table(
     "raw_shot_zone_splits",
@@ -218,6 +222,7 @@ RAW_SHOT_ZONES = Table(
     },
     key=("player_id", "season", "zone"),
     by_season=True,
+    bucket_by="league_id",
 )
 
 LEAGUE_AVERAGES = Table(
@@ -256,6 +261,11 @@ GAMES = Table(
     key=("game_id",),
     fixed=(*_FIXTURE, "is_playoff", "game_status"),
     by_season=True,
+    bucket_by="league_id",
+)
+
+COMPLETE_GAMES = Table(
+    "complete_games", {**GAMES.columns, "source": "string"}, key=GAMES.key, by_season=True
 )
 
 TEAM_STATS = Table(
@@ -293,11 +303,8 @@ TEAM_FORM = replace(
         "assists_per_game": TENTHS,
         "turnovers_per_game": TENTHS,
     },
-    bucket_by=None,
 )
 
-STALE_TEAM_SEASONS = Table("stale_team_seasons", {"team_id": "bigint", "season": "string"})
-
 # Analytics layer.
 
 SHOOTING_ZONES = Table(
@@ -475,6 +482,32 @@ MISSING_DATA = Table(
     key=("league_id", "season", "table_name", "column_name"),
 )
 
+# What lets the jobs skip work that is already done.
+
+GAME_CHANGES = Table(
+    "game_changes",
+    {"raw_version": "bigint", "game_id": "string", **_FIXTURE, "result_changed": "boolean"},
+)
+
+SEASON_COUNTS = Table(
+    "season_counts",
+    {
+        "table_name": "string",
+        "league_id": "bigint",
+        "season": "string",
+        "measure": "string",
+        "value": "bigint",
+        "stamp": "string",
+    },
+    key=("league_id", "season", "measure"),
+)
+
+RECONCILED_SEASONS = Table(
+    "reconciled_seasons",
+    {"table_name": "string", "season": "string", "state": "string"},
+    key=("table_name", "season"),
+)
+
 # What the jobs could not resolve.
 
 UNRESOLVED_TOP_SEEDS = Table(
@@ -514,6 +547,12 @@ QUARANTINED_GAMES = Table(
     by_season=True,
 )
 
+UNPAIRED_PLAYOFF_ROWS = Table(
+    "unpaired_playoff_rows",
+    {**RAW_PLAYOFF_GAMES.columns, "reason": "string"},
+    key=RAW_PLAYOFF_GAMES.key,
+)
+
 REJECTED_WINNERS = replace(MVP_WINNERS, name="rejected_winners")
 
 CONSTRAINT_VIOLATIONS = Table(

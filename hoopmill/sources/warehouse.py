@@ -13,9 +13,11 @@ committing. A change to part of a table keeps the stored columns that its caller
 Nothing is deleted here: ``obsolete_folders`` tells a clean-up what can go.
 """
 
+import hashlib
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -107,13 +109,30 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root} has no table {name}")
         return Table(name, version.columns, by_season=version.is_partitioned)
 
+    def version_number(self, table: Table) -> int:
+        """The number of changes committed to the table here."""
+        return self._version(table).number
+
     def last_mark(self, table: Table) -> str | None:
-        """The ``mark`` of the latest change, by which a writer recognises its own work."""
+        """The latest ``mark`` given with a change, by which a writer recognises its own work."""
         return self._version(table).mark
 
+    def season_stamps(self, table: Table) -> dict[str, str] | None:
+        """A digest of the names of each season's folders, which any write to it changes.
+
+        None unless the table is stored here, season by season.
+        """
+        version = self._version(table)
+        if version.number == 0 or (version.folders and not version.is_partitioned):
+            return None
+        digests = defaultdict(hashlib.sha256)
+        for folder in sorted(version.folders):
+            digests[_partition_of(folder)[0]].update(folder.encode())
+        return {season: digest.hexdigest() for season, digest in digests.items()}
+
     def read(self, table: Table, seasons: Collection[str] | None = None) -> DataFrame:
         """The table's current rows, or those of some seasons."""
-        return in_seasons(self._read(table, self._version(table)), seasons)
+        return self._read(table, self._version(table), seasons)
 
     def read_matching(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the columns ``by``.
@@ -128,36 +147,69 @@ class Warehouse:
         return wanted.matches(self._scan(table, version.folders_where(wanted.may_match)))
 
     def replace(
-        self, table: Table, rows: DataFrame, seasons: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        seasons: Collection[str] | None = None,
+        mark: str | None = None,
     ) -> DataFrame:
         """Replace the whole table, or the given seasons of it, and return it as read back."""
         staged = self._stage(table, self._version(table), rows, seasons)
-        self._commit(table, staged)
+        self._commit(table, staged, mark)
         return self._read(table, staged)
 
     def replace_all(
-        self, contents: Mapping[Table, DataFrame], seasons: Collection[str] | None = None
+        self,
+        contents: Mapping[Table, DataFrame],
+        seasons: Collection[str] | None = None,
+        marks: Mapping[Table, str] | None = None,
     ) -> None:
         """Replace tables that belong together. None of them changes until all are written."""
-        self._commit_together(
-            contents, lambda table, rows: self._stage(table, self._version(table), rows, seasons)
-        )
 
-    def replace_groups(self, contents: Mapping[Table, DataFrame], groups: DataFrame) -> None:
+        def stage(table: Table, rows: DataFrame) -> _Version:
+            return self._stage(table, self._version(table), rows, seasons)
+
+        self._commit_together(contents, stage, marks or {})
+
+    def replace_groups(
+        self,
+        contents: Mapping[Table, DataFrame],
+        groups: DataFrame,
+        marks: Mapping[Table, str] | None = None,
+    ) -> None:
         """In each table, replace the rows that agree with a row of ``groups`` in all its columns.
 
         A group without new rows is deleted. ``groups`` needs the tables' partition columns and is
-        read several times. None of the tables changes until all are written.
+        read several times. None of the tables changes until all are written. A mark is committed
+        even if there is no group.
         """
+        marks = marks or {}
 
         def stage(table: Table, rows: DataFrame) -> _Version | None:
             def swap(stored: DataFrame, _groups: DataFrame) -> DataFrame:
                 others = stored.join(groups, groups.columns, "left_anti")
                 return others.unionByName(rows.select(stored.columns))
 
-            return self._stage_merge(table, self._version(table), groups, groups.columns, swap)[0]
+            version = self._version(table)
+            staged, _ = self._stage_merge(table, version, groups, groups.columns, swap)
+            if staged is None and table in marks:
+                return version.followed_by(version.folders, version.columns)
+            return staged
+
+        self._commit_together(contents, stage, marks)
 
-        self._commit_together(contents, stage)
+    def rewrite(
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        seasons: Collection[str] | None = None,
+        mark: str | None = None,
+    ) -> None:
+        """Replace the table's rows, or those of some seasons, by what ``change`` makes of them."""
+        version = self._version(table)
+        whole = _with_stored_columns(table, version)
+        changed = change(self._read(whole, version, seasons))
+        self._commit(table, self._stage(whole, version, changed, seasons), mark)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting earlier ones, and return the added rows as read back.
@@ -194,10 +246,10 @@ class Warehouse:
             incoming = materialize(incoming)
         staged, seasons = self._stage_merge(table, version, incoming, table.key, merge)
         if staged is not None:
-            self._commit(table, replace(staged, mark=mark or version.mark))
+            self._commit(table, staged, mark)
         return seasons
 
-    def delete(self, table: Table, condition: Column) -> DataFrame:
+    def delete(self, table: Table, condition: Column, mark: str | None = None) -> DataFrame:
         """Drop the rows for which ``condition`` is true, and return the table as read back."""
         version = self._version(table)
         whole = _with_stored_columns(table, version)
@@ -205,7 +257,7 @@ class Warehouse:
         seasons = seasons_of(stored.where(condition)) if table.by_season else None
         if seasons != []:
             kept = in_seasons(stored, seasons).where(~condition.eqNullSafe(True))
-            self._commit(table, self._stage(whole, version, kept, seasons))
+            self._commit(table, self._stage(whole, version, kept, seasons), mark)
         return self.read(table)
 
     def add_missing_columns(self, table: Table) -> list[str]:
@@ -253,11 +305,16 @@ class Warehouse:
             or Warehouse(self.spark, self.source_dir).holds(table)
         )
 
-    def _read(self, table: Table, version: _Version) -> DataFrame:
+    def _read(
+        self, table: Table, version: _Version, seasons: Collection[str] | None = None
+    ) -> DataFrame:
         if version.number == 0 and self._in_source(table):
-            return read_table(self.spark, self.source_dir, table)
+            return in_seasons(read_table(self.spark, self.source_dir, table), seasons)
         _require_columns(table, version)
-        return self._scan(table, version.folders)
+        folders = version.folders
+        if seasons is not None and version.is_partitioned:
+            folders = version.folders_where(lambda partition: partition[0] in seasons)
+        return in_seasons(self._scan(table, folders), seasons)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
@@ -341,13 +398,15 @@ class Warehouse:
         self,
         contents: Mapping[Table, DataFrame],
         stage: Callable[[Table, DataFrame], _Version | None],
+        marks: Mapping[Table, str],
     ) -> None:
         writes = [partial(stage, table, rows) for table, rows in contents.items()]
         for table, staged in zip(contents, run_together(self.spark, *writes), strict=True):
             if staged is not None:
-                self._commit(table, staged)
+                self._commit(table, staged, marks.get(table))
 
-    def _commit(self, table: Table, version: _Version) -> None:
+    def _commit(self, table: Table, version: _Version, mark: str | None = None) -> None:
+        version = replace(version, mark=mark or version.mark)
         self._versions(table).create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
         log.info("%s is now at version %d", self._path(table), version.number)
 

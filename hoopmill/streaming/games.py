@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopmill.operators import form, landing, records
 from hoopmill.operators.games import finished_games, team_games
 from hoopmill.operators.keys import TEAM_SEASON
+from hoopmill.plans.form_update import update_team_stats
 from hoopmill.plans.game_loads import latest_fetches, merge_games
 from hoopmill.sources import tables
 from hoopmill.sources.tables import Table
@@ -33,6 +34,7 @@ CURRENT_FORM = Table(
     },
     key=("team_id", "season"),
     by_season=True,
+    bucket_by="team_id",
 )
 
 
@@ -44,10 +46,21 @@ def stream_games(
     The latest fetch decides scores and status and the earliest the rest, by when they were fetched
     rather than by when they arrive, so repeated, late and replayed deliveries all settle the same.
     """
+    return start(payloads, lambda batch, _: _merge_batch(warehouse, batch), checkpoint, interval)
+
+
+def stream_team_stats(
+    warehouse: Warehouse, payloads: DataFrame, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """As :func:`stream_games`, and bring the tables that derive from them up to date every batch.
+
+    Unlike :func:`stream_team_form` this takes repeats, corrections and withdrawals, and it also
+    takes in what other jobs have changed between two batches.
+    """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        games = records.paired_games(landing.parse_responses(batch))
-        merge_games(warehouse, latest_fetches(games), provisional=True)
+        _merge_batch(warehouse, batch)
+        update_team_stats(warehouse)
 
     return start(payloads, apply_batch, checkpoint, interval)
 
@@ -70,6 +83,11 @@ def stream_team_form(
     return start(raw_games.drop("raw_data"), apply_batch, checkpoint, interval)
 
 
+def _merge_batch(warehouse: Warehouse, payloads: DataFrame) -> None:
+    games = records.paired_games(landing.parse_responses(payloads))
+    merge_games(warehouse, latest_fetches(games), provisional=True)
+
+
 def _advance_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     remembered = stored.selectExpr(*TEAM_SEASON, "inline(last_games)")
     games = remembered.unionByName(incoming.selectExpr(*remembered.columns))

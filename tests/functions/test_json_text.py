@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmill.functions import json_text
-from hoopmill.operators import awards, form, landing, shooting, validation
+from hoopmill.operators import awards, form, landing, source_fields, validation
 from hoopmill.sources import tables
 from tests.builders import game, games_payload, shots_payload, values
 
@@ -66,7 +66,7 @@ def test_all_stored_source_rows_are_read_by_the_same_rule(frame, spoil, readable
     lines = stored(tables.RAW_PLAYER_SEASONS, {}, {"FGA": 7})
     assert [
         *values(form.rolling_box_stats(games).where("team_id = 1"), "rebounds_per_game"),
-        *values(shooting.with_team_id(splits), "team_id"),
+        *values(source_fields.parse_team_id(splits), "team_id"),
         *values(awards.player_lines(lines), "fga"),
     ] == [7 if readable else None] * 3
     assert validation.implausible_games(games).count() == readable

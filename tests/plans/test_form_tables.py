@@ -55,7 +55,7 @@ def test_a_withdrawn_score_deletes_a_row_and_passes_a_date_to_another_season(war
 
 
 def test_a_rerun_completes_an_update_that_stopped_at_any_stage(warehouse, payloads):
-    for stage in (tables.STALE_TEAM_SEASONS, tables.RAW_GAMES, tables.TEAM_STATS):
+    for stage in (tables.GAME_CHANGES, tables.RAW_GAMES, tables.TEAM_STATS):
         with stopped_at(stage):
             update_team_stats(warehouse, payloads)
     stored = update_team_stats(warehouse, payloads.limit(0)).after

@@ -8,6 +8,7 @@ from hoopmill import Warehouse
 from hoopmill.operators import awards, landing, shooting
 from hoopmill.plans import loads
 from hoopmill.sources import tables
+from hoopmill.sources.increments import BUCKETS_SETTING
 from tests.builders import SEASON, flat_body, payload, shots_payload, values
 
 PLAYERS = flat_body(
@@ -34,6 +35,36 @@ def test_loading_the_same_responses_again_changes_nothing(spark, awkward_dir, lo
     assert values(load(warehouse, payloads)) == values(once)
 
 
+@pytest.mark.parametrize(
+    ("load", "endpoint", "header"),
+    [
+        (loads.load_standings, landing.STANDINGS, "TeamID"),
+        (loads.load_player_seasons, landing.PLAYER_SEASONS, "PLAYER_ID"),
+        (loads.load_shot_zones, landing.SHOT_LOCATIONS, None),
+    ],
+)
+def test_a_correction_rewrites_only_its_buckets_even_across_leagues(
+    warehouse, frame, configure, load, endpoint, header
+):
+    def deliver(*ids_and_leagues):
+        responses = [
+            payload(own, endpoint, flat_body([header], [[own]]), league_id=league)
+            if header
+            else shots_payload(own, [own], league_id=league)
+            for own, league in ids_and_leagues
+        ]
+        stored = load(warehouse, frame(tables.API_PAYLOADS, responses))
+        return stored, {path.rpartition("/")[0] for path in stored.inputFiles()}
+
+    configure({BUCKETS_SETTING: "8"})
+    first, filled = deliver(*[(n, n) for n in range(1, 41)])
+    _, corrected = deliver((1, 1))
+    last, moved = deliver((1, 2))
+    assert [len(filled), len(filled - corrected), len(corrected - moved)] == [8, 1, 2]
+    assert last.count() == first.count()
+    assert set(values(last.where(f"{last.columns[0]} = 1"), "league_id")) == {2}
+
+
 def test_only_the_requested_seasons_are_loaded(warehouse, frame):
     delivered = [payload(n, landing.PLAYER_SEASONS, PLAYERS, season=str(n)) for n in (1, 2, 3)]
     stored = loads.load_player_seasons(warehouse, frame(tables.API_PAYLOADS, delivered), ["1", "3"])

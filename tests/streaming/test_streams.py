@@ -13,6 +13,7 @@ from hoopmill.plans.game_loads import load_games
 from hoopmill.plans.maintenance import purge_teams
 from hoopmill.queries.definitions import definition
 from hoopmill.sources import tables
+from hoopmill.sources.increments import BUCKETS_SETTING
 from hoopmill.sources.inputs import stream_files
 from hoopmill.streaming import analytics, games, monitoring, runner
 from tests.builders import (
@@ -221,3 +222,16 @@ def test_a_replay_delivers_every_row_once_in_several_batches(
     ).awaitTermination()
     assert len(batches) == expected
     assert sorted(team_id for batch in batches for team_id in batch) == list(range(12))
+
+
+def test_a_batch_of_team_form_leaves_the_other_teams_buckets_alone(warehouse, inbox, configure):
+    def deliver(name, arriving):
+        write_file(inbox / f"{name}.parquet", tables.RAW_GAMES, arriving)
+        catch_up(games.stream_team_form, warehouse, inbox, tables.RAW_GAMES)
+        return {path.rpartition("/")[0] for path in warehouse.read(games.CURRENT_FORM).inputFiles()}
+
+    configure({BUCKETS_SETTING: "8"})
+    filled = deliver("many", [game(n, (n, 9), (n + 40, 8)) for n in range(40)])
+    later = deliver("one", [game(50, (1, 9), (2, 8))])
+    assert [len(filled), len(filled - later)] == [8, 2]
+    assert values(warehouse.read(games.CURRENT_FORM).where("games_played = 2"), "team_id") == [1, 2]

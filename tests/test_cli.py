@@ -44,7 +44,11 @@ def test_from_nothing_to_a_dashboard(spark, warehouse, run, small_dir, tmp_path,
         f"repair-profiles {landing}",
         "report-gaps --max-missing 0.1",
         "migrate",
+        "backfill-fields --seasons-per-commit 2",
+        "build-complete-games",
+        "update-form",
         "build --only player_shooting_zones",
+        "reconcile",
         "forecast-awards 2024-25",
         f"publish --snapshot {tmp_path}/snapshot",
     ]

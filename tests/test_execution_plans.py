@@ -29,6 +29,7 @@ SHUFFLES = {
     "playoff_rounds": 1,
     "league_season_averages": 1,
     "home_court_advantage": 1,
+    "player_progressions": 1,
     "season_team_summary": 2,
     "league_zone_baseline": 2,
     "approx_player_counts": 2,
@@ -104,6 +105,15 @@ def test_the_zones_are_built_without_shuffling_source_rows(spark, small_dir, pla
     assert not re.search(r"\) Exchange\nInput .*raw_data", plan)
 
 
+def test_the_directory_needs_neither_the_zone_window_nor_the_league(spark, small_dir, plan_of):
+    splits = read_table(spark, small_dir, tables.RAW_SHOT_ZONES)
+    for rows, shuffles in ((splits, 2), (splits.withColumn("team_id", F.lit(1)), 1)):
+        plan = plan_of(shooting.qualified_players(rows))
+        assert not re.search("Window|Join", plan)
+        assert [operators(plan).count(name) for name in ("Scan", "Exchange")] == [1, shuffles]
+    assert "raw_data" not in plan
+
+
 @pytest.mark.parametrize("name", ["player_zone_profiles", "player_cards", "compare_players"])
 def test_a_view_does_not_derive_the_zones_again(spark, small_dir, plan_of, name):
     assert tables.RAW_SHOT_ZONES.name not in plan_of(QUERIES[name](spark, small_dir))
