@@ -52,6 +52,46 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def filled_ranges(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """As :func:`ranges`, and faster, for rows with these offsets of which none is empty."""
+    numbers = np.ones(offsets[-1], np.int64)
+    shifts = starts - offsets[:-1]
+    numbers[offsets[1:-1]] += shifts[1:] - shifts[:-1]
+    numbers[:1] = starts[:1]
+    return np.cumsum(numbers, out=numbers)
+
+
+def find_sorted(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key belongs among the sorted ``known`` ones, and whether it is there."""
+    places = np.searchsorted(known, keys)
+    return places, known.take(places, mode="clip") == keys if len(known) else places > 0
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit keys in order, and the number of each key among them."""
+    kinds = np.sort(keys)
+    kinds = kinds.take(run_offsets(kinds)[:-1])
+    return kinds, _places_among(kinds, keys)
+
+
+def _places_among(kinds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A table of hashes finds most keys at once. Those whose slot is shared get a smaller table."""
+    bits = (3 * len(kinds) + 1).bit_length()
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values * GOLDEN >> (64 - bits)).view(np.int64)
+
+    table, own = np.empty(1 << bits, np.int32), slots(kinds)
+    table[own] = numbers = np.arange(len(kinds), dtype=np.int32)
+    table[own[table.take(own) != numbers]] = -1
+    pieces = np.array_split(keys, len(keys) // (1 << 15) + 1)
+    places = np.concatenate([table.take(slots(piece)) for piece in pieces])
+    if len(missed := np.flatnonzero(places < 0)):
+        crowded = np.flatnonzero(table.take(own) < 0)
+        places[missed] = crowded.take(_places_among(mix(kinds[crowded]), mix(keys[missed])))
+    return places
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs within which no column changes."""
     edge = np.zeros(len(columns[0]) + 1, bool)

@@ -1,165 +1,261 @@
-"""Exact counts of events and grams, in Spark tables that grow with the corpus.
+"""Exact counts of all grams and words, in a Spark table that grows with the corpus.
 
-A table has one row for each shard, with its sorted ``keys`` and their counts as ``values``. Tasks
-add to it and ask of it in packets of the same form, so that a key does not cost a row of its own.
+The table has one packet for each shard, and as many shards as its distinct keys need. Counts reach
+it through a tree: a task never writes to more than a few hundred shards at once, and each level adds
+up what it gets before it deals it out more finely. So packets stay full however large the corpus is.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.llm.arrays import LOW_32, byte_layout, mix, row_sums, run_offsets
-from hoopmill.llm.context_mixing import BitCode, Predictors, grams_of
-from hoopmill.sources.scratch import stage
-
-PACKETS = "shard long, asker long, keys binary, values binary"
-_PACKET_SCHEMA = pa.schema(
-    {"shard": pa.int64(), "asker": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
+from hoopmill.llm.arrays import filled_ranges, find_sorted, offsets_of
+from hoopmill.llm.context_mixing import (
+    TREES,
+    BitCode,
+    Opinions,
+    Predictors,
+    choose_trees,
+    distinct_grams,
+    huffman_code,
+    leaves_of,
 )
+from hoopmill.llm.corpus import shard_count, shards_for
+from hoopmill.llm.count_packets import (
+    PACKETS,
+    Counts,
+    deal_grams,
+    deal_words,
+    each_row,
+    pack_numbers,
+    packet_batch,
+    unpack_numbers,
+)
+from hoopmill.sources.scratch import stage
 
+Counter = Callable[[Iterable[pa.RecordBatch]], Iterator[Counts]]
 
-@dataclass(frozen=True)
-class ContextCounts:
-    """The count of every gram, in a ``table`` of so many ``shards``, and the bytes' ``code``."""
-
-    table: DataFrame
-    shards: int
-    code: BitCode
-
-    def answer(self, questions: DataFrame, leave_one_out: bool = False) -> DataFrame:
-        """Packets of grams with an ``asker``, given their decisions' entries as ``values``."""
-        code = self.code
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, untrained = None, Predictors(code, *unpacked([]))
-            for packet in each_packet(batches):
-                if packet["asker"] is None:
-                    shard = packet["shard"]
-                    trained = Predictors(code, *unpacked([packet]), leave_one_out)
-                    continue
-                predictors = trained if packet["shard"] == shard else untrained
-                yield _answered(packet, predictors.entries(unpacked([packet])[0]))
-
-        # A shard's counts come first, and its questions then stream past them.
-        together = self.table.unionByName(questions).repartition("shard")
-        return together.sortWithinPartitions("shard", "asker").mapInArrow(look_up, PACKETS)
-
-    def commonest(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """At most ``limit`` of the most frequent grams, and the entries of their decisions."""
-        code = self.code
-
-        def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packet in each_packet(batches):
-                yield pa.record_batch(list(tallied(unpacked([packet])[1])), names=["n", "grams"])
-
-        sizes = self.table.mapInArrow(histogram, "n long, grams long").groupBy("n")
-        sizes = sizes.agg(F.sum("grams").alias("grams")).toArrow().sort_by([("n", "descending")])
-        too_rare = sizes["n"].to_numpy()[sizes["grams"].to_numpy().cumsum() > limit].max(initial=0)
-
-        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packet in each_packet(batches):
-                grams, counts = unpacked([packet])
-                common = grams[counts > too_rare]
-                entries = Predictors(code, grams, counts).entries(common)
-                yield _answered(_packet(packet["shard"], common), entries)
-
-        return read_answers(self.table.mapInArrow(select, PACKETS).toArrow())
-
-
-def count_contexts(events: DataFrame, shards: int, code: BitCode) -> ContextCounts:
-    """The counts of all predictors' grams, from a table of the counts of ``events``."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packet in each_packet(batches):
-            kinds, counts = unpacked([packet])
-            grams, totals = zip(*(tallied(grams, counts) for grams in grams_of(kinds)))
-            yield packets(np.concatenate(grams), np.concatenate(totals), shards)
-
-    return ContextCounts(added_up(events.mapInArrow(deal, PACKETS), "grams"), shards, code)
-
-
-def added_up(counts: DataFrame, purpose: str) -> DataFrame:
-    """The staged table of the totals of packets of ``counts``."""
+SHARD_KEYS = 1 << 19
+FAN_OUT = 256
 
-    def total(parts: pa.Table) -> pa.Table:
-        keys, totals = tallied(*unpacked(each_packet(parts.to_batches())))
-        packet = _packet(parts["shard"][0].as_py(), keys, totals)
-        return pa.Table.from_pylist([packet], _PACKET_SCHEMA)
+# A copy of a shard answers about as much as this many askers ask in all.
+_ASKERS_PER_SHARD = 32
+_LEAVES = 256 * TREES
+_TOKENS, _VOCABULARY = _LEAVES, _LEAVES + 1
 
-    return stage(counts.groupBy("shard").applyInArrow(total, PACKETS), purpose)
 
+@dataclass(frozen=True)
+class CommonGrams:
+    """Some ``grams``, in order, whose decisions' ``entries`` lie at ``offsets``."""
 
-def tallied(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of each one's ``counts``, which are 1 by default."""
-    if counts is None:
-        keys = np.sort(keys)
-        runs = run_offsets(keys)
-        return keys.take(runs[:-1]), np.diff(runs)
-    order = np.argsort(keys)
-    runs = run_offsets(keys.take(order))
-    return keys.take(order.take(runs[:-1])), row_sums(counts.take(order), runs)
+    grams: np.ndarray
+    entries: np.ndarray
+    offsets: np.ndarray
 
 
-def distinct_grams(events: np.ndarray) -> np.ndarray:
-    """The grams that it takes to predict ``events``, in order."""
-    return np.concatenate([tallied(grams)[0] for grams in grams_of(tallied(events)[0])])
+NO_GRAMS = CommonGrams(np.zeros(0, np.uint64), np.zeros(0, np.int16), np.zeros(1, np.int64))
 
 
-def packets(
-    keys: np.ndarray, counts: np.ndarray | None, shards: int, asker: int | None = None
-) -> pa.RecordBatch:
-    """Deal out sorted keys by up to four bytes of context, which keeps each context whole."""
-    homes = (mix(keys >> 8 & LOW_32) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    rows = [
-        _packet(int(homes[own[0]]), keys[own], None if counts is None else counts[own], asker)
-        for own in np.split(order, run_offsets(homes.take(order)))[1:-1]
-    ]
-    return pa.RecordBatch.from_pylist(rows, _PACKET_SCHEMA)
+@dataclass(frozen=True)
+class Lookup:
+    """A task's side of asking a table of so many ``shards``.
 
+    Answers do not repeat the keys. The task that reads them puts its keys in the same order again.
+    """
 
-def each_packet(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of the batches, copied one at a time."""
-    for batch in batches:
-        for row in range(len(batch)):
-            yield from batch.slice(row, 1).to_pylist()
+    shards: int
+    code: BitCode
 
+    def questions(
+        self, events: np.ndarray, words: pa.Array, asker: int, common: CommonGrams = NO_GRAMS
+    ) -> pa.RecordBatch:
+        """The packets that ask for distinct words, and for the rare grams of sorted events."""
+        grams = distinct_grams(events)
+        return Counts(grams[~find_sorted(common.grams, grams)[1]], words).packets(self.shards, asker)
+
+    def opinions(
+        self, events: np.ndarray, answers: pa.Table, common: CommonGrams = NO_GRAMS
+    ) -> Opinions:
+        """What the answers to :meth:`questions` say about the same events."""
+        grams = distinct_grams(events)
+        places, is_common = find_sorted(common.grams, grams)
+        starts, rare = common.offsets.take(places), np.flatnonzero(~is_common)
+        rare = rare.take(deal_grams(grams.take(rare), self.shards)[0])
+        starts[rare] = common.offsets[-1] + offsets_of(self.code.decisions(grams.take(rare)))[:-1]
+        entries = np.concatenate([common.entries, _values(answers, "gram_values", np.int16)])
+        return Opinions(self.code, events, entries, starts)
+
+    def word_counts(self, words: pa.Array, answers: pa.Table) -> np.ndarray:
+        """How often the answers to :meth:`questions` say that the same words occur."""
+        counts = np.zeros(len(words), np.int64)
+        counts[deal_words(words, self.shards)[0]] = _values(answers, "word_values", np.int64)
+        return counts
 
-def unpacked(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of packets, one after the other."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for packet in parts:
-        keys.append(_from_planes(packet["keys"]).cumsum().view(np.uint64))
-        counts.append(_from_planes(packet["values"]))
-    return np.concatenate(keys), np.concatenate(counts)
 
+@dataclass(frozen=True)
+class CorpusCounts:
+    """The ``table`` of all counts, with the sum and the number of the words' counts."""
 
-def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of answered packets, and the entries of their decisions."""
-    grams, _ = unpacked({"keys": keys, "values": b""} for keys in answers["keys"].to_pylist())
-    return grams, byte_layout(answers["values"])[0].view(np.int16)
+    table: DataFrame
+    lookup: Lookup
+    tokens: int
+    vocabulary: int
 
+    def answer(self, questions: DataFrame, askers: int, leave_one_out: bool = False) -> DataFrame:
+        """For each packet of questions, its grams' entries and its words' counts.
 
-def _packet(
-    shard: int, keys: np.ndarray, counts: np.ndarray | None = None, asker: int | None = None
-) -> dict:
-    gaps = _planes(np.diff(keys.view(np.int64), prepend=0))
-    values = b"" if counts is None else _planes(counts)
-    return {"shard": shard, "asker": asker, "keys": gaps, "values": values}
+        Many askers are dealt to lanes, each with a copy of the table, so that no shard is hot.
+        """
+        code = self.lookup.code
 
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, packets in groupby(each_row(batches), itemgetter("shard", "lane")):
+                yield from _answers(code, packets, leave_one_out)
 
-def _answered(packet: dict, entries: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([packet | {"values": entries.tobytes()}], _PACKET_SCHEMA)
+        lanes = askers // (self.lookup.shards * _ASKERS_PER_SHARD) + 1
+        copies = {"sender": F.lit(None), "lane": F.expr(f"explode(sequence(0, {lanes - 1}))")}
+        asking = questions.withColumn("lane", F.expr(f"pmod(xxhash64(sender), {lanes})"))
+        together = asking.unionByName(self.table.withColumns(copies)).repartition("shard", "lane")
+        # A shard's counts come first, and its questions then stream past them.
+        return together.sortWithinPartitions("shard", "lane", "sender").mapInArrow(look_up, PACKETS)
 
+    def commonest(self, limit: int) -> CommonGrams:
+        """At most ``limit`` grams, the most frequent of each shard."""
+        code, share = self.lookup.code, limit // self.lookup.shards
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """The first bytes of all 64-bit numbers, then the second and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packet in each_row(batches):
+                own = Counts.unpack(packet)
+                grams = np.sort(own.grams.take(np.argsort(-own.gram_counts)[:share]))
+                entries = Predictors(code, own.grams, own.gram_counts).entries(grams)
+                chosen = {"grams": pack_numbers(grams), "gram_values": pack_numbers(entries)}
+                yield packet_batch([{"shard": packet["shard"], **chosen}])
+
+        chosen = self.table.where(F.lit(share > 0)).mapInArrow(select, PACKETS).toArrow()
+        grams = _values(chosen, "grams", np.uint64)
+        order, lengths = np.argsort(grams), code.decisions(grams)
+        offsets = offsets_of(lengths[order])
+        places = filled_ranges(offsets_of(lengths)[order], offsets)
+        return CommonGrams(grams[order], _values(chosen, "gram_values", np.int16)[places], offsets)
+
+
+def count_corpus(
+    rows: DataFrame,
+    count: Counter,
+    slices: int,
+    shard_keys: int = SHARD_KEYS,
+    fan_out: int = FAN_OUT,
+) -> CorpusCounts:
+    """Add up what ``count`` finds in ``rows``, which hold about so many full ``slices``."""
+    shards, lanes = _layout(shards_for(rows.sparkSession, slices, 1), fan_out)
+    table = _added_up(rows, count, shards, lanes)
+    while True:
+        wanted = shard_count(table, F.col("keys"), shard_keys)
+        if lanes == 1 and wanted <= shards <= 2 * wanted:
+            break
+        shards, lanes = _layout(wanted, shards * fan_out)
+        table = _added_up(table, _unpacked, shards, lanes)
+
+    trees = choose_trees(_totals(table, choose_trees())[:_LEAVES])
+    totals = _totals(table, trees)
+    lookup = Lookup(shards, huffman_code(trees, totals[:_LEAVES]))
+    return CorpusCounts(table, lookup, int(totals[_TOKENS]), int(totals[_VOCABULARY]))
+
+
+def _layout(tasks: int, most_shards: int) -> tuple[int, int]:
+    """The shards, and the lanes of each, that share some work among so many tasks."""
+    shards = min(tasks, most_shards)
+    return shards, -(-tasks // shards)
+
+
+def _added_up(rows: DataFrame, count: Counter, shards: int, lanes: int) -> DataFrame:
+    """One level of the tree: the staged totals of each lane of each shard.
+
+    All of a task's slices take one lane, so it may cut them differently if it is run again.
+    """
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in count(batches):
+            yield counts.packets(shards, sender=TaskContext.get().partitionId() % lanes)
 
-def _from_planes(planes: bytes) -> np.ndarray:
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).ravel().view(np.int64)
+    def total(parts: pa.Table) -> pa.Table:
+        summed = Counts.total(_unpacked(parts.to_batches())).packets(1, sender=0)
+        return pa.Table.from_batches([summed]).set_column(0, "shard", parts["shard"][:1])
+
+    packets = rows.mapInArrow(deal, PACKETS)
+    return stage(packets.groupBy("shard", "sender").applyInArrow(total, PACKETS), "counts")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
+    return map(Counts.unpack, each_row(batches))
+
+
+def _totals(table: DataFrame, trees: np.ndarray) -> np.ndarray:
+    """The count of each leaf of the trees, then that of all words, then the number of distinct ones."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(_VOCABULARY + 1, np.int64)
+        for own in _unpacked(batches):
+            events, counts = own.events()
+            np.add.at(sums, leaves_of(events, trees), counts)
+            sums[[_TOKENS, _VOCABULARY]] += own.word_counts.sum(), len(own.words)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums > 0]})
+
+    found = table.mapInArrow(add_up, "place long, n long").groupBy("place").sum("n").toArrow()
+    totals = np.zeros(_VOCABULARY + 1, np.int64)
+    totals[found[0].to_numpy()] = found[1].to_numpy()
+    return totals
+
+
+def _answers(code: BitCode, packets: Iterator[dict], leave_one_out: bool) -> Iterator[pa.RecordBatch]:
+    """The answers of one shard, whose own counts, if it has any, are the first of the packets."""
+    first = next(packets)
+    if first["sender"] is None:
+        own = Counts.unpack(first)
+    else:
+        own, packets = Counts.total([]), chain([first], packets)
+    predictors = Predictors(code, own.grams, own.gram_counts, leave_one_out)
+    word_counts = np.append(own.word_counts, 0)
+
+    for some in _in_batches(packets):
+        asked = list(map(Counts.unpack, some))
+        places = pc.index_in(pa.concat_arrays([one.words for one in asked]), own.words)
+        counts = word_counts.take(places.fill_null(len(own.words)).to_numpy())
+        counts = np.split(counts, offsets_of([len(one.words) for one in asked])[1:-1])
+        answers = [
+            {
+                "shard": packet["shard"],
+                "sender": packet["sender"],
+                "gram_values": pack_numbers(predictors.entries(one.grams)),
+                "word_values": pack_numbers(seen),
+            }
+            for packet, one, seen in zip(some, asked, counts, strict=True)
+        ]
+        yield packet_batch(answers)
+
+
+def _in_batches(packets: Iterator[dict]) -> Iterator[list[dict]]:
+    """As many packets at a time as have the keys of a shard, since each search hashes all of it."""
+    batch, keys = [], 0
+    for packet in packets:
+        batch.append(packet)
+        keys += packet["keys"]
+        if keys >= SHARD_KEYS:
+            yield batch
+            batch, keys = [], 0
+    if batch:
+        yield batch
+
+
+def _values(packets: pa.Table, column: str, dtype: type) -> np.ndarray:
+    """The numbers of all packets, in order of their shards."""
+    parts = packets.select(["shard", column]).sort_by("shard")[column].to_pylist()
+    return np.concatenate([np.zeros(0, dtype), *[unpack_numbers(part, dtype) for part in parts]])

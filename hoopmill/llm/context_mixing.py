@@ -1,10 +1,15 @@
 """A context-mixing model of bytes, in the manner of the PAQ compressors.
 
-A byte is coded as a few binary decisions, by a Huffman code for what follows the byte before. For
+A byte is coded as a few binary decisions, by a Huffman code for what follows the bytes before. For
 each decision, several predictors look up what followed the very same context in the training
-text. A mixer adds up their log-odds, with one set of weights for each pattern of how much evidence
-they have. While a text is scored, the weights go on learning from it, and an adaptive map corrects
-the mixer's confidence. A decision is always predicted before it is learned from.
+text. A mixer adds up their log-odds, with one set of weights, a *gate*, for each pattern of how much
+evidence they have. While a text is scored, each gate's weights go on learning from it, and an
+adaptive map corrects the mixer's confidence. A decision is always predicted before it is learned
+from, and nothing is forgotten before the text ends.
+
+An *event* is a byte with the six before it, the latest highest, as a 56-bit number. A *gram* is the
+part of an event that one predictor sees, under the predictor's order. So sorted events have their
+grams in order too.
 """
 
 import heapq
@@ -12,50 +17,87 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-
-from hoopmill.llm.arrays import byte_windows, offsets_of, ranges, row_numbers, row_sums
-
-# A context runs on across blanks, into the words before.
-_LONGEST_CONTEXT = 6
-_BLANKS = np.uint64(int.from_bytes(b" " * (_LONGEST_CONTEXT + 1)))
-# The most bytes that each predictor sees.
-_PREDICTORS = (2, 3, 4, 6)
-_EVIDENCE_STEPS = (1, 4, 32)
-_GATES = (len(_EVIDENCE_STEPS) + 1) ** 2
-_PRIOR_COUNT = 0.4
+
+from hoopmill.llm.arrays import (
+    byte_windows,
+    filled_ranges,
+    find_sorted,
+    offsets_of,
+    ranges,
+    ranked,
+    row_numbers,
+    run_offsets,
+    slices,
+)
+
+# The bytes that each predictor sees. A context runs on across blanks, into the words before.
+ORDERS = (2, 3, 4, 6)
+EVIDENCE_STEPS = (1, 4, 32)
+PRIOR_COUNT = 0.4
 ODDS_SCALE = 512
-_MAX_ODDS = 12
+MAX_ODDS = 12
+TREES = 512
+
+# A text is learned from a block at a time, after that block is scored.
+BLOCK_BYTES = 256
+WEIGHT_RATE = 0.0005
+MAP_RATE = 0.001
 
-_BLOCK = 1024
-_GAIN_RATE = 0.0005
-_MAP_RATE = 0.001
+_LONGEST = ORDERS[-1]
+_GATES = (len(EVIDENCE_STEPS) + 1) ** 2
+_RUNGS = 2 * MAX_ODDS + 1
+_BLANKS = np.uint64(int.from_bytes(b" " * (_LONGEST + 1)))
+_TEXTS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
 class BitCode:
-    """For each pair of bytes, the nodes that the second's code passes and its bit at each."""
+    """The nodes that each byte passes in each code tree, and its bit at each.
+
+    ``trees`` has the number of the tree for every two bytes that can come before it.
+    """
 
+    trees: np.ndarray
     nodes: np.ndarray
     bits: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
-    def steps(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each decision in ``nodes`` and ``bits``, and the events' offsets."""
-        pairs = (events & 0xFFFF).view(np.int64)
-        lengths = self.lengths.take(pairs)
-        return ranges(self.starts.take(pairs), lengths), offsets_of(lengths)
+    def decisions(self, grams: np.ndarray) -> np.ndarray:
+        """The number of decisions of each gram or event."""
+        return self.lengths.take(leaves_of(grams, self.trees))
+
+    def steps(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each of the grams' decisions in ``nodes`` and ``bits``, and their numbers."""
+        leaves = leaves_of(grams, self.trees)
+        lengths = self.lengths.take(leaves)
+        return filled_ranges(self.starts.take(leaves), offsets_of(lengths)), lengths
+
+
+def leaves_of(grams: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """The tree of each gram or event, times 256, plus its byte."""
+    return trees.take(grams.view(np.uint16)[2::4]) * 256 + grams.view(np.uint8)[_LONGEST::8]
 
 
-def huffman_code(pair_counts: np.ndarray) -> BitCode:
-    """A code for all 256 bytes after each byte, from a matrix of how often they follow it."""
-    distinct_rows, code_of = np.unique(pair_counts, axis=0, return_inverse=True)
-    paths = [path for counts in distinct_rows for path in _huffman_paths(counts)]
-    steps = np.frombuffer(b"".join(paths), np.uint8)
+def choose_trees(pair_counts: np.ndarray | None = None) -> np.ndarray:
+    """A tree for each byte before and, given the counts of its leaves, for the commonest pairs."""
+    trees = np.arange(256 * 256) // 256
+    if pair_counts is not None:
+        commonest = np.argsort(-pair_counts, kind="stable")[: TREES - 256]
+        commonest = commonest[pair_counts[commonest] > 0]
+        trees[commonest % 256 * 256 + commonest // 256] = 256 + np.arange(len(commonest))
+    return trees
+
+
+def huffman_code(trees: np.ndarray, leaf_counts: np.ndarray) -> BitCode:
+    """A code for all 256 bytes in each tree, from the count of each of :func:`leaves_of`."""
+    followers, code_of = np.unique(leaf_counts.reshape(-1, 256), axis=0, return_inverse=True)
+    paths = [path for counts in followers for path in _huffman_paths(counts)]
+    nodes, bits = np.frombuffer(b"".join(paths), np.uint8).reshape(-1, 2).T.copy()
     offsets = offsets_of([len(path) // 2 for path in paths])
-    pairs = (256 * code_of[:, None] + np.arange(256)).ravel()
-    return BitCode(steps[::2].copy(), steps[1::2].copy(), offsets[pairs], np.diff(offsets)[pairs])
+    leaves = (256 * code_of[:, None] + np.arange(256)).ravel()
+    starts, lengths = offsets[leaves].astype(np.int32), np.diff(offsets)[leaves].astype(np.uint8)
+    return BitCode(trees, nodes, bits, starts, lengths)
 
 
 def _huffman_paths(counts: np.ndarray) -> list[bytes]:
@@ -75,146 +117,194 @@ def _huffman_paths(counts: np.ndarray) -> list[bytes]:
 
 
 def byte_events(data: np.ndarray, edges: np.ndarray, start: int, stop: int) -> np.ndarray:
-    """Each byte from ``start`` to ``stop`` with its context above it, in one 64-bit number.
+    """The event of each byte from ``start`` to ``stop``.
 
     ``data`` holds words that each end in a blank, and texts begin at ``edges``. A context sees
     only blanks before the start of its text.
     """
-    lead = min(start, _LONGEST_CONTEXT)
-    events = _with_history(data[start - lead : stop])[lead:] & _mask(_LONGEST_CONTEXT)
+    lead = min(start, _LONGEST)
+    padded = np.concatenate([np.full(7 - lead, ord(" "), np.uint8), data[start - lead : stop]])
+    events = byte_windows(padded, "<u8")[: len(padded) - 7] >> 8
     beginnings = edges[slice(*np.searchsorted(edges, [start - lead, stop]))] - start
-    for reach in range(_LONGEST_CONTEXT):
+    for reach in range(_LONGEST):
         places = beginnings + reach
         places = places[(places >= 0) & (places < len(events))]
         events[places] = events[places] & _mask(reach) | _BLANKS & ~_mask(reach)
     return events
 
 
-def grams_of(events: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor the events' *grams*: its order, the context that it sees, and the byte."""
-    for order in _PREDICTORS:
-        yield events & _mask(order) | np.uint64(order << 56)
+def grams_of(events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor, the distinct grams of sorted events, and the offsets of their events."""
+    for order in ORDERS:
+        grams = events & _mask(order) | np.uint64(order << 56)
+        runs = run_offsets(grams)
+        yield grams.take(runs[:-1]), runs
 
 
-def _mask(order: int) -> np.uint64:
-    return np.uint64((1 << 8 * (order + 1)) - 1)
+def distinct_grams(events: np.ndarray) -> np.ndarray:
+    """The grams, in order, that it takes to predict sorted events."""
+    return np.concatenate([grams for grams, _ in grams_of(events)])
 
 
-def _with_history(data: np.ndarray) -> np.ndarray:
-    """Each byte below the seven before it, with blanks before the first."""
-    return byte_windows(np.concatenate([np.full(7, ord(" "), np.uint8), data]), ">u8")[: len(data)]
+def events_among(grams: np.ndarray) -> np.ndarray:
+    """The events of the longest of some sorted grams, which come last."""
+    return grams[np.searchsorted(grams, np.uint64(_LONGEST << 56)) :] & _mask(_LONGEST)
+
+
+def _mask(order: int) -> np.uint64:
+    return np.uint64((1 << 56) - (1 << 8 * (_LONGEST - order)))
 
 
 class Predictors:
-    """What the ``counts`` of some ``grams`` say about every decision after their contexts.
+    """What the ``counts`` of sorted ``grams`` say about every decision after their contexts.
 
-    With ``leave_one_out``, a gram is predicted as if it had occurred once less.
+    An *entry* has two bytes: the log-odds against the bit that came, above two bits for the amount
+    of evidence. With ``leave_one_out``, a gram is predicted as if it had occurred once less.
     """
 
     def __init__(
         self, code: BitCode, grams: np.ndarray, counts: np.ndarray, leave_one_out: bool = False
     ) -> None:
-        self._code = code
-        keys, bits, offsets = self._decisions(grams)
-        slots, kinds = pd.factorize(keys)
-        # The last slot stays empty, for the decisions that training never saw.
-        times = np.repeat(counts, np.diff(offsets))
-        counters = np.bincount(2 * slots + bits, times, 2 * len(kinds) + 2)
-        self._keys = pd.Index(kinds)
-        if leave_one_out:
-            others = ((counters.reshape(-1, 2) - own).clip(0).ravel() for own in np.eye(2))
-            self._table = np.stack([prediction_table(rest) for rest in others], axis=1).ravel()
-        else:
-            self._table = prediction_table(counters).repeat(2)
+        self._code, self._grams, self._own = code, grams, int(leave_one_out)
+        nodes, bits, lengths = self._decisions(grams)
+        self._starts = offsets_of(lengths)
+        self._nodes, slots = ranked(nodes)
+        counters, times = 2 * slots.astype(np.int64) + bits, np.repeat(counts, lengths)
+        # The last two counters stay empty, for the decisions that training never saw.
+        self._counters = np.bincount(counters, times, 2 * len(self._nodes) + 2)
+        self._entries = self._predict(counters)
 
     def entries(self, grams: np.ndarray) -> np.ndarray:
-        """The :func:`prediction_table` entry of each decision of the grams."""
-        keys, bits, _ = self._decisions(grams)
-        return self._table.take(2 * self._keys.get_indexer(keys) + bits)
+        """The entry of each decision of the grams, whether or not training saw them."""
+        places, is_seen = find_sorted(self._grams, grams)
+        offsets = offsets_of(self._code.decisions(grams))
+        entries = np.zeros(offsets[-1], np.int16)
+        if is_seen.any():
+            self._entries.take(filled_ranges(self._starts[places], offsets), None, entries, "clip")
+        nodes, bits, lengths = self._decisions(grams[~is_seen])
+        slots, is_counted = find_sorted(self._nodes, nodes)
+        unseen = ranges(offsets[:-1][~is_seen], lengths)
+        entries[unseen] = self._predict(2 * np.where(is_counted, slots, len(self._nodes)) + bits)
+        return entries
 
     def _decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        steps, offsets = self._code.steps(grams)
-        keys = np.repeat(grams >> 8 << 8, np.diff(offsets)) | self._code.nodes.take(steps)
-        return keys, self._code.bits.take(steps), offsets
+        """Each decision's context and node as one number, its bit, and each gram's decisions."""
+        steps, lengths = self._code.steps(grams)
+        nodes = np.repeat(grams << 16 | grams >> 56 << 8, lengths) | self._code.nodes.take(steps)
+        return nodes, self._code.bits.take(steps), lengths
+
+    def _predict(self, counters: np.ndarray) -> np.ndarray:
+        entries = np.empty(len(counters), np.int16)
+        for first in range(0, len(counters), 1 << 15):
+            some = counters[first : first + (1 << 15)]
+            came, other = (self._counters[some] - self._own).clip(0), self._counters[some ^ 1]
+            odds = np.log((other + PRIOR_COUNT) / (came + PRIOR_COUNT)).clip(-MAX_ODDS, MAX_ODDS)
+            evidence = sum((came + other >= step).view(np.int8) for step in EVIDENCE_STEPS)
+            entries[first : first + len(some)] = np.rint(odds * ODDS_SCALE) * 4 + evidence
+        return entries
 
 
 class Opinions:
-    """The part of a model that a task needs: some ``grams`` and their decisions' ``entries``."""
-
-    def __init__(self, code: BitCode, grams: np.ndarray, entries: np.ndarray) -> None:
-        self._code, self._entries, self._grams = code, entries, pd.Index(grams)
-        self._starts = offsets_of(code.lengths.take((grams & 0xFFFF).view(np.int64)))[:-1]
-        if not self._grams.is_unique:
-            first = ~self._grams.duplicated()
-            self._grams, self._starts = self._grams[first], self._starts[first]
-
-    def on(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The predictors' log-odds, the gate and bit of each decision, and the events' offsets."""
-        steps, offsets = self._code.steps(events)
-        event, decision, entries = row_numbers(offsets), np.arange(len(steps)), []
-        for grams in grams_of(events):
-            places = self._grams.get_indexer(grams)
-            if (places < 0).any():
-                raise KeyError("a gram was not looked up")
-            shifts = self._starts.take(places) - offsets[:-1]
-            entries.append(self._entries.take(shifts.take(event) + decision))
-        odds = (np.stack(entries, axis=1) >> 2) * np.float32(1 / ODDS_SCALE)
-        return odds, (entries[-1] & 3) << 2 | entries[-2] & 3, self._code.bits.take(steps), offsets
-
-
-def prediction_table(counters: np.ndarray) -> np.ndarray:
-    """Two bytes a slot: the log-odds of a one, above two bits for the amount of evidence."""
-    table = np.empty(len(counters) // 2, np.int16)
-    for first in range(0, len(table), 1 << 16):
-        zeros, ones = counters[2 * first : 2 * (first + (1 << 16))].reshape(-1, 2).T
-        odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).clip(-_MAX_ODDS, _MAX_ODDS)
-        evidence = np.searchsorted(_EVIDENCE_STEPS, zeros + ones, "right")
-        table[first : first + len(odds)] = np.rint(odds * ODDS_SCALE) * 4 + evidence
-    return table
+    """All predictors' entries side by side, for every decision of some sorted, distinct events.
+
+    Those of each of the events' :func:`distinct_grams` are found in ``entries`` from ``starts`` on.
+
+    Attributes:
+        table: A decision's four entries as one 64-bit number.
+        offsets: Where each event's decisions lie in it.
+    """
+
+    def __init__(
+        self, code: BitCode, events: np.ndarray, entries: np.ndarray, starts: np.ndarray
+    ) -> None:
+        self.offsets = offsets_of(code.decisions(events))
+        shifts = []
+        for grams, runs in grams_of(events):
+            shifts.append(np.repeat(starts[: len(grams)], np.diff(runs)) - self.offsets[:-1])
+            starts = starts[len(grams) :]
+        columns = np.empty((self.offsets[-1], len(ORDERS)), np.int16)
+        for some in slices(self.offsets, 1 << 15):
+            offsets = self.offsets[some.start : some.stop + 1]
+            event, decision = row_numbers(offsets), np.arange(offsets[0], offsets[-1])
+            for column, shift in zip(columns[offsets[0] : offsets[-1]].T, shifts, strict=True):
+                column[:] = entries.take(shift[some].take(event) + decision)
+        self.table = columns.view(np.int64).ravel()
+        self._spans = np.column_stack([self.offsets[:-1], np.diff(self.offsets)]).astype(np.uint32)
+
+    def on(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``table`` for the events with these numbers, and their offsets."""
+        starts, lengths = self._spans.take(which, axis=0).T
+        offsets = offsets_of(lengths)
+        return self.table.take(filled_ranges(starts, offsets)), offsets
+
+
+def gates_of(opinions: np.ndarray) -> np.ndarray:
+    """Each decision's gate: the evidence of the two longest contexts."""
+    return opinions >> 46 & 12 | opinions >> 32 & 3
+
+
+def odds_of(opinions: np.ndarray) -> np.ndarray:
+    """Each predictor's log-odds against the bit of each decision."""
+    return (opinions.view(np.int16).reshape(-1, len(ORDERS)).T.copy() >> 2) / ODDS_SCALE
 
 
 def even_weights() -> np.ndarray:
     """Each gate's weights before any fitting."""
-    return np.full((_GATES, len(_PREDICTORS)), 1 / len(_PREDICTORS))
+    return np.full((_GATES, len(ORDERS)), 1 / len(ORDERS))
 
 
-def passage_bits(
-    opinions: Opinions, weights: np.ndarray, events: np.ndarray, offsets: np.ndarray
+def text_bits(
+    opinions: Opinions, weights: np.ndarray, which: np.ndarray, edges: np.ndarray
 ) -> np.ndarray:
-    """The bits that each passage of events costs, starting afresh from the fitted ``weights``."""
-    which, kinds = pd.factorize(events, size_hint=len(events) // 3)
-    odds, gates, bits, steps = opinions.on(kinds)
-    # From here on the odds are those against the bit that came. Both bits get the same treatment.
-    odds *= np.concatenate([weights, -weights]).take(gates + _GATES * bits, axis=0)
-    lengths = np.diff(steps).take(which)
-    sizes = row_sums(lengths, offsets)
-
-    # Each passage is filled up to whole blocks with decisions that are masked out below.
-    filling = -sizes % _BLOCK
-    firsts = np.insert(steps.take(which), offsets[1:], 0)
-    decisions = ranges(firsts, np.insert(lengths, offsets[1:], filling)).reshape(-1, _BLOCK)
-    order = np.argsort(-sizes)
-    first_blocks, sizes = offsets_of(sizes + filling)[order] // _BLOCK, sizes[order]
-
-    # All passages advance together, a block at a time, and learn from a block after scoring it.
-    gains = np.ones((len(sizes), len(_PREDICTORS), 1), np.float32)
-    corrections = np.zeros((len(sizes), 2 * _MAX_ODDS + 1), np.float32)
-    rungs = (np.arange(len(sizes), dtype=np.float32) * corrections.shape[1] + _MAX_ODDS)[:, None]
-    nats = np.zeros(len(sizes))
-    for block in range(-(-sizes[0] // _BLOCK)):
-        active = np.count_nonzero(sizes > block * _BLOCK)
-        full = np.count_nonzero(sizes >= (block + 1) * _BLOCK)
-        inputs = odds.take(decisions[first_blocks[:active] + block], axis=0, mode="clip")
-        mixed = (inputs @ gains[:active])[..., 0].clip(-_MAX_ODDS, _MAX_ODDS)
-        rung = (np.rint(mixed) + rungs[:active]).astype(np.int64)
-        mixed += corrections.take(rung)
-        against = np.exp(mixed)
-        against[full:] *= np.arange(_BLOCK) < sizes[full:active, None] - block * _BLOCK
+    """The bits that each text costs, from the number of each byte's event among the ``opinions``.
+
+    Each text starts from the fitted ``weights``. Texts of like length advance together.
+    """
+    lengths = np.diff(edges)
+    nats, longest_first = np.zeros(len(lengths)), np.argsort(-lengths)
+    for first in range(0, len(lengths), _TEXTS_AT_ONCE):
+        texts = longest_first[first : first + _TEXTS_AT_ONCE]
+        mixers = _Mixers(weights, len(texts))
+        for done in range(0, lengths[texts[0]], BLOCK_BYTES):
+            texts = texts[lengths[texts] > done]
+            blocks = offsets_of(np.minimum(lengths[texts] - done, BLOCK_BYTES))
+            decisions, offsets = opinions.on(which.take(filled_ranges(edges[texts] + done, blocks)))
+            nats[texts] += mixers.score_and_learn(decisions, offsets.take(blocks))
+    return nats / np.log(2)
+
+
+class _Mixers:
+    """The gated weights and the adaptive map of each of some texts.
+
+    Each two predictors share a complex number, which halves the lookups and the updates.
+    """
+
+    def __init__(self, weights: np.ndarray, texts: int) -> None:
+        self._weights = np.zeros((len(ORDERS) // 2, texts, _RUNGS), np.complex64)
+        pairs = (weights / ODDS_SCALE).astype(np.float32).view(np.complex64)
+        self._weights[..., :_GATES] = pairs.T[:, None]
+        self._corrections = np.zeros((texts, _RUNGS), np.float32)
+
+    def score_and_learn(self, opinions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The nats of a block of each of the first texts."""
+        entries = opinions.view(np.int32).reshape(len(opinions), -1).T.copy().view(np.int16)
+        inputs = (entries >> 2).astype(np.float32).view(np.complex64)
+        rows = np.repeat(np.arange(len(offsets) - 1) * _RUNGS, np.diff(offsets))
+        gates, weights = rows + gates_of(opinions), self._weights.reshape(len(inputs), -1)
+
+        low, high = (own.take(gates, mode="wrap") * odds for own, odds in zip(weights.conj(), inputs))
+        mixed = (low.real + high.real).clip(-MAX_ODDS, MAX_ODDS)
+        rows += (np.rint(mixed) + MAX_ODDS).astype(np.int32)
+        mixed += self._corrections.take(rows, mode="wrap")
+        against = np.exp(mixed, out=mixed)
         total = against + 1
-        errors = against / total
-        nats[:active] += np.log(total).sum(axis=1)
-        gains[:active, :, 0] -= _GAIN_RATE * (errors[:, None] @ inputs)[:, 0]
-        lessons = rung.ravel(), errors.ravel()
-        pulls = np.bincount(*lessons, active * corrections.shape[1]).reshape(active, -1)
-        corrections[:active] -= _MAP_RATE * (pulls - pulls[:, ::-1])
-    return nats[np.argsort(order)] / np.log(2)
+        errors = np.divide(against, total, out=against)
+
+        steps = (errors * np.float32(-WEIGHT_RATE / ODDS_SCALE**2)).astype(np.complex64)
+        for own, odds in zip(weights, inputs):
+            np.add.at(own, gates, np.multiply(odds, steps, out=odds))
+        # The odds are those against the bit that came, so the map has to treat both bits alike.
+        pulls = np.zeros_like(self._corrections)
+        np.add.at(pulls.ravel(), rows, errors)
+        self._corrections -= MAP_RATE * (pulls - pulls[:, ::-1])
+        return np.add.reduceat(np.log(total, out=total), offsets[:-1])

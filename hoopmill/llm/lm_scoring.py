@@ -2,8 +2,9 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end. The model is a context mixer
 over the bytes of those tokens; a unigram model of the same tokens is given as a base to compare
-with. Every word and every context of the training texts is counted exactly, in tables that grow
-with the corpus. The commonest of each are broadcast, and the others are joined.
+with. Every word and every context of the training texts is counted exactly, in a table that grows
+with the corpus. Texts are scored in bundles, each of which asks that table once for every distinct
+word and rare context in it. The commonest contexts are broadcast instead.
 """
 
 import math
@@ -13,147 +14,117 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.llm.arrays import (
-    binary_array,
-    byte_layout,
-    list_array,
-    list_layout,
-    offsets_of,
-    ranges,
-    row_numbers,
-    row_sums,
-    slices,
-    small_batches,
-    whole_groups,
-)
-from hoopmill.llm.context_counts import (
-    PACKETS,
-    ContextCounts,
-    added_up,
-    count_contexts,
-    distinct_grams,
-    packets,
-    read_answers,
-    tallied,
-)
-from hoopmill.llm.context_mixing import Opinions, byte_events, huffman_code, passage_bits
-from hoopmill.llm.corpus import shards_for, texts
+from hoopmill.llm.arrays import distinct, list_layout, ranked, row_sums, run_offsets, small_batches
+from hoopmill.llm.context_counts import FAN_OUT, SHARD_KEYS, CorpusCounts, count_corpus
+from hoopmill.llm.context_mixing import byte_events, grams_of, text_bits
+from hoopmill.llm.corpus import texts
+from hoopmill.llm.count_packets import PACKETS, Counts, each_row, join_stream, split_stream
 from hoopmill.llm.mixer_fitting import fit_mixer
 from hoopmill.sources.scratch import stage
 
-# Adaptation starts afresh after so many bytes, which bounds the memory that a long text takes.
-_PASSAGE_BYTES = 1 << 15
-_SCORING_BYTES = 1 << 18
-_SLICE_BYTES = 2 << 20
-# So much training text is counted at a time, and there is one shard of counts for as much.
-_SHARD_BYTES = 8 << 20
-# The texts of a bundle ask for their rare grams together.
-_BUNDLE_BYTES = 4 << 20
-_TOKENIZED = (
-    "bundle long, doc_id long, n_tokens long, n_bytes long, stream binary,"
-    " common_log_counts double, rare array<string>"
-)
+_BUNDLES = "doc_ids array<long>, n_tokens array<long>, n_bytes array<long>, stream binary"
+_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, bits double, n_bytes long"
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """What was learned: the counts of all words and contexts, the commonest of them, and the mixer."""
+    """What was learned: the counts of all words and contexts, the commonest, and the mixer."""
 
-    word_counts: DataFrame
-    common_words: pa.Table
-    tokens: int
-    vocabulary: int
-    contexts: ContextCounts
+    counts: CorpusCounts
     common_grams: Broadcast
     weights: np.ndarray
 
 
 def train_model(
-    docs: DataFrame, common_grams: int = 1 << 20, common_words: int = 200_000
+    docs: DataFrame,
+    common_grams: int = 1 << 20,
+    slice_bytes: int = 8 << 20,
+    shard_keys: int = SHARD_KEYS,
+    fan_out: int = FAN_OUT,
 ) -> CorpusModel:
-    """Learn from the whole texts of ``docs``.
+    """Learn from the whole texts of ``docs``. The mixer's weights are fitted to every byte of them.
 
-    Up to ``common_grams`` pairs of a context and a byte, some 16 bytes each, and ``common_words``
-    short words go to every executor. The others are joined, with the same result. The mixer's
-    weights are fitted to every byte of every text.
+    Up to ``common_grams`` pairs of a context and a byte, some 24 bytes each, go to every executor.
+    A task counts ``slice_bytes`` of text at a time and writes to at most ``fan_out`` shards, each
+    of which ends with about ``shard_keys`` counts. None of these four changes a score.
     """
-    rows = texts(docs)
-    counted = rows.select("text").mapInArrow(_count_words, "word string, n long")
-    # The tasks have counted already, so the rows go straight to the shuffle.
-    counted = counted.repartition("word").groupBy("word")
-    word_counts = stage(counted.agg(F.sum("n").alias("n")), "words")
-    totals = F.sum("n"), F.count("*"), F.expr("sum(n * (octet_length(word) + 1))")
-    tokens, vocabulary, size = word_counts.agg(*totals).first()
-    short = word_counts.where("octet_length(word) <= 32")
-    common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
-
-    data, offsets = _stream(common["word"])
-    uses = np.repeat(common["n"].to_numpy(), np.diff(offsets))
-    pair_counts = np.bincount(256 * np.roll(data, 1).astype(np.int64) + data, uses, 256 * 256)
-    shards = shards_for(docs.sparkSession, size or 0, _SHARD_BYTES)
-    events = added_up(_event_counts(rows, shards), "events")
-    contexts = count_contexts(events, shards, huffman_code(pair_counts.reshape(256, 256)))
-    frequent = docs.sparkSession.sparkContext.broadcast(contexts.commonest(common_grams))
-    weights = fit_mixer(events, contexts)
-    return CorpusModel(word_counts, common, tokens or 0, vocabulary, contexts, frequent, weights)
-
-
-def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+        for batch in small_batches(batches, "text", slice_bytes):
+            yield from _count_slices(batch["text"], slice_bytes)
+
+    rows = texts(docs).select("text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = count_corpus(rows, count, size // slice_bytes + 1, shard_keys, fan_out)
+    common = docs.sparkSession.sparkContext.broadcast(counts.commonest(common_grams))
+    return CorpusModel(counts, common, fit_mixer(counts))
+
+
+def score_documents(docs: DataFrame, model: CorpusModel, bundle_bytes: int = 4 << 20) -> DataFrame:
     """Each row's ``score``, the mixer's log10 probability of its tokens, and ``bits_per_byte``.
 
     With them come ``doc_id``, ``n_tokens``, the ``n_known`` of those that training saw,
     ``train_tokens``, and ``base_score``, the log10 probability by add-one unigram counts. A score
-    depends on the row's whole text and on the model alone, not on the rows around it.
+    depends on the row's whole text and on the model alone, not on the rows around it nor on
+    ``bundle_bytes``. A longer text is a bundle of its own, and is learned from to its end.
+
+    The model knows its training texts by heart, junk included, so their scores say nothing about
+    their quality. To filter a corpus, score each fold of it by a model of the other folds.
 
     A null or empty text is the end token alone. Null and repeated ids are carried along, other
     columns are ignored, and no rows give no rows. A model of no text knows no token.
     """
-    common = model.common_words
+    lookup, common, weights = model.counts.lookup, model.common_grams, model.weights
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
-        for bundle, batch in enumerate(small_batches(batches, "text", _BUNDLE_BYTES)):
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", bundle_bytes):
             words, word_offsets = _tokens(batch["text"])
-            place = pc.index_in(words, common["word"]).fill_null(len(common)).to_numpy()
-            rare = place == len(common)
-            data, offsets = _stream(words)
-            edges = offsets[word_offsets]
-            columns = {
-                "bundle": np.full(len(batch), bundle),
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(word_offsets),
-                "n_bytes": np.diff(edges),
-                "stream": binary_array(data, edges),
-                "common_log_counts": row_sums(log_counts.take(place), word_offsets, np.float64),
-                "rare": list_array(words.filter(rare), offsets_of(row_sums(rare, word_offsets))),
-            }
-            yield pa.record_batch(columns)
-
-    labels = {
-        "row": F.monotonically_increasing_id(),
-        "bundle": F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("bundle"),
-        "n_rare": F.size("rare"),
-    }
-    rows = stage(texts(docs).mapInArrow(tokenize, _TOKENIZED).withColumns(labels), "tokens")
-    scored = rows.join(_stream_bits(rows, model), "row")
-    rare = (
-        rows.select("row", F.explode("rare").alias("word"))
-        .join(model.word_counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))
-    )
-    log_counts = F.col("common_log_counts") + F.coalesce("log_counts", F.lit(0.0))
-    log_total = math.log10(model.tokens + model.vocabulary + 1)
-    return scored.join(rare, "row", "left").select(
+            stream, offsets = join_stream(words)
+            lists = batch["doc_id"], np.diff(word_offsets), np.diff(offsets[word_offsets])
+            columns = [pa.ListArray.from_arrays([0, len(batch)], values) for values in lists]
+            columns.append(pa.array([zstandard.compress(stream, 1)]))
+            yield pa.record_batch(columns, names=["doc_ids", "n_tokens", "n_bytes", "stream"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            words, events, _ = _open_bundle(row)
+            events.sort()
+            kinds = events.take(run_offsets(events)[:-1])
+            yield lookup.questions(kinds, words.unique(), row["sender"], common.value)
+
+    def score(bundled: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = bundled.to_pylist()
+        words, events, edges = _open_bundle(row)
+        (words, word), (events, event) = distinct(words), ranked(events)
+        seen, word_offsets = lookup.word_counts(words, answers), np.cumsum([0, *row["n_tokens"]])
+        columns = {
+            "doc_id": pa.array(row["doc_ids"], pa.int64()),
+            "n_tokens": row["n_tokens"],
+            "n_known": row_sums((seen > 0).take(word), word_offsets),
+            "log_counts": row_sums(np.log10(seen + 1).take(word), word_offsets, np.float64),
+            "bits": text_bits(lookup.opinions(events, answers, common.value), weights, event, edges),
+            "n_bytes": row["n_bytes"],
+        }
+        return pa.table(columns)
+
+    bundles = texts(docs).mapInArrow(bundle, _BUNDLES)
+    bundles = stage(bundles.withColumn("sender", F.monotonically_increasing_id()), "bundles")
+    answers = model.counts.answer(bundles.mapInArrow(ask, PACKETS), bundles.count())
+    scored = bundles.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
+    log_total = math.log10(model.counts.tokens + model.counts.vocabulary + 1)
+    return scored.select(
         "doc_id",
         "n_tokens",
-        F.expr("n_tokens - n_rare + coalesce(found, 0)").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        "n_known",
+        F.lit(model.counts.tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
         (F.col("bits") * -math.log10(2)).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
@@ -165,70 +136,23 @@ def _tokens(strings: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return list_layout(pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended)))
 
 
-def _stream(words: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that the mixer sees, a blank after each token, and the tokens' offsets."""
-    return byte_layout(pc.binary_join_element_wise(words, "", " "))
-
-
-def _stream_bits(rows: DataFrame, model: CorpusModel) -> DataFrame:
-    """The ``bits`` of each ``row``: a bundle asks for its rare grams and then meets the answers."""
-    code, shards = model.contexts.code, model.contexts.shards
-    common, weights = model.common_grams, model.weights
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at_hand = np.append(np.sort(common.value[0]), ~np.uint64(0))
-        for table, offsets in whole_groups(batches, ["bundle"]):
-            for start, stop in zip(offsets, offsets[1:]):
-                data, edges = byte_layout(table["stream"][start:stop])
-                grams = distinct_grams(byte_events(data, edges, 0, len(data)))
-                rare = grams[at_hand.take(np.searchsorted(at_hand, grams)) != grams]
-                yield packets(rare, None, shards, table["bundle"][start].as_py())
-
-    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        opinions = Opinions(code, *map(np.concatenate, zip(common.value, read_answers(answers))))
-        bits = _text_bits(opinions, weights, *byte_layout(bundle["stream"]))
-        return pa.table({"row": bundle["row"], "bits": bits})
-
-    answers = model.contexts.answer(rows.select("bundle", "stream").mapInArrow(ask, PACKETS))
-    bundles = rows.select(F.col("bundle").alias("asker"), "row", "stream").groupBy("asker")
-    return bundles.cogroup(answers.groupBy("asker")).applyInArrow(score, "row long, bits double")
-
-
-def _text_bits(
-    opinions: Opinions, weights: np.ndarray, data: np.ndarray, edges: np.ndarray
-) -> np.ndarray:
-    counts = -(-np.diff(edges) // _PASSAGE_BYTES)
-    passages = offsets_of(counts)
-    cuts = np.append(edges[row_numbers(passages)] + _PASSAGE_BYTES * ranges(0, counts), len(data))
-    bits = []
-    for some in slices(cuts + 256 * np.arange(len(cuts)), _SCORING_BYTES):
-        bounds = cuts[some.start : some.stop + 1]
-        events = byte_events(data, edges, bounds[0], bounds[-1])
-        bits.append(passage_bits(opinions, weights, events, bounds - bounds[0]))
-    return row_sums(np.concatenate(bits), passages, np.float64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's count of every ``word``."""
-    for batch in batches:
-        tables = [
-            pa.table(pc.value_counts(_tokens(part["text"])[0]).flatten(), ["word", "n"])
-            for part in small_batches([batch], "text", _SLICE_BYTES)
-        ]
-        groups = pa.concat_tables(tables).group_by("word", use_threads=False)
-        yield from groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
-
-
-def _event_counts(rows: DataFrame, shards: int) -> DataFrame:
-    """Packets that count the event of every byte of the texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", _SHARD_BYTES):
-            words, word_offsets = _tokens(batch["text"])
-            data, offsets = _stream(words)
-            edges = offsets[word_offsets]
-            for start in range(0, len(data), _SHARD_BYTES):
-                kinds, counts = tallied(byte_events(data, edges, start, start + _SHARD_BYTES))
-                yield packets(kinds, counts, shards)
-
-    return rows.select("text").mapInArrow(count, PACKETS)
+def _open_bundle(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A bundle's tokens, the event of each of their bytes, and where each text's bytes begin."""
+    stream, edges = zstandard.decompress(row["stream"]), np.cumsum([0, *row["n_bytes"]])
+    events = byte_events(np.frombuffer(stream, np.uint8), edges, 0, len(stream))
+    return split_stream(stream), events, edges
+
+
+def _count_slices(strings: pa.Array, slice_bytes: int) -> Iterator[Counts]:
+    """The counts of some texts; in several parts only for one text of over twice ``slice_bytes``."""
+    tokens, token_offsets = _tokens(strings)
+    data, offsets = join_stream(tokens)
+    for start in range(0, len(data), 2 * slice_bytes):
+        stop = start + 2 * slice_bytes
+        events = byte_events(data, offsets[token_offsets], start, stop)
+        events.sort()
+        runs = run_offsets(events)
+        grams, spans = zip(*grams_of(events.take(runs[:-1])), strict=True)
+        gram_counts = np.concatenate([np.diff(runs.take(own)) for own in spans])
+        words, uses = tokens[slice(*np.searchsorted(offsets, [start, stop]))].value_counts().flatten()
+        yield Counts(np.concatenate(grams), words, gram_counts, uses.to_numpy())

@@ -11,30 +11,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hoopmill.llm.arrays import row_numbers
-from hoopmill.llm.context_counts import (
-    PACKETS,
-    ContextCounts,
-    distinct_grams,
-    each_packet,
-    packets,
-    read_answers,
-    tallied,
-    unpacked,
-)
-from hoopmill.llm.context_mixing import ODDS_SCALE, Opinions, even_weights
+from hoopmill.llm.arrays import ranked
+from hoopmill.llm.context_counts import CorpusCounts
+from hoopmill.llm.context_mixing import even_weights, gates_of, odds_of
+from hoopmill.llm.count_packets import PACKETS, Counts, each_row, pack_numbers, unpack_numbers
 from hoopmill.sources.scratch import stage
 
 # A pull towards even weights, which keeps them finite for a gate that is never wrong.
 _PULL = 16.0
 # A gate has settled when a step promises less than this share of its loss.
 _TOLERANCE = 1e-5
-_LESSONS = "gate long, odds binary, counts binary"
+_LESSONS = "gate long, opinions binary, counts binary"
 
 
-def fit_mixer(events: DataFrame, contexts: ContextCounts) -> np.ndarray:
-    """Each gate's weights, from the table of ``events`` that ``contexts`` was counted from."""
-    lessons = stage(_lessons(events, contexts), "lessons")
+def fit_mixer(counts: CorpusCounts) -> np.ndarray:
+    """Each gate's weights, from the counts of the training text."""
+    lessons = stage(_lessons(counts), "lessons")
     weights = even_weights()
     steps, least = np.zeros_like(weights), np.full(len(weights), np.inf)
     promise, unsettled = np.zeros(len(weights)), np.ones(len(weights), bool)
@@ -53,30 +45,32 @@ def fit_mixer(events: DataFrame, contexts: ContextCounts) -> np.ndarray:
     return (weights + steps).astype(np.float32)
 
 
-def _lessons(events: DataFrame, contexts: ContextCounts) -> DataFrame:
-    """By shard and gate, the predictors' ``odds`` against the bits that came, with ``counts``."""
-    code, shards = contexts.code, contexts.shards
+def _lessons(counts: CorpusCounts) -> DataFrame:
+    """By shard and gate, the predictors' distinct ``opinions`` of a decision, with ``counts``."""
+    lookup = counts.lookup
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packet in each_packet(batches):
-            yield packets(distinct_grams(unpacked([packet])[0]), None, shards, packet["shard"])
-
-    def condense(own: pa.Table, answers: pa.Table) -> pa.Table:
-        kinds, counts = unpacked(own.to_pylist())
-        odds, gates, bits, offsets = Opinions(code, *read_answers(answers)).on(kinds)
-        odds *= np.float32([ODDS_SCALE, -ODDS_SCALE]).take(bits)[:, None]
-        # A decision's four odds make one 64-bit number, by which equal decisions are merged.
-        patterns = odds.astype(np.int16).view(np.int64).ravel()
-        times, rows = counts.take(row_numbers(offsets)), []
-        for gate in np.flatnonzero(np.bincount(gates)).tolist():
-            chosen = np.flatnonzero(gates == gate)
-            merged, totals = tallied(patterns.take(chosen), times.take(chosen))
-            rows.append({"gate": gate, "odds": merged.tobytes(), "counts": totals.tobytes()})
-        return pa.Table.from_pylist(rows)
-
-    answers = contexts.answer(events.mapInArrow(ask, PACKETS), leave_one_out=True)
-    askers = events.selectExpr("shard AS asker", "keys", "values").groupBy("asker")
-    return askers.cogroup(answers.groupBy("asker")).applyInArrow(condense, _LESSONS)
+        for packet in each_row(batches):
+            own = Counts.unpack(packet)
+            yield lookup.questions(own.events()[0], own.words[:0], packet["shard"])
+
+    def condense(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        events, times = Counts.unpack(*shard.to_pylist()).events()
+        opinions = lookup.opinions(events, answers)
+        patterns, pattern = ranked(opinions.table.view(np.uint64))
+        totals = np.bincount(pattern, np.repeat(times, np.diff(opinions.offsets))).astype(np.int64)
+        gates = gates_of(patterns).astype(np.uint8)
+        present = np.flatnonzero(np.bincount(gates))
+        packed = {
+            name: pa.array([pack_numbers(values[gates == gate]) for gate in present], pa.binary())
+            for name, values in (("opinions", patterns), ("counts", totals))
+        }
+        return pa.table({"gate": present, **packed})
+
+    questions = counts.table.mapInArrow(ask, PACKETS)
+    answers = counts.answer(questions, lookup.shards, leave_one_out=True)
+    askers = counts.table.withColumn("sender", counts.table["shard"]).groupBy("sender")
+    return askers.cogroup(answers.groupBy("sender")).applyInArrow(condense, _LESSONS)
 
 
 def _derivatives(
@@ -88,9 +82,9 @@ def _derivatives(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for row in each_packet(batches):
-            odds = np.frombuffer(row["odds"], np.int16).reshape(-1, width).T.copy() / ODDS_SCALE
-            counts = np.frombuffer(row["counts"], np.int64)
+        for row in each_row(batches):
+            odds = odds_of(unpack_numbers(row["opinions"], np.int64))
+            counts = unpack_numbers(row["counts"], np.int64)
             mixed = np.einsum("p,pd->d", weights[row["gate"]], odds)
             nats = mixed.clip(0) + np.log1p(np.exp(-np.abs(mixed)))
             errors = np.exp(mixed - nats)

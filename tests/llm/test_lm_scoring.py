@@ -2,13 +2,16 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hoopmill.llm import context_counts, context_mixing, lm_scoring
+from hoopmill.llm.arrays import offsets_of, ranked
+from hoopmill.llm.count_packets import Counts
 from tests.builders import values
 from tests.llm import corpora, plain
 from tests.llm.corpora import ODD, in_order, prose
@@ -27,23 +30,78 @@ def events_of(text):
     return context_mixing.byte_events(np.frombuffer(text, np.uint8), np.array([0]), 0, len(text))
 
 
+def stream_of(text):
+    return "".join(f"{token} " for token in (*plain.lowered_words(text), "")).encode()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return lm_scoring.train_model(corpora.documents(spark, TRAINING), 16, common_words=9)
+    return lm_scoring.train_model(corpora.documents(spark, TRAINING), common_grams=16)
 
 
 def opinions_of(model, events):
-    contexts, grams = model.contexts, context_counts.distinct_grams(events)
-    rows = context_counts.packets(grams, None, contexts.shards, asker=0).to_pylist()
-    questions = contexts.table.sparkSession.createDataFrame(rows * 2, context_counts.PACKETS)
-    answers = context_counts.read_answers(contexts.answer(questions).toArrow())
-    return context_mixing.Opinions(contexts.code, *answers)
+    counts = model.counts
+    questions = counts.lookup.questions(events, pa.array([], pa.string()), asker=0)
+    questions = counts.table.sparkSession.createDataFrame(pa.table(questions))
+    return counts.lookup.opinions(events, counts.answer(questions, askers=10_000).toArrow())
 
 
 def bits_of(model, *texts):
-    events = np.concatenate(list(map(events_of, texts)))
-    offsets = np.cumsum([0, *map(len, texts)])
-    return context_mixing.passage_bits(opinions_of(model, events), model.weights, events, offsets)
+    events, which = ranked(np.concatenate(list(map(events_of, texts))))
+    edges = np.cumsum([0, *map(len, texts)])
+    return context_mixing.text_bits(opinions_of(model, events), model.weights, which, edges)
+
+
+def decisions(code, stream):
+    """For each byte, each predictor's context and node, and the bit, of every decision."""
+    padded = b" " * 6 + stream
+    for at in range(6, len(padded)):
+        leaf = 256 * code.trees[256 * padded[at - 1] + padded[at - 2]] + padded[at]
+        path = slice(code.starts[leaf], code.starts[leaf] + code.lengths[leaf])
+        yield [
+            ([(padded[at - order : at], node) for order in (2, 3, 4, 6)], bit)
+            for node, bit in zip(code.nodes[path].tolist(), code.bits[path].tolist())
+        ]
+
+
+def plain_bits(code, seen, fitted, stream):
+    """The mixer, one decision at a time, with the chance of a one as its output."""
+    weights, corrections, lessons, bits = fitted.tolist(), defaultdict(float), [], 0
+    for done, byte in enumerate(decisions(code, stream), start=1):
+        for contexts, bit in byte:
+            counts = [(seen[context, 0], seen[context, 1]) for context in contexts]
+            odds = [math.log((ones + 0.4) / (zeros + 0.4)) for zeros, ones in counts]
+            odds = [round(512 * min(12, max(-12, one))) / 512 for one in odds]
+            evidence = [sum(sum(both) >= step for step in (1, 4, 32)) for both in counts]
+            gate = 4 * evidence[3] + evidence[2]
+            mixed = min(12, max(-12, sum(w * x for w, x in zip(weights[gate], odds))))
+            chance = 1 / (1 + math.exp(-mixed - corrections[round(mixed)]))
+            bits -= math.log2(chance if bit else 1 - chance)
+            lessons.append((gate, odds, round(mixed), bit - chance))
+        while lessons and done % context_mixing.BLOCK_BYTES == 0:
+            gate, odds, rung, error = lessons.pop()
+            step = context_mixing.WEIGHT_RATE * error
+            weights[gate] = [w + step * x for w, x in zip(weights[gate], odds)]
+            corrections[rung] += context_mixing.MAP_RATE * error
+            corrections[-rung] -= context_mixing.MAP_RATE * error
+    return bits
+
+
+def test_scores_equal_those_of_a_bit_by_bit_mixer_however_long_the_text(documents, model):
+    code = model.counts.lookup.code
+    seen = Counter(
+        (context, bit)
+        for _, text in TRAINING
+        for byte in decisions(code, stream_of(text))
+        for contexts, bit in byte
+        for context in contexts
+    )
+    rows = list(enumerate([*(text for _, text in ODD[:6]), f"{prose(8, 900)} {story(8, 1500)}"]))
+    assert len(rows[-1][1]) > 1 << 15
+    found = lm_scoring.score_documents(documents(rows), model, bundle_bytes=500)
+    expected = [plain_bits(code, seen, model.weights, stream_of(text)) for _, text in rows]
+    scores = np.array([score for _, score in values(found, "doc_id", "score")])
+    assert scores / -math.log10(2) == pytest.approx(expected, rel=1e-4)
 
 
 @pytest.mark.parametrize("before", [b"t", story(1, 60).encode()], ids=["fresh", "adapted"])
@@ -59,17 +117,18 @@ def test_the_model_adapts_to_the_text_that_it_scores(model):
 
 
 def test_the_map_learns_from_the_start_of_a_block(monkeypatch):
-    # Eight decisions a byte make a block of 128 bytes. Only its first half meets any counts.
-    code = context_mixing.huffman_code(np.zeros((256, 256)))
-    events = events_of(b"ab" * 32 + b"z" * 64 + b"ab" * 32)
-    seen = np.concatenate(list(context_mixing.grams_of(events[:12])))
-    predictors = context_mixing.Predictors(code, *context_counts.tallied(seen))
-    grams = context_counts.distinct_grams(events)
-    opinions = context_mixing.Opinions(code, grams, predictors.entries(grams))
-    arguments = opinions, context_mixing.even_weights(), events, np.array([0, len(events)])
-    refined = context_mixing.passage_bits(*arguments)
-    monkeypatch.setattr(context_mixing, "_MAP_RATE", 0)
-    assert refined < context_mixing.passage_bits(*arguments) - 0.1
+    # Only the first half of the first block meets any counts.
+    code = context_mixing.huffman_code(context_mixing.choose_trees(), np.zeros(256 * 256))
+    text = b"ab" * 64 + b"z" * 128 + b"ab" * 64
+    events, which = ranked(events_of(text))
+    seen = context_mixing.distinct_grams(np.unique(events_of(text[:12])))
+    grams = context_mixing.distinct_grams(events)
+    entries = context_mixing.Predictors(code, seen, np.full(len(seen), 4)).entries(grams)
+    opinions = context_mixing.Opinions(code, events, entries, offsets_of(code.decisions(grams)))
+    arguments = opinions, context_mixing.even_weights(), which, np.array([0, len(text)])
+    refined = context_mixing.text_bits(*arguments)
+    monkeypatch.setattr(context_mixing, "MAP_RATE", 0)
+    assert refined < context_mixing.text_bits(*arguments) - 0.1
 
 
 def test_a_context_is_the_same_wherever_a_slice_begins():
@@ -84,29 +143,38 @@ def test_a_context_is_the_same_wherever_a_slice_begins():
 def test_the_tasks_counts_add_up_to_those_of_all_training_text(model):
     expected = Counter()
     for _, text in TRAINING:
-        stream = "".join(f"{token} " for token in (*plain.lowered_words(text), ""))
-        for grams in context_mixing.grams_of(events_of(stream.encode())):
-            expected.update(grams.tolist())
-    grams, counts = context_counts.unpacked(model.contexts.table.toArrow().to_pylist())
-    assert sorted(zip(grams.tolist(), counts.tolist())) == sorted(expected.items())
+        for grams, runs in context_mixing.grams_of(np.sort(events_of(stream_of(text)))):
+            expected.update(np.repeat(grams, np.diff(runs)).tolist())
+    shards = map(Counts.unpack, model.counts.table.toArrow().to_pylist())
+    found = [pair for own in shards for pair in zip(own.grams.tolist(), own.gram_counts.tolist())]
+    assert sorted(found) == sorted(expected.items())
 
 
 def test_a_context_that_training_never_saw_borrows_no_counts(model):
-    events = events_of(bytes(random.Random(0).choices(b"QXZJKV", k=2000)))[2:]
-    odds, gates, *_ = opinions_of(model, events).on(events)
-    assert not odds.any() and not gates.any()
+    events = np.unique(events_of(bytes(random.Random(0).choices(b"QXZJKV", k=2000)))[2:])
+    assert not opinions_of(model, events).table.any()
 
 
-def test_the_size_of_the_broadcast_changes_no_score(documents, model):
-    roomy = lm_scoring.train_model(documents(TRAINING, 2), common_words=9)
-    assert len(model.common_grams.value[0]) <= 16 < len(roomy.common_grams.value[0])
+def test_no_size_of_a_broadcast_slice_shard_or_bundle_changes_a_score(documents, model):
+    roomy = lm_scoring.train_model(documents(TRAINING, 5), slice_bytes=150, shard_keys=200, fan_out=2)
+    assert len(model.common_grams.value.grams) <= 16 < len(roomy.common_grams.value.grams)
+    assert roomy.counts.lookup.shards > model.counts.lookup.shards
+    docs = documents([*ODD, (10, story(1))])
     joined, broadcast = (
-        values(lm_scoring.score_documents(documents([*ODD, (10, story(1))]), one), "score")
-        for one in (model, roomy)
+        values(lm_scoring.score_documents(docs, one, bundle_bytes), "score", "base_score")
+        for one, bundle_bytes in ((model, 1 << 20), (roomy, 100))
     )
     assert np.array(joined) == pytest.approx(np.array(broadcast), rel=1e-6)
 
 
+def test_a_shard_that_is_split_writes_to_a_bounded_number_of_finer_ones():
+    grams = np.unique(np.random.default_rng(0).integers(2**56, size=600_000, dtype=np.uint64))
+    counts = Counts(grams, pa.array([], pa.string()))
+    coarse = counts.packets(context_counts.FAN_OUT, 0).slice(7, 1)
+    finer = Counts.unpack(*coarse.to_pylist()).packets(context_counts.FAN_OUT**2 - 3, 0)
+    assert len(finer) <= context_counts.FAN_OUT + 1
+
+
 def test_the_gates_are_fitted_on_long_documents_too(documents):
     rows = [(n, f"{story(n, 500)} {prose(n, 200)}") for n in range(16)]
     assert min(len(text) for _, text in rows) > 8192
