@@ -8,7 +8,7 @@ word and rare context in it. The commonest contexts are broadcast instead.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ from hoopmill.llm.count_packets import PACKETS, Counts, each_row, join_stream, s
 from hoopmill.llm.mixer_fitting import fit_mixer
 from hoopmill.sources.scratch import stage
 
+_WAVE_BUNDLES_PER_CORE = 4
 _BUNDLES = "doc_ids array<long>, n_tokens array<long>, n_bytes array<long>, stream binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, bits double, n_bytes long"
 
@@ -114,10 +115,13 @@ def score_documents(docs: DataFrame, model: CorpusModel, bundle_bytes: int = 4 <
         }
         return pa.table(columns)
 
+    def scores_of(some: DataFrame) -> DataFrame:
+        answers = model.counts.answer(some.mapInArrow(ask, PACKETS), some.count())
+        return some.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
+
     bundles = texts(docs).mapInArrow(bundle, _BUNDLES)
     bundles = stage(bundles.withColumn("sender", F.monotonically_increasing_id()), "bundles")
-    answers = model.counts.answer(bundles.mapInArrow(ask, PACKETS), bundles.count())
-    scored = bundles.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
+    scored = _in_waves(bundles, scores_of)
     log_total = math.log10(model.counts.tokens + model.counts.vocabulary + 1)
     return scored.select(
         "doc_id",
@@ -130,6 +134,19 @@ def score_documents(docs: DataFrame, model: CorpusModel, bundle_bytes: int = 4 <
     )
 
 
+def _in_waves(bundles: DataFrame, scores_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Score one half after the other, if each keeps the cluster busy.
+
+    Questions and answers take more disk than the texts, and a half's are freed once it is scored.
+    """
+    cores = bundles.sparkSession.sparkContext.defaultParallelism
+    if bundles.count() < 2 * _WAVE_BUNDLES_PER_CORE * cores:
+        return scores_of(bundles)
+    is_first = F.xxhash64("sender") < 0
+    first = stage(scores_of(bundles.where(is_first)), "scores")
+    return first.union(scores_of(bundles.where(~is_first)))
+
+
 def _tokens(strings: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, in which the end is the empty word, and each text's offsets."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(strings), "", " ")

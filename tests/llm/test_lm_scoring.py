@@ -1,6 +1,7 @@
 """The context mixer, and the unigram scores beside it."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -159,7 +160,7 @@ def test_no_size_of_a_broadcast_slice_shard_or_bundle_changes_a_score(documents,
     roomy = lm_scoring.train_model(documents(TRAINING, 5), slice_bytes=150, shard_keys=200, fan_out=2)
     assert len(model.common_grams.value.grams) <= 16 < len(roomy.common_grams.value.grams)
     assert roomy.counts.lookup.shards > model.counts.lookup.shards
-    docs = documents([*ODD, (10, story(1))])
+    docs = documents([*ODD, *((n, story(n)) for n in range(10, 10 + 9 * os.cpu_count()))])
     joined, broadcast = (
         values(lm_scoring.score_documents(docs, one, bundle_bytes), "score", "base_score")
         for one, bundle_bytes in ((model, 1 << 20), (roomy, 100))
