@@ -4,34 +4,44 @@ Queries and candidates are hashed into blocks, and each pair of blocks is one ta
 its candidates dimension by dimension and adds up scores a block of dimensions at a time. What the
 remaining dimensions can add is at most the product of the two vectors' remaining norms, so a
 candidate is dropped as soon as that cannot lift it among a query's best.
+
+The rare vector whose scores might not fit in 64 bits is scored apart, in integers of any width.
 """
 
+import heapq
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmill.llm.arrays import list_layout, ranges, row_numbers, run_offsets
+from hoopmill.llm.arrays import list_layout, ranges, row_numbers, row_sums, run_offsets
 
-_BLOCK_DIMENSIONS = 16
+_BLOCK_DIMENSIONS = 8
 _QUERIES_AT_ONCE = 128
 _FIRST_STRIP, _WIDEST_STRIP = 64, 2048
-_COMPACT_BELOW = 1 / 16
-_MAX_SQUARED_NORM = 2.0**60
+_COMPACT_BELOW = 1 / 4
+_MAX_NARROW_NORM = 2.0**30
+# Any sum of products of two doubles fits in this many bytes.
+_WIDE_BYTES = 264
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "wide": pa.binary()}
+)
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` with the components ``floor(scale * x)``.
+    """``vec_id`` and the ``vector`` of the whole numbers ``floor(scale * x)``, as doubles.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, and with a
-    scaled norm of 2**30 or more, whose scores might not fit in 64 bits.
+    Left out are rows with a null id or vector, or with a component that is null or, once scaled,
+    not finite. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM)
+    usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < math.inf)
     return embeddings.where(usable).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        F.transform(scaled, lambda x: F.rint(x) - (F.rint(x) > x).cast("int")).alias("vector"),
     )
 
 
@@ -43,7 +53,8 @@ def top_k(
     Both sides are as :func:`quantize` gives them; a block holds about ``block_values`` components.
     Ties go to the smaller ``vec_id``. No row with the query's own id is a candidate, and with fewer
     than ``k`` candidates all are returned. A shorter vector is padded with zeros. Repeated
-    candidate rows each count; a repeated query id is answered once, for its greatest vector.
+    candidate rows each count; a repeated query id is answered once, for its greatest vector. A
+    score beyond 64 bits is null, though its rank is exact. No rows on either side give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -72,14 +83,65 @@ def top_k(
     found = (
         deal(once, "query_block", query_blocks, "candidate_block", candidate_blocks)
         .cogroup(deal(enough, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, vec_id long, score long, wide binary")
+    )
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("wide"), "vec_id")
+    return (
+        found.withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .selectExpr("query_id", "rank", "vec_id", "if(length(wide) > 1, NULL, score) AS score")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best candidates of one block for each query of another."""
+def search_tile(
+    queries: pa.Table, candidates: pa.Table, k: int, work: Counter | None = None
+) -> pa.Table:
+    """For each query of one block, candidates of another among which are its ``k`` best.
+
+    Where a ``score`` is cut off at either end of 64 bits, ``wide`` has bytes in the order of the
+    true scores. ``work`` counts the ``multiplications`` that branch and bound takes.
+    """
+    (queries, wide_queries), (narrow, wide) = map(_by_width, (queries, candidates))
+    found = _search_narrow(queries, narrow, k, Counter() if work is None else work)
+    others = _search_wide(wide_queries, candidates, k), _search_wide(queries, wide, k)
+    return pa.concat_tables([found, *others], promote_options="default")
+
+
+def _by_width(vectors: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The vectors whose scores with each other are sure to fit in 64 bits, and the others."""
+    values, offsets = list_layout(vectors["vector"])
+    squares = np.abs(values.to_numpy().astype(np.float64)).clip(max=_MAX_NARROW_NORM) ** 2
+    is_narrow = row_sums(squares, offsets, np.float64) < _MAX_NARROW_NORM**2
+    return vectors.filter(is_narrow), vectors.filter(~is_narrow)
+
+
+def _search_wide(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    def whole(side: pa.Table) -> list[tuple[int, list[int]]]:
+        return [(row["vec_id"], list(map(int, row["vector"]))) for row in side.to_pylist()]
+
+    rows = []
+    if len(queries) and (stored := whole(candidates)):
+        for query_id, query in whole(queries):
+            costs = (
+                (-sum(x * y for x, y in zip(query, vector)), vec_id)
+                for vec_id, vector in stored
+                if vec_id != query_id
+            )
+            for cost, vec_id in heapq.nsmallest(k, costs):
+                rows.append({"query_id": query_id, "vec_id": vec_id, **_wide_score(-cost)})
+    return pa.Table.from_pylist(rows, _FOUND)
+
+
+def _wide_score(score: int) -> dict:
+    """A score right at an end gets one byte, which sorts between those beyond the two ends."""
+    if -(2**63) < score < 2**63 - 1:
+        return {"score": score}
+    end = 2**63 - 1 if score > 0 else -(2**63)
+    biased = (score + 256**_WIDE_BYTES // 2).to_bytes(_WIDE_BYTES)
+    return {"score": end, "wide": b"\x80" if score == end else biased}
+
+
+def _search_narrow(queries: pa.Table, candidates: pa.Table, k: int, work: Counter) -> pa.Table:
     # In id order a later candidate loses every tie, so it has to beat a query's floor outright.
     candidates = candidates.sort_by("vec_id")
     query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
@@ -95,7 +157,7 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             stop = start + min(max(start, _FIRST_STRIP), _WIDEST_STRIP)
             strip = np.s_[..., start:stop]
             query, candidate, score = _above_floors(
-                left[some], left_mass[some], right[strip], right_mass[strip], floors
+                left[some], left_mass[some], right[strip], right_mass[strip], floors, work
             )
             found = np.stack([query, candidate_ids[start + candidate], score.astype(np.int64)])
             best = np.hstack([best, found[:, found[1] != ids[query]]])
@@ -113,6 +175,7 @@ def _above_floors(
     right: np.ndarray,
     right_mass: np.ndarray,
     floors: np.ndarray,
+    work: Counter,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, candidate and score of each pair that scores above the query's floor.
 
@@ -121,6 +184,11 @@ def _above_floors(
     partial = np.zeros((left.shape[-1], right.shape[-1]), left.dtype)
     for block in range(len(left)):
         partial += left[block].T @ right[block]
+        work["multiplications"] += _BLOCK_DIMENSIONS * partial.size
+        # While the least that may remain is twice the highest floor, a test would drop few pairs.
+        reach = left_mass[block].min() * right_mass[block].min() // 2
+        if block + 1 < len(left) and reach > floors.max():
+            continue
         hopeful = partial + np.outer(left_mass[block], right_mass[block]) > floors[:, None]
         if np.count_nonzero(hopeful) < _COMPACT_BELOW * hopeful.size:
             break
@@ -128,6 +196,7 @@ def _above_floors(
     score = partial[query, candidate]
     for later in range(block + 1, len(left)):
         score += np.einsum("dp,dp->p", left[later].take(query, 1), right[later].take(candidate, 1))
+        work["multiplications"] += _BLOCK_DIMENSIONS * len(score)
         alive = score + left_mass[later, query] * right_mass[later, candidate] > floors[query]
         query, candidate, score = query[alive], candidate[alive], score[alive]
     return query, candidate, score

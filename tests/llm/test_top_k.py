@@ -1,6 +1,7 @@
 """Exact top-k search, against scoring every pair."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ def test_pruning_loses_nothing_whatever_the_ties_and_magnitudes(width, size):
     vectors[::5] = vectors[0]
     table = pa.table({"vec_id": draw.permutation(1500), "vector": vectors.tolist()})
     rows = list(zip(*table.to_pydict().values()))
-    found = zip(*top_k.search_tile(table[:12], table, 5).to_pydict().values())
+    found = zip(*top_k.search_tile(table[:12], table, 5).drop("wide").to_pydict().values())
     assert sorted(found) == sorted((q, c, score) for q, _, c, score in best(rows[:12], rows, 5))
 
 
@@ -39,7 +40,7 @@ def test_pruning_loses_nothing_whatever_the_ties_and_magnitudes(width, size):
 def test_odd_vectors_in_many_blocks(spark, k):
     usable = list(enumerate(np.random.default_rng(0).uniform(-1, 1, (40, 20)).tolist()))
     usable += [usable[0], (41, usable[1][1]), (42, []), (44, [-1e-9, 0.5])]
-    broken = [(None, [1.0]), *enumerate([None, [None], [math.nan], [-math.inf], [1e30]], start=50)]
+    broken = [(None, [1.0]), *enumerate([None, [None], [math.nan], [-math.inf]], start=50)]
     schema = "vec_id int, embedding array<double>, vector string, rank string"
     table = spark.createDataFrame([(*row, "extra", "extra") for row in usable + broken], schema)
     vectors = top_k.quantize(table)
@@ -58,3 +59,20 @@ def test_many_equal_rows_and_an_id_with_many_vectors(spark):
     schema = "vec_id long, vector array<long>"
     sides = (spark.createDataFrame(rows, schema) for rows in (queries, candidates))
     assert values(top_k.top_k(*sides, block_values=160)) == best(queries, candidates, 5)
+
+
+def test_huge_vectors_take_part_and_a_score_beyond_64_bits_keeps_its_rank(spark):
+    vectors = [[5e6, 1.0], [5e6, -1.0], [0.5, 0.25], [-0.5, 0.0], [1e30], [2e30], [-1e300], [0.0, 9.0]]
+    vectors += [[-(2.0**23)], [2.0**24]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = [(n, [math.floor(256 * x) for x in vector]) for n, vector in enumerate(vectors)]
+    expected = [(*row, s if -(2**63) <= s < 2**63 else None) for *row, s in best(rows, rows, 9)]
+    assert values(top_k.top_k(top_k.quantize(table), top_k.quantize(table), 9)) == expected
+
+
+@pytest.mark.parametrize(("decay", "most_work"), [(1, 0.8), (0.9, 0.3)])
+def test_the_bounds_spare_multiplications(decay, most_work):
+    vectors = np.random.default_rng(2).normal(size=(8000, 64)) * 32 * decay ** np.arange(64)
+    table, work = pa.table({"vec_id": range(8000), "vector": np.floor(vectors).tolist()}), Counter()
+    top_k.search_tile(table[:50], table, 5, work)
+    assert work["multiplications"] < most_work * 50 * vectors.size
