@@ -22,6 +22,7 @@ from hoopmill.llm.arrays import (
     byte_windows,
     distinct,
     list_array,
+    list_layout,
     offsets_of,
     ranges,
     row_sums,
@@ -29,54 +30,74 @@ from hoopmill.llm.arrays import (
 )
 from hoopmill.llm.corpus import texts, whole_text
 from hoopmill.llm.words import split_words
+from hoopmill.sources.scratch import stage
 
 UNDETERMINED = "und"
 
+MODEL_BYTES_SETTING = "spark.hoopmill.maxLanguageModelBytes"
+DEFAULT_MODEL_BYTES = 256 << 20
+
 _NGRAM_LENGTHS = (1, 2, 3, 4)
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _UNSEEN_MASS = 0.1
 # Any word may be a name or a loan, so none rules out a language altogether.
 _LEAST_LIKELIHOOD_RATIO = 1e-3
-_EM_STEPS = 8
+# EM goes on until no proportions could gain more than this many nats a word.
+_TOLERANCE = 1e-4
+_BYTES_PER_NGRAM = 8
+_LANGUAGES_AT_ONCE = 64
 _SLICE_BYTES = 2 << 20
 _PREDICTION = "lang string, score double, languages array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, most frequent first, each n-gram's log-odds against the background."""
+    """For each language, most frequent first, the n-grams that it has.
+
+    Their ``buckets`` and their ``log_odds`` against the background lie at the language's ``offsets``.
+    """
 
     languages: list[str]
+    offsets: np.ndarray
+    buckets: np.ndarray
     log_odds: np.ndarray
 
+    def tables(self) -> Iterator[np.ndarray]:
+        """Each language's log-odds for all buckets, and 0 for a spare one, in one reused array."""
+        table = np.append(np.full(_BUCKETS, np.log(_UNSEEN_MASS)), 0).astype(np.float32)
+        for own in map(slice, self.offsets, self.offsets[1:]):
+            table[self.buckets[own]] = self.log_odds[own]
+            yield table
+            table[self.buckets[own]] = np.log(_UNSEEN_MASS)
+
 
-def train_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
+def train_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null.
 
-    The model takes half a megabyte for each language and is sent to every executor, so more than
-    ``max_languages`` labels raise ``ValueError``. A label without any letter is not learned.
+    There can be any number of labels; one without any letter is not learned. The model takes eight
+    bytes for each n-gram of each, so at most a megabyte a label, and goes to every executor. Its
+    size is checked first: beyond ``spark.hoopmill.maxLanguageModelBytes`` this raises ``ValueError``.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     rows = rows.where("lang IS NOT NULL")
-    if rows.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"more than {max_languages} languages")
+    counted = rows.mapInArrow(_count_ngrams, "lang string, bucket int, n long")
+    counted = stage(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "ngrams")
+    limit = int(labelled.sparkSession.conf.get(MODEL_BYTES_SETTING, str(DEFAULT_MODEL_BYTES)))
+    if (size := counted.count() * _BYTES_PER_NGRAM) > limit:
+        raise ValueError(f"the model takes {size} bytes, more than {MODEL_BYTES_SETTING} allows")
+
     counts = (
-        rows.mapInArrow(_count_ngrams, "lang string, bucket int, n long")
-        .groupBy("lang", "bucket")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("lang")
+        counted.groupBy("lang")
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("bucket", "n")).alias("ngrams"))
         .toArrow()
         .sort_by([("total", "descending"), ("lang", "ascending")])
     )
-    shares = np.zeros((len(counts), _BUCKETS + 1), np.float32)
-    for share, total, ngrams in zip(shares, counts["total"].to_pylist(), counts["ngrams"]):
-        bucket, n = ngrams.values.flatten()
-        share[bucket.to_numpy()] = n.to_numpy() / total
-    log_odds = np.log((1 - _UNSEEN_MASS) * _BUCKETS * shares + _UNSEEN_MASS)
-    log_odds[:, _BUCKETS] = 0
-    return LanguageModel(counts["lang"].to_pylist(), log_odds)
+    ngrams, offsets = list_layout(counts["ngrams"])
+    buckets, n = (field.to_numpy() for field in ngrams.flatten())
+    shares = n / np.repeat(counts["total"].to_numpy(), np.diff(offsets))
+    log_odds = np.log((1 - _UNSEEN_MASS) * _BUCKETS * shares + _UNSEEN_MASS).astype(np.float32)
+    return LanguageModel(counts["lang"].to_pylist(), offsets, buckets, log_odds)
 
 
 def language_mixture(
@@ -157,18 +178,18 @@ def _choose_mixtures(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each document's proportions over its best set of components, and over all components."""
     everything = np.ones((len(likelihoods), len(counts)), np.float32)
-    unrestricted, _, ceiling = _fit(likelihoods, counts, everything, _EM_STEPS)
+    unrestricted, _, ceiling = _fit(likelihoods, counts, everything)
     standing = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
     price, starts = penalty * np.log1p(counts), offsets_of(counts)[:-1]
 
-    chosen, best, _ = _fit(likelihoods, counts, unrestricted * (standing == 0), 0)
+    chosen, best, _ = _fit(likelihoods, counts, everything * (standing == 0))
     for further in range(len(likelihoods))[1:max_mixed]:
         undecided = np.flatnonzero(ceiling - further * price > best)
         if len(undecided) == 0:
             break
         words = likelihoods.take(ranges(starts[undecided], counts[undecided]), axis=1)
-        start = (unrestricted * (standing <= further))[:, undecided]
-        proportions, fit, _ = _fit(words, counts[undecided], start, _EM_STEPS // 2)
+        start = ((unrestricted + np.float32(_TOLERANCE)) * (standing <= further))[:, undecided]
+        proportions, fit, _ = _fit(words, counts[undecided], start)
         fit -= further * price[undecided]
         better = fit > best[undecided]
         chosen[:, undecided[better]] = proportions[:, better]
@@ -177,27 +198,35 @@ def _choose_mixtures(
 
 
 def _fit(
-    likelihoods: np.ndarray, counts: np.ndarray, start: np.ndarray, steps: int
+    likelihoods: np.ndarray, counts: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Proportions after ``steps`` of EM, their log-likelihood, and a bound on any others'.
+    """The best proportions of the components in ``start``, their log-likelihood, and a bound on it.
 
-    The log-likelihood is concave in the proportions, so its steepest slope gives the bound.
+    The log-likelihood is concave in the proportions, so its steepest slope bounds what any others
+    could reach. Each document takes steps of EM until it is within the tolerance of that bound.
     """
-    offsets, updated = offsets_of(counts), start
-    for _ in range(steps + 1):
-        proportions = updated / updated.sum(axis=0)
-        mixed = sum(np.repeat(share, counts) * row for share, row in zip(proportions, likelihoods))
-        slopes = np.stack([row_sums(row / mixed, offsets, np.float32) for row in likelihoods])
-        updated = proportions * slopes
-    fit = row_sums(np.log(mixed), offsets, np.float64)
-    return proportions, fit, fit + counts * np.log(slopes.max(axis=0) / counts)
+    proportions, pending = start / start.sum(axis=0), np.arange(len(counts))
+    fits, bounds = np.zeros((2, len(counts)))
+    while len(pending):
+        offsets, current = offsets_of(counts), proportions[:, pending]
+        mixed = sum(np.repeat(share, counts) * row for share, row in zip(current, likelihoods))
+        slopes = row_sums(likelihoods / mixed, offsets, np.float32) / counts
+        gaps = np.log((slopes * (current > 0)).max(axis=0))
+        goes_on = gaps > _TOLERANCE
+        proportions[:, pending[goes_on]] = (current * slopes)[:, goes_on]
+        if not goes_on.all():
+            fits[pending] = row_sums(np.log(mixed), offsets, np.float64)
+            bounds[pending] = fits[pending] + counts * gaps
+            likelihoods = likelihoods.compress(np.repeat(goes_on, counts), axis=1)
+            pending, counts = pending[goes_on], counts[goes_on]
+    return proportions, fits, bounds
 
 
 def _word_likelihoods(letters: pa.Array, model: LanguageModel) -> np.ndarray:
     """Each word's likelihood by language, then in the background, relative to its largest."""
     buckets, offsets = _ngram_buckets(letters)
     log_odds = np.zeros((len(model.languages) + 1, len(letters)), np.float32)
-    for language, table in enumerate(model.log_odds):
+    for language, table in enumerate(model.tables()):
         log_odds[language] = row_sums(sum(map(table.take, buckets)), offsets, np.float32)
     # The n-grams overlap, so taken together they would count each byte's evidence several times.
     log_odds /= len(_NGRAM_LENGTHS)
@@ -238,7 +267,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 weights = np.repeat(uses.to_numpy().astype(np.float64), np.diff(offsets))
                 for bucket in buckets:
                     totals[language.as_py()] += np.bincount(bucket, weights, _BUCKETS + 1)
-    for language, total in totals.items():
+            if len(totals) >= _LANGUAGES_AT_ONCE:
+                yield from _drain(totals)
+    yield from _drain(totals)
+
+
+def _drain(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while totals:
+        language, total = totals.popitem()
         seen = np.flatnonzero(total[:_BUCKETS]).astype(np.int32)
         columns = [pa.repeat(language, len(seen)), seen, total[seen].astype(np.int64)]
         yield pa.record_batch(columns, names=["lang", "bucket", "n"])

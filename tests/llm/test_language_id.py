@@ -1,7 +1,9 @@
-"""Language mixtures. The three languages are made up."""
+"""Language mixtures. All the languages are made up."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -30,7 +32,7 @@ def model(spark):
 
 
 def predictions(model, *texts):
-    return language_id.predict(pa.array(texts), model, max_mixed=3, penalty=3.0).to_pylist()
+    return language_id.predict(pa.array(texts), model, max_mixed=None, penalty=3.0).to_pylist()
 
 
 def shares(prediction):
@@ -88,9 +90,65 @@ def test_every_odd_row_gets_a_verdict_and_only_known_languages_are_kept(document
     assert values(language_id.keep_identified(docs, model)) == values(docs.where("doc_id = 20"))
 
 
-def test_no_labels_give_no_language_and_too_many_an_error(documents):
+def best_mixture(model, text):
+    """The shares in the best of all sets of components, each fitted by many steps of EM."""
+    words = language_id._letters(pa.array(text.split()))
+    likelihoods = language_id._word_likelihoods(words, model).astype(np.float64)
+    components, fitted = [*model.languages, None], []
+    for size in range(1, len(components) + 1):
+        for chosen in map(list, combinations(range(len(components)), size)):
+            own, proportions = likelihoods[chosen], np.full(size, 1 / size)
+            for _ in range(2000):
+                proportions *= (own / (proportions @ own)).mean(axis=1)
+            fit = np.log(proportions @ own).sum() - 3 * size * np.log1p(len(words))
+            fitted.append((fit, {components[n]: share for n, share in zip(chosen, proportions)}))
+    return {name: share for name, share in max(fitted, key=lambda one: one[0])[1].items() if name}
+
+
+def test_the_chosen_set_is_the_best_of_all_sets(model):
+    draw = random.Random(0)
+    texts = [
+        "".join(speech(name, n, draw.choice([1, 2, 4, 30, 90])) for name in SYLLABLES)
+        + "γράμματα " * draw.choice([0, 1, 20])
+        for n in range(12)
+    ]
+    for text, found in zip(texts, predictions(model, *texts)):
+        assert shares(found) == pytest.approx(best_mixture(model, text), abs=0.001)
+
+
+def test_close_languages_are_fitted_to_the_end(documents):
+    def ninety_to_ten(own_words, other_words):
+        one, other = (speech("ka", 0, 900) + words for words in (own_words, other_words))
+        close = language_id.train_languages(documents([(1, one, "one"), (2, other, "other")]))
+        (found,) = predictions(close, 9 * one + other)
+        assert shares(found) == pytest.approx(best_mixture(close, 9 * one + other), abs=0.002)
+        return shares(found)
+
+    own = speech("жи", 0, 100)
+    ninety_to_ten(speech("sü", 0, 100), own)
+    # The best fit is the true one if the shared words are equally likely in both languages.
+    respelled = own.translate(str.maketrans("жиловаст", "αβγδεζηθ"))
+    assert ninety_to_ten(own, respelled) == pytest.approx({"one": 0.9, "other": 0.1}, abs=0.02)
+
+
+def test_a_tie_goes_to_the_language_with_more_text_and_then_by_name(documents):
+    one, other = speech("ka", 0, 100), speech("sü", 0, 100)
+    rows = [(1, one, "b"), (2, one, "c"), (3, other, "a"), (4, other * 2, "d")]
+    twins = language_id.train_languages(documents(rows))
+    assert [found["lang"] for found in predictions(twins, one, other)] == ["b", "d"]
+
+
+def test_hundreds_of_labels_are_learned_within_a_limit_in_bytes(documents, configure):
+    words = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=12)) for n in range(300)]
+    docs = documents([(n, word, f"l{n}") for n, word in enumerate(words)])
+    found = language_id.identify_languages(docs, language_id.train_languages(docs))
+    assert values(found, "doc_id", "lang_pred") == [(n, f"l{n}") for n in range(300)]
+    configure({language_id.MODEL_BYTES_SETTING: "1000"})
+    with pytest.raises(ValueError, match="more than spark.hoopmill"):
+        language_id.train_languages(docs)
+
+
+def test_no_labels_give_no_language(documents):
     docs = documents([(1, "some words")])
     found = language_id.identify_languages(docs, language_id.train_languages(docs))
     assert values(found) == [(1, "und", 0.0, [])]
-    with pytest.raises(ValueError, match="more than 1"):
-        language_id.train_languages(documents([(1, "a", "x"), (2, "b", "y")]), max_languages=1)
