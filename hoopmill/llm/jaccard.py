@@ -74,7 +74,8 @@ def near_duplicate_groups(
     shards = deal_texts(docs, shard_bytes)
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), shards.count)
     by_shard = shards.rows.groupBy("shard")
-    shared = answer_packets(by_shard.applyInArrow(lambda shard: join.cells(shard), PACKETS))
+    cells = by_shard.applyInArrow(lambda shard: join.cells(shard), PACKETS)
+    shared = answer_packets(cells, shards.count)
     profiles = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda shard, answers: join.profiles(shard, answers), _PROFILES
     )

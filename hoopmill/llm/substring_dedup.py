@@ -68,7 +68,8 @@ def remove_repeated_passages(
     search = _Search(window, max_hits, shards.count)
     by_shard = shards.rows.groupBy("shard")
 
-    hits = answer_packets(by_shard.applyInArrow(lambda shard: search.probe(shard), PACKETS))
+    probes = by_shard.applyInArrow(lambda shard: search.probe(shard), PACKETS)
+    hits = answer_packets(probes, shards.count)
     anchored = by_shard.cogroup(hits.groupBy("shard")).applyInArrow(
         lambda shard, answers: search.contexts(shard, answers), _CONTEXTS
     )

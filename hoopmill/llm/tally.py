@@ -7,18 +7,27 @@ shard, so no bucket is hot.
 
 Beside its bucket a hash keeps 32 bits. There are as many buckets as shards, so the chance of a
 false repeat does not grow with the corpus. Callers verify what they are told.
+
+With very many shards, a packet for each bucket would hold hardly a hash. Then ``n`` buckets form
+``sqrt(n)`` runs. A shard sends one packet to each run, where a relay joins those of ``sqrt(n)``
+shards and sends one packet to each bucket of the run. On either leg, a hash's ``steps`` say how far
+its own bucket, or shard, lies beyond the one that the packet names.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import LOW_32, binary_array, byte_layout, run_offsets
 
-PACKETS = "shard long, bucket long, keys binary, counts binary"
+PACKETS = "shard long, bucket long, keys binary, counts binary, steps binary"
 
 MAX_COUNT = (1 << 15) - 1
+MAX_DIRECT_BUCKETS = 2048
 
 
 def pack_hashes(
@@ -30,22 +39,30 @@ def pack_hashes(
     last = flagged[runs[1:] - 1]
     counts = np.minimum(np.diff(runs), MAX_COUNT).astype("<u2") << 1 | (last & 1).astype("<u2")
     bucket = (last >> 33).view(np.int64)
-    offsets = run_offsets(bucket)
-    return pa.table(
-        {
-            "shard": np.full(len(offsets) - 1, shard),
-            "bucket": bucket[offsets[:-1]],
-            "keys": binary_array((last >> 1).astype("<u4"), offsets),
-            "counts": binary_array(counts, offsets),
-        }
-    )
-
-
-def answer_packets(packets: DataFrame) -> DataFrame:
+    keys = (last >> 1).astype("<u4")
+    if (run := _run_length(buckets)) == 1:
+        return _packets(shard, bucket, keys, counts)
+    return _packets(shard, bucket - bucket % run, keys, counts, bucket % run)
+
+
+def answer_packets(packets: DataFrame, buckets: int) -> DataFrame:
     """Packets back to each shard with its indexed hashes that repeat, and their total counts."""
+    if (run := _run_length(buckets)) > 1:
+        relays = packets.withColumn("relay", F.col("shard") - F.col("shard") % run)
+        packets = relays.groupBy("bucket", "relay").applyInArrow(relay_packets, PACKETS)
     return packets.groupBy("bucket").applyInArrow(_answer_bucket, PACKETS)
 
 
+def relay_packets(packets: pa.Table) -> pa.Table:
+    """From a packet for each shard from ``relay`` on, a packet for each bucket of their run."""
+    keys, offsets = _unpack(packets["keys"], "<u4")
+    counts, steps = (_unpack(packets[name], "<u2")[0] for name in ("counts", "steps"))
+    relay, order = packets["relay"][0].as_py(), np.argsort(steps, kind="stable")
+    bucket = packets["bucket"][0].as_py() + steps.take(order).astype(np.int64)
+    senders = np.repeat(packets["shard"].to_numpy() - relay, np.diff(offsets))
+    return _packets(relay, bucket, keys.take(order), counts.take(order), senders.take(order))
+
+
 def repeat_counts(answers: pa.Table, buckets: int, hashes: np.ndarray) -> np.ndarray:
     """How often each of a shard's hashes occurs, up to ``MAX_COUNT``; 0 if it was not reported."""
     keys, offsets = _unpack(answers["keys"], "<u4")
@@ -68,10 +85,31 @@ def _answer_bucket(packets: pa.Table) -> pa.Table:
     capped = np.minimum(totals[reported], MAX_COUNT)
     answers[origin[np.repeat(reported, sizes)]] = np.repeat(capped, sizes[reported])
     hits = np.flatnonzero(answers)
-    offsets = np.searchsorted(hits, offsets)
-    columns = [binary_array(keys[hits], offsets), binary_array(answers[hits], offsets)]
-    replies = pa.table([packets["shard"], packets["bucket"], *columns], names=packets.column_names)
-    return replies.filter(np.diff(offsets) > 0)
+    shard = np.repeat(packets["shard"].to_numpy(), np.diff(np.searchsorted(hits, offsets)))
+    if len(steps := _unpack(packets["steps"], "<u2")[0]):
+        shard += steps.take(hits)
+    return _packets(shard, packets["bucket"][0].as_py(), keys[hits], answers[hits])
+
+
+def _packets(
+    shard: np.ndarray | int,
+    bucket: np.ndarray | int,
+    keys: np.ndarray,
+    counts: np.ndarray,
+    steps: np.ndarray | None = None,
+) -> pa.Table:
+    """One packet for each run of hashes with the same shard and bucket."""
+    shard, bucket = np.broadcast_arrays(shard, bucket)
+    offsets = run_offsets(shard, bucket)
+    steps = (counts[:0], 0 * offsets) if steps is None else (steps.astype("<u2"), offsets)
+    columns = {
+        "shard": shard[offsets[:-1]],
+        "bucket": bucket[offsets[:-1]],
+        "keys": binary_array(keys, offsets),
+        "counts": binary_array(counts, offsets),
+        "steps": binary_array(*steps),
+    }
+    return pa.table(columns)
 
 
 def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
