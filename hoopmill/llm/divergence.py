@@ -39,7 +39,7 @@ def audit_sources(
     source's distance from each other source of its language, so it grows with the square of their
     number. The part ``term`` gives its ``top_terms`` among those that it has, and has a greater
     share of than the language. Ranks run from 1 by falling value, ties to the item first in UTF-8.
-    A tile holds about ``tile_counts`` counts; neither that nor ``digest_bits`` changes a result.
+    A tile holds up to about ``tile_counts`` counts. Neither that nor ``digest_bits`` changes a row.
 
     A null text, language or source is the empty one. A source without terms still has its pairs,
     at 0 if the language keeps no term. Repeated rows each count, ids and other columns are ignored,
@@ -56,6 +56,8 @@ def audit_sources(
 
 def _groups(rows: DataFrame, counts: DataFrame, tile_counts: int) -> DataFrame:
     """Every group with its own and its language's totals, and its share of an ``absent`` term."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_counts = min(tile_counts, counts.count() // tasks + 1)
     language = Window.partitionBy("lang")
     own = (
         counts.select(*GROUP, "n", "is_first")
