@@ -25,7 +25,7 @@ from hoopmill.llm.arrays import (
     small_batches,
     text_slices,
 )
-from hoopmill.llm.corpus import texts, whole_text
+from hoopmill.llm.corpus import whole_text
 from hoopmill.llm.merges import Merges
 from hoopmill.llm.pretokens import LETTER, NUMBER, SPACE, SYMBOL, split_pretokens
 
@@ -100,8 +100,8 @@ def decode(ids: Column | str, codec: Codec) -> Column:
     return to_bytes(F.coalesce(ids, F.array()))
 
 
-def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id``, the token ``ids`` and the bytes ``decoded`` from them, for each row.
+def round_trip(docs: DataFrame, ranks_path: str, *carried: str) -> DataFrame:
+    """``doc_id``, any ``carried`` columns, the token ``ids`` and the bytes ``decoded`` from them.
 
     Both directions run in one pass, so the ids need not travel back to Python to be checked. Every
     row is encoded on its own and in full, so null and repeated ids are simply carried along. A null
@@ -112,10 +112,12 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _SLICE_BYTES):
             ids = codec.encode(batch["text"])
-            columns = {"doc_id": batch["doc_id"], "ids": ids, "decoded": codec.decode(ids)}
-            yield pa.record_batch(columns)
+            own = batch.drop_columns("text")
+            yield own.append_column("ids", ids).append_column("decoded", codec.decode(ids))
 
-    return texts(docs).mapInArrow(both_ways, "doc_id long, ids array<int>, decoded binary")
+    labels = F.col("doc_id").cast("long").alias("doc_id"), *carried
+    schema = f"{docs.select(*labels).schema.toDDL()}, ids array<int>, decoded binary"
+    return docs.select(*labels, whole_text().alias("text")).mapInArrow(both_ways, schema)
 
 
 def _classify(characters: str) -> list[int]:

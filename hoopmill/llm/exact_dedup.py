@@ -42,7 +42,8 @@ def find_duplicates(
     and all rows are looked up in it. ``group_size`` counts the rows of ``docs`` with the text.
 
     A null text equals the empty one. A row with a null id stays only if no equal text has an id.
-    Repeated rows are all returned and counted, and share their verdict. Other columns are ignored.
+    Repeated rows are all returned and counted, and share their verdict. Other columns are ignored,
+    and no rows give no rows.
     """
     if index is not None and history is None:
         raise ValueError("an index needs its history, which holds the winners' texts")

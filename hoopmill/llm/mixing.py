@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoopmill.llm.corpus import one_row_per_key, whole_text, word_count
+from hoopmill.operators.ordering import accumulate, number_rows
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
 
@@ -114,6 +115,38 @@ def mix_sources(
     return rows.select("row", _each_copy()).select("row.*")
 
 
+def in_training_order(mixed: DataFrame, tokens: Column, seed: int = Recipe.seed) -> DataFrame:
+    """The rows of a mix with their ``epoch`` and ``position``, which replace columns of those names.
+
+    This needs nothing but the rows, so other steps can come between :func:`mix_sources` and it. The
+    repeats of an id and source are its epochs, from 0. Each epoch of a source is a seeded
+    permutation of blocks, along which ``position`` runs from 0 to 1 by the rows' ``tokens``. So
+    sorting by it interleaves the sources evenly and keeps a document's repeats in separate epochs.
+    Rows with a null id count as repeats of each other, and a null size as 0.
+    """
+    identity = F.struct(F.col("source").cast("string").alias("source"), "doc_id").alias("key")
+    size = F.coalesce(tokens.cast("long"), F.lit(0)).alias("n_tokens")
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = stage(mixed.select(serial, identity, size, F.struct("*").alias("row")), "mixed")
+
+    numbered = number_rows(rows.drop("row"), ["key"], ["n_tokens", "serial"], "epoch")
+    draws = numbered.withColumns({"epoch": F.col("epoch") - 1, "pool": F.struct("key.source")})
+    sources = aggregate_apart(
+        rows.select(F.struct("key.source").alias("pool"), "n_tokens"),
+        ["pool"],
+        F.expr("greatest(sum(n_tokens), 1) AS source_tokens"),
+        F.expr("ceil(sqrt(count(*))) AS blocks"),
+    )
+    block = F.xxhash64(F.lit(seed), "epoch", F.pmod(F.xxhash64(F.lit(seed), "key"), "blocks"))
+    draws = stage(draws.join(sources, "pool").withColumn("block", block), "draws")
+
+    order = ["epoch", "block", F.xxhash64(F.lit(seed), "epoch", "key"), "key"]
+    ends = accumulate(draws.withColumn("end", F.col("n_tokens")), ["pool"], order, {"end": F.sum})
+    places = ends.selectExpr("serial", "epoch", "(end - n_tokens / 2) / source_tokens AS position")
+    placed = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
+    return rows.join(places, "serial").select(placed.alias("row")).select("row.*")
+
+
 def _draws(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:
     tokens = word_count() if tokens is None else tokens
     sized = docs.groupBy(_key(), tokens.cast("long").alias("n_tokens"))

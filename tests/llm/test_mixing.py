@@ -5,9 +5,16 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from hoopmill.llm.mixing import Recipe, choose_exponent, mix_sources, mixing_schedule
+from hoopmill.llm.mixing import (
+    Recipe,
+    choose_exponent,
+    in_training_order,
+    mix_sources,
+    mixing_schedule,
+)
 from tests.builders import values
 from tests.llm import plain
 from tests.llm.corpora import ODD, prose
@@ -65,6 +72,59 @@ def test_each_source_fills_its_quota_epoch_by_epoch_and_block_by_block(documents
     assert (len(by_source["hot"]) < 400, len(by_source[None])) == (True, 4 * 10)
 
 
+def spark_hash(*fields):
+    """Spark's ``xxhash64`` of strings, nulls, and whole numbers that come with their widths."""
+    state = 42
+    for field in filter(lambda field: field is not None, fields):
+        is_text = isinstance(field, str)
+        data = field.encode() if is_text else field[0].to_bytes(field[1], "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_schedule_equals_one_that_is_read_off_document_by_document(documents):
+    members = defaultdict(list)
+    for doc_id, text, _, source in SKEWED:
+        members[source].append((((doc_id, 8), source, (spark_hash(text), 8)), len(text.split())))
+    totals = {source: sum(size for _, size in own) for source, own in members.items()}
+    exponent = choose_exponent(Counter(totals.values()), Recipe())
+
+    expected, seed = [], (0, 4)
+    for source, own in members.items():
+        weight = totals[source] ** exponent / sum(total**exponent for total in totals.values())
+        quota, read = round(weight * sum(totals.values())), 0
+        for epoch in range(5):
+            visits = []
+            for key, size in own:
+                block = spark_hash(seed, *key) % math.ceil(math.sqrt(len(own)))
+                place = spark_hash(seed, source, (epoch, 4), (block, 8))
+                visits.append((place, spark_hash(seed, (epoch, 4), *key), key[0][0], block, size))
+            for *_, doc_id, block, size in sorted(visits):
+                if read + size / 2 <= quota:
+                    expected.append((doc_id, epoch, block, (read + size / 2) / quota))
+                read += size
+    schedule = mixing_schedule(documents(SKEWED))
+    assert values(schedule, "doc_id", "epoch", "block", "position") == sorted(expected)
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_the_training_order_interleaves_the_sources_and_reads_epoch_after_epoch(documents):
+    rows = [*SKEWED, *SKEWED[430:], *SKEWED[465:], (None, None), (None, "no id")]
+    docs = documents(rows)
+    ordered = in_training_order(docs, F.size(F.split("text", " ")))
+    assert ordered.columns == [*docs.columns, "position"]
+    draws = values(ordered, "position", "epoch", "doc_id", "text", "source")
+    repeats = Counter(row[0] for row in rows)
+    assert Counter(row[1:3] for row in draws) == {(n, i): 1 for i in repeats for n in range(repeats[i])}
+
+    for source in ("hot", "warm", None):
+        own = [row for row in draws if row[4] == source and row[3]]
+        assert [row[1] for row in own] == sorted(row[1] for row in own)
+        sizes = [len(row[3].split()) for row in own]
+        middles = [(sum(sizes[:n]) + size / 2) / sum(sizes) for n, size in enumerate(sizes)]
+        assert [row[0] for row in own] == pytest.approx(middles)
+
+
 def test_the_draws_depend_on_the_seed_but_not_on_the_partitions(documents):
     def drawn(rows, parts, seed):
         schedule = mixing_schedule(documents(rows, parts), Recipe(seed=seed))

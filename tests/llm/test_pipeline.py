@@ -11,7 +11,7 @@ import corpus_pipeline
 from hoopmill.llm import definitions, queries
 from tests.builders import values
 from tests.comparison import connect
-from tests.llm.corpora import ODD
+from tests.llm.corpora import ODD, in_order
 
 LABELLED = [(doc_id, text, "ww", None) for doc_id, text in ODD]
 LEAST, GREATEST = -(2**63), 2**63 - 1
@@ -39,6 +39,20 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, documents, name):
     assert set(rows) <= set(values(docs))
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, documents, library_encoding):
+    encoded = corpus_pipeline.tokenize(spark, documents(LABELLED), "unused")
+    expected = [(doc_id, library_encoding.encode_ordinary(text or "")) for doc_id, text in ODD]
+    assert values(encoded, "doc_id", "ids") == in_order(expected)
+    assert values(encoded.where("doc_id = 6"), "epoch") == [0, 1]
+    assert set(values(encoded, "position BETWEEN 0 AND 1")) == {True}
+
+
+def test_the_whole_pipeline_gives_no_rows_for_none(spark, small_dir, tmp_path):
+    name = "documents.parquet"
+    pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_a_stage_gives_no_rows_for_none(spark, documents, name, step):
     assert step(spark, documents([]), "unused").collect() == []
@@ -57,7 +71,10 @@ def test_the_pipeline_ends_with_the_tokens_of_one_document_per_group(
     drawn = {row.doc_id for row in rows}
     assert len(rows) > len(drawn) == len({groups[doc_id] for doc_id in drawn})
     assert len(drawn) > 0.85 * len(set(groups.values()))
-    for doc_id, ids, n_tokens, digest in rows:
+    assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
+    read = [row.doc_id for row in sorted(rows, key=lambda row: row.position)]
+    assert sum(one == other for one, other in zip(read, read[1:])) <= 1
+    for doc_id, _, ids, n_tokens, digest, *_ in rows:
         assert (ids, n_tokens) == (library_encoding.encode_ordinary(texts[doc_id]), len(ids))
         assert digest == hashlib.sha256(texts[doc_id].encode()).hexdigest()
 
@@ -67,6 +84,8 @@ def test_the_guides_example_runs(spark, small_dir):
     (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
     corpus = queries.read_documents(spark, small_dir)
     archive = corpus.where("doc_id < 100").selectExpr("doc_id - 1000 AS doc_id", "text")
-    names = {"docs": corpus, "archive": archive}
+    embeddings = queries.read_embeddings(spark, small_dir)
+    names = {"docs": corpus, "archive": archive, "embeddings": embeddings}
     exec(example, names)
     assert 100 <= min(values(names["fluent"], "doc_id"))
+    assert names["neighbours"].count() == 30
