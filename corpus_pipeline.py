@@ -22,37 +22,52 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that have no letter, or too few words in any one learned language.
 
     The languages are learned from the labels of ``docs``; without any label, every document goes.
+    Each row is judged by its text alone, so repeated rows and null ids stay or go like any other.
     """
     model = language_id.train_languages(docs.where(~in_fold(*LANGUAGE_TEST_FOLD)))
     return language_id.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id. A null text equals the empty one."""
+    """Of equal texts, keep the one with the largest id. A null text equals the empty one.
+
+    One of several equal rows stays, and a null id loses to any other.
+    """
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the least id. Texts without words are in no group."""
+    """Of each group of near duplicates, keep the least id. Texts without words are in no group.
+
+    Nor are rows with a null id, which all stay. Rows that share the least id all stay too.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones, to as many words in all as came in.
 
-    A document appears once for each time that it is drawn; one without words never is.
+    A document appears once for each time that it is drawn; one without words never is. Repeated
+    rows and null ids are drawn like any other, and a null source is a source of its own.
     """
     return mixing.mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids`` and their number, with the SHA-256 of what they decode to."""
-    return bpe.round_trip(docs, tokenizer_file(ENCODING_RANKS)).select(
+    """Each row's token ``ids`` and their number, with the SHA-256 of what they decode to.
+
+    With them come ``source``, ``epoch`` and ``position``, in whose order a trainer should read.
+    A null or empty text has no tokens, and a long one is encoded whole. Rows that repeat an id and
+    source, even null ones, take successive epochs. Other columns are dropped.
+    """
+    encoded = bpe.round_trip(docs, tokenizer_file(ENCODING_RANKS), "source").select(
         "doc_id",
+        "source",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return mixing.in_training_order(encoded, F.col("n_tokens"))
 
 
 STAGES = [
