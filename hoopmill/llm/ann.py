@@ -212,7 +212,7 @@ def _stops(lists: Lists, queries: pa.RecordBatch) -> pa.Array:
 def _scan_shards(
     index: VectorIndex, routed: DataFrame, k: int, significance: float, tile_queries: int
 ) -> DataFrame:
-    """Each query's best in each shard. A shard that many queries want is copied to several lanes."""
+    """Each query's best in each shard. A shard in great demand is copied to several lanes."""
     lists = index.lists
 
     def scan_tile(queries: pa.Table, segments: pa.Table) -> pa.Table:

@@ -1,8 +1,9 @@
 """Exact counts of all grams and words, in a Spark table that grows with the corpus.
 
 The table has one packet for each shard, and as many shards as its distinct keys need. Counts reach
-it through a tree: a task never writes to more than a few hundred shards at once, and each level adds
-up what it gets before it deals it out more finely. So packets stay full however large the corpus is.
+it through a tree: a task never writes to more than a few hundred shards at once, and each level
+adds up what it gets before it deals it out more finely. So packets stay full however large the
+corpus is.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -79,7 +80,8 @@ class Lookup:
     ) -> pa.RecordBatch:
         """The packets that ask for distinct words, and for the rare grams of sorted events."""
         grams = distinct_grams(events)
-        return Counts(grams[~find_sorted(common.grams, grams)[1]], words).packets(self.shards, asker)
+        _, is_common = find_sorted(common.grams, grams)
+        return Counts(grams[~is_common], words).packets(self.shards, asker)
 
     def opinions(
         self, events: np.ndarray, answers: pa.Table, common: CommonGrams = NO_GRAMS
@@ -199,7 +201,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
 
 
 def _totals(table: DataFrame, trees: np.ndarray) -> np.ndarray:
-    """The count of each leaf of the trees, then that of all words, then the number of distinct ones."""
+    """The count of each leaf of the trees, then of all words, then of the distinct ones."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(_VOCABULARY + 1, np.int64)
@@ -215,7 +217,9 @@ def _totals(table: DataFrame, trees: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _answers(code: BitCode, packets: Iterator[dict], leave_one_out: bool) -> Iterator[pa.RecordBatch]:
+def _answers(
+    code: BitCode, packets: Iterator[dict], leave_one_out: bool
+) -> Iterator[pa.RecordBatch]:
     """The answers of one shard, whose own counts, if it has any, are the first of the packets."""
     first = next(packets)
     if first["sender"] is None:

@@ -1,8 +1,8 @@
 """A context-mixing model of bytes, in the manner of the PAQ compressors.
 
 A byte is coded as a few binary decisions, by a Huffman code for what follows the bytes before. For
-each decision, several predictors look up what followed the very same context in the training
-text. A mixer adds up their log-odds, with one set of weights, a *gate*, for each pattern of how much
+each decision, several predictors look up what followed the very same context in the training text.
+A mixer adds up their log-odds, with one set of weights, a *gate*, for each pattern of how much
 evidence they have. While a text is scored, each gate's weights go on learning from it, and an
 adaptive map corrects the mixer's confidence. A decision is always predicted before it is learned
 from, and nothing is forgotten before the text ends.
@@ -68,7 +68,7 @@ class BitCode:
         return self.lengths.take(leaves_of(grams, self.trees))
 
     def steps(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each of the grams' decisions in ``nodes`` and ``bits``, and their numbers."""
+        """Each decision's place in ``nodes`` and ``bits``, and each gram's number of them."""
         leaves = leaves_of(grams, self.trees)
         lengths = self.lengths.take(leaves)
         return filled_ranges(self.starts.take(leaves), offsets_of(lengths)), lengths
@@ -292,10 +292,10 @@ class _Mixers:
         rows = np.repeat(np.arange(len(offsets) - 1) * _RUNGS, np.diff(offsets))
         gates, weights = rows + gates_of(opinions), self._weights.reshape(len(inputs), -1)
 
-        low, high = (own.take(gates, mode="wrap") * odds for own, odds in zip(weights.conj(), inputs))
+        low, high = (own.take(gates) * odds for own, odds in zip(weights.conj(), inputs))
         mixed = (low.real + high.real).clip(-MAX_ODDS, MAX_ODDS)
         rows += (np.rint(mixed) + MAX_ODDS).astype(np.int32)
-        mixed += self._corrections.take(rows, mode="wrap")
+        mixed += self._corrections.take(rows)
         against = np.exp(mixed, out=mixed)
         total = against + 1
         errors = np.divide(against, total, out=against)

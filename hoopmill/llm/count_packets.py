@@ -72,7 +72,8 @@ class Counts:
         rows = []
         for shard in np.flatnonzero(np.diff(gram_offsets + word_offsets)).tolist():
             first, last = word_offsets[shard : shard + 2]
-            grams, words = gram_order[slice(*gram_offsets[shard : shard + 2])], word_order[first:last]
+            words = word_order[first:last]
+            grams = gram_order[gram_offsets[shard] : gram_offsets[shard + 1]]
             row = {
                 "shard": shard,
                 "sender": sender,

@@ -151,7 +151,8 @@ WITH labelled AS (
     GROUP BY ALL
 ), shares AS (
     SELECT *,
-           1 + 1000000000::HUGEINT * (n + 2) // (sum(n) OVER (PARTITION BY lang, source) + 2 * v) AS p
+           1 + 1000000000::HUGEINT * (n + 2)
+               // (sum(n) OVER (PARTITION BY lang, source) + 2 * v) AS p
     FROM counted
 ), distances AS (
     SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
@@ -164,7 +165,9 @@ WITH labelled AS (
     LEFT JOIN distances USING (lang, source, item)
     WHERE item <> source
     UNION ALL
-    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares
+    WHERE n > 0 AND p > q
 )
 SELECT lang, source, part, item, value::BIGINT AS value,
        (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank

@@ -1,10 +1,10 @@
 """Scanning a list of vectors a block of dimensions at a time, giving up on most of them early.
 
 After a random rotation, the first ``d`` of ``D`` dimensions hold a share of any squared distance
-that follows the distribution Beta(d/2, (D - d)/2). So after each block a candidate is put to a test.
-The hypothesis is that it lies no further away than the query's last neighbour so far. If its partial
-distance is too large for that at the chosen significance, the rest of it is not read. Candidates
-that pass every test get their exact cosine, from the vectors as they were given.
+that follows the distribution Beta(d/2, (D - d)/2). So after each block a candidate is put to a
+test. The hypothesis is that it lies no further away than the query's last neighbour so far. If its
+partial distance is too large for that at the chosen significance, the rest of it is not read.
+Candidates that pass every test get their exact cosine, from the vectors as they were given.
 """
 
 from dataclasses import dataclass
@@ -124,7 +124,8 @@ class Scan:
         partial = np.zeros((len(some), right.shape[1]), np.float32)
         alive = np.ones(partial.shape, bool)
         for block, (ours, theirs) in enumerate(zip(left, right)):
-            partial += (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
+            partial += (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1)
+            partial -= 2 * ours @ theirs.T
             alive &= partial <= limits[block][:, None]
             self.dimensions_read += BLOCK_DIMENSIONS * alive.size
             if np.count_nonzero(alive) < _COMPACT_BELOW * alive.size:
@@ -146,7 +147,8 @@ class Scan:
         step = _VALUES_AT_ONCE // segment.values.shape[1] + 1
         for first in range(0, len(query), step):
             some = slice(first, first + step)
-            scores[some] = (self._queries.values[query[some]] * segment.values[row[some]]).sum(axis=1)
+            products = self._queries.values[query[some]] * segment.values[row[some]]
+            scores[some] = products.sum(axis=1)
         scores /= self._queries.norms[query] * segment.norms[row]
         good = (scores >= self.floors[query]) & (segment.ids[row] != self._ids[query])
         if not good.any():

@@ -1,9 +1,10 @@
 """Auditing how the sources of a language differ in their vocabulary.
 
 Each source has a smoothed share of every term that its language keeps, in whole billionths. Two
-shares ``p`` and ``q`` lie ``(p - q)**2 // (p + q)`` apart, which is their triangular discrimination.
-The audit sums that over all terms for each two sources, and names the terms that a source uses most
-in excess of its language. All of it runs on digests; only the reported terms are spelled out.
+shares ``p`` and ``q`` lie ``(p - q)**2 // (p + q)`` apart, which is their triangular
+discrimination. The audit sums that over all terms for each two sources, and names the terms that a
+source uses most in excess of its language. All of it runs on digests; only the reported terms are
+spelled out.
 
 Most sources lack most terms, and all terms that a source lacks have the same share. So two sources
 start at the distance they would have without any term, and only the counts that exist correct it.
@@ -153,7 +154,7 @@ def _tile_corrections(present: pa.Table, others: pa.Table) -> pa.Table:
 
 
 def _overused_terms(shares: DataFrame, spellings: DataFrame, top_terms: int) -> DataFrame:
-    """Each group's best terms as ``item`` and ``value``, with all that tie with the last of them."""
+    """Each group's best terms as ``item`` and ``value``, with all that tie with the last."""
     overused = (
         shares.withColumn("q", _share("lang_n", "lang_total"))
         .where("p > q")
@@ -177,7 +178,7 @@ def _ranked(findings: DataFrame, part: str) -> DataFrame:
 
 
 def _share(count: str, total: str) -> Column:
-    """A count's smoothed share in billionths, at least 1. A count of billions needs over 64 bits."""
+    """A count's smoothed share in billionths, at least 1. Huge counts need over 64 bits."""
     smoothed, divisor = f"({count} + {_PSEUDOCOUNT}L)", f"({total} + {_PSEUDOCOUNT} * terms)"
     return 1 + F.expr(
         f"""if({smoothed} < {2**63 // _SCALE},

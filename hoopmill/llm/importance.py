@@ -58,7 +58,8 @@ class Features:
         for length in range(2, self.longest + 1):
             counts = (np.diff(offsets) - length + 1).clip(0)
             starts = ranges(offsets[:-1], counts)
-            runs = pc.binary_join_element_wise(*[words.take(starts + n) for n in range(length)], " ")
+            parts = [words.take(starts + place) for place in range(length)]
+            runs = pc.binary_join_element_wise(*parts, " ")
             yield checksums(runs) % self.buckets, offsets_of(counts)
 
 

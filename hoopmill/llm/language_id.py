@@ -55,7 +55,7 @@ _PREDICTION = "lang string, score double, languages array<struct<lang: string, s
 class LanguageModel:
     """For each language, most frequent first, the n-grams that it has.
 
-    Their ``buckets`` and their ``log_odds`` against the background lie at the language's ``offsets``.
+    Their ``buckets`` and ``log_odds`` against the background lie at the language's ``offsets``.
     """
 
     languages: list[str]

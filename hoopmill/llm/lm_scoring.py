@@ -104,20 +104,22 @@ def score_documents(docs: DataFrame, model: CorpusModel, bundle_bytes: int = 4 <
         (row,) = bundled.to_pylist()
         words, events, edges = _open_bundle(row)
         (words, word), (events, event) = distinct(words), ranked(events)
+        opinions = lookup.opinions(events, answers, common.value)
         seen, word_offsets = lookup.word_counts(words, answers), np.cumsum([0, *row["n_tokens"]])
         columns = {
             "doc_id": pa.array(row["doc_ids"], pa.int64()),
             "n_tokens": row["n_tokens"],
             "n_known": row_sums((seen > 0).take(word), word_offsets),
             "log_counts": row_sums(np.log10(seen + 1).take(word), word_offsets, np.float64),
-            "bits": text_bits(lookup.opinions(events, answers, common.value), weights, event, edges),
+            "bits": text_bits(opinions, weights, event, edges),
             "n_bytes": row["n_bytes"],
         }
         return pa.table(columns)
 
     def scores_of(some: DataFrame) -> DataFrame:
         answers = model.counts.answer(some.mapInArrow(ask, PACKETS), some.count())
-        return some.groupBy("sender").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
+        answered = some.groupBy("sender").cogroup(answers.groupBy("sender"))
+        return answered.applyInArrow(score, _SCORES)
 
     bundles = texts(docs).mapInArrow(bundle, _BUNDLES)
     bundles = stage(bundles.withColumn("sender", F.monotonically_increasing_id()), "bundles")
@@ -161,7 +163,7 @@ def _open_bundle(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _count_slices(strings: pa.Array, slice_bytes: int) -> Iterator[Counts]:
-    """The counts of some texts; in several parts only for one text of over twice ``slice_bytes``."""
+    """The counts of some texts; in parts only for one text of over twice ``slice_bytes``."""
     tokens, token_offsets = _tokens(strings)
     data, offsets = join_stream(tokens)
     for start in range(0, len(data), 2 * slice_bytes):
@@ -171,5 +173,6 @@ def _count_slices(strings: pa.Array, slice_bytes: int) -> Iterator[Counts]:
         runs = run_offsets(events)
         grams, spans = zip(*grams_of(events.take(runs[:-1])), strict=True)
         gram_counts = np.concatenate([np.diff(runs.take(own)) for own in spans])
-        words, uses = tokens[slice(*np.searchsorted(offsets, [start, stop]))].value_counts().flatten()
+        first, last = np.searchsorted(offsets, [start, stop])
+        words, uses = tokens[first:last].value_counts().flatten()
         yield Counts(np.concatenate(grams), words, gram_counts, uses.to_numpy())

@@ -116,7 +116,7 @@ def mix_sources(
 
 
 def in_training_order(mixed: DataFrame, tokens: Column, seed: int = Recipe.seed) -> DataFrame:
-    """The rows of a mix with their ``epoch`` and ``position``, which replace columns of those names.
+    """The rows of a mix with their ``epoch`` and ``position``, in place of any such columns.
 
     This needs nothing but the rows, so other steps can come between :func:`mix_sources` and it. The
     repeats of an id and source are its epochs, from 0. Each epoch of a source is a seeded
@@ -143,7 +143,8 @@ def in_training_order(mixed: DataFrame, tokens: Column, seed: int = Recipe.seed)
     order = ["epoch", "block", F.xxhash64(F.lit(seed), "epoch", "key"), "key"]
     ends = accumulate(draws.withColumn("end", F.col("n_tokens")), ["pool"], order, {"end": F.sum})
     places = ends.selectExpr("serial", "epoch", "(end - n_tokens / 2) / source_tokens AS position")
-    placed = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
+    placed = F.col("row").withField("epoch", F.col("epoch"))
+    placed = placed.withField("position", F.col("position"))
     return rows.join(places, "serial").select(placed.alias("row")).select("row.*")
 
 

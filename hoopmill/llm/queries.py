@@ -132,5 +132,5 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source's vocabulary lies from the others' of its language, and in which terms."""
+    """How far each source's vocabulary lies from the others' of its language, and where."""
     return divergence.audit_sources(spread(read_documents(spark, data_dir)))

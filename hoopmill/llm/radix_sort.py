@@ -30,7 +30,7 @@ def radix_ranks(
     digit_bits: int = MAX_DIGIT_BITS,
     block_rows: int = 1 << 22,
 ) -> DataFrame:
-    """Each of the rows as a struct ``row``, with its ``rank`` from 1 in ascending order of ``keys``.
+    """Each row as a struct ``row``, with its ``rank`` from 1 in ascending order of ``keys``.
 
     Keys are whole numbers of up to 64 bits, the most significant first, and null sorts last. Rows
     with equal keys keep the order in which they were read. No rows give no rows.
@@ -65,7 +65,8 @@ def counting_pass(placed: DataFrame, digit: Column, block_rows: int) -> DataFram
     """
     rows = placed.withColumns({"digit": digit, "block": F.expr(f"position DIV {block_rows:d}")})
     totals = rows.groupBy("digit").count().toArrow().sort_by("digit")
-    lower = pa.table({"digit": totals["digit"], "lower": offsets_of(totals["count"].to_numpy())[:-1]})
+    starts = offsets_of(totals["count"].to_numpy())[:-1]
+    lower = pa.table({"digit": totals["digit"], "lower": starts})
 
     earlier = F.sum("count").over(Window.partitionBy("digit").orderBy("block")) - F.col("count")
     offsets = (
@@ -84,7 +85,7 @@ def counting_pass(placed: DataFrame, digit: Column, block_rows: int) -> DataFram
 
 
 def _unsigned(name: str, low: int, high: int) -> tuple[Column, int]:
-    """A field whose bits, read as an unsigned number, keep its order, and how many bits it needs."""
+    """A field whose bits, read as an unsigned number, keep its order, and how many it needs."""
     if high - low >= 2**63:
         return F.col(name).bitwiseXOR(-(2**63)), 64
     return F.col(name) - low, (high - low).bit_length()

@@ -97,7 +97,7 @@ def _frequent(tallies: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _tallies(rows: DataFrame, digest_bits: int, spelled: bool = False) -> DataFrame:
-    """Each slice's occurrences and documents by group and term; the ``term`` only if ``spelled``."""
+    """Each slice's occurrences and documents by group and term; ``term`` only if ``spelled``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _SLICE_BYTES):

@@ -62,7 +62,7 @@ class Lists:
 
 
 def fit_lists(sample: pa.ChunkedArray, width: int, lists: int, shards: int, seed: int) -> Lists:
-    """At most ``lists`` centroids by spherical k-means, for vectors of up to ``width`` components."""
+    """At most ``lists`` centroids by spherical k-means, for vectors of up to this ``width``."""
     random = np.random.default_rng(seed)
     width += -width % BLOCK_DIMENSIONS
     basis, triangle = np.linalg.qr(random.standard_normal((width, width)))
@@ -88,7 +88,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _read(embeddings: pa.Array | pa.ChunkedArray, rotation: np.ndarray) -> Vectors:
-    """Components beyond the rotation's width count towards the norm only, as the others lack them."""
+    """Components beyond the rotation's width, which no indexed vector has, count for the norm."""
     components, offsets = list_layout(embeddings)
     values = np.zeros((len(embeddings), np.diff(offsets).max(initial=len(rotation))))
     values[row_numbers(offsets), ranges(0, np.diff(offsets))] = components.to_numpy()

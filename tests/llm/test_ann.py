@@ -93,7 +93,8 @@ def test_clustered_vectors_need_few_lists_and_the_recall_can_be_measured(spark):
     expected = nearest(rows[::25], rows, 5)
     assert recall(values(ann.search(index, asking)), expected) >= 0.95
     hasty = ann.search(index, asking, effort=Effort(probes=1))
-    assert ann.measure_recall(index, asking, hasty) == pytest.approx(recall(values(hasty), expected))
+    measured = ann.measure_recall(index, asking, hasty)
+    assert measured == pytest.approx(recall(values(hasty), expected))
 
 
 def test_a_crowded_list_is_spread_over_shards_and_its_ties_go_to_the_smaller_ids(spark):

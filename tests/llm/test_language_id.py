@@ -1,6 +1,7 @@
 """Language mixtures. All the languages are made up."""
 
 import random
+import string
 from itertools import combinations
 
 import numpy as np
@@ -139,7 +140,7 @@ def test_a_tie_goes_to_the_language_with_more_text_and_then_by_name(documents):
 
 
 def test_hundreds_of_labels_are_learned_within_a_limit_in_bytes(documents, configure):
-    words = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=12)) for n in range(300)]
+    words = ["".join(random.Random(n).choices(string.ascii_lowercase, k=12)) for n in range(300)]
     docs = documents([(n, word, f"l{n}") for n, word in enumerate(words)])
     found = language_id.identify_languages(docs, language_id.train_languages(docs))
     assert values(found, "doc_id", "lang_pred") == [(n, f"l{n}") for n in range(300)]

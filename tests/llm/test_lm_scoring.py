@@ -157,7 +157,8 @@ def test_a_context_that_training_never_saw_borrows_no_counts(model):
 
 
 def test_no_size_of_a_broadcast_slice_shard_or_bundle_changes_a_score(documents, model):
-    roomy = lm_scoring.train_model(documents(TRAINING, 5), slice_bytes=150, shard_keys=200, fan_out=2)
+    scattered = documents(TRAINING, 5)
+    roomy = lm_scoring.train_model(scattered, slice_bytes=150, shard_keys=200, fan_out=2)
     assert len(model.common_grams.value.grams) <= 16 < len(roomy.common_grams.value.grams)
     assert roomy.counts.lookup.shards > model.counts.lookup.shards
     docs = documents([*ODD, *((n, story(n)) for n in range(10, 10 + 9 * os.cpu_count()))])

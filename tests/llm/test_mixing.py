@@ -115,7 +115,8 @@ def test_the_training_order_interleaves_the_sources_and_reads_epoch_after_epoch(
     assert ordered.columns == [*docs.columns, "position"]
     draws = values(ordered, "position", "epoch", "doc_id", "text", "source")
     repeats = Counter(row[0] for row in rows)
-    assert Counter(row[1:3] for row in draws) == {(n, i): 1 for i in repeats for n in range(repeats[i])}
+    expected = [(epoch, doc_id) for doc_id in repeats for epoch in range(repeats[doc_id])]
+    assert Counter(row[1:3] for row in draws) == Counter(expected)
 
     for source in ("hot", "warm", None):
         own = [row for row in draws if row[4] == source and row[3]]

@@ -16,7 +16,8 @@ SHARD_HASHES = 1_300_000
 @pytest.mark.parametrize("buckets", [12, 12_000_000])
 def test_each_shard_learns_the_counts_of_its_hashes_that_repeat(spark, buckets):
     numbers = np.random.default_rng(0).integers(3000, size=(12, 300))
-    shards = {n // 3 * (buckets // 4) + n % 3: mix(own.astype(np.uint64)) for n, own in enumerate(numbers)}
+    hashed = mix(numbers.astype(np.uint64))
+    shards = {n // 3 * (buckets // 4) + n % 3: own for n, own in enumerate(hashed)}
     packets = pa.concat_tables([tally.pack_hashes(n, buckets, own) for n, own in shards.items()])
     answers = tally.answer_packets(spark.createDataFrame(packets), buckets).toArrow()
 

@@ -62,8 +62,8 @@ def test_many_equal_rows_and_an_id_with_many_vectors(spark):
 
 
 def test_huge_vectors_take_part_and_a_score_beyond_64_bits_keeps_its_rank(spark):
-    vectors = [[5e6, 1.0], [5e6, -1.0], [0.5, 0.25], [-0.5, 0.0], [1e30], [2e30], [-1e300], [0.0, 9.0]]
-    vectors += [[-(2.0**23)], [2.0**24]]
+    vectors = [[5e6, 1.0], [5e6, -1.0], [0.5, 0.25], [-0.5, 0.0], [1e30], [2e30]]
+    vectors += [[-1e300], [0.0, 9.0], [-(2.0**23)], [2.0**24]]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     rows = [(n, [math.floor(256 * x) for x in vector]) for n, vector in enumerate(vectors)]
     expected = [(*row, s if -(2**63) <= s < 2**63 else None) for *row, s in best(rows, rows, 9)]
