@@ -292,7 +292,7 @@ def migrate(warehouse: Warehouse, _args: Namespace) -> None:
     log.info("added columns: %s", maintenance.migrate_tables(warehouse))
 
 
-@_job(option("--seasons-per-commit", type=int, default=typed_fields.SEASONS_PER_COMMIT, metavar="N"))
+@_job(option("--seasons-per-commit", type=int, default=typed_fields.SEASONS_PER_COMMIT))
 def backfill_fields(warehouse: Warehouse, args: Namespace) -> None:
     """Store older rows' team ids and attempts as typed columns, so that builds parse no JSON."""
     log.info("filled seasons: %s", typed_fields.backfill(warehouse, args.seasons_per_commit))

@@ -1,8 +1,8 @@
 """The data-quality checks on the three analytics tables, evaluated per league.
 
 A check has two steps. Rows are reduced to *counts* per league and season, each the ``value`` of a
-named ``measure``; then a league's counts are added up and judged. Counts of different seasons do not
-depend on each other, so those of unchanged seasons can be kept from one run to the next.
+named ``measure``; then a league's counts are added up and judged. Counts of different seasons do
+not depend on each other, so those of unchanged seasons can be kept from one run to the next.
 """
 
 from collections.abc import Mapping, Sequence
@@ -97,7 +97,7 @@ def count_rows(subject: str, rows: DataFrame, rules: Sequence[Rule] = ()) -> Dat
 
 
 def table_counts(table: Table, rows: DataFrame) -> DataFrame:
-    """The count of a table's rows under its own name, and all that the checks need to know of it."""
+    """The count of a table's rows under its own name, and all that the checks need of it."""
     subjects = {table.name: rows}
     if table is tables.RAW_STANDINGS:
         subjects["top_seeds"] = seeds = top_seeds(rows)
@@ -109,7 +109,9 @@ def table_counts(table: Table, rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def judge(counts: DataFrame, suites: Sequence[Suite], leagues: DataFrame | None = None) -> DataFrame:
+def judge(
+    counts: DataFrame, suites: Sequence[Suite], leagues: DataFrame | None = None
+) -> DataFrame:
     """One result per league and check, in the columns of the check log.
 
     Args:

@@ -91,9 +91,8 @@ def differences(stored: DataFrame, fresh: DataFrame, table: Table, by: Sequence[
     other columns. ``missing``, ``outdated`` and ``orphaned`` count the rows to insert, to update
     and to delete; a stored repeat of a wanted row is an orphan too. Null equals null.
     """
-    values = ", ".join(
-        f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items() if name not in by
-    )
+    others = [name for name in table.columns if name not in by]
+    values = ", ".join(f"CAST({name} AS {table.columns[name]}) AS {name}" for name in others)
     both = stored.selectExpr(*by, f"struct({values}) AS old").unionByName(
         fresh.selectExpr(*by, f"struct({values}) AS new"), allowMissingColumns=True
     )

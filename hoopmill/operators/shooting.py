@@ -67,7 +67,8 @@ def qualified_players(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> Da
     """
     attempts = F.expr("sum(fga) AS fga")
     if "team_id" not in splits.columns:
-        splits = splits.groupBy(*PLAYER_SEASON, "league_id", "player_name", "raw_data").agg(attempts)
+        lines = splits.groupBy(*PLAYER_SEASON, "league_id", "player_name", "raw_data")
+        splits = lines.agg(attempts)
     return (
         with_team_id(splits)
         .groupBy(*PLAYER_SEASON)

@@ -38,7 +38,7 @@ def with_team_id(splits: DataFrame) -> DataFrame:
 
 
 def with_attempts(player_seasons: DataFrame) -> DataFrame:
-    """Season lines with ``fga`` and ``fta``, parsed only if not stored, and without ``raw_data``."""
+    """Season lines with ``fga`` and ``fta``, parsed unless stored, and without ``raw_data``."""
     if not set(ATTEMPT_COLUMNS.values()) <= set(player_seasons.columns):
         player_seasons = parse_attempts(player_seasons)
     short_names = {stored: name for name, stored in ATTEMPT_COLUMNS.items()}

@@ -2,8 +2,9 @@
 
 Every job that writes ``raw_games``, be it a load, the stream or a purge, first notes the games that
 it is about to change in the plain table ``game_changes``. Each of the :data:`FOLLOWERS` is sealed
-with the version of ``raw_games`` that it reflects, so its backlog is the notes after that one. Notes
-are never struck off by the table that reads them, so jobs can come in any order and stop anywhere.
+with the version of ``raw_games`` that it reflects, so its backlog is the notes after that one.
+Notes are never struck off by the table that reads them, so jobs can come in any order and stop
+anywhere.
 
 ``raw_games`` in turn is sealed with the version since which all its changes are noted. After a
 change that was not, such as an import, no backlog is known, and a follower has to be rebuilt.

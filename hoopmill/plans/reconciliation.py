@@ -78,7 +78,8 @@ def reconcile(warehouse: Warehouse, recheck: bool = False) -> DataFrame:
     steps = [partial(_mend, warehouse, table, verified) for table in INPUTS]
     found, entries = zip(*run_together(warehouse.spark, *steps), strict=True)
     game_changes.discard_seen(warehouse)
-    counts, _ = analytics.log_checks(warehouse, leagues=warehouse.read(tables.TEAMS), counted=INPUTS)
+    teams = warehouse.read(tables.TEAMS)
+    counts, _ = analytics.log_checks(warehouse, leagues=teams, counted=INPUTS)
 
     rows = [dict(zip(record.columns, entry, strict=True)) for own in entries for entry in own]
     listed = pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(record.columns, pa.string())))
@@ -111,7 +112,9 @@ def _mend(
     return found, _entries(table, [*inputs, _State.of(warehouse, table)])
 
 
-def _derive(warehouse: Warehouse, table: Table, seasons: list[str] | None) -> dict[Table, DataFrame]:
+def _derive(
+    warehouse: Warehouse, table: Table, seasons: list[str] | None
+) -> dict[Table, DataFrame]:
     """The fresh rows of some seasons of a table, and of its list of unresolved cases."""
     if table in analytics.ANALYTICS_TABLES:
         return analytics.derive(table, partial(typed_fields.read, warehouse, seasons=seasons))

@@ -45,7 +45,7 @@ TYPED = {
 
 
 def read(warehouse: Warehouse, table: Table, seasons: Collection[str] | None = None) -> DataFrame:
-    """As ``warehouse.read``, but with typed fields instead of ``raw_data`` where they are filled."""
+    """As ``warehouse.read``, with typed fields instead of ``raw_data`` where they are filled."""
     if table not in TYPED or not _is_filled(warehouse, table, seasons):
         return warehouse.read(table, seasons)
     return warehouse.read(TYPED[table], seasons).drop("raw_data", "filled_by")
@@ -109,8 +109,8 @@ def filled(table: Table, rows: DataFrame) -> DataFrame:
     """
     fields = f"struct({', '.join(_FIELDS[table])})"
     parsed = _PARSERS[table](rows.selectExpr("*", f"{fields} AS former"))
-    by_load = F.expr(f"filled_by = 'load' AND former = {fields}")
-    return parsed.withColumn("filled_by", F.when(by_load, "load").otherwise("backfill")).drop("former")
+    filler = F.expr(f"if(filled_by = 'load' AND former = {fields}, 'load', 'backfill')")
+    return parsed.withColumn("filled_by", filler).drop("former")
 
 
 def unfilled_seasons(warehouse: Warehouse, table: Table) -> list[str]:
@@ -124,7 +124,8 @@ def unfilled_seasons(warehouse: Warehouse, table: Table) -> list[str]:
 def stored_fields(warehouse: Warehouse) -> DataFrame:
     """Every row's typed fields as they are stored. A player's whole season is the zone ``all``."""
     splits, players = (
-        warehouse.read(typed).withColumn("table_name", F.lit(typed.name)) for typed in TYPED.values()
+        warehouse.read(typed).withColumn("table_name", F.lit(typed.name))
+        for typed in TYPED.values()
     )
     both = splits.unionByName(players.withColumn("zone", F.lit("all")), allowMissingColumns=True)
     fields = [name for own in _FIELDS.values() for name in own]

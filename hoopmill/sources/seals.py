@@ -1,8 +1,9 @@
 """What the last writer of a table vouches for.
 
-A job that keeps up a property of a table, such as "built from this version of the raw games", states
-it in the mark of its commit. The mark also names the version that it goes with. So a write by anyone
-who does not know of the property voids the claim, and its readers fall back on doing all the work.
+A job that keeps up a property of a table, such as "built from this version of the raw games",
+states it in the mark of its commit. The mark also names the version that it goes with. So a write
+by anyone who does not know of the property voids the claim, and its readers fall back on doing all
+the work.
 """
 
 import json

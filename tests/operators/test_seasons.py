@@ -31,11 +31,11 @@ def test_one_teams_surplus_hides_no_others_missing_games(answer):
 
 
 def test_a_season_is_compared_with_the_one_before_even_across_a_gap_or_a_null(answer):
-    careers = [(1, "2019-20", 10), (1, "2020-21", 7), (1, "2022-23", None), (1, "next", 9), (2, "x", 1)]
+    career = [(1, "2019-20", 10), (1, "2020-21", 7), (1, "2022-23", None), (1, "next", 9)]
     attempts = json.dumps({"FGA": 6, "FTA": 0})
     lines = [
         {"player_id": player_id, "season": season, "points_per_game": points, "raw_data": attempts}
-        for player_id, season, points in careers
+        for player_id, season, points in [*career, (2, "2020-21", 1)]
     ]
     shown = ("season", "previous_season", "consecutive", "points_change", "ts_pct_change")
     assert answer("player_progressions", {tables.RAW_PLAYER_SEASONS: lines}, *shown) == [

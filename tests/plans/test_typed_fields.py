@@ -18,6 +18,8 @@ from tests.comparison import assert_matches_sql
 from tests.faults import stopped_at
 
 SPLITS, PLAYERS = tables.RAW_SHOT_ZONES, tables.RAW_PLAYER_SEASONS
+LANDED = [shots_payload(1, [4], season="a")]
+BUILDS = {tables.SHOOTING_ZONES: "build_shooting_zones", tables.MVP_PROFILES: "build_mvp_profiles"}
 
 
 def split(player_id, season, team_id):
@@ -55,7 +57,7 @@ def test_a_stopped_backfill_resumes_after_a_load_in_between(warehouse, frame):
     assert "raw_data" in typed_fields.read(warehouse, SPLITS).columns
     assert "raw_data" not in typed_fields.read(warehouse, SPLITS, ["c"]).columns
 
-    loads.load_shot_zones(warehouse, frame(tables.API_PAYLOADS, [shots_payload(1, [4], season="a")]))
+    loads.load_shot_zones(warehouse, frame(tables.API_PAYLOADS, LANDED))
     assert typed_fields.backfill(warehouse)[SPLITS.name] == ["a", "b"]
     assert set(stored(warehouse, "team_id")) == {
         (1, 0, "backfill"),
@@ -66,7 +68,7 @@ def test_a_stopped_backfill_resumes_after_a_load_in_between(warehouse, frame):
 
 
 def test_the_fields_are_not_trusted_after_a_write_that_ignored_them(warehouse, frame):
-    loads.load_shot_zones(warehouse, frame(tables.API_PAYLOADS, [shots_payload(1, [4], season="a")]))
+    loads.load_shot_zones(warehouse, frame(tables.API_PAYLOADS, LANDED))
     assert typed_fields.unfilled_seasons(warehouse, SPLITS) == []
     warehouse.update(SPLITS, frame(SPLITS, [split(4, "a", 9)]), lambda _, incoming: incoming)
     assert "team_id" not in typed_fields.read(warehouse, SPLITS).columns
@@ -85,8 +87,7 @@ def test_builds_and_queries_give_the_same_rows_without_reading_a_source_row(
     warehouse = Warehouse.scratch(spark, awkward_dir)
     maintenance.import_tables(warehouse)
     read = partial(typed_fields.read, Warehouse.scratch(spark, warehouse.root))
-    builds = {tables.SHOOTING_ZONES: "build_shooting_zones", tables.MVP_PROFILES: "build_mvp_profiles"}
-    for table, name in builds.items():
+    for table, name in BUILDS.items():
         assert_typed_and_right(analytics.derive(table, read)[table], name)
     for name in ("team_shot_profiles", "player_directory", "player_true_shooting"):
         assert_typed_and_right(all_queries()[name](spark, warehouse.root), name)
