@@ -77,7 +77,7 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
 
     There can be any number of labels; one without any letter is not learned. The model takes eight
     bytes for each n-gram of each, so at most a megabyte a label, and goes to every executor. Its
-    size is checked first: beyond ``spark.hoopmill.maxLanguageModelBytes`` this raises ``ValueError``.
+    size is checked first: ``ValueError`` if it is over ``spark.hoopmill.maxLanguageModelBytes``.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     rows = rows.where("lang IS NOT NULL")

@@ -112,6 +112,10 @@ def _packets(
     return pa.table(columns)
 
 
+def _run_length(buckets: int) -> int:
+    return 1 if buckets <= MAX_DIRECT_BUCKETS else math.isqrt(buckets) + 1
+
+
 def _keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket in the upper 32 bits and the hash's own lower 32."""
     return (hashes >> 32) * np.uint64(buckets) & ~LOW_32 | hashes & LOW_32
