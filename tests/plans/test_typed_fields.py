@@ -5,7 +5,6 @@ from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
-import pytest
 from pyspark.sql import functions as F
 
 from hoopmill import Warehouse
