@@ -6,6 +6,7 @@ table, so it can be built once, stored, and used for every later batch.
 
 A lookup counts only if the slot holds the document's digest and the document that the slot names
 has the same bytes. The rest are not members of the history, and are grouped among themselves.
+Only the texts of copies and their winners are shuffled; a filter holds the others back at the scan.
 """
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import byte_layout
 from hoopmill.llm.corpus import one_row_per_key, row_key, row_tag, shard_count, texts, whole_text
+from hoopmill.llm.key_filter import KeyFilter
 from hoopmill.llm.perfect_hash import PerfectHash, build_perfect_hash
 from hoopmill.operators.skew import aggregate_apart
 from hoopmill.sources.scratch import stage
@@ -78,10 +80,12 @@ def drop_duplicates(
 
     Of rows that repeat both id and text, one stays.
     """
-    verdicts = find_duplicates(docs, history, index).where("kept")
-    stay = verdicts.select(F.struct("doc_id", "digest").alias("key")).distinct()
+    verdicts = find_duplicates(docs, history, index).where("NOT kept")
+    copies = stage(verdicts.select(F.struct("doc_id", "digest").alias("key")).distinct(), "copies")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest(whole_text()))
-    return one_row_per_key(docs, key).join(stay, "key", "left_semi").select("row.*")
+    rows, ids = one_row_per_key(docs, key), KeyFilter.of(copies, "key.doc_id")
+    cleared = ids.candidates(rows, "row.doc_id").join(copies, "key", "left_anti")
+    return ids.strangers(rows, "row.doc_id").unionByName(cleared).select("row.*")
 
 
 def _digest(text: Column) -> Column:
@@ -154,11 +158,13 @@ def _refuted(found: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame
     Claimed and winning texts meet in an aggregation, so each task sends a text on only once.
     """
     claims = found.where("winner IS NOT NULL AND winner IS DISTINCT FROM doc_id")
-    claims = claims.select(row_key(), "winner").distinct()
-    own = texts(docs).withColumn("tag", row_tag()).select(row_key(), "text")
+    claims = stage(claims.select(row_key(), "winner").distinct(), "claims")
+    ids = KeyFilter.of(claims.selectExpr("explode(array(key.doc_id, winner)) AS doc_id"), "doc_id")
+    own = ids.candidates(texts(docs), "doc_id")
+    own = own.withColumn("tag", row_tag()).select(row_key(), "text")
     claimed = own.join(claims, "key").select("winner", "text", F.lit(False).alias("stored"))
     winning = (
-        texts(history)
+        ids.candidates(texts(history), "doc_id")
         .withColumnRenamed("doc_id", "winner")
         .join(claims.select("winner").distinct(), "winner", "left_semi")
         .withColumn("stored", F.lit(True))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hoopmill.llm import exact_dedup
+from hoopmill.llm.key_filter import MAX_BYTES_SETTING
 from hoopmill.llm.perfect_hash import build_perfect_hash
 from tests.builders import values
 from tests.llm.corpora import ODD, in_order
@@ -68,3 +69,16 @@ def test_rows_that_repeat_too_often_to_be_paired_share_one_verdict(spark):
     verdicts = exact_dedup.find_duplicates(docs).groupBy(*VERDICT).count()
     assert values(verdicts) == [(n, 9, 150_000, n == 9, 50_000) for n in (1, 9, None)]
     assert values(exact_dedup.drop_duplicates(docs)) == [(9, "one text", 0)]
+
+
+@pytest.mark.parametrize("filter_bytes", [0, 4096, 1 << 20])
+def test_the_same_rows_stay_with_no_filter_a_crowded_one_or_a_roomy_one(
+    spark, configure, filter_bytes
+):
+    configure({MAX_BYTES_SETTING: str(filter_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "string(id % 15000) AS text", "1 AS _block", "2 AS key"
+    )
+    kept = exact_dedup.drop_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id") == list(range(5000, 20_000))
