@@ -1,23 +1,34 @@
 """Rebuild the three analytics tables from the raw ones, check them and log the checks."""
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import audits, awards, checks, playoffs, shooting
 from hoopmill.operators.monitoring import instant
-from hoopmill.plans import typed_fields
+from hoopmill.plans import freshness, typed_fields
 from hoopmill.plans.season_counts import current_counts, table_sizes
 from hoopmill.sources import tables
+from hoopmill.sources.increments import is_in_seasons
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 
-ANALYTICS_TABLES = (tables.SHOOTING_ZONES, tables.PLAYOFF_UPSETS, tables.MVP_PROFILES)
+log = logging.getLogger(__name__)
+
+# What each table is computed from. A season of it needs only the same season of these.
+INPUTS = {
+    tables.SHOOTING_ZONES: (tables.RAW_SHOT_ZONES,),
+    tables.PLAYOFF_UPSETS: (tables.RAW_STANDINGS, tables.RAW_PLAYOFF_GAMES),
+    tables.MVP_PROFILES: (tables.MVP_WINNERS, tables.RAW_PLAYER_SEASONS, tables.RAW_STANDINGS),
+}
+ANALYTICS_TABLES = tuple(INPUTS)
 
 Read = Callable[[Table], DataFrame]
 
@@ -30,17 +41,27 @@ class AnalyticsBuild:
         tables: The rebuilt tables by name.
         counts: Their rows of ``season_counts``, and those of the other tables that were counted.
         checks: This build's rows of the check log.
+        seasons: By table name, the seasons that were computed afresh, or None for all.
     """
 
     tables: dict[str, DataFrame]
     counts: DataFrame
     checks: DataFrame
+    seasons: dict[str, Collection[str] | None]
 
     def sizes(self) -> DataFrame:
         """The rows built per table, league and season."""
         sizes = table_sizes(self.counts, "rows_built")
         return sizes.where(sizes["table_name"].isin(*self.tables))
 
+    def report(self) -> DataFrame:
+        """The :meth:`sizes`, and whether the rows were ``rebuilt`` or kept from before."""
+        rebuilt = F.lit(False)
+        for name, seasons in self.seasons.items():
+            is_fresh = F.lit(True) if seasons is None else is_in_seasons(seasons)
+            rebuilt |= (F.col("table_name") == name) & is_fresh
+        return self.sizes().withColumn("rebuilt", rebuilt)
+
 
 def build_analytics(
     warehouse: Warehouse,
@@ -48,6 +69,7 @@ def build_analytics(
     seasons: Collection[str] | None = None,
     leagues: DataFrame | None = None,
     counted: Collection[Table] = (),
+    changed_only: bool = False,
 ) -> AnalyticsBuild:
     """Replace the analytics tables and append their checks to the check log.
 
@@ -60,16 +82,27 @@ def build_analytics(
         seasons: If only these have changed, a table that exists keeps its other seasons, and none
             of their files is read. The checks still cover the whole table.
         leagues: As for :func:`log_checks`, and so is ``counted``.
+        changed_only: Rebuild just the seasons of each table whose inputs any job has written since
+            its last build. Only where that is not known does ``seasons`` decide.
     """
 
-    def rebuild(table: Table) -> None:
+    def rebuild(table: Table) -> Collection[str] | None:
+        lag = freshness.lag(warehouse, table, INPUTS[table])
         chosen = seasons if warehouse.has(table) else None
-        read = partial(typed_fields.read, warehouse, seasons=chosen)
-        warehouse.replace_all(derive(table, read), chosen)
-
-    run_together(warehouse.spark, *[partial(rebuild, table) for table in only])
+        if changed_only and lag.is_known:
+            chosen = lag.seasons
+        log.info("building %s in the seasons: %s", table.name, "all" if chosen is None else chosen)
+        if chosen != []:
+            contents = derive(table, partial(typed_fields.read, warehouse, seasons=chosen))
+            # The table's seal vouches for its list of unresolved cases too, so it commits last.
+            contents[table] = contents.pop(table)
+            warehouse.replace_all(contents, chosen, {table: lag.mark_after(chosen)})
+        return chosen
+
+    rebuilt = run_together(warehouse.spark, *[partial(rebuild, table) for table in only])
     built = {table.name: warehouse.read(table) for table in only}
-    return AnalyticsBuild(built, *log_checks(warehouse, only, leagues, counted))
+    counts, logged = log_checks(warehouse, only, leagues, counted)
+    return AnalyticsBuild(built, counts, logged, dict(zip(built, rebuilt, strict=True)))
 
 
 def log_checks(

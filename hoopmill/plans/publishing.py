@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators import award_views, playoff_views, shooting_views
-from hoopmill.plans import typed_fields
+from hoopmill.plans import freshness, typed_fields
 from hoopmill.plans.analytics import ANALYTICS_TABLES, derive
 from hoopmill.plans.common import row_counts
 from hoopmill.sources import tables
@@ -25,15 +25,24 @@ def export_snapshot(live: Warehouse, snapshot: Warehouse) -> DataFrame:
     """Replace the snapshot's five tables and return their row counts as read back.
 
     An analytics table that ``live`` has not built yet is derived from its raw tables. If any table
-    cannot be written, the earlier snapshot stays as it was.
+    cannot be written, the earlier snapshot stays as it was. Of the analytics tables, only the
+    seasons that were written since the last export are copied.
     """
+    lags = {
+        table: freshness.lag(snapshot, table, [table], origin=live)
+        for table in ANALYTICS_TABLES
+        if live.season_stamps(table) is not None
+    }
+    seasons = {table: lags[table].seasons if table in lags else None for table in SNAPSHOT_TABLES}
 
     def current(table: Table) -> DataFrame:
         if table in ANALYTICS_TABLES and not live.has(table):
             return derive(table, partial(typed_fields.read, live))[table]
-        return live.read(table)
+        return live.read(table, seasons[table])
 
-    snapshot.replace_all({table: current(table) for table in SNAPSHOT_TABLES})
+    contents = {table: current(table) for table in SNAPSHOT_TABLES if seasons[table] != []}
+    marks = {table: lag.mark_after() for table, lag in lags.items()}
+    snapshot.replace_all(contents, seasons, marks)
     return row_counts({table.name: snapshot.read(table) for table in SNAPSHOT_TABLES})
 
 

@@ -10,7 +10,6 @@ and of those it derives from. Later runs pass over it until any writer replaces
 import json
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ from hoopmill.operators.keys import LEAGUE_SEASON
 from hoopmill.operators.merge import differences
 from hoopmill.plans import analytics, game_changes, typed_fields
 from hoopmill.plans.common import stack_tables
+from hoopmill.plans.freshness import State, lag
 from hoopmill.plans.game_history import derive_from_raw_games
 from hoopmill.plans.season_counts import table_sizes
 from hoopmill.sources import tables
@@ -36,29 +36,11 @@ log = logging.getLogger(__name__)
 INPUTS = {
     tables.GAMES: (tables.RAW_GAMES,),
     tables.TEAM_STATS: (tables.RAW_GAMES,),
-    tables.SHOOTING_ZONES: (tables.RAW_SHOT_ZONES,),
-    tables.PLAYOFF_UPSETS: (tables.RAW_STANDINGS, tables.RAW_PLAYOFF_GAMES),
-    tables.MVP_PROFILES: (tables.MVP_WINNERS, tables.RAW_PLAYER_SEASONS, tables.RAW_STANDINGS),
+    **analytics.INPUTS,
 }
 _FAULTS = ("missing", "orphaned", "outdated")
 
 
-@dataclass(frozen=True)
-class _State:
-    """A stored table at one moment: its ``version``, and its seasons' ``stamps`` if they tell."""
-
-    version: int
-    stamps: dict[str, str] | None
-
-    @classmethod
-    def of(cls, warehouse: Warehouse, table: Table) -> "_State":
-        return cls(warehouse.version_number(table), warehouse.season_stamps(table))
-
-    def at(self, season: str) -> int | str | None:
-        """A value that changes whenever the season's rows do."""
-        return self.version if self.stamps is None else self.stamps.get(season)
-
-
 def reconcile(warehouse: Warehouse, recheck: bool = False) -> DataFrame:
     """Leave each of the five derived tables with exactly the rows that a rebuild would give it.
 
@@ -94,11 +76,12 @@ def _mend(
     warehouse: Warehouse, table: Table, verified: Collection[tuple]
 ) -> tuple[DataFrame, list[tuple]]:
     """Mend one table; return its differences and its new entries of ``reconciled_seasons``."""
-    marks = {}
     if table in game_changes.FOLLOWERS:
-        marks[table] = game_changes.current_mark(warehouse, table)
-    inputs = [_State.of(warehouse, source) for source in INPUTS[table]]
-    entries = _entries(table, [*inputs, _State.of(warehouse, table)])
+        marks = {table: game_changes.current_mark(warehouse, table)}
+    else:
+        marks = {table: lag(warehouse, table, INPUTS[table]).mark_after()}
+    inputs = [State.of(warehouse, source) for source in INPUTS[table]]
+    entries = _entries(table, [*inputs, State.of(warehouse, table)])
     unverified = [entry[1] for entry in entries if entry not in verified]
     seasons = unverified if len(unverified) < len(entries) else None
     log.info("comparing %s in the seasons: %s", table.name, "all" if seasons is None else seasons)
@@ -106,10 +89,10 @@ def _mend(
     fresh = _derive(warehouse, table, seasons)
     match = list(dict.fromkeys([*table.key, *LEAGUE_SEASON]))
     found = materialize(differences(warehouse.read(table, seasons), fresh.pop(table), table, match))
-    warehouse.replace_groups({table: found.where("is_wanted")}, found.select(*match), marks)
     if seasons != []:
         warehouse.replace_all(fresh, seasons)
-    return found, _entries(table, [*inputs, _State.of(warehouse, table)])
+    warehouse.replace_groups({table: found.where("is_wanted")}, found.select(*match), marks)
+    return found, _entries(table, [*inputs, State.of(warehouse, table)])
 
 
 def _derive(
@@ -123,14 +106,14 @@ def _derive(
     return {table: in_seasons(rows, seasons)}
 
 
-def _entries(table: Table, states: list[_State]) -> list[tuple]:
+def _entries(table: Table, states: list[State]) -> list[tuple]:
     """Each season with the state of all it depends on; none if any table is not stored here."""
     if not all(state.version for state in states) or states[-1].stamps is None:
         return []
     seasons = sorted({season for state in states for season in state.stamps or ()})
     if table is tables.TEAM_STATS:
         # Seasons compete for the dates that they share, so a change in one can reach any other.
-        states = [_State(states[0].version, None), states[1]]
+        states = [State(states[0].version, None), states[1]]
     return [
         (table.name, season, json.dumps([state.at(season) for state in states]))
         for season in seasons

@@ -46,7 +46,8 @@ def refresh(
     be repeated, so a stopped run is simply run again.
 
     Args:
-        seasons: The seasons to load; by default, all. Every season that changes is rebuilt.
+        seasons: The seasons to load; by default, all. A table is rebuilt in the seasons whose
+            inputs this run or any job since the last build has written, and keeps its others.
         due: When the run was scheduled for; by default, when it starts.
     """
     with recorded_run(warehouse, JOB_NAME, due) as run:
@@ -88,7 +89,9 @@ def _load_build_and_gate(
 ) -> DataFrame:
     teams = warehouse.read(tables.TEAMS)
     changed = load_all(warehouse, payloads, seasons)
-    build = build_analytics(warehouse, seasons=changed, leagues=teams, counted=_LOADS.values())
+    build = build_analytics(
+        warehouse, seasons=changed, leagues=teams, counted=_LOADS.values(), changed_only=True
+    )
 
     counted = _LOADS | _BUILDS
     sizes = build.counts.groupBy("league_id").agg(

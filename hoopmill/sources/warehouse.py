@@ -161,13 +161,17 @@ class Warehouse:
     def replace_all(
         self,
         contents: Mapping[Table, DataFrame],
-        seasons: Collection[str] | None = None,
+        seasons: Collection[str] | Mapping[Table, Collection[str] | None] | None = None,
         marks: Mapping[Table, str] | None = None,
     ) -> None:
-        """Replace tables that belong together. None of them changes until all are written."""
+        """Replace tables that belong together. None of them changes until all are written.
+
+        ``seasons`` limits the change to some seasons, the same in all tables or each one's own.
+        """
 
         def stage(table: Table, rows: DataFrame) -> _Version:
-            return self._stage(table, self._version(table), rows, seasons)
+            own = seasons[table] if isinstance(seasons, Mapping) else seasons
+            return self._stage(table, self._version(table), rows, own)
 
         self._commit_together(contents, stage, marks or {})
 
