@@ -21,6 +21,7 @@ from hoopmill.cli.command import (
 )
 from hoopmill.operators import monitoring
 from hoopmill.operators.completeness import MAX_MISSING
+from hoopmill.operators.refetch import MAX_GAP_DAYS
 from hoopmill.plans import (
     analytics,
     award_forecast,
@@ -205,11 +206,23 @@ def build_form(warehouse: Warehouse, _args: Namespace) -> None:
     game_history.rebuild_team_form(warehouse)
 
 
-@_job(option("--only", nargs="+", choices=_ANALYTICS, default=list(_ANALYTICS)), _SEASONS, *OUTPUT)
+@_job()
+def build_playoff_form(warehouse: Warehouse, _args: Namespace) -> None:
+    """Rebuild each team's daily form in the playoffs, beside its regular season."""
+    game_history.rebuild_playoff_form(warehouse)
+
+
+@_job(
+    option("--only", nargs="+", choices=_ANALYTICS, default=list(_ANALYTICS)),
+    _SEASONS,
+    option("--changed", action="store_true", help="only the seasons whose inputs have changed"),
+    *OUTPUT,
+)
 def build(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the shooting zones, playoff upsets and MVP profiles, and log their checks."""
     chosen = [_ANALYTICS[name] for name in args.only]
-    deliver(analytics.build_analytics(warehouse, chosen, args.seasons).sizes(), args)
+    built = analytics.build_analytics(warehouse, chosen, args.seasons, changed_only=args.changed)
+    deliver(built.report() if args.changed else built.sizes(), args)
 
 
 @_job(option("--recheck", action="store_true", help="also the seasons found right before"), *OUTPUT)
@@ -279,6 +292,16 @@ def report_gaps(warehouse: Warehouse, args: Namespace) -> None:
     deliver(report.where("status <> 'ok'"), args)
 
 
+@_job(
+    option("--as-of", required=True, type=date.fromisoformat, help="earlier games should be over"),
+    option("--max-gap-days", type=int, default=MAX_GAP_DAYS, help="default: %(default)s"),
+    *OUTPUT,
+)
+def plan_backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """List the game requests to send again, for overdue results and seasons that lack games."""
+    deliver(maintenance.plan_backfill(warehouse, args.as_of, args.max_gap_days), args)
+
+
 @_job(_WINNERS, _FORMAT, *OUTPUT)
 def add_winners(warehouse: Warehouse, args: Namespace) -> None:
     """Add award winners for the league seasons that have none yet."""

@@ -15,7 +15,7 @@ from hoopmill.functions.rounding import ratio_half_away
 from hoopmill.functions.text import format_record
 from hoopmill.operators.games import GAME_ORDER, finished_games, source_rows, team_games
 from hoopmill.operators.keys import TEAM_SEASON
-from hoopmill.operators.skew import split_by_size
+from hoopmill.operators.skew import aggregate_apart, split_by_size
 from hoopmill.operators.teams import look_up_team
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
@@ -46,6 +46,25 @@ def daily_form(games: DataFrame, only: str | None = None) -> DataFrame:
     return describe_form(_end_of_day(_tallied(games, only), **_scoring_measures()))
 
 
+def playoff_form(games: DataFrame) -> DataFrame:
+    """:func:`daily_form` over the games that are ``is_playoff``, beside the regular season's.
+
+    Record and rolling figures start afresh with the playoffs. ``regular_games``,
+    ``regular_win_pct`` and ``regular_point_diff`` cover all the team's other games of the season;
+    the last two are null if it has none.
+    """
+    played, margin = F.count("*"), F.expr("sum(bigint(points) - opp_points)")
+    regular = aggregate_apart(
+        team_games(games.where("NOT is_playoff")),
+        TEAM_SEASON,
+        played.alias("regular_games"),
+        ratio_half_away(F.count_if("won"), played, 3).alias("regular_win_pct"),
+        ratio_half_away(margin, played, 1).alias("regular_point_diff"),
+    )
+    days = daily_form(games.where("is_playoff"))
+    return days.join(regular, TEAM_SEASON, "left").fillna(0, "regular_games")
+
+
 def rolling_box_stats(raw_games: DataFrame) -> DataFrame:
     """Shooting, rebounds, assists and turnovers over the same games as :func:`daily_form`.
 

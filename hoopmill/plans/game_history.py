@@ -6,10 +6,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from hoopmill.operators.complete_games import complete_games, logged_games, unpaired_rows
-from hoopmill.operators.form import complete_form, daily_form
+from hoopmill.operators.form import complete_form, daily_form, playoff_form
 from hoopmill.operators.games import finished_games
 from hoopmill.operators.merge import upsert
-from hoopmill.plans import game_changes
+from hoopmill.plans import freshness, game_changes
 from hoopmill.plans.common import row_counts
 from hoopmill.plans.game_loads import load_games
 from hoopmill.sources import tables
@@ -21,6 +21,7 @@ from hoopmill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _SCORE_CHANGED = "new.home_score <> old.home_score OR new.away_score <> old.away_score"
+_GAME_RECORDS = (tables.RAW_GAMES, tables.RAW_PLAYOFF_GAMES)
 
 
 def derive_from_raw_games(table: Table, raw_games: DataFrame) -> DataFrame:
@@ -81,17 +82,30 @@ def rebuild_complete_games(warehouse: Warehouse) -> DataFrame:
 
     The log rows of games that cannot be paired replace ``unpaired_playoff_rows``.
     """
-    raw_games, playoff_games = map(warehouse.read, (tables.RAW_GAMES, tables.RAW_PLAYOFF_GAMES))
+    mark = freshness.lag(warehouse, tables.COMPLETE_GAMES, _GAME_RECORDS).mark_after()
+    raw_games, playoff_games = map(warehouse.read, _GAME_RECORDS)
     logged = materialize(logged_games(playoff_games))
     warehouse.replace_all(
         {
             tables.UNPAIRED_PLAYOFF_ROWS: unpaired_rows(raw_games, logged, playoff_games),
             tables.COMPLETE_GAMES: complete_games(raw_games, logged),
-        }
+        },
+        marks={tables.COMPLETE_GAMES: mark},
     )
     return warehouse.read(tables.COMPLETE_GAMES)
 
 
+def rebuild_playoff_form(warehouse: Warehouse) -> DataFrame:
+    """Replace ``playoff_form`` and return it. ``complete_games`` is rebuilt first unless current.
+
+    A game and its log can name different seasons, so a change in any season calls for that rebuild.
+    """
+    if freshness.lag(warehouse, tables.COMPLETE_GAMES, _GAME_RECORDS).seasons != []:
+        rebuild_complete_games(warehouse)
+    games = warehouse.read(tables.COMPLETE_GAMES)
+    return warehouse.replace(tables.PLAYOFF_FORM, playoff_form(games))
+
+
 def refresh_game_history(warehouse: Warehouse, payloads: DataFrame) -> dict[str, int]:
     """Load the landed games and rebuild what derives from them; return each table's rows.
 

@@ -1,5 +1,7 @@
 """Occasional jobs on a whole warehouse: import, migrate, report the gaps, purge bad teams."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,12 +9,13 @@ from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators.completeness import MAX_MISSING, missing_values
+from hoopmill.operators.refetch import MAX_GAP_DAYS, game_requests
 from hoopmill.plans import game_changes, typed_fields
 from hoopmill.plans.common import row_counts, stack_tables
 from hoopmill.plans.form_update import catch_up
-from hoopmill.plans.game_history import rebuild_team_stats
 from hoopmill.sources import tables
 from hoopmill.sources.seals import Seal
+from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
 
 _KEYED_RAW_TABLES = (
@@ -24,13 +27,16 @@ _KEYED_RAW_TABLES = (
 )
 
 
-def import_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+def import_tables(
+    warehouse: Warehouse, only: Collection[Table] | None = None
+) -> dict[str, DataFrame]:
     """Store every table that is still read from the source folder, except the landed responses.
 
-    Typed fields are filled on the way, so an imported table needs no backfill.
+    Typed fields are filled on the way, so an imported table needs no backfill. ``only`` limits the
+    import to some tables.
     """
     wanted = [table for table in tables.declared() if table is not tables.API_PAYLOADS]
-    borrowed = list(filter(warehouse.borrows, wanted))
+    borrowed = list(filter(warehouse.borrows, wanted if only is None else only))
     contents, marks = {}, {}
     for table in borrowed:
         if typed := typed_fields.TYPED.get(table):
@@ -54,12 +60,22 @@ def report_missing_data(warehouse: Warehouse, max_missing: float = MAX_MISSING)
     return warehouse.replace(tables.MISSING_DATA, missing_values(raw, max_missing))
 
 
+def plan_backfill(
+    warehouse: Warehouse, as_of: date | str, max_gap_days: int = MAX_GAP_DAYS
+) -> DataFrame:
+    """Replace ``backfill_requests`` with the game requests to send again, and return it."""
+    evidence = map(warehouse.read, (tables.RAW_GAMES, tables.RAW_STANDINGS, tables.SEASON_CALENDAR))
+    requests = game_requests(*evidence, as_of, max_gap_days)
+    return warehouse.replace(tables.BACKFILL_REQUESTS, requests)
+
+
 def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
     """Delete a range of team ids and their games, and recompute everyone's form without them.
 
     Returns the rows that each of the four tables had, that the range matched, and that it has now.
-    Form is rebuilt from ``games``, so that table first takes in all other changes of the raw games
-    that it lacks. Purging again deletes nothing, so a stopped purge is simply run again.
+    The derived tables also take in all other changes of the raw games that they lack. Only the
+    purged teams and their opponents are recomputed, from the first deleted game on. Purging again
+    deletes nothing, so a stopped purge is simply run again.
     """
     team, home, away = (
         F.col(name).between(first_id, last_id)
@@ -83,11 +99,8 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
         partial(warehouse.delete, tables.TEAMS, team),
         partial(_delete_raw_games, warehouse, home | away),
     )
-    if warehouse.has(tables.GAMES):
-        catch_up(warehouse, tables.GAMES)
-    rebuild_team_stats(warehouse)
-    if warehouse.has(tables.TEAM_FORM):
-        catch_up(warehouse, tables.TEAM_FORM)
+    followers = {tables.TEAM_STATS, *filter(warehouse.has, game_changes.FOLLOWERS)}
+    run_together(warehouse.spark, *[partial(catch_up, warehouse, table) for table in followers])
     game_changes.discard_seen(warehouse)
 
     sizes = row_counts({table.name: warehouse.read(table) for table in matches})

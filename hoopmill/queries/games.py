@@ -40,11 +40,12 @@ def incremental_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_complete_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished games of regular season and playoffs, with those that only the logs hold."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
-    both_loads = (game_loads.load_games, loads.store_playoff_games)
-    run_together(spark, *[partial(load, warehouse, payloads) for load in both_loads])
-    return game_history.rebuild_complete_games(warehouse)
+    return game_history.rebuild_complete_games(_with_games_and_logs(spark, data_dir))
+
+
+def playoff_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record and form after every playoff day, beside its regular season."""
+    return game_history.rebuild_playoff_form(_with_games_and_logs(spark, data_dir))
 
 
 def calculate_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,5 +188,13 @@ def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.score_corrections(read_table(spark, data_dir, tables.RAW_GAMES), landed)
 
 
+def _with_games_and_logs(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark, data_dir)
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    both_loads = (game_loads.load_games, loads.store_playoff_games)
+    run_together(spark, *[partial(load, warehouse, payloads) for load in both_loads])
+    return warehouse
+
+
 def _finished(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.finished_games(read_table(spark, data_dir, tables.RAW_GAMES))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmill.operators import image_links, playoff_views
-from hoopmill.plans import analytics, publishing, refresh
+from hoopmill.plans import analytics, loads, maintenance, publishing, refresh
 from hoopmill.queries import awards, playoffs
 from hoopmill.sources import tables
 from hoopmill.sources.scratch import materialize
@@ -15,6 +15,15 @@ def build_all_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.build_analytics(Warehouse.scratch(spark, data_dir)).sizes()
 
 
+def rebuild_changed_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analytics tables' sizes after a load of standings, and the seasons that it outdated."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    maintenance.import_tables(warehouse, set().union(*analytics.INPUTS.values()))
+    analytics.build_analytics(warehouse)
+    loads.load_standings(warehouse, read_table(spark, data_dir, tables.API_PAYLOADS))
+    return analytics.build_analytics(warehouse, changed_only=True).report()
+
+
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table sizes and verdict after loading, rebuilding and gating."""
     payloads = read_table(spark, data_dir, tables.API_PAYLOADS)

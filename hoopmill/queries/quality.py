@@ -1,6 +1,6 @@
 """Audits, cleaning jobs and monitoring."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from hoopmill.operators import audits, completeness, monitoring, playoffs, shoot
 from hoopmill.operators.completeness import MAX_MISSING, MIN_SEASON_GAMES
 from hoopmill.operators.form import daily_form
 from hoopmill.operators.games import finished_games
+from hoopmill.operators.refetch import MAX_GAP_DAYS
 from hoopmill.plans import (
     dimensions,
     game_history,
@@ -109,6 +110,16 @@ def season_coverage(
     return completeness.season_coverage(raw_games, standings, min_games)
 
 
+def backfill_requests(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | str = "2025-01-27",
+    max_gap_days: int = MAX_GAP_DAYS,
+) -> DataFrame:
+    """The game requests to send again, by league, season and dates, to close the known gaps."""
+    return maintenance.plan_backfill(Warehouse.scratch(spark, data_dir), as_of, max_gap_days)
+
+
 def implausible_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw games whose status, score, teams or season label cannot be right, and why."""
     return validation.implausible_games(read_table(spark, data_dir, tables.RAW_GAMES))

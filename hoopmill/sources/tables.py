@@ -305,6 +305,17 @@ TEAM_FORM = replace(
     },
 )
 
+PLAYOFF_FORM = replace(
+    TEAM_STATS,
+    name="playoff_form",
+    columns={
+        **TEAM_STATS.columns,
+        "regular_games": "bigint",
+        "regular_win_pct": "double",
+        "regular_point_diff": "double",
+    },
+)
+
 # Analytics layer.
 
 SHOOTING_ZONES = Table(
@@ -482,6 +493,18 @@ MISSING_DATA = Table(
     key=("league_id", "season", "table_name", "column_name"),
 )
 
+BACKFILL_REQUESTS = Table(
+    "backfill_requests",
+    {
+        "league_id": "bigint",
+        "season": "string",
+        "start_date": "date",
+        "end_date": "date",
+        "reason": "string",
+        "games": "bigint",
+    },
+)
+
 # What lets the jobs skip work that is already done.
 
 GAME_CHANGES = Table(

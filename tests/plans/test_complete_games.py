@@ -1,6 +1,6 @@
 """The one table of regular-season and playoff games, and the log rows that it sets aside."""
 
-from hoopmill.plans.game_history import rebuild_complete_games
+from hoopmill.plans.game_history import rebuild_complete_games, rebuild_playoff_form
 from hoopmill.sources import tables
 from tests.builders import day, game, values
 from tests.faults import stopped_at
@@ -51,3 +51,21 @@ def test_logged_games_are_flagged_added_or_set_aside(warehouse, frame):
     with stopped_at(tables.COMPLETE_GAMES):
         rebuild_complete_games(warehouse)
     assert values(warehouse.read(tables.COMPLETE_GAMES)) == values(built)
+
+
+def test_playoff_form_starts_afresh_and_never_rests_on_stale_games(warehouse, frame):
+    def log(*numbers):
+        sides = [{"game_id": f"00{n}", "team_id": 1, "game_date": day(n)} for n in numbers]
+        warehouse.replace(tables.RAW_PLAYOFF_GAMES, frame(tables.RAW_PLAYOFF_GAMES, sides))
+
+    def form():
+        regular = ("regular_games", "regular_win_pct", "regular_point_diff")
+        return values(rebuild_playoff_form(warehouse), "team_id", "last_5_record", *regular)
+
+    games = [game(1, (1, 9), (2, 5)), game(2, (1, 7), (2, 8)), game(3, (1, 6), (3, 8))]
+    warehouse.replace(tables.RAW_GAMES, frame(tables.RAW_GAMES, games))
+    log(3)
+    assert form() == form() == [(1, "0-1", 2, 0.5, 1.5), (3, "1-0", 0, None, None)]
+    assert warehouse.version_number(tables.COMPLETE_GAMES) == 1
+    log(2, 3)
+    assert form()[:3] == [(1, "0-1", 1, 1.0, 4.0), (1, "0-2", 1, 1.0, 4.0), (2, "1-0", 1, 0, -4.0)]
