@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import byte_layout, offsets_of, ranges, row_sums, small_batches
 from hoopmill.llm.corpus import one_row_per_key, whole_text
+from hoopmill.llm.key_filter import KeyFilter
 from hoopmill.llm.radix_sort import radix_ranks
 from hoopmill.llm.words import split_terms
 from hoopmill.sources.scratch import stage
@@ -95,10 +96,13 @@ def resample(
 ) -> DataFrame:
     """The rows that :func:`rank_documents` draws, with all their columns.
 
-    Of rows that agree in id and text, one stands for all.
+    Of rows that agree in id and text, one stands for all. A filter of the drawn ids keeps nearly
+    all other texts out of the join.
     """
-    drawn = _ranked(docs, target, draw, features).where("rank IS NOT NULL").select("key")
-    return one_row_per_key(docs, _key()).join(drawn, "key").select("row.*")
+    ranked = _ranked(docs, target, draw, features)
+    drawn = stage(ranked.where("rank IS NOT NULL").select("key"), "drawn")
+    likely = KeyFilter.of(drawn, "key.doc_id").candidates(docs, "doc_id")
+    return one_row_per_key(likely, _key()).join(drawn, "key").select("row.*")
 
 
 def bucket_gains(docs: DataFrame, target: DataFrame, features: Features = Features()) -> np.ndarray:

@@ -59,7 +59,8 @@ class KeyFilter:
         return rows.limit(0) if self.bitmaps is None else self._probe(rows, key, "left_anti")
 
     def _probe(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
-        tests = [F.col("_block") == _block(key, self.blocks), *map(_is_set, _places(key))]
+        tests = [self.bitmaps["_block"] == _block(key, self.blocks)]
+        tests += [_is_set(self.bitmaps["_bitmap"], place) for place in _places(key)]
         return rows.join(F.broadcast(self.bitmaps), reduce(and_, tests), how)
 
 
@@ -76,6 +77,6 @@ def _places(key: Column | str) -> list[Column]:
     return [_hash(key, probe, _BLOCK_BITS).cast("int") for probe in range(_PROBES)]
 
 
-def _is_set(place: Column) -> Column:
-    byte = F.substring("_bitmap", F.shiftright(place, 3) + 1, 1)
+def _is_set(bitmap: Column, place: Column) -> Column:
+    byte = F.substring(bitmap, F.shiftright(place, 3) + 1, 1)
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1

@@ -32,7 +32,7 @@ def test_too_many_keys_get_no_filter(spark, configure, limit):
 
 def test_null_extreme_and_repeated_keys(spark):
     keys = [-(2**63), 5, 5, 2**63 - 1, None]
-    rows = spark.createDataFrame([(key,) for key in [*keys, 6]], "col long")
+    rows = spark.createDataFrame([(key, "own") for key in [*keys, 6]], "col long, _block string")
     ids = KeyFilter.of(rows.where("col IS DISTINCT FROM 6"), "col")
     assert values(ids.candidates(rows, "col"), "col") == keys
     assert values(ids.strangers(rows, "col"), "col") == [6]
