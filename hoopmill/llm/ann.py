@@ -6,6 +6,8 @@ against which the other probed lists are tested, all at once and in whichever sh
 
 How many lists it takes depends on the vectors: a few if they cluster, most if they do not. So the
 number is measured, from where the exact neighbours of a sample of the queries lie.
+
+An index can be saved as two plain tables, searched by later jobs and extended by new batches.
 """
 
 import math
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopmill.llm.arrays import list_array, list_layout, row_numbers, run_offsets
@@ -41,6 +43,28 @@ class VectorIndex:
     lists: Lists
     segments: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that :meth:`save` wrote to a folder."""
+        lists = Lists.from_table(spark.read.parquet(f"{folder}/lists").toArrow())
+        return cls(lists, spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments"))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The model goes last, so a stopped save never loads."""
+        self.segments.write.parquet(f"{folder}/segments")
+        model = self.segments.sparkSession.createDataFrame(self.lists.to_table())
+        model.coalesce(1).write.parquet(f"{folder}/lists")
+
+    def ids(self) -> DataFrame:
+        """The ``vec_id`` of every indexed vector."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int64)
+                yield pa.record_batch({"vec_id": ids})
+
+        return self.segments.selectExpr("segment[0] AS ids").mapInArrow(unpack, "vec_id long")
+
 
 @dataclass(frozen=True)
 class Effort:
@@ -85,26 +109,23 @@ def build_index(
     examples, width = (sample["embedding"], width) if count else (pa.array([[1.0]]), 1)
     shards = max(_LEAST_SHARDS, count * width // shard_values + 1)
     lists = fit_lists(examples, width, wanted, shards, seed)
+    return VectorIndex(lists, _segments(lists, vectors, seed))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homes = lists.homes(lists.read(batch["embedding"]))
-            shard = lists.shards(homes, batch["fraction"].to_numpy())
-            yield batch.append_column("list", homes).append_column("shard", shard)
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("list", "vec_id", "fraction")])
-        offsets = run_offsets(rows["list"].to_numpy())
-        members = (rows[start:stop] for start, stop in zip(offsets, offsets[1:]))
-        packed = [
-            Segment.of(own["vec_id"].to_numpy(), lists.read(own["embedding"])).pack()
-            for own in members
-        ]
-        return rows.select(["shard", "list"]).take(offsets[:-1]).append_column("segment", [packed])
+def extend_index(index: VectorIndex, embeddings: DataFrame, seed: int = 0) -> VectorIndex:
+    """The index with the usable rows whose ``vec_id`` it lacks. No indexed vector is moved.
 
-    spread = vectors.withColumn("fraction", _fraction(seed))
-    placed = spread.mapInArrow(place, f"{spread.schema.toDDL()}, list long, shard long")
-    return VectorIndex(lists, stage(placed.groupBy("shard").applyInArrow(pack, _SEGMENTS), "index"))
+    New vectors join the lists and shards that exist, so build afresh once the index has grown to
+    several times its size. Adding a batch again changes nothing. A vector that is longer than the
+    index has room for raises ``ValueError``; other odd rows are treated as in :func:`build_index`.
+    """
+    vectors = stage(_usable(embeddings).join(index.ids(), "vec_id", "left_anti").distinct(), "new")
+    width, room = vectors.agg(F.max(F.size("embedding"))).first()[0], len(index.lists.rotation)
+    if width is None:
+        return index
+    if width > room:
+        raise ValueError(f"a vector has {width} components, and the index has room for {room}")
+    return VectorIndex(index.lists, index.segments.union(_segments(index.lists, vectors, seed)))
 
 
 def search(
@@ -175,6 +196,30 @@ def measure_recall(
     return 1 - missed.count() / max(1, exact.count())
 
 
+def _segments(lists: Lists, vectors: DataFrame, seed: int) -> DataFrame:
+    """The vectors, dealt to the shards of their lists and packed there."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes = lists.homes(lists.read(batch["embedding"]))
+            shard = lists.shards(homes, batch["fraction"].to_numpy())
+            yield batch.append_column("list", homes).append_column("shard", shard)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("list", "vec_id", "fraction")])
+        offsets = run_offsets(rows["list"].to_numpy())
+        members = (rows[start:stop] for start, stop in zip(offsets, offsets[1:]))
+        packed = [
+            Segment.of(own["vec_id"].to_numpy(), lists.read(own["embedding"])).pack()
+            for own in members
+        ]
+        return rows.select(["shard", "list"]).take(offsets[:-1]).append_column("segment", [packed])
+
+    spread = vectors.withColumn("fraction", _fraction(seed))
+    placed = spread.mapInArrow(place, f"{spread.schema.toDDL()}, list long, shard long")
+    return stage(placed.groupBy("shard").applyInArrow(pack, _SEGMENTS), "index")
+
+
 def _routed(lists: Lists, asking: DataFrame) -> DataFrame:
     """Each query once for each ``shard`` that it has to visit, with the ``lists`` to read there.
 

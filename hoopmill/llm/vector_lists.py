@@ -1,6 +1,7 @@
 """The small model behind a vector index: a random rotation, and centroids that define its lists."""
 
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,19 @@ class Lists:
     def __len__(self) -> int:
         return len(self.centroids)
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "Lists":
+        """From the rows that :meth:`to_table` gave, in any order."""
+        rows = zip(table["name"].to_pylist(), table["content"].to_pylist())
+        return cls(**{name: np.load(BytesIO(content)) for name, content in rows})
+
+    def to_table(self) -> pa.Table:
+        """The ``name`` of each array, and its ``content`` in NumPy's own format."""
+        files = {name: BytesIO() for name in vars(self)}
+        for name, file in files.items():
+            np.save(file, getattr(self, name))
+        return pa.table({"name": list(files), "content": [f.getvalue() for f in files.values()]})
+
     def read(self, embeddings: pa.Array | pa.ChunkedArray) -> Vectors:
         """A column of finite vectors, none of them zero."""
         return _read(embeddings, self.rotation)

@@ -126,3 +126,21 @@ def test_a_lone_vector_and_an_empty_index_find_nothing(spark):
     one = table(spark, [(0, [1.0, 2.0])])
     for indexed in (one, one.limit(0)):
         assert ann.search(ann.build_index(indexed), one).collect() == []
+
+
+def test_a_saved_index_that_is_extended_finds_old_and_new_vectors(spark, tmp_path):
+    rows = list(enumerate(clustered(300, 20, 6).tolist()))
+    built = ann.build_index(table(spark, rows[:200]))
+    built.save(str(tmp_path / "index"))
+    loaded = ann.VectorIndex.load(spark, str(tmp_path / "index"))
+    assert loaded.lists.to_table() == built.lists.to_table()
+
+    odd = [rows[250], (0, rows[1][1]), (None, [1.0]), (400, None), (401, [0.0])]
+    extended = ann.extend_index(loaded, table(spark, rows[150:] + odd))
+    assert values(extended.ids(), "vec_id") == list(range(300))
+    found = ann.search(extended, table(spark, rows[::30]), effort=EXACT)
+    assert_equal(values(found), nearest(rows[::30], rows, 5))
+
+    assert ann.extend_index(extended, table(spark, rows)) is extended
+    with pytest.raises(ValueError, match="room for 32"):
+        ann.extend_index(extended, table(spark, [(500, [1.0] * 33)]))
