@@ -6,7 +6,7 @@ Every stage but the last returns the columns that it was given. No rows give no
 """
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from hoopmill.llm.corpus import in_fold, spread
 from hoopmill.llm.queries import ENCODING_RANKS, LANGUAGE_TEST_FOLD, read_documents, tokenizer_file
 from hoopmill.sources.scratch import stage
 
+Step = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or too few words in any one learned language.
@@ -53,6 +55,15 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mixing.mix_sources(docs)
 
 
+def balance_source_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """As :func:`balance_sources`, with shares of the very tokens that :func:`tokenize` gives.
+
+    This matters where sources differ in tokens a word, and costs one more encoding of the texts.
+    """
+    ids = bpe.encode("text", bpe.Codec(tokenizer_file(ENCODING_RANKS)))
+    return mixing.mix_sources(docs, tokens=F.size(ids))
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids`` and their number, with the SHA-256 of what they decode to.
 
@@ -79,10 +90,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Step]] = STAGES) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
     docs = spread(read_documents(spark, sf_dir))
-    for name, step in STAGES:
+    for name, step in stages:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
 
@@ -92,8 +103,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--token-quotas", action="store_true", help="mix by tokens, not by words")
     args = parser.parse_args(argv)
-    run(build_session(), args.data).write.parquet(args.output)
+    steps = dict(STAGES) | ({"source_mixing": balance_source_tokens} if args.token_quotas else {})
+    run(build_session(), args.data, list(steps.items())).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -2,13 +2,14 @@
 
 import hashlib
 import re
+from collections import Counter
 from importlib.resources import files
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from hoopmill.llm import definitions, queries
+from hoopmill.llm import definitions, mixing, queries
 from tests.builders import values
 from tests.comparison import connect
 from tests.llm.corpora import ODD, in_order
@@ -47,6 +48,30 @@ def test_the_last_stage_encodes_every_odd_row(spark, documents, library_encoding
     assert set(values(encoded, "position BETWEEN 0 AND 1")) == {True}
 
 
+def test_token_quotas_are_met_to_half_a_document(spark, documents, library_encoding):
+    # Made-up sources with equally many words, which take very different numbers of tokens.
+    words = {"plain": "the", "dense": "qzxjvkwq", None: "3.14"}
+    rows = [(n, f"{word} " * (3 + n % 5), "ww", s) for s, word in words.items() for n in range(60)]
+
+    def sizes(texts):
+        return [(source, len(library_encoding.encode_ordinary(text))) for text, source in texts]
+
+    def totals(sized):
+        return {source: sum(size for own, size in sized if own == source) for source in words}
+
+    docs = documents([*rows, (None, None, "ww", "plain")])
+    mixed = corpus_pipeline.balance_source_tokens(spark, docs, "unused")
+    assert mixed.dtypes == docs.dtypes
+    sized = sizes((text, source) for _, text, _, source in rows)
+    given, drawn = totals(sized), totals(sizes(values(mixed, "text", "source")))
+    exponent = mixing.choose_exponent(Counter(given.values()), mixing.Recipe())
+    assert exponent < 1
+    budget = sum(given.values()) / sum(total**exponent for total in given.values())
+    for source, total in given.items():
+        longest = max(size for own, size in sized if own == source)
+        assert drawn[source] == pytest.approx(budget * total**exponent, abs=(longest + 1) / 2)
+
+
 def test_the_whole_pipeline_gives_no_rows_for_none(spark, small_dir, tmp_path):
     name = "documents.parquet"
     pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
