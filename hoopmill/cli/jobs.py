@@ -266,10 +266,15 @@ def validate(warehouse: Warehouse, args: Namespace) -> None:
         screening.load_admitted_games(warehouse, screened)
 
 
-@_job(option("first_id", type=int), option("last_id", type=int), *OUTPUT)
+@_job(
+    option("first_id", type=int),
+    option("last_id", type=int),
+    option("--rebuild", action="store_true", help="recompute the form of unaffected teams too"),
+    *OUTPUT,
+)
 def purge_teams(warehouse: Warehouse, args: Namespace) -> None:
     """Delete a range of team ids with their games, and recompute team form without them."""
-    deliver(maintenance.purge_teams(warehouse, args.first_id, args.last_id), args)
+    deliver(maintenance.purge_teams(warehouse, args.first_id, args.last_id, args.rebuild), args)
 
 
 @_job(*OUTPUT)

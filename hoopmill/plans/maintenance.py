@@ -13,6 +13,7 @@ from hoopmill.operators.refetch import MAX_GAP_DAYS, game_requests
 from hoopmill.plans import game_changes, typed_fields
 from hoopmill.plans.common import row_counts, stack_tables
 from hoopmill.plans.form_update import catch_up
+from hoopmill.plans.game_history import rebuild_team_stats
 from hoopmill.sources import tables
 from hoopmill.sources.seals import Seal
 from hoopmill.sources.tables import Table
@@ -69,13 +70,16 @@ def plan_backfill(
     return warehouse.replace(tables.BACKFILL_REQUESTS, requests)
 
 
-def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
+def purge_teams(
+    warehouse: Warehouse, first_id: int, last_id: int, rebuild: bool = False
+) -> DataFrame:
     """Delete a range of team ids and their games, and recompute everyone's form without them.
 
     Returns the rows that each of the four tables had, that the range matched, and that it has now.
     The derived tables also take in all other changes of the raw games that they lack. Only the
-    purged teams and their opponents are recomputed, from the first deleted game on. Purging again
-    deletes nothing, so a stopped purge is simply run again.
+    purged teams and their opponents are recomputed, from the first deleted game on, unless
+    ``rebuild`` asks for all of ``team_stats`` afresh. Purging again deletes nothing, so a stopped
+    purge is simply run again.
     """
     team, home, away = (
         F.col(name).between(first_id, last_id)
@@ -99,8 +103,14 @@ def purge_teams(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
         partial(warehouse.delete, tables.TEAMS, team),
         partial(_delete_raw_games, warehouse, home | away),
     )
-    followers = {tables.TEAM_STATS, *filter(warehouse.has, game_changes.FOLLOWERS)}
-    run_together(warehouse.spark, *[partial(catch_up, warehouse, table) for table in followers])
+    if warehouse.has(tables.GAMES):
+        catch_up(warehouse, tables.GAMES)
+    if rebuild:
+        rebuild_team_stats(warehouse)
+    else:
+        catch_up(warehouse, tables.TEAM_STATS)
+    if warehouse.has(tables.TEAM_FORM):
+        catch_up(warehouse, tables.TEAM_FORM)
     game_changes.discard_seen(warehouse)
 
     sizes = row_counts({table.name: warehouse.read(table) for table in matches})

@@ -205,7 +205,8 @@ def purge_invalid_teams(
     spark: SparkSession, data_dir: str, first_id: int = FIRST_GUEST_ID, last_id: int = LAST_GUEST_ID
 ) -> DataFrame:
     """What purging a range of team ids, by default the guest sides', does to the four tables."""
-    return maintenance.purge_teams(_with_game_tables(spark, data_dir), first_id, last_id)
+    warehouse = _with_game_tables(spark, data_dir)
+    return maintenance.purge_teams(warehouse, first_id, last_id, rebuild=True)
 
 
 def purged_team_stats(

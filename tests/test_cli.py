@@ -46,9 +46,12 @@ def test_from_nothing_to_a_dashboard(spark, warehouse, run, small_dir, tmp_path,
         "migrate",
         "backfill-fields --seasons-per-commit 2",
         "build-complete-games",
+        "build-playoff-form",
+        "plan-backfill --as-of 2025-02-03",
         "update-form",
         "build --only player_shooting_zones",
         "reconcile",
+        "build --changed",
         "forecast-awards 2024-25",
         f"publish --snapshot {tmp_path}/snapshot",
     ]
