@@ -7,7 +7,7 @@ against which the other probed lists are tested, all at once and in whichever sh
 How many lists it takes depends on the vectors: a few if they cluster, most if they do not. So the
 number is measured, from where the exact neighbours of a sample of the queries lie.
 
-An index can be saved as two plain tables, searched by later jobs and extended by new batches.
+An index can be saved as two plain tables, which later jobs search, extend and shrink.
 """
 
 import math
@@ -32,6 +32,7 @@ _SAMPLE_ROWS_PER_LIST = 32
 _LEAST_SHARDS = 16
 _FIRST_ROUND_SHARE = 1 / 8
 _ROUTED_AT_ONCE = 512
+_PLACE = ["shard", "list"]
 _SEGMENTS = "shard long, list long, segment array<binary>"
 _STOPS = "array<struct<list: long, first_shard: long, last_shard: long>>"
 
@@ -56,14 +57,18 @@ class VectorIndex:
         model.coalesce(1).write.parquet(f"{folder}/lists")
 
     def ids(self) -> DataFrame:
-        """The ``vec_id`` of every indexed vector."""
+        """The ``shard``, ``list`` and ``vec_id`` of every indexed vector."""
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int64)
-                yield pa.record_batch({"vec_id": ids})
+                ids = [np.frombuffer(cell, np.int64) for cell in batch["ids"].to_pylist()]
+                yield batch.set_column(2, "ids", pa.array(ids, pa.list_(pa.int64())))
 
-        return self.segments.selectExpr("segment[0] AS ids").mapInArrow(unpack, "vec_id long")
+        return (
+            self.segments.selectExpr(*_PLACE, "segment[0] AS ids")
+            .mapInArrow(unpack, "shard long, list long, ids array<long>")
+            .selectExpr(*_PLACE, "explode(ids) AS vec_id")
+        )
 
 
 @dataclass(frozen=True)
@@ -128,6 +133,31 @@ def extend_index(index: VectorIndex, embeddings: DataFrame, seed: int = 0) -> Ve
     return VectorIndex(index.lists, index.segments.union(_segments(index.lists, vectors, seed)))
 
 
+def shrink_index(index: VectorIndex, unwanted: DataFrame) -> VectorIndex:
+    """The index without the vectors of any ``vec_id`` of ``unwanted``, as after a dedup.
+
+    They are cut out of their segments, so a search still gets its ``k`` rows and an id can be added
+    again with a new vector. No other vector is rotated or dealt again. Null, repeated and unknown
+    ids and other columns are ignored, and an index that loses every vector finds nothing.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (packed, ids) in enumerate(zip(batch["segment"], batch["gone"])):
+                segment = Segment.unpack(packed)
+                kept = ~np.isin(segment.ids, ids.values.to_numpy())
+                if kept.any():
+                    rest = pa.array([segment.only(kept).pack()])
+                    yield batch.select(_PLACE).slice(row, 1).append_column("segment", rest)
+
+    ids = unwanted.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
+    found = index.ids().join(ids, "vec_id", "left_semi")
+    gone = stage(found.groupBy(*_PLACE).agg(F.collect_set("vec_id").alias("gone")), "gone")
+    untouched = index.segments.join(gone, _PLACE, "left_anti")
+    shrunk = index.segments.join(gone, _PLACE).mapInArrow(cut, _SEGMENTS)
+    return VectorIndex(index.lists, stage(untouched.unionByName(shrunk), "index"))
+
+
 def search(
     index: VectorIndex,
     queries: DataFrame,

@@ -47,10 +47,7 @@ class Segment:
         values = vectors.values
         if (values.astype(np.float32) == values).all():
             values = values.astype(np.float32)
-        _, kind = distinct(binary_array(values.ravel(), values.shape[1] * np.arange(len(ids) + 1)))
-        copies = np.empty(len(ids), np.int32)
-        copies[np.argsort(kind, kind="stable")] = ranges(0, np.bincount(kind))
-        return cls(ids, copies, vectors.column_blocks(), values, vectors.norms)
+        return cls(ids, _earlier_copies(values), vectors.column_blocks(), values, vectors.norms)
 
     @classmethod
     def unpack(cls, packed: pa.ListScalar) -> "Segment":
@@ -70,6 +67,11 @@ class Segment:
         """The bytes of each array, so that a segment is one row of a table."""
         return [array.tobytes() for array in vars(self).values()]
 
+    def only(self, kept: np.ndarray) -> "Segment":
+        """The vectors that a mask keeps, at least one. Their copies are counted afresh."""
+        values, columns = self.values[kept], self.columns[:, kept]
+        return Segment(self.ids[kept], _earlier_copies(values), columns, values, self.norms[kept])
+
 
 class Scan:
     """The ``k`` best neighbours of some queries among the segments that they have visited.
@@ -175,3 +177,11 @@ def critical_shares(blocks: int, significance: float) -> np.ndarray:
         tails = np.exp(log_density - log_density.max())[::-1].cumsum()
         shares[read - 1] -= np.searchsorted(tails, significance * tails[-1]) / _QUANTILE_CELLS
     return shares
+
+
+def _earlier_copies(values: np.ndarray) -> np.ndarray:
+    count, width = values.shape
+    _, kind = distinct(binary_array(values.ravel(), width * np.arange(count + 1)))
+    copies = np.empty(count, np.int32)
+    copies[np.argsort(kind, kind="stable")] = ranges(0, np.bincount(kind))
+    return copies

@@ -112,6 +112,20 @@ def bucket_gains(docs: DataFrame, target: DataFrame, features: Features = Featur
     return np.floor(_UNITS_PER_NAT * np.log(ratios)).astype(np.int32)
 
 
+def distance_from_target(
+    docs: DataFrame, target: DataFrame, features: Features = Features()
+) -> float:
+    """The Kullback-Leibler divergence, in nats, of the target's bucket shares from the texts'.
+
+    How much lower it is for a draw than for the corpus tells what the draw has gained, without
+    training a model. Shares are add-one, so compare only sets that have many features a bucket.
+    Null texts and other columns are ignored, repeated rows each count, and no rows are uniform.
+    """
+    wanted, present = (_bucket_counts(rows, features) + 1 for rows in (target, docs))
+    wanted, present = wanted / wanted.sum(), present / present.sum()
+    return float(wanted @ np.log(wanted / present))
+
+
 def checksums(strings: pa.Array) -> np.ndarray:
     """The CRC-32 of each string. The short ones advance together, a byte at a time."""
     data, edges = byte_layout(strings)

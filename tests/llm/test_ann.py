@@ -144,3 +144,23 @@ def test_a_saved_index_that_is_extended_finds_old_and_new_vectors(spark, tmp_pat
     assert ann.extend_index(extended, table(spark, rows)) is extended
     with pytest.raises(ValueError, match="room for 32"):
         ann.extend_index(extended, table(spark, [(500, [1.0] * 33)]))
+
+
+def test_a_shrunk_index_finds_the_rest_and_takes_an_id_again(spark):
+    rows = list(enumerate(clustered(200, 20, 6).tolist()))
+    # A scan skips all but the first few of equal vectors, so later ones have to move up.
+    rows += [(vec_id, rows[0][1]) for vec_id in range(200, 400)]
+    gone = {*range(1, 200, 3), *range(200, 390)}
+    unwanted = table(spark, [(vec_id, None) for vec_id in (*gone, 1, 999, None)])
+    shrunk = ann.shrink_index(ann.build_index(table(spark, rows)), unwanted)
+
+    moved = (1, rows[30][1])
+    kept = sorted([moved, *(row for row in rows if row[0] not in gone)])
+    index = ann.extend_index(shrunk, table(spark, [moved]))
+    assert values(index.ids(), "vec_id") == [vec_id for vec_id, _ in kept]
+    found = ann.search(index, table(spark, rows[:200:30]), effort=EXACT)
+    assert_equal(values(found), nearest(rows[:200:30], kept, 5))
+
+    assert ann.shrink_index(index, unwanted.limit(0)).ids().count() == len(kept)
+    emptied = ann.shrink_index(index, index.ids())
+    assert ann.search(emptied, table(spark, rows[:1])).collect() == []

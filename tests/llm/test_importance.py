@@ -113,3 +113,25 @@ def test_settings_out_of_range_are_refused(spark):
     ):
         with pytest.raises(ValueError, match="must be"):
             make()
+
+
+def test_a_draw_lies_nearer_to_the_target_than_the_corpus(spark):
+    features, choose = Features(buckets=256), random.Random(0).choices
+
+    def text(stem):
+        return " ".join(f"{stem}{number}" for number in choose(range(40), k=100))
+
+    def shares(rows):
+        counts = Counter(bucket for _, own in rows for bucket in buckets(own, features)[1])
+        return [(counts[bucket] + 1) / (counts.total() + 256) for bucket in range(256)]
+
+    rows = [(n, text("like" if n % 4 == 0 else "other")) for n in range(200)] + [(None, None)]
+    wanted = [(n, text("like")) for n in range(50)]
+    schema = "doc_id long, text string"
+    docs, target = (spark.createDataFrame(own, schema) for own in (rows, wanted))
+    before = importance.distance_from_target(docs, target, features)
+    terms = [p * math.log(p / q) for p, q in zip(shares(wanted), shares(rows))]
+    assert before == pytest.approx(sum(terms))
+    drawn = importance.resample(docs, target, features=features)
+    assert importance.distance_from_target(drawn, target, features) < before / 2
+    assert importance.distance_from_target(docs.limit(0), target.limit(0)) == 0
