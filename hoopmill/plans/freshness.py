@@ -24,7 +24,8 @@ class State:
     @classmethod
     def of(cls, warehouse: Warehouse, table: Table) -> "State":
         """The state as it is now. Take it before reading the rows."""
-        return cls(warehouse.version_number(table), warehouse.season_stamps(table))
+        stamps = warehouse.season_stamps(table) if warehouse.has(table) else {}
+        return cls(warehouse.version_number(table), stamps)
 
     def at(self, season: str) -> int | str | None:
         """A value that changes whenever the season's rows do."""
