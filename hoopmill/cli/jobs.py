@@ -32,10 +32,12 @@ from hoopmill.plans import (
     loads,
     maintenance,
     publishing,
+    purge_archive,
     reconciliation,
     refresh,
     screening,
     typed_fields,
+    upkeep,
 )
 from hoopmill.plans.common import row_counts
 from hoopmill.plans.gate import enforce_gate
@@ -76,6 +78,7 @@ _SOURCE = option("--source", metavar="FOLDER", help="where to read tables the wa
 _FORMAT = option("--format", choices=FORMATS, default="parquet", help="of the input files")
 _LANDING = option("--landing", required=True, metavar="PATH", help="the landed responses")
 _SEASONS = option("--seasons", nargs="+", metavar="SEASON", help="default: all")
+_ID_RANGE = (option("first_id", type=int), option("last_id", type=int))
 _WINNERS = option("--winners", required=True, metavar="PATH", help="the list of award winners")
 
 
@@ -267,14 +270,39 @@ def validate(warehouse: Warehouse, args: Namespace) -> None:
 
 
 @_job(
-    option("first_id", type=int),
-    option("last_id", type=int),
+    *_ID_RANGE,
+    option("--dry-run", action="store_true", help="only show the records that would change"),
     option("--rebuild", action="store_true", help="recompute the form of unaffected teams too"),
     *OUTPUT,
 )
 def purge_teams(warehouse: Warehouse, args: Namespace) -> None:
     """Delete a range of team ids with their games, and recompute team form without them."""
-    deliver(maintenance.purge_teams(warehouse, args.first_id, args.last_id, args.rebuild), args)
+    if args.dry_run:
+        impact = maintenance.preview_purge(warehouse, args.first_id, args.last_id)
+        deliver(impact.orderBy("is_purged", "is_active", "games_deleted", ascending=False), args)
+    else:
+        deliver(maintenance.purge_teams(warehouse, args.first_id, args.last_id, args.rebuild), args)
+
+
+@_job(*_ID_RANGE, *OUTPUT)
+def restore_teams(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring back purged teams with their games, and recompute team form with them."""
+    deliver(purge_archive.restore_teams(warehouse, args.first_id, args.last_id), args)
+
+
+@_job(option("--require-current", action="store_true", help="fail if any is behind"), *OUTPUT)
+def status(warehouse: Warehouse, args: Namespace) -> None:
+    """Tell which derived tables are behind their inputs, and in which seasons."""
+    found = upkeep.arrears(warehouse)
+    deliver(upkeep.report(warehouse.spark, found), args)
+    if args.require_current and (due := upkeep.behind(found)):
+        raise JobFailed(f"not current: {', '.join(table.name for table in due)}")
+
+
+@_job(*OUTPUT)
+def catch_up(warehouse: Warehouse, args: Namespace) -> None:
+    """Update every derived table that is behind its inputs, and leave the others alone."""
+    deliver(upkeep.report(warehouse.spark, upkeep.catch_up_all(warehouse)), args)
 
 
 @_job(*OUTPUT)

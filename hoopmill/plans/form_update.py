@@ -90,8 +90,7 @@ def catch_up(warehouse: Warehouse, follower: Table) -> DataFrame:
         warehouse.replace(follower, derive_from_raw_games(follower, raw_games), mark=backlog.mark)
         return raw_games
 
-    # Only the box scores depend on a game's source rows.
-    changes = backlog.changes.where("true" if follower is tables.TEAM_FORM else "result_changed")
+    changes = game_changes.concerning(follower, backlog.changes)
     if not backlog.is_current:
         recompute = _changed_games if follower is tables.GAMES else partial(_changed_form, follower)
         rows, replaced = recompute(warehouse, changes)

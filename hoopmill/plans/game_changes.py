@@ -81,6 +81,11 @@ def backlog(warehouse: Warehouse, follower: Table) -> Backlog:
     return Backlog(changes, reached == warehouse.version_number(tables.RAW_GAMES), mark)
 
 
+def concerning(follower: Table, changes: DataFrame) -> DataFrame:
+    """The notes that can change a follower. Only the box scores depend on a game's source rows."""
+    return changes if follower is tables.TEAM_FORM else changes.where("result_changed")
+
+
 def discard_seen(warehouse: Warehouse) -> None:
     """Drop the notes that no follower needs. If a load adds one meanwhile, the next run does it."""
     raw_version = warehouse.version_number(tables.RAW_GAMES)

@@ -21,7 +21,7 @@ from hoopmill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _SCORE_CHANGED = "new.home_score <> old.home_score OR new.away_score <> old.away_score"
-_GAME_RECORDS = (tables.RAW_GAMES, tables.RAW_PLAYOFF_GAMES)
+GAME_RECORDS = (tables.RAW_GAMES, tables.RAW_PLAYOFF_GAMES)
 
 
 def derive_from_raw_games(table: Table, raw_games: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def rebuild_complete_games(warehouse: Warehouse) -> DataFrame:
 
     The log rows of games that cannot be paired replace ``unpaired_playoff_rows``.
     """
-    mark = freshness.lag(warehouse, tables.COMPLETE_GAMES, _GAME_RECORDS).mark_after()
-    raw_games, playoff_games = map(warehouse.read, _GAME_RECORDS)
+    mark = freshness.lag(warehouse, tables.COMPLETE_GAMES, GAME_RECORDS).mark_after()
+    raw_games, playoff_games = map(warehouse.read, GAME_RECORDS)
     logged = materialize(logged_games(playoff_games))
     warehouse.replace_all(
         {
@@ -100,10 +100,11 @@ def rebuild_playoff_form(warehouse: Warehouse) -> DataFrame:
 
     A game and its log can name different seasons, so a change in any season calls for that rebuild.
     """
-    if freshness.lag(warehouse, tables.COMPLETE_GAMES, _GAME_RECORDS).seasons != []:
+    mark = freshness.lag(warehouse, tables.PLAYOFF_FORM, GAME_RECORDS).mark_after()
+    if freshness.lag(warehouse, tables.COMPLETE_GAMES, GAME_RECORDS).seasons != []:
         rebuild_complete_games(warehouse)
     games = warehouse.read(tables.COMPLETE_GAMES)
-    return warehouse.replace(tables.PLAYOFF_FORM, playoff_form(games))
+    return warehouse.replace(tables.PLAYOFF_FORM, playoff_form(games), mark=mark)
 
 
 def refresh_game_history(warehouse: Warehouse, payloads: DataFrame) -> dict[str, int]:

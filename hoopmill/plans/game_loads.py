@@ -21,7 +21,7 @@ from hoopmill.sources.warehouse import Warehouse
 # Adds ``window_start`` and ``window_end`` to rows that have a season and a fetch time.
 AddWindow = Callable[[DataFrame], DataFrame]
 
-_FETCH_ORDER = ("ingested_at", "payload_id")
+FETCH_ORDER = ("ingested_at", "payload_id")
 _FIRST_FETCH = {"first_fetched_at": "timestamp_ntz", "first_payload_id": "bigint"}
 _NOT_EARLIER = "struct(new.ingested_at, new.payload_id) >= struct(old.ingested_at, old.payload_id)"
 
@@ -192,4 +192,4 @@ def written_games(stored: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def _settle(versions: DataFrame, *first_order: str) -> DataFrame:
     fixed = (*TRACKED_GAMES.fixed, *_FIRST_FETCH)
-    return collapse(versions, TRACKED_GAMES.key, _FETCH_ORDER, fixed, first_order)
+    return collapse(versions, TRACKED_GAMES.key, FETCH_ORDER, fixed, first_order)

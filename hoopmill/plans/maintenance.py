@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hoopmill.concurrency import run_together
 from hoopmill.operators.completeness import MAX_MISSING, missing_values
+from hoopmill.operators.purging import has_side_in_range, purge_impact
 from hoopmill.operators.refetch import MAX_GAP_DAYS, game_requests
-from hoopmill.plans import game_changes, typed_fields
+from hoopmill.plans import game_changes, purge_archive, typed_fields
 from hoopmill.plans.common import row_counts, stack_tables
 from hoopmill.plans.form_update import catch_up
 from hoopmill.plans.game_history import rebuild_team_stats
@@ -70,6 +71,12 @@ def plan_backfill(
     return warehouse.replace(tables.BACKFILL_REQUESTS, requests)
 
 
+def preview_purge(warehouse: Warehouse, first_id: int, last_id: int) -> DataFrame:
+    """The records that :func:`purge_teams` would change. Nothing is written."""
+    raw_games, teams = warehouse.read(tables.RAW_GAMES), warehouse.read(tables.TEAMS)
+    return purge_impact(raw_games, teams, first_id, last_id)
+
+
 def purge_teams(
     warehouse: Warehouse, first_id: int, last_id: int, rebuild: bool = False
 ) -> DataFrame:
@@ -79,16 +86,13 @@ def purge_teams(
     The derived tables also take in all other changes of the raw games that they lack. Only the
     purged teams and their opponents are recomputed, from the first deleted game on, unless
     ``rebuild`` asks for all of ``team_stats`` afresh. Purging again deletes nothing, so a stopped
-    purge is simply run again.
+    purge is simply run again. The teams and raw games go to the :mod:`.purge_archive` first.
     """
-    team, home, away = (
-        F.col(name).between(first_id, last_id)
-        for name in ("team_id", "home_team_id", "away_team_id")
-    )
+    team, game = F.col("team_id").between(first_id, last_id), has_side_in_range(first_id, last_id)
     matches = {
         tables.TEAMS: team,
-        tables.RAW_GAMES: home | away,
-        tables.GAMES: home | away,
+        tables.RAW_GAMES: game,
+        tables.GAMES: game,
         tables.TEAM_STATS: team,
     }
     before = {
@@ -98,10 +102,11 @@ def purge_teams(
         for table, match in matches.items()
     }
 
+    purge_archive.set_aside(warehouse, first_id, last_id)
     run_together(
         warehouse.spark,
         partial(warehouse.delete, tables.TEAMS, team),
-        partial(_delete_raw_games, warehouse, home | away),
+        partial(_delete_raw_games, warehouse, game),
     )
     if warehouse.has(tables.GAMES):
         catch_up(warehouse, tables.GAMES)

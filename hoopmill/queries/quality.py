@@ -21,10 +21,12 @@ from hoopmill.plans import (
     run_log,
     screening,
     typed_fields,
+    upkeep,
 )
-from hoopmill.plans.analytics import build_analytics
+from hoopmill.plans.analytics import INPUTS, build_analytics
 from hoopmill.plans.common import stack_tables
 from hoopmill.plans.gate import enforce_gate
+from hoopmill.plans.loads import load_standings
 from hoopmill.sources import tables
 from hoopmill.sources.warehouse import Warehouse, read_table
 
@@ -201,6 +203,13 @@ def filter_valid_teams(
     return _screen(spark, data_dir, (first_id, last_id))
 
 
+def purge_impact(
+    spark: SparkSession, data_dir: str, first_id: int = FIRST_GUEST_ID, last_id: int = LAST_GUEST_ID
+) -> DataFrame:
+    """Each team-season that a purge would change, with its record before and after."""
+    return maintenance.preview_purge(Warehouse.scratch(spark, data_dir), first_id, last_id)
+
+
 def purge_invalid_teams(
     spark: SparkSession, data_dir: str, first_id: int = FIRST_GUEST_ID, last_id: int = LAST_GUEST_ID
 ) -> DataFrame:
@@ -219,6 +228,18 @@ def purged_team_stats(
     return warehouse.read(tables.TEAM_STATS)
 
 
+def outdated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The derived tables and seasons that loading the landed games and standings leaves behind."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    payloads = read_table(spark, data_dir, tables.API_PAYLOADS)
+    maintenance.import_tables(warehouse, {tables.RAW_GAMES}.union(*INPUTS.values()))
+    builds = (game_history.rebuild_game_tables, build_analytics)
+    run_together(spark, *[partial(build, warehouse) for build in builds])
+    loads = (game_loads.load_games, load_standings)
+    run_together(spark, *[partial(load, warehouse, payloads) for load in loads])
+    return upkeep.report(spark, upkeep.arrears(warehouse))
+
+
 def reconcile_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stale in the five derived tables after loads that left them alone, once mended."""
     warehouse = Warehouse.scratch(spark, data_dir)

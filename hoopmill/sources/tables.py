@@ -578,6 +578,14 @@ UNPAIRED_PLAYOFF_ROWS = Table(
 
 REJECTED_WINNERS = replace(MVP_WINNERS, name="rejected_winners")
 
+PURGED_TEAMS = replace(
+    TEAMS, name="purged_teams", columns={**TEAMS.columns, "was_listed": "boolean"}
+)
+
+PURGED_GAMES = replace(
+    RAW_GAMES, name="purged_games", columns={**RAW_GAMES.columns, "payload_id": "bigint"}
+)
+
 CONSTRAINT_VIOLATIONS = Table(
     "constraint_violations",
     {

@@ -37,7 +37,9 @@ def test_from_nothing_to_a_dashboard(spark, warehouse, run, small_dir, tmp_path,
         "process-games",
         f"update-form {landing}",
         "build-form",
+        "purge-teams 9000000001 9000000018 --dry-run",
         "purge-teams 9000000001 9000000018",
+        "restore-teams 9000000001 9000000003",
         *[f"load {table} {landing}" for table in ("standings", "player-seasons", "shot-zones")],
         "correct-winners",
         f"add-winners {winners}",
