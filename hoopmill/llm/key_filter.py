@@ -1,82 +1,5 @@
-"""A Bloom filter that keeps wide rows out of a shuffle when only a few of them have a partner.
+"""The Bloom filter that keeps texts out of shuffles. Stored tables use the same one."""
 
-A join of texts with a list of ids shuffles every text, unless the list is small enough to be
-broadcast whole. Ten bits for each id tell nearly all other rows apart right at the scan. The filter
-is a table of 4 KB bitmaps, built and probed by built-in functions; a key's bits all lie in one of
-them. It errs only by letting a row through, so an exact join has to follow.
-"""
+from hoopmill.sources.key_filter import DEFAULT_MAX_BYTES, MAX_BYTES_SETTING, KeyFilter
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from hoopmill.sources.scratch import stage
-
-MAX_BYTES_SETTING = "spark.hoopmill.maxKeyFilterBytes"
-DEFAULT_MAX_BYTES = 128 << 20
-
-_BLOCK_BITS = 1 << 15
-_PROBES = 4
-# One foreign key in 85 passes at ten bits a key, and three in ten pass at three bits.
-_BITS_PER_KEY, _LEAST_BITS_PER_KEY = 10, 3
-
-
-@dataclass(frozen=True)
-class KeyFilter:
-    """The ``bitmaps`` that have a key, of so many ``blocks``; without any, every row passes."""
-
-    bitmaps: DataFrame | None = None
-    blocks: int = 0
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: Column | str) -> "KeyFilter":
-        """The filter of a column of whole numbers, among which null counts as one more.
-
-        ``rows`` are read twice. The filter stays within ``spark.hoopmill.maxKeyFilterBytes``, and
-        is left out if the rows are too many to be told apart in that space.
-        """
-        limit = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-        count = rows.count()
-        blocks = min(count * _BITS_PER_KEY // _BLOCK_BITS + 1, 8 * limit // _BLOCK_BITS)
-        if blocks * _BLOCK_BITS <= count * _LEAST_BITS_PER_KEY:
-            return cls()
-        bitmaps = (
-            rows.select(_block(key, blocks).alias("_block"), F.explode(F.array(*_places(key))))
-            .groupBy("_block")
-            .agg(F.bitmap_construct_agg("col").alias("_bitmap"))
-        )
-        return cls(stage(bitmaps, "filter"), blocks)
-
-    def candidates(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """All rows whose key is in the filter and a few others, without a shuffle."""
-        return rows if self.bitmaps is None else self._probe(rows, key, "left_semi")
-
-    def strangers(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """The rows that are no :meth:`candidates`, whose key is certainly not in the filter."""
-        return rows.limit(0) if self.bitmaps is None else self._probe(rows, key, "left_anti")
-
-    def _probe(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
-        tests = [self.bitmaps["_block"] == _block(key, self.blocks)]
-        tests += [_is_set(self.bitmaps["_bitmap"], place) for place in _places(key)]
-        return rows.join(F.broadcast(self.bitmaps), reduce(and_, tests), how)
-
-
-def _hash(key: Column | str, number: int, modulus: int) -> Column:
-    value = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(F.lit(number), value.cast("long")), F.lit(modulus))
-
-
-def _block(key: Column | str, blocks: int) -> Column:
-    return _hash(key, _PROBES, blocks)
-
-
-def _places(key: Column | str) -> list[Column]:
-    return [_hash(key, probe, _BLOCK_BITS).cast("int") for probe in range(_PROBES)]
-
-
-def _is_set(bitmap: Column, place: Column) -> Column:
-    byte = F.substring(bitmap, F.shiftright(place, 3) + 1, 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1
+__all__ = ["DEFAULT_MAX_BYTES", "MAX_BYTES_SETTING", "KeyFilter"]

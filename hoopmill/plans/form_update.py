@@ -18,7 +18,7 @@ from hoopmill.operators.keys import LEAGUE_SEASON, TEAM_SEASON
 from hoopmill.plans import game_changes, game_loads
 from hoopmill.plans.game_history import derive_from_raw_games
 from hoopmill.sources import tables
-from hoopmill.sources.increments import seasons_of
+from hoopmill.sources.increments import Keys, seasons_of
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
@@ -110,7 +110,8 @@ def _changed_form(
     """The form on the days that the changes can reach, and those days."""
     days = _days_at_stake(warehouse, changes)
     games = appearances(warehouse.read(tables.RAW_GAMES, seasons_of(days)))
-    own = games.join(days, TEAM_SEASON, "left_semi").withColumnRenamed("team_id", "own")
+    team_seasons = Keys(days.select(*TEAM_SEASON).distinct())
+    own = team_seasons.matches(games).withColumnRenamed("team_id", "own")
     if table is tables.TEAM_FORM:
         rows = form.complete_form(materialize(own), only="own")
     else:
@@ -127,17 +128,20 @@ def _days_at_stake(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     noted = _game_days(changes)
     first_changes = noted.groupBy(*TEAM_SEASON).agg(F.expr("min(stat_date) AS first_change"))
     later = (
-        _game_days(warehouse.read(tables.RAW_GAMES, seasons_of(changes)))
+        Keys(first_changes.select(*TEAM_SEASON))
+        .candidates(_game_days(warehouse.read(tables.RAW_GAMES, seasons_of(changes))))
+        .distinct()
         .join(first_changes, TEAM_SEASON)
         .where("stat_date > first_change")
     )
-    own = materialize(noted.unionByName(later.drop("first_change")))
-    rivals = _game_days(warehouse.read(tables.RAW_GAMES).where(_within_spans(own)))
-    return materialize(own.unionByName(rivals.join(own, _TEAM_DAY, "left_semi")).distinct())
+    own = materialize(noted.distinct().unionByName(later.drop("first_change")))
+    nearby = _game_days(warehouse.read(tables.RAW_GAMES).where(_within_spans(own)))
+    rivals = Keys(own.select(*_TEAM_DAY)).matches(nearby)
+    return materialize(own.unionByName(rivals).distinct())
 
 
 def _game_days(games: DataFrame) -> DataFrame:
-    return appearances(games).selectExpr("team_id", "game_date AS stat_date", "season").distinct()
+    return appearances(games).selectExpr("team_id", "game_date AS stat_date", "season")
 
 
 def _within_spans(days: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from hoopmill.operators.merge import collapse, upsert
 from hoopmill.plans import game_changes
 from hoopmill.plans.common import responses_of
 from hoopmill.sources import tables
-from hoopmill.sources.scratch import materialize
+from hoopmill.sources.scratch import materialize, stage
 from hoopmill.sources.warehouse import Warehouse
 
 # Adds ``window_start`` and ``window_end`` to rows that have a season and a fetch time.
@@ -141,24 +141,29 @@ def store_games(
 ) -> GameLoad:
     """Upsert those of the :func:`windowed_games` that lie in their window."""
     before = warehouse.read(TRACKED_GAMES)
-    merge_games(warehouse, latest_fetches(fetched.where("in_window")))
+    merge_games(warehouse, tracked_fetches(fetched.where("in_window")))
     stored = warehouse.read(tables.RAW_GAMES)
     return GameLoad(game_payloads(payloads), fetched, before, stored, seasons)
 
 
-def latest_fetches(paired: DataFrame) -> DataFrame:
-    """One row of :data:`TRACKED_GAMES` per game: its last fetch, with the first's fixed columns."""
+def tracked_fetches(paired: DataFrame) -> DataFrame:
+    """Each fetch of a game as a row of :data:`TRACKED_GAMES`."""
     tracked = paired.selectExpr(
         "*",
         "fetched_at AS ingested_at",
         "fetched_at AS first_fetched_at",
         "payload_id AS first_payload_id",
     )
-    return _settle(tracked.selectExpr(*TRACKED_GAMES.columns), *_FIRST_FETCH)
+    return tracked.selectExpr(*TRACKED_GAMES.columns)
+
+
+def latest_fetches(paired: DataFrame) -> DataFrame:
+    """One row of :data:`TRACKED_GAMES` per game: its last fetch, with the first's fixed columns."""
+    return _settle(tracked_fetches(paired), *_FIRST_FETCH)
 
 
 def merge_games(warehouse: Warehouse, fetches: DataFrame, provisional: bool = False) -> None:
-    """Merge :func:`latest_fetches` into ``raw_games``. The latest fetch decides scores and status.
+    """Merge :func:`tracked_fetches` into ``raw_games``. The latest fetch decides scores and status.
 
     A load never changes a known game's fixed columns, and settles those of a new one. A stream sees
     fetches in any order, so the ones that it writes are ``provisional``: they give way to an
@@ -171,17 +176,17 @@ def merge_games(warehouse: Warehouse, fetches: DataFrame, provisional: bool = Fa
     def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         known = stored.withColumn("yields", F.lit(False))
         both = known.unionByName(incoming.withColumn("yields", F.lit(not provisional)))
-        return _settle(both, "yields", *_FIRST_FETCH)
+        return _settle(both, "yields", *_FIRST_FETCH, *FETCH_ORDER)
 
     if not provisional:
         unset = {name: F.lit(None).cast(kind) for name, kind in _FIRST_FETCH.items()}
         fetches = fetches.withColumns(unset)
-    mark = None
+    fetches, mark = stage(fetches, "fetches"), None
     if game_changes.is_followed(warehouse):
-        fetches = materialize(fetches)
-        known = materialize(warehouse.read_matching(TRACKED_GAMES, fetches, TRACKED_GAMES.key))
-        mark = game_changes.note(warehouse, changed_games(known, merge(known, fetches)))
-    warehouse.update(TRACKED_GAMES, fetches, merge, mark)
+        known = warehouse.read_matching(TRACKED_GAMES, fetches, TRACKED_GAMES.key, _digested)
+        known = stage(known, "known")
+        mark = game_changes.note(warehouse, changed_games(known, merge(known, _digested(fetches))))
+    warehouse.update(TRACKED_GAMES, fetches, merge, mark, is_staged=True)
 
 
 def written_games(stored: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -190,6 +195,11 @@ def written_games(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     return merged.where("action IN ('inserted', 'updated')").drop(*TRACKED_GAMES.optional)
 
 
+def _digested(games: DataFrame) -> DataFrame:
+    """Games with a hash for their source rows, which is all that telling a change needs."""
+    return games.withColumn("raw_data", F.xxhash64("raw_data"))
+
+
 def _settle(versions: DataFrame, *first_order: str) -> DataFrame:
     fixed = (*TRACKED_GAMES.fixed, *_FIRST_FETCH)
     return collapse(versions, TRACKED_GAMES.key, FETCH_ORDER, fixed, first_order)

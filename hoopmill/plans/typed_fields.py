@@ -67,14 +67,13 @@ def load(
     The first load copies the whole table in, so it fills the other rows on the way.
     """
     typed, seal = TYPED[table], Seal.of(warehouse, table)
-    is_first = seal.version == 0
 
     def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        rows = merge(stored, new, typed)
-        return filled(table, rows) if is_first else rows
+        return merge(stored, new, typed)
 
-    mark = seal.renewed([] if is_first else unfilled_seasons(warehouse, table))
-    warehouse.update(typed, incoming.withColumn("filled_by", F.lit("load")), merged, mark)
+    mark = seal.renewed([] if seal.version == 0 else unfilled_seasons(warehouse, table))
+    loaded = incoming.withColumn("filled_by", F.lit("load"))
+    warehouse.update(typed, loaded, merged, mark, complete=partial(filled, table))
 
 
 def backfill(

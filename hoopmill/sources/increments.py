@@ -1,10 +1,13 @@
 """Merge an increment into a large table while touching as little of the table as possible."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmill.sources.key_filter import KeyFilter
+from hoopmill.sources.scratch import stage
 from hoopmill.sources.tables import Table
 
 BUCKETS_SETTING = "spark.hoopmill.buckets"
@@ -18,6 +21,41 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Partition = tuple[str, int]
 
 
+class Keys:
+    """Keys to be looked for in a larger table, whose other rows then stay out of any shuffle.
+
+    Few keys are broadcast as they are, and more as a Bloom filter. The table needs all their
+    columns, in the same types. The keys are read several times, so they should be cheap to compute.
+    """
+
+    def __init__(self, keys: DataFrame, count: int | None = None):
+        self._keys, self._digest = keys, F.xxhash64(*keys.columns)
+        self._are_few = (keys.count() if count is None else count) <= MAX_BROADCAST_KEYS
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and possibly a few more, without a shuffle."""
+        return self.matches(rows) if self._are_few else self._filter.candidates(rows, self._digest)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that are no :meth:`candidates`, without a shuffle."""
+        if self._are_few:
+            return self._join(rows, "broadcast", "left_anti")
+        return self._filter.strangers(rows, self._digest)
+
+    def matches(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        if self._are_few:
+            return self._join(rows, "broadcast", "left_semi")
+        return self._join(self.candidates(rows), "merge", "left_semi")
+
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter.of(self._keys, self._digest)
+
+    def _join(self, rows: DataFrame, strategy: str, how: str) -> DataFrame:
+        return rows.join(self._keys.hint(strategy), self._keys.columns, how).select(rows.columns)
+
+
 class Increment:
     """Rows to be matched by ``key`` with those of a partitioned table.
 
@@ -35,8 +73,7 @@ class Increment:
         self.partitions = {(season, bucket) for season, bucket, *_ in found}
         self._seasons = {season for season, _ in self.partitions}
         self._buckets = {bucket for _, bucket in self.partitions}
-        self._is_small = sum(row[2] for row in found) <= MAX_BROADCAST_KEYS
-        self._keys = F.broadcast(rows.select(*key)) if self._is_small else rows.select(*key)
+        self._keys = Keys(rows.select(_typed(table, key)), sum(row[2] for row in found))
         # Parquet's own statistics then skip the files whose ids lie elsewhere.
         ends = [end for row in found for end in row[3:] if end is not None] or [None]
         self._in_range = F.col(key[0]).between(min(ends), max(ends))
@@ -50,19 +87,28 @@ class Increment:
 
     def matches(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        matched = stored.where(self._in_range).join(self._keys, self._key, "left_semi")
-        return matched.select(stored.columns)
+        return self._keys.matches(stored.where(self._in_range))
 
     def matched_partitions(self, stored: DataFrame) -> set[Partition]:
         """The partitions of the :meth:`matches`."""
         return set(map(tuple, self.matches(stored).select(*self._partition).distinct().collect()))
 
     def merge_into(self, stored: DataFrame, merge: Merge) -> DataFrame:
-        """``merge(stored, rows)``. For few rows, only their matches go through its shuffle."""
-        if not self._is_small:
-            return merge(stored, self._rows)
-        merged = merge(self.matches(stored), self._rows).select(stored.columns)
-        return merged.unionByName(stored.join(self._keys, self._key, "left_anti"))
+        """``merge(stored, rows)``. Only stored rows that may match go through its shuffle."""
+        merged = merge(self._keys.candidates(stored), self._rows).select(stored.columns)
+        return merged.unionByName(self._keys.others(stored))
+
+
+def merge_into_copy(given: DataFrame, rows: DataFrame, table: Table, merge: Merge) -> DataFrame:
+    """``merge(given, rows)`` for a table that is being copied in, and so may repeat a key.
+
+    A given row that shares its key with no other row of either side skips the merge's shuffle.
+    """
+    digest = F.xxhash64(*_typed(table, table.key))
+    repeated = given.groupBy(digest.alias("digest")).count().where("count > 1").drop("count")
+    contested = KeyFilter.of(stage(repeated, "repeated").union(rows.select(digest)), "digest")
+    merged = merge(contested.candidates(given, digest), rows).select(given.columns)
+    return merged.unionByName(contested.strangers(given, digest))
 
 
 def bucket_count(spark: SparkSession, table: Table) -> int:
@@ -95,3 +141,7 @@ def in_seasons(rows: DataFrame, seasons: Collection[str] | None) -> DataFrame:
 def seasons_of(rows: DataFrame) -> list[str]:
     """The rows' season labels in order; there is one a year."""
     return sorted(row.season for row in rows.select("season").distinct().collect())
+
+
+def _typed(table: Table, names: Sequence[str]) -> list[Column]:
+    return [F.col(name).cast(table.columns[name]) for name in names]

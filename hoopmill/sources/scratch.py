@@ -7,17 +7,21 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each open Parquet file takes a few MB of a task's memory besides its rows.
+MAX_OPEN_FILES = 32
 
 _setup_lock = threading.Lock()
-# For each session, the tables being staged, and the setting as it was before the first of them.
-_staging: Counter[SparkSession] = Counter()
-_own_setting: dict[SparkSession, str] = {}
+# For each session and setting, the writes that need it, and its value before the first of them.
+_writes: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,27 +55,36 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    with _releasing_shuffles(spark):
+    with _setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task fill several files at once, instead of sorting and spilling its rows by file.
+
+    A task with more than :data:`MAX_OPEN_FILES` files still sorts the rest of its rows.
+    """
+    return _setting(spark, _OPEN_FILES, str(MAX_OPEN_FILES))
+
+
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the session's setting on until the last of the threads that need it is done."""
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the last of the threads that need it is done."""
+    held = spark, name
     with _setup_lock:
-        if spark not in _staging:
-            _own_setting[spark] = spark.conf.get(_RELEASE_SHUFFLES)
-            spark.conf.set(_RELEASE_SHUFFLES, "true")
-        _staging[spark] += 1
+        if held not in _writes:
+            _own_values[held] = spark.conf.get(name)
+            spark.conf.set(name, value)
+        _writes[held] += 1
     try:
         yield
     finally:
         with _setup_lock:
-            _staging[spark] -= 1
-            if _staging[spark] == 0:
-                del _staging[spark]
-                spark.conf.set(_RELEASE_SHUFFLES, _own_setting.pop(spark))
+            _writes[held] -= 1
+            if _writes[held] == 0:
+                del _writes[held]
+                spark.conf.set(name, _own_values.pop(held))
 
 
 def _fallback(spark: SparkSession) -> str:

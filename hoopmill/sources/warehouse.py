@@ -35,10 +35,12 @@ from hoopmill.sources.increments import (
     bucket_of,
     in_seasons,
     is_in_seasons,
+    merge_into_copy,
     seasons_of,
 )
 from hoopmill.sources.inputs import find_input, read_files
-from hoopmill.sources.scratch import materialize, new_folder
+from hoopmill.sources.scratch import new_folder, writing_unsorted
+from hoopmill.sources.scratch import stage as stage_rows
 from hoopmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,10 @@ log = logging.getLogger(__name__)
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _APPEND_ATTEMPTS = 50
 
+# Rows are gathered by bucket before a write if there are more buckets or fewer bytes than this.
+MAX_DIRECT_BUCKETS = 16
+MIN_DIRECT_BYTES = 10 << 20
+
 
 class MigrationNeeded(Exception):
     """A stored table lacks columns that its declaration has."""
@@ -134,17 +140,24 @@ class Warehouse:
         """The table's current rows, or those of some seasons."""
         return self._read(table, self._version(table), seasons)
 
-    def read_matching(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    def read_matching(
+        self,
+        table: Table,
+        rows: DataFrame,
+        by: Sequence[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the columns ``by``.
 
         ``rows`` needs the table's partition columns; partitions that cannot match are not read.
+        ``narrow`` can drop or shorten other columns before any row is shuffled.
         """
         version = self._version(table)
         if not version.is_partitioned:
-            return self._read(table, version).join(rows, list(by), "left_semi")
+            return narrow(self._read(table, version)).join(rows, list(by), "left_semi")
         _require_columns(table, version)
         wanted = Increment(rows, by, table, version.buckets)
-        return wanted.matches(self._scan(table, version.folders_where(wanted.may_match)))
+        return wanted.matches(narrow(self._scan(table, version.folders_where(wanted.may_match))))
 
     def replace(
         self,
@@ -238,17 +251,34 @@ class Warehouse:
         return self._scan(table, added)
 
     def update(
-        self, table: Table, incoming: DataFrame, merge: Merge, mark: str | None = None
+        self,
+        table: Table,
+        incoming: DataFrame,
+        merge: Merge,
+        mark: str | None = None,
+        is_staged: bool = False,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> list[str] | None:
         """Store ``merge(stored, incoming)``, where ``merge`` combines rows with the same key.
 
-        Only the partitions that hold an incoming key are rewritten. Returns their seasons, or None
-        if the whole table was written.
+        Only the partitions that hold an incoming key are rewritten, and stored rows without such a
+        key need not reach ``merge``. Returns the seasons, or None if the whole table was written.
+
+        Args:
+            is_staged: Whether ``incoming`` lies in files already, so that it needs no copy.
+            complete: Applied to all rows if this is the table's first version here.
         """
         version = self._version(table)
-        if version.is_partitioned:
-            incoming = materialize(incoming)
-        staged, seasons = self._stage_merge(table, version, incoming, table.key, merge)
+        is_copy = table.by_season and self.borrows(table)
+        if (version.is_partitioned or is_copy) and not is_staged:
+            incoming = stage_rows(incoming, "incoming")
+
+        def first_rows(given: DataFrame, rows: DataFrame) -> DataFrame:
+            merged = merge_into_copy(given, rows, table, merge) if is_copy else merge(given, rows)
+            return complete(merged)
+
+        combine = merge if version.number > 0 else first_rows
+        staged, seasons = self._stage_merge(table, version, incoming, table.key, combine)
         if staged is not None:
             self._commit(table, staged, mark)
         return seasons
@@ -338,9 +368,13 @@ class Warehouse:
         levels = ["season"] if table.by_season else []
         if buckets > 1:
             levels.append("bucket")
-            # Otherwise every task would leave a small file in every bucket.
-            typed = typed.select("*", bucket_of(table, buckets)).hint("rebalance", *levels)
-        typed.write.partitionBy(*levels).parquet(f"{self._path(table)}/{write}")
+            typed = typed.select("*", bucket_of(table, buckets))
+            if buckets > MAX_DIRECT_BUCKETS or _estimated_bytes(typed) < MIN_DIRECT_BYTES:
+                # Otherwise every task would leave a small file in every bucket.
+                typed = typed.hint("rebalance", *levels)
+        with writing_unsorted(typed.sparkSession):
+            writer = typed.write.partitionBy(*levels)
+            writer.parquet(f"{self._path(table)}/{write}", compression="zstd")
         return self._leaf_folders(table, write, len(levels))
 
     def _leaf_folders(self, table: Table, write: str, depth: int) -> list[str]:
@@ -426,6 +460,10 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return warehouse.read(table)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _load_version(versions: Folder, name: str) -> _Version:
     return _Version(**json.loads(versions.read_text(name)))
 

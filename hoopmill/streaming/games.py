@@ -8,7 +8,7 @@ from hoopmill.operators import form, landing, records
 from hoopmill.operators.games import finished_games, team_games
 from hoopmill.operators.keys import TEAM_SEASON
 from hoopmill.plans.form_update import update_team_stats
-from hoopmill.plans.game_loads import latest_fetches, merge_games
+from hoopmill.plans.game_loads import merge_games, tracked_fetches
 from hoopmill.sources import tables
 from hoopmill.sources.tables import Table
 from hoopmill.sources.warehouse import Warehouse
@@ -85,7 +85,7 @@ def stream_team_form(
 
 def _merge_batch(warehouse: Warehouse, payloads: DataFrame) -> None:
     games = records.paired_games(landing.parse_responses(payloads))
-    merge_games(warehouse, latest_fetches(games), provisional=True)
+    merge_games(warehouse, tracked_fetches(games), provisional=True)
 
 
 def _advance_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
