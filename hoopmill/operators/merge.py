@@ -70,17 +70,20 @@ def upsert(
 
 
 def keep_newest(
-    stored: DataFrame, incoming: DataFrame, table: Table, together: Sequence[str]
+    stored: DataFrame, records: DataFrame, table: Table, together: Sequence[str]
 ) -> DataFrame:
-    """As :func:`upsert` with :data:`NOT_OLDER`, for a table without fixed columns.
+    """Upsert the :func:`latest_records` with :data:`NOT_OLDER`, for a table without fixed columns.
 
     A join would scatter the rows by their whole key. Here those that share the key columns in
-    ``together`` stay next to each other, so values that they repeat are stored once.
+    ``together`` stay next to each other, so values that they repeat are shuffled and stored once.
     """
+    landed = records.withColumn("ingested_at", F.col("fetched_at"))
     versions = stored.selectExpr(*table.columns, "false AS is_new").unionByName(
-        incoming.selectExpr(*table.columns, "true AS is_new")
+        landed.selectExpr(*table.columns, "true AS is_new", *LANDING_ORDER[1:]),
+        allowMissingColumns=True,
     )
-    newest = collapse(versions.repartition(*together), table.key, ("ingested_at", "is_new"))
+    order = ("ingested_at", "is_new", *LANDING_ORDER[1:])
+    newest = collapse(versions.repartition(*together), table.key, order)
     return newest.selectExpr(*table.columns)
 
 

@@ -198,10 +198,7 @@ def player_seasons(responses: DataFrame) -> DataFrame:
 
 
 def shot_lines(responses: DataFrame) -> DataFrame:
-    """One record per landed shot-location row, still wide; :func:`unpivot_zones` splits it.
-
-    Dropping superseded lines before splitting them shuffles a sixth of the data.
-    """
+    """One record per landed shot-location row, still wide; :func:`unpivot_zones` splits it."""
     rows = landing.landed_rows(responses.where(F.col("endpoint") == landing.SHOT_LOCATIONS))
     return rows.select(
         *landing.ENVELOPE,

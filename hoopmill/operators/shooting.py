@@ -8,6 +8,8 @@ from hoopmill.functions.rounding import share
 from hoopmill.operators.keys import LEAGUE_SEASON, LEAGUE_ZONE, PLAYER_SEASON, TEAM_SEASON
 from hoopmill.operators.records import ZONES
 from hoopmill.operators.source_fields import with_team_id
+from hoopmill.sources.key_filter import KeyFilter
+from hoopmill.sources.scratch import stage
 
 MIN_ATTEMPTS = 200
 
@@ -39,7 +41,7 @@ def shooting_zones(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataF
     # A player-season has one row per zone, so this window is small whatever the league's size.
     season_attempts = F.sum("fga").over(Window.partitionBy(*PLAYER_SEASON))
     zones = (
-        with_team_id(splits)
+        with_team_id(_likely_qualified(splits, min_attempts))
         .withColumn("season_attempts", season_attempts)
         .where(F.expr("coalesce(season_attempts, 0)") >= min_attempts)
     )
@@ -150,5 +152,13 @@ def estimate_shooter_counts(splits: DataFrame) -> DataFrame:
     )
 
 
+def _likely_qualified(splits: DataFrame, min_attempts: int) -> DataFrame:
+    """All zones of the qualified player-seasons and of a few others, found from their totals."""
+    digest = F.xxhash64(*PLAYER_SEASON)
+    totals = splits.groupBy(*PLAYER_SEASON).agg(F.expr("coalesce(sum(fga), 0) AS attempts"))
+    qualified = totals.where(F.col("attempts") >= min_attempts).select(digest.alias("digest"))
+    return KeyFilter.of(stage(qualified, "qualified"), "digest").candidates(splits, digest)
+
+
 def _league_figures(splits: DataFrame) -> DataFrame:
     return zone_baseline(splits).select(*LEAGUE_ZONE, "league_fg_pct", "league_attempt_share")

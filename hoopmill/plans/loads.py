@@ -15,7 +15,7 @@ from hoopmill.concurrency import run_together
 from hoopmill.functions.cells import as_whole
 from hoopmill.operators import awards, landing, records
 from hoopmill.operators.keys import LEAGUE_SEASON, PLAYER_SEASON
-from hoopmill.operators.merge import NOT_OLDER, collapse, keep_newest, latest_records, upsert
+from hoopmill.operators.merge import NOT_OLDER, keep_newest, latest_records, upsert
 from hoopmill.operators.source_fields import ATTEMPT_COLUMNS
 from hoopmill.operators.teams import active_teams
 from hoopmill.plans import typed_fields
@@ -55,8 +55,7 @@ def store_playoff_games(
     """
     table = tables.RAW_PLAYOFF_GAMES
     landed = records.playoff_games(responses_of(payloads, seasons), warehouse.read(tables.TEAMS))
-    merge = partial(upsert, table=table, overwrite_if=NOT_OLDER)
-    return warehouse.update(table, latest_records(landed, table), merge)
+    return warehouse.update(table, landed, partial(_merge_records, table=table))
 
 
 def load_player_seasons(
@@ -67,9 +66,8 @@ def load_player_seasons(
     The attempts are stored typed as well, so that no build has to parse the source row for them.
     """
     table = tables.RAW_PLAYER_SEASONS
-    lines = collapse(records.player_seasons(responses_of(payloads, seasons)), table.key)
-    incoming = lines.withColumnsRenamed({**ATTEMPT_COLUMNS, "fetched_at": "ingested_at"})
-    typed_fields.load(warehouse, table, incoming, partial(upsert, overwrite_if=NOT_OLDER))
+    lines = records.player_seasons(responses_of(payloads, seasons))
+    typed_fields.load(warehouse, table, lines.withColumnsRenamed(ATTEMPT_COLUMNS), _merge_records)
     return warehouse.read(table)
 
 
@@ -78,9 +76,9 @@ def load_shot_zones(
 ) -> DataFrame:
     """Upsert six zone rows per landed shot line, with a typed team, and return the stored table."""
     table = tables.RAW_SHOT_ZONES
-    lines = collapse(records.shot_lines(responses_of(payloads, seasons)), PLAYER_SEASON)
+    lines = records.shot_lines(responses_of(payloads, seasons))
     lines = lines.withColumn("team_id", as_whole(F.get("cells", records.TEAM_ID_PLACE)))
-    zones = records.unpivot_zones(lines).withColumnRenamed("fetched_at", "ingested_at")
+    zones = records.unpivot_zones(lines)
     typed_fields.load(warehouse, table, zones, partial(keep_newest, together=PLAYER_SEASON))
     return warehouse.read(table)
 
@@ -144,5 +142,10 @@ def load_league_averages(
     return upsert_into(warehouse, tables.LEAGUE_AVERAGES, averages)
 
 
+def _merge_records(stored: DataFrame, landed: DataFrame, table: tables.Table) -> DataFrame:
+    """Upsert each key's latest record. Finding it and joining it share one shuffle."""
+    return upsert(stored, latest_records(landed, table), table, NOT_OLDER)
+
+
 def _load(warehouse: Warehouse, table: tables.Table, landed: DataFrame) -> DataFrame:
     return upsert_into(warehouse, table, latest_records(landed, table), NOT_OLDER)

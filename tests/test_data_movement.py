@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hoopmill import Warehouse
+from hoopmill.operators import shooting
 from hoopmill.operators.merge import collapse
-from hoopmill.plans import game_history, game_loads
+from hoopmill.plans import game_history, game_loads, loads
 from hoopmill.sources import increments, tables
 from hoopmill.sources import warehouse as storage
 from hoopmill.sources.tables import Table
-from tests.builders import game, games_payload, values
+from tests.builders import game, games_payload, shots_payload, values, write_inputs
 
 SCORES = Table(
     "scores", {"id": "bigint", "season": "string", "points": "int"}, key=("id",), by_season=True
@@ -101,3 +102,30 @@ def test_loaded_games_cross_one_shuffle_and_are_noted_by_their_hashes(warehouse,
     assert values(notes, "game_id", "result_changed") == [("001", True), ("002", False)]
     assert len(re.findall(r"\) Exchange", plans_for(tables.RAW_GAMES)[-1])) == 1
     assert "raw_data:bigint" in plans_for(tables.GAME_CHANGES)[-1]
+
+
+def test_a_first_load_of_shots_takes_one_shuffle_and_fills_every_row(
+    spark, frame, tmp_path, plans_for
+):
+    table, source_row = tables.RAW_SHOT_ZONES, '{"row": [1, "A", 7]}'
+    given = [{"player_id": n, "zone": "Restricted Area", "raw_data": source_row} for n in (1, 2)]
+    warehouse = Warehouse.scratch(spark, write_inputs(tmp_path, {table: given}))
+    landed = [shots_payload(2, [2, 1, 5], [2, 1, 6]), shots_payload(1, [2, 1, 9])]
+    loads.load_shot_zones(warehouse, frame(tables.API_PAYLOADS, landed))
+
+    stored = warehouse.read(warehouse.describe(table.name)).where("zone = 'Restricted Area'")
+    assert values(stored, "player_id", "fga", "team_id") == [(1, None, 7), (2, 6, 1)]
+    assert [len(re.findall(r"\) Exchange", plan)) for plan in plans_for(table)] == [1]
+
+
+def test_the_zones_of_unqualified_players_are_dropped_before_the_shuffle(frame, capsys):
+    attempts = {1: (6, 4), 2: (9, None), None: (5, 7)}
+    splits = [
+        {"player_id": player, "zone": zone, "fga": fga}
+        for player, own in attempts.items()
+        for zone, fga in zip("ab", own, strict=True)
+    ]
+    zones = shooting.shooting_zones(frame(tables.RAW_SHOT_ZONES, splits), min_attempts=10)
+    zones.explain()
+    assert re.search(r"(?s)hashpartitioning\(player_id.*LeftSemi", capsys.readouterr().out)
+    assert values(zones, "player_id", "fga") == [(1, 4), (1, 6), (None, 5), (None, 7)]
