@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from hoopmill import Warehouse
 from hoopmill.operators import shooting
 from hoopmill.operators.merge import collapse
-from hoopmill.plans import game_history, game_loads, loads
+from hoopmill.plans import game_history, game_loads, loads, maintenance
 from hoopmill.sources import increments, tables
 from hoopmill.sources import warehouse as storage
 from hoopmill.sources.tables import Table
@@ -129,3 +129,11 @@ def test_the_zones_of_unqualified_players_are_dropped_before_the_shuffle(frame,
     zones.explain()
     assert re.search(r"(?s)hashpartitioning\(player_id.*LeftSemi", capsys.readouterr().out)
     assert values(zones, "player_id", "fga") == [(1, 4), (1, 6), (None, 5), (None, 7)]
+
+
+def test_a_purge_does_not_shuffle_the_games_that_stay(warehouse, frame, plans_for):
+    stored = [game(1, (1, 9), (2, 8)), game(2, (1, 9), (90, 8))]
+    warehouse.replace(tables.RAW_GAMES, frame(tables.RAW_GAMES, stored))
+    maintenance.purge_teams(warehouse, 90, 99)
+    assert values(warehouse.read(tables.TEAM_STATS), "team_id", "wins") == [(1, 1), (2, 0)]
+    assert ["Exchange" in plan for plan in plans_for(tables.RAW_GAMES)] == [False, False]
