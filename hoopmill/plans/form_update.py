@@ -39,8 +39,16 @@ class FormUpdate:
     def changes(self) -> DataFrame:
         """Every row of either version with its ``action``; a deleted one has its old values."""
         values = ", ".join(tables.TEAM_STATS.values)
-        old = self.before.selectExpr(*_TEAM_DAY, f"struct({values}) AS old")
-        new = self.after.selectExpr(*_TEAM_DAY, f"struct({values}) AS new")
+        keys, listed = Keys(self.touched), self.touched.selectExpr("*", "true AS listed")
+
+        # Marking the compared rows instead would shuffle the whole table once more.
+        def marked(rows: DataFrame, name: str) -> DataFrame:
+            looked_up = keys.candidates(rows).join(listed, TEAM_SEASON, "left")
+            return looked_up.unionByName(keys.others(rows), allowMissingColumns=True).selectExpr(
+                *_TEAM_DAY, f"struct({values}) AS {name}", f"listed IS NOT NULL AS {name}_touched"
+            )
+
+        old, new = marked(self.before, "old"), marked(self.after, "new")
         compared = old.join(new, _TEAM_DAY, "full").selectExpr(
             *_TEAM_DAY,
             "coalesce(new, old) AS shown",
@@ -48,12 +56,10 @@ class FormUpdate:
                     WHEN new IS NULL THEN 'deleted'
                     WHEN old <> new THEN 'updated'
                     ELSE 'unchanged' END AS action""",
+            "coalesce(new_touched, old_touched, false) AS touched",
         )
-        return (
-            compared.select(*_TEAM_DAY, "shown.*", "action")
-            .join(self.touched.selectExpr("*", "true AS listed"), TEAM_SEASON, "left")
-            .selectExpr(*tables.TEAM_STATS.columns, "action", "listed IS NOT NULL AS touched")
-        )
+        shown = compared.select(*_TEAM_DAY, "shown.*", "action", "touched")
+        return shown.select(*tables.TEAM_STATS.columns, "action", "touched")
 
 
 def update_team_stats(warehouse: Warehouse, payloads: DataFrame | None = None) -> FormUpdate:

@@ -12,6 +12,7 @@ from hoopmill import Warehouse
 from hoopmill.operators import shooting
 from hoopmill.operators.merge import collapse
 from hoopmill.plans import game_history, game_loads, loads, maintenance
+from hoopmill.plans.form_update import update_team_stats
 from hoopmill.sources import increments, tables
 from hoopmill.sources import warehouse as storage
 from hoopmill.sources.tables import Table
@@ -137,3 +138,22 @@ def test_a_purge_does_not_shuffle_the_games_that_stay(warehouse, frame, plans_fo
     maintenance.purge_teams(warehouse, 90, 99)
     assert values(warehouse.read(tables.TEAM_STATS), "team_id", "wins") == [(1, 1), (2, 0)]
     assert ["Exchange" in plan for plan in plans_for(tables.RAW_GAMES)] == [False, False]
+
+
+@pytest.mark.usefixtures("many_keys")
+def test_a_large_form_update_is_reported_without_shuffling_the_comparison(warehouse, frame, capsys):
+    stored = [game(1, (1, 9), (2, 8)), game(2, (1, 9), (3, 8))]
+    warehouse.replace(tables.RAW_GAMES, frame(tables.RAW_GAMES, stored))
+    landed = games_payload(1, game(1, (1, None), (2, None)), game(3, (4, 2), (5, 1)))
+    changes = update_team_stats(warehouse, frame(tables.API_PAYLOADS, [landed])).changes()
+    changes.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.index("FullOuter") < plan.index("Exchange")
+    assert values(changes, "team_id", "day(stat_date)", "games_played", "action", "touched") == [
+        (1, 1, 1, "deleted", True),
+        (1, 2, 1, "updated", True),
+        (2, 1, 1, "deleted", True),
+        (3, 2, 1, "unchanged", False),
+        (4, 3, 1, "inserted", True),
+        (5, 3, 1, "inserted", True),
+    ]
