@@ -157,3 +157,11 @@ def test_a_large_form_update_is_reported_without_shuffling_the_comparison(wareho
         (4, 3, 1, "inserted", True),
         (5, 3, 1, "inserted", True),
     ]
+
+
+@pytest.mark.parametrize("table", [tables.RAW_GAMES, tables.RAW_SHOT_ZONES], ids=lambda t: t.name)
+def test_an_import_shuffles_nothing(spark, small_dir, plans_for, table):
+    warehouse = Warehouse.scratch(spark, small_dir)
+    given = values(warehouse.read(table))
+    assert values(maintenance.import_tables(warehouse, [table])[table.name]) == given
+    assert ["Exchange" in plan for plan in plans_for(table)] == [False]
