@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from hoopmill import Warehouse
 from hoopmill.operators import shooting
 from hoopmill.operators.merge import collapse
-from hoopmill.plans import game_history, game_loads, loads, maintenance
+from hoopmill.plans import game_history, game_loads, loads, maintenance, typed_fields
 from hoopmill.plans.form_update import update_team_stats
 from hoopmill.sources import increments, tables
 from hoopmill.sources import warehouse as storage
@@ -165,3 +165,12 @@ def test_an_import_shuffles_nothing(spark, small_dir, plans_for, table):
     given = values(warehouse.read(table))
     assert values(maintenance.import_tables(warehouse, [table])[table.name]) == given
     assert ["Exchange" in plan for plan in plans_for(table)] == [False]
+
+
+def test_a_backfill_of_typed_fields_shuffles_nothing(warehouse, frame, plans_for):
+    table = tables.RAW_SHOT_ZONES
+    split = {"player_id": 1, "zone": "Mid-Range", "raw_data": '{"row": [1, "A", 7]}'}
+    warehouse.replace(table, frame(table, [split]))
+    typed_fields.backfill(warehouse)
+    assert values(typed_fields.read(warehouse, table), "player_id", "team_id") == [(1, 7)]
+    assert ["Exchange" in plan for plan in plans_for(table)] == [False, False]
