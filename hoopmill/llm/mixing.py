@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hoopmill.llm.corpus import one_row_per_key, whole_text, word_count
 from hoopmill.operators.ordering import accumulate, number_rows
 from hoopmill.operators.skew import aggregate_apart
-from hoopmill.sources.scratch import stage
+from hoopmill.sources.scratch import stage, stage_by
 
 _BISECTIONS = 60
 _LOT_ROWS = 4096
@@ -127,9 +127,12 @@ def in_training_order(mixed: DataFrame, tokens: Column, seed: int = Recipe.seed)
     identity = F.struct(F.col("source").cast("string").alias("source"), "doc_id").alias("key")
     size = F.coalesce(tokens.cast("long"), F.lit(0)).alias("n_tokens")
     serial = F.monotonically_increasing_id().alias("serial")
-    rows = stage(mixed.select(serial, identity, size, F.struct("*").alias("row")), "mixed")
+    # Consecutive rows form a lot. Their places travel to it, so the rows are never shuffled.
+    lot = F.expr(f"serial DIV {_LOT_ROWS} AS lot")
+    rows = mixed.select(serial, identity, size, F.struct("*").alias("row"))
+    rows = stage_by(rows.select("*", lot), "mixed", "lot")
 
-    numbered = number_rows(rows.drop("row"), ["key"], ["n_tokens", "serial"], "epoch")
+    numbered = number_rows(rows.drop("row", "lot"), ["key"], ["n_tokens", "serial"], "epoch")
     draws = numbered.withColumns({"epoch": F.col("epoch") - 1, "pool": F.struct("key.source")})
     sources = aggregate_apart(
         rows.select(F.struct("key.source").alias("pool"), "n_tokens"),
@@ -143,9 +146,13 @@ def in_training_order(mixed: DataFrame, tokens: Column, seed: int = Recipe.seed)
     order = ["epoch", "block", F.xxhash64(F.lit(seed), "epoch", "key"), "key"]
     ends = accumulate(draws.withColumn("end", F.col("n_tokens")), ["pool"], order, {"end": F.sum})
     places = ends.selectExpr("serial", "epoch", "(end - n_tokens / 2) / source_tokens AS position")
-    placed = F.col("row").withField("epoch", F.col("epoch"))
-    placed = placed.withField("position", F.col("position"))
-    return rows.join(places, "serial").select(placed.alias("row")).select("row.*")
+    lots = places.groupBy(lot).agg(
+        F.expr("sort_array(collect_list(struct(serial, epoch, position))) AS places")
+    )
+    place = F.expr("places[int(serial - places[0].serial)]")
+    placed = F.col("row").withField("epoch", place["epoch"])
+    placed = placed.withField("position", place["position"])
+    return rows.join(lots.hint("shuffle_hash"), "lot").select(placed.alias("row")).select("row.*")
 
 
 def _draws(docs: DataFrame, recipe: Recipe, tokens: Column | None) -> DataFrame:

@@ -60,6 +60,24 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_by(rows: DataFrame, purpose: str, key: str) -> DataFrame:
+    """As :func:`stage`, in buckets, so that a join on ``key`` shuffles only its other side.
+
+    A task leaves a file in the bucket of each of its keys, so it should hold few of them.
+    """
+    spark = rows.sparkSession
+    folder, name = new_folder(spark, purpose), f"staged_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    with _setting(spark, _RELEASE_SHUFFLES, "true"), writing_unsorted(spark):
+        writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        # Only the name goes: the table is external, and the DataFrame has its files and buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task fill several files at once, instead of sorting and spilling its rows by file.
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 import xxhash
@@ -126,6 +127,22 @@ def test_the_training_order_interleaves_the_sources_and_reads_epoch_after_epoch(
         assert [row[0] for row in own] == pytest.approx(middles)
 
 
+def test_the_training_order_reaches_every_row_without_shuffling_it(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 10_000, 1, 2).selectExpr("id AS doc_id", "'a' AS source", "id + 1 AS n")
+    names = spark.catalog.listTables()
+    ordered = in_training_order(rows, F.col("n"))
+    ordered.explain("formatted")
+    assert not re.search(r"Exchange\nInput .*\brow#", capsys.readouterr().out)
+    assert spark.catalog.listTables() == names
+
+    positions, sizes = zip(*values(ordered, "position", "n"), strict=True)
+    assert sorted(sizes) == list(range(1, 10_001))
+    total, ends = sum(sizes), accumulate(sizes)
+    middles = [(end - size / 2) / total for end, size in zip(ends, sizes, strict=True)]
+    assert list(positions) == middles
+
+
 def test_the_draws_depend_on_the_seed_but_not_on_the_partitions(documents):
     def drawn(rows, parts, seed):
         schedule = mixing_schedule(documents(rows, parts), Recipe(seed=seed))
