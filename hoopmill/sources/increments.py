@@ -50,7 +50,7 @@ class Keys:
 
     @cached_property
     def _filter(self) -> KeyFilter:
-        return KeyFilter.of(self._keys, self._digest)
+        return KeyFilter.of(self._keys, self._digest, checkpoint=True)
 
     def _join(self, rows: DataFrame, strategy: str, how: str) -> DataFrame:
         return rows.join(self._keys.hint(strategy), self._keys.columns, how).select(rows.columns)

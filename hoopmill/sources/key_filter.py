@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopmill.sources.scratch import stage
+from hoopmill.sources.scratch import materialize, stage
 
 MAX_BYTES_SETTING = "spark.hoopmill.maxKeyFilterBytes"
 DEFAULT_MAX_BYTES = 128 << 20
@@ -32,11 +32,12 @@ class KeyFilter:
     blocks: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column | str) -> "KeyFilter":
+    def of(cls, rows: DataFrame, key: Column | str, checkpoint: bool = False) -> "KeyFilter":
         """The filter of a column of whole numbers, among which null counts as one more.
 
         ``rows`` are read twice. The filter stays within ``spark.hoopmill.maxKeyFilterBytes``, and
-        is left out if the rows are too many to be told apart in that space.
+        is left out if the rows are too many to be told apart in that space. As a ``checkpoint``
+        rather than a staged table, it adds nothing to the input files of the rows that it filters.
         """
         limit = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
         count = rows.count()
@@ -48,7 +49,7 @@ class KeyFilter:
             .groupBy("_block")
             .agg(F.bitmap_construct_agg("col").alias("_bitmap"))
         )
-        return cls(stage(bitmaps, "filter"), blocks)
+        return cls(materialize(bitmaps) if checkpoint else stage(bitmaps, "filter"), blocks)
 
     def candidates(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """All rows whose key is in the filter and a few others, without a shuffle."""
