@@ -33,15 +33,18 @@ def zone_baseline(splits: DataFrame) -> DataFrame:
     )
 
 
-def shooting_zones(splits: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataFrame:
+def shooting_zones(
+    splits: DataFrame, min_attempts: int = MIN_ATTEMPTS, prefilter: bool = False
+) -> DataFrame:
     """The zones of each player with ``min_attempts`` in a season, next to the league's figures.
 
     The league's figures include the players who do not qualify. ``fg_pct`` stays as reported.
+    ``prefilter`` adds up the attempts right away, to keep those players out of the shuffle.
     """
     # A player-season has one row per zone, so this window is small whatever the league's size.
     season_attempts = F.sum("fga").over(Window.partitionBy(*PLAYER_SEASON))
     zones = (
-        with_team_id(_likely_qualified(splits, min_attempts))
+        with_team_id(_likely_qualified(splits, min_attempts) if prefilter else splits)
         .withColumn("season_attempts", season_attempts)
         .where(F.expr("coalesce(season_attempts, 0)") >= min_attempts)
     )

@@ -138,7 +138,8 @@ def derive(table: Table, read: Read) -> dict[Table, DataFrame]:
 
 
 def _shooting_zones(read: Read) -> dict[Table, DataFrame]:
-    return {tables.SHOOTING_ZONES: shooting.shooting_zones(read(tables.RAW_SHOT_ZONES))}
+    splits = read(tables.RAW_SHOT_ZONES)
+    return {tables.SHOOTING_ZONES: shooting.shooting_zones(splits, prefilter=True)}
 
 
 def _playoff_upsets(read: Read) -> dict[Table, DataFrame]:

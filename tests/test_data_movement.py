@@ -126,7 +126,7 @@ def test_the_zones_of_unqualified_players_are_dropped_before_the_shuffle(frame,
         for player, own in attempts.items()
         for zone, fga in zip("ab", own, strict=True)
     ]
-    zones = shooting.shooting_zones(frame(tables.RAW_SHOT_ZONES, splits), min_attempts=10)
+    zones = shooting.shooting_zones(frame(tables.RAW_SHOT_ZONES, splits), 10, prefilter=True)
     zones.explain()
     assert re.search(r"(?s)hashpartitioning\(player_id.*LeftSemi", capsys.readouterr().out)
     assert values(zones, "player_id", "fga") == [(1, 4), (1, 6), (None, 5), (None, 7)]
