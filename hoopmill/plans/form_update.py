@@ -114,15 +114,18 @@ def _changed_form(
     table: Table, warehouse: Warehouse, changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The form on the days that the changes can reach, and those days."""
-    days = _days_at_stake(warehouse, changes)
-    games = appearances(warehouse.read(tables.RAW_GAMES, seasons_of(days)))
-    team_seasons = Keys(days.select(*TEAM_SEASON).distinct())
+    calendars = _days_at_stake(warehouse, changes)
+    games = appearances(warehouse.read(tables.RAW_GAMES, seasons_of(calendars)))
+    team_seasons = Keys(calendars.select(*TEAM_SEASON))
     own = team_seasons.matches(games).withColumnRenamed("team_id", "own")
     if table is tables.TEAM_FORM:
         rows = form.complete_form(materialize(own), only="own")
     else:
         rows = form.daily_form(materialize(finished_games(own, "own")), only="own")
-    return rows.join(days, _TEAM_DAY, "left_semi"), days
+    # The rows already lie by team. With the date as a join key they would be shuffled again.
+    wanted = _pooled(calendars, "team_id").withColumnRenamed("team_id", "wanted_id")
+    is_wanted = F.expr("team_id = wanted_id AND array_contains(dates, stat_date)")
+    return rows.join(wanted, is_wanted, "left_semi"), _single_days(calendars)
 
 
 def _days_at_stake(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -130,20 +133,39 @@ def _days_at_stake(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
     A wrong label can put a date in two seasons, of which the fuller one gets the row. The other
     seasons are searched for these dates behind a filter that lets Parquet skip most of their files.
+    A team-season's days travel as one array of ``dates``, which the calendar bounds.
     """
-    noted = _game_days(changes)
-    first_changes = noted.groupBy(*TEAM_SEASON).agg(F.expr("min(stat_date) AS first_change"))
-    later = (
-        Keys(first_changes.select(*TEAM_SEASON))
-        .candidates(_game_days(warehouse.read(tables.RAW_GAMES, seasons_of(changes))))
-        .distinct()
-        .join(first_changes, TEAM_SEASON)
-        .where("stat_date > first_change")
+    noted, dates = _game_days(changes), F.expr("collect_set(stat_date) AS dates")
+    touched = Keys(noted.select(*TEAM_SEASON).distinct())
+    played = touched.candidates(_game_days(warehouse.read(tables.RAW_GAMES, seasons_of(changes))))
+    own = materialize(
+        noted.selectExpr("*", "stat_date AS changed_on")
+        .unionByName(played, allowMissingColumns=True)
+        .groupBy(*TEAM_SEASON)
+        .agg(dates, F.expr("min(changed_on) AS first_change"))
+        .where("first_change IS NOT NULL")
+        .selectExpr(*TEAM_SEASON, "filter(dates, day -> day >= first_change) AS dates")
     )
-    own = materialize(noted.distinct().unionByName(later.drop("first_change")))
-    nearby = _game_days(warehouse.read(tables.RAW_GAMES).where(_within_spans(own)))
-    rivals = Keys(own.select(*_TEAM_DAY)).matches(nearby)
-    return materialize(own.unionByName(rivals).distinct())
+    nearby = _game_days(warehouse.read(tables.RAW_GAMES).where(_within_spans(_single_days(own))))
+    rivals = (
+        Keys(own.select("team_id"))
+        .candidates(nearby)
+        .groupBy(*TEAM_SEASON)
+        .agg(dates)
+        .join(_pooled(own, "team_id").withColumnRenamed("dates", "at_stake"), "team_id")
+        .where("arrays_overlap(dates, at_stake)")
+        .selectExpr(*TEAM_SEASON, "array_intersect(dates, at_stake) AS dates")
+    )
+    return materialize(_pooled(own.unionByName(rivals), *TEAM_SEASON))
+
+
+def _pooled(calendars: DataFrame, *by: str) -> DataFrame:
+    dates = F.expr("array_distinct(flatten(collect_list(dates))) AS dates")
+    return calendars.groupBy(*by).agg(dates)
+
+
+def _single_days(calendars: DataFrame) -> DataFrame:
+    return calendars.selectExpr("team_id", "explode(dates) AS stat_date", "season")
 
 
 def _game_days(games: DataFrame) -> DataFrame:

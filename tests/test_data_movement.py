@@ -140,6 +140,21 @@ def test_a_purge_does_not_shuffle_the_games_that_stay(warehouse, frame, plans_fo
     assert ["Exchange" in plan for plan in plans_for(tables.RAW_GAMES)] == [False, False]
 
 
+@pytest.mark.usefixtures("many_keys")
+def test_a_large_purge_does_not_shuffle_the_form_that_it_recomputes(warehouse, frame, plans_for):
+    stored = [game(1, (1, 9), (2, 8)), game(2, (1, 9), (90, 8)), game(3, (1, 9), (2, 8))]
+    warehouse.replace(tables.RAW_GAMES, frame(tables.RAW_GAMES, stored))
+    game_history.rebuild_game_tables(warehouse, [tables.TEAM_STATS])
+    maintenance.purge_teams(warehouse, 90, 99)
+    form = values(warehouse.read(tables.TEAM_STATS), "team_id", "day(stat_date)", "wins")
+    assert form == [(1, 1, 1), (1, 3, 2), (2, 1, 0), (2, 3, 0)]
+    plan = plans_for(tables.TEAM_STATS)[-1]
+    assert "rolling_points" in plan
+    assert not re.search(r"\) Exchange\nInput .*rolling_points", plan)
+    # Only the stored rows that may be replaced cross a shuffle with the form's columns.
+    assert len(re.findall(r"\) Exchange\nInput .*avg_points", plan)) == 1
+
+
 @pytest.mark.usefixtures("many_keys")
 def test_a_large_form_update_is_reported_without_shuffling_the_comparison(warehouse, frame, capsys):
     stored = [game(1, (1, 9), (2, 8)), game(2, (1, 9), (3, 8))]
