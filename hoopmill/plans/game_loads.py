@@ -15,6 +15,7 @@ from hoopmill.operators.merge import collapse, upsert
 from hoopmill.plans import game_changes
 from hoopmill.plans.common import responses_of
 from hoopmill.sources import tables
+from hoopmill.sources.increments import LastWins
 from hoopmill.sources.scratch import materialize, stage
 from hoopmill.sources.warehouse import Warehouse
 
@@ -32,6 +33,7 @@ TRACKED_GAMES = replace(
     columns={**tables.RAW_GAMES.columns, "payload_id": "bigint", **_FIRST_FETCH},
     optional=("payload_id", *_FIRST_FETCH),
 )
+_FROM_FIRST = (*TRACKED_GAMES.fixed, *_FIRST_FETCH)
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,9 @@ def merge_games(warehouse: Warehouse, fetches: DataFrame, provisional: bool = Fa
         known = warehouse.read_matching(TRACKED_GAMES, fetches, TRACKED_GAMES.key, _digested)
         known = stage(known, "known")
         mark = game_changes.note(warehouse, changed_games(known, merge(known, _digested(fetches))))
-    warehouse.update(TRACKED_GAMES, fetches, merge, mark, is_staged=True)
+    # Provisional fetches of a game differ in their first fetch, so the rule would settle few.
+    rule = None if provisional else LastWins(FETCH_ORDER, agreeing=_FROM_FIRST)
+    warehouse.update(TRACKED_GAMES, fetches, merge, mark, is_staged=True, rule=rule)
 
 
 def written_games(stored: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -201,5 +205,4 @@ def _digested(games: DataFrame) -> DataFrame:
 
 
 def _settle(versions: DataFrame, *first_order: str) -> DataFrame:
-    fixed = (*TRACKED_GAMES.fixed, *_FIRST_FETCH)
-    return collapse(versions, TRACKED_GAMES.key, FETCH_ORDER, fixed, first_order)
+    return collapse(versions, TRACKED_GAMES.key, FETCH_ORDER, _FROM_FIRST, first_order)

@@ -1,7 +1,8 @@
 """Merge an increment into a large table while touching as little of the table as possible."""
 
 from collections.abc import Callable, Collection, Sequence
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,29 @@ _SHUFFLE_PARTITIONS_PER_BUCKET = 64
 
 # A key is at most three ids and short labels, so this many stay under 100 MB.
 MAX_BROADCAST_KEYS = 500_000
+# With fewer rows, the extra passes of ``merge_contested`` cost more than the shuffle they spare.
+MIN_SIFTED_ROWS = 100_000
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 # A season and a bucket.
 Partition = tuple[str, int]
 
 
+@dataclass(frozen=True)
+class LastWins:
+    """A merge's promise that a key's last incoming row is kept whole, in place of an older one.
+
+    Attributes:
+        order: The incoming columns that tell the last row. The first becomes its ``ingested_at``.
+        agreeing: Columns in which all rows of a key have to be equal for the promise to hold.
+        together: Key columns whose rows are shuffled next to each other, where they compress.
+    """
+
+    order: Sequence[str]
+    agreeing: Sequence[str] = ()
+    together: Sequence[str] = ()
+
+
 class Keys:
     """Keys to be looked for in a larger table, whose other rows then stay out of any shuffle.
 
@@ -73,7 +91,8 @@ class Increment:
         self.partitions = {(season, bucket) for season, bucket, *_ in found}
         self._seasons = {season for season, _ in self.partitions}
         self._buckets = {bucket for _, bucket in self.partitions}
-        self._keys = Keys(rows.select(_typed(table, key)), sum(row[2] for row in found))
+        self._count = sum(row[2] for row in found)
+        self._keys = Keys(rows.select(_typed(table, key)), self._count)
         # Parquet's own statistics then skip the files whose ids lie elsewhere.
         ends = [end for row in found for end in row[3:] if end is not None] or [None]
         self._in_range = F.col(key[0]).between(min(ends), max(ends))
@@ -93,8 +112,12 @@ class Increment:
         """The partitions of the :meth:`matches`."""
         return set(map(tuple, self.matches(stored).select(*self._partition).distinct().collect()))
 
-    def merge_into(self, stored: DataFrame, merge: Merge) -> DataFrame:
+    def merge_into(
+        self, stored: DataFrame, merge: Merge, rule: LastWins | None = None
+    ) -> DataFrame:
         """``merge(stored, rows)``. Only stored rows that may match go through its shuffle."""
+        if rule is not None and self._count >= MIN_SIFTED_ROWS:
+            merge = partial(merge_contested, table=self._table, merge=merge, rule=rule)
         merged = merge(self._keys.candidates(stored), self._rows).select(stored.columns)
         return merged.unionByName(self._keys.others(stored))
 
@@ -105,12 +128,32 @@ def merge_into_copy(given: DataFrame, rows: DataFrame, table: Table, merge: Merg
     A given row that shares its key with no other row of either side skips the merge's shuffle.
     """
     digest = F.xxhash64(*_typed(table, table.key))
-    repeated = given.groupBy(digest.alias("digest")).count().where("count > 1").drop("count")
-    contested = KeyFilter.of(stage(repeated, "repeated").union(rows.select(digest)), "digest")
+    contested = KeyFilter.of(_repeated(given, digest).union(rows.select(digest)), "digest")
     merged = merge(contested.candidates(given, digest), rows).select(given.columns)
     return merged.unionByName(contested.strangers(given, digest))
 
 
+def merge_contested(
+    stored: DataFrame, rows: DataFrame, table: Table, merge: Merge, rule: LastWins
+) -> DataFrame:
+    """``merge(stored, rows)``, shuffling whole rows only for the keys that ``rule`` leaves open.
+
+    The other keys' winners are found from keys and times, and then picked out at the scan by a
+    Bloom filter. A row that passes it by mistake shows up beside its key's true winner, which sends
+    that key through ``merge`` as well. Both sides are read several times.
+    """
+    key = _typed(table, table.key)
+    digest, version = F.xxhash64(*key), F.xxhash64(*key, *rule.order)
+    chosen = F.when(F.col("is_settled"), version).otherwise(digest).alias("digest")
+    verdicts = stage(_verdicts(stored, rows, table, rule).select("is_settled", chosen), "verdicts")
+    winners = KeyFilter.of(verdicts.where("is_settled"), "digest").candidates(rows, version)
+    left_open = verdicts.where("NOT is_settled").select("digest")
+    contested = KeyFilter.of(left_open.union(_repeated(winners, digest)), "digest")
+    merged = merge(contested.candidates(stored, digest), contested.candidates(rows, digest))
+    settled = contested.strangers(winners, digest).withColumn("ingested_at", F.col(rule.order[0]))
+    return merged.select(stored.columns).unionByName(settled.select(stored.columns))
+
+
 def bucket_count(spark: SparkSession, table: Table) -> int:
     """The buckets per season of a table that is written whole, kept until it next is."""
     if table.bucket_by is None:
@@ -143,5 +186,29 @@ def seasons_of(rows: DataFrame) -> list[str]:
     return sorted(row.season for row in rows.select("season").distinct().collect())
 
 
+def _verdicts(stored: DataFrame, rows: DataFrame, table: Table, rule: LastWins) -> DataFrame:
+    """Each key with the order of its last incoming row, and whether it ``is_settled`` by that."""
+    compared = _typed(table, (*table.key, *rule.agreeing))
+    versions = stored.select(*compared, F.col("ingested_at").alias("stored_at")).unionByName(
+        rows.select(*compared, F.struct(*rule.order).alias("new")), allowMissingColumns=True
+    )
+    if rule.together:
+        versions = versions.repartition(*rule.together)
+    held, is_older = "count_if(new IS NULL)", f"max(stored_at) < max(new).{rule.order[0]}"
+    tests = [f"({held} = 0 OR {held} = 1 AND {is_older})"]
+    tests += [f"{name} IS NOT NULL" for name in table.key]
+    if rule.agreeing:
+        shared = f"struct({', '.join(rule.agreeing)})"
+        tests.append(f"min({shared}) = max({shared})")
+    is_settled = F.expr(f"({' AND '.join(tests)}) IS TRUE AS is_settled")
+    verdicts = versions.groupBy(*table.key).agg(F.expr("max(new) AS latest"), is_settled)
+    return verdicts.select(*table.key, "latest.*", "is_settled")
+
+
+def _repeated(rows: DataFrame, digest: Column) -> DataFrame:
+    counts = rows.groupBy(digest.alias("digest")).count()
+    return stage(counts.where("count > 1").drop("count"), "repeated")
+
+
 def _typed(table: Table, names: Sequence[str]) -> list[Column]:
     return [F.col(name).cast(table.columns[name]) for name in names]

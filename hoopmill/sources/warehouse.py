@@ -29,6 +29,7 @@ from hoopmill.concurrency import run_together
 from hoopmill.sources.filesystem import Folder
 from hoopmill.sources.increments import (
     Increment,
+    LastWins,
     Merge,
     Partition,
     bucket_count,
@@ -258,6 +259,7 @@ class Warehouse:
         mark: str | None = None,
         is_staged: bool = False,
         complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        rule: LastWins | None = None,
     ) -> list[str] | None:
         """Store ``merge(stored, incoming)``, where ``merge`` combines rows with the same key.
 
@@ -267,6 +269,7 @@ class Warehouse:
         Args:
             is_staged: Whether ``incoming`` lies in files already, so that it needs no copy.
             complete: Applied to all rows if this is the table's first version here.
+            rule: What ``merge`` promises. The keys that this settles need not reach it either.
         """
         version = self._version(table)
         is_copy = table.by_season and self.borrows(table)
@@ -278,7 +281,7 @@ class Warehouse:
             return complete(merged)
 
         combine = merge if version.number > 0 else first_rows
-        staged, seasons = self._stage_merge(table, version, incoming, table.key, combine)
+        staged, seasons = self._stage_merge(table, version, incoming, table.key, combine, rule)
         if staged is not None:
             self._commit(table, staged, mark)
         return seasons
@@ -410,7 +413,13 @@ class Warehouse:
         return version.followed_by(kept + written, version.columns | table.columns)
 
     def _stage_merge(
-        self, table: Table, version: _Version, incoming: DataFrame, by: Sequence[str], merge: Merge
+        self,
+        table: Table,
+        version: _Version,
+        incoming: DataFrame,
+        by: Sequence[str],
+        merge: Merge,
+        rule: LastWins | None = None,
     ) -> tuple[_Version | None, list[str] | None]:
         """The version to commit, if anything came in, and the seasons unless all were written."""
         whole = _with_stored_columns(table, version)
@@ -427,7 +436,7 @@ class Warehouse:
         if others := version.folders_where(lambda p: increment.may_match(p) and p not in touched):
             touched |= increment.matched_partitions(self._scan(table, others))
         stored = self._scan(whole, version.folders_where(touched.__contains__))
-        merged = increment.merge_into(stored.select(*table.columns), merge)
+        merged = increment.merge_into(stored.select(*table.columns), merge, rule)
         kept = version.folders_where(lambda partition: partition not in touched)
         staged = self._stage_beside(kept, whole, version, _restore_columns(merged, stored, table))
         return staged, sorted({season for season, _ in touched})
