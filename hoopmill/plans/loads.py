@@ -21,7 +21,7 @@ from hoopmill.operators.teams import active_teams
 from hoopmill.plans import typed_fields
 from hoopmill.plans.common import responses_of, upsert_into
 from hoopmill.sources import tables
-from hoopmill.sources.increments import in_seasons
+from hoopmill.sources.increments import LastWins, in_seasons
 from hoopmill.sources.scratch import materialize
 from hoopmill.sources.warehouse import Warehouse
 
@@ -67,7 +67,8 @@ def load_player_seasons(
     """
     table = tables.RAW_PLAYER_SEASONS
     lines = records.player_seasons(responses_of(payloads, seasons))
-    typed_fields.load(warehouse, table, lines.withColumnsRenamed(ATTEMPT_COLUMNS), _merge_records)
+    lines = lines.withColumnsRenamed(ATTEMPT_COLUMNS)
+    typed_fields.load(warehouse, table, lines, _merge_records, LastWins(landing.LANDING_ORDER))
     return warehouse.read(table)
 
 
@@ -79,7 +80,8 @@ def load_shot_zones(
     lines = records.shot_lines(responses_of(payloads, seasons))
     lines = lines.withColumn("team_id", as_whole(F.get("cells", records.TEAM_ID_PLACE)))
     zones = records.unpivot_zones(lines)
-    typed_fields.load(warehouse, table, zones, partial(keep_newest, together=PLAYER_SEASON))
+    rule = LastWins(landing.LANDING_ORDER, together=PLAYER_SEASON)
+    typed_fields.load(warehouse, table, zones, partial(keep_newest, together=PLAYER_SEASON), rule)
     return warehouse.read(table)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hoopmill.concurrency import run_together
 from hoopmill.operators.source_fields import parse_attempts, parse_team_id
 from hoopmill.sources import tables
-from hoopmill.sources.increments import seasons_of
+from hoopmill.sources.increments import LastWins, seasons_of
 from hoopmill.sources.inputs import find_input
 from hoopmill.sources.seals import Seal
 from hoopmill.sources.tables import Table
@@ -60,11 +60,16 @@ def read_folder(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def load(
-    warehouse: Warehouse, table: Table, incoming: DataFrame, merge: Callable[..., DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    incoming: DataFrame,
+    merge: Callable[..., DataFrame],
+    rule: LastWins | None = None,
 ) -> None:
     """Store ``merge(stored, incoming, declaration)``, where ``incoming`` has the typed fields.
 
-    The first load copies the whole table in, so it fills the other rows on the way.
+    The first load copies the whole table in, so it fills the other rows on the way. ``rule`` is as
+    for ``Warehouse.update``.
     """
     typed, seal = TYPED[table], Seal.of(warehouse, table)
 
@@ -73,7 +78,7 @@ def load(
 
     mark = seal.renewed([] if seal.version == 0 else unfilled_seasons(warehouse, table))
     loaded = incoming.withColumn("filled_by", F.lit("load"))
-    warehouse.update(typed, loaded, merged, mark, complete=partial(filled, table))
+    warehouse.update(typed, loaded, merged, mark, complete=partial(filled, table), rule=rule)
 
 
 def backfill(
